@@ -24,7 +24,7 @@ _OVERSIZED = 4
 _MAX_CHILDREN = 512
 _CUTTING_SAMPLE = 8 * STRATUM_SIZE
 
-# Distances are compared in nine decimals, so that rounding errors don't decide between equal ones.
+# The exact search compares distances in nine decimals, so that rounding errors don't decide between equal ones.
 _DECIMALS = 9
 _SLACK = 2e-6
 
@@ -61,7 +61,7 @@ def nearest_targets(
         visitors = map_groups(visitors, level.boxes, keys, reach, "child long, radius double", [*queries.attributes, "home"])
         visitors = _descend(visitors)
 
-    nearest = partial(_nearest_in_region, count=count)
+    nearest = partial(_nearest_in_region, count=count, exact=not leeway)
     found = cogroup_in_slices(visitors, placed, keys, nearest, "rounded double, id long, distance double", queries.attributes)
     query = queries.frame.columns
     place = F.row_number().over(Window.partitionBy(*query).orderBy("rounded", "id"))
@@ -154,13 +154,13 @@ def _within_reach(queries: Arrays, boxes: Arrays, count: int, leeway: float, lea
     return {SOURCE_ROW: query, "child": boxes["child"][box], "radius": radius[query, 0]}
 
 
-def _nearest_in_region(queries: Arrays, targets: Arrays, count: int) -> Result:
+def _nearest_in_region(queries: Arrays, targets: Arrays, count: int, exact: bool) -> Result:
     """A matrix product finds the contenders; only their distances are then worked out exactly."""
     squares = squared_distances(queries["point"], targets["point"])
     limit = np.minimum(queries["radius"], _kth_distance(squares, count)) + _SLACK
     query, target = np.nonzero(squares <= limit[:, None] ** 2)
     distance = np.linalg.norm(queries["point"][query] - targets["point"][target], axis=1)
-    rounded, ids = distance.round(_DECIMALS), targets["point_id"][target]
+    rounded, ids = distance.round(_DECIMALS) if exact else distance, targets["point_id"][target]
     ranked = np.lexsort((ids, rounded, query))
     best = ranked[np.arange(len(query)) - np.searchsorted(query, query) < count]
     return {SOURCE_ROW: query[best], "rounded": rounded[best], "id": ids[best], "distance": distance[best]}

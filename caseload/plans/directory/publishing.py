@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload.documents.organisations import ARRIVAL_ORDER, KEY
-from caseload.functions.text import keyword
+from caseload.functions.text import keyword, sanitize
 from caseload.operators.joins import lookup_join, translate_list
 from caseload.operators.keyed import last_per_key
 from caseload.operators.reshape import append_tables, stack, unfold_lists
@@ -44,6 +44,15 @@ def organisations_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.join(counts, "category_id", "left").fillna(0)
 
 
+def organisation_names_sanitize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make plain codes of the official names: upper-case from the French, with case kept from the Dutch."""
+    return read_table(spark, data_dir, "organisations").select(
+        "doc_seq",
+        sanitize(F.col("name_official_fr")).alias("code_fr"),
+        sanitize(F.col("name_official_nl"), upper=False).alias("code_nl"),
+    )
+
+
 def keyword_subfields(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values of the exact-match fields, leaving out whole those that are too long to match on."""
     texts, lists = ("access_fr", "access_nl", "lang_status"), ("keywords_fr", "keywords_nl")
