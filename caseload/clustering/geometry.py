@@ -1,8 +1,10 @@
 """Vector arithmetic, on matrices inside a task and on array columns."""
 
+from collections.abc import Iterable
+
 import numpy as np
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+
+from caseload.functions.sql import quoted
 
 # Squared distances that differ by less than this are equal but for rounding.
 NOISE = 1e-12
@@ -10,17 +12,22 @@ NOISE = 1e-12
 
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The matrix of squared Euclidean distances, by one matrix product; equal points get exactly 0."""
-    squares = points @ (-2 * others.T)
-    squares += (points**2).sum(axis=1)[:, None]
-    squares += (others**2).sum(axis=1)
+    left = np.column_stack([points, (points**2).sum(axis=1), np.ones(len(points))])
+    squares = left @ np.vstack([-2 * others.T, np.ones(len(others)), (others**2).sum(axis=1)])
     squares[squares < NOISE] = 0.0
     return squares
 
 
+def any_closest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The index of a nearest centre for each point. Quicker than ``closest`` for many centres."""
+    left = np.column_stack([points, np.ones(len(points))])
+    return (left @ np.vstack([-2 * centres.T, (centres**2).sum(axis=1)])).argmin(axis=1)
+
+
 def closest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The index of each point's nearest centre. Ties go by coordinates, so the centres' order is irrelevant."""
     order = np.lexsort(centres.T)
-    scores = centres[order] @ (-2 * points.T)
+    scores = -2 * centres[order] @ points.T
     scores += (centres[order] ** 2).sum(axis=1)[:, None]
     return order[(scores <= scores.min(axis=0) + NOISE).argmax(axis=0)]
 
@@ -30,20 +37,25 @@ def sums_by_label(points: np.ndarray, weights: np.ndarray, labels: np.ndarray, n
     return np.column_stack([np.bincount(labels, weights * axis, n_labels) for axis in points.T])
 
 
-def vector_aggregate(aggregate: str, vector: str, n_dims: int) -> Column:
-    """Aggregate an array column place by place; ``aggregate`` is SQL with ``{}`` for the element.
+def vector_aggregate(aggregate: str, vector: str, n_dims: int) -> str:
+    """SQL that aggregates an array column place by place; ``aggregate`` has ``{}`` for the element.
 
     ``n_dims`` is the greatest length in the table. A group with shorter arrays gets a shorter result.
     """
     places = ", ".join(aggregate.format(f"get({vector}, {i})") for i in range(n_dims))
-    return F.expr(f"slice(array({places}), 1, max(size({vector})))")
+    return f"slice(array({places}), 1, max(size({vector})))"
+
+
+def squared_distance(first: str, second: str) -> str:
+    """SQL for the squared Euclidean distance between two array columns."""
+    return f"aggregate(zip_with({first}, {second}, (x, y) -> (x - y) * (x - y)), 0D, (x, y) -> x + y)"
 
 
-def squared_distance(first: str | Column, second: str | Column) -> Column:
-    """The squared Euclidean distance between two array columns."""
-    return F.aggregate(F.zip_with(first, second, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda x, y: x + y)
+def squared_length(vector: str, n_dims: int) -> str:
+    """SQL for the squared length of an array of at most ``n_dims`` elements, spelt out for code generation."""
+    return f"({' + '.join(f'coalesce(get({vector}, {i}) * get({vector}, {i}), 0)' for i in range(n_dims))})"
 
 
-def squared_length(vector: str, n_dims: int) -> Column:
-    """The squared length of an array column with at most ``n_dims`` elements, spelt out for code generation."""
-    return F.expr(" + ".join(f"coalesce(get({vector}, {i}) * get({vector}, {i}), 0)" for i in range(n_dims)))
+def vector_of(columns: Iterable[str]) -> str:
+    """SQL for numeric columns as one array of doubles."""
+    return f"array({', '.join(f'double({quoted(name)})' for name in columns)})"

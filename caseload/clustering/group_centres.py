@@ -8,12 +8,15 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseload.clustering.group_map import Arrays, Result, map_groups
+from caseload.clustering.arrays import Arrays, Result
+from caseload.clustering.geometry import vector_of
+from caseload.clustering.group_map import map_groups
 from caseload.clustering.points import Points, complete_rows
 from caseload.clustering.spatial_search import nearest_targets
-from caseload.functions.basics import named
+from caseload.functions.sql import quoted
 from caseload.operators.joins import lookup_join
 from caseload.operators.ordered import number_rows
+from caseload.operators.profile import aggregate
 from caseload.operators.scaling import column_ranges, scale_by_ranges
 from caseload.operators.staging import Staged, checkpoint, stage
 from caseload.sources.datasets import DatasetStore
@@ -28,29 +31,27 @@ class GroupCentres:
     """The means of known groups in min-max scaled features, for placing rows into the nearest group."""
 
     features: Sequence[str]
-    ranges: DataFrame
+    ranges: Staged
     centres: Staged
 
     @classmethod
     def fit(cls, df: DataFrame, features: Sequence[str], group: str) -> Self:
         """Learn the scaling from all complete rows, and a centre for each non-null value of ``group``."""
         rows = complete_rows(df, features)
-        ranges = checkpoint(column_ranges(rows, features))
-        means = rows.dropna(subset=[group]).groupBy(named(group).cast("string").alias("_group"))
-        means = means.agg(*[F.avg(named(name)).alias(name) for name in features])
-        centres = scale_by_ranges(means, features, ranges).select(
-            F.col("_group").alias("group"), F.array(*map(named, features)).alias("point")
-        )
+        ranges = stage(column_ranges(rows, features))
+        means = aggregate(complete_rows(rows, [group]), [group], {name: f"avg({quoted(name)})" for name in features})
+        scaled = scale_by_ranges(means, features, ranges)
+        centres = scaled.selectExpr(f"string({quoted(group)}) AS name", f"{vector_of(features)} AS point")
         return cls(features, ranges, stage(centres))
 
     @classmethod
     def load(cls, store: DatasetStore, features: Sequence[str]) -> Self:
         """The model that ``save`` has put into a store."""
-        return cls(features, store.load("ranges"), stage(store.load("centres")))
+        return cls(features, stage(store.load("ranges")), stage(store.load("centres")))
 
     def save(self, store: DatasetStore) -> None:
         """Store the model as the plain tables ``ranges`` and ``centres``."""
-        store.save_all({"ranges": self.ranges, "centres": self.centres.frame})
+        store.save_all({"ranges": self.ranges.frame, "centres": self.centres.frame})
 
     def place(self, df: DataFrame) -> DataFrame:
         """Replace the features of each complete row by its ``nearest_group`` and the ``distance`` to that centre.
@@ -59,7 +60,7 @@ class GroupCentres:
         """
         carry = [name for name in df.columns if name not in self.features]
         scaled = scale_by_ranges(complete_rows(df, self.features), self.features, self.ranges)
-        rows = scaled.select(*carry, F.array(*map(named, self.features)).alias("point"), F.lit(0).alias("_all"))
+        rows = scaled.selectExpr(*map(quoted, carry), f"{vector_of(self.features)} AS point", "0 AS _all")
         centres = self.centres.narrowed(lambda table: table.withColumn("_all", F.lit(0)))
         if centres.n_rows == 0:
             placed = rows.withColumns({"nearest_group": F.lit(None).cast("string"), "distance": F.lit(None).cast("double")})
@@ -72,18 +73,18 @@ class GroupCentres:
 
     def _place_by_search(self, rows: DataFrame, centres: Staged) -> DataFrame:
         """With too many centres to try them all, each distinct point visits only the centres around it."""
-        numbered = checkpoint(number_rows(centres, [], ["group"], "point_id"))
+        numbered = checkpoint(number_rows(centres, [], ["name"], "point_id"))
         places = Points(rows.select("_all", "point").distinct(), ("_all",), len(self.features))
         found = nearest_targets(places, places.with_frame(numbered), 1).select(
             "point", F.col("ids")[0].alias("point_id"), F.col("distances")[0].alias("distance")
         )
-        names = numbered.select("point_id", F.col("group").alias("nearest_group"))
+        names = numbered.select("point_id", F.col("name").alias("nearest_group"))
         return lookup_join(rows, lookup_join(found, names, ["point_id"]), ["point"])
 
 
 def _nearest_group(rows: Arrays, centres: Arrays) -> Result:
-    by_name = np.argsort(centres["group"])
+    by_name = np.argsort(centres["name"])
     axes = zip(rows["point"].T, centres["point"][by_name].T)
     distances = np.sqrt(sum(np.subtract.outer(of_rows, of_centres) ** 2 for of_rows, of_centres in axes))
     first = (distances <= distances.min(axis=1, keepdims=True) + _DISTANCE_TIE).argmax(axis=1)
-    return {"nearest_group": centres["group"][by_name[first]], "distance": distances.min(axis=1)}
+    return {"nearest_group": centres["name"][by_name[first]], "distance": distances.min(axis=1)}

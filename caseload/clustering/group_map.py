@@ -1,14 +1,15 @@
-"""Running numpy functions on the groups of a table, with list columns presented as matrices."""
+"""Running numpy functions on the groups of a table without ever gathering a large group in one task."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from caseload.clustering.arrays import Arrays, Result, as_arrays, gathered, split_by, to_arrow
 from caseload.operators.joins import lookup_join
 from caseload.operators.staging import Staged, checkpoint, stage
 from caseload.session import SLICE_ROWS, size_limit, task_count
@@ -16,33 +17,18 @@ from caseload.session import SLICE_ROWS, size_limit, task_count
 # In a function's result: for each output row, the input row whose carried columns it gets.
 SOURCE_ROW = "_source_row"
 
-# Rows are handed over in pieces, so that a matrix of rows by model rows has at most this many entries.
-_MATRIX_ENTRIES = 2**20
+# Rows are handed over in pieces, so that a matrix of rows by model rows stays within the processor's cache.
+_MATRIX_ENTRIES = 2**18
+_LEAST_PIECE = 128
 
-type Result = Mapping[str, np.ndarray]
-
-
-class Arrays:
-    """Rows of one group. Indexing by column name gives a vector, or a matrix for a column of lists."""
-
-    def __init__(self, table: pa.Table) -> None:
-        self.table = table
-        self._converted: dict[str, np.ndarray] = {}
-
-    def __len__(self) -> int:
-        return self.table.num_rows
-
-    def __getitem__(self, name: str) -> np.ndarray:
-        if name not in self._converted:
-            self._converted[name] = _to_numpy(self.table[name].combine_chunks())
-        return self._converted[name]
+type GroupFunction = Callable[[Arrays, Arrays], Result]
 
 
 def map_groups(
     rows: DataFrame,
     model: DataFrame | Staged,
     keys: Sequence[str],
-    function: Callable[[Arrays, Arrays], Result],
+    function: GroupFunction,
     schema: str,
     carry: Sequence[str] = (),
 ) -> DataFrame:
@@ -59,11 +45,12 @@ def map_groups(
     shared = rows.sparkSession.sparkContext.broadcast(model.frame.toArrow())
 
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models = {key: Arrays(part) for key, part in split_by(shared.value, keys)}
-        for batch in batches:
-            for key, part in split_by(pa.Table.from_batches([batch]), keys):
-                if key in models:
-                    yield from output.of_pieces(function, part, models[key])
+        _, models = split_by(shared.value, keys)
+        for table in gathered(batches):
+            ordered, groups = split_by(table, keys)
+            results = [r for key in groups if key in models for r in _in_pieces(function, groups[key], models[key])]
+            if results:
+                yield output.of(ordered, results)
 
     return rows.mapInArrow(on_partition, output.spark_schema)
 
@@ -72,7 +59,7 @@ def cogroup_in_slices(
     rows: DataFrame,
     model: DataFrame,
     keys: Sequence[str],
-    function: Callable[[Arrays, Arrays], Result],
+    function: GroupFunction,
     schema: str,
     carry: Sequence[str] = (),
 ) -> DataFrame:
@@ -81,17 +68,22 @@ def cogroup_in_slices(
     n_slices = F.ceil(F.count("*") / size_limit(rows.sparkSession, SLICE_ROWS)).alias("_n_slices")
     large = stage(rows.groupBy(*keys).agg(n_slices).where(F.col("_n_slices") > 1))
     slices = F.coalesce("_n_slices", F.lit(1))
-    salted = lookup_join(rows, large, keys).withColumn("_slice", F.pmod(F.xxhash64(*rows.columns), slices))
-    copies = lookup_join(model, large, keys).withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
 
-    def on_slice(part: pa.Table, model_part: pa.Table) -> pa.Table:
-        results = output.of_pieces(function, part, Arrays(model_part)) if model_part.num_rows else []
-        return pa.Table.from_batches(results, output.arrow_schema)
+    def by_slice(df: DataFrame, slice_no: Column) -> GroupedData:
+        salt = ["_slice"] if large.n_rows else []
+        salted = lookup_join(df, large, keys).withColumn("_slice", slice_no) if salt else df
+        # Naming the columns afresh lets Spark tell the two sides apart when one derives from the other.
+        return salted.toDF(*salted.columns).repartition(_partition_count(df), *keys, *salt).groupBy(*keys, *salt)
 
-    def by_slice(df: DataFrame) -> GroupedData:
-        return df.repartition(_partition_count(df), *keys, "_slice").groupBy(*keys, "_slice")
+    def on_slice(table: pa.Table, model_table: pa.Table) -> pa.Table:
+        if not (table.num_rows and model_table.num_rows):
+            return output.arrow_schema.empty_table()
+        part = as_arrays(table)
+        return pa.table(output.of(part, _in_pieces(function, part, as_arrays(model_table))))
 
-    return by_slice(salted).cogroup(by_slice(copies)).applyInArrow(on_slice, output.spark_schema)
+    salted_rows = by_slice(rows, F.pmod(F.xxhash64("*"), slices))
+    copies = by_slice(model, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return salted_rows.cogroup(copies).applyInArrow(on_slice, output.spark_schema)
 
 
 def reduce_groups(
@@ -109,42 +101,13 @@ def reduce_groups(
     output = _Output(rows, keys, carry, schema)
 
     def on_group(group: pa.Table) -> pa.Table:
-        ordered = group.sort_by(order_by)
-        return pa.Table.from_batches([output.of(ordered, function(Arrays(ordered)))])
+        ordered = as_arrays(group.sort_by(order_by))
+        return pa.table(output.of(ordered, [(ordered, function(ordered))]))
 
     groups = rows.repartition(task_count(rows.sparkSession), *keys).groupBy(*keys)
     return groups.applyInArrow(on_group, output.spark_schema)
 
 
-def split_by(table: pa.Table, keys: Sequence[str]) -> Iterator[tuple[tuple, pa.Table]]:
-    """The rows of an Arrow table, key by key."""
-    codes = [table[key].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy() for key in keys]
-    for members in runs_of(*codes):
-        part = table.take(members)
-        yield tuple(part[key][0].as_py() for key in keys), part
-
-
-def runs_of(*labels: np.ndarray) -> list[np.ndarray]:
-    """The positions that belong to each combination of labels."""
-    order = np.lexsort(labels[::-1])
-    changes = np.diff(np.stack(labels)[:, order]).any(axis=0)
-    return np.split(order, np.flatnonzero(changes) + 1) if len(order) else []
-
-
-def concatenated(results: Sequence[Result]) -> Result:
-    """Several results with the same columns as one."""
-    return {name: np.concatenate([result[name] for result in results]) for name in results[0]}
-
-
-def to_arrow(values: np.ndarray) -> pa.Array:
-    """A vector as an Arrow array, and a matrix as an array of lists."""
-    if values.ndim == 1:
-        return pa.array(values)
-    n_rows, length, *deeper = values.shape
-    offsets = np.arange(n_rows + 1, dtype=np.int32) * length
-    return pa.ListArray.from_arrays(offsets, to_arrow(values.reshape(n_rows * length, *deeper)))
-
-
 class _Output:
     """Turns a function's arrays into a record batch, together with the keys and the carried columns."""
 
@@ -154,28 +117,23 @@ class _Output:
         self.spark_schema = self.spark_schema.toNullable()
         self.arrow_schema = to_arrow_schema(self.spark_schema)
 
-    def of(self, rows: pa.Table, result: Result) -> pa.RecordBatch:
-        made = [to_arrow(np.asarray(result[name])) for name in self.arrow_schema.names[len(self.copied) :]]
-        default_rows = np.arange(len(made[0])) if self.has_carry else np.zeros(len(made[0]), int)
-        copied = rows.select(self.copied).take(result.get(SOURCE_ROW, default_rows))
-        columns = [*(column.combine_chunks() for column in copied.columns), *made]
+    def of(self, rows: Arrays, results: Sequence[tuple[Arrays, Result]]) -> pa.RecordBatch:
+        """One batch from the results for some stretches of ``rows``."""
+        made, sources = self.arrow_schema.names[len(self.copied) :], []
+        for stretch, result in results:
+            size = len(result[made[0]])
+            default = np.arange(size) if self.has_carry else np.zeros(size, int)
+            sources.append(stretch.start + result.get(SOURCE_ROW, default))
+        columns = [rows.arrow(name).take(np.concatenate(sources)) for name in self.copied]
+        columns += [to_arrow([result[name] for _, result in results]) for name in made]
         typed = [column.cast(field.type) for column, field in zip(columns, self.arrow_schema)]
         return pa.record_batch(typed, schema=self.arrow_schema)
 
-    def of_pieces(
-        self, function: Callable[[Arrays, Arrays], Result], rows: pa.Table, model: Arrays
-    ) -> Iterator[pa.RecordBatch]:
-        step = max(1, _MATRIX_ENTRIES // len(model))
-        for start in range(0, rows.num_rows, step):
-            piece = rows.slice(start, step)
-            yield self.of(piece, function(Arrays(piece), model))
-
 
-def _to_numpy(column: pa.Array) -> np.ndarray:
-    if not pa.types.is_list(column.type):
-        return column.to_numpy(zero_copy_only=False)
-    values = _to_numpy(column.flatten())
-    return values.reshape(len(column), -1, *values.shape[1:])
+def _in_pieces(function: GroupFunction, rows: Arrays, model: Arrays) -> list[tuple[Arrays, Result]]:
+    step = max(_LEAST_PIECE, _MATRIX_ENTRIES // len(model))
+    pieces = [rows.part(start, start + step) for start in range(0, len(rows), step)]
+    return [(piece, function(piece, model)) for piece in pieces]
 
 
 def _partition_count(df: DataFrame) -> int:

@@ -12,8 +12,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseload.clustering.arrays import Arrays
 from caseload.clustering.geometry import squared_distances
-from caseload.clustering.group_map import Arrays
 from caseload.clustering.neighbours import N_NEIGHBOURS
 from caseload.clustering.points import Points
 from caseload.clustering.spatial_search import nearest_targets
@@ -47,7 +47,7 @@ def average_linkage(points: Points, cluster_counts: Sequence[int]) -> Points:
     """
 
     def divide(cells: Arrays, counts: Sequence[int]) -> list[np.ndarray]:
-        linked = np.array([np.isin(cells["cell"], others) for others in cells.table["linked"].to_pylist()])
+        linked = np.array([np.isin(cells["cell"], others) for others in cells.arrow("linked").to_pylist()])
         distances = sum(np.abs(np.subtract.outer(axis, axis)) for axis in cells["point"].T)
         return _cuts(distances, cells["weight"], linked, _average_update, counts)
 

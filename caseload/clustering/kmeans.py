@@ -12,11 +12,14 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from caseload.clustering.arrays import Arrays, Result, concatenated, runs_of
 from caseload.clustering.geometry import NOISE, closest, squared_distance, sums_by_label, vector_aggregate
-from caseload.clustering.group_map import SOURCE_ROW, Arrays, Result, concatenated, map_groups, reduce_groups, runs_of
+from caseload.clustering.group_map import SOURCE_ROW, map_groups, reduce_groups
 from caseload.clustering.points import Points
 from caseload.clustering.seeding import Improve, by_lloyd_steps, by_mini_batches, distinct_starts
 from caseload.clustering.summaries import SEED, STRATUM_SIZE, weighted_sample
+from caseload.operators.columns import with_expressions
+from caseload.operators.profile import aggregate
 from caseload.operators.reshape import union_all
 from caseload.operators.staging import Staged, stage
 
@@ -47,13 +50,12 @@ class KMeans:
         """The centres of every group for each of the cluster counts."""
         centres, finished = self._starts(points, cluster_counts, _SEEDING_SAMPLE, by_lloyd_steps), []
         for iteration in range(1, self.max_iterations + 1):
-            clusters = stage(self._best_starts(points, centres))
-            at_rest = F.col("at_rest") | F.lit(iteration == self.max_iterations)
-            finished.append(clusters.frame.where(at_rest))
-            if clusters.frame.where(~at_rest).isEmpty():
+            clusters = stage(self._best_starts(points, centres), moving="count_if(NOT at_rest)")
+            if not clusters.observed["moving"] or iteration == self.max_iterations:
                 break
+            finished.append(clusters.frame.where("at_rest"))
             centres = clusters.narrowed(_moved_to_means)
-        return _numbered(union_all(finished), points.keys)
+        return _numbered(union_all([*finished, clusters.frame]), points.keys)
 
     def fit_mini_batches(self, points: Points, cluster_counts: Sequence[int]) -> Staged:
         """Learn centres from small random batches. The one pass over all points only picks the best start."""
@@ -81,31 +83,31 @@ class KMeans:
     def _best_starts(self, points: Points, centres: Staged) -> DataFrame:
         """One pass over all points: the clusters of each fit's cheapest start, with their means."""
         sums = "n_points long, total array<double>, cost double, switched double, first_id long"
-        fit, size = [*points.keys, "n_clusters"], F.col("n_points")
-        mean = F.when(size > 0, F.transform("total", lambda total: total / size)).otherwise(F.col("centre"))
-        clusters = (
-            map_groups(points.frame, centres, points.keys, _cluster_sums, f"{_START}, {sums}")
-            .groupBy(*fit, "start", "variance", "centre")
-            .agg(
-                *[F.sum(name).alias(name) for name in ("n_points", "cost", "switched")],
-                vector_aggregate("sum({})", "total", points.n_dims).alias("total"),
-                F.min("first_id").alias("first_id"),
-            )
-            .withColumn("mean", mean)
-            .withColumn("move", squared_distance("mean", "centre"))
-            .repartition(*fit)
-        )
-        start = Window.partitionBy(*fit, "start")
-        move = F.sum("move").over(start)
-        steady = F.sum("switched").over(start) <= _SWITCHED_SHARE_AT_REST * F.sum(size).over(start)
-        judged = clusters.withColumns(
+        fit = [*points.keys, "n_clusters"]
+        clusters = aggregate(
+            map_groups(points.frame, centres, points.keys, _cluster_sums, f"{_START}, {sums}"),
+            [*fit, "start", "variance", "centre"],
             {
-                "at_rest": (move < NOISE) | (steady & (move <= self.tolerance * F.col("variance"))),
-                "cost_after_move": F.sum(F.col("cost") - size * F.col("move")).over(start).cast("float"),
-            }
+                **{name: f"sum({name})" for name in ("n_points", "cost", "switched")},
+                "mean": vector_aggregate("try_divide(sum({}), sum(n_points))", "total", points.n_dims),
+                "first_id": "min(first_id)",
+            },
+        )
+        # A cluster without points keeps its centre.
+        clusters = with_expressions(clusters, {"mean": "IF(n_points > 0, mean, centre)"})
+        moves = clusters.selectExpr("*", f"{squared_distance('mean', 'centre')} AS move").repartition(*fit)
+
+        def total(value: str) -> str:
+            return f"sum({value}) OVER (PARTITION BY {', '.join(fit)}, start)"
+
+        steady = f"{total('switched')} <= {_SWITCHED_SHARE_AT_REST} * {total('n_points')}"
+        judged = moves.selectExpr(
+            "*",
+            f"{total('move')} < {NOISE} OR ({steady} AND {total('move')} <= {self.tolerance} * variance) AS at_rest",
+            f"float({total('cost - n_points * move')}) AS cost_after_move",
         )
-        place = F.rank().over(Window.partitionBy(*fit).orderBy("cost_after_move", "start"))
-        return judged.withColumn("place", place).where(F.col("place") == 1)
+        place = f"rank() OVER (PARTITION BY {', '.join(fit)} ORDER BY cost_after_move, start)"
+        return judged.selectExpr("*", f"{place} AS place").where("place = 1")
 
 
 def assign(df: DataFrame, keys: Sequence[str], centres: DataFrame | Staged) -> DataFrame:

@@ -9,11 +9,13 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from caseload.clustering.arrays import Arrays, Result
 from caseload.clustering.geometry import closest, squared_distance, squared_distances, vector_aggregate
-from caseload.clustering.group_map import Arrays, Result, map_groups, reduce_groups
+from caseload.clustering.group_map import map_groups, reduce_groups
 from caseload.clustering.points import Points
 from caseload.clustering.summaries import Cells
 from caseload.operators.joins import lookup_join
+from caseload.operators.profile import aggregate
 from caseload.operators.reshape import union_all
 from caseload.operators.staging import Staged, checkpoint, stage
 
@@ -37,9 +39,9 @@ def mean_shift(points: Points, quantile: float = 0.5) -> Modes:
     The bandwidth is the mean distance within which a row finds that ``quantile`` of its group. A group for
     which this is 0 has no scale to work at and is left out.
     """
-    keys, cells = points.keys, Cells.around_landmarks(points).summary()
-    positions = stage(reduce_groups(cells, keys, "point_id", lambda group: _climb(group, quantile), _POSITION))
-    peaks = _shifted_to_rest(points, positions)
+    keys, cells = points.keys, stage(Cells.around_landmarks(points).summary())
+    positions = reduce_groups(cells.frame, keys, "point_id", lambda group: _starts(group, quantile), _POSITION)
+    peaks = _shifted_to_rest(points, cells, positions)
     modes = stage(reduce_groups(peaks, keys, "support", _separate, f"mode int, {_POSITION}"))
 
     def nearest_mode(rows: Arrays, model: Arrays) -> Result:
@@ -64,45 +66,53 @@ def _bandwidth(cells: Arrays, quantile: float) -> float:
     return np.average(distances[each, order[each, enough]], weights=weights)
 
 
-def _climb(cells: Arrays, quantile: float) -> Result:
-    """Start from every cell and shift on the cells alone; paths that meet go on as one."""
-    places, weights, bandwidth = cells["point"], cells["weight"], _bandwidth(cells, quantile)
-    positions = places if bandwidth > 0 else places[:0]
+def _climb(positions: np.ndarray, cells: Arrays, bandwidth: float) -> np.ndarray:
+    """Where positions come to rest when they are shifted on the cells alone. Paths that meet go on as one."""
+    path_of = np.arange(len(positions))
     for _ in range(_MAX_SHIFTS):
-        pull = (squared_distances(positions, places) <= bandwidth**2) * weights
-        before, positions = positions, np.unique((pull @ places / pull.sum(axis=1)[:, None]).round(12), axis=0)
-        if np.array_equal(before, positions):
+        pull = (squared_distances(positions, cells["point"]) <= bandwidth**2) * cells["weight"].astype(float)
+        support = pull.sum(axis=1, keepdims=True)
+        means = np.divide(pull @ cells["point"], support, out=positions.copy(), where=support > 0).round(12)
+        if np.array_equal(means, positions):
             break
-    return {"bandwidth": np.full(len(positions), bandwidth), "centre": positions}
+        positions, merged_into = np.unique(means, axis=0, return_inverse=True)
+        path_of = merged_into[path_of]
+    return positions[path_of]
 
 
-def _shifted_to_rest(points: Points, positions: Staged) -> DataFrame:
-    """Shift the positions on all points, one Spark pass per step; ``support`` is the weight within reach."""
+def _starts(cells: Arrays, quantile: float) -> Result:
+    """The places to which the cells themselves climb."""
+    places, bandwidth = cells["point"], _bandwidth(cells, quantile)
+    positions = np.unique(_climb(places, cells, bandwidth), axis=0) if bandwidth > 0 else places[:0]
+    return {"bandwidth": np.full(len(positions), bandwidth), "centre": positions}
 
-    def pulls(rows: Arrays, model: Arrays) -> Result:
-        pull = (squared_distances(model["centre"], rows["point"]) <= model["bandwidth"][0] ** 2) * rows["weight"]
-        sums = {"support": pull.sum(axis=1), "total": pull @ rows["point"]}
-        return {"bandwidth": model["bandwidth"], "centre": model["centre"], **sums}
 
-    at_rest = F.sqrt(squared_distance("mean", "centre")) < _AT_REST * F.col("bandwidth")
-    finished = []
+def _shifted_to_rest(points: Points, cells: Staged, positions: DataFrame) -> DataFrame:
+    """Shift the positions on all points, one Spark pass per step; ``support`` is the weight within reach."""
+    figures = {"support": "sum(support)", "mean": vector_aggregate("sum({}) / sum(support)", "total", points.n_dims)}
+    at_rest, finished = f"sqrt({squared_distance('mean', 'centre')}) < {_AT_REST} * bandwidth AS at_rest", []
     for step in range(1, _MAX_SHIFTS + 1):
-        shifts = stage(
-            map_groups(points.frame, positions, points.keys, pulls, f"{_POSITION}, support long, total array<double>")
-            .where(F.col("support") > 0)
-            .groupBy(*points.keys, "bandwidth", "centre")
-            .agg(
-                F.sum("support").alias("support"),
-                vector_aggregate("sum({}) / sum(support)", "total", points.n_dims).alias("mean"),
-            )
-        )
-        finished.append(shifts.frame.where(at_rest | F.lit(step == _MAX_SHIFTS)))
-        if shifts.frame.where(~at_rest).isEmpty():
+        pulls = map_groups(points.frame, positions, points.keys, _pulls, f"{_POSITION}, support long, total array<double>")
+        means = aggregate(pulls.where("support > 0"), [*points.keys, "bandwidth", "centre"], figures)
+        shifts = stage(means.selectExpr("*", at_rest), moving="count_if(NOT at_rest)")
+        if not shifts.observed["moving"] or step == _MAX_SHIFTS:
             break
-        positions = shifts.narrowed(
-            lambda df: df.where(~at_rest).select(*points.keys, "bandwidth", F.col("mean").alias("centre")).distinct()
-        )
-    return union_all(finished)
+        finished.append(shifts.frame.where("at_rest"))
+        positions = map_groups(shifts.frame.where("NOT at_rest"), cells, points.keys, _moved_on, _POSITION).distinct()
+    return union_all([*finished, shifts.frame])
+
+
+def _pulls(rows: Arrays, positions: Arrays) -> Result:
+    pull = (squared_distances(positions["centre"], rows["point"]) <= positions["bandwidth"][0] ** 2) * rows["weight"]
+    sums = {"support": pull.sum(axis=1), "total": pull @ rows["point"]}
+    return {"bandwidth": positions["bandwidth"], "centre": positions["centre"], **sums}
+
+
+def _moved_on(moving: Arrays, cells: Arrays) -> Result:
+    """After an exact shift, go on over the cells, unless they only lead back."""
+    ahead = _climb(moving["mean"], cells, moving["bandwidth"][0])
+    onwards = ((ahead - moving["mean"]) * (moving["mean"] - moving["centre"])).sum(axis=1, keepdims=True) > 0
+    return {"bandwidth": moving["bandwidth"], "centre": np.where(onwards, ahead, moving["mean"])}
 
 
 def _separate(peaks: Arrays) -> Result:

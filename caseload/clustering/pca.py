@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseload.clustering.group_map import Arrays, Result, concatenated, map_groups, reduce_groups, split_by, to_arrow
+from caseload.clustering.arrays import Arrays, Result, concatenated, gathered, split_by, to_arrow
+from caseload.clustering.group_map import map_groups, reduce_groups
 from caseload.clustering.points import CATEGORY, Points
 from caseload.operators.staging import Staged, spread, stage
 from caseload.sources.datasets import DatasetStore
@@ -145,13 +146,12 @@ def _moments_per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 
     def flush() -> Iterator[pa.RecordBatch]:
         if moments:
-            columns = {name: to_arrow(values) for name, values in concatenated(list(moments.values())).items()}
+            columns = {name: to_arrow([values]) for name, values in concatenated(list(moments.values())).items()}
             yield pa.record_batch({CATEGORY: list(moments), **columns})
             moments.clear()
 
-    for batch in batches:
-        for (category,), part in split_by(pa.Table.from_batches([batch]), [CATEGORY]):
-            rows = Arrays(part)
+    for table in gathered(batches):
+        for (category,), rows in split_by(table, [CATEGORY])[1].items():
             new = _pooled(rows["weight"], rows["point"], rows["point"], rows["point"], 0.0)
             moments[category] = _merged(concatenated([moments[category], new])) if category in moments else new
         if len(moments) > _OPEN_CATEGORIES:

@@ -8,7 +8,8 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseload.functions.basics import named, quoted
+from caseload.clustering.geometry import vector_of
+from caseload.functions import sql
 from caseload.operators.joins import lookup_join
 from caseload.operators.staging import checkpoint
 
@@ -58,15 +59,13 @@ class Population:
 
         The id is a unique integer. The ``keep`` columns stay on the rows, which saves joining them back.
         """
-        category = named(by).cast("string") if by else F.lit(_WHOLE_TABLE)
-        vector = F.expr(f"array({', '.join(f'double({quoted(name)})' for name in features)})")
-        rows = complete_rows(df, features).select(
-            category.alias(CATEGORY),
-            named(id_column).cast("bigint").alias("row_id"),
-            vector.alias("features"),
-            *map(named, keep),
+        rows = complete_rows(df, features).selectExpr(
+            f"string({sql.quoted(by) if by else sql.text(_WHOLE_TABLE)}) AS {CATEGORY}",
+            f"bigint({sql.quoted(id_column)}) AS row_id",
+            f"{vector_of(features)} AS features",
+            *map(sql.quoted, keep),
         )
-        return cls(rows.where(F.col(CATEGORY).isNotNull()), len(features))
+        return cls(rows.where(f"{CATEGORY} IS NOT NULL"), len(features))
 
     @cached_property
     def points(self) -> Points:
@@ -90,4 +89,4 @@ class Population:
 
 def complete_rows(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """The rows in which no feature is null or NaN."""
-    return df.dropna(subset=[quoted(name) for name in features])
+    return df.dropna(subset=[sql.quoted(name) for name in features])

@@ -3,16 +3,18 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseload.functions.basics import all_filled, named
+from caseload.functions import sql
+from caseload.functions.basics import all_filled
 from caseload.operators.ordered import scan_groups
+from caseload.operators.profile import aggregate
 from caseload.operators.quantiles import QUARTILES, quantiles
 from caseload.operators.reshape import pivot
 from caseload.operators.staging import stage
 
-_AGGREGATES = {"mean": F.avg, "min": F.min, "max": F.max, "deviation": F.stddev_samp}
+_AGGREGATES = {"mean": "avg", "min": "min", "max": "max", "deviation": "stddev_samp"}
 
 
 class Line(NamedTuple):
@@ -27,6 +29,11 @@ class Line(NamedTuple):
     statistic: str
     column: str | None = None
 
+    @property
+    def figure(self) -> str:
+        """The name under which the line's figure is computed."""
+        return f"{self.statistic}_{self.column}" if self.column else self.statistic
+
 
 def cluster_report(rows: DataFrame, cluster: str, lines: Sequence[Line], by: Sequence[str] = ()) -> DataFrame:
     """One ``figure`` per cluster and line, optionally for several clusterings told apart ``by`` further columns.
@@ -36,11 +43,11 @@ def cluster_report(rows: DataFrame, cluster: str, lines: Sequence[Line], by: Seq
     keys = [*by, cluster]
     clustered = rows.where(all_filled(keys))
     aggregates = {
-        f"{line.statistic}_{line.column}": _AGGREGATES[line.statistic](named(line.column))
+        line.figure: f"{_AGGREGATES[line.statistic]}({sql.quoted(line.column)})"
         for line in lines
         if line.statistic in _AGGREGATES
     }
-    clusters = clustered.groupBy(*keys).agg(F.count("*").alias("size"), *[a.alias(n) for n, a in aggregates.items()])
+    clusters = aggregate(clustered, keys, {"size": "count(1)", **aggregates})
     for column in dict.fromkeys(line.column for line in lines if line.statistic in QUARTILES):
         shares = {f"{name}_{column}": share for name, share in QUARTILES.items()}
         clusters = clusters.join(quantiles(clustered, column, shares, keys).select(*keys, *shares), keys, "left")
@@ -48,14 +55,12 @@ def cluster_report(rows: DataFrame, cluster: str, lines: Sequence[Line], by: Seq
     size = F.col("size")
     numbered = scan_groups(stage(clusters), by, [-size, cluster], running={"_no": F.lit(1)}, totals={"_all": size})
     numbered = numbered.withColumns({"cluster_no": F.col("_no").cast("int"), "share": size / F.col("_all")})
-
-    def entry(line_no: int, line: Line) -> Column:
-        figure = named(f"{line.statistic}_{line.column}" if line.column else line.statistic)
-        texts = [F.lit(line.section).alias("section"), F.lit(line.label).alias("label")]
-        return F.struct(F.lit(line_no).alias("line_no"), *texts, figure.cast("double").alias("figure"))
-
-    entries = F.array(*[entry(line_no, line) for line_no, line in enumerate(lines, 1)])
-    return numbered.select(*dict.fromkeys([*keys, "cluster_no"]), F.inline(entries))
+    entries = [
+        f"struct({line_no}, {sql.text(line.section)}, {sql.text(line.label)}, double({sql.quoted(line.figure)}))"
+        for line_no, line in enumerate(lines, 1)
+    ]
+    identity = map(sql.quoted, dict.fromkeys([*keys, "cluster_no"]))
+    return numbered.selectExpr(*identity, f"inline(array({', '.join(entries)})) AS (line_no, section, label, figure)")
 
 
 def clusters_as_columns(report: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -16,12 +16,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseload.clustering.arrays import Arrays, Result, runs_of
 from caseload.clustering.geometry import NOISE, squared_distances, squared_length, vector_aggregate
-from caseload.clustering.group_map import Arrays, Result, map_groups, runs_of
+from caseload.clustering.group_map import map_groups
 from caseload.clustering.points import Points
 from caseload.clustering.summaries import STRATUM_SIZE, Cells
 from caseload.operators.joins import lookup_join
 from caseload.operators.ordered import scan_groups
+from caseload.operators.profile import aggregate
 from caseload.operators.staging import Staged, stage
 
 SLAB_ROWS = 100_000
@@ -78,10 +80,9 @@ def _cosine_means(labelled: Points) -> DataFrame:
         # A point without direction is equally far from all others, and sums of 0 give it its silhouette of 0.
         return size, np.where(lengths > 0, np.maximum(size - cosines, 0), 0)
 
-    pull = F.zeroifnull(F.try_divide("weight", F.sqrt(squared_length("point", labelled.n_dims))))
-    total = vector_aggregate("sum(pull * {})", "point", labelled.n_dims)
-    clusters = labelled.frame.withColumn("pull", pull).groupBy(*labelled.keys, "cluster_no")
-    totals = clusters.agg(F.sum("weight").alias("weight"), total.alias("total"))
+    pull = f"zeroifnull(try_divide(weight, sqrt({squared_length('point', labelled.n_dims)}))) AS pull"
+    figures = {"weight": "sum(weight)", "total": vector_aggregate("sum(pull * {})", "point", labelled.n_dims)}
+    totals = aggregate(labelled.frame.selectExpr("*", pull), [*labelled.keys, "cluster_no"], figures)
     return _mean_distances(labelled, stage(totals), distance_sum)
 
 

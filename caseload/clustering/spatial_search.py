@@ -10,13 +10,16 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseload.clustering.arrays import Arrays, Result
 from caseload.clustering.geometry import squared_distances, vector_aggregate
-from caseload.clustering.group_map import SOURCE_ROW, Arrays, Result, cogroup_in_slices, map_groups, reduce_groups
+from caseload.clustering.group_map import SOURCE_ROW, cogroup_in_slices, map_groups, reduce_groups
 from caseload.clustering.points import Points
 from caseload.clustering.summaries import STRATUM_SIZE, weighted_sample
+from caseload.operators.columns import with_expressions
+from caseload.operators.profile import aggregate
 from caseload.operators.staging import Staged, checkpoint, spread, stage
 
 REGION_SIZE = 512
@@ -62,12 +65,11 @@ def nearest_targets(
         visitors = _descend(visitors)
 
     nearest = partial(_nearest_in_region, count=count, exact=not leeway)
-    found = cogroup_in_slices(visitors, placed, keys, nearest, "rounded double, id long, distance double", queries.attributes)
-    query = queries.frame.columns
-    place = F.row_number().over(Window.partitionBy(*query).orderBy("rounded", "id"))
-    best = found.withColumn("place", place).where(F.col("place") <= count)
-    lists = best.groupBy(*query).agg(F.sort_array(F.collect_list(F.struct("place", "id", "distance"))).alias("best"))
-    return lists.select(*query, F.col("best.id").alias("ids"), F.col("best.distance").alias("distances"))
+    lists = "rounded array<double>, id array<long>, distance array<double>, size int"
+    found = cogroup_in_slices(visitors, placed, keys, nearest, lists, queries.attributes)
+    merged = f"slice(sort_array(flatten(collect_list(slice(arrays_zip(rounded, id, distance), 1, size)))), 1, {count})"
+    best = aggregate(found, queries.frame.columns, {"best": merged})
+    return best.selectExpr(*queries.frame.columns, "best.id AS ids", "best.distance AS distances")
 
 
 def _divide(targets: Points, region_size: int) -> tuple[DataFrame, list[_Level]]:
@@ -80,14 +82,12 @@ def _divide(targets: Points, region_size: int) -> tuple[DataFrame, list[_Level]]
         choose = partial(_choose_cuts, region_size=region_size)
         cuts = stage(reduce_groups(sample, keys, "point_id", choose, "new int, old int, axis int, beyond double"))
         placed = checkpoint(_into_children(placed, keys, cuts))
-        boxes = placed.groupBy(*keys).agg(
-            F.count("*").alias("size"),
-            vector_aggregate("min({})", "point", targets.n_dims).alias("low"),
-            vector_aggregate("max({})", "point", targets.n_dims).alias("high"),
-        )
-        parent = F.expr(f"region div {_MAX_CHILDREN}")
-        levels.append(_Level(cuts, stage(boxes.withColumns({"child": F.col("region"), "region": parent}))))
-        before, largest = largest, levels[-1].boxes.frame.agg(F.max("size")).first()[0] or 0
+        corners = {"low": "min({})", "high": "max({})"}
+        corners = {name: vector_aggregate(end, "point", targets.n_dims) for name, end in corners.items()}
+        boxes = aggregate(placed, keys, {"size": "count(1)", **corners})
+        boxes = with_expressions(boxes, {"child": "region", "region": f"region div {_MAX_CHILDREN}"})
+        levels.append(_Level(cuts, stage(boxes, largest="coalesce(max(size), 0)")))
+        before, largest = largest, levels[-1].boxes.observed["largest"]
         if largest <= _OVERSIZED * region_size or largest == before:
             return placed, levels
 
@@ -162,5 +162,7 @@ def _nearest_in_region(queries: Arrays, targets: Arrays, count: int, exact: bool
     distance = np.linalg.norm(queries["point"][query] - targets["point"][target], axis=1)
     rounded, ids = distance.round(_DECIMALS) if exact else distance, targets["point_id"][target]
     ranked = np.lexsort((ids, rounded, query))
-    best = ranked[np.arange(len(query)) - np.searchsorted(query, query) < count]
-    return {SOURCE_ROW: query[best], "rounded": rounded[best], "id": ids[best], "distance": distance[best]}
+    # One row per query, whose lists are padded with the last entry beyond ``size``.
+    answered, first, size = np.unique(query, return_index=True, return_counts=True)
+    best = ranked[first[:, None] + np.minimum(np.arange(count), size[:, None] - 1)]
+    return {SOURCE_ROW: answered, "rounded": rounded[best], "id": ids[best], "distance": distance[best], "size": size}

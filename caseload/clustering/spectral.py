@@ -8,8 +8,8 @@ from collections.abc import Sequence
 
 import numpy as np
 
+from caseload.clustering.arrays import Arrays
 from caseload.clustering.geometry import closest, squared_distances
-from caseload.clustering.group_map import Arrays
 from caseload.clustering.points import Points
 from caseload.clustering.seeding import distinct_starts
 from caseload.clustering.summaries import SEED, Cells

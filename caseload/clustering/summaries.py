@@ -6,13 +6,16 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseload.clustering.geometry import closest, squared_length, vector_aggregate
-from caseload.clustering.group_map import Arrays, Result, map_groups, reduce_groups
+from caseload.clustering.arrays import Arrays, Result
+from caseload.clustering.geometry import any_closest, squared_length, vector_aggregate
+from caseload.clustering.group_map import map_groups, reduce_groups
 from caseload.clustering.points import Points
+from caseload.operators.columns import with_expressions
 from caseload.operators.joins import lookup_join
+from caseload.operators.profile import aggregate
 
 # Up to 1000 rows per window, Spark picks the leading rows of each partition before the shuffle.
 STRATUM_SIZE = 999
@@ -27,19 +30,17 @@ def weighted_sample(points: Points, size: int, seed: int = SEED) -> DataFrame:
     """
     n_strata = math.ceil(size / STRATUM_SIZE)
     per_stratum = math.ceil(size / n_strata)
-    draw = F.xxhash64(F.lit(seed), "point_id")
-    uniform = (F.shiftrightunsigned(draw, 11) + 1) / 2.0**53
-    drawn = points.frame.select(*points.keys, "point_id", "point", "weight").withColumns(
-        {"_stratum": F.pmod(draw, F.lit(n_strata)), "_priority": F.col("weight") / uniform}
-    )
-    stratum, rank = Window.partitionBy(*points.keys, "_stratum"), F.col("_rank")
-    first_left_out = F.max(F.when(rank > per_stratum, F.col("_priority"))).over(stratum)
+    draw, stratum = f"xxhash64({seed}, point_id)", f"PARTITION BY {', '.join(points.keys)}, stratum"
+    uniform = f"((shiftrightunsigned({draw}, 11) + 1) / pow(2, 53))"
+    first_left_out = f"max(IF(place > {per_stratum}, priority, NULL)) OVER ({stratum})"
+    identity = [*points.keys, "point_id", "point"]
     return (
-        drawn.withColumn("_rank", F.row_number().over(stratum.orderBy(F.desc("_priority"))))
-        .where(rank <= per_stratum + 1)
-        .withColumn("weight", F.greatest("weight", first_left_out))
-        .where(rank <= per_stratum)
-        .drop("_stratum", "_priority", "_rank")
+        points.frame.selectExpr("*", f"pmod({draw}, {n_strata}) AS stratum", f"weight / {uniform} AS priority")
+        .selectExpr("*", f"row_number() OVER ({stratum} ORDER BY priority DESC) AS place")
+        .where(f"place <= {per_stratum + 1}")
+        .selectExpr(*identity, f"greatest(weight, {first_left_out}) AS weight", "place")
+        .where(f"place <= {per_stratum}")
+        .drop("place")
     )
 
 
@@ -54,7 +55,7 @@ class Cells:
         """Let every point join the nearest of ``n_cells`` drawn points. In a small group each is its own cell."""
 
         def join_landmark(rows: Arrays, landmarks: Arrays) -> Result:
-            return {"cell": landmarks["point_id"][closest(rows["point"], landmarks["point"])]}
+            return {"cell": landmarks["point_id"][any_closest(rows["point"], landmarks["point"])]}
 
         landmarks = weighted_sample(points, n_cells)
         members = map_groups(points.frame, landmarks, points.keys, join_landmark, "cell long", points.attributes)
@@ -66,18 +67,16 @@ class Cells:
 
     def summary(self) -> DataFrame:
         """Per cell: ``weight``, mean ``point``, ``spread`` (mean squared distance to it) and least ``point_id``."""
-        n_dims, weight = self.members.n_dims, F.col("weight")
+        n_dims, mean = self.members.n_dims, "sum(weight * {}) / sum(weight)"
         length = squared_length("point", n_dims)
-        return (
-            self.members.frame.groupBy(*self.members.keys, "cell")
-            .agg(
-                F.sum(weight).alias("weight"),
-                F.min("point_id").alias("point_id"),
-                vector_aggregate("sum(weight * {}) / sum(weight)", "point", n_dims).alias("point"),
-                (F.sum(weight * length) / F.sum(weight)).alias("spread"),
-            )
-            .withColumn("spread", F.greatest(F.col("spread") - length, F.lit(0.0)))
-        )
+        figures = {
+            "weight": "sum(weight)",
+            "point_id": "min(point_id)",
+            "point": vector_aggregate(mean, "point", n_dims),
+            "spread": mean.format(length),
+        }
+        cells = aggregate(self.members.frame, [*self.members.keys, "cell"], figures)
+        return with_expressions(cells, {"spread": f"greatest(spread - {length}, 0)"})
 
     def clustered(
         self,

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,24 +15,37 @@ ORGANISATIONS = "organisations"
 LANGUAGES = ("Fr", "Nl")
 
 
+class Derivation(NamedTuple):
+    """A function, and the paths and common SQL type of the downloaded fields that it takes."""
+
+    function: Callable[..., Column]
+    sources: tuple[str, ...]
+    source_type: str = "array<string>"
+
+
 @dataclass(frozen=True)
 class Cleanup:
     """The changes to one entity's documents, with dotted paths for fields within an object.
 
-    ``derive`` builds the stored fields that are computed, from the downloaded fields that ``inputs`` lists
-    with their types. ``renamed`` goes from downloaded to stored name. ``padded`` texts are stripped.
+    ``derived`` has the stored fields that are computed, ``renamed`` goes from downloaded to stored name,
+    and ``padded`` texts are stripped.
     """
 
-    derive: Callable[[], dict[str, Column]] = dict
-    inputs: Mapping[str, str] = field(default_factory=dict)
+    derived: Mapping[str, Derivation] = field(default_factory=dict)
     renamed: Mapping[str, str] = field(default_factory=dict)
     padded: tuple[str, ...] = ()
     dropped: tuple[str, ...] = ()
 
+    @property
+    def inputs(self) -> dict[str, str]:
+        """The downloaded fields that the derived ones are made from, with their SQL types."""
+        return {path: source_type for _, sources, source_type in self.derived.values() for path in sources}
+
     def apply(self, documents: DataFrame) -> DataFrame:
         """Reshape a table that has one column per downloaded field. An object that is null stays null."""
         changed = {name: _stripped(documents, name) for name in self.padded if name in documents.columns}
-        for path, value in self.derive().items():
+        for path, (function, sources, _) in self.derived.items():
+            value = function(*map(F.col, sources))
             name, _, inner = path.partition(".")
             changed[name] = changed.get(name, F.col(name)).withField(inner, value) if inner else value
         for path in self.dropped:
@@ -55,18 +69,20 @@ def _stripped(documents: DataFrame, name: str) -> Column:
     return F.transform(name, strip) if is_list else strip(F.col(name))
 
 
-def _organisation_fields() -> dict[str, Column]:
-    def joined(*lists: str) -> Column:
-        return F.flatten(F.array_compact(F.array(*lists)))
+def _location(lat: Column, lon: Column) -> Column:
+    return F.struct(lat.alias("lat"), lon.alias("lon"))
+
+
+def _short_ids(objects: Column) -> Column:
+    return objects["id"].try_cast("array<smallint>")
+
+
+def _digits(numbers: Column) -> Column:
+    return F.transform(numbers, digits_only)
+
 
-    return {
-        "address.location": F.struct("address.lat", "address.lon"),
-        "categoryIds": F.col("categoriesObject.id").try_cast("array<smallint>"),
-        "companyNumber": F.transform("pmRp", digits_only),
-        "lastUpdate": parse_short_date(F.col("lastUpdate")),
-        **{name: F.transform(name, digits_only) for name in _bilingual("tel", "fax")},
-        **{f"otherWebsite{lang}": joined(f"websiteUnofficial{lang}", f"websiteInfo{lang}") for lang in LANGUAGES},
-    }
+def _joined(*lists: Column) -> Column:
+    return F.flatten(F.array_compact(F.array(*lists)))
 
 
 # An organisation's bilingual fields that change their name: downloaded stem, stored stem.
@@ -90,13 +106,14 @@ _ORGANISATION_DROPPED = (
 
 _CLEANUPS = {
     ORGANISATIONS: Cleanup(
-        derive=_organisation_fields,
-        inputs={
-            "address.lat": "double",
-            "address.lon": "double",
-            "categoriesObject": "array<struct<id: bigint>>",
-            "lastUpdate": "string",
-            **dict.fromkeys(("pmRp", *_bilingual("tel", "fax", "websiteUnofficial", "websiteInfo")), "array<string>"),
+        derived={
+            "address.location": Derivation(_location, ("address.lat", "address.lon"), "double"),
+            "categoryIds": Derivation(_short_ids, ("categoriesObject",), "array<struct<id: bigint>>"),
+            "companyNumber": Derivation(_digits, ("pmRp",)),
+            "lastUpdate": Derivation(parse_short_date, ("lastUpdate",), "string"),
+            "otherWebsiteFr": Derivation(_joined, ("websiteUnofficialFr", "websiteInfoFr")),
+            "otherWebsiteNl": Derivation(_joined, ("websiteUnofficialNl", "websiteInfoNl")),
+            **{name: Derivation(_digits, (name,)) for name in _bilingual("tel", "fax")},
         },
         renamed={
             **{old + lang: new + lang for old, new in _ORGANISATION_STEMS.items() for lang in LANGUAGES},

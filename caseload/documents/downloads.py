@@ -11,9 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseload.documents import json_values as json
 from caseload.documents.mappings import Mappings
-from caseload.documents.validation import failing_fields
+from caseload.documents.validation import with_failing_fields
 from caseload.functions.basics import holds
 from caseload.operators.staging import checkpoint
 from caseload.session import session_setting
@@ -110,15 +109,8 @@ def _parsed(files: DataFrame, entities: Iterable[str]) -> DataFrame:
 
 def _checked(files: DataFrame, mappings: Mappings) -> DataFrame:
     """One row per document with its ``failing_fields``, and one with nulls for each file without documents."""
-    elements = _parsed(files, mappings).select(*_FILE_FACTS, F.posexplode_outer("documents").alias("place", "document"))
-    place, document = F.col("place"), F.col("document")
-    return elements.select(
-        *_FILE_FACTS,
-        (place + 1).alias("doc_position"),
-        json.as_integer(json.field(document, "id")).alias("doc_id"),
-        document,
-        F.when(place.isNotNull(), failing_fields(F.col("entity"), document, mappings)).alias("failing_fields"),
-    )
+    elements = _parsed(files, mappings).selectExpr(*_FILE_FACTS, "posexplode_outer(documents) AS (place, document)")
+    return with_failing_fields(elements.selectExpr(*_FILE_FACTS, "place + 1 AS doc_position", "document"), mappings)
 
 
 def _unreadable(parsed: DataFrame) -> DataFrame:

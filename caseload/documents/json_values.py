@@ -1,49 +1,51 @@
-"""Expressions on JSON values of unknown shape, held in Spark's variant type."""
+"""SQL expressions on JSON values of unknown shape, held in Spark's variant type."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Iterable
 
+from caseload.functions import sql
 
-def field(document: Column, path: str) -> Column:
+
+def field(document: str, path: str) -> str:
     """The value at a dotted path; null if the path leads nowhere."""
-    return F.try_variant_get(document, "$" + "".join(f'["{name}"]' for name in path.split(".")), "variant")
+    steps = "".join(f'["{name}"]' for name in path.split("."))
+    return f"try_variant_get({document}, {sql.text(f'${steps}')})"
 
 
-def is_absent(value: Column) -> Column:
+def is_absent(value: str) -> str:
     """True for a missing field and for JSON's null."""
-    return value.isNull() | F.is_variant_null(value)
+    return f"({value} IS NULL OR is_variant_null({value}))"
 
 
-def as_list(value: Column) -> Column:
+def as_list(value: str) -> str:
     """The elements of a JSON array; null for any other value."""
-    return value.try_cast("array<variant>")
+    return f"try_cast({value} AS array<variant>)"
 
 
-def as_object(value: Column) -> Column:
+def as_object(value: str) -> str:
     """The members of a JSON object as a map; null for any other value."""
-    return value.try_cast("map<string, variant>")
+    return f"try_cast({value} AS map<string, variant>)"
 
 
-def elements(value: Column) -> Column:
+def elements(value: str) -> str:
     """The elements of an array, a single value as a list of one, and null for an absent value."""
-    return F.coalesce(as_list(value), F.when(~is_absent(value), F.array(value)))
+    return f"coalesce({as_list(value)}, IF({is_absent(value)}, NULL, array({value})))"
 
 
-def as_string(value: Column) -> Column:
+def as_string(value: str) -> str:
     """The text of a JSON string; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return f"IF(schema_of_variant({value}) = 'STRING', string({value}), NULL)"
 
 
-def as_integer(value: Column) -> Column:
+def as_integer(value: str) -> str:
     """An unquoted integer that fits 64 bits; null for any other value, ``12.0`` included."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    return f"IF(schema_of_variant({value}) = 'BIGINT', try_cast({value} AS bigint), NULL)"
 
 
-def as_number(value: Column) -> Column:
+def as_number(value: str) -> str:
     """An unquoted number; null for any other value."""
-    return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), value.try_cast("double"))
+    return f"IF(schema_of_variant({value}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)', try_cast({value} AS double), NULL)"
 
 
-def first_string(document: Column, names: tuple[str, ...]) -> Column:
+def first_string(document: str, names: Iterable[str]) -> str:
     """The first of the named fields that holds a string."""
-    return F.coalesce(*[as_string(field(document, name)) for name in names])
+    return f"coalesce({', '.join(as_string(field(document, name)) for name in names)})"

@@ -2,14 +2,15 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caseload.documents.cleanups import ORGANISATIONS, cleanup_for
 from caseload.documents.validation import COORDINATE_LIMITS, fits_short
-from caseload.functions.basics import any_of, holds, names_where
+from caseload.functions import sql
 from caseload.functions.dates import parse_short_date
+from caseload.operators.columns import rename_columns
 from caseload.operators.keyed import last_per_key, upsert, upsert_outcomes
 from caseload.session import run_together
 from caseload.sources.datasets import DatasetStore
@@ -18,11 +19,11 @@ from caseload.sources.keyed_table import KeyedTable
 KEY = ["org_id"]
 ARRIVAL_ORDER = ["doc_seq"]
 
-# Columns that describe the download, and so keep their names.
-_ENVELOPE = ("doc_seq", "fetched_at", "org_id")
-
-# Columns whose name in a document isn't simply their own in camel case.
+# Columns whose name in a document isn't simply their own in camel case. The first three describe the download.
 _DOCUMENT_NAMES = {
+    "doc_seq": "doc_seq",
+    "fetched_at": "fetched_at",
+    "org_id": "org_id",
     "org_type": "type",
     "house_number": "number",
     "sort_order": "order",
@@ -40,28 +41,32 @@ class CheckedRows(NamedTuple):
 
 def check_and_reshape(rows: DataFrame) -> CheckedRows:
     """Reject rows without id or real update date, with an id beyond 16 bits, or with impossible coordinates."""
-    address = F.col("address")
     failures = {
-        "id": F.col("org_id").isNull(),
-        "address.location": any_of(F.abs(address[name]) > limit for name, limit in COORDINATE_LIMITS.items()),
-        "address.zipCode": ~fits_short(address["zip_code"]),
-        "categoryIds": F.exists("categories_object.id", lambda category: ~fits_short(category)),
-        "lastUpdate": parse_short_date(F.col("last_update")).isNull(),
-        "legalStatusId": ~fits_short(F.col("legal_status_id")),
+        "id": "org_id IS NULL",
+        "address.location": " OR ".join(f"abs({path}) > {limit}" for path, limit in COORDINATE_LIMITS.items()),
+        "address.zipCode": f"NOT {fits_short('address.zip_code')}",
+        "categoryIds": f"exists(categories_object.id, id -> NOT {fits_short('id')})",
+        "lastUpdate": "_updated IS NULL",
+        "legalStatusId": f"NOT {fits_short('legal_status_id')}",
     }
-    fails = holds(any_of(failures.values()))
-    documents = reshape(rows.where(~fails)).withColumns(
+    dated = rows.withColumn("_updated", parse_short_date(F.col("last_update")))
+    checked = dated.withColumn("failing_fields", F.expr(sql.names_where(failures))).drop("_updated")
+    documents = reshape(checked.where("size(failing_fields) = 0").drop("failing_fields")).withColumns(
         {
-            "legalStatusId": F.col("legalStatusId").cast("smallint"),
-            "address": address.withField("zipCode", address["zipCode"].cast("smallint")),
+            "legalStatusId": F.expr("smallint(legalStatusId)"),
+            "address": F.col("address").withField("zipCode", F.expr("smallint(address.zipCode)")),
         }
     )
-    return CheckedRows(documents, rows.where(fails).withColumn("failing_fields", names_where(failures)))
+    return CheckedRows(documents, checked.where("size(failing_fields) > 0"))
 
 
 def reshape(rows: DataFrame) -> DataFrame:
     """Give the rows the names and the shape of stored documents."""
-    return cleanup_for(ORGANISATIONS).apply(rows.select(*map(_as_document_field, rows.schema)))
+    nested = {field.name: _with_document_names(field.dataType) for field in rows.schema}
+    renamed = rows.withColumns(
+        {name: F.col(name).cast(data_type) for name, data_type in nested.items() if data_type != rows.schema[name].dataType}
+    )
+    return cleanup_for(ORGANISATIONS).apply(rename_columns(renamed, _document_name))
 
 
 def organisation_table(store: DatasetStore) -> KeyedTable:
@@ -109,12 +114,6 @@ def _winners(rows: DataFrame, store: DatasetStore) -> DataFrame:
     return last_per_key(documents, KEY, ARRIVAL_ORDER)
 
 
-def _as_document_field(field: T.StructField) -> Column:
-    if field.name in _ENVELOPE:
-        return F.col(field.name)
-    return F.col(field.name).cast(_with_document_names(field.dataType)).alias(_document_name(field.name))
-
-
 def _with_document_names(data_type: T.DataType) -> T.DataType:
     if isinstance(data_type, T.ArrayType):
         return T.ArrayType(_with_document_names(data_type.elementType))

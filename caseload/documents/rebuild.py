@@ -9,7 +9,7 @@ from caseload.documents.cleanups import LANGUAGES, Cleanup, cleanup_for
 from caseload.documents.downloads import sort_documents
 from caseload.documents.mappings import Field, Mappings
 from caseload.documents.typed_columns import typed_columns
-from caseload.functions.basics import names_where
+from caseload.functions import sql
 from caseload.functions.text import keyword, keywords, strip
 from caseload.operators.keyed import last_per_key
 from caseload.operators.staging import checkpoint_by
@@ -39,9 +39,9 @@ def rebuild_entities(
 
     types = {entity: _downloaded_types(fields, cleanup_for(entity)) for entity, fields in mappings.items()}
     paths = sorted({path for of_entity in types.values() for path in of_entity})
-    holds_list = {path: json.as_list(json.field(F.col("document"), path)).isNotNull() for path in paths}
+    holds_list = {path: f"{json.as_list(json.field('document', path))} IS NOT NULL" for path in paths}
     current = last_per_key(documents.accepted, ["entity", "doc_id"], ["file_id", "doc_position"])
-    current = checkpoint_by(current.withColumn("list_fields", names_where(holds_list)), "entity")
+    current = checkpoint_by(current.withColumn("list_fields", F.expr(sql.names_where(holds_list))), "entity")
 
     # A mapping doesn't say which fields are lists, so a column is one if some document has a list there.
     for entity, path in current.select("entity", F.explode("list_fields")).distinct().collect():
@@ -65,28 +65,17 @@ def single_value(table: DataFrame, name: str) -> Column:
 
 def _downloaded_types(fields: list[Field], cleanup: Cleanup) -> dict[str, str]:
     """The declared types of the fields that are stored as they come, under their downloaded names."""
-    derived, downloaded_name = cleanup.derive(), {new: old for old, new in cleanup.renamed.items()}
-    return {downloaded_name.get(f.path, f.path): f.sql_type for f in fields if f.path not in derived}
+    downloaded_name = {new: old for old, new in cleanup.renamed.items()}
+    return {downloaded_name.get(f.path, f.path): f.sql_type for f in fields if f.path not in cleanup.derived}
 
 
 def _entity_table(current: DataFrame, types: dict[str, str], cleanup: Cleanup, stems: tuple[str, ...]) -> DataFrame:
-    document, dropped = F.col("document"), ["id", *cleanup.dropped]
-
-    def label(language: str) -> Column:
-        text = json.first_string(document, tuple(stem + language for stem in stems))
-        return (strip(text) if cleanup.padded else text).alias(f"label_{language.lower()}")
-
-    return cleanup.apply(
-        current.select(
-            "doc_id",
-            "file_id",
-            "doc_position",
-            *map(label, LANGUAGES),
-            F.sort_array(F.array_except(F.map_keys(json.as_object(document)), F.lit(dropped))).alias("field_names"),
-            "list_fields",
-            *typed_columns(document, {**types, **cleanup.inputs}, dropped),
-        )
-    )
+    dropped = ["id", *cleanup.dropped]
+    labels = {f"label_{lang.lower()}": json.first_string("document", [s + lang for s in stems]) for lang in LANGUAGES}
+    names = f"sort_array(array_except(map_keys({json.as_object('document')}), {sql.texts(dropped)}))"
+    columns = {**labels, "field_names": names, **typed_columns("document", {**types, **cleanup.inputs}, dropped)}
+    table = cleanup.apply(current.selectExpr("doc_id", "file_id", "doc_position", "list_fields", *sql.aliased(columns)))
+    return table.withColumns({label: strip(F.col(label)) for label in labels}) if cleanup.padded else table
 
 
 def _with_keywords(table: DataFrame, fields: list[Field]) -> DataFrame:

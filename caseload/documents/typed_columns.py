@@ -3,15 +3,12 @@
 from collections import defaultdict
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from caseload.documents import json_values as json
-from caseload.functions.basics import names_where
+from caseload.functions import sql
 
 
-def typed_columns(value: Column, types: Mapping[str, str], dropped: Collection[str]) -> list[Column]:
-    """One column per top-level field of ``types``, which maps dotted paths to SQL types; objects become structs.
+def typed_columns(value: str, types: Mapping[str, str], dropped: Collection[str]) -> dict[str, str]:
+    """SQL for each top-level field of ``types``, which maps dotted paths to SQL types; objects become structs.
 
     Each object also gets ``other_fields``, a map from name to JSON text. It holds the members that are
     neither typed nor ``dropped``, and those whose value could not be converted.
@@ -26,19 +23,19 @@ def typed_columns(value: Column, types: Mapping[str, str], dropped: Collection[s
     for name, inner_types in within.items():
         member = json.field(value, name)
         inner_dropped = [path.removeprefix(f"{name}.") for path in dropped if path.startswith(f"{name}.")]
-        is_object = json.as_object(member).isNotNull()
-        columns[name] = F.when(is_object, F.struct(*typed_columns(member, inner_types, inner_dropped)))
-
-    always_convert = [name for name, sql_type in types.items() if sql_type in ("string", "array<string>")]
-    unconverted = names_where({name: columns[name].isNull() for name in columns if name not in always_convert})
-    others = F.map_filter(
-        json.as_object(value),
-        lambda name, member: ~name.isin(*always_convert, *dropped)
-        & (~name.isin(list(columns)) | (~json.is_absent(member) & F.array_contains(unconverted, name))),
-    )
-    columns["other_fields"] = F.transform_values(others, lambda _, member: F.to_json(member))
-    return [column.alias(name) for name, column in columns.items()]
-
-
-def _converted(value: Column, sql_type: str) -> Column:
-    return (json.elements(value) if sql_type.startswith("array<") else value).try_cast(sql_type)
+        fields = sql.record(typed_columns(member, inner_types, inner_dropped))
+        columns[name] = f"IF({json.as_object(member)} IS NULL, NULL, {fields})"
+
+    # Any value can be written as text, so only the other types can fail to convert.
+    lost = [
+        f"(name = {sql.text(name)} AND NOT is_variant_null(member) AND {converted} IS NULL)"
+        for name, converted in (columns | dict.fromkeys(within, json.as_object("member"))).items()
+        if types.get(name) not in ("string", "array<string>")
+    ]
+    is_other = " OR ".join([f"NOT array_contains({sql.texts([*columns, *dropped])}, name)", *lost])
+    others = f"map_filter({json.as_object(value)}, (name, member) -> {is_other})"
+    return columns | {"other_fields": f"transform_values({others}, (name, member) -> to_json(member))"}
+
+
+def _converted(value: str, sql_type: str) -> str:
+    return f"try_cast({json.elements(value) if sql_type.startswith('array<') else value} AS {sql_type})"

@@ -1,66 +1,73 @@
 """Which fields of a downloaded document don't fit the declared schema. Null fits, except as id or update date."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseload.documents import json_values as json
 from caseload.documents.cleanups import ORGANISATIONS
 from caseload.documents.mappings import Field, Mappings
-from caseload.functions.basics import all_of, holds, names_where
+from caseload.functions import sql
 from caseload.functions.dates import parse_short_date
 
-COORDINATE_LIMITS = {"lat": 90, "lon": 180}
+COORDINATE_LIMITS = {"address.lat": 90, "address.lon": 180}
 
 
-def fits_short(number: Column) -> Column:
-    """Whether a number lies within 16 bits."""
-    return number.between(-(2**15), 2**15 - 1)
+def fits_short(number: str) -> str:
+    """SQL for whether a number lies within 16 bits."""
+    return f"({number} BETWEEN -32768 AND 32767)"
 
 
-def failing_fields(entity: Column, document: Column, mappings: Mappings) -> Column:
-    """The paths at which a JSON document fails its entity's mapping; empty if it is sound.
+def with_failing_fields(documents: DataFrame, mappings: Mappings) -> DataFrame:
+    """To rows of ``entity`` and JSON ``document``, add ``doc_id`` and the paths at which the document fails.
 
-    Anything that isn't an object with an integer id fails at ``id`` alone.
+    ``failing_fields`` is empty for a sound document, and null where there is no document. Anything that
+    isn't an object with an integer id fails at ``id`` alone.
     """
-    failures = F.when(json.as_integer(json.field(document, "id")).isNull(), F.array(F.lit("id")))
-    for name, fields in mappings.items():
-        checks = _checks(name, fields, document)
-        failures = failures.when(entity == name, names_where({path: ~fits for path, fits in checks.items()}))
-    return failures
-
-
-def _checks(entity: str, fields: list[Field], document: Column) -> dict[str, Column]:
-    """For each path that can fail, whether it fits."""
-
-    def values(path: str) -> Column:
-        if (entity, path) == (ORGANISATIONS, "categoryIds"):
-            return F.transform(values("categoriesObject"), lambda category: json.field(category, "id"))
-        return json.elements(json.field(document, path))
-
-    tests = {"short": _is_short, "boolean": _is_boolean}
-    checks = {field.path: _all_fit(values(field.path), tests[field.kind]) for field in fields if field.kind in tests}
+    cases = ["WHEN document IS NULL THEN NULL", "WHEN doc_id IS NULL THEN array('id')"]
+    for entity, fields in mappings.items():
+        failures = {path: f"NOT ({fits})" for path, fits in _checks(entity, fields).items()}
+        cases.append(f"WHEN entity = {sql.text(entity)} THEN {sql.names_where(failures)}")
+    return (
+        documents.withColumn("doc_id", F.expr(json.as_integer(_at("id"))))
+        .withColumn("_updated", F.expr(json.as_string(_at("lastUpdate"))))
+        .withColumn("_updated", parse_short_date(F.col("_updated")))
+        .withColumn("failing_fields", F.expr(f"CASE {' '.join(cases)} END"))
+        .drop("_updated")
+    )
+
+
+def _checks(entity: str, fields: list[Field]) -> dict[str, str]:
+    """For each path that can fail, SQL for whether it fits."""
+    tests = {"short": _is_short("v"), "boolean": "string(v) IN ('true', 'false')"}
+    checks = {
+        path: f"forall({_values(entity, path)}, v -> {_absent_or('v', tests[kind])}) IS NOT FALSE"
+        for path, kind, _ in fields
+        if kind in tests
+    }
     if entity == ORGANISATIONS:
-        checks["address.location"] = all_of(
-            _is_coordinate(json.field(document, f"address.{name}"), limit) for name, limit in COORDINATE_LIMITS.items()
+        checks["address.location"] = " AND ".join(
+            _absent_or(_at(path), f"abs({json.as_number(_at(path))}) <= {limit}")
+            for path, limit in COORDINATE_LIMITS.items()
         )
-        checks["lastUpdate"] = parse_short_date(json.as_string(json.field(document, "lastUpdate"))).isNotNull()
+        checks["lastUpdate"] = "_updated IS NOT NULL"
     return checks
 
 
-def _all_fit(values: Column, test: Callable[[Column], Column]) -> Column:
-    return F.coalesce(F.forall(values, lambda value: json.is_absent(value) | holds(test(value))), F.lit(True))
+def _at(path: str) -> str:
+    return json.field("document", path)
 
 
-def _is_short(value: Column) -> Column:
-    quoted = F.regexp_substr(json.as_string(value), F.lit(r"\A[+-]?[0-9]+\z")).try_cast("bigint")
-    return fits_short(F.coalesce(json.as_integer(value), quoted))
+def _values(entity: str, path: str) -> str:
+    """The list of the downloaded values that end up in a stored field."""
+    if (entity, path) == (ORGANISATIONS, "categoryIds"):
+        return f"transform({json.elements(_at('categoriesObject'))}, category -> {json.field('category', 'id')})"
+    return json.elements(_at(path))
 
 
-def _is_boolean(value: Column) -> Column:
-    return value.cast("string").isin("true", "false")
+def _absent_or(value: str, test: str) -> str:
+    return f"(({test}) IS TRUE OR {json.is_absent(value)})"
 
 
-def _is_coordinate(value: Column, limit: int) -> Column:
-    return json.is_absent(value) | holds(F.abs(json.as_number(value)) <= limit)
+def _is_short(value: str) -> str:
+    quoted_digits = rf"regexp_substr({json.as_string(value)}, r'\A[+-]?[0-9]+\z')"
+    return fits_short(f"coalesce({json.as_integer(value)}, try_cast({quoted_digits} AS bigint))")

@@ -6,10 +6,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def quoted(name: str) -> str:
-    """A column name as an SQL identifier, safe for dots, spaces and backticks."""
-    return "`" + name.replace("`", "``") + "`"
+from caseload.functions.sql import quoted
 
 
 def named(name: str) -> Column:
@@ -37,12 +34,6 @@ def holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
-def names_where(conditions: dict[str, Column]) -> Column:
-    """The list of the names whose condition holds, in the given order."""
-    listed = F.array(*[F.when(condition, name) for name, condition in conditions.items()])
-    return F.array_compact(listed.cast("array<string>"))
-
-
 def _balanced(combine: Callable[[Column, Column], Column], columns: list[Column]) -> Column:
     """Combine as a shallow tree, since a chain over hundreds of columns overflows the analyser's stack."""
     if len(columns) == 1:

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMBER = r"\A *+[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)? *+\z"
+NUMBER_PATTERN = r"\A *+[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)? *+\z"
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _LOGARITHMS = {math.e: F.ln, 2: F.log2, 10: F.log10}
 
@@ -15,7 +15,7 @@ def is_number(text: Column) -> Column:
 
     This is stricter than a cast, which also takes ``nan``, ``inf`` and ``1d``.
     """
-    return text.rlike(_NUMBER)
+    return text.rlike(NUMBER_PATTERN)
 
 
 def to_number(text: Column) -> Column:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 KEYWORD_MAX_LENGTH = 256
 
-# The look-behind starts the second branch only at the head of a run, which keeps long runs linear.
-_OUTER_WHITE_SPACE = r"\A\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
+# The characters with Unicode's White_Space property.
+_WHITE_SPACE = " \t\n\v\f\r\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
 
 # Characters that have no decomposition, with their plain spelling.
 _PLAIN_SPELLING = {"œ": "oe", "Œ": "OE", "æ": "ae", "Æ": "AE", "ß": "ss", "’": "'", "\u00a0": " "}
@@ -35,7 +35,7 @@ def mid(text: Column, offset: int, length: int) -> Column:
 
 def strip(text: Column) -> Column:
     """Without outer Unicode white space; ``trim`` would leave tabs, line breaks and no-break spaces."""
-    return F.regexp_replace(text, _OUTER_WHITE_SPACE, "")
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def replace(text: Column, old: str, new: str, regex: bool = False) -> Column:

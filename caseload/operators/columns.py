@@ -1,13 +1,13 @@
 """Finding, dropping, renaming and moving columns. These read the schema only and start no job."""
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from caseload.functions.basics import quoted
+from caseload.functions import sql
 from caseload.operators.staging import small_frame
 
 type Affixes = str | tuple[str, ...]
@@ -77,7 +77,12 @@ def require_columns(df: DataFrame, names: Iterable[str]) -> None:
 
 def keep_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
     """Only these columns, in this order, each once."""
-    return df.select(*map(quoted, dict.fromkeys(names)))
+    return df.selectExpr(*map(sql.quoted, dict.fromkeys(names)))
+
+
+def with_expressions(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """``DataFrame.withColumns`` for SQL text."""
+    return df.selectExpr(*sql.aliased({name: sql.quoted(name) for name in df.columns} | dict(expressions)))
 
 
 def drop_columns(df: DataFrame, names: Sequence[str], ignore_unknown: bool = False) -> DataFrame:

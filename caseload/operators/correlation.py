@@ -6,10 +6,11 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseload.functions.basics import named
+from caseload.functions import sql
+from caseload.operators.profile import aggregate
 from caseload.operators.staging import small_frame
 
 _PERFECT = 1 - 1e-9
@@ -55,31 +56,19 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     ``r`` is null if either column is constant on the pair's rows with two finite values. Every partition
     is reduced to its moments by matrix products, which costs far less than one ``corr`` per pair.
     """
-    partials = df.select(*[named(name).cast("double") for name in columns]).mapInArrow(_partials, _PARTIAL_SCHEMA)
-    n, pair = F.col("n"), Window.partitionBy("a", "b")
-    centred = partials.withColumns(
-        {
-            f"step_{side}": F.col(f"mean_{side}") - F.max_by(f"mean_{side}", n).over(pair)
-            for side in "ab"
-        }
-    )
-
-    def co_moment(x: str, y: str) -> Column:
-        step_x, step_y = F.col(f"step_{x}"), F.col(f"step_{y}")
-        between = F.sum(n * step_x * step_y) - F.try_divide(F.sum(n * step_x) * F.sum(n * step_y), F.sum(n))
-        return F.sum(x + y) + between
-
-    def deviation(side: str) -> Column:
-        noise = F.sum(n * F.pow(_ROUNDING_NOISE * F.col(f"mean_{side}"), 2))
-        return F.when(co_moment(side, side) > noise, F.sqrt(co_moment(side, side)))
-
-    r = co_moment("a", "b") / deviation("a") / deviation("b")
-    names = F.lit(list(columns))
-    return (
-        centred.groupBy("a", "b")
-        .agg(F.sum(n).alias("n_rows"), r.alias("r"))
-        .select(names[F.col("a")].alias("column_a"), names[F.col("b")].alias("column_b"), "n_rows", "r")
-    )
+    partials = df.selectExpr(*[f"double({sql.quoted(name)})" for name in columns]).mapInArrow(_partials, _PARTIAL_SCHEMA)
+    # The partitions' means are taken relative to that of the largest, again so that offsets cost no digits.
+    steps = [f"mean_{x} - max_by(mean_{x}, n) OVER (PARTITION BY a, b) AS step_{x}" for x in "ab"]
+
+    def co_moment(x: str, y: str) -> str:
+        return f"(sum({x}{y} + n * step_{x} * step_{y}) - try_divide(sum(n * step_{x}) * sum(n * step_{y}), sum(n)))"
+
+    def deviation(x: str) -> str:
+        return f"IF({co_moment(x, x)} > sum(n * pow({_ROUNDING_NOISE} * mean_{x}, 2)), sqrt({co_moment(x, x)}), NULL)"
+
+    figures = {"n_rows": "sum(n)", "r": f"{co_moment('a', 'b')} / {deviation('a')} / {deviation('b')}"}
+    pairs, names = aggregate(partials.selectExpr("*", *steps), ["a", "b"], figures), sql.texts(columns)
+    return pairs.selectExpr(f"{names}[a] AS column_a", f"{names}[b] AS column_b", "n_rows", "r")
 
 
 def strong_pairs(df: DataFrame, columns: Sequence[str], threshold: float = 0.3) -> DataFrame:

@@ -7,9 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseload.functions.basics import any_of, named
+from caseload.functions import sql
+from caseload.functions.basics import named
 from caseload.functions.text import sanitize
-from caseload.operators.columns import number_columns, require_distinct_names
+from caseload.operators.columns import number_columns, require_distinct_names, with_expressions
 from caseload.operators.joins import lookup_join
 from caseload.operators.ordered import number_rows
 from caseload.operators.reshape import MAX_GENERATED_COLUMNS, stack
@@ -40,9 +41,16 @@ def find_categories(df: DataFrame, columns: Sequence[str], prefix: str = "", wit
     return sorted(found, key=lambda c: (columns.index(c.column), c.value is None, c.value))
 
 
-def indicator_of(categories: Sequence[Category]) -> Column:
-    """1 where a row has one of the categories, else 0."""
-    return any_of(named(c.column).cast("string").eqNullSafe(c.value) for c in categories).cast("int")
+def indicator_sql(categories: Sequence[Category]) -> str:
+    """SQL that gives 1 where a row has one of the categories, else 0."""
+    tests, spellings = [], defaultdict(list)
+    for column, value, _ in categories:
+        if value is None:
+            tests.append(f"{sql.quoted(column)} IS NULL")
+        else:
+            spellings[column].append(sql.text(value))
+    tests += [f"string({sql.quoted(column)}) IN ({', '.join(values)})" for column, values in spellings.items()]
+    return f"IF({' OR '.join(tests)}, 1, 0)"
 
 
 def one_hot(df: DataFrame, columns: Sequence[str], prefix: str = "DUM", with_null: bool = False) -> DataFrame:
@@ -55,9 +63,14 @@ def one_hot(df: DataFrame, columns: Sequence[str], prefix: str = "DUM", with_nul
     spellings = defaultdict(list)
     for category in find_categories(df, [name for name in columns if name not in numbers], prefix, with_null):
         spellings[category.indicator].append(category)
-    copies = {f"{prefix}_{name}".lstrip("_").upper(): named(name) for name in numbers}
+    copies = {f"{prefix}_{name}".lstrip("_").upper(): sql.quoted(name) for name in numbers}
     require_distinct_names([*df.columns, *copies, *spellings])
-    return df.withColumns(copies | {name: indicator_of(categories) for name, categories in spellings.items()})
+    return with_expressions(df, copies | {name: indicator_sql(categories) for name, categories in spellings.items()})
+
+
+def active_flags(columns: Sequence[str]) -> Column:
+    """The sparse form of a row of flags: the names of those that are neither 0 nor null, in column order."""
+    return F.expr(sql.names_where({name: f"{sql.quoted(name)} <> 0" for name in columns}))
 
 
 def label_encode(df: DataFrame, column: str, into: str) -> DataFrame:

@@ -4,19 +4,25 @@ Terms are doubles, so large products don't overflow, and a term is null where on
 """
 
 import math
-import operator
 from collections import Counter
 from collections.abc import Callable, Sequence
-from functools import reduce
 from itertools import combinations, combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseload.functions.basics import any_of, holds, named, quoted
+from caseload.functions.basics import any_of, holds, named
 from caseload.functions.numbers import logarithm
+from caseload.functions.sql import quoted
 from caseload.operators.cleaning import sanitize_texts
-from caseload.operators.columns import drop_columns, number_columns, rename_column, require_distinct_names
+from caseload.operators.columns import (
+    drop_columns,
+    keep_columns,
+    number_columns,
+    rename_column,
+    require_distinct_names,
+    with_expressions,
+)
 from caseload.operators.filters import drop_constant_flags
 
 _LOGARITHM_BASES = {"log": math.e, "log2": 2, "log10": 10}
@@ -90,7 +96,7 @@ def merge_flags(df: DataFrame, flags: Sequence[str], into: str, keep_inputs: boo
     target = f"new_{into}" if into in staying else into
     require_distinct_names([*staying, target])
     merged = holds(any_of(named(flag) == 1 for flag in flags)).cast("int")
-    return df.select(*map(quoted, staying), merged.alias(target))
+    return keep_columns(df.withColumn(target, merged), [*staying, target])
 
 
 def merge_inverse_pair(df: DataFrame, keep: str, drop: str, into: str | None = None) -> DataFrame:
@@ -103,10 +109,7 @@ def _numeric(df: DataFrame, columns: Sequence[str]) -> list[str]:
     return [name for name in columns if name in numbers]
 
 
-def _product(factors: Monomial) -> Column:
-    return reduce(operator.mul, [named(name).cast("double") for name in factors] or [F.lit(1.0)])
-
-
 def _with_terms(df: DataFrame, terms: Sequence[tuple[str, Monomial]]) -> DataFrame:
     require_distinct_names([*df.columns, *(name for name, _ in terms)])
-    return df.withColumns({name: _product(factors) for name, factors in terms})
+    products = {name: " * ".join(f"double({quoted(x)})" for x in factors) or "1D" for name, factors in terms}
+    return with_expressions(df, products)

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseload.functions.basics import all_of, holds, named, quoted
+from caseload.functions.basics import all_of, holds, named
+from caseload.functions.sql import quoted
 from caseload.operators.columns import drop_columns
 from caseload.operators.reshape import union_all
 from caseload.operators.staging import checkpoint, small_frame

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from caseload.functions.basics import all_filled, named
 from caseload.functions.numbers import quotient_half_even
+from caseload.functions.sql import quoted
 from caseload.functions.text import sanitize
 from caseload.operators.cleaning import sanitize_texts
 from caseload.operators.joins import attach_group_figures
 from caseload.operators.ordered import number_rows, scan_groups
-from caseload.operators.profile import without_nan
+from caseload.operators.profile import aggregate, without_nan
 from caseload.operators.reshape import stack, union_all
 from caseload.operators.staging import stage
 
@@ -63,7 +64,7 @@ def frequency_tables(df: DataFrame, columns: Sequence[str], across: Sequence[str
 
 def frequency_tables_with_shares(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``frequency_tables`` with each column's ``n_filled`` and each row's ``share`` of it, in two places."""
-    filled = without_nan(df).agg(*[F.count(named(name)).alias(name) for name in columns])
+    filled = aggregate(without_nan(df), [], {name: f"count({quoted(name)})" for name in columns})
     one_row_per_column = F.broadcast(stack(filled, [], columns).withColumnRenamed("col_value", "n_filled"))
     counts = frequency_tables(df, columns).join(one_row_per_column, "column_name")
     return counts.withColumn("share", _hundredths(F.col("n_rows"), F.col("n_filled")) / 100)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseload.functions.basics import all_filled, named
+from caseload.operators.columns import keep_columns
 from caseload.operators.staging import Staged, checkpoint, stage
 
 _BUSY_KEYS = 1000
@@ -28,19 +29,15 @@ def lookup_join(rows: DataFrame, lookup: DataFrame | Staged, on: Sequence[str],
         in_place = marked.where(stays).join(F.broadcast(lookup.frame.join(busy, keys, "left_semi")), keys, how)
         shuffled = marked.where(~stays).join(lookup.frame.hint("merge"), keys, how)
         joined = in_place.unionByName(shuffled).drop("_key_rows")
-    added = [name for name in joined.columns if name not in rows.columns]
-    return joined.select(*map(named, rows.columns + added))
+    return keep_columns(joined, rows.columns + joined.columns)
 
 
 def attach_group_figures(rows: DataFrame, figures: DataFrame | Staged, by: Sequence[str]) -> DataFrame:
     """Give every row the figures of its group. Without keys, ``figures`` has at most one row, for all."""
     if by:
         return lookup_join(rows, figures, by)
-    frame = figures.frame if isinstance(figures, Staged) else figures
-    values = frame.first() or [None] * len(frame.columns)
-    return rows.withColumns(
-        {field.name: F.lit(value).cast(field.dataType) for field, value in zip(frame.schema, values, strict=True)}
-    )
+    only_row = stage(figures).frame.selectExpr("struct(*)").scalar()
+    return rows.withColumn("_figures", only_row).selectExpr("* EXCEPT (_figures)", "_figures.*")
 
 
 def translate(rows: DataFrame, column: str, dictionary: DataFrame, into: str, found: str | None = None) -> DataFrame:

@@ -6,7 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseload.operators.encoding import find_categories, indicator_of
+from caseload.functions import sql
+from caseload.operators.encoding import find_categories, indicator_sql
 from caseload.operators.staging import small_frame
 
 
@@ -22,10 +23,8 @@ def feature_vector(df: DataFrame, numbers: Mapping[str, Column], categorical: Se
 
     The layout is fixed by ``df``, so the expression gives equal slots on any part of it, or on later rows.
     """
-    indicators = [(f"{c.column}={c.value}", indicator_of([c])) for c in find_categories(df, categorical)]
-    slots = [*numbers.items(), *indicators]
-    names = enumerate((name for name, _ in slots), 1)
-    return FeatureVector(
-        F.array(*[value.cast("double") for _, value in slots]),
-        small_frame(df.sparkSession, names, "feature_no int, feature string"),
-    )
+    categories = find_categories(df, categorical)
+    indicators = F.expr(sql.array([indicator_sql([category]) for category in categories], "double"))
+    values = F.concat(F.array(*[number.cast("double") for number in numbers.values()]), indicators)
+    names = enumerate([*numbers, *(f"{column}={value}" for column, value, _ in categories)], 1)
+    return FeatureVector(values, small_frame(df.sparkSession, names, "feature_no int, feature string"))

@@ -1,13 +1,15 @@
 """Column profiles. Each reads the table once for all columns and gives one row per column."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseload.functions import sql
 from caseload.functions.basics import all_filled, named
-from caseload.functions.numbers import finite, is_number, nan_to_null
+from caseload.functions.numbers import NUMBER_PATTERN, finite, nan_to_null
 from caseload.operators.columns import date_columns, float_columns, number_columns, text_columns
+from caseload.operators.reshape import stack, union_all
 
 # 2**14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -18,25 +20,28 @@ def without_nan(df: DataFrame) -> DataFrame:
     return df.withColumns({name: nan_to_null(named(name)) for name in float_columns(df)})
 
 
+def aggregate(df: DataFrame, by: Sequence[str], figures: Mapping[str, str]) -> DataFrame:
+    """Named SQL aggregates per group, or in one row without keys."""
+    keys = [sql.quoted(name) for name in by]
+    return df.groupBy(*keys).agg(F.expr(f"{sql.record(figures)} AS _figures")).selectExpr(*keys, "_figures.*")
+
+
 def completeness(df: DataFrame) -> DataFrame:
     """Per column: missing (null or NaN) and filled counts, whether a number is negative, and a rank by gaps."""
-    numbers = set(number_columns(df))
-
-    def figures(name: str) -> list[Column]:
-        negative = F.count_if(named(name) < 0) > 0 if name in numbers else F.lit(None).cast("boolean")
-        return [F.count(named(name)).alias("n_filled"), F.lit(name).alias("name"), negative.alias("negative")]
-
-    emptiest_first = F.sort_array(F.array(*[F.struct(*figures(name)) for name in df.columns]))
-    totals = without_nan(df).agg(F.count("*").alias("n_rows"), emptiest_first.alias("columns"))
-    n_filled = F.col("col.n_filled")
-    return totals.select("n_rows", F.posexplode("columns")).select(
-        F.col("col.name").alias("column_name"),
-        (F.col("n_rows") - n_filled).alias("n_missing"),
-        n_filled.alias("n_filled"),
-        (n_filled < F.col("n_rows")).alias("any_missing"),
-        (n_filled == 0).alias("all_missing"),
-        F.col("col.negative").alias("has_negative"),
-        (F.col("pos") + 1).alias("missing_rank"),
+    negative = {name: f"bool_or({sql.quoted(name)} < 0) IS TRUE" for name in number_columns(df)}
+    records = [
+        sql.record({"filled": f"count({sql.quoted(c)})", "name": sql.text(c), "negative": negative.get(c, "NULL")})
+        for c in df.columns
+    ]
+    totals = without_nan(df).selectExpr("count(1) AS n_rows", f"sort_array(array({', '.join(records)})) AS by_filled")
+    return totals.selectExpr("n_rows", "posexplode(by_filled)").selectExpr(
+        "col.name AS column_name",
+        "n_rows - col.filled AS n_missing",
+        "col.filled AS n_filled",
+        "col.filled < n_rows AS any_missing",
+        "col.filled = 0 AS all_missing",
+        "boolean(col.negative) AS has_negative",
+        "pos + 1 AS missing_rank",
     )
 
 
@@ -45,42 +50,36 @@ def column_kinds(df: DataFrame) -> DataFrame:
 
     Text is ``numeric_text`` if all its values are numbers; ``n_not_numeric`` counts those that aren't.
     """
-    texts = set(text_columns(df))
     declared = dict.fromkeys(number_columns(df), "number") | dict.fromkeys(date_columns(df), "date")
-
-    def figures(name: str) -> list[Column]:
-        if name not in texts:
-            return [F.lit(declared.get(name, "other")).alias("kind"), F.lit(None).cast("long").alias("n_not_numeric")]
-        n_bad = F.count_if(~is_number(named(name)))
-        return [F.when(n_bad == 0, "numeric_text").otherwise("text").alias("kind"), n_bad.alias("n_not_numeric")]
-
-    return _per_column(df, df.columns, figures)
+    figures = {c: {"kind": sql.text(declared.get(c, "other")), "n_not_numeric": "bigint(NULL)"} for c in df.columns}
+    for name in text_columns(df):
+        junk = f"count(IF({sql.quoted(name)} NOT RLIKE {sql.text(NUMBER_PATTERN)}, 1, NULL))"
+        figures[name] = {"kind": f"IF({junk} = 0, 'numeric_text', 'text')", "n_not_numeric": junk}
+    return _per_column(df, figures)
 
 
 def flag_verdicts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column its zeros and ones, and a ``verdict``: ``all_0``, ``all_1`` or ``kept``. Null is neither."""
 
-    def figures(name: str) -> list[Column]:
-        zeros, ones, n_rows = F.count_if(named(name) == 0), F.count_if(named(name) == 1), F.count("*")
-        verdict = F.when(zeros == n_rows, "all_0").when(ones == n_rows, "all_1").otherwise("kept")
-        return [zeros.alias("n_zero"), ones.alias("n_one"), verdict.alias("verdict")]
+    def figures(name: str) -> dict[str, str]:
+        zeros, ones = (f"count_if({sql.quoted(name)} = {value})" for value in (0, 1))
+        verdict = f"CASE count(1) WHEN {zeros} THEN 'all_0' WHEN {ones} THEN 'all_1' ELSE 'kept' END"
+        return {"n_zero": zeros, "n_one": ones, "verdict": verdict}
 
-    return _per_column(df, columns, figures)
+    return _per_column(df, {name: figures(name) for name in columns})
 
 
 def columns_holding(df: DataFrame, values: Sequence[str | float]) -> DataFrame:
     """How often each value occurs in each column that holds it. Texts are sought in text, numbers in numbers."""
-    searches = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(str(value)).alias("searched"),
-            F.count_if(named(name) == value).alias("n_rows"),
-        )
-        for value in dict.fromkeys(values)
-        for name in (text_columns(df) if isinstance(value, str) else number_columns(df))
-    ]
-    counts = F.array(*searches).cast("array<struct<column_name: string, searched: string, n_rows: bigint>>")
-    return df.agg(counts.alias("counts")).select(F.inline("counts")).where(F.col("n_rows") > 0)
+
+    def matches(columns: list[str], sought: list) -> DataFrame:
+        as_sought = [F.when(F.col("col_value") == value, str(value)) for value in sought]
+        searched = F.coalesce(*as_sought, F.lit(None).cast("string")).alias("searched")
+        return stack(df, [], columns, keep_nulls=True).select("column_name", searched).dropna()
+
+    texts, numbers = [v for v in values if isinstance(v, str)], [v for v in values if not isinstance(v, str)]
+    found = union_all([matches(text_columns(df), texts), matches(number_columns(df), numbers)])
+    return aggregate(found, ["column_name", "searched"], {"n_rows": "count(1)"})
 
 
 def approximate_distinct_counts(df: DataFrame, period: str, overall: str = "all") -> DataFrame:
@@ -89,15 +88,17 @@ def approximate_distinct_counts(df: DataFrame, period: str, overall: str = "all"
     Only fixed-size sketches are shuffled, and the overall figure is the union of the periods' sketches.
     Values are hashed first, which lets a sketch take any type as well as null and empty text.
     """
-
-    def figures(name: str) -> list[Column]:
-        return [F.count("*").alias("n_rows"), F.hll_sketch_agg(F.xxhash64(named(name)), _SKETCH_BITS).alias("sketch")]
-
-    sketches = _per_column(df.withColumn("_period", named(period).cast("string")), df.columns, figures, ["_period"])
-    return (
-        sketches.withColumn("period", F.explode(F.array_compact(F.array("_period", F.lit(overall)))))
-        .groupBy("column_name", "period")
-        .agg(F.sum("n_rows").alias("n_rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_distinct"))
+    figures = {
+        name: {"n_rows": "count(1)", "sketch": f"hll_sketch_agg({sql.quoted(name)}, {_SKETCH_BITS})"}
+        for name in df.columns
+    }
+    hashes = {name: f"xxhash64({sql.quoted(name)})" for name in df.columns}
+    hashed = df.selectExpr(f"string({sql.quoted(period)}) AS _period", *sql.aliased(hashes))
+    periods = f"explode(array_compact(array(_period, {sql.text(overall)}))) AS period"
+    return aggregate(
+        _per_column(hashed, figures, ["_period"]).selectExpr("*", periods),
+        ["column_name", "period"],
+        {"n_rows": "sum(n_rows)", "n_distinct": "hll_sketch_estimate(hll_union_agg(sketch))"},
     )
 
 
@@ -112,9 +113,7 @@ def group_statistics(df: DataFrame, by: Sequence[str], column: str, prefix: str)
     )
 
 
-def _per_column(
-    df: DataFrame, columns: Sequence[str], figures: Callable[[str], list[Column]], by: Sequence[str] = ()
-) -> DataFrame:
-    """Run every column's aggregates in one pass and turn the wide result into a row per column."""
-    records = F.array(*[F.struct(F.lit(name).alias("column_name"), *figures(name)) for name in columns])
-    return df.groupBy(*by).agg(records.alias("_records")).select(*by, F.inline("_records"))
+def _per_column(df: DataFrame, figures: Mapping[str, Mapping[str, str]], by: Sequence[str] = ()) -> DataFrame:
+    """Run every column's named SQL aggregates in one pass, and turn the wide result into a row per column."""
+    records = [sql.record({"column_name": sql.text(name), **of_column}) for name, of_column in figures.items()]
+    return aggregate(df, by, {"records": f"array({', '.join(records)})"}).selectExpr(*by, "inline(records)")

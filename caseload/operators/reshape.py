@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseload.functions.basics import all_of, named
+from caseload.functions.sql import quoted
 from caseload.operators.columns import other_columns
 from caseload.operators.staging import collect_at_most
 
@@ -26,7 +27,7 @@ def stack(df: DataFrame, ids: Sequence[str], columns: Sequence[str], keep_nulls:
     if not columns:
         no_cell = {"column_name": F.lit(None).cast("string"), "col_value": F.lit(None)}
         return df.select(*map(named, ids)).withColumns(no_cell).limit(0)
-    cells = df.unpivot([named(name) for name in ids], [named(name) for name in columns], "column_name", "col_value")
+    cells = df.unpivot(list(map(quoted, ids)), list(map(quoted, columns)), "column_name", "col_value")
     return cells if keep_nulls else cells.dropna(subset=["col_value"])
 
 

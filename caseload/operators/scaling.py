@@ -7,30 +7,34 @@ from pyspark.sql import functions as F
 
 from caseload.functions.basics import holds, named
 from caseload.functions.numbers import finite, nan_to_null
-from caseload.operators.columns import columns_by_prefixes, keep_columns
+from caseload.functions.sql import quoted
+from caseload.operators.columns import columns_by_prefixes, keep_columns, with_expressions
 from caseload.operators.joins import attach_group_figures
+from caseload.operators.profile import aggregate
 from caseload.operators.quantiles import quantiles
 from caseload.operators.reshape import stack
+from caseload.operators.staging import Staged
 
 
 def column_ranges(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``NAME_least`` and ``NAME_greatest`` of each column's finite values, in one row or one per group."""
-    ends = [
-        end(finite(named(name))).alias(f"{name}_{suffix}")
+    ends = {
+        f"{name}_{suffix}": f"{end}(IF(abs(double({quoted(name)})) < double('inf'), double({quoted(name)}), NULL))"
         for name in columns
-        for suffix, end in (("least", F.min), ("greatest", F.max))
-    ]
-    return df.groupBy(*map(named, by)).agg(*ends)
+        for suffix, end in (("least", "min"), ("greatest", "max"))
+    }
+    return aggregate(df, by, ends)
 
 
-def scale_by_ranges(df: DataFrame, columns: Sequence[str], ranges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def scale_by_ranges(df: DataFrame, columns: Sequence[str], ranges: DataFrame | Staged, by: Sequence[str] = ()) -> DataFrame:
     """Map each column's range onto 0 to 1, without clipping. A range of width 0 gives 0; null stays null."""
 
-    def scaled(name: str) -> Column:
-        value, least, greatest = named(name), named(f"{name}_least"), named(f"{name}_greatest")
-        return F.when(greatest > least, (value - least) / (greatest - least)).when(value.isNotNull(), 0.0)
+    def scaled(name: str) -> str:
+        x, least, greatest = quoted(name), quoted(f"{name}_least"), quoted(f"{name}_greatest")
+        return f"IF({greatest} > {least}, try_divide({x} - {least}, {greatest} - {least}), IF({x} IS NULL, NULL, 0D))"
 
-    return keep_columns(attach_group_figures(df, ranges, by).withColumns({c: scaled(c) for c in columns}), df.columns)
+    ranged = attach_group_figures(df, ranges, by)
+    return keep_columns(with_expressions(ranged, {name: scaled(name) for name in columns}), df.columns)
 
 
 def min_max_scale(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -1,8 +1,8 @@
 """Intermediate results: storing them safely, measuring them, and moving small ones in and out of Spark."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import Self
+from typing import Any, Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from caseload.functions.basics import quoted
+from caseload.functions.sql import aliased, quoted
 from caseload.session import BROADCAST_BYTES, new_run_folder, shared_folder, size_limit, task_count
 
 _SLOT_BYTES = 8
@@ -18,11 +18,12 @@ _SLOT_BYTES = 8
 
 @dataclass(frozen=True)
 class Staged:
-    """A table stored in the shared folder, with its measured size."""
+    """A table stored in the shared folder, with its measured size and any further ``observed`` figures."""
 
     frame: DataFrame
     n_rows: int
     n_bytes: int
+    observed: Mapping[str, Any]
 
     @property
     def is_small(self) -> bool:
@@ -47,15 +48,16 @@ def checkpoint_by(df: DataFrame, column: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def stage(table: DataFrame | Staged) -> Staged:
-    """Checkpoint a table and measure it in the same pass."""
+def stage(table: DataFrame | Staged, **aggregates: str) -> Staged:
+    """Checkpoint a table and measure it in the same pass, along with any further SQL aggregates."""
     if isinstance(table, Staged):
         return table
     row_bytes = " + ".join(_bytes_sql(quoted(field.name), field.dataType) for field in table.schema)
-    size = Observation()
-    frame = checkpoint(table.observe(size, F.expr("count(1) AS n_rows"), F.expr(f"sum({row_bytes}) AS n_bytes")))
-    measured = size.get
-    return Staged(frame, measured["n_rows"], measured["n_bytes"] or 0)
+    figures = {"n_rows": "count(1)", "n_bytes": f"coalesce(sum({row_bytes}), 0)", **aggregates}
+    observation = Observation()
+    frame = checkpoint(table.observe(observation, *map(F.expr, aliased(figures))))
+    observed = observation.get
+    return Staged(frame, observed["n_rows"], observed["n_bytes"], observed)
 
 
 def spread(stored: DataFrame) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseload.functions.basics import named, names_where
 from caseload.operators.columns import drop_columns, other_columns
 from caseload.operators.correlation import thin_out_correlated
+from caseload.operators.encoding import active_flags
 from caseload.operators.features import named_polynomial, numbered_polynomial, pair_interactions
 from caseload.operators.reshape import stack
 from caseload.operators.scaling import min_max_scale, min_max_scale_by_prefix
@@ -59,7 +59,7 @@ def flag_pair_interactions(spark: SparkSession, data_dir: str, out_dir: str | No
     return wide.select(
         "patient_id",
         F.lit(len(names)).alias("n_columns"),
-        names_where({name: named(name) != 0 for name in names}).alias("active"),
+        active_flags(names).alias("active"),
     )
 
 

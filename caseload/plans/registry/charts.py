@@ -1,9 +1,8 @@
 """The tables behind the registry's heat map, histograms and box plots."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from caseload.functions.basics import names_where
+from caseload.functions import sql
 from caseload.operators.columns import find_columns
 from caseload.operators.correlation import strong_pairs
 from caseload.operators.distributions import box_plot, histogram
@@ -21,9 +20,8 @@ def strong_correlations(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def age_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count ages in ten bins: for all forms, and apart for residential (0) and outpatient (1) care."""
-    outcome = F.col("bin_is_ambulatory")
-    series = names_where({"all": F.lit(True), "outcome_0": outcome == 0, "outcome_1": outcome == 1})
-    ages = read_table(spark, data_dir, "treatments").select(F.explode(series).alias("series"), "num_age")
+    series = sql.names_where({"all": "true", "outcome_0": "bin_is_ambulatory = 0", "outcome_1": "bin_is_ambulatory = 1"})
+    ages = read_table(spark, data_dir, "treatments").selectExpr(f"explode({series}) AS series", "num_age")
     return histogram(ages, "num_age", ["series"])
 
 

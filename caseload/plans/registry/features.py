@@ -6,12 +6,11 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseload.functions.basics import named, names_where
 from caseload.functions.dates import age_in_years, parse_iso_date
 from caseload.functions.numbers import finite, round_to_multiple
 from caseload.operators.binning import Bins, add_bins
 from caseload.operators.columns import columns_by_prefixes, other_columns
-from caseload.operators.encoding import label_encode, one_hot
+from caseload.operators.encoding import active_flags, label_encode, one_hot
 from caseload.operators.features import add_logarithms, add_powers, merge_flags, merge_inverse_pair
 from caseload.operators.filters import remove_values
 from caseload.operators.model_input import feature_vector
@@ -66,7 +65,7 @@ def one_hot_encode(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     indicators = other_columns(wide, treatments.columns)
     return wide.select(
         "treatment_id",
-        names_where({name: named(name) == 1 for name in indicators}).alias("active"),
+        active_flags(indicators).alias("active"),
         F.lit(len(indicators)).alias("n_indicators"),
     )
 
