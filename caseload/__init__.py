@@ -5,4 +5,5 @@ import sys
 from pyspark import cloudpickle
 
 # Functions that run inside tasks travel with the job, so executors need no copy of this package.
+# Aliases made by a ``type`` statement can't travel, which is why the package assigns its aliases plainly.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

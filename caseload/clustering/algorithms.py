@@ -21,7 +21,7 @@ class Clustering(NamedTuple):
     centres: DataFrame | None = None
 
 
-type Algorithm = Callable[[Points, Sequence[int]], Clustering]
+Algorithm = Callable[[Points, Sequence[int]], Clustering]
 
 
 def algorithm_named(name: str) -> Algorithm:

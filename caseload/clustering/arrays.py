@@ -5,7 +5,7 @@ from collections.abc import Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 
-type Result = Mapping[str, np.ndarray]
+Result = Mapping[str, np.ndarray]
 
 
 class Arrays:

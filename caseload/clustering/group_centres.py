@@ -31,27 +31,27 @@ class GroupCentres:
     """The means of known groups in min-max scaled features, for placing rows into the nearest group."""
 
     features: Sequence[str]
-    ranges: Staged
+    ranges: DataFrame
     centres: Staged
 
     @classmethod
     def fit(cls, df: DataFrame, features: Sequence[str], group: str) -> Self:
         """Learn the scaling from all complete rows, and a centre for each non-null value of ``group``."""
         rows = complete_rows(df, features)
-        ranges = stage(column_ranges(rows, features))
+        ranges = checkpoint(column_ranges(rows, features))
         means = aggregate(complete_rows(rows, [group]), [group], {name: f"avg({quoted(name)})" for name in features})
-        scaled = scale_by_ranges(means, features, ranges)
+        scaled = scale_by_ranges(means, features, ranges.first())
         centres = scaled.selectExpr(f"string({quoted(group)}) AS name", f"{vector_of(features)} AS point")
         return cls(features, ranges, stage(centres))
 
     @classmethod
     def load(cls, store: DatasetStore, features: Sequence[str]) -> Self:
         """The model that ``save`` has put into a store."""
-        return cls(features, stage(store.load("ranges")), stage(store.load("centres")))
+        return cls(features, store.load("ranges"), stage(store.load("centres")))
 
     def save(self, store: DatasetStore) -> None:
         """Store the model as the plain tables ``ranges`` and ``centres``."""
-        store.save_all({"ranges": self.ranges.frame, "centres": self.centres.frame})
+        store.save_all({"ranges": self.ranges, "centres": self.centres.frame})
 
     def place(self, df: DataFrame) -> DataFrame:
         """Replace the features of each complete row by its ``nearest_group`` and the ``distance`` to that centre.
@@ -59,11 +59,11 @@ class GroupCentres:
         Ties go to the first name. Both are null if the model has no centre.
         """
         carry = [name for name in df.columns if name not in self.features]
-        scaled = scale_by_ranges(complete_rows(df, self.features), self.features, self.ranges)
+        scaled = scale_by_ranges(complete_rows(df, self.features), self.features, self.ranges.first())
         rows = scaled.selectExpr(*map(quoted, carry), f"{vector_of(self.features)} AS point", "0 AS _all")
         centres = self.centres.narrowed(lambda table: table.withColumn("_all", F.lit(0)))
         if centres.n_rows == 0:
-            placed = rows.withColumns({"nearest_group": F.lit(None).cast("string"), "distance": F.lit(None).cast("double")})
+            placed = rows.selectExpr("*", "string(NULL) AS nearest_group", "double(NULL) AS distance")
         elif centres.n_rows <= _FEW_CENTRES:
             placed = map_groups(rows, centres, ["_all"], _nearest_group, "nearest_group string, distance double", carry)
         else:

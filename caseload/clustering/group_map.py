@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 
 from caseload.clustering.arrays import Arrays, Result, as_arrays, gathered, split_by, to_arrow
 from caseload.operators.joins import lookup_join
-from caseload.operators.staging import Staged, checkpoint, stage
-from caseload.session import SLICE_ROWS, size_limit, task_count
+from caseload.operators.staging import Staged, stage
+from caseload.session import SLICE_ROWS, shuffle_partitions, size_limit, task_count
 
 # In a function's result: for each output row, the input row whose carried columns it gets.
 SOURCE_ROW = "_source_row"
@@ -21,7 +21,7 @@ SOURCE_ROW = "_source_row"
 _MATRIX_ENTRIES = 2**18
 _LEAST_PIECE = 128
 
-type GroupFunction = Callable[[Arrays, Arrays], Result]
+GroupFunction = Callable[[Arrays, Arrays], Result]
 
 
 def map_groups(
@@ -42,7 +42,7 @@ def map_groups(
     if not model.is_small:
         return cogroup_in_slices(rows, model.frame, keys, function, schema, carry)
     output = _Output(rows, keys, carry, schema)
-    shared = rows.sparkSession.sparkContext.broadcast(model.frame.toArrow())
+    shared = rows.sparkSession.sparkContext.broadcast(model.local_copy)
 
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, models = split_by(shared.value, keys)
@@ -64,8 +64,11 @@ def cogroup_in_slices(
     carry: Sequence[str] = (),
 ) -> DataFrame:
     """``map_groups`` by a shuffle. A large group is salted into slices that each get a copy of its model."""
-    output, rows = _Output(rows, keys, carry, schema), checkpoint(rows)
-    n_slices = F.ceil(F.count("*") / size_limit(rows.sparkSession, SLICE_ROWS)).alias("_n_slices")
+    output, staged, spark = _Output(rows, keys, carry, schema), stage(rows), rows.sparkSession
+    rows, slice_rows = staged.frame, size_limit(spark, SLICE_ROWS)
+    # A fixed count, since adaptive execution would merge partitions that are small but slow to compute.
+    n_partitions = max(task_count(spark), min(staged.n_rows // slice_rows, shuffle_partitions(spark)))
+    n_slices = F.ceil(F.count("*") / slice_rows).alias("_n_slices")
     large = stage(rows.groupBy(*keys).agg(n_slices).where(F.col("_n_slices") > 1))
     slices = F.coalesce("_n_slices", F.lit(1))
 
@@ -73,7 +76,7 @@ def cogroup_in_slices(
         salt = ["_slice"] if large.n_rows else []
         salted = lookup_join(df, large, keys).withColumn("_slice", slice_no) if salt else df
         # Naming the columns afresh lets Spark tell the two sides apart when one derives from the other.
-        return salted.toDF(*salted.columns).repartition(_partition_count(df), *keys, *salt).groupBy(*keys, *salt)
+        return salted.toDF(*salted.columns).repartition(n_partitions, *keys, *salt).groupBy(*keys, *salt)
 
     def on_slice(table: pa.Table, model_table: pa.Table) -> pa.Table:
         if not (table.num_rows and model_table.num_rows):
@@ -134,9 +137,3 @@ def _in_pieces(function: GroupFunction, rows: Arrays, model: Arrays) -> list[tup
     step = max(_LEAST_PIECE, _MATRIX_ENTRIES // len(model))
     pieces = [rows.part(start, start + step) for start in range(0, len(rows), step)]
     return [(piece, function(piece, model)) for piece in pieces]
-
-
-def _partition_count(df: DataFrame) -> int:
-    """A fixed count, since adaptive execution would merge partitions that are small but slow to compute."""
-    spark = df.sparkSession
-    return max(task_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -25,7 +25,7 @@ _MAX_SUBCLUSTERS = 8000
 
 # From the costs of two clusters to all others, their cost to each other, their weights and all weights,
 # to the costs of their union (Lance and Williams, 1967).
-type _Update = Callable[[np.ndarray, np.ndarray, float, float, float, np.ndarray], np.ndarray]
+_Update = Callable[[np.ndarray, np.ndarray, float, float, float, np.ndarray], np.ndarray]
 
 
 def ward(points: Points, cluster_counts: Sequence[int]) -> Points:
@@ -88,7 +88,9 @@ def _ward_costs(squares: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return squares / np.add.outer(1 / weights, 1 / weights)
 
 
-def _ward_update(to_a: np.ndarray, to_b: np.ndarray, between: float, a: float, b: float, weights: np.ndarray) -> np.ndarray:
+def _ward_update(
+    to_a: np.ndarray, to_b: np.ndarray, between: float, a: float, b: float, weights: np.ndarray
+) -> np.ndarray:
     return ((a + weights) * to_a + (b + weights) * to_b - weights * between) / (a + b + weights)
 
 

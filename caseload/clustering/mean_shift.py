@@ -24,6 +24,7 @@ _MAX_SHIFTS = 300
 # A position is at rest if a shift would move it by less than this share of the bandwidth.
 _AT_REST = 0.01
 _POSITION = "bandwidth double, centre array<double>"
+_PULL = f"{_POSITION}, support long, total array<double>"
 
 
 class Modes(NamedTuple):
@@ -92,7 +93,7 @@ def _shifted_to_rest(points: Points, cells: Staged, positions: DataFrame) -> Dat
     figures = {"support": "sum(support)", "mean": vector_aggregate("sum({}) / sum(support)", "total", points.n_dims)}
     at_rest, finished = f"sqrt({squared_distance('mean', 'centre')}) < {_AT_REST} * bandwidth AS at_rest", []
     for step in range(1, _MAX_SHIFTS + 1):
-        pulls = map_groups(points.frame, positions, points.keys, _pulls, f"{_POSITION}, support long, total array<double>")
+        pulls = map_groups(points.frame, positions, points.keys, _pulls, _PULL)
         means = aggregate(pulls.where("support > 0"), [*points.keys, "bandwidth", "centre"], figures)
         shifts = stage(means.selectExpr("*", at_rest), moving="count_if(NOT at_rest)")
         if not shifts.observed["moving"] or step == _MAX_SHIFTS:

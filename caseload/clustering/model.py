@@ -47,4 +47,5 @@ class ClusterModel:
         places = self.projection.features(self.centres.frame, "centre")
         values = F.explode(F.map_from_arrays(F.lit(list(features)), "features")).alias("feature", "centre_value")
         long = checkpoint(places.select(CATEGORY, "cluster_no", "n_points", values))
-        return min_max_scale(long.withColumn("centre_scaled", F.col("centre_value")), ["centre_scaled"], [CATEGORY, "feature"])
+        with_copy = long.withColumn("centre_scaled", F.col("centre_value"))
+        return min_max_scale(with_copy, ["centre_scaled"], by=[CATEGORY, "feature"])

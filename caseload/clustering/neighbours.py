@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from caseload.clustering.points import CATEGORY, Points
 from caseload.clustering.spatial_search import nearest_targets
 from caseload.operators.joins import lookup_join
-from caseload.operators.staging import checkpoint
+from caseload.operators.staging import checkpoint, spread
 
 N_NEIGHBOURS = 20
 
@@ -17,8 +17,9 @@ def nearest_neighbours(rows: DataFrame, n_dims: int, count: int = N_NEIGHBOURS,
     Ties go to the smaller id. So of the rows at one place only the first ``count + 1`` can be anyone's
     neighbour, and they all share one list of candidates: the search runs once per place, however crowded.
     """
-    place = [CATEGORY, "point"]
-    nth = F.row_number().over(Window.partitionBy(*place).orderBy("row_id"))
+    place, rows = [CATEGORY, "point"], spread(checkpoint(rows), "row_id")
+    # The hash adds nothing to the key, but sorting by a number first is much faster than by an array.
+    nth = F.row_number().over(Window.partitionBy(F.xxhash64("point"), *place).orderBy("row_id"))
     eligible = checkpoint(rows.withColumn("nth", nth).where(F.col("nth") <= count + 1))
     targets = Points(eligible.withColumnRenamed("row_id", "point_id"), (CATEGORY,), n_dims)
     places = targets.with_frame(eligible.where(F.col("nth") == 1).select(*place))

@@ -53,7 +53,8 @@ class Projection:
 
     def points(self, feature_points: Points) -> Points:
         """The same weighted points in the space of the scores, stored for the passes to come."""
-        return Points(self.scores(spread(feature_points.frame), "point"), feature_points.keys, self.n_dims).stored()
+        scored = self.scores(spread(feature_points.frame, "point_id"), "point")
+        return Points(scored, feature_points.keys, self.n_dims).stored()
 
     def _mapped(self, df: DataFrame, vector: str, way: Callable, result: str) -> DataFrame:
         carry = [name for name in df.columns if name not in (CATEGORY, vector)]

@@ -71,7 +71,8 @@ def grouping_silhouettes(df: DataFrame, id_column: str, features: Sequence[str],
     scaled = min_max_scale(complete_rows(df, [group, *features]), features)
     population = Population.of(scaled, id_column, features, by=group)
     # Reduced to points per group, the groups now become the clusters of a single clustering.
-    clusters = label_encode(spread(population.points.frame), CATEGORY, "cluster_no").withColumn(CATEGORY, F.lit(group))
+    numbered = label_encode(spread(population.points.frame, "point_id"), CATEGORY, "cluster_no")
+    clusters = numbered.withColumn(CATEGORY, F.lit(group))
     scores = checkpoint(silhouettes(population.points.with_frame(clusters).stored(), metric))
     rows = population.rows_with(scores, "silhouette").select(
         F.col("row_id").alias(id_column), F.col(CATEGORY).alias(group), "silhouette"

@@ -60,7 +60,8 @@ class GridSearch:
             running = series.with_frame(lookup_join(series.frame, going_on, series.keys, "left_semi"))
 
         earlier = Window.partitionBy(*series.keys).orderBy("n_clusters").rowsBetween(Window.unboundedPreceding, -1)
-        return union_all(tried).withColumn("ended", F.count_if(~F.col("kept")).over(earlier)).where("ended = 0").drop("ended")
+        after_the_end = F.count_if(~F.col("kept")).over(earlier) > 0
+        return union_all(tried).withColumn("surplus", after_the_end).where("NOT surplus").drop("surplus")
 
     def _try(self, points: Points, counts: Sequence[int]) -> DataFrame:
         labelled, centres = algorithm_named(self.algorithm)(points, counts)

@@ -10,7 +10,7 @@ _SAMPLE_ITERATIONS = 100
 _BATCH_SIZE = 1024
 _BATCHES = 100
 
-type Improve = Callable[[np.ndarray, np.ndarray, np.ndarray, np.random.Generator], np.ndarray]
+Improve = Callable[[np.ndarray, np.ndarray, np.ndarray, np.random.Generator], np.ndarray]
 
 
 def spread_out_centres(points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
@@ -39,7 +39,9 @@ def by_lloyd_steps(points: np.ndarray, weights: np.ndarray, centres: np.ndarray,
     return centres
 
 
-def by_mini_batches(points: np.ndarray, weights: np.ndarray, centres: np.ndarray, random: np.random.Generator) -> np.ndarray:
+def by_mini_batches(
+    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, random: np.random.Generator
+) -> np.ndarray:
     """Pull the centres towards small random batches with a falling step size (Sculley, 2010)."""
     count, seen = len(centres), np.ones((len(centres), 1))
     for batch in points[_draw(weights, _BATCHES * _BATCH_SIZE, random)].reshape(_BATCHES, _BATCH_SIZE, -1):

@@ -30,7 +30,7 @@ SLAB_ROWS = 100_000
 _MEANS = "own double, other double, own_size long"
 
 # From points, summaries and the summary rows of one cluster to its size and each point's summed distance to it.
-type _DistanceSum = Callable[[np.ndarray, Arrays, np.ndarray], tuple[int, np.ndarray]]
+_DistanceSum = Callable[[np.ndarray, Arrays, np.ndarray], tuple[int, np.ndarray]]
 
 
 def silhouettes(labelled: Points, metric: str = "euclidean", n_cells: int = STRATUM_SIZE) -> DataFrame:

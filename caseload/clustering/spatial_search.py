@@ -61,7 +61,8 @@ def nearest_targets(
     visitors = visitors.withColumns({"home": F.col("region"), "region": F.lit(0).cast("long")})
     for depth, level in enumerate(levels, 1):
         reach = partial(_within_reach, count=count, leeway=leeway, leaves=_MAX_CHILDREN ** (len(levels) - depth))
-        visitors = map_groups(visitors, level.boxes, keys, reach, "child long, radius double", [*queries.attributes, "home"])
+        carry = [*queries.attributes, "home"]
+        visitors = map_groups(visitors, level.boxes, keys, reach, "child long, radius double", carry)
         visitors = _descend(visitors)
 
     nearest = partial(_nearest_in_region, count=count, exact=not leeway)

@@ -33,7 +33,7 @@ class Field(NamedTuple):
         return _SQL_TYPES.get(self.kind, "string")
 
 
-type Mappings = dict[str, list[Field]]
+Mappings = dict[str, list[Field]]
 
 
 def mappings_from_table(table: DataFrame) -> Mappings:

@@ -62,10 +62,8 @@ def check_and_reshape(rows: DataFrame) -> CheckedRows:
 
 def reshape(rows: DataFrame) -> DataFrame:
     """Give the rows the names and the shape of stored documents."""
-    nested = {field.name: _with_document_names(field.dataType) for field in rows.schema}
-    renamed = rows.withColumns(
-        {name: F.col(name).cast(data_type) for name, data_type in nested.items() if data_type != rows.schema[name].dataType}
-    )
+    nested = [field for field in rows.schema if _with_document_names(field.dataType) != field.dataType]
+    renamed = rows.withColumns({f.name: F.col(f.name).cast(_with_document_names(f.dataType)) for f in nested})
     return cleanup_for(ORGANISATIONS).apply(rename_columns(renamed, _document_name))
 
 
@@ -118,7 +116,8 @@ def _with_document_names(data_type: T.DataType) -> T.DataType:
     if isinstance(data_type, T.ArrayType):
         return T.ArrayType(_with_document_names(data_type.elementType))
     if isinstance(data_type, T.StructType):
-        return T.StructType([T.StructField(_document_name(f.name), _with_document_names(f.dataType)) for f in data_type])
+        fields = [T.StructField(_document_name(f.name), _with_document_names(f.dataType)) for f in data_type]
+        return T.StructType(fields)
     return data_type
 
 

@@ -19,6 +19,11 @@ def text(value: str | None) -> str:
     return "'" + "".join(c if c.isalnum() or c == "_" else f"\\U{ord(c):08X}" for c in value) + "'"
 
 
+def number(value: float | None) -> str:
+    """A double literal that keeps every bit."""
+    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
+
+
 def texts(values: Iterable[str]) -> str:
     """An array of string literals."""
     return array(map(text, values), "string")
@@ -36,7 +41,8 @@ def record(fields: Mapping[str, str]) -> str:
 
 def names_where(conditions: Mapping[str, str]) -> str:
     """The list of the names whose condition holds, in the given order."""
-    return f"array_compact({array((f'IF({test}, {text(name)}, NULL)' for name, test in conditions.items()), 'string')})"
+    listed = array((f"IF({test}, {text(name)}, NULL)" for name, test in conditions.items()), "string")
+    return f"array_compact({listed})"
 
 
 def aliased(expressions: Mapping[str, str]) -> list[str]:

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from caseload.functions import sql
 from caseload.operators.staging import small_frame
 
-type Affixes = str | tuple[str, ...]
+Affixes = str | tuple[str, ...]
 
 
 def find_columns(

@@ -56,7 +56,8 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     ``r`` is null if either column is constant on the pair's rows with two finite values. Every partition
     is reduced to its moments by matrix products, which costs far less than one ``corr`` per pair.
     """
-    partials = df.selectExpr(*[f"double({sql.quoted(name)})" for name in columns]).mapInArrow(_partials, _PARTIAL_SCHEMA)
+    numbers = df.selectExpr(*[f"double({sql.quoted(name)})" for name in columns])
+    partials = numbers.mapInArrow(_partials, _PARTIAL_SCHEMA)
     # The partitions' means are taken relative to that of the largest, again so that offsets cost no digits.
     steps = [f"mean_{x} - max_by(mean_{x}, n) OVER (PARTITION BY a, b) AS step_{x}" for x in "ab"]
 

@@ -23,11 +23,12 @@ from caseload.operators.columns import (
     require_distinct_names,
     with_expressions,
 )
+from caseload.operators.correlation import correlations
 from caseload.operators.filters import drop_constant_flags
 
 _LOGARITHM_BASES = {"log": math.e, "log2": 2, "log10": 10}
 
-type Monomial = tuple[str, ...]
+Monomial = tuple[str, ...]
 
 
 def add_powers(df: DataFrame, columns: Sequence[str], power: float) -> DataFrame:
@@ -99,8 +100,13 @@ def merge_flags(df: DataFrame, flags: Sequence[str], into: str, keep_inputs: boo
     return keep_columns(df.withColumn(target, merged), [*staying, target])
 
 
-def merge_inverse_pair(df: DataFrame, keep: str, drop: str, into: str | None = None) -> DataFrame:
-    """Reduce two columns that mirror each other to the first, optionally under a new name."""
+def merge_inverse_pair(df: DataFrame, keep: str, drop: str, into: str | None = None, verify: bool = False) -> DataFrame:
+    """Reduce two columns that mirror each other to the first, optionally under a new name.
+
+    With ``verify``, a scan first makes sure that their correlation really is negative.
+    """
+    if verify and correlations(df, [keep, drop]).where("r < 0").isEmpty():
+        raise ValueError(f"{keep} and {drop} are not inversely correlated.")
     return rename_column(drop_columns(df, [drop]), keep, into or keep)
 
 

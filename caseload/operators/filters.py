@@ -2,17 +2,18 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseload.functions import sql
 from caseload.functions.basics import all_of, holds, named
-from caseload.functions.sql import quoted
-from caseload.operators.columns import drop_columns
+from caseload.operators.columns import drop_columns, keep_columns
 from caseload.operators.reshape import union_all
 from caseload.operators.staging import checkpoint, small_frame
 
-_BITS_PER_WORD = 30
+_FIRST_ROWS = 1000
 
 
 @dataclass(frozen=True, eq=False)
@@ -62,20 +63,14 @@ def rows_where_all(df: DataFrame, columns: Sequence[str], value: object = 0) ->
 def columns_where_all(df: DataFrame, columns: Sequence[str], values: Sequence[float] = (0, 1)) -> list[str]:
     """The numeric columns that equal one and the same of the values in every row; null equals nothing.
 
-    The tests are packed into the bits of a few words, so that hundreds of columns need only a handful
-    of aggregates and the scan stays in generated code.
+    One differing row clears a column, so the first rows clear most, and the full scan reads only the rest.
     """
-    tests = [(name, float(value)) for name in columns for value in values]
-    words = [tests[start : start + _BITS_PER_WORD] for start in range(0, len(tests), _BITS_PER_WORD)]
-    if not words:
-        return []
-    failures = [
-        " + ".join(f"IF({quoted(name)} <=> {value}D, 0, {1 << bit})" for bit, (name, value) in enumerate(word))
-        for word in words
-    ]
-    failed = df.selectExpr(*[f"coalesce(bit_or({bits}), 0)" for bits in failures]).first()
-    passed = {name for word, bits in zip(words, failed) for bit, (name, _) in enumerate(word) if not bits >> bit & 1}
-    return [name for name in columns if name in passed]
+    head = keep_columns(df, columns).take(_FIRST_ROWS)
+    suspects = [(name, x) for i, name in enumerate(columns) for x in values if all(row[i] == x for row in head)]
+    if suspects:
+        tests = [f"bool_and({sql.quoted(name)} <=> {sql.number(x)}) IS NOT FALSE" for name, x in suspects]
+        suspects = compress(suspects, df.selectExpr(*tests).first())
+    return list(dict.fromkeys(name for name, _ in suspects))
 
 
 def drop_constant_flags(df: DataFrame, columns: Sequence[str]) -> DataFrame:

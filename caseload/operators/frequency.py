@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 
 from caseload.functions.basics import all_filled, named
 from caseload.functions.numbers import quotient_half_even
-from caseload.functions.sql import quoted
 from caseload.functions.text import sanitize
 from caseload.operators.cleaning import sanitize_texts
 from caseload.operators.joins import attach_group_figures
 from caseload.operators.ordered import number_rows, scan_groups
 from caseload.operators.profile import aggregate, without_nan
 from caseload.operators.reshape import stack, union_all
-from caseload.operators.staging import stage
+from caseload.operators.staging import small_frame, stage
 
 NOT_AVAILABLE = "N/A"
 
@@ -64,10 +63,10 @@ def frequency_tables(df: DataFrame, columns: Sequence[str], across: Sequence[str
 
 def frequency_tables_with_shares(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``frequency_tables`` with each column's ``n_filled`` and each row's ``share`` of it, in two places."""
-    filled = aggregate(without_nan(df), [], {name: f"count({quoted(name)})" for name in columns})
-    one_row_per_column = F.broadcast(stack(filled, [], columns).withColumnRenamed("col_value", "n_filled"))
-    counts = frequency_tables(df, columns).join(one_row_per_column, "column_name")
-    return counts.withColumn("share", _hundredths(F.col("n_rows"), F.col("n_filled")) / 100)
+    counts = frequency_tables(df, columns)
+    one_row_per_column = aggregate(counts, ["column_name"], {"n_filled": "sum(IF(col_value IS NULL, 0, n_rows))"})
+    with_filled = counts.join(F.broadcast(one_row_per_column), "column_name")
+    return with_filled.withColumn("share", _hundredths(F.col("n_rows"), F.col("n_filled")) / 100)
 
 
 def with_totals(counts: DataFrame, keys: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
@@ -102,7 +101,10 @@ def with_totals(counts: DataFrame, keys: Sequence[str], per: Sequence[str] = ())
 
 def distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The exact number of distinct values per column, null counting as one."""
-    return frequency_tables(df, columns).groupBy("column_name").agg(F.count("*").alias("n_categories"))
+    # The bare names keep a row for each column even if the table is empty.
+    names = small_frame(df.sparkSession, zip(columns), "column_name string")
+    values = union_all([frequency_tables(df, columns), names])
+    return aggregate(values, ["column_name"], {"n_categories": "count(n_rows)"})
 
 
 def distinct_values(df: DataFrame, columns: Sequence[str], null_as: str | None = NOT_AVAILABLE) -> DataFrame:

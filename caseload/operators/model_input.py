@@ -1,4 +1,4 @@
-"""From a prepared table to the input of a model: one feature vector per row, and the vector's names."""
+"""From a prepared table to the input of a model: a target and one feature vector per row."""
 
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
@@ -7,7 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseload.functions import sql
+from caseload.functions.basics import named
 from caseload.operators.encoding import find_categories, indicator_sql
+from caseload.operators.filters import remove_values
+from caseload.operators.profile import completeness
 from caseload.operators.staging import small_frame
 
 
@@ -18,6 +21,15 @@ class FeatureVector(NamedTuple):
     names: DataFrame
 
 
+class ModelInput(NamedTuple):
+    """The rows of id, target ``y`` and ``features``, the features' names, and two reports on the source table."""
+
+    model_matrix: DataFrame
+    feature_names: DataFrame
+    missing_values: DataFrame
+    removed_targets: DataFrame
+
+
 def feature_vector(df: DataFrame, numbers: Mapping[str, Column], categorical: Sequence[str] = ()) -> FeatureVector:
     """The named numbers in order, then one 0/1 slot per value that a categorical column takes in ``df``.
 
@@ -28,3 +40,20 @@ def feature_vector(df: DataFrame, numbers: Mapping[str, Column], categorical: Se
     values = F.concat(F.array(*[number.cast("double") for number in numbers.values()]), indicators)
     names = enumerate([*numbers, *(f"{column}={value}" for column, value, _ in categories)], 1)
     return FeatureVector(values, small_frame(df.sparkSession, names, "feature_no int, feature string"))
+
+
+def model_input(
+    df: DataFrame,
+    id_column: str,
+    target: str,
+    numbers: Mapping[str, Column],
+    categorical: Sequence[str] = (),
+    unwanted_targets: Sequence = (),
+) -> ModelInput:
+    """Split the target from the features, without the rows whose target is unwanted.
+
+    The indicators come from the whole table, so the vector's layout doesn't depend on what is removed.
+    """
+    features, removal = feature_vector(df, numbers, categorical), remove_values(df, target, unwanted_targets)
+    matrix = removal.kept.select(named(id_column), named(target).alias("y"), features.values.alias("features"))
+    return ModelInput(matrix, features.names, completeness(df), removal.report())

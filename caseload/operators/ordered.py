@@ -11,16 +11,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseload.functions.basics import all_filled, named
+from caseload.operators.columns import keep_columns
 from caseload.operators.joins import lookup_join
-from caseload.operators.staging import Staged, stage
-from caseload.session import SLICE_ROWS, size_limit
+from caseload.operators.staging import Staged, checkpoint, stage
+from caseload.session import SLICE_ROWS, shuffle_partitions, size_limit
 
 _SLICES_PER_PARTITION = 4
 _MAX_SLICES = 20_000
 _SAMPLES_PER_SLICE = 50
 _SAMPLE_SEED = 7
 
-type SortKey = str | Column
+SortKey = str | Column
 
 
 def nulls_last(name: str) -> list[Column]:
@@ -51,10 +52,9 @@ def scan_groups(
 
     sliced = _slice_large_groups(df, n_rows, keys, order)
     if sliced is not None:
-        carried = _carried_into_slices(sliced, order, running, totals, previous)
-        df = sliced.join(F.broadcast(carried), ["_large_group", "_slice"], "left").select(
-            *map(named, df.columns), "_slice", "_carried"
-        )
+        carried = checkpoint(_carried_into_slices(sliced, order, running, totals, previous))
+        joined = sliced.join(F.broadcast(carried), ["_large_group", "_slice"], "left")
+        df = keep_columns(joined, [*df.columns, "_slice", "_carried"])
         keys.append(F.col("_slice"))
 
     def carry(name: str) -> Column:
@@ -105,7 +105,7 @@ def _slice_large_groups(df: DataFrame, n_rows: int, keys: list[Column], order: l
     Slices grow with the table, so there are never more than about ``_MAX_SLICES`` cuts to broadcast.
     """
     spark = df.sparkSession
-    n_slices = min(_SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_SLICES)
+    n_slices = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), _MAX_SLICES)
     slice_rows = max(size_limit(spark, SLICE_ROWS), n_rows // n_slices)
     if n_rows <= slice_rows:
         return None
@@ -118,19 +118,19 @@ def _slice_large_groups(df: DataFrame, n_rows: int, keys: list[Column], order: l
         .withColumn("_nth", F.row_number().over(Window.partitionBy("_large_group").orderBy("_place")))
         .where(F.col("_nth") % samples_per_slice == 0)
         .groupBy("_large_group")
-        .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
+        .agg(F.sort_array(F.collect_list("_place")).alias("_cuts")),
+        most="max(size(_cuts))",
     )
     if cuts.n_rows == 0:
         return None
 
-    sliced = df.join(F.broadcast(cuts.frame), group == F.col("_large_group"), "left").withColumn("_slice", F.lit(0))
+    sliced = df.join(F.broadcast(cuts.frame), group == F.col("_large_group"), "left")
+    sliced = sliced.withColumns({"_place": place, "_slice": F.lit(0)})
     # A binary search for the number of cuts before the row, one halving per step.
-    for bit in reversed(range((2 * n_rows // slice_rows).bit_length())):
-        further = F.col("_slice") + 2**bit
-        sliced = sliced.withColumn(
-            "_slice", F.when(F.get("_cuts", further - 1) < place, further).otherwise(F.col("_slice"))
-        )
-    return sliced.drop("_cuts")
+    for bit in reversed(range(cuts.observed["most"].bit_length())):
+        further = f"_slice + {2**bit}"
+        sliced = sliced.withColumn("_slice", F.expr(f"IF(get(_cuts, {further} - 1) < _place, {further}, _slice)"))
+    return sliced.drop("_cuts", "_place")
 
 
 def _carried_into_slices(

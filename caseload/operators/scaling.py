@@ -1,45 +1,43 @@
 """Rescaling columns and replacing codes by figures of the whole column."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from caseload.functions import sql
 from caseload.functions.basics import holds, named
-from caseload.functions.numbers import finite, nan_to_null
-from caseload.functions.sql import quoted
+from caseload.functions.numbers import nan_to_null
 from caseload.operators.columns import columns_by_prefixes, keep_columns, with_expressions
-from caseload.operators.joins import attach_group_figures
+from caseload.operators.joins import lookup_join
 from caseload.operators.profile import aggregate
 from caseload.operators.quantiles import quantiles
 from caseload.operators.reshape import stack
-from caseload.operators.staging import Staged
 
 
 def column_ranges(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``NAME_least`` and ``NAME_greatest`` of each column's finite values, in one row or one per group."""
-    ends = {
-        f"{name}_{suffix}": f"{end}(IF(abs(double({quoted(name)})) < double('inf'), double({quoted(name)}), NULL))"
-        for name in columns
-        for suffix, end in (("least", "min"), ("greatest", "max"))
-    }
+    ends = {}
+    for name in columns:
+        x = f"double({sql.quoted(name)})"
+        finite = f"IF(abs({x}) < double('inf'), {x}, NULL)"
+        ends |= {f"{name}_least": f"min({finite})", f"{name}_greatest": f"max({finite})"}
     return aggregate(df, by, ends)
 
 
-def scale_by_ranges(df: DataFrame, columns: Sequence[str], ranges: DataFrame | Staged, by: Sequence[str] = ()) -> DataFrame:
-    """Map each column's range onto 0 to 1, without clipping. A range of width 0 gives 0; null stays null."""
-
-    def scaled(name: str) -> str:
-        x, least, greatest = quoted(name), quoted(f"{name}_least"), quoted(f"{name}_greatest")
-        return f"IF({greatest} > {least}, try_divide({x} - {least}, {greatest} - {least}), IF({x} IS NULL, NULL, 0D))"
-
-    ranged = attach_group_figures(df, ranges, by)
-    return keep_columns(with_expressions(ranged, {name: scaled(name) for name in columns}), df.columns)
+def scale_by_ranges(df: DataFrame, columns: Sequence[str], ranges: Row) -> DataFrame:
+    """Map each column's range, from a row of ``column_ranges``, onto 0 to 1 without clipping."""
+    return _scaled(df, columns, lambda end: sql.number(ranges[end]))
 
 
 def min_max_scale(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Scale columns so that they run from 0 to 1, in the table or per group."""
-    return scale_by_ranges(df, columns, column_ranges(df, columns, by), by) if columns else df
+    """Scale columns to run from 0 to 1, in the table or per group. A constant column gives 0; null stays null."""
+    if not columns:
+        return df
+    ranges = column_ranges(df, columns, by)
+    if not by:
+        return scale_by_ranges(df, columns, ranges.first())
+    return keep_columns(_scaled(lookup_join(df, ranges, by), columns, sql.quoted), df.columns)
 
 
 def min_max_scale_by_prefix(df: DataFrame, prefixes: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -65,4 +63,12 @@ def impute_codes(df: DataFrame, codes: Mapping[str, Sequence[float]]) -> DataFra
         own = nan_to_null(named(name).cast("double"))
         return F.when(is_code(name), figures.get(name, {}).get(figure)).otherwise(own)
 
-    return df.withColumns({f"{name}_{figure}": imputed(name, figure) for name in codes for figure in ("mean", "median")})
+    return df.withColumns({f"{name}_{kind}": imputed(name, kind) for name in codes for kind in ("mean", "median")})
+
+
+def _scaled(df: DataFrame, columns: Sequence[str], end_sql: Callable[[str], str]) -> DataFrame:
+    def scaled(name: str) -> str:
+        x, least, greatest = sql.quoted(name), end_sql(f"{name}_least"), end_sql(f"{name}_greatest")
+        return f"IF({greatest} > {least}, try_divide({x} - {least}, {greatest} - {least}), IF({x} IS NULL, NULL, 0D))"
+
+    return with_expressions(df, {name: scaled(name) for name in columns})

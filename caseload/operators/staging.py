@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import Any, Self
 
 import pyarrow as pa
@@ -30,6 +31,13 @@ class Staged:
         """Whether the table may be copied to every executor."""
         return self.n_bytes <= size_limit(self.frame.sparkSession, BROADCAST_BYTES)
 
+    @cached_property
+    def local_copy(self) -> pa.Table:
+        """The rows of a small table, fetched once."""
+        if not self.is_small:
+            raise ValueError(f"A table of {self.n_bytes} bytes is too large to fetch.")
+        return self.frame.toArrow()
+
     def narrowed(self, change: Callable[[DataFrame], DataFrame]) -> Self:
         """The table after a change that doesn't make it larger; the measured size stays as an upper bound."""
         return replace(self, frame=change(self.frame))
@@ -60,10 +68,13 @@ def stage(table: DataFrame | Staged, **aggregates: str) -> Staged:
     return Staged(frame, observed["n_rows"], observed["n_bytes"], observed)
 
 
-def spread(stored: DataFrame) -> DataFrame:
-    """Give every core a share of a file scan or checkpoint before heavy work. Large inputs pass unshuffled."""
+def spread(stored: DataFrame, *id_columns: str) -> DataFrame:
+    """Give every core a share of a file scan or checkpoint before heavy work. Large inputs pass unshuffled.
+
+    Dealing rows out by a unique id, where there is one, saves the sort that dealing them out in turn needs.
+    """
     tasks = task_count(stored.sparkSession)
-    return stored.repartition(tasks) if stored.rdd.getNumPartitions() < tasks else stored
+    return stored.repartition(tasks, *id_columns) if 2 * stored.rdd.getNumPartitions() <= tasks else stored
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | T.StructType) -> DataFrame:

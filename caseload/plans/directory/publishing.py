@@ -60,7 +60,10 @@ def keyword_subfields(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("doc_seq").alias("row_id"), *[F.array(name).alias(name) for name in texts]
     )
     categories = read_table(spark, data_dir, "categories").withColumnRenamed("category_id", "row_id")
-    cells = {"organisations": stack(organisations, ["row_id"], texts), "categories": stack(categories, ["row_id"], lists)}
+    cells = {
+        "organisations": stack(organisations, ["row_id"], texts),
+        "categories": stack(categories, ["row_id"], lists),
+    }
     values = append_tables(cells, "entity").select("entity", "row_id", "column_name", F.posexplode("col_value"))
     return values.select(
         "entity",

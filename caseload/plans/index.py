@@ -11,7 +11,7 @@ from caseload.plans.profiles import clusters, components, similarity, studies
 from caseload.plans.profiles import features as profile_features
 from caseload.plans.registry import activity, charts, cleaning, features, layout, profiling, storage
 
-type Job = Callable[..., DataFrame]
+Job = Callable[..., DataFrame]
 
 _MODULES = (
     *(loading, publishing),

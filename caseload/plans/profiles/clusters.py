@@ -70,7 +70,9 @@ def spectral_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def ward_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build Ward's hierarchy of the patients, and give each their cluster in the cuts at three to six."""
     everyone = patients(read_profiles(spark, data_dir))
-    labelled = ward(_whitened_points(everyone), WARD_CUTS).frame
+    points = _whitened_points(everyone)
+    most_clusters = points.frame.limit(max(WARD_CUTS)).count()
+    labelled = ward(points, WARD_CUTS).frame.where(F.col("n_clusters") <= most_clusters)
     cuts = labelled.groupBy("point_id").agg(F.collect_list(F.struct("n_clusters", "cluster_no")).alias("cuts"))
     return everyone.rows_with(cuts, "cuts").select(patient_id(), F.inline("cuts"))
 
@@ -86,7 +88,8 @@ def birch_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each patient a tight subcluster, and the one of five clusters into which that subcluster is merged."""
     everyone = patients(read_profiles(spark, data_dir))
     labels = ("subcluster_no", "cluster_no")
-    return everyone.rows_with(birch(_whitened_points(everyone), [N_CLUSTERS]).frame, *labels).select(patient_id(), *labels)
+    labelled = birch(_whitened_points(everyone), [N_CLUSTERS])
+    return everyone.rows_with(labelled.frame, *labels).select(patient_id(), *labels)
 
 
 def mean_shift_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -48,7 +48,7 @@ def named_polynomial_terms(spark: SparkSession, data_dir: str, out_dir: str | No
     expanded = named_polynomial(profiles, ["age_num", "sex_bin", "income_wage", "income_none"])
     wide = DatasetStore.at(spark, out_dir).save("profiles_polynomial", expanded)
     terms = stack(wide, ["patient_id"], other_columns(wide, profiles.columns), keep_nulls=True)
-    return terms.select("patient_id", F.col("column_name").alias("term"), F.col("col_value").cast("double").alias("term_value"))
+    return terms.selectExpr("patient_id", "column_name AS term", "double(col_value) AS term_value")
 
 
 def flag_pair_interactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -85,7 +85,8 @@ def cluster_map_2d(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     by_type = patients(read_profiles(spark, data_dir), "program_type")
     points = _plane(by_type)
     centres = KMeans().fit(points, [MAP_CLUSTERS])
-    markers = centres.frame.select(category_as("program_type"), "cluster_no", *coordinates("centre", "x", "y"), "n_points")
+    place = coordinates("centre", "x", "y")
+    markers = centres.frame.select(category_as("program_type"), "cluster_no", *place, "n_points")
     DatasetStore.at(spark, out_dir).save("map_centres", markers)
 
     labelled = labelled_points(points.with_frame(points.frame.select("*", *coordinates("point", "x", "y"))), centres)

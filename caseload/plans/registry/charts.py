@@ -20,7 +20,8 @@ def strong_correlations(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def age_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count ages in ten bins: for all forms, and apart for residential (0) and outpatient (1) care."""
-    series = sql.names_where({"all": "true", "outcome_0": "bin_is_ambulatory = 0", "outcome_1": "bin_is_ambulatory = 1"})
+    outcomes = {f"outcome_{value}": f"bin_is_ambulatory = {value}" for value in (0, 1)}
+    series = sql.names_where({"all": "true", **outcomes})
     ages = read_table(spark, data_dir, "treatments").selectExpr(f"explode({series}) AS series", "num_age")
     return histogram(ages, "num_age", ["series"])
 

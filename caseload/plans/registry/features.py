@@ -12,9 +12,7 @@ from caseload.operators.binning import Bins, add_bins
 from caseload.operators.columns import columns_by_prefixes, other_columns
 from caseload.operators.encoding import active_flags, label_encode, one_hot
 from caseload.operators.features import add_logarithms, add_powers, merge_flags, merge_inverse_pair
-from caseload.operators.filters import remove_values
-from caseload.operators.model_input import feature_vector
-from caseload.operators.profile import completeness
+from caseload.operators.model_input import model_input
 from caseload.sources.datasets import DatasetStore
 from caseload.sources.tables import read_table
 
@@ -41,12 +39,10 @@ def age_from_birth_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def age_group_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put age and age at first use into labelled and numbered five-year groups."""
-    return (
-        read_table(spark, data_dir, "treatments")
-        .transform(add_bins, "num_age", AGE_GROUPS, "age_group", "ord_age_group")
-        .transform(add_bins, "num_age_first_use", FIRST_USE_AGE_GROUPS, "first_use_age_group", "ord_first_use_age_group")
-        .select("treatment_id", "age_group", "ord_age_group", "first_use_age_group", "ord_first_use_age_group")
-    )
+    ages = read_table(spark, data_dir, "treatments").select("treatment_id", "num_age", "num_age_first_use")
+    ages = add_bins(ages, "num_age", AGE_GROUPS, "age_group", "ord_age_group")
+    ages = add_bins(ages, "num_age_first_use", FIRST_USE_AGE_GROUPS, "first_use_age_group", "ord_first_use_age_group")
+    return ages.drop("num_age", "num_age_first_use")
 
 
 def power_log_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,15 +93,12 @@ def registry_model_matrix(spark: SparkSession, data_dir: str, out_dir: str | Non
     measures = {name: finite(F.col(name)) for name in ("num_age", "ord_education", "ord_freq_use")}
     age_group = {"ord_age_group": AGE_GROUPS.ordinal(measures["num_age"])}
     products = {f"{a}_&_{b}": measures[a] * measures[b] for a, b in combinations(measures, 2)}
-    features = feature_vector(treatments, measures | age_group | products, ["cat_sex", "cat_main_prod"])
-    removal = remove_values(treatments, "cat_prev_treat", UNUSABLE_TARGETS)
-    matrix = removal.kept.select("treatment_id", F.col("cat_prev_treat").alias("y"), features.values.alias("features"))
-    saved = store.save_all(
-        {
-            "model_matrix": matrix,
-            "feature_names": features.names,
-            "missing_values": completeness(treatments),
-            "removed_targets": removal.report(),
-        }
+    prepared = model_input(
+        treatments,
+        "treatment_id",
+        target="cat_prev_treat",
+        numbers=measures | age_group | products,
+        categorical=["cat_sex", "cat_main_prod"],
+        unwanted_targets=UNUSABLE_TARGETS,
     )
-    return saved["model_matrix"]
+    return store.save_all(prepared._asdict())["model_matrix"]

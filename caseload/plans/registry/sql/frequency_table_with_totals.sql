@@ -8,7 +8,8 @@ WITH complete AS (
     UNION ALL
     SELECT 3, 'total', NULL, NULL, count(*) FROM complete
 ), shares AS (
-    SELECT *, 100 * n_rows // total + (2 * (100 * n_rows % total) + 100 * n_rows // total % 2 > total)::INT AS hundredths
+    SELECT *,
+        100 * n_rows // total + (2 * (100 * n_rows % total) + 100 * n_rows // total % 2 > total)::INT AS hundredths
     FROM (SELECT *, (SELECT nullif(count(*), 0) FROM complete) AS total FROM lines)
 )
 SELECT (row_number() OVER so_far)::INT AS line_no, row_kind, cat_reg, cat_main_prod, n_rows, hundredths / 100 AS share,

@@ -1,5 +1,6 @@
 WITH cells AS (
-    SELECT * FROM (SELECT COLUMNS(* EXCLUDE (treatment_id, entered_at, num_age, num_age_first_use))::VARCHAR FROM treatments)
+    SELECT *
+    FROM (SELECT COLUMNS(* EXCLUDE (treatment_id, entered_at, num_age, num_age_first_use))::VARCHAR FROM treatments)
     UNPIVOT INCLUDE NULLS (col_value FOR column_name IN (COLUMNS(*)))
 ), counts AS (
     SELECT column_name, col_value, count(*) AS n_rows,

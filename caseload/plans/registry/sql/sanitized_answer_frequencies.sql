@@ -18,7 +18,8 @@ WITH cells AS (
     UNION ALL
     SELECT column_name, 3, NULL, count(code) FROM sanitized GROUP BY column_name
 ), shares AS (
-    SELECT *, 100 * n_rows // total + (2 * (100 * n_rows % total) + 100 * n_rows // total % 2 > total)::INT AS hundredths
+    SELECT *,
+        100 * n_rows // total + (2 * (100 * n_rows % total) + 100 * n_rows // total % 2 > total)::INT AS hundredths
     FROM (SELECT *, nullif(arg_max(n_rows, part) OVER (PARTITION BY column_name), 0) AS total FROM lines)
 )
 SELECT column_name, row_number() OVER so_far AS line_no, ['value', 'null', 'total'][part] AS row_kind,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload.operators.columns import drop_columns, find_columns, move_first, rename_column
+from caseload.operators.staging import spread
 from caseload.sources.catalog import ColumnCatalog
 from caseload.sources.database import Statement, tidy_extract
 from caseload.sources.datasets import DatasetStore
@@ -20,7 +21,7 @@ def registry_database_extract(
 
     The rows come from ``source`` if a database statement is given, else from the table in ``data_dir``.
     """
-    rows = source.read(spark) if source else read_table(spark, data_dir, "treatments")
+    rows = source.read(spark) if source else _treatments(spark, data_dir)
     store = DatasetStore.at(spark, out_dir)
     store.save("registry", tidy_extract(rows, parse_dates=["dt_birth"]))
     identity = ("treatment_id", "patient_id", "center_id")
@@ -34,7 +35,7 @@ def dataset_catalog_update(spark: SparkSession, data_dir: str, out_dir: str | No
 
     The last step saves ``all`` again without remarks and product flags, which releases their entries.
     """
-    treatments = read_table(spark, data_dir, "treatments")
+    treatments = _treatments(spark, data_dir)
     identified = treatments.where(F.col("patient_id").isNotNull())
     catalog = ColumnCatalog(DatasetStore.at(spark, out_dir))
     catalog.reset()
@@ -47,7 +48,11 @@ def dataset_catalog_update(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def registry_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the registry as ``registry_csv`` with decimal commas; show some fields as they stand in the files."""
-    treatments = move_first(read_table(spark, data_dir, "treatments"), "treatment_id")
+    treatments = move_first(_treatments(spark, data_dir), "treatment_id")
     folder = DatasetStore.at(spark, out_dir).dataset("registry_csv").publish(partial(write_csv, treatments))
     shown = ("dt_start_treat", "num_age", "num_age_first_use", "ord_education", "cat_nationality", "remark")
     return read_csv(spark, folder, treatments.columns).select(F.col("treatment_id").cast("bigint"), *shown)
+
+
+def _treatments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "treatments"), "treatment_id")

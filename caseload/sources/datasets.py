@@ -64,11 +64,16 @@ class Dataset:
         if tag is None or not any(v.tag == tag and self._is_complete(v) for v in self._versions()):
             marked_writer(df).parquet(self._new_folder("part" if self.exists() else "full", tag))
 
-    def compact(self, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Fold the parts into one full version, which takes over the last tag."""
-        current = self._current()
-        if current and not current[-1].is_full:
-            marked_writer(combine(self.read())).parquet(self._new_folder("full", current[-1].tag))
+    def read_full_and_parts(self) -> tuple[DataFrame, DataFrame | None]:
+        """The last full version, and the rows appended since if there are any."""
+        first, *later = self.current_folders()
+        full = self.spark.read.parquet(first)
+        return full, self.spark.read.schema(full.schema).parquet(*later) if later else None
+
+    def compact(self, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Make ``merge(full version, parts)`` the new full version, which takes over the last tag."""
+        if self.part_count():
+            marked_writer(merge(*self.read_full_and_parts())).parquet(self._new_folder("full", self._current()[-1].tag))
 
     def part_count(self) -> int:
         """The number of appends since the last full version."""

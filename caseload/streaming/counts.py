@@ -36,7 +36,7 @@ class RunningCounts:
 
     @property
     def _table(self) -> KeyedTable:
-        return KeyedTable(self.store.dataset(self.name), self._summed)
+        return KeyedTable(self.store.dataset(self.name), self.keys, self._summed)
 
     def _add(self, batch: DataFrame, tag: str) -> None:
         ones = batch.select(*self.keys, F.lit(1).alias("n_rows"), F.col(self.time).alias(f"last_{self.time}"))

@@ -28,7 +28,8 @@ class GroupPlacement:
 
     def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
         """Append each arriving complete row, once, with its ``nearest_group`` and ``distance``."""
-        model, placements = GroupCentres.load(self.store.section(_MODEL), self.features), self.store.dataset(_PLACEMENTS)
+        model = GroupCentres.load(self.store.section(_MODEL), self.features)
+        placements = self.store.dataset(_PLACEMENTS)
 
         def place(batch: DataFrame, tag: str) -> None:
             placements.append(model.place(batch), tag)

@@ -43,7 +43,10 @@ def test_kmeans_without_tolerance_reaches_a_fixed_point_of_all_rows(spark):
 
 @pytest.mark.parametrize(
     ("algorithm", "linkage"),
-    [(hierarchy.ward, exact.ward_rise), (hierarchy.average_linkage, lambda a, b: exact.distances(a, b, "manhattan").mean())],
+    [
+        (hierarchy.ward, exact.ward_rise),
+        (hierarchy.average_linkage, lambda a, b: exact.distances(a, b, "manhattan").mean()),
+    ],
 )
 def test_merging_follows_the_neighbour_graph_exactly(spark, algorithm, linkage):
     x = np.random.default_rng(5).standard_t(2, (70, 2))
@@ -53,7 +56,8 @@ def test_merging_follows_the_neighbour_graph_exactly(spark, algorithm, linkage):
     result = algorithm(points_of(spark, x), [3, 8]).frame
     for count in (3, 8):
         labels = column_by_id(result.where(f"n_clusters = {count}"), "cluster_no")
-        assert exact.partition_of(labels) == exact.agglomerate(x, count, linkage, lambda a, b: linked[np.ix_(a, b)].any())
+        expected = exact.agglomerate(x, count, linkage, may_merge=lambda a, b: linked[np.ix_(a, b)].any())
+        assert exact.partition_of(labels) == expected
 
 
 def test_birch_merges_subcluster_means_as_single_points(spark):

@@ -18,7 +18,8 @@ METRICS = ["euclidean", "manhattan", "cosine"]
 @pytest.mark.parametrize("region_size", [1, 40])
 def test_search_is_exact_over_tiny_regions_and_several_levels(spark, region_size, either_size):
     random = np.random.default_rng(1)
-    targets, queries = random.standard_t(2, (3000, 2)).round(1), np.r_[random.normal(size=(200, 2)).round(1), [[900, 0]]]
+    targets = random.standard_t(2, (3000, 2)).round(1)
+    queries = np.r_[random.normal(size=(200, 2)).round(1), [[900, 0]]]
     found = nearest_targets(points_of(spark, queries), points_of(spark, targets), 7, region_size=region_size)
     expected = exact.distances(queries, targets).round(9).argsort(axis=1, kind="stable")[:, :7]
     assert column_by_id(found, "ids").tolist() == expected.tolist()
@@ -56,7 +57,8 @@ def assert_exact_silhouettes(spark, metric):
     x, labels, weights = random.integers(0, 9, (40, 3)) / 7, random.integers(1, 4, 40), random.integers(1, 4, 40)
     x[0], weights[1], labels[2:4], weights[2:4] = 0, 40, (4, 5), (1, 3)
     found = column_by_id(silhouette.silhouettes(points_of(spark, x, weights, labels), metric), "silhouette")
-    assert_allclose(found.repeat(weights), exact.silhouettes(x.repeat(weights, 0), labels.repeat(weights), metric), atol=1e-9)
+    expected = exact.silhouettes(x.repeat(weights, 0), labels.repeat(weights), metric)
+    assert_allclose(found.repeat(weights), expected, atol=1e-9)
 
 
 @pytest.mark.parametrize("metric", METRICS)

@@ -20,7 +20,8 @@ def test_each_category_gets_its_own_components_whatever_the_offsets(spark, eithe
     scores = projection.scores(population.rows, "features")
     expected = np.vstack([exact.scores(x, 4, whiten=True) for x in (first, second)])
     assert_allclose(column_by_id(scores, "point", "row_id"), expected, atol=1e-6)
-    assert_allclose(column_by_id(projection.features(scores, "point"), "features", "row_id"), np.vstack([first, second]))
+    restored = projection.features(scores, "point")
+    assert_allclose(column_by_id(restored, "features", "row_id"), np.vstack([first, second]))
 
 
 def test_components_without_variance_score_zero(spark):

@@ -1,5 +1,6 @@
 """Shared fixtures. The sample tables are in the folder that TEST_DATA_DIR names."""
 
+import contextlib
 import os
 from pathlib import Path
 
@@ -11,8 +12,10 @@ from tests.support.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[4]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+def spark(tmp_path_factory):
+    """Started in an empty folder, so that its workers, like those of a cluster, can't import the package."""
+    with contextlib.chdir(tmp_path_factory.mktemp("spark")):
+        session = build_session("local[4]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

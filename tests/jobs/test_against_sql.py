@@ -11,7 +11,10 @@ STATED = {name: job for name, job in all_jobs().items() if sql_for(job)}
 
 @pytest.mark.parametrize("name", STATED)
 def test_job_matches_its_sql_on_odd_and_skewed_rows(spark, odd_tables, name):
-    with session_setting(spark, SLICE_ROWS, "300"), session_setting(spark, "spark.sql.session.timeZone", "Europe/Paris"):
+    with (
+        session_setting(spark, SLICE_ROWS, "300"),
+        session_setting(spark, "spark.sql.session.timeZone", "Europe/Paris"),
+    ):
         result = STATED[name](spark, odd_tables)
         assert_matches_sql(result, sql_for(STATED[name]), odd_tables)
     assert not any(node in plan_of(result) for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))

@@ -96,7 +96,8 @@ def test_correlated_features_are_dropped_in_order(spark, data_dir, store):
 
 
 def test_neighbour_graph_is_exact(spark, data_dir, profiles, points):
-    chosen = Counter((min(i, j), max(i, j)) for i, others in enumerate(exact.nearest_others(points, 20)) for j in others)
+    nearest = exact.nearest_others(points, 20)
+    chosen = Counter((min(i, j), max(i, j)) for i, others in enumerate(nearest) for j in others)
     ids = profiles.patient_id.tolist()
     edges = [(ids[i], ids[j], n / 2, np.linalg.norm(points[i] - points[j])) for (i, j), n in chosen.items()]
     assert_rows(similarity.neighbour_graph(spark, data_dir), edges)
@@ -166,7 +167,7 @@ def test_spectral_cut_is_no_worse_than_that_of_kmeans(spark, data_dir, profiles,
 
 def test_ward_cuts_are_nested_and_compact(spark, data_dir, profiles, points):
     result = clusters.ward_clusters(spark, data_dir).toPandas()
-    cuts = {count: sound_labels(per_patient(cut, profiles), points, count) for count, cut in result.groupby("n_clusters")}
+    cuts = {n: sound_labels(per_patient(cut, profiles), points, n) for n, cut in result.groupby("n_clusters")}
     assert list(cuts) == [3, 4, 5, 6]
     assert all(len(set(zip(cuts[count], cuts[count - 1]))) == count for count in (4, 5, 6))
     assert max(cost_ratio(points, labels) for labels in cuts.values()) <= 1.3
@@ -256,7 +257,8 @@ def test_validity_follows_from_the_silhouettes(spark, data_dir, profiles):
             labels = exact.distances(points, tried[["centre_x", "centre_y"]].to_numpy()).argmin(axis=1)
             true = pd.Series(exact.silhouettes(points, labels))
             assert np.bincount(labels).tolist() == tried.n_points.tolist() and cost_ratio(points, labels) <= 1.1
-            assert_allclose(tried[["silhouette_min", "silhouette_max"]], true.groupby(labels).agg(["min", "max"]), atol=0.02)
+            ends = true.groupby(labels).agg(["min", "max"])
+            assert_allclose(tried[["silhouette_min", "silhouette_max"]], ends, atol=0.02)
             assert_allclose(tried.silhouette_avg, true.mean(), atol=0.01)
             passes = (tried.silhouette_min >= 0) & (tried.silhouette_max > tried.silhouette_avg)
             assert (tried.is_valid == passes.all()).all()

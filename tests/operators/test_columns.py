@@ -41,7 +41,8 @@ def test_patterns_return_the_real_names(spark):
 
 
 def test_headers_are_translated_and_sanitized(spark, abc):
-    translated = cleaning.translate_headers(abc, table(spark, "code string, label string", ("A", "Âge (ans)"), ("b", "no")))
+    dictionary = table(spark, "code string, label string", ("A", "Âge (ans)"), ("b", "no"))
+    translated = cleaning.translate_headers(abc, dictionary)
     assert translated.columns == ["Âge (ans)", "B", "C"]
     assert cleaning.sanitize_names(translated).columns == ["AGE", "B", "C"]
 
@@ -52,7 +53,8 @@ def test_only_numbers_are_shown_as_percent(abc):
 
 def test_unfolding_fills_only_the_list_cells(spark):
     rows = [(1, None, [1, None], ["a", None]), (2, None, [], None), (3, "n", [1], ["a", "b"])]
-    unfolded = reshape.unfold_lists(table(spark, "id int, note string, a array<int>, b array<string>", *rows), ["a", "b"])
+    df = table(spark, "id int, note string, a array<int>, b array<string>", *rows)
+    unfolded = reshape.unfold_lists(df, ["a", "b"])
     assert_rows(unfolded.rows, [(1, None, 1, 1, "a"), (1, None, 2, None, ""), (2, None, 0, None, "")])
     assert_rows(unfolded.uneven, rows[2:])
 

@@ -79,3 +79,15 @@ def test_a_merged_flag_may_take_the_name_of_a_dropped_input(spark):
     merged = features.merge_flags(table(spark, "a int, b int", (None, None), (0, 1), (2, 0)), ["a", "b"], "a")
     assert merged.columns == ["a"]
     assert_rows(merged, [(0,), (1,), (0,)])
+
+
+def test_an_inverse_pair_can_be_verified_before_it_is_merged(spark):
+    df = spark.range(6).selectExpr("id % 2 AS a", "1 - id % 2 AS mirror", "id % 2 AS twin")
+    assert features.merge_inverse_pair(df, "a", "mirror", "one", verify=True).columns == ["one", "twin"]
+    with pytest.raises(ValueError, match="not inversely"):
+        features.merge_inverse_pair(df, "a", "twin", verify=True)
+
+
+def test_a_flag_that_differs_only_in_the_last_row_is_kept(spark):
+    df = spark.range(5000, numPartitions=2).selectExpr("id div 4999 AS late", "0 AS never")
+    assert filters.columns_where_all(df, df.columns) == ["never"]

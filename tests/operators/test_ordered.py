@@ -23,7 +23,8 @@ def skewed(spark):
 @pytest.mark.parametrize("by", [[], ["k"]])
 def test_figures_carry_over_from_slice_to_slice(skewed, by, either_size):
     x, ordered = F.col("x"), Window.partitionBy(*by).orderBy(F.asc_nulls_last("day"), "id")
-    plain = [F.zeroifnull(F.sum(x).over(ordered)), F.zeroifnull(F.sum(x).over(Window.partitionBy(*by))), F.lag(x).over(ordered)]
+    sums = [F.zeroifnull(F.sum(x).over(window)) for window in (ordered, Window.partitionBy(*by))]
+    plain = [*sums, F.lag(x).over(ordered)]
     sliced = scan_groups(skewed, by, [*nulls_last("day"), "id"], running={"r": x}, totals={"t": x}, previous={"p": x})
     assert_rows(sliced, skewed.select("*", *plain).collect())
 

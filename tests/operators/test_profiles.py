@@ -8,12 +8,17 @@ from tests.support.rows import assert_rows, table
 
 def test_nan_is_missing_but_empty_text_is_not(spark):
     df = table(spark, "x double, `t.1` string, n int", (math.nan, "", None), (-1.0, "a", None))
-    expected = [("n", 2, 0, True, True, False, 1), ("x", 1, 1, True, False, True, 2), ("t.1", 0, 2, False, False, None, 3)]
+    expected = [
+        ("n", 2, 0, True, True, False, 1),
+        ("x", 1, 1, True, False, True, 2),
+        ("t.1", 0, 2, False, False, None, 3),
+    ]
     assert_rows(profile.completeness(df), expected)
 
 
 def test_one_bad_value_makes_a_column_text(spark):
-    df = table(spark, "good string, bad string, none string, flag boolean", ("1e1", "1", None, True), (None, "nan", None, True))
+    rows = [("1e1", "1", None, True), (None, "nan", None, True)]
+    df = table(spark, "good string, bad string, none string, flag boolean", *rows)
     expected = [("good", "numeric_text", 0), ("bad", "text", 1), ("none", "numeric_text", 0), ("flag", "other", None)]
     assert_rows(profile.column_kinds(df), expected)
 
@@ -51,3 +56,9 @@ def test_all_values_are_listed_however_many(spark, as_if_large):
 def test_only_exact_answers_qualify_a_column(spark):
     df = table(spark, "a string, b string", ("Oui", "oui"), (" oui (sûr)", "non"), (None, None))
     assert_rows(frequency.answer_counts(df, ["a", "b"], ["Oui", "Non"]), [("a", 2, None)])
+
+
+def test_null_is_one_category_and_an_empty_table_has_none(spark):
+    df = table(spark, "a string, b string", ("", None), (None, None))
+    assert_rows(frequency.distinct_counts(df, df.columns), [("a", 2), ("b", 1)])
+    assert_rows(frequency.distinct_counts(df.limit(0), df.columns), [("a", 0), ("b", 0)])

@@ -66,6 +66,11 @@ def test_correlations_use_each_pairs_own_rows_and_survive_offsets(spark):
 def test_a_dropped_column_drops_no_other(spark):
     df = spark.range(400).selectExpr("id % 20 AS a", "id % 20 + id div 20 AS both", "id div 20 AS b", "-a AS mirror")
     verdicts = correlation.thin_out_correlated(df, df.columns)
-    expected = [("a", True, None, None), ("both", False, "a", 0.5**0.5), ("b", True, None, None), ("mirror", False, "a", -1)]
+    expected = [
+        ("a", True, None, None),
+        ("both", False, "a", 0.5**0.5),
+        ("b", True, None, None),
+        ("mirror", False, "a", -1),
+    ]
     assert_rows(verdicts, expected)
     assert_rows(correlation.strong_pairs(df, ["a", "b", "mirror"]), [])

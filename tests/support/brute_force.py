@@ -60,7 +60,8 @@ def silhouettes(x, labels, metric="euclidean"):
         sums, own = between @ member.astype(float), member[block]
         a = sums[own] / np.maximum(own @ sizes - 1, 1)
         b = np.where(own, np.inf, sums / sizes).min(axis=1)
-        return np.where((own @ sizes > 1) & (np.maximum(a, b) > 1e-12), (b - a) / np.maximum(np.maximum(a, b), 1e-12), 0)
+        larger = np.maximum(a, b)
+        return np.where((own @ sizes > 1) & (larger > 1e-12), (b - a) / np.maximum(larger, 1e-12), 0)
 
     return in_blocks(x, of_block)
 

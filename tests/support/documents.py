@@ -56,7 +56,8 @@ def all_documents(files, mappings):
 
 def current_documents(files, mappings):
     accepted = (found[:4] for found in all_documents(files, mappings) if not found[4])
-    return {(entity, doc["id"]): (entity, file_id, position, doc) for entity, file_id, position, doc in accepted}.values()
+    last = {(entity, doc["id"]): (entity, file_id, position, doc) for entity, file_id, position, doc in accepted}
+    return last.values()
 
 
 def label(entity, document, *names):

@@ -24,10 +24,10 @@ EDGE_VALUES = {
     "num_age_first_use": [math.inf, -math.inf, 14.0, 14.5, 64.0, 64.5],
     "dt_birth": ["2000-02-29", "1900-02-29", "0000-01-01", "0001-01-01", "1990-1-1", "1990-01-01\n", " 1990-01-01"],
     "num_children": ["+3", ".5", "5.", ".", "1e", "1d", "inf", "2\n", "\t2", "٢", "1_0"],
-    "program_code": ["", "S", "😀😀-😀😀😀", "￿", "SA-0000077-01 "],
-    "cat_sex": ["a.b`c", "(x)", " Féminin", "Féminin"],
-    "cat_referral": ["a / / b", " a/  b ", "Oui"],
-    "remark": ['say "hi",\r\nthen\\', "\r", " ", "", "#", "\\\"", "a b"],
+    "program_code": ["", "S", "😀😀-😀😀😀", "\uffff", "SA-0000077-01 "],
+    "cat_sex": ["a.b`c", "(x)", " Féminin", "Fe\u0301minin"],
+    "cat_referral": ["a / / b", "\u2003a/  b\u00a0", "Oui"],
+    "remark": ['say "hi",\r\nthen\\', "\r", " ", "", "#", "\\\"", "a\u2028b"],
     "actor_id": ["007", "-0", "+7", "7\n", "\t7", "7.0", "9223372036854775807", "9223372036854775808"],
     "datetime_text": [
         "2019-03-31T02:30:00",
@@ -39,7 +39,7 @@ EDGE_VALUES = {
         "0000-01-01",
     ],
     "last_update": ["29/2/00", "29/2/01", "1/1/69", "31/12/68", "1/1/19\n", "0/1/19"],
-    "name_official_fr": ["a (b (c) d)", "Œuvre d’été (abc)", "_-/", "Йод ß ÿ", " x "],
+    "name_official_fr": ["a (b (c) d)", "Œuvre d’été (abc)", "_-/", "Йод ß ÿ", "\u00a0x\u2003"],
     "categories_object": [[], [None], [{"id": None, "sort_order": 1}], [{"id": 40000, "sort_order": 1}]],
     "tel_fr": [[], [None], ["٠٢ 12"]],
 }

@@ -83,14 +83,16 @@ def test_old_content_does_not_survive_a_rebuild(store, tmp_path):
     assert rebuild_from_folders(store, zones, landing(tmp_path / "1", zones=[{"id": 1}]))["zones"].count() == 1
     not_utf8 = b'[{"id": 2, "labelFr": "\xe9"}]'
     assert rebuild_from_folders(store, zones, landing(tmp_path / "2", zones=not_utf8))["zones"].count() == 0
-    assert_rows(store.section("quarantine").load("files").selectExpr("status", "binary(file_content)"), [("malformed", not_utf8)])
+    quarantined = store.section("quarantine").load("files")
+    assert_rows(quarantined.selectExpr("status", "binary(file_content)"), [("malformed", not_utf8)])
 
 
 def test_mappings_are_read_from_nested_files(spark, tmp_path):
     name = {"type": "text", "fields": {"keyword": {"type": "keyword", "ignore_above": 256}}}
     declared = {"mappings": {"properties": {"name": name, "address": {"properties": {"zip": {"type": "short"}}}}}}
     folder = landing(tmp_path / "m", **{"legal-status-mappings": declared, "notes": []})
-    assert mappings_from_files(spark, folder) == {"legal-status": [Field("address.zip", "short"), Field("name", "text", 256)]}
+    fields = [Field("address.zip", "short"), Field("name", "text", 256)]
+    assert mappings_from_files(spark, folder) == {"legal-status": fields}
 
 
 @pytest.fixture(scope="module")

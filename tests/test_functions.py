@@ -24,13 +24,15 @@ CASES = {
     "sanitize": (
         "string",
         text.sanitize,
-        {"Œuvre d’été (abc)": "OEUVRE_D_ETE", "a (b (c) d)": "A_(B_D)", "e\u0301ß": "ESS", "йø": "ЙØ", "_/": "", "a\tb": "A\tB"},
+        {"Œuvre d’été (abc)": "OEUVRE_D_ETE", "a (b (c) d)": "A_(B_D)", "e\u0301ß": "ESS"}
+        | {"йø": "ЙØ", "_/": "", "a\tb": "A\tB"},
     ),
     "sanitize keeping case": ("string", lambda x: text.sanitize(x, upper=False), {"À\u00a0la, -Une": "A_la_Une"}),
     "number": (
         "string",
         numbers.to_number,
-        {" 2 ": 2.0, "+3": 3.0, ".5": 0.5, "5.": 5.0, "1e1": 10.0} | dict.fromkeys(["2,0", "nan", "", ".", "1d", "2\n"]),
+        {" 2 ": 2.0, "+3": 3.0, ".5": 0.5, "5.": 5.0, "1e1": 10.0}
+        | dict.fromkeys(["2,0", "nan", "", ".", "1d", "2\n"]),
     ),
     "integer": ("string", numbers.to_integer, {" 007 ": 7, str(-(2**63)): -(2**63), str(2**63): None, "7.0": None}),
     "finite": ("double", numbers.finite, {1.5: 1.5, INF: None, -INF: None, NAN: None}),
@@ -93,7 +95,8 @@ def test_quotients_are_rounded_exactly(spark):
     )
     percent = {(a, b): (Decimal(100 * a) / b).quantize(Decimal("0.01"), ROUND_HALF_UP) for a, b in pairs}
     two_digits = Context(2, ROUND_HALF_UP).divide
-    assert_rows(result, [(a, b, round(Fraction(a, b)), float(two_digits(a, b)), f"-{percent[a, b]}%") for a, b in pairs])
+    expected = [(a, b, round(Fraction(a, b)), float(two_digits(a, b)), f"-{percent[a, b]}%") for a, b in pairs]
+    assert_rows(result, expected)
 
 
 def test_only_figures_below_the_limit_are_red(spark):

@@ -42,7 +42,7 @@ def test_names_cannot_leave_the_store(spark, store):
 
 
 def test_a_tagged_load_counts_once_before_and_after_compaction(spark, store):
-    sums = KeyedTable(store.dataset("sums"), lambda df: df.groupBy("k").agg(F.sum("n").alias("n")), max_parts=2)
+    sums = KeyedTable(store.dataset("sums"), ["k"], lambda df: df.groupBy("k").agg(F.sum("n").alias("n")), max_parts=2)
     for tag, total in zip("aabbccbd", (1, 1, 2, 2, 3, 3, 3, 4)):
         sums.upsert(table(spark, "k int, n int", (0, 1)), tag)
         assert_rows(sums.read(), [(0, total)])
