@@ -1,32 +1,62 @@
-"""The command line: ``python -m caseload list`` and ``python -m caseload run JOB --data DIR [--out DIR]``."""
+"""The command line. ``python -m caseload --help`` shows the commands."""
 
 import argparse
 import inspect
 from collections.abc import Sequence
 
+from caseload.documents.mappings import mappings_from_files
+from caseload.documents.rebuild import rebuild_from_folders
 from caseload.plans.index import all_jobs
 from caseload.session import build_session
 from caseload.sources.datasets import DatasetStore
+from caseload.sources.tables import read_table
+from caseload.streaming.batches import read_arrivals
+from caseload.streaming.counts import start_intake_counts
+from caseload.streaming.keyed_loads import start_actor_sync, start_organisation_load
+
+# The streams, by the table whose new rows they take.
+_STREAMS = {"actor_rows": start_actor_sync, "organisations": start_organisation_load, "treatments": start_intake_counts}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """List the jobs, or run one and either store or show its result."""
-    jobs = all_jobs()
+    """Run the command that the arguments name."""
     parser = argparse.ArgumentParser(prog="caseload")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name the jobs and say what they do")
-    run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=jobs, metavar="JOB")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    commands.add_parser("list", help=_list.__doc__).set_defaults(command=_list)
+
+    run = commands.add_parser("run", help=_run.__doc__)
+    run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help="folder that holds the input tables as NAME.parquet")
     run.add_argument("--out", help="store for the job's datasets and result; without it the first rows are shown")
+    run.set_defaults(command=_run)
+
+    rebuild = commands.add_parser("rebuild", help=_rebuild.__doc__)
+    rebuild.add_argument("--landing", required=True, nargs="+", help="folders of ENTITY.json files")
+    rebuild.add_argument("--mappings", required=True, help="folder of ENTITY-mappings.json files")
+    rebuild.add_argument("--out", required=True, help="store for the entity tables and the quarantine")
+    rebuild.set_defaults(command=_rebuild)
+
+    stream = commands.add_parser("stream", help=_stream.__doc__)
+    stream.add_argument("table", choices=_STREAMS)
+    stream.add_argument("--data", required=True, help="folder with the table whose schema the arriving files have")
+    stream.add_argument("--landing", required=True, help="folder in which Parquet files arrive")
+    stream.add_argument("--out", required=True, help="store for the stream's tables and progress")
+    stream.add_argument("--every", help="interval such as '1 minute'; without it the stream ends when no file waits")
+    stream.set_defaults(command=_stream)
+
     options = parser.parse_args(arguments)
+    options.command(options)
+
 
-    if options.command == "list":
-        for name, job in jobs.items():
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
-        return
+def _list(_: argparse.Namespace) -> None:
+    """Name the jobs and say what they do."""
+    for name, job in all_jobs().items():
+        print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
 
-    spark, job = build_session(), jobs[options.job]
+
+def _run(options: argparse.Namespace) -> None:
+    """Run one job on a folder of tables."""
+    spark, job = build_session(), all_jobs()[options.job]
     stores_datasets = "out_dir" in inspect.signature(job).parameters
     result = job(spark, options.data, options.out) if stores_datasets else job(spark, options.data)
     if options.out:
@@ -35,5 +65,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show()
 
 
+def _rebuild(options: argparse.Namespace) -> None:
+    """Rebuild the directory from folders of downloaded files."""
+    spark = build_session()
+    mappings = mappings_from_files(spark, options.mappings)
+    for entity, table in rebuild_from_folders(DatasetStore.at(spark, options.out), mappings, *options.landing).items():
+        print(f"{entity}: {table.count()} documents")
+
+
+def _stream(options: argparse.Namespace) -> None:
+    """Apply arriving files to the stored people, organisations or intake counts."""
+    spark = build_session()
+    arrivals = read_arrivals(spark, options.landing, read_table(spark, options.data, options.table).schema)
+    _STREAMS[options.table](arrivals, DatasetStore.at(spark, options.out), options.every).awaitTermination()
+
+
 if __name__ == "__main__":
     main()

@@ -13,7 +13,7 @@ from caseload.operators.scaling import min_max_scale
 from caseload.operators.staging import checkpoint, spread
 
 # Clusters that an algorithm has found are compact, so fewer cells describe them well.
-SEARCH_CELLS = 250
+SEARCH_CELLS = 100
 
 
 def clustering_scores(labelled: Points, metric: str = "euclidean") -> DataFrame:

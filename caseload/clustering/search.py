@@ -20,7 +20,7 @@ from caseload.operators.staging import checkpoint, stage
 from caseload.session import run_together
 
 _FALLBACK_COMPONENTS = 2
-_FIRST_WAVE = 3
+_WAVE_GROWTH = 4
 
 
 @dataclass(frozen=True)
@@ -113,7 +113,7 @@ def compare_algorithms(points: Points, n_clusters: int, names: Sequence[str] = t
 
 def _waves(counts: range) -> Iterator[range]:
     """Ever longer stretches of the counts: most series end early, and the few that go on are cheap."""
-    length = _FIRST_WAVE
+    length = 1
     while counts:
         yield counts[:length]
-        counts, length = counts[length:], 2 * length
+        counts, length = counts[length:], _WAVE_GROWTH * length

@@ -78,8 +78,9 @@ def _divide(targets: Points, region_size: int) -> tuple[DataFrame, list[_Level]]
     keys, levels, largest = [*targets.keys, "region"], [], np.inf
     placed = targets.frame.select(*targets.keys, "point_id", "point", F.lit(0).cast("long").alias("region"))
     while True:
-        regions = targets.with_frame(placed.withColumn("weight", F.lit(1)), "region")
-        sample = weighted_sample(regions, _CUTTING_SAMPLE)
+        # Many targets may share an id, so the draw goes by id and place together.
+        drawable = with_expressions(placed, {"point_id": "xxhash64(point_id, point)", "weight": "1"})
+        sample = weighted_sample(targets.with_frame(drawable, "region"), _CUTTING_SAMPLE)
         choose = partial(_choose_cuts, region_size=region_size)
         cuts = stage(reduce_groups(sample, keys, "point_id", choose, "new int, old int, axis int, beyond double"))
         placed = checkpoint(_into_children(placed, keys, cuts))

@@ -4,8 +4,9 @@ All functions take a table of ``file_id``, ``file_name`` and ``file_content``. E
 the JVM, and the outcome is checkpointed, so that the outputs that branch off it don't parse it again.
 """
 
-from collections.abc import Iterable
-from contextlib import AbstractContextManager
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,7 @@ from caseload.session import session_setting
 
 _UNREADABLE = ("malformed", "not_array")
 _FILE_FACTS = ("file_id", "file_name", "entity", "status", "file_content")
+_PARSER_SETTING = Lock()
 
 
 class Audit(NamedTuple):
@@ -66,9 +68,14 @@ def sort_documents(files: DataFrame, mappings: Mappings) -> SortedDocuments:
     )
 
 
-def _last_repeated_member_wins(files: DataFrame) -> AbstractContextManager:
-    """An object that repeats a name is well-formed JSON, but Spark refuses it unless told otherwise."""
-    return session_setting(files.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true")
+@contextmanager
+def _last_repeated_member_wins(files: DataFrame) -> Iterator[None]:
+    """An object that repeats a name is well-formed JSON, but Spark refuses it unless told otherwise.
+
+    The setting belongs to the session, so threads take turns rather than reset it under each other.
+    """
+    with _PARSER_SETTING, session_setting(files.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        yield
 
 
 def _parsed(files: DataFrame, entities: Iterable[str]) -> DataFrame:

@@ -50,3 +50,8 @@ class RunningCounts:
 def intake_counts(store: DatasetStore) -> RunningCounts:
     """The registry's running count of intake forms per year, centre and main product."""
     return RunningCounts(store, "intake_counts", ("yr_treatment", "center_id", "cat_main_prod"), "entered_at")
+
+
+def start_intake_counts(arrivals: DataFrame, store: DatasetStore, every: str | None = None) -> StreamingQuery:
+    """Add arriving intake forms to ``intake_counts``."""
+    return intake_counts(store).start(arrivals, every)

@@ -13,9 +13,12 @@ from tests.support.odd_tables import write_odd_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """Started in an empty folder, so that its workers, like those of a cluster, can't import the package."""
+    """Started in an empty folder, so that its workers, like those of a cluster, can't import the package.
+
+    A task may fail once and is then run again.
+    """
     with contextlib.chdir(tmp_path_factory.mktemp("spark")):
-        session = build_session("local[4]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+        session = build_session("local[4,2]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -1,10 +1,12 @@
 """Sliced windows give what plain windows give."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from caseload.operators.ordered import nulls_last, number_rows, rank_rows, scan_groups
+from caseload.operators.staging import stage
 from caseload.session import session_setting
 from tests.support.rows import assert_rows, table
 
@@ -40,3 +42,14 @@ def test_no_task_gets_a_whole_large_group(spark, skewed, as_if_large):
 def test_ties_share_the_lowest_rank(spark, either_size):
     ranked = rank_rows(table(spark, "x int", 5, 5, 1, 9, None), "x", "rising", "falling")
     assert_rows(ranked, [(1, 0, 3), (5, 1, 1), (5, 1, 1), (9, 3, 0), (None, None, None)])
+
+
+def test_tasks_that_die_half_way_change_neither_sizes_nor_numbers(spark, as_if_large):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().partitionId() == 1 and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    flaky = spark.range(3000, numPartitions=3).mapInArrow(die_once, "id long")
+    assert stage(flaky).n_rows == 3000
+    assert_rows(number_rows(flaky, [], ["id"], "n"), [(i, i + 1) for i in range(3000)])

@@ -7,6 +7,8 @@ import pytest
 from caseload.__main__ import main
 from caseload.plans.index import all_jobs
 from caseload.session import new_run_folder, shared_folder
+from caseload.sources.tables import read_table
+from caseload.streaming.counts import intake_counts
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -23,6 +25,27 @@ def test_a_run_stores_the_result_beside_the_jobs_datasets(spark, odd_tables, sto
     assert store.load("missing_values").count() == 43
 
 
+def test_the_directory_is_rebuilt_from_folders(spark, store, tmp_path, capsys):
+    files = {
+        "mappings/zones-mappings.json": '{"mappings": {"properties": {"order": {"type": "short"}}}}',
+        "landing/zones.json": '[{"id": 1}, {"id": 1, "order": "2"}, {"id": 2, "order": 70000}]',
+    }
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).write_text(content)
+    main(["rebuild", "--landing", f"{tmp_path}/landing", "--mappings", f"{tmp_path}/mappings", "--out", store.root])
+    assert capsys.readouterr().out == "zones: 1 documents\n"
+    assert store.section("entities").load("zones").first().order == 2
+
+
+def test_a_stream_that_is_started_again_reads_no_file_twice(spark, odd_tables, store, tmp_path):
+    forms = read_table(spark, odd_tables, "treatments")
+    forms.write.parquet(f"{tmp_path}/landing")
+    for _ in range(2):
+        main(["stream", "treatments", "--data", odd_tables, "--landing", f"{tmp_path}/landing", "--out", store.root])
+    assert intake_counts(store).read().groupBy().sum("n_rows").first()[0] == forms.count()
+
+
 def test_runs_get_their_own_folders_below_the_shared_one(spark):
     first, second = new_run_folder(spark), new_run_folder(spark)
     assert first != second and first.startswith(shared_folder(spark))
