@@ -49,7 +49,7 @@ def split_by(table: pa.Table, keys: Sequence[str]) -> tuple[Arrays, dict[tuple,
 def runs_of(*labels: np.ndarray) -> list[np.ndarray]:
     """The positions that belong to each combination of labels."""
     order = np.lexsort(labels[::-1])
-    changes = np.diff(np.stack(labels)[:, order]).any(axis=0)
+    changes = np.any([label[order[1:]] != label[order[:-1]] for label in labels], axis=0)
     return np.split(order, np.flatnonzero(changes) + 1) if len(order) else []
 
 

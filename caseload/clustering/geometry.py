@@ -37,6 +37,12 @@ def sums_by_label(points: np.ndarray, weights: np.ndarray, labels: np.ndarray, n
     return np.column_stack([np.bincount(labels, weights * axis, n_labels) for axis in points.T])
 
 
+def means_by_label(points: np.ndarray, weights: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The weighted mean of the points under each label up to the greatest; 0 for an unused label."""
+    totals = np.bincount(labels, weights)
+    return sums_by_label(points, weights, labels, len(totals)) / np.where(totals > 0, totals, 1)[:, None]
+
+
 def vector_aggregate(aggregate: str, vector: str, n_dims: int) -> str:
     """SQL that aggregates an array column place by place; ``aggregate`` has ``{}`` for the element.
 

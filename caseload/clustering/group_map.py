@@ -17,7 +17,7 @@ from caseload.session import SLICE_ROWS, shuffle_partitions, size_limit, task_co
 # In a function's result: for each output row, the input row whose carried columns it gets.
 SOURCE_ROW = "_source_row"
 
-# Rows are handed over in pieces, so that a matrix of rows by model rows stays within the processor's cache.
+# Rows are handed over in pieces, so that a function's matrices stay within the processor's cache.
 _MATRIX_ENTRIES = 2**18
 _LEAST_PIECE = 128
 
@@ -31,12 +31,14 @@ def map_groups(
     function: GroupFunction,
     schema: str,
     carry: Sequence[str] = (),
+    width: int | None = None,
 ) -> DataFrame:
     """Call ``function(some rows of a group, all model rows of that group)`` until all rows are done.
 
     The output has the keys, the ``carry`` columns of the rows, and the function's columns as in ``schema``.
     Groups without model rows give nothing. The model is measured: a small one is broadcast and the rows
-    stay where they are, a large one goes through ``cogroup_in_slices``.
+    stay where they are, a large one goes through ``cogroup_in_slices``. ``width`` is the number of values
+    per row that the function holds at a time, by default one per model row.
     """
     model = stage(model)
     if not model.is_small:
@@ -48,7 +50,8 @@ def map_groups(
         _, models = split_by(shared.value, keys)
         for table in gathered(batches):
             ordered, groups = split_by(table, keys)
-            results = [r for key in groups if key in models for r in _in_pieces(function, groups[key], models[key])]
+            modelled = [key for key in groups if key in models]
+            results = [result for key in modelled for result in _in_pieces(function, groups[key], models[key], width)]
             if results:
                 yield output.of(ordered, results)
 
@@ -62,6 +65,7 @@ def cogroup_in_slices(
     function: GroupFunction,
     schema: str,
     carry: Sequence[str] = (),
+    width: int | None = None,
 ) -> DataFrame:
     """``map_groups`` by a shuffle. A large group is salted into slices that each get a copy of its model."""
     output, staged, spark = _Output(rows, keys, carry, schema), stage(rows), rows.sparkSession
@@ -82,7 +86,7 @@ def cogroup_in_slices(
         if not (table.num_rows and model_table.num_rows):
             return output.arrow_schema.empty_table()
         part = as_arrays(table)
-        return pa.table(output.of(part, _in_pieces(function, part, as_arrays(model_table))))
+        return pa.table(output.of(part, _in_pieces(function, part, as_arrays(model_table), width)))
 
     salted_rows = by_slice(rows, F.pmod(F.xxhash64("*"), slices))
     copies = by_slice(model, F.explode(F.sequence(F.lit(0), slices - 1)))
@@ -133,7 +137,7 @@ class _Output:
         return pa.record_batch(typed, schema=self.arrow_schema)
 
 
-def _in_pieces(function: GroupFunction, rows: Arrays, model: Arrays) -> list[tuple[Arrays, Result]]:
-    step = max(_LEAST_PIECE, _MATRIX_ENTRIES // len(model))
+def _in_pieces(function: GroupFunction, rows: Arrays, model: Arrays, width: int | None) -> list[tuple[Arrays, Result]]:
+    step = max(_LEAST_PIECE, _MATRIX_ENTRIES // (width or len(model)))
     pieces = [rows.part(start, start + step) for start in range(0, len(rows), step)]
     return [(piece, function(piece, model)) for piece in pieces]

@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseload.clustering.arrays import Arrays
-from caseload.clustering.geometry import squared_distances
+from caseload.clustering.geometry import NOISE, any_closest, means_by_label, squared_distances
 from caseload.clustering.neighbours import N_NEIGHBOURS
 from caseload.clustering.points import Points
 from caseload.clustering.spatial_search import nearest_targets
-from caseload.clustering.summaries import Cells
+from caseload.clustering.summaries import SEED, Cells
 from caseload.operators.staging import checkpoint
 
 BIRCH_RADIUS = 0.5
 _MAX_SUBCLUSTERS = 8000
+_REGROUPINGS = 4
 
 # From the costs of two clusters to all others, their cost to each other, their weights and all weights,
 # to the costs of their union (Lance and Williams, 1967).
@@ -29,13 +30,20 @@ _Update = Callable[[np.ndarray, np.ndarray, float, float, float, np.ndarray], np
 
 
 def ward(points: Points, cluster_counts: Sequence[int]) -> Points:
-    """Merge by least rise in summed squared distance, along the links of each cell to its 20 nearest."""
+    """Merge by least rise in summed squared distance, along the links of each cell to its 20 nearest.
+
+    Where cells hold several points, the tree depends on how they were drawn. A few coarser regroupings
+    are then merged as well, and the tree with the most compact cuts is kept.
+    """
 
     def divide(cells: Arrays, counts: Sequence[int]) -> list[np.ndarray]:
-        squares = squared_distances(cells["point"], cells["point"])
-        linked = np.zeros(squares.shape, bool)
-        np.put_along_axis(linked, squares.argsort(axis=1, kind="stable")[:, : N_NEIGHBOURS + 1], True, axis=1)
-        return _cuts(_ward_costs(squares, cells["weight"]), cells["weight"], linked, _ward_update, counts)
+        places, weights, random = cells["point"], cells["weight"], np.random.default_rng(SEED)
+        groupings = [np.arange(len(cells))]
+        if cells["spread"].max() > NOISE:
+            halves = [random.permutation(places)[::2] for _ in range(_REGROUPINGS)]
+            groupings += [np.unique(any_closest(places, half), return_inverse=True)[1] for half in halves]
+        trees = [_ward_cuts(places, weights, groups, counts) for groups in groupings]
+        return min(trees, key=lambda cuts: math.prod(_scatter(places, weights, labels) for labels in cuts))
 
     return Cells.around_landmarks(points).stored().clustered(divide, cluster_counts)
 
@@ -84,8 +92,19 @@ def _linked_cells(cells: Cells) -> DataFrame:
     return links.groupBy(*members.keys, "cell").agg(F.collect_set("other").alias("linked"))
 
 
-def _ward_costs(squares: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return squares / np.add.outer(1 / weights, 1 / weights)
+def _ward_cuts(places: np.ndarray, weights: np.ndarray, groups: np.ndarray, counts: Sequence[int]) -> list[np.ndarray]:
+    """The labels of the places at each count, when merging starts from the given groups of them."""
+    sizes, means = np.bincount(groups, weights), means_by_label(places, weights, groups)
+    squares = squared_distances(means, means)
+    linked = np.zeros(squares.shape, bool)
+    np.put_along_axis(linked, squares.argsort(axis=1)[:, : N_NEIGHBOURS + 1], True, axis=1)
+    costs = squares / np.add.outer(1 / sizes, 1 / sizes)
+    return [labels[groups] for labels in _cuts(costs, sizes, linked, _ward_update, counts)]
+
+
+def _scatter(places: np.ndarray, weights: np.ndarray, labels: np.ndarray) -> float:
+    deviations = places - means_by_label(places, weights, labels)[labels]
+    return np.average((deviations**2).sum(axis=1), weights=weights)
 
 
 def _ward_update(

@@ -1,5 +1,6 @@
 """Principal components of min-max scaled features, fitted for all categories in one pass."""
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Self
@@ -20,6 +21,7 @@ _NO_VARIANCE = 1e-10
 _LOADING_TIE = 1e-9
 _OPEN_CATEGORIES = 10_000
 _MOMENTS = "n_rows long, least array<double>, greatest array<double>, mean array<double>"
+_SUMS = f"{_MOMENTS}, scatter array<array<double>>"
 
 
 @dataclass(frozen=True)
@@ -102,9 +104,13 @@ def fit_components(points: Points, min_rows: int = 1) -> Components:
     Every partition is reduced to one set of moments per category, and only these are shuffled. Scaling is
     linear, so it is applied to the merged covariance matrix and needs no pass of its own.
     """
-    partials = points.frame.select(CATEGORY, "point", "weight").mapInArrow(
-        _moments_per_partition, f"{CATEGORY} string, {_MOMENTS}, scatter array<array<double>>"
-    )
+    weighted = points.frame.select(CATEGORY, "point", "weight")
+    staged = stage(weighted.mapInArrow(_moments_per_partition, f"{CATEGORY} string, {_SUMS}"))
+    partials = staged.frame
+    if not staged.is_small:
+        # So many partitions that one task per category would be a bottleneck: merge in two steps.
+        salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(math.isqrt(staged.n_rows)))
+        partials = reduce_groups(partials.withColumn("salt", salt), [CATEGORY, "salt"], "n_rows", _merged, _SUMS)
     schema = f"{_MOMENTS}, eigenvalues array<double>, axes array<array<double>>"
     fitted = reduce_groups(partials, [CATEGORY], "n_rows", _decomposed, schema)
     return Components(stage(fitted.where(F.col("n_rows") >= min_rows)), points.n_dims)

@@ -83,7 +83,7 @@ class Population:
     def rows_with(self, results: DataFrame, *columns: str) -> DataFrame:
         """Give every row the columns that were worked out for its point, from one row per ``point_id``."""
         places = self.points.frame.select("point_id", CATEGORY, F.col("point").alias("features"))
-        by_place = places.join(results.select("point_id", *columns).hint("shuffle_hash"), "point_id").drop("point_id")
+        by_place = places.join(results.select("point_id", *columns).hint("merge"), "point_id").drop("point_id")
         return lookup_join(self.rows, by_place, [CATEGORY, "features"], "inner").drop("features")
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from caseload.clustering.points import CATEGORY, Points, Population, complete_rows
 from caseload.clustering.silhouette import mean_silhouette, silhouettes
-from caseload.operators.encoding import label_encode
 from caseload.operators.joins import attach_group_figures
 from caseload.operators.scaling import min_max_scale
 from caseload.operators.staging import checkpoint, spread
@@ -71,8 +70,8 @@ def grouping_silhouettes(df: DataFrame, id_column: str, features: Sequence[str],
     scaled = min_max_scale(complete_rows(df, [group, *features]), features)
     population = Population.of(scaled, id_column, features, by=group)
     # Reduced to points per group, the groups now become the clusters of a single clustering.
-    numbered = label_encode(spread(population.points.frame, "point_id"), CATEGORY, "cluster_no")
-    clusters = numbered.withColumn(CATEGORY, F.lit(group))
+    points = spread(population.points.frame, "point_id")
+    clusters = points.withColumns({"cluster_no": F.col(CATEGORY), CATEGORY: F.lit(group)})
     scores = checkpoint(silhouettes(population.points.with_frame(clusters).stored(), metric))
     rows = population.rows_with(scores, "silhouette").select(
         F.col("row_id").alias(id_column), F.col(CATEGORY).alias(group), "silhouette"

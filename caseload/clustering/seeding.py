@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-from caseload.clustering.geometry import closest, squared_distances, sums_by_label
+from caseload.clustering.geometry import closest, means_by_label, squared_distances, sums_by_label
 
 _SAMPLE_ITERATIONS = 100
 _BATCH_SIZE = 1024
@@ -29,7 +29,7 @@ def by_lloyd_steps(points: np.ndarray, weights: np.ndarray, centres: np.ndarray,
     """Move the centres to their points' means until no point changes sides or a cluster would fall empty."""
     count, labels = len(centres), closest(points, centres)
     for _ in range(_SAMPLE_ITERATIONS):
-        means = sums_by_label(points, weights, labels, count) / np.bincount(labels, weights, count)[:, None]
+        means = means_by_label(points, weights, labels)
         labels_before, labels = labels, closest(points, means)
         if not np.bincount(labels, minlength=count).all():
             break

@@ -38,6 +38,7 @@ def silhouettes(labelled: Points, metric: str = "euclidean", n_cells: int = STRA
 
     That is (b - a) / max(a, b), for the mean distance a to the other rows of its cluster and the least mean
     distance b to another cluster. It is 0 in a cluster of one row, and null if there is no other cluster.
+    Clusters may be told apart by names instead of numbers.
     """
     if metric in ("euclidean", "l2"):
         means = _euclidean_means(labelled, n_cells)
@@ -70,7 +71,7 @@ def _euclidean_means(labelled: Points, n_cells: int) -> DataFrame:
         return cells["weight"][cluster].sum(), np.sqrt(squares, out=squares) @ cells["weight"][cluster].astype(float)
 
     cells = Cells.around_landmarks(labelled.with_frame(labelled.frame, "cluster_no"), n_cells)
-    return _mean_distances(labelled, stage(cells.summary()), distance_sum)
+    return _mean_distances(labelled, stage(cells.summary()), distance_sum, n_cells)
 
 
 def _cosine_means(labelled: Points) -> DataFrame:
@@ -83,7 +84,7 @@ def _cosine_means(labelled: Points) -> DataFrame:
     pull = f"zeroifnull(try_divide(weight, sqrt({squared_length('point', labelled.n_dims)}))) AS pull"
     figures = {"weight": "sum(weight)", "total": vector_aggregate("sum(pull * {})", "point", labelled.n_dims)}
     totals = aggregate(labelled.frame.selectExpr("*", pull), [*labelled.keys, "cluster_no"], figures)
-    return _mean_distances(labelled, stage(totals), distance_sum)
+    return _mean_distances(labelled, stage(totals), distance_sum, labelled.n_dims)
 
 
 def _city_block_means(labelled: Points) -> DataFrame:
@@ -101,7 +102,7 @@ def _city_block_means(labelled: Points) -> DataFrame:
     values = _coordinates(labelled).groupBy(*labelled.keys, "cluster_no", "axis", "value")
     counts = stage(values.agg(F.sum("weight").alias("weight")))
     if counts.is_small:
-        return _mean_distances(labelled, counts, distance_sum)
+        return _mean_distances(labelled, counts, distance_sum, labelled.n_dims)
     return _city_block_means_by_join(labelled, counts.frame)
 
 
@@ -135,7 +136,7 @@ def _city_block_means_by_join(labelled: Points, counts: DataFrame) -> DataFrame:
     return _combined(sums.withColumns(means), labelled)
 
 
-def _mean_distances(labelled: Points, summaries: Staged, distance_sum: _DistanceSum) -> DataFrame:
+def _mean_distances(labelled: Points, summaries: Staged, distance_sum: _DistanceSum, width: int) -> DataFrame:
     """Per point the mean distance to its ``own`` cluster and to the nearest ``other``, which is infinite if none."""
 
     def means(rows: Arrays, model: Arrays) -> Result:
@@ -151,12 +152,12 @@ def _mean_distances(labelled: Points, summaries: Staged, distance_sum: _Distance
     if summaries.n_rows > SLAB_ROWS:
         n_slabs = math.ceil(summaries.frame.groupBy(*keys).count().agg(F.max("count")).first()[0] / SLAB_ROWS)
     if n_slabs == 1:
-        return map_groups(labelled.frame, summaries, keys, means, _MEANS, identity)
+        return map_groups(labelled.frame, summaries, keys, means, _MEANS, identity, width)
 
     # A group has more clusters than one task should hold, so each point meets them a slab at a time.
     slabs = summaries.narrowed(lambda df: df.withColumn("slab", F.pmod(F.hash("cluster_no"), F.lit(n_slabs))))
     visits = labelled.frame.withColumn("slab", F.explode(F.sequence(F.lit(0), F.lit(n_slabs - 1))))
-    return _combined(map_groups(visits, slabs, [*keys, "slab"], means, _MEANS, identity), labelled)
+    return _combined(map_groups(visits, slabs, [*keys, "slab"], means, _MEANS, identity, width), labelled)
 
 
 def _combined(partial_means: DataFrame, labelled: Points) -> DataFrame:

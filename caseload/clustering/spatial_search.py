@@ -20,7 +20,7 @@ from caseload.clustering.points import Points
 from caseload.clustering.summaries import STRATUM_SIZE, weighted_sample
 from caseload.operators.columns import with_expressions
 from caseload.operators.profile import aggregate
-from caseload.operators.staging import Staged, checkpoint, spread, stage
+from caseload.operators.staging import Staged, checkpoint, stage
 
 REGION_SIZE = 512
 _OVERSIZED = 4
@@ -52,7 +52,7 @@ def nearest_targets(
     keys = [*targets.keys, "region"]
     placed, levels = _divide(targets, region_size)
 
-    visitors = spread(checkpoint(queries.frame)).withColumn("region", F.lit(0).cast("long"))
+    visitors = queries.frame.withColumn("region", F.lit(0).cast("long"))
     for level in levels:
         visitors = _into_children(visitors, keys, level.cuts)
     radius = partial(_radius, count=count)

@@ -12,7 +12,6 @@ from caseload.functions.dates import parse_short_date
 from caseload.functions.text import digits_only, strip
 
 ORGANISATIONS = "organisations"
-LANGUAGES = ("Fr", "Nl")
 
 
 class Derivation(NamedTuple):
@@ -60,10 +59,6 @@ def cleanup_for(entity: str) -> Cleanup:
     return _CLEANUPS.get(entity, Cleanup())
 
 
-def _bilingual(*stems: str) -> tuple[str, ...]:
-    return tuple(stem + language for stem in stems for language in LANGUAGES)
-
-
 def _stripped(documents: DataFrame, name: str) -> Column:
     is_list = isinstance(documents.schema[name].dataType, T.ArrayType)
     return F.transform(name, strip) if is_list else strip(F.col(name))
@@ -85,23 +80,47 @@ def _joined(*lists: Column) -> Column:
     return F.flatten(F.array_compact(F.array(*lists)))
 
 
-# An organisation's bilingual fields that change their name: downloaded stem, stored stem.
-_ORGANISATION_STEMS = {
-    "nameOfficial": "name",
-    "nameAlternative": "otherName",
-    "nameFormer": "oldName",
-    "description": "mission",
-    "permanency": "openingHours",
-    "remark": "comment",
-    "websiteOfficial": "website",
-    "websiteBelgianOfficialJournal": "boJournalUrl",
+# An organisation's fields that change their name: downloaded name, stored name.
+_ORGANISATION_RENAMED = {
+    "nameOfficialFr": "nameFr",
+    "nameOfficialNl": "nameNl",
+    "nameAlternativeFr": "otherNameFr",
+    "nameAlternativeNl": "otherNameNl",
+    "nameFormerFr": "oldNameFr",
+    "nameFormerNl": "oldNameNl",
+    "descriptionFr": "missionFr",
+    "descriptionNl": "missionNl",
+    "permanencyFr": "openingHoursFr",
+    "permanencyNl": "openingHoursNl",
+    "remarkFr": "commentFr",
+    "remarkNl": "commentNl",
+    "langStatus": "language",
+    "websiteOfficialFr": "websiteFr",
+    "websiteOfficialNl": "websiteNl",
+    "websiteBelgianOfficialJournalFr": "boJournalUrlFr",
+    "websiteBelgianOfficialJournalNl": "boJournalUrlNl",
 }
 
 # An organisation's downloaded fields that are superseded or replaced by derived ones.
 _ORGANISATION_DROPPED = (
-    *("address.id", "address.lat", "address.lon", *_bilingual("address.postalCode"), "address.x", "address.y"),
-    *("categories", "categoriesObject", "legalStatus", "pmRp", "sectorsObjects", "startDate", "type"),
-    *_bilingual("websiteUnofficial", "websiteInfo"),
+    "address.id",
+    "address.lat",
+    "address.lon",
+    "address.postalCodeFr",
+    "address.postalCodeNl",
+    "address.x",
+    "address.y",
+    "categories",
+    "categoriesObject",
+    "legalStatus",
+    "pmRp",
+    "sectorsObjects",
+    "startDate",
+    "type",
+    "websiteInfoFr",
+    "websiteInfoNl",
+    "websiteUnofficialFr",
+    "websiteUnofficialNl",
 )
 
 _CLEANUPS = {
@@ -113,15 +132,12 @@ _CLEANUPS = {
             "lastUpdate": Derivation(parse_short_date, ("lastUpdate",), "string"),
             "otherWebsiteFr": Derivation(_joined, ("websiteUnofficialFr", "websiteInfoFr")),
             "otherWebsiteNl": Derivation(_joined, ("websiteUnofficialNl", "websiteInfoNl")),
-            **{name: Derivation(_digits, (name,)) for name in _bilingual("tel", "fax")},
-        },
-        renamed={
-            **{old + lang: new + lang for old, new in _ORGANISATION_STEMS.items() for lang in LANGUAGES},
-            "langStatus": "language",
+            **{name: Derivation(_digits, (name,)) for name in ("telFr", "telNl", "faxFr", "faxNl")},
         },
+        renamed=_ORGANISATION_RENAMED,
         dropped=_ORGANISATION_DROPPED,
     ),
     "accreditations": Cleanup(dropped=("agreementPower",)),
     "categories": Cleanup(dropped=("organisationsCount",)),
-    "languages": Cleanup(padded=_bilingual("name")),
+    "languages": Cleanup(padded=("nameFr", "nameNl")),
 }

@@ -115,8 +115,9 @@ def _parsed(files: DataFrame, entities: Iterable[str]) -> DataFrame:
 
 
 def _checked(files: DataFrame, mappings: Mappings) -> DataFrame:
-    """One row per document with its ``failing_fields``, and one with nulls for each file without documents."""
-    elements = _parsed(files, mappings).selectExpr(*_FILE_FACTS, "posexplode_outer(documents) AS (place, document)")
+    """One row per document with its ``failing_fields``, and one of nulls per mapped file without documents."""
+    parsed = _parsed(files.where(F.col("file_name").isin([f"{entity}.json" for entity in mappings])), mappings)
+    elements = parsed.selectExpr(*_FILE_FACTS, "posexplode_outer(documents) AS (place, document)")
     return with_failing_fields(elements.selectExpr(*_FILE_FACTS, "place + 1 AS doc_position", "document"), mappings)
 
 

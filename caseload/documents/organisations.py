@@ -79,7 +79,8 @@ def organisation_quarantine(store: DatasetStore) -> KeyedTable:
 
 def store_download(rows: DataFrame, store: DatasetStore) -> DataFrame:
     """Replace the stored table by a download's last accepted version of each organisation."""
-    return store.save(ORGANISATIONS, _winners(rows, store))
+    documents, rejected = check_and_reshape(rows)
+    return _commit(last_per_key(documents, KEY, ARRIVAL_ORDER), rejected, store)
 
 
 def merge_download(rows: DataFrame, store: DatasetStore) -> DataFrame:
@@ -88,9 +89,9 @@ def merge_download(rows: DataFrame, store: DatasetStore) -> DataFrame:
     Returns the merged table with each document's ``outcome``. Readers see the old table until the new
     one is complete.
     """
-    stored, load = organisation_table(store).read(), _winners(rows, store)
-    merged = store.save(ORGANISATIONS, upsert(stored, load, KEY))
-    return merged.join(upsert_outcomes(stored, load, KEY), KEY)
+    documents, rejected = check_and_reshape(rows)
+    stored, load = organisation_table(store).read(), last_per_key(documents, KEY, ARRIVAL_ORDER)
+    return _commit(upsert(stored, load, KEY), rejected, store).join(upsert_outcomes(stored, load, KEY), KEY)
 
 
 def upsert_arrivals(rows: DataFrame, store: DatasetStore, tag: str | None = None) -> None:
@@ -105,11 +106,10 @@ def upsert_arrivals(rows: DataFrame, store: DatasetStore, tag: str | None = None
     )
 
 
-def _winners(rows: DataFrame, store: DatasetStore) -> DataFrame:
-    """Quarantine a download's rejected rows and return its last accepted document per organisation."""
-    documents, rejected = check_and_reshape(rows)
+def _commit(table: DataFrame, rejected: DataFrame, store: DatasetStore) -> DataFrame:
+    """Replace the stored table once the rejected rows are safe in quarantine, so that a stop loses none."""
     organisation_quarantine(store).upsert(rejected)
-    return last_per_key(documents, KEY, ARRIVAL_ORDER)
+    return store.save(ORGANISATIONS, table)
 
 
 def _with_document_names(data_type: T.DataType) -> T.DataType:

@@ -1,11 +1,13 @@
 """Rebuilding the directory: one typed table per entity, with the last accepted document of each id."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caseload.documents import json_values as json
-from caseload.documents.cleanups import LANGUAGES, Cleanup, cleanup_for
+from caseload.documents.cleanups import Cleanup, cleanup_for
 from caseload.documents.downloads import sort_documents
 from caseload.documents.mappings import Field, Mappings
 from caseload.documents.typed_columns import typed_columns
@@ -16,8 +18,14 @@ from caseload.operators.staging import checkpoint_by
 from caseload.sources.datasets import DatasetStore
 from caseload.sources.landing import read_landing_folders
 
-# A document's label is the first string among these fields, taken in each language.
-LABEL_STEMS = ("nameOfficial", "name", "label", "title")
+Labels = Mapping[str, Sequence[str]]
+
+# A document's label in a language is the first string among these fields.
+LOOKUP_LABELS = {"label_fr": ("nameFr", "labelFr", "titleFr"), "label_nl": ("nameNl", "labelNl", "titleNl")}
+LABELS = {
+    "label_fr": ("nameOfficialFr", *LOOKUP_LABELS["label_fr"]),
+    "label_nl": ("nameOfficialNl", *LOOKUP_LABELS["label_nl"]),
+}
 
 
 def rebuild_from_folders(store: DatasetStore, mappings: Mappings, *folders: str) -> dict[str, DataFrame]:
@@ -26,7 +34,7 @@ def rebuild_from_folders(store: DatasetStore, mappings: Mappings, *folders: str)
 
 
 def rebuild_entities(
-    files: DataFrame, mappings: Mappings, store: DatasetStore, label_stems: tuple[str, ...] = LABEL_STEMS
+    files: DataFrame, mappings: Mappings, store: DatasetStore, labels: Labels = LABELS, quarantine: str = "quarantine"
 ) -> dict[str, DataFrame]:
     """Replace the table of every mapped entity in the store's ``entities`` section; return them as stored.
 
@@ -35,7 +43,7 @@ def rebuild_entities(
     ``field_names`` that it had, and which of them were ``list_fields``.
     """
     documents = sort_documents(files, mappings)
-    store.section("quarantine").save_all({"files": documents.unreadable_files, "documents": documents.rejected})
+    store.section(quarantine).save_all({"files": documents.unreadable_files, "documents": documents.rejected})
 
     types = {entity: _downloaded_types(fields, cleanup_for(entity)) for entity, fields in mappings.items()}
     paths = sorted({path for of_entity in types.values() for path in of_entity})
@@ -50,7 +58,7 @@ def rebuild_entities(
 
     tables = {}
     for entity, fields in mappings.items():
-        table = _entity_table(current.where(F.col("entity") == entity), types[entity], cleanup_for(entity), label_stems)
+        table = _entity_table(current.where(F.col("entity") == entity), types[entity], cleanup_for(entity), labels)
         tables[entity] = _with_keywords(table, fields)
     return store.section("entities").save_all(tables)
 
@@ -69,11 +77,14 @@ def _downloaded_types(fields: list[Field], cleanup: Cleanup) -> dict[str, str]:
     return {downloaded_name.get(f.path, f.path): f.sql_type for f in fields if f.path not in cleanup.derived}
 
 
-def _entity_table(current: DataFrame, types: dict[str, str], cleanup: Cleanup, stems: tuple[str, ...]) -> DataFrame:
+def _entity_table(current: DataFrame, types: dict[str, str], cleanup: Cleanup, labels: Labels) -> DataFrame:
     dropped = ["id", *cleanup.dropped]
-    labels = {f"label_{lang.lower()}": json.first_string("document", [s + lang for s in stems]) for lang in LANGUAGES}
     names = f"sort_array(array_except(map_keys({json.as_object('document')}), {sql.texts(dropped)}))"
-    columns = {**labels, "field_names": names, **typed_columns("document", {**types, **cleanup.inputs}, dropped)}
+    columns = {
+        **{label: json.first_string("document", fields) for label, fields in labels.items()},
+        "field_names": names,
+        **typed_columns("document", {**types, **cleanup.inputs}, dropped),
+    }
     table = cleanup.apply(current.selectExpr("doc_id", "file_id", "doc_position", "list_fields", *sql.aliased(columns)))
     return table.withColumns({label: strip(F.col(label)) for label in labels}) if cleanup.padded else table
 

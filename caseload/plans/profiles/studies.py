@@ -34,10 +34,10 @@ _LEAST_ROWS_IN_SPACE = 10
 def cluster_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the whole cluster analysis for every programme type, and tell each patient's cluster.
 
-    Saves the ``scree``, the ``silhouettes`` of all counts tried, the ``model``, the ``labelled_patients`` and
-    the ``report``, which has a column per cluster.
+    The section ``study`` gets the ``scree``, the ``silhouettes`` of all counts tried, the ``model``, the
+    ``labelled_patients`` and the ``report``, which has a column per cluster.
     """
-    profiles, store = read_profiles(spark, data_dir), DatasetStore.at(spark, out_dir)
+    profiles, store = read_profiles(spark, data_dir), DatasetStore.at(spark, out_dir).section("study")
     found = study(patients(profiles, "program_type"))
     found.model.save(store.section("model"))
 
@@ -112,9 +112,9 @@ def cluster_age_box_plots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_profile_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Describe the patients of each main product in the French report, saved as ``report`` with a column each."""
+    """Describe each main product's patients in the French report, saved as ``product_report`` with a column each."""
     report = checkpoint(cluster_report(read_profiles(spark, data_dir), "main_prod", REPORT_LINES))
-    DatasetStore.at(spark, out_dir).save("report", clusters_as_columns(report))
+    DatasetStore.at(spark, out_dir).save("product_report", clusters_as_columns(report))
     return report.select("cluster_no", "line_no", "main_prod", "section", "label", "figure")
 
 

@@ -225,6 +225,7 @@ def test_study_chooses_well_and_stores_its_evidence(spark, data_dir, profiles, s
         assert (found.n_comps == n_comps).all()
         assert exact.share_nearest_own_mean(points, labels) >= 0.98
         assert exact.silhouettes(points, labels).mean() >= best - 0.03
+    store = store.section("study")
     assert store.load("scree").count() == 20 * len(studied)
     assert store.load("silhouettes").count() == 7 * len(studied)
     assert store.load("report").count() == len(REPORT_LINES) * len(studied)

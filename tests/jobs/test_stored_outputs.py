@@ -51,7 +51,7 @@ def test_removed_and_remaining_rows_add_up(spark, data_dir, treatments, store):
 def test_the_stored_report_has_a_column_per_cluster(spark, data_dir, store):
     report = studies.cluster_profile_report(spark, data_dir, store.root)
     second = report.where("cluster_no = 2").select("line_no", "section", "label", "figure")
-    assert_rows(store.load("report").select("line_no", "section", "label", "cluster_2"), second.collect())
+    assert_rows(store.load("product_report").select("line_no", "section", "label", "cluster_2"), second.collect())
 
 
 def test_a_second_export_replaces_the_first(spark, data_dir, treatments, store):
