@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from caseload.functions import sql
 from caseload.functions.basics import all_filled
-from caseload.operators.ordered import scan_groups
+from caseload.operators.ordered import Scan, scan_groups
 from caseload.operators.profile import aggregate
 from caseload.operators.quantiles import QUARTILES, quantiles
 from caseload.operators.reshape import pivot
@@ -53,7 +53,8 @@ def cluster_report(rows: DataFrame, cluster: str, lines: Sequence[Line], by: Seq
         clusters = clusters.join(quantiles(clustered, column, shares, keys).select(*keys, *shares), keys, "left")
 
     size = F.col("size")
-    numbered = scan_groups(stage(clusters), by, [-size, cluster], running={"_no": F.lit(1)}, totals={"_all": size})
+    by_size = Scan(by, [-size, cluster], running={"_no": F.lit(1)}, totals={"_all": size})
+    numbered = scan_groups(stage(clusters), by_size)
     numbered = numbered.withColumns({"cluster_no": F.col("_no").cast("int"), "share": size / F.col("_all")})
     entries = [
         f"struct({line_no}, {sql.text(line.section)}, {sql.text(line.label)}, double({sql.quoted(line.figure)}))"

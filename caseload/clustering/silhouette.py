@@ -22,7 +22,7 @@ from caseload.clustering.group_map import map_groups
 from caseload.clustering.points import Points
 from caseload.clustering.summaries import STRATUM_SIZE, Cells
 from caseload.operators.joins import lookup_join
-from caseload.operators.ordered import scan_groups
+from caseload.operators.ordered import Scan, scan_groups
 from caseload.operators.profile import aggregate
 from caseload.operators.staging import Staged, stage
 
@@ -113,13 +113,13 @@ def _city_block_means_by_join(labelled: Points, counts: DataFrame) -> DataFrame:
     clusters = counts.groupBy(*keys).agg(F.collect_set("cluster_no").alias("clusters"))
     wanted = lookup_join(counts.select(*place).distinct(), clusters, keys)
     wanted = wanted.select(*place, F.explode("clusters").alias("cluster_no"))
-    running = scan_groups(
-        stage(wanted.join(counts, [*place, "cluster_no"], "left")),
+    along_axis = Scan(
         [*keys, "cluster_no", "axis"],
         ["value"],
         running={"weight_below": F.col("weight"), "moment_below": F.col("weight") * value},
         totals={"size": F.col("weight"), "moment": F.col("weight") * value},
     )
+    running = scan_groups(stage(wanted.join(counts, [*place, "cluster_no"], "left")), along_axis)
     distance = F.expr("value * (2 * weight_below - size) - (2 * moment_below - moment)").alias("distance")
     to_clusters = F.collect_list(F.struct(F.col("cluster_no").alias("to"), "size", distance)).alias("to_clusters")
     sums = (

@@ -11,7 +11,7 @@ from caseload.functions.numbers import quotient_half_even
 from caseload.functions.text import sanitize
 from caseload.operators.cleaning import sanitize_texts
 from caseload.operators.joins import attach_group_figures
-from caseload.operators.ordered import number_rows, scan_groups
+from caseload.operators.ordered import Scan, number_rows, scan_groups
 from caseload.operators.profile import aggregate, without_nan
 from caseload.operators.reshape import stack, union_all
 from caseload.operators.staging import small_frame, stage
@@ -82,9 +82,7 @@ def with_totals(counts: DataFrame, keys: Sequence[str], per: Sequence[str] = ())
     share = _hundredths(F.col("n_rows"), F.col("_total"))
     lines = scan_groups(
         attach_group_figures(staged.frame, totals, per),
-        per,
-        [~complete, *keys],
-        running={"line_no": F.lit(1), "_running": share},
+        Scan(per, [~complete, *keys], running={"line_no": F.lit(1), "_running": share}),
     ).withColumns(
         {
             "row_kind": F.when(complete, "value").otherwise("null"),

@@ -6,6 +6,9 @@ figures from one slice into the next. The sample only places the cuts, so result
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +17,7 @@ from caseload.functions.basics import all_filled, named
 from caseload.operators.columns import keep_columns
 from caseload.operators.joins import lookup_join
 from caseload.operators.staging import Staged, checkpoint, stage
-from caseload.session import SLICE_ROWS, shuffle_partitions, size_limit
+from caseload.session import SLICE_ROWS, run_together, shuffle_partitions, size_limit
 
 _SLICES_PER_PARTITION = 4
 _MAX_SLICES = 20_000
@@ -24,60 +27,55 @@ _SAMPLE_SEED = 7
 SortKey = str | Column
 
 
-def nulls_last(name: str) -> list[Column]:
-    """Sort keys that put the nulls of a column after its values."""
-    return [named(name).isNull(), named(name)]
-
-
-def scan_groups(
-    table: DataFrame | Staged,
-    by: Sequence[str],
-    order_by: Sequence[SortKey],
-    *,
-    running: Mapping[str, Column] | None = None,
-    totals: Mapping[str, Column] | None = None,
-    previous: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """Add figures that depend on a row's place in its group. Each mapping goes from new name to value.
+@dataclass(frozen=True, eq=False)
+class Scan:
+    """Figures that depend on a row's place in its group. Each mapping goes from new name to value.
 
     ``running`` sums up to and including the row, ``totals`` sums the whole group, both counting null as
     0, and ``previous`` takes the value of the preceding row. ``order_by`` lists plain ascending keys,
     nulls first, that tell a group's rows apart. Null is a group key like any other, and no keys means
     one group.
     """
-    running, totals, previous = running or {}, totals or {}, previous or {}
-    df, n_rows = (table.frame, table.n_rows) if isinstance(table, Staged) else (table, table.count())
-    keys = [named(name) for name in by]
-    order = [named(key) if isinstance(key, str) else key for key in order_by]
 
-    sliced = _slice_large_groups(df, n_rows, keys, order)
-    if sliced is not None:
-        carried = checkpoint(_carried_into_slices(sliced, order, running, totals, previous))
-        joined = sliced.join(F.broadcast(carried), ["_large_group", "_slice"], "left")
-        df = keep_columns(joined, [*df.columns, "_slice", "_carried"])
-        keys.append(F.col("_slice"))
+    by: Sequence[str]
+    order_by: Sequence[SortKey]
+    running: Mapping[str, Column] = field(default_factory=dict)
+    totals: Mapping[str, Column] = field(default_factory=dict)
+    previous: Mapping[str, Column] = field(default_factory=dict)
 
-    def carry(name: str) -> Column:
-        return F.lit(None) if sliced is None else F.col("_carried")[name]
 
-    in_order = Window.partitionBy(*keys).orderBy(*order)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    opens_slice = F.row_number().over(in_order) == 1
-    figures = {}
-    for name, value in running.items():
-        figures[name] = F.zeroifnull(F.sum(value).over(so_far)) + F.coalesce(carry(name), F.lit(0))
-    for name, value in totals.items():
-        figures[name] = F.coalesce(carry(name), F.sum(value).over(whole), F.lit(0))
-    for name, value in previous.items():
-        figures[name] = F.when(opens_slice, carry(name)).otherwise(F.lag(value).over(in_order))
-    return df.withColumns(figures).drop("_slice", "_carried")
+class _Slicing(NamedTuple):
+    """Where each large group is cut, and what its other slices add to the figures of each slice."""
+
+    cuts: Staged
+    carried: DataFrame
+
+
+def nulls_last(name: str) -> list[Column]:
+    """Sort keys that put the nulls of a column after its values."""
+    return [named(name).isNull(), named(name)]
+
+
+def scan_groups(table: DataFrame | Staged, *scans: Scan) -> DataFrame:
+    """Add the figures of one or more scans. The table is read several times, so stage it if it is costly."""
+    df, n_rows = (table.frame, table.n_rows) if isinstance(table, Staged) else (table, table.count())
+    slicings = run_together(df.sparkSession, [partial(_plan_slices, df, n_rows, scan) for scan in scans])
+    for scan, slicing in zip(scans, slicings):
+        df = _with_figures(df, scan, slicing)
+    return df
 
 
 def number_rows(table: DataFrame | Staged, by: Sequence[str], order_by: Sequence[SortKey], name: str) -> DataFrame:
     """Add each row's place in its group, from 1; it is null where a group key is null."""
-    numbered = scan_groups(table, by, order_by, running={name: F.lit(1)})
-    return numbered.withColumn(name, F.when(all_filled(by), named(name)))
+    return number_rows_by_each(table, {name: by}, order_by)
+
+
+def number_rows_by_each(
+    table: DataFrame | Staged, groupings: Mapping[str, Sequence[str]], order_by: Sequence[SortKey]
+) -> DataFrame:
+    """``number_rows`` for several groupings, each under its own name."""
+    numbered = scan_groups(table, *[Scan(by, order_by, running={name: F.lit(1)}) for name, by in groupings.items()])
+    return numbered.withColumns({name: F.when(all_filled(by), named(name)) for name, by in groupings.items()})
 
 
 def rank_rows(table: DataFrame | Staged, value: str, rising: str, falling: str) -> DataFrame:
@@ -88,21 +86,16 @@ def rank_rows(table: DataFrame | Staged, value: str, rising: str, falling: str)
     df = stage(table).frame
     counts = stage(df.where(all_filled([value])).groupBy(named(value)).agg(F.count("*").alias("_ties")))
     ties = F.col("_ties")
-    ranks = scan_groups(counts, [], [value], running={"_through": ties}, totals={"_all": ties}).select(
+    ranks = scan_groups(counts, Scan([], [value], running={"_through": ties}, totals={"_all": ties})).select(
         named(value), (F.col("_through") - ties).alias(rising), (F.col("_all") - F.col("_through")).alias(falling)
     )
     return lookup_join(df, ranks, [value])
 
 
-def _as_one(columns: Sequence[Column]) -> Column:
-    """Several keys as one struct, which compares field by field and treats nulls as equal."""
-    return F.struct(*[column.alias(f"key_{i}") for i, column in enumerate(columns or [F.lit(0)])])
-
-
-def _slice_large_groups(df: DataFrame, n_rows: int, keys: list[Column], order: list[Column]) -> DataFrame | None:
-    """Add ``_large_group`` (null in ordinary groups) and ``_slice``; None if no group needs slicing.
+def _plan_slices(df: DataFrame, n_rows: int, scan: Scan) -> _Slicing | None:
+    """None if every group fits one slice.
 
-    Slices grow with the table, so there are never more than about ``_MAX_SLICES`` cuts to broadcast.
+    Slices grow with the table, so both tables of the result have at most about ``_MAX_SLICES`` entries.
     """
     spark = df.sparkSession
     n_slices = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), _MAX_SLICES)
@@ -111,50 +104,77 @@ def _slice_large_groups(df: DataFrame, n_rows: int, keys: list[Column], order: l
         return None
 
     samples_per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
-    group, place = _as_one(keys), _as_one(order)
     cuts = stage(
-        df.select(group.alias("_large_group"), place.alias("_place"))
-        .sample(samples_per_slice / slice_rows, _SAMPLE_SEED)
-        .withColumn("_nth", F.row_number().over(Window.partitionBy("_large_group").orderBy("_place")))
-        .where(F.col("_nth") % samples_per_slice == 0)
-        .groupBy("_large_group")
-        .agg(F.sort_array(F.collect_list("_place")).alias("_cuts")),
+        df.sample(samples_per_slice / slice_rows, _SAMPLE_SEED)
+        .select(_as_one(scan.by).alias("_keys"), _as_one(scan.order_by).alias("_place"))
+        .selectExpr("*", "row_number() OVER (PARTITION BY _keys ORDER BY _place) AS _nth")
+        .where(f"_nth % {samples_per_slice} = 0")
+        .groupBy("_keys")
+        .agg(F.expr("sort_array(collect_list(_place)) AS _cuts"))
+        .withColumn("_large_group", F.monotonically_increasing_id()),
         most="max(size(_cuts))",
     )
-    if cuts.n_rows == 0:
-        return None
+    return _Slicing(cuts, checkpoint(_carried(_sliced(df, scan, cuts), scan))) if cuts.n_rows else None
 
-    sliced = df.join(F.broadcast(cuts.frame), group == F.col("_large_group"), "left")
-    sliced = sliced.withColumns({"_place": place, "_slice": F.lit(0)})
+
+def _sliced(df: DataFrame, scan: Scan, cuts: Staged) -> DataFrame:
+    """Add the number of a row's ``_large_group``, null in an ordinary group, and of its ``_slice`` there."""
+    sliced = df.join(F.broadcast(cuts.frame), _as_one(scan.by) == F.col("_keys"), "left")
+    sliced = sliced.withColumns({"_place": _as_one(scan.order_by), "_slice": F.lit(0)})
     # A binary search for the number of cuts before the row, one halving per step.
     for bit in reversed(range(cuts.observed["most"].bit_length())):
         further = f"_slice + {2**bit}"
         sliced = sliced.withColumn("_slice", F.expr(f"IF(get(_cuts, {further} - 1) < _place, {further}, _slice)"))
-    return sliced.drop("_cuts", "_place")
+    return sliced
 
 
-def _carried_into_slices(
-    sliced: DataFrame,
-    order: list[Column],
-    running: Mapping[str, Column],
-    totals: Mapping[str, Column],
-    previous: Mapping[str, Column],
-) -> DataFrame:
-    """One row per slice of a large group, with what the group's other slices add to its figures."""
+def _carried(sliced: DataFrame, scan: Scan) -> DataFrame:
     per_slice = (
-        sliced.where(F.col("_large_group").isNotNull())
+        sliced.where("_large_group IS NOT NULL")
         .groupBy("_large_group", "_slice")
         .agg(
-            *[F.sum(value).alias(name) for name, value in {**running, **totals}.items()],
-            *[F.max_by(value, _as_one(order)).alias(name) for name, value in previous.items()],
+            *[F.sum(value).alias(name) for name, value in {**scan.running, **scan.totals}.items()],
+            *[F.max_by(value, "_place").alias(name) for name, value in scan.previous.items()],
         )
     )
     in_order = Window.partitionBy("_large_group").orderBy("_slice")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carried = F.struct(
-        *[F.sum(named(name)).over(before).alias(name) for name in running],
-        *[F.sum(named(name)).over(whole).alias(name) for name in totals],
-        *[F.lag(named(name)).over(in_order).alias(name) for name in previous],
+        *[F.sum(named(name)).over(before).alias(name) for name in scan.running],
+        *[F.sum(named(name)).over(whole).alias(name) for name in scan.totals],
+        *[F.lag(named(name)).over(in_order).alias(name) for name in scan.previous],
     )
     return per_slice.select("_large_group", "_slice", carried.alias("_carried"))
+
+
+def _with_figures(df: DataFrame, scan: Scan, slicing: _Slicing | None) -> DataFrame:
+    rows, keys = df, list(scan.by)
+    if slicing:
+        rows = _sliced(df, scan, slicing.cuts).join(F.broadcast(slicing.carried), ["_large_group", "_slice"], "left")
+        keys.append("_slice")
+
+    def carry(name: str) -> Column:
+        return F.col("_carried")[name] if slicing else F.lit(None)
+
+    in_order = Window.partitionBy(*_columns(keys)).orderBy(*_columns(scan.order_by))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    figures = {}
+    for name, value in scan.running.items():
+        figures[name] = F.zeroifnull(F.sum(value).over(so_far)) + F.zeroifnull(carry(name))
+    for name, value in scan.totals.items():
+        figures[name] = F.coalesce(carry(name), F.sum(value).over(whole), F.lit(0))
+    for name, value in scan.previous.items():
+        opens_slice = F.row_number().over(in_order) == 1
+        figures[name] = F.when(opens_slice, carry(name)).otherwise(F.lag(value).over(in_order))
+    return keep_columns(rows.withColumns(figures), [*df.columns, *figures])
+
+
+def _columns(keys: Sequence[SortKey]) -> list[Column]:
+    return [named(key) if isinstance(key, str) else key for key in keys]
+
+
+def _as_one(keys: Sequence[SortKey]) -> Column:
+    """Several keys as one struct, which compares field by field and treats nulls as equal."""
+    return F.struct(*[column.alias(f"key_{i}") for i, column in enumerate(_columns(keys) or [F.lit(0)])])

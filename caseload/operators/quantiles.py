@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from caseload.functions.basics import all_filled, named
 from caseload.functions.numbers import is_finite
-from caseload.operators.ordered import scan_groups
+from caseload.operators.ordered import Scan, scan_groups
 from caseload.operators.staging import Staged, stage
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
@@ -37,7 +37,7 @@ def quantiles(df: DataFrame, column: str, shares: Mapping[str, float], by: Seque
 def quantiles_of_counts(counts: Staged, shares: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
     """``quantiles`` for callers that already hold the ``value_counts``."""
     n_equal, n_values, value = F.col("n_equal"), F.col("_n_values"), F.col("value")
-    ranked = scan_groups(counts, by, ["value"], running={"_through": n_equal}, totals={"_n_values": n_equal})
+    ranked = scan_groups(counts, Scan(by, ["value"], running={"_through": n_equal}, totals={"_n_values": n_equal}))
 
     def value_at(place: Column) -> Column:
         return F.min(F.when(F.col("_through") > place, value))

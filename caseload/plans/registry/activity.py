@@ -1,15 +1,13 @@
 """What centres and services do, and how patients come and go."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caseload.functions.basics import all_filled
 from caseload.functions.display import ratio_percent_text, ratio_two_digits, red_below
 from caseload.operators.frequency import group_sizes, most_frequent
-from caseload.operators.keyed import first_per_key
-from caseload.operators.ordered import nulls_last, number_rows, rank_rows, scan_groups
+from caseload.operators.keyed import first_per_each_key
+from caseload.operators.ordered import Scan, nulls_last, number_rows_by_each, rank_rows, scan_groups
 from caseload.operators.profile import group_statistics
 from caseload.operators.reshape import append_tables
 from caseload.operators.sets import period_overlap
@@ -75,24 +73,26 @@ def treatment_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "center_count": ["center_id"],
     }
     visits = read_table(spark, data_dir, "treatments").select("patient_id", "yr_treatment", "center_id", *VISIT_ORDER)
-    for name, by in groups.items():
-        visits = number_rows(visits, by, [*nulls_last("dt_start_treat"), "treatment_id"], name)
-    return visits.select("treatment_id", *groups)
+    numbered = number_rows_by_each(visits, groups, [*nulls_last("dt_start_treat"), "treatment_id"])
+    return numbered.select("treatment_id", *groups)
 
 
 def patient_treatment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each dated visit's place in its patient's history, and the days since earlier visits."""
     visits = _dated_visits(read_table(spark, data_dir, "treatments"))
+    day, one = F.col("dt_start_treat"), F.lit(1)
     history = scan_groups(
         visits.select("patient_id", "center_id", "program_code", *VISIT_ORDER),
-        ["patient_id"],
-        VISIT_ORDER,
-        running={"visit_no": F.lit(1)},
-        totals={"count_treatments": F.lit(1)},
-        previous={"dt_prev_start_treat": F.col("dt_start_treat")},
+        Scan(
+            ["patient_id"],
+            VISIT_ORDER,
+            running={"visit_no": one},
+            totals={"count_treatments": one},
+            previous={"dt_prev_start_treat": day},
+        ),
+        Scan(["patient_id", "center_id"], VISIT_ORDER, previous={"last_in_center": day}),
+        Scan(["patient_id", "program_code"], VISIT_ORDER, previous={"last_in_program": day}),
     )
-    history = _with_gap(history, ["patient_id", "center_id"], "center_gap_days")
-    history = _with_gap(history, ["patient_id", "program_code"], "program_gap_days")
     return history.select(
         "treatment_id",
         "patient_id",
@@ -100,9 +100,9 @@ def patient_treatment_history(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("visit_no") == 1).cast("int").alias("bin_first_visit"),
         (F.col("visit_no") == F.col("count_treatments")).cast("int").alias("bin_last_visit"),
         "dt_prev_start_treat",
-        F.datediff("dt_start_treat", "dt_prev_start_treat").alias("gap_days"),
-        "center_gap_days",
-        "program_gap_days",
+        F.datediff(day, "dt_prev_start_treat").alias("gap_days"),
+        F.when(all_filled(["center_id"]), F.datediff(day, "last_in_center")).alias("center_gap_days"),
+        F.when(all_filled(["program_code"]), F.datediff(day, "last_in_program")).alias("program_gap_days"),
     )
 
 
@@ -114,19 +114,11 @@ def patients_year_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def registry_cohort_datasets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the anonymous forms and the first visits overall, per year, centre and service; list their rows."""
     treatments, store = read_table(spark, data_dir, "treatments"), DatasetStore.at(spark, out_dir)
-    cohorts = {"no_id": treatments.where(F.col("patient_id").isNull())} | {
-        name: first_per_key(_dated_visits(treatments).where(all_filled(key)), key, VISIT_ORDER)
-        for name, key in FIRST_VISIT_DATASETS.items()
-    }
+    first_visits = first_per_each_key(_dated_visits(treatments), "treatment_id", FIRST_VISIT_DATASETS, VISIT_ORDER)
+    cohorts = {"no_id": treatments.where(F.col("patient_id").isNull()), **first_visits}
     members = append_tables(store.save_all(cohorts), "dataset_name")
     return members.select("dataset_name", "treatment_id", "patient_id", "dt_start_treat")
 
 
 def _dated_visits(treatments: DataFrame) -> DataFrame:
     return treatments.where(all_filled(["patient_id", "dt_start_treat"]))
-
-
-def _with_gap(visits: DataFrame, by: Sequence[str], name: str) -> DataFrame:
-    """Add the days since the group's preceding visit; null where a key is."""
-    paired = scan_groups(visits, by, VISIT_ORDER, previous={name: F.col("dt_start_treat")})
-    return paired.withColumn(name, F.when(all_filled(by), F.datediff("dt_start_treat", name)))

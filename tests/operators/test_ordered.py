@@ -5,7 +5,7 @@ from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from caseload.operators.ordered import nulls_last, number_rows, rank_rows, scan_groups
+from caseload.operators.ordered import Scan, nulls_last, number_rows, rank_rows, scan_groups
 from caseload.operators.staging import stage
 from caseload.session import session_setting
 from tests.support.rows import assert_rows, table
@@ -27,8 +27,8 @@ def test_figures_carry_over_from_slice_to_slice(skewed, by, either_size):
     x, ordered = F.col("x"), Window.partitionBy(*by).orderBy(F.asc_nulls_last("day"), "id")
     sums = [F.zeroifnull(F.sum(x).over(window)) for window in (ordered, Window.partitionBy(*by))]
     plain = [*sums, F.lag(x).over(ordered)]
-    sliced = scan_groups(skewed, by, [*nulls_last("day"), "id"], running={"r": x}, totals={"t": x}, previous={"p": x})
-    assert_rows(sliced, skewed.select("*", *plain).collect())
+    scan = Scan(by, [*nulls_last("day"), "id"], running={"r": x}, totals={"t": x}, previous={"p": x})
+    assert_rows(scan_groups(skewed, scan), skewed.select("*", *plain).collect())
 
 
 def test_no_task_gets_a_whole_large_group(spark, skewed, as_if_large):
