@@ -14,9 +14,9 @@ from caseload.clustering.group_map import map_groups
 from caseload.clustering.points import Points, complete_rows
 from caseload.clustering.spatial_search import nearest_targets
 from caseload.functions.sql import quoted
+from caseload.operators.expressions import aggregate
 from caseload.operators.joins import lookup_join
 from caseload.operators.ordered import number_rows
-from caseload.operators.profile import aggregate
 from caseload.operators.scaling import column_ranges, scale_by_ranges
 from caseload.operators.staging import Staged, checkpoint, stage
 from caseload.sources.datasets import DatasetStore

@@ -68,7 +68,9 @@ def cogroup_in_slices(
     width: int | None = None,
 ) -> DataFrame:
     """``map_groups`` by a shuffle. A large group is salted into slices that each get a copy of its model."""
-    output, staged, spark = _Output(rows, keys, carry, schema), stage(rows), rows.sparkSession
+    output = _Output(rows, keys, carry, schema)
+    staged = stage(rows)
+    spark = rows.sparkSession
     rows, slice_rows = staged.frame, size_limit(spark, SLICE_ROWS)
     # A fixed count, since adaptive execution would merge partitions that are small but slow to compute.
     n_partitions = max(task_count(spark), min(staged.n_rows // slice_rows, shuffle_partitions(spark)))

@@ -37,7 +37,9 @@ def ward(points: Points, cluster_counts: Sequence[int]) -> Points:
     """
 
     def divide(cells: Arrays, counts: Sequence[int]) -> list[np.ndarray]:
-        places, weights, random = cells["point"], cells["weight"], np.random.default_rng(SEED)
+        places = cells["point"]
+        weights = cells["weight"]
+        random = np.random.default_rng(SEED)
         groupings = [np.arange(len(cells))]
         if cells["spread"].max() > NOISE:
             halves = [random.permutation(places)[::2] for _ in range(_REGROUPINGS)]
@@ -76,7 +78,8 @@ def birch(points: Points, cluster_counts: Sequence[int], radius: float = BIRCH_R
         raise ValueError(f"A radius of {radius} gives over {_MAX_SUBCLUSTERS} subclusters; choose a larger one.")
 
     def divide(subclusters: Arrays, counts: Sequence[int]) -> list[np.ndarray]:
-        squares, ones = squared_distances(subclusters["point"], subclusters["point"]), np.ones(len(subclusters))
+        squares = squared_distances(subclusters["point"], subclusters["point"])
+        ones = np.ones(len(subclusters))
         return _cuts(squares / 2, ones, np.ones(squares.shape, bool), _ward_update, counts)
 
     return cells.clustered(divide, cluster_counts, summary)
@@ -94,7 +97,8 @@ def _linked_cells(cells: Cells) -> DataFrame:
 
 def _ward_cuts(places: np.ndarray, weights: np.ndarray, groups: np.ndarray, counts: Sequence[int]) -> list[np.ndarray]:
     """The labels of the places at each count, when merging starts from the given groups of them."""
-    sizes, means = np.bincount(groups, weights), means_by_label(places, weights, groups)
+    sizes = np.bincount(groups, weights)
+    means = means_by_label(places, weights, groups)
     squares = squared_distances(means, means)
     linked = np.zeros(squares.shape, bool)
     np.put_along_axis(linked, squares.argsort(axis=1)[:, : N_NEIGHBOURS + 1], True, axis=1)
@@ -135,7 +139,9 @@ def _cuts(
 
     Clusters in separate pieces of the graph count as linked, or they could never be joined.
     """
-    size, weights, linked = len(weights), weights.astype(float), links | links.T
+    size = len(weights)
+    weights = weights.astype(float)
+    linked = links | links.T
     piece = _pieces(linked)
     linked |= piece[:, None] != piece
     np.fill_diagonal(linked, False)

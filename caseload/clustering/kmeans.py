@@ -18,8 +18,7 @@ from caseload.clustering.group_map import SOURCE_ROW, map_groups, reduce_groups
 from caseload.clustering.points import Points
 from caseload.clustering.seeding import Improve, by_lloyd_steps, by_mini_batches, distinct_starts
 from caseload.clustering.summaries import SEED, STRATUM_SIZE, weighted_sample
-from caseload.operators.columns import with_expressions
-from caseload.operators.profile import aggregate
+from caseload.operators.expressions import aggregate, with_expressions
 from caseload.operators.reshape import union_all
 from caseload.operators.staging import Staged, stage
 
@@ -27,6 +26,7 @@ _SEEDING_SAMPLE = 2 * STRATUM_SIZE
 _MINI_BATCH_POOL = 16 * STRATUM_SIZE
 _SWITCHED_SHARE_AT_REST = 0.01
 _START = "n_clusters int, start int, variance double, centre array<double>"
+_LABELS = "n_clusters int, cluster_no int"
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,8 @@ class KMeans:
 
     def fit(self, points: Points, cluster_counts: Sequence[int]) -> Staged:
         """The centres of every group for each of the cluster counts."""
-        centres, finished = self._starts(points, cluster_counts, _SEEDING_SAMPLE, by_lloyd_steps), []
+        centres = self._starts(points, cluster_counts, _SEEDING_SAMPLE, by_lloyd_steps)
+        finished = []
         for iteration in range(1, self.max_iterations + 1):
             clusters = stage(self._best_starts(points, centres), moving="count_if(NOT at_rest)")
             if not clusters.observed["moving"] or iteration == self.max_iterations:
@@ -110,8 +111,8 @@ class KMeans:
         return judged.selectExpr("*", f"{place} AS place").where("place = 1")
 
 
-def assign(df: DataFrame, keys: Sequence[str], centres: DataFrame | Staged) -> DataFrame:
-    """Repeat each row with a ``point`` per ``n_clusters`` of its group, with the nearest centre's ``cluster_no``."""
+def labelled_points(points: Points, centres: DataFrame | Staged) -> Points:
+    """Each point once per ``n_clusters`` of its group, with the nearest centre's ``cluster_no``."""
 
     def nearest(rows: Arrays, model: Arrays) -> Result:
         fits = runs_of(model["n_clusters"])
@@ -119,13 +120,8 @@ def assign(df: DataFrame, keys: Sequence[str], centres: DataFrame | Staged) -> D
         labels = {name: model[name][chosen] for name in ("n_clusters", "cluster_no")}
         return {SOURCE_ROW: np.tile(np.arange(len(rows)), len(fits)), **labels}
 
-    carry = [name for name in df.columns if name not in keys]
-    return map_groups(df, centres, keys, nearest, "n_clusters int, cluster_no int", carry)
-
-
-def labelled_points(points: Points, centres: DataFrame | Staged) -> Points:
-    """The points with ``cluster_no``, in one group per clustering."""
-    return points.with_frame(assign(points.frame, points.keys, centres), "n_clusters")
+    labelled = map_groups(points.frame, centres, points.keys, nearest, _LABELS, points.attributes)
+    return points.with_frame(labelled, "n_clusters")
 
 
 def with_all_clusters(centres: Staged, keys: Sequence[str]) -> Staged:

@@ -14,8 +14,8 @@ from caseload.clustering.geometry import closest, squared_distance, squared_dist
 from caseload.clustering.group_map import map_groups, reduce_groups
 from caseload.clustering.points import Points
 from caseload.clustering.summaries import Cells
+from caseload.operators.expressions import aggregate
 from caseload.operators.joins import lookup_join
-from caseload.operators.profile import aggregate
 from caseload.operators.reshape import union_all
 from caseload.operators.staging import Staged, checkpoint, stage
 
@@ -40,7 +40,8 @@ def mean_shift(points: Points, quantile: float = 0.5) -> Modes:
     The bandwidth is the mean distance within which a row finds that ``quantile`` of its group. A group for
     which this is 0 has no scale to work at and is left out.
     """
-    keys, cells = points.keys, stage(Cells.around_landmarks(points).summary())
+    keys = points.keys
+    cells = stage(Cells.around_landmarks(points).summary())
     positions = reduce_groups(cells.frame, keys, "point_id", lambda group: _starts(group, quantile), _POSITION)
     peaks = _shifted_to_rest(points, cells, positions)
     modes = stage(reduce_groups(peaks, keys, "support", _separate, f"mode int, {_POSITION}"))
@@ -91,7 +92,8 @@ def _starts(cells: Arrays, quantile: float) -> Result:
 def _shifted_to_rest(points: Points, cells: Staged, positions: DataFrame) -> DataFrame:
     """Shift the positions on all points, one Spark pass per step; ``support`` is the weight within reach."""
     figures = {"support": "sum(support)", "mean": vector_aggregate("sum({}) / sum(support)", "total", points.n_dims)}
-    at_rest, finished = f"sqrt({squared_distance('mean', 'centre')}) < {_AT_REST} * bandwidth AS at_rest", []
+    at_rest = f"sqrt({squared_distance('mean', 'centre')}) < {_AT_REST} * bandwidth AS at_rest"
+    finished = []
     for step in range(1, _MAX_SHIFTS + 1):
         pulls = map_groups(points.frame, positions, points.keys, _pulls, _PULL)
         means = aggregate(pulls.where("support > 0"), [*points.keys, "bandwidth", "centre"], figures)

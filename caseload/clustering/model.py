@@ -7,9 +7,14 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseload.clustering.kmeans import KMeans, assign
-from caseload.clustering.pca import Projection, fit_components
+from caseload.clustering.arrays import Arrays, Result
+from caseload.clustering.geometry import closest
+from caseload.clustering.group_map import map_groups
+from caseload.clustering.kmeans import KMeans
+from caseload.clustering.pca import Projection, fit_components, project
 from caseload.clustering.points import CATEGORY, Population
+from caseload.operators.columns import other_columns
+from caseload.operators.joins import lookup_join
 from caseload.operators.scaling import min_max_scale
 from caseload.operators.staging import Staged, checkpoint, stage
 from caseload.sources.datasets import DatasetStore
@@ -40,7 +45,15 @@ class ClusterModel:
 
     def predict(self, population: Population) -> DataFrame:
         """Each row's scores as ``point``, and its ``cluster_no``."""
-        return assign(self.projection.scores(population.rows, "features"), [CATEGORY], self.centres)
+
+        def place(rows: Arrays, model: Arrays) -> Result:
+            points = project(rows["features"], model)
+            return {"point": points, "cluster_no": model["cluster_no"][closest(points, model["centre"])]}
+
+        # With both steps in one table, the rows cross into Python once.
+        steps = lookup_join(self.centres.frame, self.projection.table, [CATEGORY])
+        carry = other_columns(population.rows, [CATEGORY, "features"])
+        return map_groups(population.rows, steps, [CATEGORY], place, "point array<double>, cluster_no int", carry)
 
     def centres_in_original_units(self, features: Sequence[str]) -> DataFrame:
         """Per cluster and ``feature``: ``centre_value``, and ``centre_scaled`` from 0 to 1 across the centres."""

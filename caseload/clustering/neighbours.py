@@ -17,7 +17,8 @@ def nearest_neighbours(rows: DataFrame, n_dims: int, count: int = N_NEIGHBOURS,
     Ties go to the smaller id. So of the rows at one place only the first ``count + 1`` can be anyone's
     neighbour, and they all share one list of candidates: the search runs once per place, however crowded.
     """
-    place, rows = [CATEGORY, "point"], spread(checkpoint(rows), "row_id")
+    place = [CATEGORY, "point"]
+    rows = spread(checkpoint(rows), "row_id")
     # The hash adds nothing to the key, but sorting by a number first is much faster than by an array.
     nth = F.row_number().over(Window.partitionBy(F.xxhash64("point"), *place).orderBy("row_id"))
     eligible = checkpoint(rows.withColumn("nth", nth).where(F.col("nth") <= count + 1))

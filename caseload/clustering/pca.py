@@ -47,7 +47,7 @@ class Projection:
 
     def scores(self, df: DataFrame, vector: str) -> DataFrame:
         """Replace a column of feature vectors by ``point``, their scores. Unfitted categories are left out."""
-        return self._mapped(df, vector, _forward, "point")
+        return self._mapped(df, vector, project, "point")
 
     def features(self, df: DataFrame, vector: str) -> DataFrame:
         """Replace a column of scores by ``features``, the place they stand for in the features' own units."""
@@ -126,11 +126,21 @@ def most_components() -> Column:
     return F.array_max(_steep_components())
 
 
+def project(features: np.ndarray, model: Arrays) -> np.ndarray:
+    """Inside a task: the scores of feature vectors under a category's row of ``Projection.table``."""
+    mean, span, axes, units = _steps(model)
+    loadings = axes.T * np.outer(_reciprocal(span), _reciprocal(units))
+    # A matrix product may round a row differently by its place in the batch; equal rows must score alike.
+    return sum(np.outer(column, loading) for column, loading in zip((features - mean).T, loadings))
+
+
 def _steep_components() -> Column:
     return F.transform("eigenvalues", lambda value, i: F.when(value - F.get("eigenvalues", i + 1) > STEEP_DROP, i + 1))
 
 
-def _pooled(weights: np.ndarray, means: np.ndarray, least: np.ndarray, greatest: np.ndarray, scatter: object) -> Result:
+def _pooled(
+    weights: np.ndarray, means: np.ndarray, least: np.ndarray, greatest: np.ndarray, scatter: np.ndarray | float
+) -> Result:
     """The moments of a union of parts, as one row. Sums of squares stay centred, so offsets cost no digits."""
     mean = weights @ means / weights.sum()
     between = (means - mean).T * weights @ (means - mean)
@@ -171,7 +181,8 @@ def _decomposed(partials: Arrays) -> Result:
     scale = _reciprocal(moments["greatest"][0] - moments["least"][0])
     covariance = moments["scatter"][0] * np.outer(scale, scale) / max(moments["n_rows"][0] - 1, 1)
     rising, vectors = np.linalg.eigh(covariance)
-    eigenvalues, axes = np.where(rising < _NO_VARIANCE, 0.0, rising)[::-1], vectors.T[::-1]
+    eigenvalues = np.where(rising < _NO_VARIANCE, 0.0, rising)[::-1]
+    axes = vectors.T[::-1]
 
     # An axis has no sign of its own, so its first largest loading is made positive.
     sizes = np.abs(axes)
@@ -192,13 +203,6 @@ def _steps(model: Arrays) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     return model["mean"][0], model["greatest"][0] - model["least"][0], model["axes"][0][kept], units
 
 
-def _forward(features: np.ndarray, model: Arrays) -> np.ndarray:
-    mean, span, axes, units = _steps(model)
-    loadings = axes.T * np.outer(_reciprocal(span), _reciprocal(units))
-    # A matrix product may round a row differently by its place in the batch; equal rows must score alike.
-    return sum(np.outer(column, loading) for column, loading in zip((features - mean).T, loadings))
-
-
 def _backward(scores: np.ndarray, model: Arrays) -> np.ndarray:
     mean, span, axes, units = _steps(model)
     return np.where(span > 0, (scores * units) @ axes * span + mean, model["least"][0])

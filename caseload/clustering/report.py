@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from caseload.functions import sql
 from caseload.functions.basics import all_filled
+from caseload.operators.expressions import aggregate
 from caseload.operators.ordered import Scan, scan_groups
-from caseload.operators.profile import aggregate
 from caseload.operators.quantiles import QUARTILES, quantiles
 from caseload.operators.reshape import pivot
 from caseload.operators.staging import stage

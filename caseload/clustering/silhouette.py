@@ -21,9 +21,9 @@ from caseload.clustering.geometry import NOISE, squared_distances, squared_lengt
 from caseload.clustering.group_map import map_groups
 from caseload.clustering.points import Points
 from caseload.clustering.summaries import STRATUM_SIZE, Cells
+from caseload.operators.expressions import aggregate
 from caseload.operators.joins import lookup_join
 from caseload.operators.ordered import Scan, scan_groups
-from caseload.operators.profile import aggregate
 from caseload.operators.staging import Staged, stage
 
 SLAB_ROWS = 100_000
@@ -76,7 +76,8 @@ def _euclidean_means(labelled: Points, n_cells: int) -> DataFrame:
 
 def _cosine_means(labelled: Points) -> DataFrame:
     def distance_sum(points: np.ndarray, totals: Arrays, cluster: np.ndarray) -> tuple[int, np.ndarray]:
-        size, lengths = totals["weight"][cluster[0]], np.linalg.norm(points, axis=1)
+        size = totals["weight"][cluster[0]]
+        lengths = np.linalg.norm(points, axis=1)
         cosines = points @ totals["total"][cluster[0]] / np.where(lengths > 0, lengths, 1)
         # A point without direction is equally far from all others, and sums of 0 give it its silhouette of 0.
         return size, np.where(lengths > 0, np.maximum(size - cosines, 0), 0)
@@ -94,7 +95,8 @@ def _city_block_means(labelled: Points) -> DataFrame:
             rows = cluster[counts["axis"][cluster] == axis]
             rows = rows[counts["value"][rows].argsort()]
             values, weights = counts["value"][rows], counts["weight"][rows]
-            weight, moment = np.r_[0, weights.cumsum()], np.r_[0, (weights * values).cumsum()]
+            weight = np.r_[0, weights.cumsum()]
+            moment = np.r_[0, (weights * values).cumsum()]
             below = np.searchsorted(values, places)
             sums += places * (2 * weight[below] - weight[-1]) - (2 * moment[below] - moment[-1])
         return counts["weight"][cluster].sum() // points.shape[1], sums
@@ -140,7 +142,9 @@ def _mean_distances(labelled: Points, summaries: Staged, distance_sum: _Distance
     """Per point the mean distance to its ``own`` cluster and to the nearest ``other``, which is infinite if none."""
 
     def means(rows: Arrays, model: Arrays) -> Result:
-        own, other, own_size = np.zeros(len(rows)), np.full(len(rows), np.inf), np.zeros(len(rows), np.int64)
+        own = np.zeros(len(rows))
+        other = np.full(len(rows), np.inf)
+        own_size = np.zeros(len(rows), np.int64)
         for cluster in runs_of(model["cluster_no"]):
             size, sums = distance_sum(rows["point"], model, cluster)
             inside = rows["cluster_no"] == model["cluster_no"][cluster[0]]

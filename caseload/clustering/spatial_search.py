@@ -18,8 +18,7 @@ from caseload.clustering.geometry import squared_distances, vector_aggregate
 from caseload.clustering.group_map import SOURCE_ROW, cogroup_in_slices, map_groups, reduce_groups
 from caseload.clustering.points import Points
 from caseload.clustering.summaries import STRATUM_SIZE, weighted_sample
-from caseload.operators.columns import with_expressions
-from caseload.operators.profile import aggregate
+from caseload.operators.expressions import aggregate, with_expressions
 from caseload.operators.staging import Staged, checkpoint, stage
 
 REGION_SIZE = 512
@@ -106,7 +105,9 @@ def _descend(df: DataFrame) -> DataFrame:
 def _choose_cuts(sample: Arrays, region_size: int) -> Result:
     """Cut the heaviest child at the mean of its widest axis, until all are light or there are enough."""
     points, weights = sample["point"], sample["weight"]
-    members, loads, cuts = [np.arange(len(sample))], [weights.sum()], [(0, 0, 0, np.inf)]
+    members = [np.arange(len(sample))]
+    loads = [weights.sum()]
+    cuts = [(0, 0, 0, np.inf)]
     while len(members) < _MAX_CHILDREN and max(loads) > region_size:
         old = int(np.argmax(loads))
         inside = points[members[old]]
@@ -162,7 +163,8 @@ def _nearest_in_region(queries: Arrays, targets: Arrays, count: int, exact: bool
     limit = np.minimum(queries["radius"], _kth_distance(squares, count)) + _SLACK
     query, target = np.nonzero(squares <= limit[:, None] ** 2)
     distance = np.linalg.norm(queries["point"][query] - targets["point"][target], axis=1)
-    rounded, ids = distance.round(_DECIMALS) if exact else distance, targets["point_id"][target]
+    rounded = distance.round(_DECIMALS) if exact else distance
+    ids = targets["point_id"][target]
     ranked = np.lexsort((ids, rounded, query))
     # One row per query, whose lists are padded with the last entry beyond ``size``.
     answered, first, size = np.unique(query, return_index=True, return_counts=True)

@@ -13,9 +13,8 @@ from caseload.clustering.arrays import Arrays, Result
 from caseload.clustering.geometry import any_closest, squared_length, vector_aggregate
 from caseload.clustering.group_map import map_groups, reduce_groups
 from caseload.clustering.points import Points
-from caseload.operators.columns import with_expressions
+from caseload.operators.expressions import aggregate, with_expressions
 from caseload.operators.joins import lookup_join
-from caseload.operators.profile import aggregate
 
 # Up to 1000 rows per window, Spark picks the leading rows of each partition before the shuffle.
 STRATUM_SIZE = 999
@@ -23,14 +22,15 @@ SEED = 42
 
 
 def weighted_sample(points: Points, size: int, seed: int = SEED) -> DataFrame:
-    """About ``size`` points per group and never more than that rounded up, with weights that stand for the rest.
+    """At most ``size`` points per group, with weights that stand for the rest.
 
     This is priority sampling (Duffield, Lund and Thorup, 2007). Heavy points are always drawn, a small
     group is returned whole, and the draw depends on the ids alone, so a task that is run again repeats it.
     """
     n_strata = math.ceil(size / STRATUM_SIZE)
-    per_stratum = math.ceil(size / n_strata)
-    draw, stratum = f"xxhash64({seed}, point_id)", f"PARTITION BY {', '.join(points.keys)}, stratum"
+    per_stratum = size // n_strata
+    draw = f"xxhash64({seed}, point_id)"
+    stratum = f"PARTITION BY {', '.join(points.keys)}, stratum"
     uniform = f"((shiftrightunsigned({draw}, 11) + 1) / pow(2, 53))"
     first_left_out = f"max(IF(place > {per_stratum}, priority, NULL)) OVER ({stratum})"
     identity = [*points.keys, "point_id", "point"]
@@ -67,7 +67,8 @@ class Cells:
 
     def summary(self) -> DataFrame:
         """Per cell: ``weight``, mean ``point``, ``spread`` (mean squared distance to it) and least ``point_id``."""
-        n_dims, mean = self.members.n_dims, "sum(weight * {}) / sum(weight)"
+        n_dims = self.members.n_dims
+        mean = "sum(weight * {}) / sum(weight)"
         length = squared_length("point", n_dims)
         figures = {
             "weight": "sum(weight)",

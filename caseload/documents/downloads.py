@@ -60,7 +60,8 @@ def sort_documents(files: DataFrame, mappings: Mappings) -> SortedDocuments:
     """Split the files of the mapped entities into documents, and sort these into accepted and rejected."""
     with _last_repeated_member_wins(files):
         checked = checkpoint(_checked(files, mappings))
-    origin, n_failures = ("entity", "doc_id", "file_id", "doc_position"), F.array_size("failing_fields")
+    origin = ("entity", "doc_id", "file_id", "doc_position")
+    n_failures = F.array_size("failing_fields")
     return SortedDocuments(
         checked.where(n_failures == 0).select(*origin, "document"),
         checked.where(n_failures > 0).select(*origin, "failing_fields", F.to_json("document").alias("document")),
@@ -80,7 +81,9 @@ def _last_repeated_member_wins(files: DataFrame) -> Iterator[None]:
 
 def _parsed(files: DataFrame, entities: Iterable[str]) -> DataFrame:
     """One row per file, with its ``documents`` if it is loadable and its ``file_content`` if it is unreadable."""
-    content, pair, status = F.col("file_content"), F.col("_pair"), F.col("status")
+    content = F.col("file_content")
+    pair = F.col("_pair")
+    status = F.col("status")
     entity = F.when(F.col("file_name").rlike(r"\A[^/]*\.json\z"), F.regexp_replace("file_name", r"\.json\z", ""))
     is_known = entity.isin(list(entities))
 

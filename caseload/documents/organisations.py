@@ -90,7 +90,8 @@ def merge_download(rows: DataFrame, store: DatasetStore) -> DataFrame:
     one is complete.
     """
     documents, rejected = check_and_reshape(rows)
-    stored, load = organisation_table(store).read(), last_per_key(documents, KEY, ARRIVAL_ORDER)
+    stored = organisation_table(store).read()
+    load = last_per_key(documents, KEY, ARRIVAL_ORDER)
     return _commit(upsert(stored, load, KEY), rejected, store).join(upsert_outcomes(stored, load, KEY), KEY)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseload.functions import sql
-from caseload.operators.profile import aggregate
+from caseload.operators.expressions import aggregate
 from caseload.operators.staging import small_frame
 
 _PERFECT = 1 - 1e-9
@@ -32,8 +32,11 @@ class _PairMoments(NamedTuple):
         present = np.isfinite(values)
         # Sums are taken around each column's median, where squaring loses no digits to a large offset.
         origin = np.array([np.median(x[ok]) if ok.any() else 0.0 for x, ok in zip(values.T, present.T)])
-        shifted, ones = np.where(present, values - origin, 0.0), present.astype(float)
-        n, sums, raw_squares = ones.T @ ones, shifted.T @ ones, (shifted**2).T @ ones
+        shifted = np.where(present, values - origin, 0.0)
+        ones = present.astype(float)
+        n = ones.T @ ones
+        sums = shifted.T @ ones
+        raw_squares = (shifted**2).T @ ones
         offset = sums / np.maximum(n, 1)
         squares = raw_squares - sums * offset
         squares[squares <= _ROUNDING_NOISE * raw_squares] = 0.0
@@ -68,7 +71,8 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         return f"IF({co_moment(x, x)} > sum(n * pow({_ROUNDING_NOISE} * mean_{x}, 2)), sqrt({co_moment(x, x)}), NULL)"
 
     figures = {"n_rows": "sum(n)", "r": f"{co_moment('a', 'b')} / {deviation('a')} / {deviation('b')}"}
-    pairs, names = aggregate(partials.selectExpr("*", *steps), ["a", "b"], figures), sql.texts(columns)
+    pairs = aggregate(partials.selectExpr("*", *steps), ["a", "b"], figures)
+    names = sql.texts(columns)
     return pairs.selectExpr(f"{names}[a] AS column_a", f"{names}[b] AS column_b", "n_rows", "r")
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from caseload.functions import sql
 from caseload.functions.basics import named
 from caseload.functions.text import sanitize
-from caseload.operators.columns import number_columns, require_distinct_names, with_expressions
+from caseload.operators.columns import number_columns, require_distinct_names
+from caseload.operators.expressions import with_expressions
 from caseload.operators.joins import lookup_join
 from caseload.operators.ordered import number_rows
 from caseload.operators.reshape import MAX_GENERATED_COLUMNS, stack

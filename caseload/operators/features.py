@@ -15,15 +15,9 @@ from caseload.functions.basics import any_of, holds, named
 from caseload.functions.numbers import logarithm
 from caseload.functions.sql import quoted
 from caseload.operators.cleaning import sanitize_texts
-from caseload.operators.columns import (
-    drop_columns,
-    keep_columns,
-    number_columns,
-    rename_column,
-    require_distinct_names,
-    with_expressions,
-)
+from caseload.operators.columns import drop_columns, keep_columns, number_columns, rename_column, require_distinct_names
 from caseload.operators.correlation import correlations
+from caseload.operators.expressions import with_expressions
 from caseload.operators.filters import drop_constant_flags
 
 _LOGARITHM_BASES = {"log": math.e, "log2": 2, "log10": 10}

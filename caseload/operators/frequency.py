@@ -10,9 +10,10 @@ from caseload.functions.basics import all_filled, named
 from caseload.functions.numbers import quotient_half_even
 from caseload.functions.text import sanitize
 from caseload.operators.cleaning import sanitize_texts
+from caseload.operators.expressions import aggregate
 from caseload.operators.joins import attach_group_figures
 from caseload.operators.ordered import Scan, number_rows, scan_groups
-from caseload.operators.profile import aggregate, without_nan
+from caseload.operators.profile import without_nan
 from caseload.operators.reshape import stack, union_all
 from caseload.operators.staging import small_frame, stage
 
@@ -31,7 +32,8 @@ def blank_incomplete_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def most_frequent(df: DataFrame, column: str, limit: int | None = None) -> DataFrame:
     """A column's values by falling count, ties by value, with their ``place``; all, or the first ``limit``."""
-    counts, order = group_sizes(df, [column]), [-F.col("n_rows"), named(column)]
+    counts = group_sizes(df, [column])
+    order = [-F.col("n_rows"), named(column)]
     listed = counts if limit is None else counts.orderBy(*order).limit(limit)
     return number_rows(stage(listed), [], order, "place").select("place", named(column), "n_rows")
 

@@ -95,7 +95,8 @@ def side_by_side(left: DataFrame, right: DataFrame, on: Sequence[str], presence:
     shared = sorted(set(left.columns) & set(right.columns) - set(on))
     if shared:
         raise ValueError(f"Columns on both sides: {shared}")
-    marked_left, marked_right = left.withColumn("_left", F.lit(True)), right.withColumn("_right", F.lit(True))
+    marked_left = left.withColumn("_left", F.lit(True))
+    marked_right = right.withColumn("_right", F.lit(True))
     side = F.when(F.col("_left").isNull(), "right").when(F.col("_right").isNull(), "left").otherwise("both")
     values = [name for name in left.columns + right.columns if name not in on]
     return marked_left.join(marked_right, list(on), "full").select(

@@ -54,6 +54,7 @@ def model_input(
 
     The indicators come from the whole table, so the vector's layout doesn't depend on what is removed.
     """
-    features, removal = feature_vector(df, numbers, categorical), remove_values(df, target, unwanted_targets)
+    features = feature_vector(df, numbers, categorical)
+    removal = remove_values(df, target, unwanted_targets)
     matrix = removal.kept.select(named(id_column), named(target).alias("y"), features.values.alias("features"))
     return ModelInput(matrix, features.names, completeness(df), removal.report())

@@ -9,6 +9,7 @@ from caseload.functions import sql
 from caseload.functions.basics import all_filled, named
 from caseload.functions.numbers import NUMBER_PATTERN, finite, nan_to_null
 from caseload.operators.columns import date_columns, float_columns, number_columns, text_columns
+from caseload.operators.expressions import aggregate
 from caseload.operators.reshape import stack, union_all
 
 # 2**14 registers give a standard error of 0.8%.
@@ -20,12 +21,6 @@ def without_nan(df: DataFrame) -> DataFrame:
     return df.withColumns({name: nan_to_null(named(name)) for name in float_columns(df)})
 
 
-def aggregate(df: DataFrame, by: Sequence[str], figures: Mapping[str, str]) -> DataFrame:
-    """Named SQL aggregates per group, or in one row without keys."""
-    keys = [sql.quoted(name) for name in by]
-    return df.groupBy(*keys).agg(F.expr(f"{sql.record(figures)} AS _figures")).selectExpr(*keys, "_figures.*")
-
-
 def completeness(df: DataFrame) -> DataFrame:
     """Per column: missing (null or NaN) and filled counts, whether a number is negative, and a rank by gaps."""
     negative = {name: f"bool_or({sql.quoted(name)} < 0) IS TRUE" for name in number_columns(df)}
@@ -77,7 +72,8 @@ def columns_holding(df: DataFrame, values: Sequence[str | float]) -> DataFrame:
         searched = F.coalesce(*as_sought, F.lit(None).cast("string")).alias("searched")
         return stack(df, [], columns, keep_nulls=True).select("column_name", searched).dropna()
 
-    texts, numbers = [v for v in values if isinstance(v, str)], [v for v in values if not isinstance(v, str)]
+    texts = [v for v in values if isinstance(v, str)]
+    numbers = [v for v in values if not isinstance(v, str)]
     found = union_all([matches(text_columns(df), texts), matches(number_columns(df), numbers)])
     return aggregate(found, ["column_name", "searched"], {"n_rows": "count(1)"})
 

@@ -36,7 +36,9 @@ def quantiles(df: DataFrame, column: str, shares: Mapping[str, float], by: Seque
 
 def quantiles_of_counts(counts: Staged, shares: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
     """``quantiles`` for callers that already hold the ``value_counts``."""
-    n_equal, n_values, value = F.col("n_equal"), F.col("_n_values"), F.col("value")
+    n_equal = F.col("n_equal")
+    n_values = F.col("_n_values")
+    value = F.col("value")
     ranked = scan_groups(counts, Scan(by, ["value"], running={"_through": n_equal}, totals={"_n_values": n_equal}))
 
     def value_at(place: Column) -> Column:

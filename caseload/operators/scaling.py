@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from caseload.functions import sql
 from caseload.functions.basics import holds, named
 from caseload.functions.numbers import nan_to_null
-from caseload.operators.columns import columns_by_prefixes, keep_columns, with_expressions
+from caseload.operators.columns import columns_by_prefixes, keep_columns
+from caseload.operators.expressions import aggregate, with_expressions
 from caseload.operators.joins import lookup_join
-from caseload.operators.profile import aggregate
 from caseload.operators.quantiles import quantiles
 from caseload.operators.reshape import stack
 
@@ -68,7 +68,9 @@ def impute_codes(df: DataFrame, codes: Mapping[str, Sequence[float]]) -> DataFra
 
 def _scaled(df: DataFrame, columns: Sequence[str], end_sql: Callable[[str], str]) -> DataFrame:
     def scaled(name: str) -> str:
-        x, least, greatest = sql.quoted(name), end_sql(f"{name}_least"), end_sql(f"{name}_greatest")
+        x = sql.quoted(name)
+        least = end_sql(f"{name}_least")
+        greatest = end_sql(f"{name}_greatest")
         return f"IF({greatest} > {least}, try_divide({x} - {least}, {greatest} - {least}), IF({x} IS NULL, NULL, 0D))"
 
     return with_expressions(df, {name: scaled(name) for name in columns})

@@ -55,7 +55,8 @@ def organisation_names_sanitize(spark: SparkSession, data_dir: str) -> DataFrame
 
 def keyword_subfields(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values of the exact-match fields, leaving out whole those that are too long to match on."""
-    texts, lists = ("access_fr", "access_nl", "lang_status"), ("keywords_fr", "keywords_nl")
+    texts = ("access_fr", "access_nl", "lang_status")
+    lists = ("keywords_fr", "keywords_nl")
     organisations = read_table(spark, data_dir, "organisations").select(
         F.col("doc_seq").alias("row_id"), *[F.array(name).alias(name) for name in texts]
     )
@@ -76,7 +77,8 @@ def keyword_subfields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phone_lists_explode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pair up French and Dutch phone numbers; rows that can't be paired are saved as ``uneven_phone_lists``."""
-    repeated, lists = ("org_id", "name_official_fr"), ("tel_fr", "tel_nl")
+    repeated = ("org_id", "name_official_fr")
+    lists = ("tel_fr", "tel_nl")
     phones = unfold_lists(read_table(spark, data_dir, "organisations").select("doc_seq", *repeated, *lists), lists)
     DatasetStore.at(spark, out_dir).save("uneven_phone_lists", phones.uneven)
     return phones.rows.select("doc_seq", "element_no", *repeated, *lists)

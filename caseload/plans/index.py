@@ -7,8 +7,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from caseload.plans.directory import loading, publishing
-from caseload.plans.profiles import clusters, components, similarity, studies
-from caseload.plans.profiles import features as profile_features
+from caseload.plans.profiles import clusters, components, features as profile_features, similarity, studies
 from caseload.plans.registry import activity, charts, cleaning, features, layout, profiling, storage
 
 Job = Callable[..., DataFrame]

@@ -37,11 +37,12 @@ def cluster_study(spark: SparkSession, data_dir: str, out_dir: str | None = None
     The section ``study`` gets the ``scree``, the ``silhouettes`` of all counts tried, the ``model``, the
     ``labelled_patients`` and the ``report``, which has a column per cluster.
     """
-    profiles, store = read_profiles(spark, data_dir), DatasetStore.at(spark, out_dir).section("study")
+    profiles = read_profiles(spark, data_dir)
+    store = DatasetStore.at(spark, out_dir).section("study")
     found = study(patients(profiles, "program_type"))
     found.model.save(store.section("model"))
 
-    placed = found.model.predict(patients(profiles, "program_type", keep=profiles.columns)).drop("n_clusters")
+    placed = found.model.predict(patients(profiles, "program_type", keep=profiles.columns))
     outcome = ("n_comps", "n_clusters", "cluster_no")
     labelled = lookup_join(placed, found.choices, [CATEGORY]).select(*profiles.columns, *outcome)
     saved = store.save_all({"scree": found.scree, "silhouettes": found.scores, "labelled_patients": labelled})

@@ -50,7 +50,9 @@ def yearly_trend_formatted(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = group_sizes(read_table(spark, data_dir, "treatments"), ["center_id", "yr_treatment"])
     # After counting, even the busiest centre has just one row per year.
     years = Window.partitionBy("center_id").orderBy(F.col("yr_treatment").cast("bigint"))
-    now, first, last = F.col("n_rows"), F.col("first_year"), F.col("last_year")
+    now = F.col("n_rows")
+    first = F.col("first_year")
+    last = F.col("last_year")
     return sizes.withColumns(
         {"first_year": F.first(now).over(years), "last_year": F.max(now).over(years.rangeBetween(-1, -1))}
     ).select(
@@ -113,7 +115,8 @@ def patients_year_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registry_cohort_datasets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the anonymous forms and the first visits overall, per year, centre and service; list their rows."""
-    treatments, store = read_table(spark, data_dir, "treatments"), DatasetStore.at(spark, out_dir)
+    treatments = read_table(spark, data_dir, "treatments")
+    store = DatasetStore.at(spark, out_dir)
     first_visits = first_per_each_key(_dated_visits(treatments), "treatment_id", FIRST_VISIT_DATASETS, VISIT_ORDER)
     cohorts = {"no_id": treatments.where(F.col("patient_id").isNull()), **first_visits}
     members = append_tables(store.save_all(cohorts), "dataset_name")

@@ -77,7 +77,8 @@ def product_codes_translate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coded_text_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the service code into kind, centre and unit, and read typed-in numbers, with null for junk."""
-    code, children = F.col("program_code"), to_number(F.col("num_children"))
+    code = F.col("program_code")
+    children = to_number(F.col("num_children"))
     return read_table(spark, data_dir, "treatments").select(
         "treatment_id",
         left(code, 2).alias("program_kind"),

@@ -1,5 +1,6 @@
 WITH answers AS (
-    SELECT treatment_id, if(isnan(num_age_first_use), NULL, num_age_first_use) AS age, ord_education::DOUBLE AS education,
+    SELECT treatment_id, if(isnan(num_age_first_use), NULL, num_age_first_use) AS age,
+        ord_education::DOUBLE AS education,
         if(isfinite(age) AND age NOT IN (-1, 99), age, NULL) AS known_age, nullif(education, -1) AS known_education
     FROM treatments
 )
