@@ -65,7 +65,8 @@ def _stripped(documents: DataFrame, name: str) -> Column:
 
 
 def _location(lat: Column, lon: Column) -> Column:
-    return F.struct(lat.alias("lat"), lon.alias("lon"))
+    """Null without any coordinate. Named fields leave no doubt about which number is which."""
+    return F.when(lat.isNotNull() | lon.isNotNull(), F.struct(lat.alias("lat"), lon.alias("lon")))
 
 
 def _short_ids(objects: Column) -> Column:

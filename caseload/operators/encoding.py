@@ -2,7 +2,6 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,63 +9,47 @@ from pyspark.sql import functions as F
 from caseload.functions import sql
 from caseload.functions.basics import named
 from caseload.functions.text import sanitize
-from caseload.operators.columns import number_columns, require_distinct_names
+from caseload.operators.columns import keep_columns, number_columns, require_distinct_names
 from caseload.operators.expressions import with_expressions
 from caseload.operators.joins import lookup_join
 from caseload.operators.ordered import number_rows
 from caseload.operators.reshape import MAX_GENERATED_COLUMNS, stack
-from caseload.operators.staging import collect_at_most, stage
+from caseload.operators.staging import Staged, collect_at_most, stage
 
 _MISSING = "nan"
 
 
-class Category(NamedTuple):
-    """A value that a column takes, as text, and the sanitized name of its indicator."""
-
-    column: str
-    value: str | None
-    indicator: str
-
-
-def find_categories(df: DataFrame, columns: Sequence[str], prefix: str = "", with_null: bool = False) -> list[Category]:
-    """The distinct values of the columns in one scan, in column order and then in code-point order.
+def find_categories(df: DataFrame, columns: Sequence[str]) -> list[tuple[str, str]]:
+    """Each column with each of its non-null values as text, in column order and then in code-point order.
 
     They become columns or vector slots, so their number is limited; ``label_encode`` has no such limit.
     """
-    if not columns:
-        return []
-    texts = df.select(*[named(name).cast("string").alias(name) for name in columns])
-    indicator = sanitize(F.concat_ws("_", F.lit(prefix), "column_name", F.coalesce("col_value", F.lit(_MISSING))))
-    values = stack(texts, [], columns, keep_nulls=with_null).distinct().withColumn("indicator", indicator)
-    found = [Category(*row) for row in collect_at_most(values, MAX_GENERATED_COLUMNS, "categories to encode")]
-    return sorted(found, key=lambda c: (columns.index(c.column), c.value is None, c.value))
-
-
-def indicator_sql(categories: Sequence[Category]) -> str:
-    """SQL that gives 1 where a row has one of the categories, else 0."""
-    tests, spellings = [], defaultdict(list)
-    for column, value, _ in categories:
-        if value is None:
-            tests.append(f"{sql.quoted(column)} IS NULL")
-        else:
-            spellings[column].append(sql.text(value))
-    tests += [f"string({sql.quoted(column)}) IN ({', '.join(values)})" for column, values in spellings.items()]
-    return f"IF({' OR '.join(tests)}, 1, 0)"
+    return _in_order(_spellings(df, columns, with_null=False), columns)
 
 
 def one_hot(df: DataFrame, columns: Sequence[str], prefix: str = "DUM", with_null: bool = False) -> DataFrame:
     """Add a 0/1 column per value, named ``PREFIX_COLUMN_VALUE`` in sanitized form.
 
-    Spellings that sanitize alike share a column. Null sets no indicator unless ``with_null`` gives it its
-    own. A numeric column is already fit for a model and is only copied under the prefix.
+    Spellings that sanitize alike, of which there may be any number, share a column. Null sets no indicator
+    unless ``with_null`` gives it its own. A numeric column is fit for a model and is only copied.
     """
     numbers = [name for name in columns if name in number_columns(df)]
-    spellings = defaultdict(list)
-    for category in find_categories(df, [name for name in columns if name not in numbers], prefix, with_null):
-        spellings[category.indicator].append(category)
-    copies = {f"{prefix}_{name}".lstrip("_").upper(): sql.quoted(name) for name in numbers}
-    require_distinct_names([*df.columns, *copies, *spellings])
-    return with_expressions(df, copies | {name: indicator_sql(categories) for name, categories in spellings.items()})
+    texts = [name for name in columns if name not in numbers]
+    indicator = sanitize(F.concat_ws("_", F.lit(prefix), "column_name", "col_value"))
+    spellings = stage(_spellings(df, texts, with_null).withColumn("indicator", indicator))
+
+    tests = defaultdict(list)
+    for column, name in _in_order(spellings.frame.select("column_name", "indicator").distinct(), texts):
+        tests[name].append(f"_indicator_{texts.index(column)} = {sql.text(name)}")
+    added = {f"{prefix}_{name}".lstrip("_").upper(): sql.quoted(name) for name in numbers}
+    require_distinct_names([*df.columns, *added, *tests])
+    added |= {name: f"IF({' OR '.join(alternatives)}, 1, 0)" for name, alternatives in tests.items()}
+
+    # Looking a spelling's indicator up is cheaper than sanitizing every cell.
+    rows = df
+    for i, column in enumerate(texts):
+        rows = _with_indicator_name(rows, column, spellings, with_null, into=f"_indicator_{i}")
+    return keep_columns(with_expressions(rows, added), [*df.columns, *added])
 
 
 def active_flags(columns: Sequence[str]) -> Column:
@@ -79,3 +62,23 @@ def label_encode(df: DataFrame, column: str, into: str) -> DataFrame:
     values = stage(df.select(named(column)).where(named(column).isNotNull()).distinct())
     codes = number_rows(values, [], [column], into).withColumn(into, named(into) - 1)
     return lookup_join(df, codes, [column])
+
+
+def _as_text(column: str, with_null: bool) -> str:
+    return f"coalesce(string({sql.quoted(column)}), {sql.text(_MISSING if with_null else None)})"
+
+
+def _spellings(df: DataFrame, columns: Sequence[str], with_null: bool) -> DataFrame:
+    return stack(with_expressions(df, {name: _as_text(name, with_null) for name in columns}), [], columns).distinct()
+
+
+def _in_order(pairs: DataFrame, columns: Sequence[str]) -> list[tuple[str, str]]:
+    found = collect_at_most(pairs, MAX_GENERATED_COLUMNS, "categories to encode")
+    return sorted(found, key=lambda pair: (columns.index(pair[0]), pair[1]))
+
+
+def _with_indicator_name(rows: DataFrame, column: str, spellings: Staged, with_null: bool, into: str) -> DataFrame:
+    of_column = spellings.narrowed(
+        lambda df: df.where(F.col("column_name") == column).selectExpr("col_value AS _text", f"indicator AS {into}")
+    )
+    return lookup_join(with_expressions(rows, {"_text": _as_text(column, with_null)}), of_column, ["_text"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from caseload.functions import sql
 from caseload.functions.basics import named
-from caseload.operators.encoding import find_categories, indicator_sql
+from caseload.operators.encoding import find_categories
 from caseload.operators.filters import remove_values
 from caseload.operators.profile import completeness
 from caseload.operators.staging import small_frame
@@ -36,9 +36,10 @@ def feature_vector(df: DataFrame, numbers: Mapping[str, Column], categorical: Se
     The layout is fixed by ``df``, so the expression gives equal slots on any part of it, or on later rows.
     """
     categories = find_categories(df, categorical)
-    indicators = F.expr(sql.array([indicator_sql([category]) for category in categories], "double"))
+    tests = [f"string({sql.quoted(column)}) <=> {sql.text(value)}" for column, value in categories]
+    indicators = F.expr(sql.array(tests, "double"))
     values = F.concat(F.array(*[number.cast("double") for number in numbers.values()]), indicators)
-    names = enumerate([*numbers, *(f"{column}={value}" for column, value, _ in categories)], 1)
+    names = enumerate([*numbers, *(f"{column}={value}" for column, value in categories)], 1)
     return FeatureVector(values, small_frame(df.sparkSession, names, "feature_no int, feature string"))
 
 

@@ -13,6 +13,7 @@ from caseload.operators.columns import columns_by_prefixes, other_columns
 from caseload.operators.encoding import active_flags, label_encode, one_hot
 from caseload.operators.features import add_logarithms, add_powers, merge_flags, merge_inverse_pair
 from caseload.operators.model_input import model_input
+from caseload.operators.staging import spread
 from caseload.sources.datasets import DatasetStore
 from caseload.sources.tables import read_table
 
@@ -56,7 +57,7 @@ def power_log_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_encode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save ``treatments_one_hot`` with indicators of sex, nationality and referral; list those set per form."""
     treatments = read_table(spark, data_dir, "treatments")
-    encoded = one_hot(treatments, ["cat_sex", "cat_nationality", "cat_referral"])
+    encoded = one_hot(spread(treatments, "treatment_id"), ["cat_sex", "cat_nationality", "cat_referral"])
     wide = DatasetStore.at(spark, out_dir).save("treatments_one_hot", encoded)
     indicators = other_columns(wide, treatments.columns)
     return wide.select(

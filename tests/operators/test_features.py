@@ -6,6 +6,7 @@ import pytest
 
 from caseload.operators import encoding, features, filters, scaling
 from caseload.operators.binning import Bins, add_bins
+from caseload.operators.model_input import model_input
 from tests.support.rows import assert_rows, table
 
 
@@ -50,6 +51,17 @@ def test_spellings_share_an_indicator(spark):
     assert_rows(encoded, [(1, 1, 0, 0), (2, 1, 0, 0), (3, 0, 1, 0), (4, 0, 0, 1)])
 
 
+def test_any_number_of_spellings_may_share_an_indicator(spark, either_size):
+    encoded = encoding.one_hot(spark.range(12_000).selectExpr("concat(id % 2, ' (', id, ')') AS c"), ["c"])
+    assert_rows(encoded.groupBy("DUM_C_0", "DUM_C_1").count(), [(1, 0, 6000), (0, 1, 6000)])
+
+
+def test_tables_without_categories_need_no_indicators(spark):
+    df = table(spark, "id int, y int, n int", (1, 0, 5))
+    assert encoding.one_hot(df, ["n"]).columns == ["id", "y", "n", "DUM_N"]
+    assert_rows(model_input(df, "id", "y", {"n": df.n}).model_matrix, [(1, 0, [5.0])])
+
+
 def test_too_many_indicators_are_refused(spark):
     with pytest.raises(ValueError, match="More than"):
         encoding.one_hot(spark.range(10_001).selectExpr("string(id) AS c"), ["c"])

@@ -102,8 +102,9 @@ def versions(spark, odd_tables):
 
 def test_typed_rows_are_reshaped_like_documents(spark, odd_tables, versions):
     given = {row.doc_seq: row for row in versions.collect()}
-    documents = organisation_documents_reshape(spark, odd_tables).collect()
-    assert len(given) / 2 < len(documents) < len(given)
+    reshaped = organisation_documents_reshape(spark, odd_tables)
+    documents = reshaped.collect()
+    assert len(given) / 2 < len(documents) == reshaped.toArrow().num_rows < len(given)
     for document in documents:
         row = given[document.doc_seq]
         assert document.lastUpdate == short_date(row.last_update)
@@ -111,7 +112,8 @@ def test_typed_rows_are_reshaped_like_documents(spark, odd_tables, versions):
         assert document.otherWebsiteNl == (row.website_unofficial_nl or []) + (row.website_info_nl or [])
         assert (document.address is None) == (row.address is None)
         if row.address:
-            assert document.address.location == (row.address.lat, row.address.lon)
+            place = (row.address.lat, row.address.lon)
+            assert document.address.location == (None if place == (None, None) else place)
             assert document.address.number == row.address.house_number and "x" not in document.address.asDict()
 
 
