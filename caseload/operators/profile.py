@@ -11,6 +11,7 @@ from caseload.functions.numbers import NUMBER_PATTERN, finite, nan_to_null
 from caseload.operators.columns import date_columns, float_columns, number_columns, text_columns
 from caseload.operators.expressions import aggregate
 from caseload.operators.reshape import stack, union_all
+from caseload.operators.staging import small_frame
 
 # 2**14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -91,8 +92,14 @@ def approximate_distinct_counts(df: DataFrame, period: str, overall: str = "all"
     hashes = {name: f"xxhash64({sql.quoted(name)})" for name in df.columns}
     hashed = df.selectExpr(f"string({sql.quoted(period)}) AS _period", *sql.aliased(hashes))
     periods = f"explode(array_compact(array(_period, {sql.text(overall)}))) AS period"
-    return aggregate(
+    # These keep the overall row of each column even if the table is empty.
+    blanks = [(name, overall, 0) for name in df.columns]
+    sketches = [
         _per_column(hashed, figures, ["_period"]).selectExpr("*", periods),
+        small_frame(df.sparkSession, blanks, "column_name string, period string, n_rows long"),
+    ]
+    return aggregate(
+        union_all(sketches),
         ["column_name", "period"],
         {"n_rows": "sum(n_rows)", "n_distinct": "hll_sketch_estimate(hll_union_agg(sketch))"},
     )

@@ -62,3 +62,10 @@ def test_null_is_one_category_and_an_empty_table_has_none(spark):
     df = table(spark, "a string, b string", ("", None), (None, None))
     assert_rows(frequency.distinct_counts(df, df.columns), [("a", 2), ("b", 1)])
     assert_rows(frequency.distinct_counts(df.limit(0), df.columns), [("a", 0), ("b", 0)])
+
+
+def test_rows_without_a_period_count_only_overall(spark):
+    df = table(spark, "year int, t string", (1, ""), (1, None), (None, "x"))
+    estimates = [("year", "1", 2, 1), ("t", "1", 2, 2), ("year", "all", 3, 2), ("t", "all", 3, 3)]
+    assert_rows(profile.approximate_distinct_counts(df, "year"), estimates)
+    assert_rows(profile.approximate_distinct_counts(df.limit(0), "year"), [("year", "all", 0, 0), ("t", "all", 0, 0)])
