@@ -14,7 +14,7 @@ from caseload.documents.typed_columns import typed_columns
 from caseload.functions import sql
 from caseload.functions.text import keyword, keywords, strip
 from caseload.operators.keyed import last_per_key
-from caseload.operators.staging import checkpoint_by
+from caseload.operators.staging import checkpoint_table
 from caseload.sources.datasets import DatasetStore
 from caseload.sources.landing import read_landing_folders
 
@@ -49,7 +49,7 @@ def rebuild_entities(
     paths = sorted({path for of_entity in types.values() for path in of_entity})
     holds_list = {path: f"{json.as_list(json.field('document', path))} IS NOT NULL" for path in paths}
     current = last_per_key(documents.accepted, ["entity", "doc_id"], ["file_id", "doc_position"])
-    current = checkpoint_by(current.withColumn("list_fields", F.expr(sql.names_where(holds_list))), "entity")
+    current = checkpoint_table(current.withColumn("list_fields", F.expr(sql.names_where(holds_list))), "entity")
 
     # A mapping doesn't say which fields are lists, so a column is one if some document has a list there.
     for entity, path in current.select("entity", F.explode("list_fields")).distinct().collect():

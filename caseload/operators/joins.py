@@ -5,30 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseload.functions.basics import all_filled, named
+from caseload.functions.basics import named
 from caseload.operators.columns import keep_columns
-from caseload.operators.staging import Staged, checkpoint, stage
-
-_BUSY_KEYS = 1000
+from caseload.operators.staging import Staged, stage
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame | Staged, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table that has one row per key; ``how`` is left, inner, left_semi or left_anti.
 
-    The lookup is measured and, if small, broadcast. Otherwise only the entries of the thousand busiest
-    keys are: their rows and those without a key are joined where they lie, and no key that is left for
-    the shuffle holds more than a thousandth of the rows.
+    The lookup is measured and, if small, broadcast. Otherwise both sides are shuffled once, and adaptive
+    execution splits the partitions of busy keys. Either way the rows are read once.
     """
-    lookup, keys = stage(lookup), list(on)
-    if lookup.is_small:
-        joined = rows.join(F.broadcast(lookup.frame), keys, how)
-    else:
-        busy = F.broadcast(_busiest_keys(rows, keys))
-        marked = rows.join(busy, keys, "left")
-        stays = F.col("_key_rows").isNotNull() | ~all_filled(keys)
-        in_place = marked.where(stays).join(F.broadcast(lookup.frame.join(busy, keys, "left_semi")), keys, how)
-        shuffled = marked.where(~stays).join(lookup.frame.hint("merge"), keys, how)
-        joined = in_place.unionByName(shuffled).drop("_key_rows")
+    lookup = stage(lookup)
+    joined = rows.join(lookup.frame.hint("broadcast" if lookup.is_small else "merge"), list(on), how)
     return keep_columns(joined, rows.columns + joined.columns)
 
 
@@ -102,8 +91,3 @@ def side_by_side(left: DataFrame, right: DataFrame, on: Sequence[str], presence:
     return marked_left.join(marked_right, list(on), "full").select(
         *map(named, on), side.alias(presence), *map(named, values)
     )
-
-
-def _busiest_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    counts = rows.where(all_filled(keys)).groupBy(*map(named, keys)).agg(F.count("*").alias("_key_rows"))
-    return checkpoint(counts.orderBy(F.desc("_key_rows")).limit(_BUSY_KEYS))

@@ -1,6 +1,7 @@
 """Intermediate results: storing them safely, measuring them, and moving small ones in and out of Spark."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Any, Self
@@ -12,7 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from caseload.functions.sql import aliased, quoted
-from caseload.session import BROADCAST_BYTES, new_run_folder, shared_folder, size_limit, task_count
+from caseload.session import BROADCAST_BYTES, hadoop_path, new_run_folder, shared_folder, size_limit, task_count
 
 _SLOT_BYTES = 8
 
@@ -49,11 +50,20 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def checkpoint_by(df: DataFrame, column: str) -> DataFrame:
-    """Like ``checkpoint``, with a folder per value of a column, so that a filter on it reads only that part."""
+def checkpoint_table(df: DataFrame, *by: str) -> DataFrame:
+    """Like ``checkpoint``, as Parquet: a reader gets only the columns, and the values of ``by``, that it asks for."""
+    return _written(df, new_run_folder(df.sparkSession), by)
+
+
+@contextmanager
+def scratch_table(df: DataFrame, **write_options: int | str) -> Iterator[DataFrame]:
+    """Keep a table in a new folder below the shared one, and free that space after the block."""
     folder = new_run_folder(df.sparkSession)
-    df.write.partitionBy(column).parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    try:
+        yield _written(df, folder, (), **write_options)
+    finally:
+        file_system, path = hadoop_path(df.sparkSession, folder)
+        file_system.delete(path, True)
 
 
 def stage(table: DataFrame | Staged, **aggregates: str) -> Staged:
@@ -92,6 +102,11 @@ def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def _written(df: DataFrame, folder: str, by: Sequence[str], **write_options: int | str) -> DataFrame:
+    df.write.options(**write_options).partitionBy(*by).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def _bytes_sql(value: str, data_type: T.DataType) -> str:
     """SQL for about the number of bytes that a value takes in a row."""
     if isinstance(data_type, T.StringType | T.BinaryType):

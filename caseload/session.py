@@ -1,6 +1,6 @@
 """The Spark session, its shared folder and the settings that the library reads from it."""
 
-import tempfile
+import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.caseload.broadcastBytes"
 SLICE_ROWS = "spark.caseload.sliceRows"
+RESULTS_DIR = "spark.caseload.resultsDir"
+LOCAL_HOME = "CASELOAD_LOCAL_HOME"
 _LIMITS = {BROADCAST_BYTES: 32 * 2**20, SLICE_ROWS: 20_000}
 
 _SESSION_DEFAULTS = {
@@ -18,6 +20,7 @@ _SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -47,16 +50,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
-
-    Only a session that runs on one machine may fall back to a temporary folder.
-    """
+    """The folder for intermediate results that all executors can reach, as named by ``spark.checkpoint.dir``."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="caseload-")
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir() or f"{_home(spark)}/checkpoints"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -64,7 +60,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_run_folder(spark: SparkSession) -> str:
     """A path below the shared folder that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/caseload-{uuid.uuid4().hex}"
+    return _unused_path(shared_folder(spark))
+
+
+def new_results_folder(spark: SparkSession) -> str:
+    """A path for the lasting datasets of a job that was told no folder, apart from the intermediate results."""
+    return _unused_path(spark.conf.get(RESULTS_DIR, None) or f"{_home(spark)}/results")
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system and path objects, for which PySpark has no wrapper."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 @contextmanager
@@ -87,3 +94,15 @@ def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(in_this_job_group(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def _home(spark: SparkSession) -> str:
+    """The parent of folders that no setting names: in the warehouse, or on one machine where ``LOCAL_HOME`` says."""
+    on_one_machine = spark.sparkContext.master.partition("[")[0] == "local"
+    if on_one_machine and LOCAL_HOME in os.environ:
+        return os.environ[LOCAL_HOME]
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/caseload-files"
+
+
+def _unused_path(parent: str) -> str:
+    return f"{parent.rstrip('/')}/caseload-{uuid.uuid4().hex}"

@@ -16,7 +16,7 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from caseload.session import new_run_folder, run_together
+from caseload.session import hadoop_path, new_results_folder, run_together
 
 _VERSION = re.compile(r"(?P<number>\d{8,})-(?P<kind>full|part)(?:-(?P<tag>\w+))?")
 
@@ -107,14 +107,14 @@ class Dataset:
         return f"{self.path}/{name}"
 
     def _versions(self) -> list[_Version]:
-        file_system, folder = _hadoop_path(self.spark, self.path)
+        file_system, folder = hadoop_path(self.spark, self.path)
         entries = file_system.listStatus(folder) if file_system.exists(folder) else []
         matches = filter(None, (_VERSION.fullmatch(entry.getPath().getName()) for entry in entries))
         found = [_Version(int(m["number"]), m["kind"] == "full", m["tag"], f"{self.path}/{m[0]}") for m in matches]
         return sorted(found, key=lambda version: version.number)
 
     def _is_complete(self, version: _Version) -> bool:
-        file_system, marker = _hadoop_path(self.spark, f"{version.path}/_SUCCESS")
+        file_system, marker = hadoop_path(self.spark, f"{version.path}/_SUCCESS")
         return file_system.exists(marker)
 
 
@@ -127,8 +127,8 @@ class DatasetStore:
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None = None) -> Self:
-        """The store in ``root``, or an empty one below the cluster's shared folder."""
-        return cls(spark, str(root).rstrip("/") if root else new_run_folder(spark))
+        """The store in ``root``, or an empty one below the session's folder for results."""
+        return cls(spark, str(root).rstrip("/") if root else new_results_folder(spark))
 
     def dataset(self, name: str) -> Dataset:
         """The dataset of that name, which need not exist yet."""
@@ -156,9 +156,3 @@ class DatasetStore:
         if not name.strip("."):
             raise ValueError(f"Not a dataset name: {name!r}")
         return f"{self.root}/{quote(name, safe='')}"
-
-
-def _hadoop_path(spark: SparkSession, path: str) -> tuple:
-    """Hadoop's file system and path objects, for which PySpark has no wrapper."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from caseload.session import BROADCAST_BYTES, SLICE_ROWS, build_session, session_setting
+from caseload.session import BROADCAST_BYTES, RESULTS_DIR, SLICE_ROWS, build_session, session_setting
 from caseload.sources.datasets import DatasetStore
 from tests.support.odd_tables import write_odd_tables
 
@@ -17,8 +17,14 @@ def spark(tmp_path_factory):
 
     A task may fail once and is then run again.
     """
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        RESULTS_DIR: str(tmp_path_factory.mktemp("results")),
+    }
     with contextlib.chdir(tmp_path_factory.mktemp("spark")):
-        session = build_session("local[4,2]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+        session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
