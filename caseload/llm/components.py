@@ -1,0 +1,77 @@
+"""Connected components of a table of links, without bringing the links together in one place."""
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from caseload.operators.joins import lookup_join
+from caseload.operators.staging import Staged, stage
+
+_LINKS_PER_TASK = 2**19
+
+
+def connected_components(links: DataFrame, links_per_task: int = _LINKS_PER_TASK) -> Staged:
+    """From two columns of longs, every ``node`` with the least node of its component, ``root``, if that is another.
+
+    Two steps alternate. Each task turns the links that it holds into stars. Then every node takes its least
+    neighbour as its parent and all links move up to the parents (Liu and Tarjan, 2019), which halves long
+    paths. Both keep the components and never add links. The rounds end when no link moves.
+    """
+    links = stage(_oriented(links.toDF("one", "other")))
+    while True:
+        gathered = links.frame.coalesce(max(1, math.ceil(links.n_rows / links_per_task)))
+        stars = stage(gathered.mapInArrow(lambda batches: _as_stars(batches, links_per_task), links.frame.schema))
+        links = stage(_moved_to_parents(stars), n_moved="count_if(moved)").narrowed(lambda frame: frame.drop("moved"))
+        if not links.observed["n_moved"]:
+            return links
+
+
+def unite(labels: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Join classes along links. A label is the least member of its class, before and after."""
+    labels = labels.copy()
+    while (apart := labels[one] != labels[other]).any():
+        one, other = labels[one[apart]], labels[other[apart]]
+        np.minimum.at(labels, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(shorter := labels[labels], labels):
+            labels = shorter
+    return labels
+
+
+def _oriented(links: DataFrame, *more: str) -> DataFrame:
+    return links.where("one != other").selectExpr("greatest(one, other) AS node", "least(one, other) AS root", *more)
+
+
+def _as_stars(batches: Iterator[pa.RecordBatch], at_once: int) -> Iterator[pa.RecordBatch]:
+    held, n_held = [], 0
+    for batch in batches:
+        held.append(np.stack([column.to_numpy() for column in batch.columns]))
+        n_held += batch.num_rows
+        if n_held >= at_once:
+            yield _stars(np.hstack(held))
+            held, n_held = [], 0
+    if held:
+        yield _stars(np.hstack(held))
+
+
+def _stars(links: np.ndarray) -> pa.RecordBatch:
+    nodes, ends = np.unique(links, return_inverse=True)
+    roots = nodes[unite(np.arange(len(nodes)), *ends.reshape(links.shape))]
+    return pa.record_batch({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
+
+
+def _moved_to_parents(links: Staged) -> DataFrame:
+    def parents(*names: str) -> Staged:
+        return links.narrowed(lambda frame: frame.groupBy("node").agg(F.min("root")).toDF(*names))
+
+    both = lookup_join(links.frame, parents("node", "node_parent"), ["node"])
+    both = lookup_join(both, parents("root", "root_parent"), ["root"])
+    moved = both.selectExpr(
+        "IF(root = node_parent, node, node_parent) AS one",
+        "coalesce(root_parent, root) AS other",
+        "root != node_parent OR root_parent IS NOT NULL AS moved",
+    )
+    return _oriented(moved, "moved").groupBy("node", "root").agg(F.bool_or("moved").alias("moved"))
