@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from caseload.llm.components import connected_components
 from caseload.llm.gray_index import GrayForest
 from caseload.llm.tasks import id_and_text, text_function, whole_row, with_row_ids
-from caseload.llm.words import Words, run_bounds, xxh64
+from caseload.llm.words import Words, run_bounds
+from caseload.llm.xxh64 import xxh64
 from caseload.operators.joins import lookup_join
 from caseload.operators.staging import Staged, checkpoint, stage
 

@@ -2,13 +2,13 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
+
+from caseload.llm.xxh64 import eight_bytes_at, xxh64
 
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = ord(" ")
@@ -18,7 +18,6 @@ PIECE_BYTES = 2**18
 NOT_BLANK = np.array([not bytes([byte]).isspace() for byte in range(256)])
 ALPHANUMERIC = np.array([byte >= 128 or bytes([byte]).isalnum() for byte in range(256)])
 
-_XXH64_SEED = 42
 _SHORT_WORD = 16
 _LOW_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 
@@ -70,9 +69,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        padded = np.append(self.data, np.zeros(_SHORT_WORD, np.uint8))
-        eight_at = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
-        lengths = self.ends - self.starts
+        eight_at, lengths = eight_bytes_at(self.data), self.ends - self.starts
         head = eight_at[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]
         tail = eight_at[self.starts + 8] & _LOW_BYTES[np.clip(lengths - 8, 0, 8)]
         hashes = mix(mix(mix(head) + lengths.view(np.uint64)) ^ tail)
@@ -109,12 +106,6 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed ^ mixed >> np.uint64(31)
 
 
-def xxh64(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """XXH64 of byte ranges, with the seed of Spark's ``xxhash64``."""
-    parts = map(data.tobytes().__getitem__, map(slice, memoryview(starts), memoryview(ends)))
-    return np.fromiter(map(xxhash.xxh64_intdigest, parts, repeat(_XXH64_SEED)), np.uint64, len(starts))
-
-
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive parts starts, and where the last one ends."""
     return np.append(0, np.cumsum(lengths, dtype=np.int64))

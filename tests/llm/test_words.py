@@ -2,16 +2,25 @@
 
 import re
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from caseload.llm.words import WORD, Words, owners, pieces
+from caseload.llm.xxh64 import xxh64
 from tests.llm.corpus import words_of
 
 _TEXTS = st.lists(st.none() | st.text("aB \t\n\x0b\x00é😀\u00a0", max_size=40), max_size=6)
 
 
+def test_hashes_of_every_length_are_those_of_the_library():
+    data, lengths = np.random.default_rng(1).integers(256, size=200, dtype=np.uint8), np.arange(70)
+    expected = [xxhash.xxh64_intdigest(data[length : 2 * length].tobytes(), 42) for length in lengths]
+    assert xxh64(data, lengths, 2 * lengths).tolist() == expected
+
+
 @given(_TEXTS)
 @settings(deadline=None, database=None)
 def test_words_hashes_and_offsets(texts):
