@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from caseload.functions.basics import all_filled, named
 from caseload.operators.columns import keep_columns
-from caseload.operators.joins import lookup_join
+from caseload.operators.joins import attach_group_figures, lookup_join
 from caseload.operators.staging import Staged, checkpoint, stage
 from caseload.session import SLICE_ROWS, run_together, shuffle_partitions, size_limit
 
@@ -59,8 +59,7 @@ def nulls_last(name: str) -> list[Column]:
 def scan_groups(table: DataFrame | Staged, *scans: Scan) -> DataFrame:
     """Add the figures of one or more scans. The table is read several times, so stage it if it is costly."""
     df, n_rows = (table.frame, table.n_rows) if isinstance(table, Staged) else (table, table.count())
-    slicings = run_together(df.sparkSession, [partial(_plan_slices, df, n_rows, scan) for scan in scans])
-    for scan, slicing in zip(scans, slicings):
+    for scan, slicing in zip(scans, _plan_slices(df, n_rows, scans)):
         df = _with_figures(df, scan, slicing)
     return df
 
@@ -92,22 +91,29 @@ def rank_rows(table: DataFrame | Staged, value: str, rising: str, falling: str)
     return lookup_join(df, ranks, [value])
 
 
-def _plan_slices(df: DataFrame, n_rows: int, scan: Scan) -> _Slicing | None:
-    """None if every group fits one slice.
+def _plan_slices(df: DataFrame, n_rows: int, scans: Sequence[Scan]) -> list[_Slicing | None]:
+    """From one sample, the slicing for each scan; None where every group fits one slice.
 
-    Slices grow with the table, so both tables of the result have at most about ``_MAX_SLICES`` entries.
+    Slices grow with the table, so both tables of a slicing have at most about ``_MAX_SLICES`` entries.
     """
     spark = df.sparkSession
     n_slices = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), _MAX_SLICES)
     slice_rows = max(size_limit(spark, SLICE_ROWS), n_rows // n_slices)
     if n_rows <= slice_rows:
-        return None
+        return [None] * len(scans)
 
     samples_per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
+    places = [F.struct(_as_one(scan.by).alias("_keys"), _as_one(scan.order_by).alias("_place")) for scan in scans]
+    sample = df.sample(samples_per_slice / slice_rows, _SAMPLE_SEED).select(places)
+    sample = sample.toDF(*[f"scan_{number}" for number in range(len(scans))])
+    sample = checkpoint(sample) if len(scans) > 1 else sample
+    samples = [sample.select(f"{name}.*") for name in sample.columns]
+    return run_together(spark, [partial(_slicing, df, *pair, samples_per_slice) for pair in zip(scans, samples)])
+
+
+def _slicing(df: DataFrame, scan: Scan, sample: DataFrame, samples_per_slice: int) -> _Slicing | None:
     cuts = stage(
-        df.sample(samples_per_slice / slice_rows, _SAMPLE_SEED)
-        .select(_as_one(scan.by).alias("_keys"), _as_one(scan.order_by).alias("_place"))
-        .selectExpr("*", "row_number() OVER (PARTITION BY _keys ORDER BY _place) AS _nth")
+        sample.selectExpr("*", "row_number() OVER (PARTITION BY _keys ORDER BY _place) AS _nth")
         .where(f"_nth % {samples_per_slice} = 0")
         .groupBy("_keys")
         .agg(F.expr("sort_array(collect_list(_place)) AS _cuts"))
@@ -119,7 +125,10 @@ def _plan_slices(df: DataFrame, n_rows: int, scan: Scan) -> _Slicing | None:
 
 def _sliced(df: DataFrame, scan: Scan, cuts: Staged) -> DataFrame:
     """Add the number of a row's ``_large_group``, null in an ordinary group, and of its ``_slice`` there."""
-    sliced = df.join(F.broadcast(cuts.frame), _as_one(scan.by) == F.col("_keys"), "left")
+    if scan.by:
+        sliced = df.join(F.broadcast(cuts.frame), _as_one(scan.by) == F.col("_keys"), "left")
+    else:
+        sliced = attach_group_figures(df, cuts, [])
     sliced = sliced.withColumns({"_place": _as_one(scan.order_by), "_slice": F.lit(0)})
     # A binary search for the number of cuts before the row, one halving per step.
     for bit in reversed(range(cuts.observed["most"].bit_length())):

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from caseload.operators import joins, keyed, sets
 from caseload.operators.staging import collect_at_most, stage
+from caseload.session import session_setting
 from tests.support.rows import assert_rows, plan_of, table
 
 
@@ -15,6 +16,18 @@ def test_lookup_gives_the_rows_of_a_plain_join(spark, how, either_size):
     assert_rows(joins.lookup_join(rows, lookup, ["k"], how), rows.join(lookup, "k", how).collect())
 
 
+def test_a_large_lookup_reads_the_rows_once_and_splits_a_busy_key(spark, as_if_large):
+    rows = spark.range(60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, id, 2) AS k", "id")
+    joined = joins.lookup_join(rows, spark.range(9000).selectExpr("id AS k", "id AS label"), ["k"])
+    with (
+        session_setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "32k"),
+        session_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k"),
+    ):
+        assert len(joined.collect()) == 60_000
+    final_plan = plan_of(joined).partition("Initial Plan")[0]
+    assert final_plan.count("Range (") == 1 and "skew=true" in final_plan
+
+
 def test_size_is_measured_in_bytes_not_rows(spark):
     long_texts = spark.range(40).select(F.struct(F.array(F.repeat(F.lit("x"), 2**20))).alias("nested"))
     assert not stage(long_texts).is_small and stage(spark.range(40_000)).is_small
