@@ -1,7 +1,8 @@
 """Turning texts into token ids with a ready-made tokenizer."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -12,10 +13,14 @@ from tokenizers import Tokenizer
 
 from caseload.llm.tasks import PerWorker
 from caseload.llm.words import offsets_of, pieces
+from caseload.llm.xxh64 import xxh64
 
 _IDS = pa.list_(pa.uint32())
 _REMEMBERED_BYTES = 2**26
-_ENCODED_AT_ONCE = 2**15
+_SLOT_BITS = 24
+_ENCODED_AT_ONCE = 2**16
+_LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
+_CLOSING_MARKS = ".,;:!?)#$%&*"
 
 
 @dataclass(frozen=True)
@@ -43,7 +48,10 @@ class Encoder:
         self._tokenizer, self._end_id, self._by_word = Tokenizer.from_str(definition), end_id, by_word
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], _IDS)
+        # A word's hash leads to a slot with its place in the memory. Place 0 is that of the empty word.
+        self._words, self._word_ids = pa.array([""]), pa.array([[]], _IDS)
+        self._slots = np.zeros(2**_SLOT_BITS, np.int32)
+        self._word_encoder = _WordEncoder(self._tokenizer)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has. Null counts as empty."""
@@ -52,22 +60,69 @@ class Encoder:
             words = pc.ascii_split_whitespace(texts)
             parts, bounds = self._remembered(words.flatten()), offsets_of(words.value_lengths().to_numpy())
         else:
-            parts, bounds = self._encoded(texts), np.arange(len(texts) + 1)
+            parts, bounds = _encoded(texts, self._word_encoder.whole), np.arange(len(texts) + 1)
         offsets = parts.offsets.to_numpy()[bounds]
         return np.insert(parts.flatten().to_numpy(), offsets[1:], self._end_id), np.diff(offsets) + 1
 
-    def _encoded(self, texts: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], _IDS)]
-        for piece in pieces(texts, _ENCODED_AT_ONCE):
-            encodings = self._tokenizer.encode_batch_fast(texts[piece].to_pylist(), add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
-        return pa.concat_arrays(parts)
-
     def _remembered(self, words: pa.Array) -> pa.ListArray:
         """When the memory is full its older half stays, since frequent words turn up early."""
-        is_full = self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES
-        n_known = len(self._words) // 2 if is_full else len(self._words)
-        coded = pa.concat_arrays([self._words[:n_known], words]).dictionary_encode()
-        word_ids = pa.concat_arrays([self._word_ids[:n_known], self._encoded(coded.dictionary[n_known:])])
-        self._words, self._word_ids = coded.dictionary, word_ids
-        return word_ids.take(coded.indices[n_known:])
+        if self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
+            n_kept = len(self._words) // 2 + 1
+            self._words, self._word_ids = self._words[:n_kept], self._word_ids[:n_kept]
+            self._slots[self._slots >= n_kept] = 0
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary
+        bounds = offsets_of(pc.binary_length(distinct).to_numpy())
+        slots = xxh64(np.frombuffer(distinct.buffers()[2] or b"", np.uint8), bounds[:-1], bounds[1:]) >> 64 - _SLOT_BITS
+        places = self._slots[slots]
+        new = np.flatnonzero(pc.not_equal(self._words.take(places), distinct))
+        is_free = places[new] == 0
+        places[new] = len(self._words) + np.arange(len(new))
+        unknown = distinct.take(new)
+        word_ids = pa.concat_arrays([self._word_ids, _encoded(unknown, self._word_encoder.word)])
+        self._words, self._word_ids = pa.concat_arrays([self._words, unknown]), word_ids
+        self._slots[slots[new[is_free]]] = places[new[is_free]]
+        return word_ids.take(places).take(coded.indices)
+
+
+class _WordEncoder:
+    """Hands plain words straight to the tokenizer's model, since normalising and splitting cost most of a call.
+
+    A plain word is a run of Latin letters, perhaps with closing marks after it. Which letters stay in one piece,
+    how they are spelt there and which marks end it is found out by asking the tokenizer.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._tokenize = tokenizer, tokenizer.model.tokenize
+        specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self._spelling = {}
+        for letter in [] if any(map(str.isalpha, specials)) else _LATIN_LETTERS:
+            spelt = "".join(self._pieces(letter))
+            if self._pieces(f"a{letter}a") == [f"a{spelt}a"]:
+                self._spelling[ord(letter)] = spelt
+        self._letters = frozenset(map(chr, self._spelling))
+        marks = (mark for mark in _CLOSING_MARKS if mark not in "".join(specials))
+        self._marks = "".join(mark for mark in marks if self._pieces(f"a{mark}") == ["a", *self._pieces(mark)])
+        self._of_marks = lru_cache(self.whole)
+
+    def whole(self, text: str) -> list[int]:
+        """The ids of any text."""
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def word(self, word: str) -> list[int]:
+        """The ids of a text without white space."""
+        letters = word.rstrip(self._marks)
+        if not letters or not self._letters.issuperset(letters):
+            return self.whole(word)
+        tokens = self._tokenize(letters.translate(self._spelling))
+        return [token.id for token in tokens] + self._of_marks(word[len(letters) :])
+
+    def _pieces(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer is not None else text
+        return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter is not None else [text]
+
+
+def _encoded(texts: pa.Array, encode: Callable[[str], list[int]]) -> pa.ListArray:
+    parts = (map(encode, texts[piece].to_numpy(zero_copy_only=False)) for piece in pieces(texts, _ENCODED_AT_ONCE))
+    return pa.concat_arrays([pa.array([], _IDS), *(pa.array(part, _IDS) for part in parts)])

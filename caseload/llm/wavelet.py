@@ -82,7 +82,8 @@ class WaveletMatrix:
             bits = values & (1 << shift) != 0
             planes.append(BitPlane.of(bits))
             parts = [slice(at, at + _AT_ONCE) for at in range(0, len(values) + 1, _AT_ONCE)]
-            values = np.concatenate([values[part].compress(side[part]) for side in (~bits, bits) for part in parts])
+            chosen = ((values[part], side[part].nonzero()[0]) for side in (~bits, bits) for part in parts)
+            values = np.concatenate([held.take(places, mode="wrap") for held, places in chosen]) if shift else values
         return cls(len(values), tuple(planes))
 
     def values(self) -> np.ndarray:

@@ -18,6 +18,7 @@ from tests.llm.corpus import documents, odd_rows, prose
 from tests.support.rows import assert_rows
 
 _PIECES = ["a", "Σ", "İ", "'s", "'", "7", "!", " ", "\n", "\x1f", "\u00a0", "\u0301", "😀", "<|endoftext|>"]
+_PIECES += ["É", "ß", "ǅ", "ª", ".", ",", "$$"]
 
 
 def tokenizer_file(name="word_bpe_49k.json"):
