@@ -27,13 +27,15 @@ class Cleanup:
     """The changes to one entity's documents, with dotted paths for fields within an object.
 
     ``derived`` has the stored fields that are computed, ``renamed`` goes from downloaded to stored name,
-    and ``padded`` texts are stripped.
+    and ``padded`` texts are stripped. A mapping doesn't say which fields are ``lists``, so they are named here,
+    as downloaded.
     """
 
     derived: Mapping[str, Derivation] = field(default_factory=dict)
     renamed: Mapping[str, str] = field(default_factory=dict)
     padded: tuple[str, ...] = ()
     dropped: tuple[str, ...] = ()
+    lists: tuple[str, ...] = ()
 
     @property
     def inputs(self) -> dict[str, str]:
@@ -124,6 +126,8 @@ _ORGANISATION_DROPPED = (
     "websiteUnofficialNl",
 )
 
+_ORGANISATION_LISTS = ("email", "nameAlternative", "nameFormer", "websiteOfficial", "websiteBelgianOfficialJournal")
+
 _CLEANUPS = {
     ORGANISATIONS: Cleanup(
         derived={
@@ -137,8 +141,9 @@ _CLEANUPS = {
         },
         renamed=_ORGANISATION_RENAMED,
         dropped=_ORGANISATION_DROPPED,
+        lists=tuple(name + language for name in _ORGANISATION_LISTS for language in ("Fr", "Nl")),
     ),
     "accreditations": Cleanup(dropped=("agreementPower",)),
-    "categories": Cleanup(dropped=("organisationsCount",)),
+    "categories": Cleanup(dropped=("organisationsCount",), lists=("keywordsFr", "keywordsNl", "urlsFr", "urlsNl")),
     "languages": Cleanup(padded=("nameFr", "nameNl")),
 }

@@ -1,26 +1,38 @@
 """From downloaded files to checked documents.
 
-All functions take a table of ``file_id``, ``file_name`` and ``file_content``. Each file is parsed once, in
-the JVM, and the outcome is checkpointed, so that the outputs that branch off it don't parse it again.
+All functions take a table of ``file_id``, ``file_name`` and ``file_content``. One pass checks a file and cuts it
+into its elements. These are spread over the cluster and parsed one by one, so the size of a file doesn't
+matter, and an element beyond the limits of Spark's parser costs only itself.
 """
 
+from array import array
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from threading import Lock
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from caseload.documents.json_arrays import element_bounds
 from caseload.documents.mappings import Mappings
 from caseload.documents.validation import with_failing_fields
-from caseload.functions.basics import holds
-from caseload.operators.staging import checkpoint
+from caseload.operators.staging import checkpoint, checkpoint_table
 from caseload.session import session_setting
 
+# Stands in the failing fields of an object that is too large or too deep to be held, or has an overlong number.
+BEYOND_LIMITS = "(beyond the parser's limits)"
+
 _UNREADABLE = ("malformed", "not_array")
 _FILE_FACTS = ("file_id", "file_name", "entity", "status", "file_content")
 _PARSER_SETTING = Lock()
+_BATCH_BYTES = 2**23
+_VERDICT = pa.struct({"status": pa.string(), "n_documents": pa.int64()})
+_ELEMENT = pa.schema(
+    dict(file_id=pa.int64(), entity=pa.string(), status=pa.string(), doc_position=pa.int32(), raw=pa.binary())
+)
 
 
 class Audit(NamedTuple):
@@ -44,28 +56,49 @@ def audit_files(files: DataFrame, entities: Iterable[str]) -> Audit:
     ``ignored``: not a ``.json`` file directly in its folder. ``unmapped``: named after no known entity.
     ``malformed``: not exactly one JSON value. ``not_array``: another value than an array. Else ``ok``.
     """
-    with _last_repeated_member_wins(files):
-        audited = checkpoint(_parsed(files, entities).drop("documents"))
-    return Audit(audited.drop("file_name", "file_content"), _unreadable(audited))
+    content, is_known = F.col("file_content"), _entity().isin(list(entities))
+    judge = F.arrow_udf(_verdicts, "struct<status: string, n_documents: bigint>")
+    status = F.when(_entity().isNull(), "ignored").when(~is_known, "unmapped").otherwise(F.col("verdict.status"))
+    audited = files.withColumn("verdict", judge(F.when(is_known, content.cast("binary")))).select(
+        "file_id",
+        "file_name",
+        _entity().alias("entity"),
+        status.alias("status"),
+        "verdict.n_documents",
+        F.octet_length(content).cast("bigint").alias("size_bytes"),
+        F.when(status.isin(*_UNREADABLE), content).alias("file_content"),
+    )
+    audited = checkpoint(audited)
+    unreadable = audited.where(F.col("status").isin(*_UNREADABLE)).select(*_FILE_FACTS)
+    return Audit(audited.drop("file_name", "file_content"), unreadable)
 
 
 def mapping_rejects(files: DataFrame, mappings: Mappings) -> DataFrame:
     """One row per document and ``field_path`` at which it fails its entity's mapping."""
     with _last_repeated_member_wins(files):
-        failure = F.explode("failing_fields").alias("field_path")
-        return checkpoint(_checked(files, mappings).select("file_id", "doc_position", failure, "entity"))
+        failure = F.explode_outer("failing_fields").alias("field_path")
+        rejects = _checked(files, mappings).select("file_id", "doc_position", failure, "entity")
+        return checkpoint(rejects.where("field_path IS NOT NULL"))
 
 
 def sort_documents(files: DataFrame, mappings: Mappings) -> SortedDocuments:
-    """Split the files of the mapped entities into documents, and sort these into accepted and rejected."""
+    """Split the files of the mapped entities into documents, and sort these into accepted and rejected.
+
+    Everything is written once, in a folder per outcome. A rejected document is kept as it was downloaded.
+    """
+    verdict = F.when(F.size("failing_fields") > 0, "rejected").otherwise("sound")
+    outcome = F.when(F.col("status") == "ok", verdict).otherwise("unreadable")
+    is_sound = F.col("outcome") == "sound"
+    one_form = {"document": F.when(is_sound, F.col("document")), "text": F.when(~is_sound, F.col("text"))}
     with _last_repeated_member_wins(files):
-        checked = checkpoint(_checked(files, mappings))
+        sorted_out = _checked(files, mappings).withColumn("outcome", outcome)
+        stored = checkpoint_table(sorted_out.withColumns(one_form), "outcome")
     origin = ("entity", "doc_id", "file_id", "doc_position")
-    n_failures = F.array_size("failing_fields")
+    as_file = {"file_name": F.concat("entity", F.lit(".json")), "file_content": F.col("text")}
     return SortedDocuments(
-        checked.where(n_failures == 0).select(*origin, "document"),
-        checked.where(n_failures > 0).select(*origin, "failing_fields", F.to_json("document").alias("document")),
-        _unreadable(checked),
+        stored.where(is_sound).select(*origin, "document"),
+        stored.where("outcome = 'rejected'").selectExpr(*origin, "failing_fields", "text AS document"),
+        stored.where("outcome = 'unreadable'").withColumns(as_file).select(*_FILE_FACTS),
     )
 
 
@@ -79,50 +112,56 @@ def _last_repeated_member_wins(files: DataFrame) -> Iterator[None]:
         yield
 
 
-def _parsed(files: DataFrame, entities: Iterable[str]) -> DataFrame:
-    """One row per file, with its ``documents`` if it is loadable and its ``file_content`` if it is unreadable."""
-    content = F.col("file_content")
-    pair = F.col("_pair")
-    status = F.col("status")
-    entity = F.when(F.col("file_name").rlike(r"\A[^/]*\.json\z"), F.regexp_replace("file_name", r"\.json\z", ""))
-    is_known = entity.isin(list(entities))
-
-    # Spark's parser stops after the first value and overlooks what follows. Parsing [content, hash of
-    # content] shows that nothing does: only then is the hash the second of two elements.
-    seal = F.xxhash64(content)
-    sealed = F.concat(F.lit("["), content, F.lit(","), seal.cast("string"), F.lit("]"))
-    is_one_value = holds(F.try_variant_get(pair, "$[1]", "bigint") == seal)
-
-    return (
-        files.withColumn("_pair", F.try_parse_json(F.when(is_known & F.is_valid_utf8(content), sealed)))
-        .withColumn("documents", F.when(is_one_value, F.try_variant_get(pair, "$[0]", "array<variant>")))
-        .withColumn(
-            "status",
-            F.when(entity.isNull(), "ignored")
-            .when(~is_known, "unmapped")
-            .when(~is_one_value, "malformed")
-            .when(F.col("documents").isNull(), "not_array")
-            .otherwise("ok"),
-        )
-        .select(
-            "file_id",
-            "file_name",
-            entity.alias("entity"),
-            status,
-            F.array_size("documents").cast("bigint").alias("n_documents"),
-            F.octet_length(content).cast("bigint").alias("size_bytes"),
-            F.when(status.isin(*_UNREADABLE), content).alias("file_content"),
-            "documents",
-        )
-    )
+def _entity() -> Column:
+    return F.when(F.col("file_name").rlike(r"\A[^/]*\.json\z"), F.regexp_replace("file_name", r"\.json\z", ""))
 
 
 def _checked(files: DataFrame, mappings: Mappings) -> DataFrame:
-    """One row per document with its ``failing_fields``, and one of nulls per mapped file without documents."""
-    parsed = _parsed(files.where(F.col("file_name").isin([f"{entity}.json" for entity in mappings])), mappings)
-    elements = parsed.selectExpr(*_FILE_FACTS, "posexplode_outer(documents) AS (place, document)")
-    return with_failing_fields(elements.selectExpr(*_FILE_FACTS, "place + 1 AS doc_position", "document"), mappings)
-
-
-def _unreadable(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("status").isin(*_UNREADABLE)).select(*_FILE_FACTS)
+    """One row per element with its ``text``, ``document`` and ``failing_fields``, and one per unreadable file."""
+    mapped = files.where(F.col("file_name").isin([f"{entity}.json" for entity in mappings]))
+    contents = mapped.select("file_id", _entity().alias("entity"), F.col("file_content").cast("binary"))
+    elements = contents.mapInArrow(_elements, from_arrow_schema(_ELEMENT)).repartition("file_id", "doc_position")
+    parsed = elements.selectExpr(
+        "* EXCEPT (raw)", "string(raw) AS text", "try_parse_json(IF(status = 'ok', string(raw), NULL)) AS document"
+    )
+    is_outsize = (F.col("status") == "ok") & F.col("document").isNull()
+    reason = F.array(F.when(F.col("text").startswith("{"), BEYOND_LIMITS).otherwise("id"))
+    failing = F.when(is_outsize, reason).otherwise(F.col("failing_fields"))
+    return with_failing_fields(parsed, mappings).withColumn("failing_fields", failing)
+
+
+def _read(content: bytes | None) -> tuple[str, str, array | None]:
+    """A file's status, its text, and the bounds of its elements."""
+    try:
+        text = (content or b"").decode()
+        bounds = element_bounds(text)
+    except ValueError:
+        return "malformed", "", None
+    return "not_array" if bounds is None else "ok", text, bounds
+
+
+def _verdicts(contents: pa.Array) -> pa.Array:
+    readings = (_read(content.as_py()) for content in contents)
+    verdicts = [(status, None if bounds is None else len(bounds) // 2) for status, _, bounds in readings]
+    return pa.array(verdicts, _VERDICT)
+
+
+def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows, n_bytes = [], 0
+    for file in (file for batch in batches for file in zip(*batch.columns)):
+        for row in _parts_of_file(*(value.as_py() for value in file)):
+            rows.append(dict(zip(_ELEMENT.names, row)))
+            n_bytes += len(row[-1] or b"") + 100
+            if n_bytes >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, _ELEMENT)
+                rows, n_bytes = [], 0
+    yield pa.RecordBatch.from_pylist(rows, _ELEMENT)
+
+
+def _parts_of_file(file_id: int, entity: str, content: bytes | None) -> Iterator[tuple]:
+    status, text, bounds = _read(content)
+    if bounds is None:
+        yield file_id, entity, status, None, content
+        return
+    for position, (start, end) in enumerate(zip(bounds[::2], bounds[1::2]), 1):
+        yield file_id, entity, status, position, text[start:end].encode()

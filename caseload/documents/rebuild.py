@@ -40,7 +40,8 @@ def rebuild_entities(
 
     Unreadable files and rejected documents replace ``files`` and ``documents`` in the ``quarantine``
     section. Besides its reshaped fields, every row tells where the document came from, its labels, the
-    ``field_names`` that it had, and which of them were ``list_fields``.
+    ``field_names`` that it had, and which of them were ``list_fields``. Types depend on the mapping alone: an
+    unforeseen list is kept as JSON text, in its column if that is a text and else among the ``other_fields``.
     """
     documents = sort_documents(files, mappings)
     store.section(quarantine).save_all({"files": documents.unreadable_files, "documents": documents.rejected})
@@ -51,11 +52,6 @@ def rebuild_entities(
     current = last_per_key(documents.accepted, ["entity", "doc_id"], ["file_id", "doc_position"])
     current = checkpoint_table(current.withColumn("list_fields", F.expr(sql.names_where(holds_list))), "entity")
 
-    # A mapping doesn't say which fields are lists, so a column is one if some document has a list there.
-    for entity, path in current.select("entity", F.explode("list_fields")).distinct().collect():
-        if path in types[entity]:
-            types[entity][path] = f"array<{types[entity][path]}>"
-
     tables = {}
     for entity, fields in mappings.items():
         table = _entity_table(current.where(F.col("entity") == entity), types[entity], cleanup_for(entity), labels)
@@ -74,7 +70,8 @@ def single_value(table: DataFrame, name: str) -> Column:
 def _downloaded_types(fields: list[Field], cleanup: Cleanup) -> dict[str, str]:
     """The declared types of the fields that are stored as they come, under their downloaded names."""
     downloaded_name = {new: old for old, new in cleanup.renamed.items()}
-    return {downloaded_name.get(f.path, f.path): f.sql_type for f in fields if f.path not in cleanup.derived}
+    types = {downloaded_name.get(f.path, f.path): f.sql_type for f in fields if f.path not in cleanup.derived}
+    return {path: f"array<{sql_type}>" if path in cleanup.lists else sql_type for path, sql_type in types.items()}
 
 
 def _entity_table(current: DataFrame, types: dict[str, str], cleanup: Cleanup, labels: Labels) -> DataFrame:

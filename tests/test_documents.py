@@ -5,10 +5,13 @@ from datetime import date
 
 import pytest
 
+from caseload.documents.downloads import BEYOND_LIMITS, audit_files, sort_documents
 from caseload.documents.mappings import Field, mappings_from_files
-from caseload.documents.organisations import merge_download, organisation_quarantine, store_download
+from caseload.documents.organisations import merge_download, organisation_quarantine, organisation_table, store_download
 from caseload.documents.rebuild import rebuild_from_folders
 from caseload.plans.directory.loading import organisation_documents_reshape
+from caseload.sources.datasets import Dataset
+from caseload.sources.landing import read_landing_folders
 from caseload.sources.tables import read_table
 from tests.support.documents import short_date
 from tests.support.rows import assert_rows
@@ -87,6 +90,24 @@ def test_old_content_does_not_survive_a_rebuild(store, tmp_path):
     assert_rows(quarantined.selectExpr("status", "binary(file_content)"), [("malformed", not_utf8)])
 
 
+def test_a_file_too_large_for_one_value_is_checked_in_several_tasks(spark, tmp_path):
+    documents = ",".join(f'{{"id": {n}, "labelFr": "{"x" * 1000}"}}' for n in range(137_000))
+    files = read_landing_folders(spark, landing(tmp_path / "in", zones=f"[{documents}]".encode()))
+    assert_rows(audit_files(files, MAPPINGS).verdicts.select("status", "n_documents"), [("ok", 137_000)])
+    accepted = sort_documents(files, MAPPINGS).accepted
+    assert accepted.where("doc_position = doc_id + 1").count() == 137_000 and len(accepted.inputFiles()) > 1
+
+
+def test_an_outsize_element_costs_only_itself_and_a_list_changes_no_type(store, tmp_path):
+    outsize = [f'"{"x" * 21_000_000}"', "1" * 1001, "[" * 2000 + "]" * 2000]
+    elements = [*(f'{{"id": 1, "labelFr": {value}}}' for value in outsize), outsize[1], '{"id": 2, "labelFr": ["a"]}']
+    folder = landing(tmp_path / "in", zones=f"[{','.join(elements)}]".encode())
+    stored = rebuild_from_folders(store, {"zones": MAPPINGS["zones"]}, folder)["zones"]
+    assert_rows(stored.select("doc_id", "labelFr", "list_fields"), [(2, '["a"]', ["labelFr"])])
+    rejected = store.section("quarantine").load("documents").selectExpr("failing_fields", "length(document)")
+    assert_rows(rejected, zip([[BEYOND_LIMITS]] * 3 + [["id"]], map(len, elements)))
+
+
 def test_mappings_are_read_from_nested_files(spark, tmp_path):
     name = {"type": "text", "fields": {"keyword": {"type": "keyword", "ignore_above": 256}}}
     declared = {"mappings": {"properties": {"name": name, "address": {"properties": {"zip": {"type": "short"}}}}}}
@@ -125,3 +146,19 @@ def test_merging_a_download_twice_changes_no_document(spark, odd_tables, version
     accepted = organisation_documents_reshape(spark, odd_tables).select("doc_seq")
     rejected = organisation_quarantine(store).read().where("size(failing_fields) > 0").select("doc_seq")
     assert_rows(accepted.union(rejected), versions.select("doc_seq").collect())
+
+
+def test_a_merge_that_stops_half_way_leaves_the_old_table(versions, store, monkeypatch):
+    def write_some_and_stop(dataset, table):
+        table.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+            f"{dataset.path}/00000002-full"
+        )
+        raise RuntimeError("power cut")
+
+    before = store_download(versions.where("doc_seq % 3 = 0"), store).select("org_id", "doc_seq").collect()
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(Dataset, "replace", write_some_and_stop)
+        merge_download(versions.where("doc_seq % 3 > 0"), store)
+    assert_rows(organisation_table(store).read().select("org_id", "doc_seq"), before)
+    merged = merge_download(versions.where("doc_seq % 3 > 0"), store)
+    assert merged.where("outcome != 'inserted'").count() == len(before) < merged.count()
