@@ -2,13 +2,15 @@
 
 A dataset is a folder of numbered versions, such as ``00000003-full`` and ``00000004-part-batch7``. Every
 write goes to a new one, which counts once Spark has put its ``_SUCCESS`` marker there. The content is
-the newest full version plus the parts after it. A job that stops half way therefore leaves the old
-content, never a mix, and running readers keep the files they started on. Nothing is ever deleted here:
+the newest full version plus the parts after it, where a merged version stands for the parts before it. A
+job that stops half way therefore leaves the old content, never a mix, and running readers keep the files
+they started on. Nothing is ever deleted here:
 ``Dataset.superseded_folders`` tells a retention job what may go. A dataset has one writer at a time.
 """
 
 import re
 from collections.abc import Callable, Mapping
+from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple, Self
@@ -18,12 +20,14 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from caseload.session import hadoop_path, new_results_folder, run_together
 
-_VERSION = re.compile(r"(?P<number>\d{8,})-(?P<kind>full|part)(?:-(?P<tag>\w+))?")
+_VERSION = re.compile(r"(?P<number>\d{8,})-(?P<kind>full|merged|part)(?:-(?P<tag>\w+))?")
+_POINTER = "_CURRENT"
+_SHARE_TO_FOLD_IN = 0.25
 
 
 class _Version(NamedTuple):
     number: int
-    is_full: bool
+    kind: str
     tag: str | None
     path: str
 
@@ -50,13 +54,20 @@ class Dataset:
 
     def replace(self, df: DataFrame) -> DataFrame:
         """Make ``df`` the whole content, and return it as read from the new files."""
-        folder = self.publish(marked_writer(df).parquet)
+        folder = self._new_folder("full")
+        marked_writer(df).parquet(folder)
         return self.spark.read.schema(df.schema).parquet(folder)
 
     def publish(self, write: Callable[[str], None]) -> str:
-        """Replace the content by the files, of any format, that ``write`` puts into a new folder."""
+        """Replace the content by the files, of any format, that ``write`` puts into a new folder.
+
+        Readers outside this library find that folder's name in the file ``_CURRENT`` beside it.
+        """
         folder = self._new_folder("full")
         write(folder)
+        file_system, pointer = hadoop_path(self.spark, f"{self.path}/{_POINTER}")
+        with closing(file_system.create(pointer)) as file:
+            file.write(folder.rpartition("/")[2].encode())
         return folder
 
     def append(self, df: DataFrame, tag: str | None = None) -> None:
@@ -75,9 +86,19 @@ class Dataset:
         if self.part_count():
             marked_writer(merge(*self.read_full_and_parts())).parquet(self._new_folder("full", self._current()[-1].tag))
 
+    def tidy(self, merge: Callable[[DataFrame, DataFrame], DataFrame], max_parts: int = 16) -> None:
+        """Keep the parts few: fold them in once they have a quarter of the table's size, else merge only them."""
+        if self.part_count() < max_parts:
+            return
+        full_bytes, *part_bytes = map(self._n_bytes, self.current_folders())
+        if sum(part_bytes) >= _SHARE_TO_FOLD_IN * full_bytes:
+            self.compact(merge)
+        else:
+            marked_writer(self.read_full_and_parts()[1]).parquet(self._new_folder("merged"))
+
     def part_count(self) -> int:
-        """The number of appends since the last full version."""
-        return sum(not version.is_full for version in self._current())
+        """The number of folders that are read besides the last full version."""
+        return sum(version.kind != "full" for version in self._current())
 
     def current_folders(self) -> list[str]:
         """The folders that make up the present content, oldest first."""
@@ -93,10 +114,12 @@ class Dataset:
 
     def _current(self) -> list[_Version]:
         current = []
-        for version in filter(self._is_complete, reversed(self._versions())):
-            current.insert(0, version)
-            if version.is_full:
-                break
+        for version in reversed(self._versions()):
+            is_replaced = current and current[0].kind == "merged" and version.kind != "full"
+            if not is_replaced and self._is_complete(version):
+                current.insert(0, version)
+                if version.kind == "full":
+                    break
         return current
 
     def _new_folder(self, kind: str, tag: str | None = None) -> str:
@@ -108,11 +131,19 @@ class Dataset:
 
     def _versions(self) -> list[_Version]:
         file_system, folder = hadoop_path(self.spark, self.path)
-        entries = file_system.listStatus(folder) if file_system.exists(folder) else []
-        matches = filter(None, (_VERSION.fullmatch(entry.getPath().getName()) for entry in entries))
-        found = [_Version(int(m["number"]), m["kind"] == "full", m["tag"], f"{self.path}/{m[0]}") for m in matches]
+        if not file_system.exists(folder):
+            return []
+        # The listing comes over as one text, since a call into the JVM per entry would cost far more than it.
+        paths = self.spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(folder))
+        names = re.findall(r"/([\w-]+)[,}]", self.spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths))
+        matches = filter(None, map(_VERSION.fullmatch, names))
+        found = [_Version(int(m["number"]), m["kind"], m["tag"], f"{self.path}/{m[0]}") for m in matches]
         return sorted(found, key=lambda version: version.number)
 
+    def _n_bytes(self, folder: str) -> int:
+        file_system, path = hadoop_path(self.spark, folder)
+        return file_system.getContentSummary(path).getLength()
+
     def _is_complete(self, version: _Version) -> bool:
         file_system, marker = hadoop_path(self.spark, f"{version.path}/_SUCCESS")
         return file_system.exists(marker)

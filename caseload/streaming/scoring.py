@@ -33,6 +33,7 @@ class GroupPlacement:
 
         def place(batch: DataFrame, tag: str) -> None:
             placements.append(model.place(batch), tag)
+            placements.tidy(lambda full, parts: full.unionByName(parts))
 
         return start_batches(arrivals.select(self.id_column, *self.features), place, self.store, _PLACEMENTS, every)
 

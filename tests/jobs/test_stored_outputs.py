@@ -1,5 +1,7 @@
 """What jobs store beside their result, and what they read to get there."""
 
+from pathlib import Path
+
 import pytest
 
 from caseload.plans.directory import publishing
@@ -58,6 +60,7 @@ def test_a_second_export_replaces_the_first(spark, data_dir, treatments, store):
     for _ in range(2):
         storage.registry_csv_export(spark, data_dir, store.root)
     (folder,) = store.dataset("registry_csv").current_folders()
+    assert Path(store.root, "registry_csv/_CURRENT").read_text() == Path(folder).name
     assert read_csv(spark, folder, treatments.columns).count() == treatments.count()
 
 

@@ -49,6 +49,16 @@ def test_a_tagged_load_counts_once_before_and_after_compaction(spark, store):
     assert sums.dataset.part_count() == 1
 
 
+def test_small_loads_are_merged_without_rewriting_a_large_table(spark, store):
+    numbers = store.dataset("numbers")
+    numbers.replace(spark.range(100_000))
+    for load in range(1, 6):
+        numbers.append(spark.range(-load, 1 - load), f"load{load}")
+        numbers.tidy(lambda full, parts: full.union(parts), max_parts=3)
+    assert [Path(folder).name for folder in numbers.current_folders()] == ["00000001-full", "00000008-merged"]
+    assert_rows(numbers.read().where("id < 1"), zip(range(-5, 1)))
+
+
 def test_catalog_remembers_who_brought_each_column(spark, store):
     catalog = ColumnCatalog(store)
     catalog.save("first", table(spark, "a int, b int", (1, 2)))
