@@ -12,6 +12,7 @@ from caseload.functions import sql
 from caseload.functions.dates import parse_short_date
 from caseload.operators.columns import rename_columns
 from caseload.operators.keyed import last_per_key, upsert, upsert_outcomes
+from caseload.operators.staging import checkpoint_table
 from caseload.session import run_together
 from caseload.sources.datasets import DatasetStore
 from caseload.sources.keyed_table import KeyedTable
@@ -91,7 +92,7 @@ def merge_download(rows: DataFrame, store: DatasetStore) -> DataFrame:
     """
     documents, rejected = check_and_reshape(rows)
     stored = organisation_table(store).read()
-    load = last_per_key(documents, KEY, ARRIVAL_ORDER)
+    load = checkpoint_table(last_per_key(documents, KEY, ARRIVAL_ORDER))
     return _commit(upsert(stored, load, KEY), rejected, store).join(upsert_outcomes(stored, load, KEY), KEY)
 
 
