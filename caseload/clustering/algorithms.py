@@ -11,7 +11,8 @@ from caseload.clustering.kmeans import KMeans, labelled_points
 from caseload.clustering.mean_shift import mean_shift
 from caseload.clustering.points import Points
 from caseload.clustering.spectral import spectral
-from caseload.operators.staging import Staged
+from caseload.clustering.summaries import Cells
+from caseload.operators.staging import Staged, stage
 
 
 class Clustering(NamedTuple):
@@ -20,6 +21,14 @@ class Clustering(NamedTuple):
     labelled: Points
     centres: DataFrame | None = None
 
+    def markers(self) -> Staged:
+        """Per cluster its ``n_points`` and its ``centre``, which is the mean if the algorithm has no centres."""
+        if self.centres is not None:
+            return stage(self.centres)
+        means = Cells(self.labelled.with_frame(self.labelled.frame.withColumnRenamed("cluster_no", "cell"))).summary()
+        figures = ("cell AS cluster_no", "point AS centre", "weight AS n_points")
+        return stage(means.selectExpr(*self.labelled.keys, *figures))
+
 
 Algorithm = Callable[[Points, Sequence[int]], Clustering]
 

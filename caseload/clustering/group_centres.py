@@ -17,6 +17,7 @@ from caseload.functions.sql import quoted
 from caseload.operators.expressions import aggregate
 from caseload.operators.joins import lookup_join
 from caseload.operators.ordered import number_rows
+from caseload.operators.reshape import union_all
 from caseload.operators.scaling import column_ranges, scale_by_ranges
 from caseload.operators.staging import Staged, checkpoint, stage
 from caseload.sources.datasets import DatasetStore
@@ -24,6 +25,7 @@ from caseload.sources.datasets import DatasetStore
 _DISTANCE_TIE = 1e-9
 _NO_DISTANCE = 1e-6
 _FEW_CENTRES = 2000
+_FIRST_CANDIDATES = 3
 
 
 @dataclass(frozen=True)
@@ -72,14 +74,24 @@ class GroupCentres:
         return placed.select(*carry, "nearest_group", distance.alias("distance"))
 
     def _place_by_search(self, rows: DataFrame, centres: Staged) -> DataFrame:
-        """With too many centres to try them all, each distinct point visits only the centres around it."""
+        """With too many centres to try them all, each distinct point visits only the centres around it.
+
+        A point whose furthest candidate may still be tied asks again for more.
+        """
         numbered = checkpoint(number_rows(centres, [], ["name"], "point_id"))
         places = Points(rows.select("_all", "point").distinct(), ("_all",), len(self.features))
-        found = nearest_targets(places, places.with_frame(numbered), 1).select(
-            "point", F.col("ids")[0].alias("point_id"), F.col("distances")[0].alias("distance")
-        )
+        targets, count, decided = places.with_frame(numbered), _FIRST_CANDIDATES, []
+        may_have_more = f"size(ids) < {centres.n_rows} AND array_max(distances) <= distance + {3 * _DISTANCE_TIE}"
+        first_tied = f"array_min(filter(ids, (id, i) -> distances[i] <= distance + {_DISTANCE_TIE}))"
+        while True:
+            near = nearest_targets(places, targets, count).withColumn("distance", F.array_min("distances"))
+            near = stage(near.selectExpr("*", f"{may_have_more} AS open"), n_open="count_if(open)")
+            decided.append(near.frame.where("NOT open").selectExpr("point", "distance", f"{first_tied} AS point_id"))
+            if not near.observed["n_open"]:
+                break
+            places, count = places.with_frame(near.frame.where("open").select("_all", "point")), 4 * count
         names = numbered.select("point_id", F.col("name").alias("nearest_group"))
-        return lookup_join(rows, lookup_join(found, names, ["point_id"]), ["point"])
+        return lookup_join(rows, lookup_join(union_all(decided), names, ["point_id"]), ["point"])
 
 
 def _nearest_group(rows: Arrays, centres: Arrays) -> Result:

@@ -1,8 +1,7 @@
 """Bottom-up clustering: Ward, average linkage and BIRCH.
 
-Merging is sequential by nature, so it doesn't start from single rows. Spark condenses all points into a
-bounded number of cells, one task per group merges the cells' summaries, and a join labels the points. A
-group with no more distinct points than cells is clustered exactly.
+Merging is sequential by nature, so it doesn't start from single rows. Spark condenses all points into
+cells of a stated width, one task per group merges the cells' summaries, and a join labels the points.
 """
 
 import math
@@ -13,15 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseload.clustering.arrays import Arrays
-from caseload.clustering.geometry import NOISE, any_closest, means_by_label, squared_distances
+from caseload.clustering.geometry import NOISE, any_closest, means_by_label, squared_distances, vector_aggregate
 from caseload.clustering.neighbours import N_NEIGHBOURS
 from caseload.clustering.points import Points
 from caseload.clustering.spatial_search import nearest_targets
-from caseload.clustering.summaries import SEED, Cells
-from caseload.operators.staging import checkpoint
+from caseload.clustering.summaries import FINE, SEED, Cells
+from caseload.operators.joins import lookup_join
 
 BIRCH_RADIUS = 0.5
-_MAX_SUBCLUSTERS = 8000
 _REGROUPINGS = 4
 
 # From the costs of two clusters to all others, their cost to each other, their weights and all weights,
@@ -29,7 +27,7 @@ _REGROUPINGS = 4
 _Update = Callable[[np.ndarray, np.ndarray, float, float, float, np.ndarray], np.ndarray]
 
 
-def ward(points: Points, cluster_counts: Sequence[int]) -> Points:
+def ward(points: Points, cluster_counts: Sequence[int], tolerance: float = FINE) -> Points:
     """Merge by least rise in summed squared distance, along the links of each cell to its 20 nearest.
 
     Where cells hold several points, the tree depends on how they were drawn. A few coarser regroupings
@@ -47,22 +45,44 @@ def ward(points: Points, cluster_counts: Sequence[int]) -> Points:
         trees = [_ward_cuts(places, weights, groups, counts) for groups in groupings]
         return min(trees, key=lambda cuts: math.prod(_scatter(places, weights, labels) for labels in cuts))
 
-    return Cells.around_landmarks(points).stored().clustered(divide, cluster_counts)
+    condensed, summary = Cells.within(points, tolerance, store=True)
+    return condensed.clustered(divide, cluster_counts, summary.frame)
 
 
-def average_linkage(points: Points, cluster_counts: Sequence[int]) -> Points:
+def average_linkage(
+    points: Points, cluster_counts: Sequence[int], exact_points: int = 4000, side: float | None = None
+) -> Points:
     """Merge by least mean city-block distance, along the exact 20-nearest-neighbour graph of all rows.
 
-    Two cells are linked if a row of one has a neighbour in the other; their rows count as lying at their mean.
+    A group of up to ``exact_points`` distinct points is merged exactly. A larger one starts from the cells of a
+    grid whose ``side`` is given in standard deviations: by default a quarter in three dimensions, and growing
+    with their square. Ids play no part in that. Two cells' mean distance is exact along every axis on which they
+    lie apart, and follows from their variances along the others.
     """
 
     def divide(cells: Arrays, counts: Sequence[int]) -> list[np.ndarray]:
-        linked = np.array([np.isin(cells["cell"], others) for others in cells.arrow("linked").to_pylist()])
-        distances = sum(np.abs(np.subtract.outer(axis, axis)) for axis in cells["point"].T)
+        links, by_cell = cells.arrow("linked"), cells["cell"].argsort()
+        linked = np.zeros((len(cells), len(cells)), bool)
+        others = by_cell[np.searchsorted(cells["cell"], links.flatten().to_numpy(), sorter=by_cell)]
+        linked[np.repeat(np.arange(len(cells)), links.value_lengths().to_numpy()), others] = True
+        distances = np.zeros(linked.shape)
+        for means, variances, steps in zip(cells["point"].T, cells["variances"].T.clip(0), cells["steps"].T):
+            for row, cell in zip(distances, range(len(cells))):
+                overlap = (steps == steps[cell]) * 2 / 3 * (variances + variances[cell])
+                row += np.sqrt((means - means[cell]) ** 2 + overlap)
         return _cuts(distances, cells["weight"], linked, _average_update, counts)
 
-    cells = Cells.around_landmarks(points).stored()
-    return cells.clustered(divide, cluster_counts, cells.summary().join(_linked_cells(cells), [*points.keys, "cell"]))
+    groups = Cells(points.with_frame(points.frame.withColumn("cell", F.lit("all")))).summary(n_points="count(1)")
+    relative = f"IF(n_points > {exact_points}, {side or 'pow(size(point) / 6, 2)'}, 0)"
+    sides = groups.selectExpr(*points.keys, f"greatest({relative} * sqrt(spread / size(point)), 1e-9) AS side")
+    gridded = lookup_join(points.frame, sides, points.keys).selectExpr(
+        "* EXCEPT (side)", "transform(point, x -> rint(x / side) + 0D) AS steps", "xxhash64(steps) AS cell"
+    )
+    grid = Cells(points.with_frame(gridded)).stored()
+    variance = "sum(weight * {0} * {0}) / sum(weight) - pow(sum(weight * {0}) / sum(weight), 2)"
+    summary = grid.summary(steps="first(steps)", variances=vector_aggregate(variance, "point", points.n_dims))
+    labelled = grid.clustered(divide, cluster_counts, summary.join(_linked_cells(grid), [*points.keys, "cell"]))
+    return labelled.with_frame(labelled.frame.drop("steps"))
 
 
 def birch(points: Points, cluster_counts: Sequence[int], radius: float = BIRCH_RADIUS) -> Points:
@@ -73,16 +93,33 @@ def birch(points: Points, cluster_counts: Sequence[int], radius: float = BIRCH_R
     """
     side = 2.0 ** math.floor(math.log2(2 * radius / math.sqrt(points.n_dims)))
     cells = Cells(points.with_frame(points.frame.withColumn("cell", F.transform("point", lambda x: F.floor(x / side)))))
-    summary = checkpoint(cells.summary())
-    if not summary.groupBy(*points.keys).count().where(F.col("count") > _MAX_SUBCLUSTERS).isEmpty():
-        raise ValueError(f"A radius of {radius} gives over {_MAX_SUBCLUSTERS} subclusters; choose a larger one.")
-
-    def divide(subclusters: Arrays, counts: Sequence[int]) -> list[np.ndarray]:
-        squares = squared_distances(subclusters["point"], subclusters["point"])
-        ones = np.ones(len(subclusters))
-        return _cuts(squares / 2, ones, np.ones(squares.shape, bool), _ward_update, counts)
-
-    return cells.clustered(divide, cluster_counts, summary)
+    return cells.clustered(_free_ward_cuts, cluster_counts, cells.summary())
+
+
+def _free_ward_cuts(cells: Arrays, counts: Sequence[int]) -> list[np.ndarray]:
+    """Ward's merges where any pair may merge, by chains of nearest neighbours (Murtagh, 1983), without a matrix."""
+    places = cells["point"]
+    means, weights, merges, chain = places.copy(), np.ones(len(places)), [], []
+    while len(merges) < len(places) - 1:
+        chain = chain or [weights.argmax()]
+        top = chain[-1]
+        costs = ((means - means[top]) ** 2).sum(axis=1) * (weights * weights[top] / (weights + weights[top]))
+        costs[weights == 0] = costs[top] = np.inf
+        if len(chain) == 1 or costs.min() < costs[chain[-2]]:
+            chain.append(costs.argmin())
+            continue
+        *chain, kept, gone = chain
+        merges.append((costs[kept], kept, gone))
+        means[kept] = np.average(means[[kept, gone]], axis=0, weights=weights[[kept, gone]])
+        weights[kept], weights[gone] = weights[kept] + weights[gone], 0
+
+    labels = np.arange(len(places))
+    cuts = dict.fromkeys(counts, labels)
+    for remaining, (_, kept, gone) in zip(range(len(places) - 1, min(counts) - 1, -1), sorted(merges)):
+        labels = np.where(labels == labels[gone], labels[kept], labels)
+        if remaining in cuts:
+            cuts[remaining] = labels
+    return [cuts[count] for count in counts]
 
 
 def _linked_cells(cells: Cells) -> DataFrame:

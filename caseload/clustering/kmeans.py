@@ -1,11 +1,11 @@
 """K-means for many groups, cluster counts and starts in the same Spark passes.
 
 ``pyspark.ml`` fits one model per call, so a search over categories, counts and ten starts each would scan
-the data thousands of times. Here the starts first settle on a bounded sample of each group. One pass over
-all points then finds each fit's best start, and further passes run Lloyd's steps until it is at rest.
+the data thousands of times. Here the starts are seeded from all points by k-means||. Then all of them
+take Lloyd's steps on all points, one shared pass per step, and only when they are at rest is the best chosen.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,16 +16,17 @@ from caseload.clustering.arrays import Arrays, Result, concatenated, runs_of
 from caseload.clustering.geometry import NOISE, closest, squared_distance, sums_by_label, vector_aggregate
 from caseload.clustering.group_map import SOURCE_ROW, map_groups, reduce_groups
 from caseload.clustering.points import Points
-from caseload.clustering.seeding import Improve, by_lloyd_steps, by_mini_batches, distinct_starts
-from caseload.clustering.summaries import SEED, STRATUM_SIZE, weighted_sample
+from caseload.clustering.seeding import distinct_starts
+from caseload.clustering.summaries import SEED, Cells
 from caseload.operators.expressions import aggregate, with_expressions
+from caseload.operators.joins import lookup_join
 from caseload.operators.reshape import union_all
 from caseload.operators.staging import Staged, stage
 
-_SEEDING_SAMPLE = 2 * STRATUM_SIZE
-_MINI_BATCH_POOL = 16 * STRATUM_SIZE
+_SEEDING_ROUNDS = 2
+_CANDIDATES_PER_CENTRE = 5
 _SWITCHED_SHARE_AT_REST = 0.01
-_START = "n_clusters int, start int, variance double, centre array<double>"
+_START = "n_clusters int, start int, variance double, seen double, centre array<double>"
 _LABELS = "n_clusters int, cluster_no int"
 
 
@@ -44,50 +45,74 @@ class KMeans:
     n_starts: int = 10
     max_iterations: int = 500
     tolerance: float = 0.01
+    batch_rows: int = 4096
     seed: int = SEED
 
     def fit(self, points: Points, cluster_counts: Sequence[int]) -> Staged:
         """The centres of every group for each of the cluster counts."""
-        centres = self._starts(points, cluster_counts, _SEEDING_SAMPLE, by_lloyd_steps)
-        finished = []
-        for iteration in range(1, self.max_iterations + 1):
-            clusters = stage(self._best_starts(points, centres), moving="count_if(NOT at_rest)")
-            if not clusters.observed["moving"] or iteration == self.max_iterations:
-                break
-            finished.append(clusters.frame.where("at_rest"))
-            centres = clusters.narrowed(_moved_to_means)
-        return _numbered(union_all([*finished, clusters.frame]), points.keys)
+        return self.fit_from(points, self._starts(points, cluster_counts))
+
+    def fit_from(self, points: Points, starts: DataFrame) -> Staged:
+        """Bring given starts to rest, and keep the best of each fit.
+
+        ``starts`` has the keys, ``n_clusters``, ``start``, ``centre`` and the mean ``variance`` of the coordinates.
+        """
+        return _best_numbered(self._to_rest(lambda _: points, starts, remember=False), points.keys)
 
     def fit_mini_batches(self, points: Points, cluster_counts: Sequence[int]) -> Staged:
-        """Learn centres from small random batches. The one pass over all points only picks the best start."""
-        starts = self._starts(points, cluster_counts, _MINI_BATCH_POOL, by_mini_batches)
-        return _numbered(self._best_starts(points, starts), points.keys)
-
-    def _starts(self, points: Points, cluster_counts: Sequence[int], sample_size: int, improve: Improve) -> Staged:
-        def starts_of(sample: Arrays) -> Result:
-            coordinates, weights = sample["point"], sample["weight"]
-            starts = distinct_starts(coordinates, weights, sample["n_clusters"][0], self.n_starts, self.seed, improve)
-            deviations = coordinates - np.average(coordinates, axis=0, weights=weights)
+        """Learn from batches until at rest (Sculley, 2010). A last pass over all points picks the best start.
+
+        Every step draws about ``batch_rows`` rows per group afresh from the whole table. A centre is the mean of
+        all rows that it has been given so far, so its steps shrink.
+        """
+        strides = points.frame.groupBy(*points.keys).agg(F.ceil(F.sum("weight") / self.batch_rows).alias("stride"))
+        rows = lookup_join(points.frame, strides, points.keys)
+
+        def batch(step: int) -> Points:
+            drawn = F.expr(f"(weight + pmod(xxhash64({self.seed}, {step}, point_id), stride)) DIV stride")
+            return points.with_frame(rows.withColumn("weight", drawn).where("weight > 0"))
+
+        learnt = self._to_rest(batch, self._starts(points, cluster_counts), remember=True)
+        return _best_numbered(self._step(points, _moved(learnt, remember=False)), points.keys)
+
+    def _starts(self, points: Points, cluster_counts: Sequence[int]) -> DataFrame:
+        def starts_of(cells: Arrays) -> Result:
+            means, weights = cells["point"], cells["weight"]
+            starts = distinct_starts(means, weights, cells["n_clusters"][0], self.n_starts, self.seed)
+            squares = ((means - np.average(means, axis=0, weights=weights)) ** 2).sum(axis=1) + cells["spread"]
             centres = np.concatenate(starts)
             return {
                 "start": np.repeat(np.arange(len(starts)), [len(start) for start in starts]),
-                "variance": np.full(len(centres), np.average((deviations**2).mean(axis=1), weights=weights)),
+                "variance": np.full(len(centres), np.average(squares, weights=weights) / means.shape[1]),
                 "centre": centres,
-                "previous": np.zeros_like(centres),
             }
 
-        samples = weighted_sample(points, sample_size, self.seed)
-        samples = samples.withColumn("n_clusters", F.explode(F.lit(list(cluster_counts))))
-        schema = "start int, variance double, centre array<double>, previous array<double>"
-        return stage(reduce_groups(samples, [*points.keys, "n_clusters"], "point_id", starts_of, schema))
+        per_round = _CANDIDATES_PER_CENTRE * self.n_starts * max(cluster_counts)
+        candidates = Cells.by_distance(points, per_round, _SEEDING_ROUNDS, self.seed).summary()
+        fits = candidates.withColumn("n_clusters", F.explode(F.lit(list(cluster_counts))))
+        schema = "start int, variance double, centre array<double>"
+        return reduce_groups(fits, [*points.keys, "n_clusters"], "point_id", starts_of, schema)
+
+    def _to_rest(self, points_of_step: Callable[[int], Points], starts: DataFrame, remember: bool) -> DataFrame:
+        """The last step of every start. One that is at rest drops out of the passes."""
+        centres = stage(starts.selectExpr("*", "0D AS seen", "array_repeat(0D, size(centre)) AS previous"))
+        finished = []
+        for step in range(1, self.max_iterations + 1):
+            clusters = stage(self._step(points_of_step(step), centres), moving="count_if(NOT at_rest)")
+            if not clusters.observed["moving"] or step == self.max_iterations:
+                break
+            if clusters.observed["moving"] < clusters.n_rows:
+                finished.append(clusters.frame.where("at_rest"))
+            centres = clusters.narrowed(lambda frame: _moved(frame.where("NOT at_rest"), remember))
+        return union_all([*finished, clusters.frame])
 
-    def _best_starts(self, points: Points, centres: Staged) -> DataFrame:
-        """One pass over all points: the clusters of each fit's cheapest start, with their means."""
+    def _step(self, points: Points, centres: DataFrame | Staged) -> DataFrame:
+        """One pass over the points: the clusters of every start, with the ``mean`` that each centre moves to."""
         sums = "n_points long, total array<double>, cost double, switched double, first_id long"
         fit = [*points.keys, "n_clusters"]
         clusters = aggregate(
             map_groups(points.frame, centres, points.keys, _cluster_sums, f"{_START}, {sums}"),
-            [*fit, "start", "variance", "centre"],
+            [*fit, "start", "variance", "seen", "centre"],
             {
                 **{name: f"sum({name})" for name in ("n_points", "cost", "switched")},
                 "mean": vector_aggregate("try_divide(sum({}), sum(n_points))", "total", points.n_dims),
@@ -95,20 +120,19 @@ class KMeans:
             },
         )
         # A cluster without points keeps its centre.
-        clusters = with_expressions(clusters, {"mean": "IF(n_points > 0, mean, centre)"})
+        with_seen = "zip_with(mean, centre, (new, old) -> new + (old - new) * seen / (seen + n_points))"
+        clusters = with_expressions(clusters, {"mean": f"IF(n_points > 0, {with_seen}, centre)"})
         moves = clusters.selectExpr("*", f"{squared_distance('mean', 'centre')} AS move").repartition(*fit)
 
         def total(value: str) -> str:
             return f"sum({value}) OVER (PARTITION BY {', '.join(fit)}, start)"
 
         steady = f"{total('switched')} <= {_SWITCHED_SHARE_AT_REST} * {total('n_points')}"
-        judged = moves.selectExpr(
+        return moves.selectExpr(
             "*",
             f"{total('move')} < {NOISE} OR ({steady} AND {total('move')} <= {self.tolerance} * variance) AS at_rest",
             f"float({total('cost - n_points * move')}) AS cost_after_move",
         )
-        place = f"rank() OVER (PARTITION BY {', '.join(fit)} ORDER BY cost_after_move, start)"
-        return judged.selectExpr("*", f"{place} AS place").where("place = 1")
 
 
 def labelled_points(points: Points, centres: DataFrame | Staged) -> Points:
@@ -140,7 +164,7 @@ def _cluster_sums(rows: Arrays, model: Arrays) -> Result:
         np.minimum.at(first_ids, labels, rows["point_id"])
         parts.append(
             {
-                **{name: model[name][start] for name in ("n_clusters", "start", "variance", "centre")},
+                **{name: model[name][start] for name in ("n_clusters", "start", "variance", "seen", "centre")},
                 "n_points": np.bincount(labels, weights, count),
                 "total": sums_by_label(points, weights, labels, count),
                 "cost": np.bincount(labels, weights * ((points - centres[labels]) ** 2).sum(axis=1), count),
@@ -151,11 +175,14 @@ def _cluster_sums(rows: Arrays, model: Arrays) -> Result:
     return concatenated(parts)
 
 
-def _moved_to_means(clusters: DataFrame) -> DataFrame:
-    return clusters.where(~F.col("at_rest")).withColumns({"previous": F.col("centre"), "centre": F.col("mean")})
+def _moved(clusters: DataFrame, remember: bool) -> DataFrame:
+    seen = "seen + n_points" if remember else "0D"
+    return with_expressions(clusters, {"previous": "centre", "centre": "mean", "seen": seen})
 
 
-def _numbered(clusters: DataFrame, keys: Sequence[str]) -> Staged:
-    by_size = Window.partitionBy(*keys, "n_clusters").orderBy(F.desc("n_points"), "first_id")
-    cluster_no = F.row_number().over(by_size).alias("cluster_no")
-    return stage(clusters.where(F.col("n_points") > 0).select(*keys, "n_clusters", cluster_no, "centre", "n_points"))
+def _best_numbered(clusters: DataFrame, keys: Sequence[str]) -> Staged:
+    fit = Window.partitionBy(*keys, "n_clusters")
+    ranked = clusters.withColumn("place", F.rank().over(fit.orderBy("cost_after_move", "start")))
+    cluster_no = F.row_number().over(fit.orderBy(F.desc("n_points"), "first_id")).alias("cluster_no")
+    best = ranked.where("place = 1 AND n_points > 0")
+    return stage(best.select(*keys, "n_clusters", cluster_no, "centre", "n_points"))

@@ -3,6 +3,7 @@
 The long way uphill is walked on each group's cells. Spark passes over all points then finish it exactly.
 """
 
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -13,13 +14,15 @@ from caseload.clustering.arrays import Arrays, Result
 from caseload.clustering.geometry import closest, squared_distance, squared_distances, vector_aggregate
 from caseload.clustering.group_map import map_groups, reduce_groups
 from caseload.clustering.points import Points
-from caseload.clustering.summaries import Cells
+from caseload.clustering.summaries import FINE, Cells
 from caseload.operators.expressions import aggregate
 from caseload.operators.joins import lookup_join
 from caseload.operators.reshape import union_all
 from caseload.operators.staging import Staged, checkpoint, stage
 
-_MAX_SHIFTS = 300
+# Climbing on cells is only a short cut. It ends after so many steps, and is tried in so many passes.
+_CLIMB_STEPS = 300
+_PASSES_WITH_SHORT_CUTS = 20
 
 # A position is at rest if a shift would move it by less than this share of the bandwidth.
 _AT_REST = 0.01
@@ -34,14 +37,14 @@ class Modes(NamedTuple):
     labelled: Points
 
 
-def mean_shift(points: Points, quantile: float = 0.5) -> Modes:
+def mean_shift(points: Points, quantile: float = 0.5, tolerance: float = FINE) -> Modes:
     """Find each group's modes and give every point the nearest one.
 
     The bandwidth is the mean distance within which a row finds that ``quantile`` of its group. A group for
     which this is 0 has no scale to work at and is left out.
     """
     keys = points.keys
-    cells = stage(Cells.around_landmarks(points).summary())
+    _, cells = Cells.within(points, tolerance)
     positions = reduce_groups(cells.frame, keys, "point_id", lambda group: _starts(group, quantile), _POSITION)
     peaks = _shifted_to_rest(points, cells, positions)
     modes = stage(reduce_groups(peaks, keys, "support", _separate, f"mode int, {_POSITION}"))
@@ -71,7 +74,7 @@ def _bandwidth(cells: Arrays, quantile: float) -> float:
 def _climb(positions: np.ndarray, cells: Arrays, bandwidth: float) -> np.ndarray:
     """Where positions come to rest when they are shifted on the cells alone. Paths that meet go on as one."""
     path_of = np.arange(len(positions))
-    for _ in range(_MAX_SHIFTS):
+    for _ in range(_CLIMB_STEPS):
         pull = (squared_distances(positions, cells["point"]) <= bandwidth**2) * cells["weight"].astype(float)
         support = pull.sum(axis=1, keepdims=True)
         means = np.divide(pull @ cells["point"], support, out=positions.copy(), where=support > 0).round(12)
@@ -90,19 +93,25 @@ def _starts(cells: Arrays, quantile: float) -> Result:
 
 
 def _shifted_to_rest(points: Points, cells: Staged, positions: DataFrame) -> DataFrame:
-    """Shift the positions on all points, one Spark pass per step; ``support`` is the weight within reach."""
+    """Shift the positions on all points, one Spark pass per step; ``support`` is the weight within reach.
+
+    Plain shifts under a flat kernel always come to rest (Cheng, 1995), so their number needs no limit.
+    """
     figures = {"support": "sum(support)", "mean": vector_aggregate("sum({}) / sum(support)", "total", points.n_dims)}
     at_rest = f"sqrt({squared_distance('mean', 'centre')}) < {_AT_REST} * bandwidth AS at_rest"
     finished = []
-    for step in range(1, _MAX_SHIFTS + 1):
+    for step in count(1):
         pulls = map_groups(points.frame, positions, points.keys, _pulls, _PULL)
         means = aggregate(pulls.where("support > 0"), [*points.keys, "bandwidth", "centre"], figures)
         shifts = stage(means.selectExpr("*", at_rest), moving="count_if(NOT at_rest)")
-        if not shifts.observed["moving"] or step == _MAX_SHIFTS:
-            break
+        if not shifts.observed["moving"]:
+            return union_all([*finished, shifts.frame])
         finished.append(shifts.frame.where("at_rest"))
-        positions = map_groups(shifts.frame.where("NOT at_rest"), cells, points.keys, _moved_on, _POSITION).distinct()
-    return union_all([*finished, shifts.frame])
+        moving = shifts.frame.where("NOT at_rest")
+        if step <= _PASSES_WITH_SHORT_CUTS:
+            positions = map_groups(moving, cells, points.keys, _moved_on, _POSITION).distinct()
+        else:
+            positions = moving.selectExpr(*points.keys, "bandwidth", "mean AS centre").distinct()
 
 
 def _pulls(rows: Arrays, positions: Arrays) -> Result:

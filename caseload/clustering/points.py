@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from caseload.clustering.geometry import vector_of
 from caseload.functions import sql
+from caseload.functions.basics import named
 from caseload.operators.joins import lookup_join
 from caseload.operators.staging import checkpoint
 
@@ -67,6 +68,12 @@ class Population:
         )
         return cls(rows.where(f"{CATEGORY} IS NOT NULL"), len(features))
 
+    @classmethod
+    def of_vectors(cls, df: DataFrame, id_column: str, vector: str, n_features: int) -> Self:
+        """Analyse as a whole a table whose features are in one array without nulls. All its columns stay."""
+        added = {CATEGORY: F.lit(_WHOLE_TABLE), "row_id": named(id_column).cast("long"), "features": named(vector)}
+        return cls(df.withColumns(added), n_features)
+
     @cached_property
     def points(self) -> Points:
         """One weighted point per distinct feature vector, however many rows share it."""

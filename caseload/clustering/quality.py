@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 
 from caseload.clustering.points import CATEGORY, Points, Population, complete_rows
 from caseload.clustering.silhouette import mean_silhouette, silhouettes
+from caseload.clustering.summaries import COARSE
 from caseload.operators.joins import attach_group_figures
 from caseload.operators.scaling import min_max_scale
 from caseload.operators.staging import checkpoint, spread
 
-# Clusters that an algorithm has found are compact, so fewer cells describe them well.
-SEARCH_CELLS = 100
-
 
 def clustering_scores(labelled: Points, metric: str = "euclidean") -> DataFrame:
     """Per clustering: ``n_rows``, the ``cluster_sizes`` (falling) and ``silhouette_avg``.
@@ -22,7 +20,7 @@ def clustering_scores(labelled: Points, metric: str = "euclidean") -> DataFrame:
     """
     weight, silhouette = F.col("weight"), F.col("silhouette")
     clusters = (
-        silhouettes(labelled.stored(), metric, SEARCH_CELLS)
+        silhouettes(labelled.stored(), metric, COARSE)
         .groupBy(*labelled.keys, "cluster_no")
         .agg(
             F.sum(weight).alias("size"),
@@ -40,22 +38,18 @@ def clustering_scores(labelled: Points, metric: str = "euclidean") -> DataFrame:
     )
 
 
-def cluster_validity(labelled: Points) -> DataFrame:
-    """Per cluster its least and greatest silhouette, with its clustering's ``silhouette_avg`` and ``is_valid``.
+def cluster_validity(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """From ``silhouettes``, per cluster the least and greatest, with its clustering's ``silhouette_avg`` and ``is_valid``.
 
     A clustering is valid if no silhouette is negative and every cluster has one above the mean.
     """
-    clusters = (
-        silhouettes(labelled.stored(), n_cells=SEARCH_CELLS)
-        .groupBy(*labelled.keys, "cluster_no")
-        .agg(
-            F.min("silhouette").alias("silhouette_min"),
-            F.max("silhouette").alias("silhouette_max"),
-            mean_silhouette().alias("silhouette"),
-            F.sum("weight").alias("weight"),
-        )
+    clusters = scored.groupBy(*keys, "cluster_no").agg(
+        F.min("silhouette").alias("silhouette_min"),
+        F.max("silhouette").alias("silhouette_max"),
+        mean_silhouette().alias("silhouette"),
+        F.sum("weight").alias("weight"),
     )
-    clustering = Window.partitionBy(*labelled.keys)
+    clustering = Window.partitionBy(*keys)
     mean = F.sum(F.col("weight") * F.col("silhouette")).over(clustering) / F.sum("weight").over(clustering)
     passes = (F.col("silhouette_min") >= 0) & (F.col("silhouette_max") > F.col("silhouette_avg"))
     return (

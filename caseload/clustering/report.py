@@ -64,8 +64,13 @@ def cluster_report(rows: DataFrame, cluster: str, lines: Sequence[Line], by: Seq
     return numbered.selectExpr(*identity, f"inline(array({', '.join(entries)})) AS (line_no, section, label, figure)")
 
 
-def clusters_as_columns(report: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The report as it is read: one row per line, and one column ``cluster_N`` per cluster."""
-    line = [*by, "line_no", "section", "label"]
-    wide = pivot(report, line, "cluster_no", F.first("figure"))
-    return wide.toDF(*line, *[f"cluster_{number}" for number in wide.columns[len(line) :]]).orderBy(*by, "line_no")
+def clusters_as_columns(report: DataFrame, by: Sequence[str] = (), per_page: int = 1000) -> DataFrame:
+    """The report as it is read: one row per line, and one column ``cluster_N`` per cluster.
+
+    Further clusters go on further pages of lines, where N counts on from ``clusters_before``.
+    """
+    before = F.expr(f"int((cluster_no - 1) DIV {per_page} * {per_page})")
+    paged = report.withColumns({"clusters_before": before, "cluster_no": F.col("cluster_no") - before})
+    line = [*by, "clusters_before", "line_no", "section", "label"]
+    wide = pivot(paged, line, "cluster_no", F.first("figure"))
+    return wide.toDF(*line, *[f"cluster_{number}" for number in wide.columns[len(line) :]]).orderBy(*line)

@@ -13,7 +13,9 @@ from caseload.clustering.kmeans import KMeans, labelled_points
 from caseload.clustering.model import ClusterModel
 from caseload.clustering.pca import fewest_components, fit_components
 from caseload.clustering.points import CATEGORY, Points, Population
-from caseload.clustering.quality import clustering_scores
+from caseload.clustering.quality import cluster_validity, clustering_scores
+from caseload.clustering.silhouette import silhouettes
+from caseload.clustering.summaries import COARSE
 from caseload.operators.joins import lookup_join
 from caseload.operators.reshape import append_tables, union_all
 from caseload.operators.staging import checkpoint, stage
@@ -111,6 +113,34 @@ def compare_algorithms(points: Points, n_clusters: int, names: Sequence[str] = t
     return append_tables(dict(zip(algorithms, scores)), "algorithm")
 
 
+class Selection(NamedTuple):
+    """The points once per clustering with ``cluster_no`` and ``silhouette``, and a row of scores per clustering."""
+
+    scored: DataFrame
+    scores: DataFrame
+
+
+def select_clustering(points: Points, names: Sequence[str], cluster_counts: Sequence[int]) -> Selection:
+    """Try each named ``algorithm`` with each count, and keep the clusterings that have as many clusters as asked.
+
+    ``is_best`` marks one per group: valid ones come first, then the higher ``silhouette_avg``.
+    """
+    algorithms = {name: algorithm_named(name) for name in names}
+
+    def labels(name: str) -> DataFrame:
+        return algorithms[name](points, cluster_counts).labelled.stored().frame
+
+    found = run_together(points.frame.sparkSession, [partial(labels, name) for name in algorithms])
+    labelled = points.with_frame(append_tables(dict(zip(algorithms, found)), "algorithm"), "algorithm", "n_clusters")
+    scored = checkpoint(silhouettes(labelled, tolerance=COARSE))
+    last_cluster = F.max("cluster_no").over(Window.partitionBy(*labelled.keys))
+    complete = cluster_validity(scored, labelled.keys).withColumn("last", last_cluster)
+    scores = complete.where("cluster_no = 1 AND last = n_clusters").select(*labelled.keys, "silhouette_avg", "is_valid")
+    merit = [F.desc("is_valid"), F.desc("silhouette_avg"), "n_clusters", "algorithm"]
+    is_best = F.row_number().over(Window.partitionBy(*points.keys).orderBy(*merit)) == 1
+    return Selection(scored, checkpoint(scores.withColumn("is_best", is_best)))
+
+
 def _waves(counts: range) -> Iterator[range]:
     """Ever longer stretches of the counts: most series end early, and the few that go on are cheap."""
     length = 1

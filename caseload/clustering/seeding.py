@@ -1,16 +1,8 @@
-"""Finding starting centres on a bounded weighted sample, inside one task."""
-
-from collections.abc import Callable
+"""Finding starting centres among weighted candidates, inside one task."""
 
 import numpy as np
 
-from caseload.clustering.geometry import closest, means_by_label, squared_distances, sums_by_label
-
-_SAMPLE_ITERATIONS = 100
-_BATCH_SIZE = 1024
-_BATCHES = 100
-
-Improve = Callable[[np.ndarray, np.ndarray, np.ndarray, np.random.Generator], np.ndarray]
+from caseload.clustering.geometry import closest, means_by_label, squared_distances
 
 
 def spread_out_centres(points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
@@ -25,40 +17,25 @@ def spread_out_centres(points: np.ndarray, weights: np.ndarray, count: int, rand
     return points[chosen]
 
 
-def by_lloyd_steps(points: np.ndarray, weights: np.ndarray, centres: np.ndarray, _: np.random.Generator) -> np.ndarray:
+def by_lloyd_steps(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Move the centres to their points' means until no point changes sides or a cluster would fall empty."""
     count, labels = len(centres), closest(points, centres)
-    for _ in range(_SAMPLE_ITERATIONS):
+    visited = set()
+    while labels.tobytes() not in visited:
+        visited.add(labels.tobytes())
         means = means_by_label(points, weights, labels)
-        labels_before, labels = labels, closest(points, means)
+        labels = closest(points, means)
         if not np.bincount(labels, minlength=count).all():
             break
         centres = means
-        if np.array_equal(labels, labels_before):
-            break
-    return centres
-
-
-def by_mini_batches(
-    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, random: np.random.Generator
-) -> np.ndarray:
-    """Pull the centres towards small random batches with a falling step size (Sculley, 2010)."""
-    count, seen = len(centres), np.ones((len(centres), 1))
-    for batch in points[_draw(weights, _BATCHES * _BATCH_SIZE, random)].reshape(_BATCHES, _BATCH_SIZE, -1):
-        labels = closest(batch, centres)
-        new = np.bincount(labels, minlength=count)[:, None]
-        seen += new
-        centres = centres + (sums_by_label(batch, np.ones(len(batch)), labels, count) - new * centres) / seen
     return centres
 
 
-def distinct_starts(
-    points: np.ndarray, weights: np.ndarray, count: int, n_starts: int, seed: int, improve: Improve = by_lloyd_steps
-) -> list[np.ndarray]:
+def distinct_starts(points: np.ndarray, weights: np.ndarray, count: int, n_starts: int, seed: int) -> list[np.ndarray]:
     """The different sets of centres that ``n_starts`` random starts lead to."""
     random, found = np.random.default_rng(seed), {}
     for _ in range(n_starts):
-        centres = improve(points, weights, spread_out_centres(points, weights, count, random), random)
+        centres = by_lloyd_steps(points, weights, spread_out_centres(points, weights, count, random))
         found.setdefault(np.unique(centres.round(9), axis=0).tobytes(), centres)
     return list(found.values())
 

@@ -5,8 +5,8 @@ cluster from which that sum follows:
 
 - cosine: the sum of its unit vectors. Exact.
 - city-block: per axis, the running weights and sums of its distinct values. Exact.
-- Euclidean: weight, mean and spread of a bounded number of cells that hold all its points. Exact while the
-  cluster has no more distinct points than cells, and a close estimate beyond.
+- Euclidean: weight, mean and spread of cells that hold all its points and are no wider than a ``tolerance``
+  allows. Exact where each cell is one point, and a close estimate otherwise.
 """
 
 import math
@@ -20,7 +20,7 @@ from caseload.clustering.arrays import Arrays, Result, runs_of
 from caseload.clustering.geometry import NOISE, squared_distances, squared_length, vector_aggregate
 from caseload.clustering.group_map import map_groups
 from caseload.clustering.points import Points
-from caseload.clustering.summaries import STRATUM_SIZE, Cells
+from caseload.clustering.summaries import FINE, Cells
 from caseload.operators.expressions import aggregate
 from caseload.operators.joins import lookup_join
 from caseload.operators.ordered import Scan, scan_groups
@@ -33,7 +33,7 @@ _MEANS = "own double, other double, own_size long"
 _DistanceSum = Callable[[np.ndarray, Arrays, np.ndarray], tuple[int, np.ndarray]]
 
 
-def silhouettes(labelled: Points, metric: str = "euclidean", n_cells: int = STRATUM_SIZE) -> DataFrame:
+def silhouettes(labelled: Points, metric: str = "euclidean", tolerance: float = FINE) -> DataFrame:
     """Replace the ``point`` of stored points that have a ``cluster_no`` by its ``silhouette`` in its group.
 
     That is (b - a) / max(a, b), for the mean distance a to the other rows of its cluster and the least mean
@@ -41,7 +41,7 @@ def silhouettes(labelled: Points, metric: str = "euclidean", n_cells: int = STRA
     Clusters may be told apart by names instead of numbers.
     """
     if metric in ("euclidean", "l2"):
-        means = _euclidean_means(labelled, n_cells)
+        means = _euclidean_means(labelled, tolerance)
     elif metric in ("manhattan", "cityblock", "l1"):
         means = _city_block_means(labelled)
     elif metric == "cosine":
@@ -61,7 +61,7 @@ def mean_silhouette(where: Column | None = None) -> Column:
     return F.sum(weight * F.col("silhouette")) / F.sum(weight)
 
 
-def _euclidean_means(labelled: Points, n_cells: int) -> DataFrame:
+def _euclidean_means(labelled: Points, tolerance: float) -> DataFrame:
     def distance_sum(points: np.ndarray, cells: Arrays, cluster: np.ndarray) -> tuple[int, np.ndarray]:
         # Adding a cell's whole spread would give the root mean square distance, which lies above the mean.
         # Spread along the line of sight adds next to nothing, so most of one axis's share is taken off.
@@ -70,8 +70,8 @@ def _euclidean_means(labelled: Points, n_cells: int) -> DataFrame:
         squares += np.where(spread < NOISE, 0.0, spread)
         return cells["weight"][cluster].sum(), np.sqrt(squares, out=squares) @ cells["weight"][cluster].astype(float)
 
-    cells = Cells.around_landmarks(labelled.with_frame(labelled.frame, "cluster_no"), n_cells)
-    return _mean_distances(labelled, stage(cells.summary()), distance_sum, n_cells)
+    _, summary = Cells.within(labelled.with_frame(labelled.frame, "cluster_no"), tolerance)
+    return _mean_distances(labelled, summary, distance_sum, summary.observed["most_cells"])
 
 
 def _cosine_means(labelled: Points) -> DataFrame:

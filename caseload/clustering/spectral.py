@@ -12,13 +12,13 @@ from caseload.clustering.arrays import Arrays
 from caseload.clustering.geometry import closest, squared_distances
 from caseload.clustering.points import Points
 from caseload.clustering.seeding import distinct_starts
-from caseload.clustering.summaries import SEED, Cells
+from caseload.clustering.summaries import FINE, SEED, Cells
 
 _STARTS = 10
 _LEAST_DEGREE = 1e-30
 
 
-def spectral(points: Points, cluster_counts: Sequence[int], gamma: float = 1.0) -> Points:
+def spectral(points: Points, cluster_counts: Sequence[int], gamma: float = 1.0, tolerance: float = FINE) -> Points:
     """Find clusters with a low normalised cut, where rows at distance d have affinity exp(-gamma × d²).
 
     Divisions are proposed by k-means on the leading eigenvectors and, since far outliers can take those
@@ -43,7 +43,8 @@ def spectral(points: Points, cluster_counts: Sequence[int], gamma: float = 1.0)
 
         return [best_division(count) for count in counts]
 
-    return Cells.around_landmarks(points).stored().clustered(divide, cluster_counts)
+    condensed, summary = Cells.within(points, tolerance, store=True)
+    return condensed.clustered(divide, cluster_counts, summary.frame)
 
 
 def _improved(labels: np.ndarray, affinity: np.ndarray, degree: np.ndarray) -> tuple[float, np.ndarray]:

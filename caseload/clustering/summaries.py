@@ -10,16 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseload.clustering.arrays import Arrays, Result
-from caseload.clustering.geometry import any_closest, squared_length, vector_aggregate
+from caseload.clustering.geometry import NOISE, any_closest, squared_distances, squared_length, vector_aggregate
 from caseload.clustering.group_map import map_groups, reduce_groups
 from caseload.clustering.points import Points
 from caseload.operators.expressions import aggregate, with_expressions
 from caseload.operators.joins import lookup_join
+from caseload.operators.staging import Staged, stage
 
 # Up to 1000 rows per window, Spark picks the leading rows of each partition before the shuffle.
 STRATUM_SIZE = 999
 SEED = 42
 
+# How wide cells may be, relative to their group and per dimension; see ``Cells.within``.
+FINE, COARSE = 0.07, 0.14
+
 
 def weighted_sample(points: Points, size: int, seed: int = SEED) -> DataFrame:
     """At most ``size`` points per group, with weights that stand for the rest.
@@ -53,11 +57,55 @@ class Cells:
     @classmethod
     def around_landmarks(cls, points: Points, n_cells: int = STRATUM_SIZE) -> Self:
         """Let every point join the nearest of ``n_cells`` drawn points. In a small group each is its own cell."""
+        return cls._around(points, weighted_sample(points, n_cells))
+
+    @classmethod
+    def by_distance(cls, points: Points, per_round: int, n_rounds: int, seed: int) -> Self:
+        """The candidates of k-means|| (Bahmani et al., 2012) with their cells.
+
+        Each round draws from all points, in proportion to their squared distance from those drawn before, so a
+        small heap far from the rest is not overlooked.
+        """
+
+        def gaps(rows: Arrays, drawn: Arrays) -> Result:
+            return {"weight": rows["weight"] * squared_distances(rows["point"], drawn["point"]).min(axis=1)}
+
+        landmarks = weighted_sample(points, per_round, seed)
+        for later in range(1, n_rounds):
+            drawn = stage(landmarks)
+            far = map_groups(points.frame, drawn, points.keys, gaps, "weight double", ["point_id", "point"])
+            more = weighted_sample(points.with_frame(far.where("weight > 0")), per_round, seed + later)
+            landmarks = drawn.frame.unionByName(more)
+        return cls._around(points, landmarks)
 
-        def join_landmark(rows: Arrays, landmarks: Arrays) -> Result:
-            return {"cell": landmarks["point_id"][any_closest(rows["point"], landmarks["point"])]}
+    @classmethod
+    def within(cls, points: Points, tolerance: float = FINE, store: bool = False) -> tuple[Self, Staged]:
+        """Cells that are narrow enough, with their ``summary``. Their number is doubled until they are.
+
+        In every group, the root mean square distance of the rows from their cell's mean is at most ``tolerance``
+        times the number of dimensions times their root mean square distance from the group's mean.
+        """
+        group = f"OVER (PARTITION BY {', '.join(points.keys)})"
+        mean = f"(sum(weight * {{}}) {group} / sum(weight) {group})".format
+        of_mean = " + ".join(f"pow({mean(f'zeroifnull(get(point, {axis}))')}, 2)" for axis in range(points.n_dims))
+        variance = f"{mean(f'(spread + {squared_length("point", points.n_dims)})')} - ({of_mean})"
+        width = f"IF({variance} > {NOISE}, sqrt({mean('spread')} / ({variance})) / size(point), 0) AS width"
+        n_cells = min(STRATUM_SIZE, math.ceil(STRATUM_SIZE * (FINE / tolerance) ** 3))
+        while True:
+            cells = cls.around_landmarks(points, n_cells)
+            cells = cells.stored() if store else cells
+            sized = cells.summary().selectExpr("*", width, f"count(1) {group} AS n_cells")
+            # A group that left many cells unused has no more distinct places to give them to.
+            summary = stage(sized, widest=f"max(IF(n_cells > {n_cells // 2}, width, 0))", most_cells="max(n_cells)")
+            if (summary.observed["widest"] or 0) <= tolerance:
+                return cells, summary
+            n_cells *= 2
+
+    @classmethod
+    def _around(cls, points: Points, landmarks: DataFrame) -> Self:
+        def join_landmark(rows: Arrays, drawn: Arrays) -> Result:
+            return {"cell": drawn["point_id"][any_closest(rows["point"], drawn["point"])]}
 
-        landmarks = weighted_sample(points, n_cells)
         members = map_groups(points.frame, landmarks, points.keys, join_landmark, "cell long", points.attributes)
         return cls(points.with_frame(members))
 
@@ -65,8 +113,11 @@ class Cells:
         """The same cells, checkpointed for callers that both summarise and label them."""
         return type(self)(self.members.stored())
 
-    def summary(self) -> DataFrame:
-        """Per cell: ``weight``, mean ``point``, ``spread`` (mean squared distance to it) and least ``point_id``."""
+    def summary(self, **more: str) -> DataFrame:
+        """Per cell: ``weight``, mean ``point``, ``spread`` (mean squared distance to it) and least ``point_id``.
+
+        ``more`` are further SQL aggregates of the members.
+        """
         n_dims = self.members.n_dims
         mean = "sum(weight * {}) / sum(weight)"
         length = squared_length("point", n_dims)
@@ -76,14 +127,14 @@ class Cells:
             "point": vector_aggregate(mean, "point", n_dims),
             "spread": mean.format(length),
         }
-        cells = aggregate(self.members.frame, [*self.members.keys, "cell"], figures)
+        cells = aggregate(self.members.frame, [*self.members.keys, "cell"], figures | more)
         return with_expressions(cells, {"spread": f"greatest(spread - {length}, 0)"})
 
     def clustered(
         self,
         divide: Callable[[Arrays, Sequence[int]], Sequence[np.ndarray]],
         cluster_counts: Sequence[int],
-        summary: DataFrame | None = None,
+        summary: DataFrame,
     ) -> Points:
         """Cluster each group's cells and hand the result down to their points.
 
@@ -96,8 +147,8 @@ class Cells:
             numbers = [_numbers_by_size(labels, cells["weight"]) for labels in divide(cells, counts)]
             return {"subcluster_no": np.arange(len(cells)) + 1, "_numbers": np.column_stack(numbers)}
 
-        cells = self.summary() if summary is None else summary
-        per_cell = reduce_groups(cells, keys, "point_id", numbered, "subcluster_no int, _numbers array<int>", ["cell"])
+        schema = "subcluster_no int, _numbers array<int>"
+        per_cell = reduce_groups(summary, keys, "point_id", numbered, schema, ["cell"])
         labelled = lookup_join(self.members.frame, per_cell, [*keys, "cell"], "inner").select(
             "*", F.explode(F.map_from_arrays(F.lit(counts), "_numbers")).alias("n_clusters", "cluster_no")
         )

@@ -1,19 +1,24 @@
 """Cluster studies per category: searching, validating, mapping and reporting."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseload.clustering.kmeans import KMeans, labelled_points, with_all_clusters
+from caseload.clustering.algorithms import algorithm_named
+from caseload.clustering.kmeans import with_all_clusters
 from caseload.clustering.model import ClusterModel
 from caseload.clustering.pca import fit_components
 from caseload.clustering.points import CATEGORY, Points, Population
-from caseload.clustering.quality import SEARCH_CELLS, cluster_validity
+from caseload.clustering.quality import cluster_validity
 from caseload.clustering.report import cluster_report, clusters_as_columns
-from caseload.clustering.search import GridSearch, study
+from caseload.clustering.search import GridSearch, select_clustering, study
 from caseload.clustering.silhouette import silhouettes
+from caseload.clustering.summaries import COARSE
 from caseload.operators.distributions import box_plot
 from caseload.operators.joins import lookup_join
 from caseload.operators.ordered import number_rows
+from caseload.operators.reshape import append_tables
 from caseload.operators.staging import checkpoint, stage
 from caseload.plans.profiles.definitions import (
     REPORT_LINES,
@@ -27,6 +32,7 @@ from caseload.sources.datasets import DatasetStore
 
 PLANE_CLUSTER_COUNTS = range(3, 7)
 MAP_CLUSTERS = 3
+RIVAL_ALGORITHMS = ("KMeans", "Ward", "Spectral")
 _LEAST_ROWS_IN_PLANE = 7
 _LEAST_ROWS_IN_SPACE = 10
 
@@ -52,23 +58,52 @@ def cluster_study(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return saved["labelled_patients"].select("patient_id", "program_type", *outcome)
 
 
-def cluster_grid_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Try component and cluster counts per programme type, and save the sound ones as ``cluster_scores``."""
-    topic, search = "program_type", GridSearch()
-    tried = search.run(patients(read_profiles(spark, data_dir), topic))
+def cluster_grid_search(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, algorithms: Sequence[str] = ("KMeans",)
+) -> DataFrame:
+    """Try component and cluster counts per programme type, and save the sound ones as ``cluster_scores``.
+
+    With several algorithms, the result has a column that tells them apart.
+    """
+    topic = "program_type"
+    by_type = patients(read_profiles(spark, data_dir), topic)
+    tried = append_tables({name: GridSearch(algorithm=name).run(by_type) for name in algorithms}, "algorithm")
     scores = ("silhouette_avg", "miss_classified_share", "worst_assignment")
-    labels = {"topic": F.lit(topic), "metric": F.lit(search.metric), "algorithm": F.lit(search.algorithm)}
-    kept = tried.where("kept").select(CATEGORY, "n_comps", "n_clusters", *scores).withColumns(labels)
+    labels = {"topic": F.lit(topic), "metric": F.lit(GridSearch.metric)}
+    kept = tried.where("kept").select(CATEGORY, "n_comps", "n_clusters", *scores, "algorithm").withColumns(labels)
     DatasetStore.at(spark, out_dir).save("cluster_scores", kept)
-    return tried.select(category_as(topic), "n_comps", "n_clusters", "n_rows", "centres", *scores, "kept")
+    which = ["algorithm"] if len(algorithms) > 1 else []
+    centres = ["centres"] if "centres" in tried.columns else []
+    return tried.select(category_as(topic), *which, "n_comps", "n_clusters", "n_rows", *centres, *scores, "kept")
+
 
+def cluster_algorithm_selection(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, algorithms: Sequence[str] = RIVAL_ALGORITHMS
+) -> DataFrame:
+    """Cluster each programme type's plane by several algorithms into three to six, and mark the best clustering.
 
-def cluster_count_validity(spark: SparkSession, data_dir: str) -> DataFrame:
+    Saves the ``selection_scores`` of all clusterings, and the ``selection_map`` of the best ones.
+    """
+    by_type = patients(read_profiles(spark, data_dir), "program_type")
+    scored, scores = select_clustering(_with_coordinates(_plane(by_type), "x", "y"), algorithms, PLANE_CLUSTER_COUNTS)
+    which = ("algorithm", "n_clusters")
+    figures = ("cluster_no", "silhouette", "silhouette_avg", "is_valid", "is_best")
+    per_point = lookup_join(scored, scores, [CATEGORY, *which], "inner").groupBy("point_id", "x", "y")
+    per_point = per_point.agg(F.collect_list(F.struct(*which, *figures)).alias("clusterings"))
+    rows = by_type.rows_with(per_point, "x", "y", "clusterings")
+    rows = rows.select(patient_id(), category_as("program_type"), "x", "y", F.inline("clusterings"))
+    scores = scores.withColumnRenamed(CATEGORY, "program_type")
+    DatasetStore.at(spark, out_dir).save_all({"selection_scores": scores, "selection_map": rows.where("is_best")})
+    return rows.select("patient_id", *which, "program_type", *figures)
+
+
+def cluster_count_validity(spark: SparkSession, data_dir: str, algorithm: str = "KMeans") -> DataFrame:
     """Cluster each programme type's plane into three to six, and test each clustering by its silhouettes."""
     points = _plane(patients(read_profiles(spark, data_dir), "program_type"))
-    centres = with_all_clusters(KMeans().fit(points, PLANE_CLUSTER_COUNTS), points.keys)
-    verdicts = cluster_validity(labelled_points(points, centres))
-    return lookup_join(verdicts, centres, [CATEGORY, "n_clusters", "cluster_no"]).select(
+    clustering = algorithm_named(algorithm)(points, PLANE_CLUSTER_COUNTS)
+    centres = with_all_clusters(clustering.markers(), points.keys)
+    verdicts = cluster_validity(silhouettes(clustering.labelled.stored(), tolerance=COARSE), clustering.labelled.keys)
+    return lookup_join(verdicts, centres, [CATEGORY, "n_clusters", "cluster_no"], "inner").select(
         category_as("program_type"),
         "n_clusters",
         "cluster_no",
@@ -81,28 +116,30 @@ def cluster_count_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cluster_map_2d(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def cluster_map_2d(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, algorithm: str = "KMeans"
+) -> DataFrame:
     """Lay out each programme type's scatter and silhouette plot of three clusters, and save the ``map_centres``."""
     by_type = patients(read_profiles(spark, data_dir), "program_type")
-    points = _plane(by_type)
-    centres = KMeans().fit(points, [MAP_CLUSTERS])
+    clustering = algorithm_named(algorithm)(_with_coordinates(_plane(by_type), "x", "y"), [MAP_CLUSTERS])
     place = coordinates("centre", "x", "y")
-    markers = centres.frame.select(category_as("program_type"), "cluster_no", *place, "n_points")
+    markers = clustering.markers().frame.select(category_as("program_type"), "cluster_no", *place, "n_points")
     DatasetStore.at(spark, out_dir).save("map_centres", markers)
 
-    labelled = labelled_points(points.with_frame(points.frame.select("*", *coordinates("point", "x", "y"))), centres)
     drawn = ("x", "y", "cluster_no", "silhouette")
-    rows = by_type.rows_with(silhouettes(labelled.stored(), n_cells=SEARCH_CELLS), *drawn)
+    rows = by_type.rows_with(silhouettes(clustering.labelled.stored(), tolerance=COARSE), *drawn)
     bars = number_rows(stage(rows), [CATEGORY, "cluster_no"], ["silhouette", "row_id"], "bar_no")
     return bars.select(patient_id(), category_as("program_type"), *drawn, "bar_no")
 
 
-def cluster_map_3d(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_map_3d(spark: SparkSession, data_dir: str, algorithm: str = "KMeans") -> DataFrame:
     """Place each main product's patients in that product's own three components, in three clusters."""
     by_product = patients(read_profiles(spark, data_dir), "main_prod")
-    model = ClusterModel.fit(by_product, 3, MAP_CLUSTERS, whiten=False, min_rows=_LEAST_ROWS_IN_SPACE)
-    place = coordinates("point", "x", "y", "z")
-    return model.predict(by_product).select(patient_id(), category_as("main_prod"), *place, "cluster_no")
+    projection = fit_components(by_product.points, _LEAST_ROWS_IN_SPACE).projection(3, whiten=False)
+    space = _with_coordinates(projection.points(by_product.points), "x", "y", "z")
+    drawn = ("x", "y", "z", "cluster_no")
+    rows = by_product.rows_with(algorithm_named(algorithm)(space, [MAP_CLUSTERS]).labelled.frame, *drawn)
+    return rows.select(patient_id(), category_as("main_prod"), *drawn)
 
 
 def cluster_age_box_plots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +156,10 @@ def cluster_profile_report(spark: SparkSession, data_dir: str, out_dir: str | No
     return report.select("cluster_no", "line_no", "main_prod", "section", "label", "figure")
 
 
+def _with_coordinates(points: Points, *names: str) -> Points:
+    return points.with_frame(points.frame.select("*", *coordinates("point", *names)))
+
+
 def _plane(population: Population) -> Points:
     """Each category's points on its own first two components, unwhitened."""
     components = fit_components(population.points, _LEAST_ROWS_IN_PLANE)

@@ -4,13 +4,14 @@ import numpy as np
 import pytest
 
 from caseload.clustering import hierarchy
+from caseload.clustering import mean_shift as shifting
 from caseload.clustering.algorithms import ALGORITHMS, algorithm_named
 from caseload.clustering.kmeans import KMeans
 from caseload.clustering.mean_shift import mean_shift
 from caseload.clustering.summaries import Cells, weighted_sample
 from tests.support import brute_force as exact
 from tests.support.points import blobs, column_by_id, points_of, population_of
-from tests.support.rows import assert_rows
+from tests.support.rows import assert_rows, table
 
 
 @pytest.mark.parametrize("name", ALGORITHMS)
@@ -87,3 +88,63 @@ def test_samples_are_bounded_and_cells_hold_every_row(spark):
     assert len(cells) == 50 and cells.weight.sum() == weights.sum()
     np.testing.assert_allclose(cells.weight @ means, weights @ x)
     assert cells.weight @ (cells.spread + (means**2).sum(axis=1)) == pytest.approx(weights @ (x**2).sum(axis=1))
+
+
+def test_cells_are_refined_until_they_are_narrow_enough(spark):
+    x = np.random.default_rng(9).normal(size=(8000, 2))
+    cells = Cells.within(points_of(spark, x), tolerance=0.025)[1].frame.toPandas()
+    assert len(cells) > 1000 and np.sqrt(np.average(cells.spread, weights=cells.weight) / x.var(axis=0).sum()) <= 0.05
+
+
+def test_a_start_that_trails_after_one_step_wins_at_rest(spark):
+    x = np.array([[0.0], [1.0], [2.0], [6.0], [7.0], [20.0], [21.0]])
+    # The first start is stuck at a cost of 38.8 from the outset. The second costs 197.5 after a step and 3 at rest.
+    starts = [("all", 3, no, 1.0, [c]) for no, start in enumerate([(3.2, 20.0, 21.0), (0.0, 1.0, 9.0)]) for c in start]
+    starts = table(spark, "category string, n_clusters int, start int, variance double, centre array<double>", *starts)
+    centres = KMeans().fit_from(points_of(spark, x), starts).frame
+    assert_rows(centres.select("cluster_no", "centre"), [(1, [1.0]), (2, [6.5]), (3, [20.5])])
+
+
+def test_mini_batches_of_many_points_come_close_to_full_kmeans_and_miss_no_far_heap(spark):
+    x = np.r_[blobs([12_000, 9000, 6000, 3000])[0] + np.random.default_rng(1).normal(0, 0.6, (30_000, 2)), [[900, 0]]]
+    centres = column_by_id(KMeans().fit_mini_batches(points_of(spark, x), [5]).frame, "centre", "cluster_no")
+    labels = exact.distances(x, centres).argmin(axis=1)
+    assert exact.cost(x, labels) <= 1.02 * exact.cost(x, exact.kmeans(x, 5, starts=3))
+    assert exact.share_nearest_own_mean(x, labels) >= 0.98 and centres[-1].tolist() == [900, 0]
+
+
+def test_average_linkage_of_many_points_is_that_of_all_pairs(spark):
+    x = np.random.default_rng(10).normal(size=(1050, 3))
+    linked, sums = np.zeros((len(x), len(x)), bool), exact.distances(x, x, "manhattan")
+    np.put_along_axis(linked, exact.nearest_others(x, 20), True, axis=1)
+    (one, other), labels = np.nonzero(linked), np.arange(len(x))
+    for _ in range(len(x) - 5):
+        a, b, sizes = labels[one], labels[other], np.bincount(labels)
+        best = np.where(a == b, np.inf, sums[a, b] / (sizes[a] * sizes[b])).argmin()
+        sums[a[best]] += sums[b[best]]
+        sums[:, a[best]] += sums[:, b[best]]
+        labels[labels == b[best]] = a[best]
+    found = column_by_id(hierarchy.average_linkage(points_of(spark, x), [5]).frame, "cluster_no")
+    assert exact.partition_of(found) == exact.partition_of(labels)
+
+
+def test_average_linkage_on_a_grid_does_not_depend_on_ids(spark):
+    points = points_of(spark, np.random.default_rng(11).normal(size=(1500, 2)))
+    shifted = points.with_frame(points.frame.withColumn("point_id", points.frame.point_id + 1))
+    first, second = (hierarchy.average_linkage(given, [5], exact_points=0).frame for given in (points, shifted))
+    assert column_by_id(first, "cluster_no").tolist() == column_by_id(second, "cluster_no").tolist()
+
+
+def test_birch_takes_thousands_of_subclusters(spark):
+    x = (np.arange(8100) + 10**6 * (np.arange(8100) // 3000) + np.random.default_rng(12).uniform(size=8100))[:, None]
+    result = hierarchy.birch(points_of(spark, x), [3]).frame
+    assert_rows(result.groupBy("cluster_no").agg({"subcluster_no": "max"}), [(1, 3000), (2, 6000), (3, 8100)])
+
+
+def test_modes_come_to_rest_without_short_cuts_too(spark, monkeypatch):
+    monkeypatch.setattr(shifting, "_PASSES_WITH_SHORT_CUTS", 0)
+    monkeypatch.setattr(shifting, "_CLIMB_STEPS", 1)
+    x = np.random.default_rng(13).normal(size=(12, 2))
+    modes = mean_shift(points_of(spark, x)).table.collect()
+    centres, bandwidth = np.array([mode.centre for mode in modes]), modes[0].bandwidth
+    assert np.linalg.norm(exact.shifted(centres, x, bandwidth) - centres, axis=1).max() < 0.01 * bandwidth

@@ -45,6 +45,14 @@ def test_nearest_group_ties_go_to_the_first_name(spark, n_groups):
     assert_rows(placed, [(1, "9998", 1 / (2 * n_groups - 2)), (2, "9997", 0.0)])
 
 
+@pytest.mark.parametrize("n_groups", [2000, 2001])
+def test_near_ties_go_to_the_first_name_on_both_routes(spark, n_groups):
+    near = [(name, 0.25 + gap * 1e-10) for name, gap in zip("Aabcde", (30, 8, 3, 2, 1, 0))]
+    far = [(f"z{n}", 1 - n / 10**4) for n in range(n_groups - 7)]
+    model = GroupCentres.fit(table(spark, "kind string, x double", ("low", 0.0), *near, *far), ["x"], "kind")
+    assert_rows(model.place(table(spark, "id int, x double", (1, 0.2))), [(1, "a", 0.05)])
+
+
 def test_without_groups_no_row_is_placed_but_all_stay(spark):
     rows = table(spark, "kind string, x int", (None, 1), (None, 2))
     assert_rows(GroupCentres.fit(rows, ["x"], "kind").place(rows), [(None, None, None)] * 2)

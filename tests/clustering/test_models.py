@@ -5,6 +5,7 @@ from numpy.testing import assert_allclose
 
 from caseload.clustering.model import ClusterModel
 from caseload.clustering.pca import fit_components
+from caseload.clustering.report import Line, cluster_report, clusters_as_columns
 from caseload.clustering.search import GridSearch, study
 from tests.support import brute_force as exact
 from tests.support.points import blobs, column_by_id, population_of
@@ -56,3 +57,9 @@ def test_grid_search_takes_any_algorithm_and_metric(spark):
     expected = exact.silhouettes(exact.scores(x, 2, whiten=True), heaps, "manhattan").mean()
     tried = search.run(population_of(spark, {"a": x}))
     assert_rows(tried.select("cluster_sizes", "silhouette_avg", "kept"), [([20, 15, 10], expected, True)])
+
+
+def test_a_wide_report_goes_on_over_pages(spark):
+    report = cluster_report(spark.range(10_001), "id", [Line("all", "id", "min", "id")])
+    wide = clusters_as_columns(report, per_page=2).where("clusters_before >= 9998")
+    assert_rows(wide, [(9998, 1, "all", "id", 9998.0, 9999.0), (10_000, 1, "all", "id", 10_000.0, None)])

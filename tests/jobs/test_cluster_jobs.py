@@ -293,3 +293,26 @@ def test_age_box_plots_describe_the_clusters_of_the_map(spark, odd_tables):
     ages = drawn.groupby(["program_type", "cluster_no"]).age_num.agg(["size", "median"]).reset_index()
     boxes = studies.cluster_age_box_plots(spark, odd_tables).select("program_type", "cluster_no", "n_rows", "q2")
     assert_rows(boxes, ages.itertuples(index=False))
+
+
+def test_the_best_clustering_is_chosen_among_algorithms(spark, data_dir, profiles, store):
+    result = studies.cluster_algorithm_selection(spark, data_dir, store.root)
+    for group, found in per_category(result, profiles, "program_type", 6):
+        x, merits = exact.scores(exact.features_of(group), 2, False), []
+        yardsticks = {count: exact.kmeans(x, count) for count in set(found.n_clusters)}
+        for (algorithm, count), rows in found.groupby(["algorithm", "n_clusters"]):
+            rows = per_patient(rows, group)
+            labels, own = sound_labels(rows, x, count), rows.silhouette
+            measure = exact.normalised_cut if algorithm == "Spectral" else exact.cost
+            assert measure(x, labels) <= (2 if algorithm == "Ward" else 1.25) * measure(x, yardsticks[count]) + 1e-9
+            assert_allclose(own, exact.silhouettes(x, labels), atol=0.05)
+            is_valid = own.min() >= 0 and (own.groupby(labels).max() > own.mean()).all()
+            assert set(rows.is_valid) == {is_valid} and np.allclose(rows.silhouette_avg, own.mean())
+            merits.append((is_valid, round(own.mean(), 9), rows.is_best.all()))
+        assert [is_best for *_, is_best in sorted(merits)] == [False] * 11 + [True]
+    assert store.load("selection_map").count() == result.where("is_best").count()
+
+
+def test_validity_series_take_another_algorithm(spark, samples):
+    series = studies.cluster_count_validity(spark, str(samples / "sf0.001"), "Ward").toPandas()
+    assert (series.groupby(["program_type", "n_clusters"]).size().reset_index(name="n").eval("n == n_clusters")).all()
