@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from caseload.functions.basics import named
 from caseload.functions.display import percent_text
 from caseload.functions.text import replace, sanitize, strip
-from caseload.operators.columns import column_listing, number_columns, rename_columns
+from caseload.operators.columns import column_listing, number_columns, rename_columns, told_apart
 from caseload.operators.joins import translate
 from caseload.operators.staging import small_frame
 
@@ -38,9 +38,9 @@ def sanitize_texts(spark: SparkSession, texts: Sequence[str]) -> list[str]:
     return [codes[text] for text in texts]
 
 
-def sanitize_names(df: DataFrame) -> DataFrame:
-    """Sanitize the column names."""
-    return rename_columns(df, dict(zip(df.columns, sanitize_texts(df.sparkSession, df.columns))).get)
+def sanitize_names(df: DataFrame, number_repeats: bool = False) -> DataFrame:
+    """Sanitize the column names. Equal results are refused, unless ``number_repeats`` tells them apart."""
+    return _renamed(df, sanitize_texts(df.sparkSession, df.columns), number_repeats)
 
 
 def header_translations(df: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -52,13 +52,17 @@ def header_translations(df: DataFrame, dictionary: DataFrame) -> DataFrame:
     return translate(listing, "header", dictionary, into="header")
 
 
-def translate_headers(df: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Give the columns their translated headers, refusing to give two columns the same one."""
+def translate_headers(df: DataFrame, dictionary: DataFrame, number_repeats: bool = False) -> DataFrame:
+    """Give the columns their translated headers. Equal ones are refused, unless ``number_repeats`` tells them apart."""
     headers = dict(header_translations(df, dictionary).select("column_name", "header").collect())
-    return rename_columns(df, headers.get)
+    return _renamed(df, [headers[name] for name in df.columns], number_repeats)
 
 
 def format_as_percent(df: DataFrame, columns: Sequence[str] | None = None, places: int = 2) -> DataFrame:
     """Show fractions as percent texts, by default in all numeric columns."""
     chosen = number_columns(df) if columns is None else columns
     return df.withColumns({name: percent_text(named(name), places) for name in chosen})
+
+
+def _renamed(df: DataFrame, names: Sequence[str], number_repeats: bool) -> DataFrame:
+    return rename_columns(df, dict(zip(df.columns, told_apart(names) if number_repeats else names)).get)

@@ -69,6 +69,18 @@ def require_distinct_names(names: Iterable[str]) -> None:
         raise ValueError(f"Column names would occur twice: {repeated}")
 
 
+def told_apart(names: Sequence[str]) -> list[str]:
+    """The names, with the first free suffix of ``_2``, ``_3`` and so on after each that repeats an earlier one."""
+    taken, seen, distinct = {name.lower() for name in names}, set(), []
+    for name in names:
+        if name.lower() in seen:
+            name = next(f"{name}_{n}" for n in range(2, len(names) + 2) if f"{name}_{n}".lower() not in taken)
+        taken.add(name.lower())
+        seen.add(name.lower())
+        distinct.append(name)
+    return distinct
+
+
 def require_columns(df: DataFrame, names: Iterable[str]) -> None:
     """Fail if one of the names is no column of the table."""
     if unknown := sorted(set(names) - set(df.columns)):

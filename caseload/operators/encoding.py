@@ -19,19 +19,18 @@ from caseload.operators.staging import Staged, collect_at_most, stage
 _MISSING = "nan"
 
 
-def find_categories(df: DataFrame, columns: Sequence[str]) -> list[tuple[str, str]]:
-    """Each column with each of its non-null values as text, in column order and then in code-point order.
-
-    They become columns or vector slots, so their number is limited; ``label_encode`` has no such limit.
-    """
-    return _in_order(_spellings(df, columns, with_null=False), columns)
-
-
-def one_hot(df: DataFrame, columns: Sequence[str], prefix: str = "DUM", with_null: bool = False) -> DataFrame:
+def one_hot(
+    df: DataFrame,
+    columns: Sequence[str],
+    prefix: str = "DUM",
+    with_null: bool = False,
+    max_columns: int = MAX_GENERATED_COLUMNS,
+) -> DataFrame:
     """Add a 0/1 column per value, named ``PREFIX_COLUMN_VALUE`` in sanitized form.
 
     Spellings that sanitize alike, of which there may be any number, share a column. Null sets no indicator
-    unless ``with_null`` gives it its own. A numeric column is fit for a model and is only copied.
+    unless ``with_null`` gives it its own. A numeric column is fit for a model and is only copied. More than
+    ``max_columns`` indicators are an error; ``FeatureSlots`` takes any number, in one array.
     """
     numbers = [name for name in columns if name in number_columns(df)]
     texts = [name for name in columns if name not in numbers]
@@ -39,7 +38,7 @@ def one_hot(df: DataFrame, columns: Sequence[str], prefix: str = "DUM", with_nul
     spellings = stage(_spellings(df, texts, with_null).withColumn("indicator", indicator))
 
     tests = defaultdict(list)
-    for column, name in _in_order(spellings.frame.select("column_name", "indicator").distinct(), texts):
+    for column, name in _in_order(spellings.frame.select("column_name", "indicator").distinct(), texts, max_columns):
         tests[name].append(f"_indicator_{texts.index(column)} = {sql.text(name)}")
     added = {f"{prefix}_{name}".lstrip("_").upper(): sql.quoted(name) for name in numbers}
     require_distinct_names([*df.columns, *added, *tests])
@@ -72,8 +71,8 @@ def _spellings(df: DataFrame, columns: Sequence[str], with_null: bool) -> DataFr
     return stack(with_expressions(df, {name: _as_text(name, with_null) for name in columns}), [], columns).distinct()
 
 
-def _in_order(pairs: DataFrame, columns: Sequence[str]) -> list[tuple[str, str]]:
-    found = collect_at_most(pairs, MAX_GENERATED_COLUMNS, "categories to encode")
+def _in_order(pairs: DataFrame, columns: Sequence[str], limit: int) -> list[tuple[str, str]]:
+    found = collect_at_most(pairs, limit, "categories to encode")
     return sorted(found, key=lambda pair: (columns.index(pair[0]), pair[1]))
 
 

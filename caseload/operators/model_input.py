@@ -1,24 +1,84 @@
-"""From a prepared table to the input of a model: a target and one feature vector per row."""
+"""From a prepared table to the input of a model: one feature vector per row, with or without a target."""
 
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from dataclasses import dataclass, replace
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseload.functions import sql
 from caseload.functions.basics import named
-from caseload.operators.encoding import find_categories
+from caseload.operators.columns import keep_columns
 from caseload.operators.filters import remove_values
+from caseload.operators.joins import lookup_join
+from caseload.operators.ordered import number_rows
 from caseload.operators.profile import completeness
-from caseload.operators.staging import small_frame
+from caseload.operators.reshape import union_all
+from caseload.operators.staging import Staged, small_frame, stage
 
 
-class FeatureVector(NamedTuple):
-    """An ``array<double>`` expression, and a table of its slots with ``feature_no`` from 1 and ``feature``."""
+@dataclass(frozen=True)
+class FeatureSlots:
+    """The layout of a vector: the named ``numbers``, then an indicator per value of each ``categorical`` column.
 
-    values: Column
-    names: DataFrame
+    ``names`` has a row per slot: ``feature_no`` from 1, ``feature``, and for an indicator its ``column_name``
+    and ``col_value``. Being a table, it may have any number of slots, and it can be saved for later rows.
+    """
+
+    numbers: Mapping[str, Column]
+    categorical: Sequence[str]
+    names: Staged
+
+    @classmethod
+    def fit(cls, df: DataFrame, numbers: Mapping[str, Column], categorical: Sequence[str] = ()) -> Self:
+        """Give a slot to each non-null value in ``df``, column by column and in code-point order."""
+        as_texts = sql.array((f"string({sql.quoted(name)})" for name in categorical), "string")
+        values = df.selectExpr(f"posexplode({as_texts}) AS (place, col_value)").dropna().distinct()
+        indicators = number_rows(stage(values), [], ["place", "col_value"], "nth").selectExpr(
+            f"nth + {len(numbers)} AS feature_no",
+            f"{sql.texts(categorical)}[place] AS column_name",
+            "col_value",
+            "concat(column_name, '=', col_value) AS feature",
+        )
+        first = small_frame(df.sparkSession, enumerate(numbers, 1), "feature_no bigint, feature string")
+        return cls(numbers, categorical, stage(union_all([first, indicators])))
+
+    @classmethod
+    def load(cls, names: DataFrame, numbers: Mapping[str, Column], categorical: Sequence[str] = ()) -> Self:
+        """The layout of saved ``names``. The numbers must be those that it was fitted with."""
+        slots = cls(numbers, categorical, stage(names))
+        saved = [row.feature for row in slots.names.frame.where("column_name IS NULL").orderBy("feature_no").collect()]
+        if set(saved) != set(numbers):
+            raise ValueError(f"The slots were saved for the numbers {saved}.")
+        return replace(slots, numbers={name: numbers[name] for name in saved})
+
+    def sparse(self, df: DataFrame) -> DataFrame:
+        """Add ``numbers``, the rising ``active_slots``, and the ``unseen_columns``, whose value has no slot."""
+        rows = df
+        for place, name in enumerate(self.categorical):
+            rows = self._with_slot(rows, name, f"_slot_{place}")
+        slots = {name: f"_slot_{place}" for place, name in enumerate(self.categorical)}
+        unseen = {name: f"{slot} IS NULL AND {sql.quoted(name)} IS NOT NULL" for name, slot in slots.items()}
+        added = {
+            "numbers": F.array(*[number.cast("double") for number in self.numbers.values()]).cast("array<double>"),
+            "active_slots": F.array_compact(F.expr(sql.array(slots.values(), "bigint"))),
+            "unseen_columns": F.expr(sql.names_where(unseen)),
+        }
+        return keep_columns(rows.withColumns(added), [*df.columns, *added])
+
+    def dense(self, df: DataFrame) -> DataFrame:
+        """Add ``features``, an array with every slot. A null or unseen value sets no indicator."""
+        indicators = f"""transform(array_repeat(0, {self.names.n_rows - len(self.numbers)}),
+            (zero, place) -> double(array_contains(active_slots, place + {len(self.numbers) + 1}L)))"""
+        vectors = self.sparse(df).withColumn("features", F.concat("numbers", F.expr(indicators)))
+        return keep_columns(vectors, [*df.columns, "features"])
+
+    def _with_slot(self, rows: DataFrame, column: str, into: str) -> DataFrame:
+        of_column = self.names.narrowed(
+            lambda df: df.where(F.col("column_name") == column).selectExpr("col_value AS _text", f"feature_no AS {into}")
+        )
+        return lookup_join(rows.withColumn("_text", named(column).cast("string")), of_column, ["_text"])
 
 
 class ModelInput(NamedTuple):
@@ -30,19 +90,6 @@ class ModelInput(NamedTuple):
     removed_targets: DataFrame
 
 
-def feature_vector(df: DataFrame, numbers: Mapping[str, Column], categorical: Sequence[str] = ()) -> FeatureVector:
-    """The named numbers in order, then one 0/1 slot per value that a categorical column takes in ``df``.
-
-    The layout is fixed by ``df``, so the expression gives equal slots on any part of it, or on later rows.
-    """
-    categories = find_categories(df, categorical)
-    tests = [f"string({sql.quoted(column)}) <=> {sql.text(value)}" for column, value in categories]
-    indicators = F.expr(sql.array(tests, "double"))
-    values = F.concat(F.array(*[number.cast("double") for number in numbers.values()]), indicators)
-    names = enumerate([*numbers, *(f"{column}={value}" for column, value in categories)], 1)
-    return FeatureVector(values, small_frame(df.sparkSession, names, "feature_no int, feature string"))
-
-
 def model_input(
     df: DataFrame,
     id_column: str,
@@ -55,7 +102,7 @@ def model_input(
 
     The indicators come from the whole table, so the vector's layout doesn't depend on what is removed.
     """
-    features = feature_vector(df, numbers, categorical)
+    slots = FeatureSlots.fit(df, numbers, categorical)
     removal = remove_values(df, target, unwanted_targets)
-    matrix = removal.kept.select(named(id_column), named(target).alias("y"), features.values.alias("features"))
-    return ModelInput(matrix, features.names, completeness(df), removal.report())
+    matrix = slots.dense(removal.kept).select(named(id_column), named(target).alias("y"), "features")
+    return ModelInput(matrix, slots.names.frame, completeness(df), removal.report())

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 
 from caseload.plans.directory import loading, publishing
 from caseload.plans.profiles import clusters, components, features as profile_features, similarity, studies
-from caseload.plans.registry import activity, charts, cleaning, features, layout, profiling, storage
+from caseload.plans.registry import activity, charts, cleaning, features, layout, profiling, storage, typology
 
 Job = Callable[..., DataFrame]
 
 _MODULES = (
     *(loading, publishing),
-    *(storage, profiling, activity, cleaning, layout, features, charts),
+    *(storage, profiling, activity, cleaning, layout, features, charts, typology),
     *(profile_features, components, similarity, clusters, studies),
 )
 

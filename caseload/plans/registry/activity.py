@@ -5,12 +5,18 @@ from pyspark.sql import functions as F
 
 from caseload.functions.basics import all_filled
 from caseload.functions.display import ratio_percent_text, ratio_two_digits, red_below
+from caseload.functions.numbers import quotient_half_up
+from caseload.functions.text import sanitize
+from caseload.operators.cleaning import format_as_percent, header_translations, sanitize_names, translate_headers
+from caseload.operators.columns import find_columns
 from caseload.operators.frequency import group_sizes, most_frequent
+from caseload.operators.joins import lookup_join
 from caseload.operators.keyed import first_per_each_key
 from caseload.operators.ordered import Scan, nulls_last, number_rows_by_each, rank_rows, scan_groups
 from caseload.operators.profile import group_statistics
-from caseload.operators.reshape import append_tables
+from caseload.operators.reshape import append_tables, stack
 from caseload.operators.sets import period_overlap
+from caseload.operators.staging import checkpoint
 from caseload.sources.datasets import DatasetStore
 from caseload.sources.tables import read_table
 
@@ -67,6 +73,29 @@ def yearly_trend_formatted(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def center_share_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give each centre's yearly share of every flag as a percent text, with the flag's French header.
+
+    Saves the wide table as ``center_shares_fr`` under those headers, and as ``center_shares`` under their codes.
+    """
+    treatments, keys = read_table(spark, data_dir, "treatments"), ["center_id", "yr_treatment"]
+    dictionary = read_table(spark, data_dir, "label_dictionary").select("code", "label_fr")
+    flags = find_columns(treatments, prefix="bin_")
+    # Rounding the exact quotient first leaves nothing for the percent format to round.
+    shares = [
+        (quotient_half_up(10_000 * F.count_if(F.col(flag) == 1), F.nullifzero(F.count(flag))) / 10_000).alias(flag)
+        for flag in flags
+    ]
+    wide = checkpoint(format_as_percent(treatments.where(all_filled(keys)).groupBy(keys).agg(*shares), flags))
+    french = translate_headers(wide, dictionary, number_repeats=True)
+    coded = sanitize_names(french, number_repeats=True)
+    DatasetStore.at(spark, out_dir).save_all({"center_shares_fr": french, "center_shares": coded})
+
+    headers = header_translations(wide, dictionary).withColumn("header_code", sanitize(F.col("header")))
+    cells = lookup_join(stack(wide, keys, flags, keep_nulls=True), headers, ["column_name"])
+    return cells.selectExpr(*keys, "column_name", "header AS header_fr", "header_code", "col_value AS percent_text")
+
+
 def treatment_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each treatment by date within its patient, its patient's year and its centre."""
     groups = {

@@ -3,7 +3,7 @@
 from datetime import date
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload.functions.dates import age_in_years, parse_iso_date
@@ -12,8 +12,10 @@ from caseload.operators.binning import Bins, add_bins
 from caseload.operators.columns import columns_by_prefixes, other_columns
 from caseload.operators.encoding import active_flags, label_encode, one_hot
 from caseload.operators.features import add_logarithms, add_powers, merge_flags, merge_inverse_pair
-from caseload.operators.model_input import model_input
+from caseload.operators.model_input import FeatureSlots, model_input
+from caseload.operators.profile import completeness
 from caseload.operators.staging import spread
+from caseload.plans.profiles.definitions import in_modelling_years
 from caseload.sources.datasets import DatasetStore
 from caseload.sources.tables import read_table
 
@@ -92,15 +94,35 @@ def registry_model_matrix(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     treatments = read_table(spark, data_dir, "treatments")
     store = DatasetStore.at(spark, out_dir)
-    measures = {name: finite(F.col(name)) for name in ("num_age", "ord_education", "ord_freq_use")}
-    age_group = {"ord_age_group": AGE_GROUPS.ordinal(measures["num_age"])}
-    products = {f"{a}_&_{b}": measures[a] * measures[b] for a, b in combinations(measures, 2)}
     prepared = model_input(
         treatments,
         "treatment_id",
         target="cat_prev_treat",
-        numbers=measures | age_group | products,
+        numbers=_model_numbers(),
         categorical=["cat_sex", "cat_main_prod"],
         unwanted_targets=UNUSABLE_TARGETS,
     )
     return store.save_all(prepared._asdict())["model_matrix"]
+
+
+def registry_new_rows_encode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Encode the forms of all years, without a target, in the feature slots of the modelling years.
+
+    Saves the ``feature_slots``, encodes with them as loaded again, and saves the inputs' ``missing_values``.
+    """
+    treatments = read_table(spark, data_dir, "treatments")
+    forms = treatments.withColumn("is_training", in_modelling_years())
+    answers = ["cat_sex", "cat_main_prod", "program_code"]
+    store = DatasetStore.at(spark, out_dir)
+    fitted = FeatureSlots.fit(forms.where("is_training"), _model_numbers(), answers)
+    store.save_all({"feature_slots": fitted.names.frame, "missing_values": completeness(treatments)})
+
+    slots = FeatureSlots.load(store.load("feature_slots"), _model_numbers(), answers)
+    encoded = slots.sparse(forms).select("treatment_id", "is_training", "numbers", "active_slots", "unseen_columns")
+    return encoded.withColumn("n_slots", F.lit(slots.names.n_rows).cast("bigint"))
+
+
+def _model_numbers() -> dict[str, Column]:
+    measures = {name: finite(F.col(name)) for name in ("num_age", "ord_education", "ord_freq_use")}
+    age_group = {"ord_age_group": AGE_GROUPS.ordinal(measures["num_age"])}
+    return measures | age_group | {f"{a}_&_{b}": measures[a] * measures[b] for a, b in combinations(measures, 2)}
