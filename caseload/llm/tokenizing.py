@@ -17,7 +17,8 @@ from caseload.llm.xxh64 import xxh64
 
 _IDS = pa.list_(pa.uint32())
 _REMEMBERED_BYTES = 2**26
-_SLOT_BITS = 24
+_SLOT_BITS = 23
+_SPLIT_AT_ONCE = 2**22
 _ENCODED_AT_ONCE = 2**16
 _LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
 _CLOSING_MARKS = ".,;:!?)#$%&*"
@@ -55,7 +56,14 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has. Null counts as empty."""
-        texts = pa.concat_arrays([texts]).cast(pa.string()).fill_null("")
+        parts = []
+        for piece in pieces(texts, _SPLIT_AT_ONCE):
+            parts.append(self._encode_piece(pa.concat_arrays([texts[piece]]).cast(pa.string()).fill_null("")))
+            # Arrow's pool would keep its largest work arrays for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
+        return tuple(map(np.concatenate, zip(*parts)))
+
+    def _encode_piece(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._by_word:
             words = pc.ascii_split_whitespace(texts)
             parts, bounds = self._remembered(words.flatten()), offsets_of(words.value_lengths().to_numpy())
