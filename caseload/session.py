@@ -50,9 +50,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder for intermediate results that all executors can reach, as named by ``spark.checkpoint.dir``."""
+    """The folder for intermediate results that all executors can reach, as named by ``spark.checkpoint.dir``.
+
+    Only a session that runs on one machine may leave it unset.
+    """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir() or f"{_home(spark)}/checkpoints"
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        folder = f"{_home(spark)}/checkpoints"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
