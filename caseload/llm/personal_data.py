@@ -96,7 +96,8 @@ def propose_spans(docs: DataFrame) -> DataFrame:
     for number, kind in enumerate(KINDS):
         per_sign.setdefault(kind.sign, []).append(_candidates(number, kind))
     groups = [
-        f"IF(text RLIKE {sql.text(sign or '')}, concat({', '.join(lists)}), array())" for sign, lists in per_sign.items()
+        f"IF(text RLIKE {sql.text(sign or '')}, concat({', '.join(lists)}), array())"
+        for sign, lists in per_sign.items()
     ]
     return docs.selectExpr("doc_id", f"concat({', '.join(groups)}) AS candidates")
 

@@ -90,4 +90,5 @@ def test_scores_of_a_stored_model(spark, tmp_path, plain, sizes):
 
 def test_a_model_of_no_documents_knows_no_word(spark, tmp_path):
     model = KatzModel.fit(documents(spark, []), str(tmp_path))
-    assert_rows(model.score(documents(spark, [(1, "a b"), (2, None)])), [(1, 3, 0, 0, 0.0, 0.0), (2, 1, 0, 0, 0.0, 0.0)])
+    scores = model.score(documents(spark, [(1, "a b"), (2, None)]))
+    assert_rows(scores, [(1, 3, 0, 0, 0.0, 0.0), (2, 1, 0, 0, 0.0, 0.0)])

@@ -26,7 +26,8 @@ def test_first_matching_glob(shapes, texts):
 
 def test_thousands_of_globs_across_many_words():
     automaton = WildcardAutomaton([f"*.site{n}.example/**" for n in range(2000)])
-    assert automaton.first_match([b"a.site%d.example/x" % n for n in range(0, 2001, 8)]).tolist() == [*range(0, 2001, 8)]
+    sites = list(range(0, 2001, 8))
+    assert automaton.first_match([b"a.site%d.example/x" % n for n in sites]).tolist() == sites
 
 
 def test_the_longest_site_rule_wins(spark):
