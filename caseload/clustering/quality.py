@@ -39,7 +39,7 @@ def clustering_scores(labelled: Points, metric: str = "euclidean") -> DataFrame:
 
 
 def cluster_validity(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """From ``silhouettes``, per cluster the least and greatest, with its clustering's ``silhouette_avg`` and ``is_valid``.
+    """Each cluster's least and greatest ``silhouette``, with its clustering's ``silhouette_avg`` and ``is_valid``.
 
     A clustering is valid if no silhouette is negative and every cluster has one above the mean.
     """

@@ -75,9 +75,8 @@ class FeatureSlots:
         return keep_columns(vectors, [*df.columns, "features"])
 
     def _with_slot(self, rows: DataFrame, column: str, into: str) -> DataFrame:
-        of_column = self.names.narrowed(
-            lambda df: df.where(F.col("column_name") == column).selectExpr("col_value AS _text", f"feature_no AS {into}")
-        )
+        entry = ("col_value AS _text", f"feature_no AS {into}")
+        of_column = self.names.narrowed(lambda df: df.where(F.col("column_name") == column).selectExpr(*entry))
         return lookup_join(rows.withColumn("_text", named(column).cast("string")), of_column, ["_text"])
 
 

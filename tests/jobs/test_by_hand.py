@@ -120,7 +120,8 @@ def test_typology(spark, given, store):
     day, later = date(2015, 1, 1), date(2016, 1, 1)
     data_dir = given(
         "treatments",
-        "treatment_id patient_id dt_start_treat num_age ord_education ord_freq_use cat_sex bin_prod_hash cat_income_stat",
+        "treatment_id patient_id dt_start_treat num_age ord_education ord_freq_use"
+        " cat_sex bin_prod_hash cat_income_stat",
         (1, 1, later, 99.0, 0, 0, None, 0, "later"),
         (2, 1, day, 30.0, 1, -1, "Masculin", 1, "Salaire "),
         (3, 2, day, 30.0, 1, -1, "Masculin", 1, "salaire"),
