@@ -34,13 +34,15 @@ class Removal:
         """The removed rows."""
         return self.df.where(self.condition)
 
-    def report(self) -> DataFrame:
-        """``n_rows`` and ``share`` of the input: per removed ``value``, for all ``removed``, and ``remaining``."""
+    def report(self, weight: str | None = None) -> DataFrame:
+        """``n_rows`` and ``share`` of the input: per removed ``value``, for all ``removed``, and ``remaining``.
+
+        In a table of groups, ``weight`` names the column with the number of rows that each stands for.
+        """
         is_removed = holds(self.condition)
         value = F.when(is_removed, named(self.column))
-        counts = checkpoint(
-            self.df.groupBy(is_removed.alias("removed"), value.alias("col_value")).agg(F.count("*").alias("n_rows"))
-        )
+        n_rows = (F.sum(named(weight)) if weight else F.count("*")).alias("n_rows")
+        counts = checkpoint(self.df.groupBy(is_removed.alias("removed"), value.alias("col_value")).agg(n_rows))
         totals = dict(counts.groupBy("removed").sum("n_rows").collect())
         summary = [("removed", totals.get(True, 0)), ("remaining", totals.get(False, 0))]
         lines = [

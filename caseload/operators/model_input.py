@@ -13,9 +13,9 @@ from caseload.operators.columns import keep_columns
 from caseload.operators.filters import remove_values
 from caseload.operators.joins import lookup_join
 from caseload.operators.ordered import number_rows
-from caseload.operators.profile import completeness
+from caseload.operators.profile import completeness, fill_counts
 from caseload.operators.reshape import union_all
-from caseload.operators.staging import Staged, small_frame, stage
+from caseload.operators.staging import Staged, checkpoint, small_frame, stage
 
 
 @dataclass(frozen=True)
@@ -100,8 +100,13 @@ def model_input(
     """Split the target from the features, without the rows whose target is unwanted.
 
     The indicators come from the whole table, so the vector's layout doesn't depend on what is removed.
+    The table is read twice: once for a summary that gives the layout and both reports, and once for the matrix.
     """
-    slots = FeatureSlots.fit(df, numbers, categorical)
     removal = remove_values(df, target, unwanted_targets)
+    unwanted = F.when(removal.condition, named(target)).alias("_unwanted")
+    answers = [named(name).cast("string").alias(name) for name in dict.fromkeys(categorical)]
+    summary = checkpoint(fill_counts(df, unwanted, *answers))
+    slots = FeatureSlots.fit(summary, numbers, categorical)
+    removed = remove_values(summary, "_unwanted", unwanted_targets).report(weight="_n_rows")
     matrix = slots.dense(removal.kept).select(named(id_column), named(target).alias("y"), "features")
-    return ModelInput(matrix, slots.names.frame, completeness(df), removal.report())
+    return ModelInput(matrix, slots.names.frame, completeness(df, summary), removed)

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseload.functions import sql
@@ -22,14 +22,31 @@ def without_nan(df: DataFrame) -> DataFrame:
     return df.withColumns({name: nan_to_null(named(name)) for name in float_columns(df)})
 
 
-def completeness(df: DataFrame) -> DataFrame:
-    """Per column: missing (null or NaN) and filled counts, whether a number is negative, and a rank by gaps."""
-    negative = {name: f"bool_or({sql.quoted(name)} < 0) IS TRUE" for name in number_columns(df)}
-    records = [
-        sql.record({"filled": f"count({sql.quoted(c)})", "name": sql.text(c), "negative": negative.get(c, "NULL")})
-        for c in df.columns
-    ]
-    totals = without_nan(df).selectExpr("count(1) AS n_rows", f"sort_array(array({', '.join(records)})) AS by_filled")
+def fill_counts(df: DataFrame, *by: Column) -> DataFrame:
+    """Per group its ``_n_rows`` and the figures of every column that ``completeness`` adds up."""
+    floats, numbers, figures = float_columns(df), number_columns(df), {"_n_rows": "count(1)"}
+    for place, name in enumerate(df.columns):
+        value = sql.quoted(name)
+        figures[f"_filled_{place}"] = f"count(nanvl({value}, NULL))" if name in floats else f"count({value})"
+        if name in numbers:
+            figures[f"_negative_{place}"] = f"bool_or({value} < 0)"
+    counts = df.groupBy(*by).agg(F.expr(f"{sql.record(figures)} AS _figures"))
+    return counts.select("*", "_figures.*").drop("_figures")
+
+
+def completeness(df: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Per column: missing (null or NaN) and filled counts, whether a number is negative, and a rank by gaps.
+
+    Given the table's ``fill_counts``, by any groups, the table itself isn't read.
+    """
+    numbers, records = number_columns(df), []
+    for place, name in enumerate(df.columns):
+        filled = f"zeroifnull(sum(_filled_{place}))"
+        negative = f"bool_or(_negative_{place}) IS TRUE" if name in numbers else "NULL"
+        records.append(sql.record({"filled": filled, "name": sql.text(name), "negative": negative}))
+    totals = (fill_counts(df) if counts is None else counts).selectExpr(
+        "zeroifnull(sum(_n_rows)) AS n_rows", f"sort_array(array({', '.join(records)})) AS by_filled"
+    )
     return totals.selectExpr("n_rows", "posexplode(by_filled)").selectExpr(
         "col.name AS column_name",
         "n_rows - col.filled AS n_missing",

@@ -103,3 +103,16 @@ def test_an_inverse_pair_can_be_verified_before_it_is_merged(spark):
 def test_a_flag_that_differs_only_in_the_last_row_is_kept(spark):
     df = spark.range(5000, numPartitions=2).selectExpr("id div 4999 AS late", "0 AS never")
     assert filters.columns_where_all(df, df.columns) == ["never"]
+
+
+def test_reports_of_a_model_input_come_from_its_summary(spark, tmp_path):
+    rows = [(1, "yes", "a", -1.0), (2, "n/a", "b", float("nan")), (3, "n/a", "a", 2.0), (4, None, None, None)]
+    table(spark, "id int, y string, kind string, n double", *rows).write.parquet(f"{tmp_path}/forms")
+    df = spark.read.parquet(f"{tmp_path}/forms")
+    prepared = model_input(df, "id", "y", {"n": df.n}, ["kind"], ["n/a"])
+    assert [name for name, part in prepared._asdict().items() if part.inputFiles()] == ["model_matrix"]
+    assert_rows(prepared.feature_names.select("feature_no", "feature"), [(1, "n"), (2, "kind=a"), (3, "kind=b")])
+    gaps = prepared.missing_values.select("column_name", "n_missing", "has_negative")
+    assert_rows(gaps, [("id", 0, False), ("y", 1, None), ("kind", 1, None), ("n", 2, True)])
+    removed = [("value", "n/a", 2, 0.5), ("removed", None, 2, 0.5), ("remaining", None, 2, 0.5)]
+    assert_rows(prepared.removed_targets, removed)
