@@ -16,10 +16,13 @@ from caseload.clustering.points import Points
 from caseload.operators.expressions import aggregate, with_expressions
 from caseload.operators.joins import lookup_join
 from caseload.operators.staging import Staged, stage
+from caseload.session import shuffle_partitions, task_count
 
 # Up to 1000 rows per window, Spark picks the leading rows of each partition before the shuffle.
 STRATUM_SIZE = 999
 SEED = 42
+# From so many partitions one task takes the leading rows directly.
+_DIRECT_PARTITIONS = 256
 
 # How wide cells may be, relative to their group and per dimension; see ``Cells.within``.
 FINE, COARSE = 0.07, 0.14
@@ -30,6 +33,8 @@ def weighted_sample(points: Points, size: int, seed: int = SEED) -> DataFrame:
 
     This is priority sampling (Duffield, Lund and Thorup, 2007). Heavy points are always drawn, a small
     group is returned whole, and the draw depends on the ids alone, so a task that is run again repeats it.
+    In a session with many partitions, their leading rows are narrowed down by relay tasks on the way to the last
+    one. No task then hears from more than about the square root of their number, and the sample is the same.
     """
     n_strata = math.ceil(size / STRATUM_SIZE)
     per_stratum = size // n_strata
@@ -38,10 +43,18 @@ def weighted_sample(points: Points, size: int, seed: int = SEED) -> DataFrame:
     uniform = f"((shiftrightunsigned({draw}, 11) + 1) / pow(2, 53))"
     first_left_out = f"max(IF(place > {per_stratum}, priority, NULL)) OVER ({stratum})"
     identity = [*points.keys, "point_id", "point"]
+
+    def leading(rows: DataFrame, window: str) -> DataFrame:
+        place = F.expr(f"row_number() OVER ({window} ORDER BY priority DESC)")
+        return rows.withColumn("place", place).where(f"place <= {per_stratum + 1}")
+
+    drawn = points.frame.selectExpr("*", f"pmod({draw}, {n_strata}) AS stratum", f"weight / {uniform} AS priority")
+    n_partitions = max(shuffle_partitions(drawn.sparkSession), task_count(drawn.sparkSession))
+    if n_partitions > _DIRECT_PARTITIONS:
+        relay = F.spark_partition_id() % math.isqrt(n_partitions)
+        drawn = leading(drawn.withColumn("relay", relay), f"{stratum}, relay")
     return (
-        points.frame.selectExpr("*", f"pmod({draw}, {n_strata}) AS stratum", f"weight / {uniform} AS priority")
-        .selectExpr("*", f"row_number() OVER ({stratum} ORDER BY priority DESC) AS place")
-        .where(f"place <= {per_stratum + 1}")
+        leading(drawn, stratum)
         .selectExpr(*identity, f"greatest(weight, {first_left_out}) AS weight", "place")
         .where(f"place <= {per_stratum}")
         .drop("place")

@@ -9,6 +9,7 @@ from caseload.clustering.algorithms import ALGORITHMS, algorithm_named
 from caseload.clustering.kmeans import KMeans
 from caseload.clustering.mean_shift import mean_shift
 from caseload.clustering.summaries import Cells, weighted_sample
+from caseload.session import session_setting
 from tests.support import brute_force as exact
 from tests.support.points import blobs, column_by_id, points_of, population_of
 from tests.support.rows import assert_rows, table
@@ -90,6 +91,15 @@ def test_samples_are_bounded_and_cells_hold_every_row(spark):
     assert cells.weight @ (cells.spread + (means**2).sum(axis=1)) == pytest.approx(weights @ (x**2).sum(axis=1))
 
 
+def test_a_sample_is_the_same_through_relay_tasks(spark):
+    points = points_of(spark, np.random.default_rng(14).normal(size=(3000, 2)), np.arange(3000) % 7 + 1)
+    direct = weighted_sample(points, 100).collect()
+    with session_setting(spark, "spark.sql.shuffle.partitions", "400"):
+        relayed = weighted_sample(points.with_frame(points.frame.repartition(30, "point_id")), 100)
+        assert "relay" in relayed._jdf.queryExecution().executedPlan().toString()
+        assert_rows(relayed, direct)
+
+
 def test_cells_are_refined_until_they_are_narrow_enough(spark):
     x = np.random.default_rng(9).normal(size=(8000, 2))
     cells = Cells.within(points_of(spark, x), tolerance=0.025)[1].frame.toPandas()
