@@ -1,23 +1,27 @@
 """Finding passages of test questions and answers in training documents.
 
 All windows of the benchmark go into one Aho-Corasick automaton, which reads each normalised text once, where
-it lies. Normalising lower-cases A-Z and reduces everything between words to one space; words consist of
-ASCII letters, digits and all characters beyond ASCII. Matches are mapped back to the original text.
+it lies. Normalising lower-cases A-Z and leaves out everything between words; words consist of
+ASCII letters, digits and all characters beyond ASCII. The automaton's symbols are whole words, which are told
+apart by a 64-bit hash. Matches are mapped back to the original text.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import pairwise
 
-import ahocorasick
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseload.functions.basics import named
+from caseload.llm.aho_corasick import Automaton
 from caseload.llm.tasks import PerWorker, id_and_text, text_function, whole_row
-from caseload.llm.words import ALPHANUMERIC, Words, owners
+from caseload.llm.words import ALPHANUMERIC, Words, offsets_of, owners, pieces, ranges, run_bounds
+from caseload.operators.joins import lookup_join
 from caseload.operators.ordered import Scan, scan_groups
 from caseload.operators.staging import checkpoint_table, stage
 
@@ -46,14 +50,15 @@ class Benchmark:
     Every run of ``window_words`` words of such a text is a window; a shorter text is one window, unless it
     has no words. Rows with the same id are one item, and a null id counts as the empty string.
 
-    An automaton takes about 400 bytes of a worker's memory per byte of text. A benchmark of more than
-    ``automaton_bytes`` is therefore cut into blocks of that size, each with its own pass over the documents.
+    Building an automaton takes up to 50 bytes of a worker's memory per byte of text. A benchmark of more than
+    ``automaton_bytes`` is therefore cut into blocks of that size. Each further block reads the texts once
+    more and stores only its hits.
     """
 
     items: DataFrame
     text_columns: Sequence[str] = ("text",)
     window_words: int = 10
-    automaton_bytes: int = 2**19
+    automaton_bytes: int = 2**23
 
     def contamination(self, docs: DataFrame) -> DataFrame:
         """For every row: ``doc_id``, ``n_words``, ``n_hit`` (words inside a window), ``item_ids`` and ``spans``.
@@ -74,15 +79,22 @@ class Benchmark:
         return self._with_hits(docs).where("size(hits.spans) = 0").select("doc.*")
 
     def _with_hits(self, docs: DataFrame) -> DataFrame:
-        rows = docs.select(whole_row(docs))
-        for number, block in enumerate(self._blocks()):
-            automaton = PerWorker(docs.sparkSession, block, partial(_automaton, self.window_words))
-            hits = text_function(partial(_scan, automaton), _HITS)("doc.text")
-            if number == 0:
-                rows = rows.withColumn("hits", hits)
-            else:
-                rows = checkpoint_table(rows).withColumn("more", hits).selectExpr("doc", f"{_MERGED_HITS} AS hits")
-        return rows
+        def hits_of(block: pa.Table) -> Column:
+            scanner = PerWorker(docs.sparkSession, block, partial(_Scanner, self.window_words))
+            return text_function(lambda texts: scanner.get().hits(texts), _HITS)("doc.text")
+
+        def stored_hits_of(block: pa.Table) -> DataFrame:
+            if_any = F.explode(F.filter(F.array(hits_of(block)), lambda hits: F.size(hits["spans"]) > 0))
+            return checkpoint_table(rows.select(content, if_any.alias("more")).distinct())
+
+        rows, content, blocks = docs.select(whole_row(docs)), F.sha2("doc.text", 256).alias("content"), self._blocks()
+        hits = hits_of(next(blocks)).alias("hits")
+        further = [stored_hits_of(block) for block in blocks]
+        if not further:
+            return rows.select("doc", hits)
+        per_text = reduce(type(rows).union, further).groupBy("content").agg(F.collect_list("more").alias("further"))
+        merged = f"aggregate(coalesce(further, array()), hits, (hits, more) -> {_MERGED_HITS}) AS hits"
+        return lookup_join(rows.select("doc", content, hits), per_text, ["content"]).selectExpr("doc", merged)
 
     def _blocks(self) -> Iterator[pa.Table]:
         texts = F.explode(F.array(*[named(name).cast("string") for name in self.text_columns])).alias("text")
@@ -98,40 +110,50 @@ class Benchmark:
             yield blocks.frame.where(f"block = {block}").toArrow()
 
 
-def _automaton(window_words: int, items: pa.Table) -> ahocorasick.Automaton:
-    """Maps each window, with the spaces around it, to its own number, its length in words and its items."""
-    words = Words.of(items["text"].combine_chunks(), ALPHANUMERIC).single_spaced()
-    windows, item_ids = words.shingles(window_words), items["item_id"].to_pylist()
-    normalised = _one_character_per_byte(words)
-    automaton = ahocorasick.Automaton()
-    for item, first, length in zip(owners(windows.offsets), windows.first, windows.length.tolist()):
-        pattern = normalised[words.starts[first] - 1 : words.ends[first + length - 1] + 1]
-        if pattern not in automaton:
-            automaton.add_word(pattern, (len(automaton), length, set()))
-        automaton.get(pattern)[2].add(item_ids[item])
-    automaton.make_automaton()
-    return automaton
-
-
-def _scan(shared: PerWorker, texts: pa.Array) -> pa.Array:
-    automaton, words = shared.get(), Words.of(texts, ALPHANUMERIC)
-    spaced = words.single_spaced()
-    matches = list(automaton.iter(_one_character_per_byte(spaced))) if len(automaton) else []
-    end_word = 1 + np.searchsorted(spaced.ends, [position for position, _ in matches])
-    first_word = end_word - np.array([length for _, (_, length, _) in matches], np.int64)
-    text = np.searchsorted(words.offsets, end_word) - 1
-    within_text = np.flatnonzero(first_word >= words.offsets[text])
-
-    item_ids = _items_per_text(len(texts), ((text[match], matches[match][1]) for match in within_text))
-    spans = _spans(words, first_word[within_text], end_word[within_text], text[within_text])
-    return pa.StructArray.from_arrays([pa.array(words.counts), item_ids, spans], type=_ARROW_HITS)
-
-
-def _items_per_text(n_texts: int, matches: Iterable[tuple[int, tuple]]) -> pa.Array:
-    windows = [{} for _ in range(n_texts)]
-    for text, (window, _, items) in matches:
-        windows[text][window] = items
-    return pa.array([sorted(set().union(*found.values())) for found in windows], pa.list_(pa.string()))
+class _Scanner:
+    """The automaton of some items. Their windows are kept in the order of their final states."""
+
+    def __init__(self, window_words: int, items: pa.Table):
+        hashes, firsts, lengths, rows = _windows(items["text"].combine_chunks(), window_words)
+        symbols, distinct = pd.factorize(hashes)
+        self._vocabulary, self._automaton = pd.Index(distinct), Automaton(symbols, firsts, lengths)
+        item_ids, item_of_row = np.unique(items["item_id"].to_numpy(), return_inverse=True)
+        order = np.argsort(self._automaton.finals)
+        self._item_ids, self._finals = pa.array(item_ids, pa.string()), self._automaton.finals[order]
+        self._lengths, self._items = lengths[order], item_of_row[rows[order]]
+
+    def hits(self, texts: pa.Array) -> pa.Array:
+        words = Words.of(texts, ALPHANUMERIC)
+        end_word, finals = self._automaton.matches(self._vocabulary.get_indexer(words.hashes()))
+        first_word = end_word - self._lengths[np.searchsorted(self._finals, finals)]
+        text = np.searchsorted(words.offsets, end_word) - 1
+        within_text = first_word >= words.offsets[text]
+
+        item_ids = self._items_per_text(len(texts), text[within_text], finals[within_text])
+        spans = _spans(words, first_word[within_text], end_word[within_text], text[within_text])
+        return pa.StructArray.from_arrays([pa.array(words.counts), item_ids, spans], type=_ARROW_HITS)
+
+    def _items_per_text(self, n_texts: int, text: np.ndarray, finals: np.ndarray) -> pa.Array:
+        """One text at a time, since a window may belong to very many items."""
+        counts, found = np.zeros(n_texts, np.int64), [self._items[:0]]
+        for start, end in pairwise(run_bounds(text)):
+            distinct = np.unique(finals[start:end])
+            first, after = (np.searchsorted(self._finals, distinct, side) for side in ("left", "right"))
+            found.append(np.unique(self._items[ranges(first, after - first)]))
+            counts[text[start]] = len(found[-1])
+        return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), self._item_ids.take(np.concatenate(found)))
+
+
+def _windows(texts: pa.Array, window_words: int) -> Iterator[np.ndarray]:
+    """The hashes of all words, and each window's first word, length and text."""
+    parts, n_words = [], 0
+    for piece in [slice(0, 0), *pieces(texts)]:
+        words = Words.of(texts[piece], ALPHANUMERIC)
+        first, length, offsets = words.shingles(window_words)
+        windows = (n_words + first, length, piece.start + owners(offsets))
+        parts.append((words.hashes(), *(column.astype(np.int32) for column in windows)))
+        n_words += len(words.starts)
+    return map(np.concatenate, zip(*parts))
 
 
 def _spans(words: Words, first_word: np.ndarray, end_word: np.ndarray, text: np.ndarray) -> pa.Array:

@@ -3,9 +3,14 @@
 import re
 from itertools import groupby
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from caseload.llm.aho_corasick import OTHER_SYMBOL, Automaton
 from caseload.llm.decontamination import Benchmark
+from caseload.llm.words import offsets_of
 from tests.llm.corpus import documents, lowered, odd_rows, prose, runs_of
 from tests.support.rows import assert_rows, table
 
@@ -57,6 +62,44 @@ def test_clean_documents_stay_as_they_are(spark):
     assert clean.collect() == [row for row in docs.collect() if expected_row(row.doc_id, row.text)[2] == 0]
 
 
+def test_a_benchmark_in_blocks_keeps_the_same_documents(spark, either_size):
+    docs, items = documents(spark, _DOCS), table(spark, _SCHEMA, *_ITEMS)
+    clean = Benchmark(items, ["question", "answer"], automaton_bytes=120).clean_documents(docs)
+    assert_rows(clean, [row for row in docs.collect() if expected_row(row.doc_id, row.text)[2] == 0])
+
+
+def test_megabytes_of_items_take_one_pass_without_a_shuffle(spark):
+    # Every item has its own 30 made-up words.
+    text = "array_join(transform(sequence(1, 30), n -> concat('q', id, 'w', n)), ' ') AS text"
+    items = spark.range(8000).selectExpr("id AS item_id", text)
+    passage = " ".join(f"Q7999W{n}" for n in range(5, 17))
+    found = Benchmark(items).contamination(table(spark, "doc_id long, text string", (1, f"é {passage}"), (2, "q1w1")))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "Join" not in plan and "Exchange" not in plan
+    assert_rows(found.select("doc_id", "n_hit", "item_ids"), [(1, 12, ["7999"]), (2, 0, [])])
+
+
+@given(
+    st.lists(st.lists(st.integers(0, 2), min_size=1, max_size=6), max_size=12),
+    st.lists(st.integers(OTHER_SYMBOL, 2), max_size=40),
+    st.integers(0, 8),
+)
+@settings(deadline=None, database=None, max_examples=200)
+def test_the_automaton_finds_every_occurrence(patterns, symbols, repeats):
+    symbols *= repeats
+    patterns = patterns + [symbols[:45]] * (bool(symbols) and OTHER_SYMBOL not in symbols)
+    lengths = np.array([len(pattern) for pattern in patterns], int)
+    automaton = Automaton(np.array(sum(patterns, []), int), offsets_of(lengths)[:-1], lengths)
+    expected = {
+        (at + len(pattern), final)
+        for pattern, final in zip(patterns, automaton.finals)
+        for at in range(len(symbols))
+        if symbols[at : at + len(pattern)] == pattern
+    }
+    assert sorted(zip(*automaton.matches(np.array(symbols, int)))) == sorted(expected)
+    assert len(set(automaton.finals)) == len(set(map(tuple, patterns)))
+
+
 def test_empty_tables(spark):
     assert Benchmark(table(spark, _SCHEMA)).clean_documents(documents(spark, _DOCS)).count() == len(_DOCS)
     assert Benchmark(table(spark, _SCHEMA, *_ITEMS)).contamination(documents(spark, [])).collect() == []
