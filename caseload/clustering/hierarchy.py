@@ -1,23 +1,25 @@
 """Bottom-up clustering: Ward, average linkage and BIRCH.
 
-Merging is sequential by nature, so it doesn't start from single rows. Spark condenses all points into
-cells of a stated width, one task per group merges the cells' summaries, and a join labels the points.
+Ward and BIRCH don't start from single rows. Spark condenses all points into cells of a stated width, one task
+per group merges the cells' summaries, and a join labels the points. Average linkage merges the points themselves.
 """
 
 import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseload.clustering.arrays import Arrays
-from caseload.clustering.geometry import NOISE, any_closest, means_by_label, squared_distances, vector_aggregate
+from caseload.clustering.geometry import NOISE, any_closest, means_by_label, squared_distances
+from caseload.clustering.merge_tree import MERGE_ORDER, REGION_CLUSTERS, merge_tree, with_pieces
 from caseload.clustering.neighbours import N_NEIGHBOURS
 from caseload.clustering.points import Points
 from caseload.clustering.spatial_search import nearest_targets
 from caseload.clustering.summaries import FINE, SEED, Cells
 from caseload.operators.joins import lookup_join
+from caseload.operators.staging import checkpoint, stage
 
 BIRCH_RADIUS = 0.5
 _REGROUPINGS = 4
@@ -49,40 +51,35 @@ def ward(points: Points, cluster_counts: Sequence[int], tolerance: float = FINE)
     return condensed.clustered(divide, cluster_counts, summary.frame)
 
 
-def average_linkage(
-    points: Points, cluster_counts: Sequence[int], exact_points: int = 4000, side: float | None = None
-) -> Points:
+def average_linkage(points: Points, cluster_counts: Sequence[int], region_clusters: int = REGION_CLUSTERS) -> Points:
     """Merge by least mean city-block distance, along the exact 20-nearest-neighbour graph of all rows.
 
-    A group of up to ``exact_points`` distinct points is merged exactly. A larger one starts from the cells of a
-    grid whose ``side`` is given in standard deviations: by default a quarter in three dimensions, and growing
-    with their square. Ids play no part in that. Two cells' mean distance is exact along every axis on which they
-    lie apart, and follows from their variances along the others.
+    At any size the result is that of merging pair by pair, with ties going to the smaller ids. ``region_clusters``
+    only says about how many clusters one task takes at a time.
     """
 
     def divide(cells: Arrays, counts: Sequence[int]) -> list[np.ndarray]:
-        links, by_cell = cells.arrow("linked"), cells["cell"].argsort()
-        linked = np.zeros((len(cells), len(cells)), bool)
-        others = by_cell[np.searchsorted(cells["cell"], links.flatten().to_numpy(), sorter=by_cell)]
-        linked[np.repeat(np.arange(len(cells)), links.value_lengths().to_numpy()), others] = True
-        distances = np.zeros(linked.shape)
-        for means, variances, steps in zip(cells["point"].T, cells["variances"].T.clip(0), cells["steps"].T):
-            for row, cell in zip(distances, range(len(cells))):
-                overlap = (steps == steps[cell]) * 2 / 3 * (variances + variances[cell])
-                row += np.sqrt((means - means[cell]) ** 2 + overlap)
-        return _cuts(distances, cells["weight"], linked, _average_update, counts)
-
-    groups = Cells(points.with_frame(points.frame.withColumn("cell", F.lit("all")))).summary(n_points="count(1)")
-    relative = f"IF(n_points > {exact_points}, {side or 'pow(size(point) / 6, 2)'}, 0)"
-    sides = groups.selectExpr(*points.keys, f"greatest({relative} * sqrt(spread / size(point)), 1e-9) AS side")
-    gridded = lookup_join(points.frame, sides, points.keys).selectExpr(
-        "* EXCEPT (side)", "transform(point, x -> rint(x / side) + 0D) AS steps", "xxhash64(steps) AS cell"
-    )
-    grid = Cells(points.with_frame(gridded)).stored()
-    variance = "sum(weight * {0} * {0}) / sum(weight) - pow(sum(weight * {0}) / sum(weight), 2)"
-    summary = grid.summary(steps="first(steps)", variances=vector_aggregate(variance, "point", points.n_dims))
-    labelled = grid.clustered(divide, cluster_counts, summary.join(_linked_cells(grid), [*points.keys, "cell"]))
-    return labelled.with_frame(labelled.frame.drop("steps"))
+        labels = np.tile(np.arange(len(cells)), (len(counts), 1))
+        for cell, kept in enumerate(cells["point_id"].searchsorted(cells["into"])):
+            is_merged = cells["nth_last"][cell] >= np.array(counts)
+            labels[is_merged, cell] = labels[is_merged, kept]
+        return list(labels)
+
+    by_cell, by_id = [*points.keys, "cell"], [*points.keys, "point_id"]
+    # Points that differ only by rounding errors are one place.
+    members = checkpoint(points.frame.selectExpr("*", "xxhash64(transform(point, x -> rint(x / 1e-9) + 0D)) AS cell"))
+    places = points.with_frame(Cells(points.with_frame(members)).summary()).stored()
+    merges = merge_tree(places, checkpoint(_neighbour_links(places)), region_clusters)
+
+    nth_last = F.row_number().over(Window.partitionBy(*points.keys).orderBy(*map(F.desc, MERGE_ORDER)))
+    ranked = merges.select(*by_id, "into", nth_last.alias("nth_last"))
+    last = stage(ranked.where(F.col("nth_last") <= max(cluster_counts)))
+    last = last.narrowed(lambda df: df.where(F.col("nth_last") < max(cluster_counts)))
+    earlier = lookup_join(merges, last, by_id, "left_anti").withColumnRenamed("into", "other")
+    members = lookup_join(members, with_pieces(places, earlier).select(*by_cell, "piece"), by_cell)
+    finest = Cells(points.with_frame(members.drop("cell").withColumnRenamed("piece", "cell")))
+    summary = lookup_join(finest.summary(), last, by_id).withColumn("into", F.coalesce("into", "point_id"))
+    return finest.clustered(divide, cluster_counts, summary.fillna(0, "nth_last"))
 
 
 def birch(points: Points, cluster_counts: Sequence[int], radius: float = BIRCH_RADIUS) -> Points:
@@ -122,14 +119,15 @@ def _free_ward_cuts(cells: Arrays, counts: Sequence[int]) -> list[np.ndarray]:
     return [cuts[count] for count in counts]
 
 
-def _linked_cells(cells: Cells) -> DataFrame:
-    """Per cell, the cells in which its rows have neighbours. A point stands for as many rows as can matter."""
-    members, count = cells.members, N_NEIGHBOURS + 1
-    copies = F.explode(F.array_repeat("cell", F.least("weight", F.lit(count)).cast("int"))).alias("point_id")
-    queries = members.with_frame(members.frame.select(*members.keys, "point_id", "point", "cell"))
-    targets = members.with_frame(members.frame.select(*members.keys, "point", copies))
-    links = nearest_targets(queries, targets, count).withColumn("other", F.explode(F.array_distinct("ids")))
-    return links.groupBy(*members.keys, "cell").agg(F.collect_set("other").alias("linked"))
+def _neighbour_links(places: Points) -> DataFrame:
+    """Each ``point_id`` and ``other`` whose rows are neighbours. A point stands for as many rows as can matter."""
+    keys, count = places.keys, N_NEIGHBOURS + 1
+    copies = F.explode(F.array_repeat("point_id", F.least("weight", F.lit(count)).cast("int"))).alias("point_id")
+    queries = places.with_frame(places.frame.select(*keys, "point_id", "point"))
+    targets = places.with_frame(places.frame.select(*keys, "point", copies))
+    links = nearest_targets(queries, targets, count).withColumn("other", F.explode("ids")).where("point_id != other")
+    ends = ("least(point_id, other) AS point_id", "greatest(point_id, other) AS other")
+    return links.selectExpr(*keys, *ends).distinct()
 
 
 def _ward_cuts(places: np.ndarray, weights: np.ndarray, groups: np.ndarray, counts: Sequence[int]) -> list[np.ndarray]:
@@ -154,10 +152,6 @@ def _ward_update(
     return ((a + weights) * to_a + (b + weights) * to_b - weights * between) / (a + b + weights)
 
 
-def _average_update(to_a: np.ndarray, to_b: np.ndarray, _: float, a: float, b: float, __: np.ndarray) -> np.ndarray:
-    return (a * to_a + b * to_b) / (a + b)
-
-
 def _pieces(linked: np.ndarray) -> np.ndarray:
     """A label for each connected piece of a graph."""
     piece = np.full(len(linked), -1)

@@ -138,10 +138,22 @@ def test_average_linkage_of_many_points_is_that_of_all_pairs(spark):
     assert exact.partition_of(found) == exact.partition_of(labels)
 
 
-def test_average_linkage_on_a_grid_does_not_depend_on_ids(spark):
+def assert_exact_average_linkage(spark, x, weights, counts, **options):
+    found = hierarchy.average_linkage(points_of(spark, x, weights), counts, **options).frame
+    for count, expected in exact.average_linkage(x.repeat(weights, 0), counts).items():
+        labels = column_by_id(found.where(f"n_clusters = {count}"), "cluster_no")
+        assert exact.partition_of(labels.repeat(weights)) == exact.partition_of(expected)
+
+
+def test_average_linkage_stays_exact_beyond_four_thousand_points(spark):
+    x = np.random.default_rng(15).normal(size=(4300, 3))
+    assert_exact_average_linkage(spark, x, np.ones(len(x), int), [5, 300])
+
+
+def test_average_linkage_in_regions_does_not_depend_on_ids(spark):
     points = points_of(spark, np.random.default_rng(11).normal(size=(1500, 2)))
     shifted = points.with_frame(points.frame.withColumn("point_id", points.frame.point_id + 1))
-    first, second = (hierarchy.average_linkage(given, [5], exact_points=0).frame for given in (points, shifted))
+    first, second = (hierarchy.average_linkage(given, [5], region_clusters=800).frame for given in (points, shifted))
     assert column_by_id(first, "cluster_no").tolist() == column_by_id(second, "cluster_no").tolist()
 
 

@@ -118,6 +118,27 @@ def agglomerate(x, count, linkage, may_merge=lambda a, b: True):
     return {frozenset(cluster) for cluster in clusters}
 
 
+def average_linkage(x, counts):
+    """The labels at each count, merging one linked pair at a time. Separate pieces of the graph count as linked."""
+    linked, means = np.zeros((len(x), len(x)), bool), in_blocks(x, lambda block: distances(x[block], x, "manhattan"))
+    np.put_along_axis(linked, nearest_others(x, 20), True, axis=1)
+    (one, other), piece = np.nonzero(linked | linked.T), np.arange(len(x))
+    while (piece[one] != piece[other]).any():
+        np.minimum.at(piece, one, piece[other])
+    one, other = np.nonzero(np.triu(linked | linked.T | (piece[:, None] != piece)))
+    costs, labels, sizes, cuts = means[one, other].round(9), np.arange(len(x)), np.ones(len(x)), {}
+    for remaining in range(len(x) - 1, min(counts) - 1, -1):
+        a, b = min(sorted((one[link], other[link])) for link in np.flatnonzero(costs == costs.min()))
+        means[a] = means[:, a] = np.average(means[[a, b]], axis=0, weights=sizes[[a, b]])
+        sizes[a] += sizes[b]
+        labels[labels == b] = one[one == b] = other[other == b] = a
+        moved = np.flatnonzero((one == a) | (other == a))
+        costs[moved] = np.where(one[moved] == other[moved], np.inf, means[one[moved], other[moved]].round(9))
+        if remaining in counts:
+            cuts[remaining] = labels.copy()
+    return cuts
+
+
 def ward_rise(a, b):
     return len(a) * len(b) / (len(a) + len(b)) * ((a.mean(axis=0) - b.mean(axis=0)) ** 2).sum()
 
