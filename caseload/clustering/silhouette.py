@@ -6,11 +6,13 @@ cluster from which that sum follows:
 - cosine: the sum of its unit vectors. Exact.
 - city-block: per axis, the running weights and sums of its distinct values. Exact.
 - Euclidean: weight, mean and spread of cells that hold all its points and are no wider than a ``tolerance``
-  allows. Exact where each cell is one point, and a close estimate otherwise.
+  allows. Exact where each cell is one point. Otherwise an estimate, whose cells are refined until it agrees with
+  the exact silhouettes of some drawn points.
 """
 
 import math
 from collections.abc import Callable
+from functools import cache
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -18,9 +20,9 @@ from pyspark.sql import functions as F
 
 from caseload.clustering.arrays import Arrays, Result, runs_of
 from caseload.clustering.geometry import NOISE, squared_distances, squared_length, vector_aggregate
-from caseload.clustering.group_map import map_groups
+from caseload.clustering.group_map import SOURCE_ROW, map_groups
 from caseload.clustering.points import Points
-from caseload.clustering.summaries import FINE, Cells
+from caseload.clustering.summaries import FINE, SEED, Cells, weighted_sample
 from caseload.operators.expressions import aggregate
 from caseload.operators.joins import lookup_join
 from caseload.operators.ordered import Scan, scan_groups
@@ -29,6 +31,10 @@ from caseload.operators.staging import Staged, stage
 SLAB_ROWS = 100_000
 _MEANS = "own double, other double, own_size long"
 
+# So many drawn points miss an error that a hundredth of the rows have less than once in a hundred times.
+_PROBES = 500
+_WORST_ERROR, _ERROR_OF_MEAN = 0.025, 0.005
+
 # From points, summaries and the summary rows of one cluster to its size and each point's summed distance to it.
 _DistanceSum = Callable[[np.ndarray, Arrays, np.ndarray], tuple[int, np.ndarray]]
 
@@ -48,7 +54,10 @@ def silhouettes(labelled: Points, metric: str = "euclidean", tolerance: float =
         means = _cosine_means(labelled)
     else:
         raise ValueError(f"Unknown metric {metric!r}; choose from euclidean, l2, manhattan, cityblock, l1, cosine.")
+    return _scored(means)
+
 
+def _scored(means: DataFrame) -> DataFrame:
     a, b = F.col("own"), F.col("other")
     undecided = (F.col("own_size") == 1) | (F.greatest(a, b) < NOISE)
     score = F.when(b < math.inf, F.when(undecided, 0.0).otherwise((b - a) / F.greatest(a, b)))
@@ -70,8 +79,50 @@ def _euclidean_means(labelled: Points, tolerance: float) -> DataFrame:
         squares += np.where(spread < NOISE, 0.0, spread)
         return cells["weight"][cluster].sum(), np.sqrt(squares, out=squares) @ cells["weight"][cluster].astype(float)
 
-    _, summary = Cells.within(labelled.with_frame(labelled.frame, "cluster_no"), tolerance)
-    return _mean_distances(labelled, summary, distance_sum, summary.observed["most_cells"])
+    def estimated(points: Points, summary: Staged) -> DataFrame:
+        return _mean_distances(points, summary, distance_sum, summary.observed["most_cells"])
+
+    probes = cache(lambda: _probes(labelled))
+
+    def is_accurate(summary: Staged) -> bool:
+        errors = _scored(estimated(probes(), summary)).selectExpr("*", "silhouette - exact AS error")
+        figures = {"worst": "max(abs(error))", "of_mean": "abs(sum(weight * error) / sum(weight))"}
+        too_large = f"worst > {_WORST_ERROR} OR of_mean > {_ERROR_OF_MEAN}"
+        return not aggregate(errors, labelled.keys, figures).where(too_large).count()
+
+    _, summary = Cells.within(labelled.with_frame(labelled.frame, "cluster_no"), tolerance, accept=is_accurate)
+    return estimated(labelled, summary)
+
+
+def _probes(labelled: Points) -> Points:
+    """Drawn points of each group with their ``exact`` Euclidean silhouette, from their distances to all its rows."""
+
+    def sums(rows: Arrays, probes: Arrays) -> Result:
+        clusters, weights = runs_of(rows["cluster_no"]), rows["weight"]
+        distances = np.sqrt(squared_distances(rows["point"], probes["point"]))
+        firsts = [cluster[0] for cluster in clusters]
+        return {
+            SOURCE_ROW: np.repeat(firsts, len(probes)),
+            "point_id": np.tile(probes["point_id"], len(clusters)),
+            "is_own": (rows["cluster_no"][firsts, None] == probes["cluster_no"]).ravel(),
+            "size": np.repeat([weights[cluster].sum() for cluster in clusters], len(probes)),
+            "distance": np.concatenate([weights[cluster] @ distances[cluster] for cluster in clusters]),
+        }
+
+    by_id = [*labelled.keys, "point_id"]
+    # With the seed of the cells, the probes would be their landmarks.
+    sample = weighted_sample(labelled, _PROBES, SEED + 1)
+    drawn = stage(lookup_join(labelled.frame.select(*by_id, "cluster_no"), sample, by_id, "inner"))
+    schema = "point_id long, is_own boolean, size long, distance double"
+    parts = map_groups(labelled.frame, drawn, labelled.keys, sums, schema, ["cluster_no"], width=_PROBES // 8)
+    totals = aggregate(parts, [*by_id, "cluster_no", "is_own"], {"size": "sum(size)", "distance": "sum(distance)"})
+    means = {
+        "own": "max(IF(is_own, distance / greatest(size - 1, 1), 0))",
+        "other": "min(IF(is_own, double('inf'), distance / size))",
+        "own_size": "max(IF(is_own, size, 0))",
+    }
+    exact = _scored(aggregate(totals, by_id, means)).withColumnRenamed("silhouette", "exact")
+    return labelled.with_frame(drawn.frame.join(exact, by_id)).stored()
 
 
 def _cosine_means(labelled: Points) -> DataFrame:

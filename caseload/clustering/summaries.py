@@ -92,11 +92,19 @@ class Cells:
         return cls._around(points, landmarks)
 
     @classmethod
-    def within(cls, points: Points, tolerance: float = FINE, store: bool = False) -> tuple[Self, Staged]:
+    def within(
+        cls,
+        points: Points,
+        tolerance: float = FINE,
+        store: bool = False,
+        accept: Callable[[Staged], bool] = lambda summary: True,
+    ) -> tuple[Self, Staged]:
         """Cells that are narrow enough, with their ``summary``. Their number is doubled until they are.
 
         In every group, the root mean square distance of the rows from their cell's mean is at most ``tolerance``
-        times the number of dimensions times their root mean square distance from the group's mean.
+        times the number of dimensions times their root mean square distance from the group's mean. From
+        ``1 / tolerance`` dimensions on any cells meet that, so a caller that needs a certain accuracy has to test
+        the summary for it in ``accept``.
         """
         group = f"OVER (PARTITION BY {', '.join(points.keys)})"
         mean = f"(sum(weight * {{}}) {group} / sum(weight) {group})".format
@@ -110,7 +118,8 @@ class Cells:
             sized = cells.summary().selectExpr("*", width, f"count(1) {group} AS n_cells")
             # A group that left many cells unused has no more distinct places to give them to.
             summary = stage(sized, widest=f"max(IF(n_cells > {n_cells // 2}, width, 0))", most_cells="max(n_cells)")
-            if (summary.observed["widest"] or 0) <= tolerance:
+            is_finest = (summary.observed["most_cells"] or 0) <= n_cells // 2
+            if is_finest or (summary.observed["widest"] <= tolerance and accept(summary)):
                 return cells, summary
             n_cells *= 2
 

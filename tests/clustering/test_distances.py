@@ -8,6 +8,7 @@ from caseload.clustering import silhouette
 from caseload.clustering.group_centres import GroupCentres
 from caseload.clustering.neighbours import nearest_neighbours
 from caseload.clustering.spatial_search import nearest_targets
+from caseload.clustering.summaries import COARSE, FINE
 from tests.support import brute_force as exact
 from tests.support.points import column_by_id, points_of
 from tests.support.rows import assert_rows, table
@@ -74,6 +75,17 @@ def test_silhouettes_of_small_clusters_are_exact(spark, metric, either_size):
     assert_exact_silhouettes(spark, metric)
 
 
+@pytest.mark.parametrize(("n_dims", "tolerance"), [(9, COARSE), (20, FINE)])
+def test_euclidean_silhouettes_are_refined_in_many_dimensions(spark, n_dims, tolerance):
+    labels = np.arange(3000) % 2 + 1
+    x = np.random.default_rng(17).normal(size=(3000, n_dims))
+    x[:40] *= 200
+    x += 10 * labels[:, None]
+    scores = silhouette.silhouettes(points_of(spark, x, labels=labels), tolerance=tolerance)
+    errors = column_by_id(scores, "silhouette") - exact.silhouettes(x, labels)
+    assert np.abs(errors).max() <= 0.025 and abs(errors.mean()) <= 0.005
+
+
 def test_silhouettes_meet_many_clusters_in_slabs(spark, monkeypatch):
     monkeypatch.setattr(silhouette, "SLAB_ROWS", 10)
     assert_exact_silhouettes(spark, "euclidean")
