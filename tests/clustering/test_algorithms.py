@@ -3,13 +3,13 @@
 import numpy as np
 import pytest
 
-from caseload.clustering import hierarchy
+from caseload.clustering import hierarchy, merge_tree
 from caseload.clustering import mean_shift as shifting
 from caseload.clustering.algorithms import ALGORITHMS, algorithm_named
 from caseload.clustering.kmeans import KMeans
 from caseload.clustering.mean_shift import mean_shift
 from caseload.clustering.summaries import Cells, weighted_sample
-from caseload.session import session_setting
+from caseload.session import SLICE_ROWS, session_setting
 from tests.support import brute_force as exact
 from tests.support.points import blobs, column_by_id, points_of, population_of
 from tests.support.rows import assert_rows, table
@@ -150,6 +150,21 @@ def test_average_linkage_stays_exact_beyond_four_thousand_points(spark):
     assert_exact_average_linkage(spark, x, np.ones(len(x), int), [5, 300])
 
 
+def test_average_linkage_is_exact_with_ties_and_pieces_though_no_task_holds_all_points(spark, monkeypatch):
+    random, merge_region = np.random.default_rng(16), merge_tree._merge_region
+    x = random.permutation(np.unique(np.r_[blobs([500, 300])[0].round(2), [[40, 0], [40, 9]]], axis=0))
+    weights, n_points = np.r_[30, 30, random.integers(1, 3, len(x) - 2)], len(x)
+
+    def bounded(region, schema):
+        n_clusters, n_values = (len(region[name].drop_null()) for name in ("margin", "value"))
+        assert n_clusters < n_points / 2 and n_values < 2 * n_points
+        return merge_region(region, schema)
+
+    monkeypatch.setattr(merge_tree, "_merge_region", bounded)
+    with session_setting(spark, SLICE_ROWS, "300"):
+        assert_exact_average_linkage(spark, x, weights, [2, 4, 40], region_clusters=250)
+
+
 def test_average_linkage_in_regions_does_not_depend_on_ids(spark):
     points = points_of(spark, np.random.default_rng(11).normal(size=(1500, 2)))
     shifted = points.with_frame(points.frame.withColumn("point_id", points.frame.point_id + 1))
