@@ -1,8 +1,8 @@
 """From downloaded files to checked documents.
 
 All functions take a table of ``file_id``, ``file_name`` and ``file_content``. One pass checks a file and cuts it
-into its elements. These are spread over the cluster and parsed one by one, so the size of a file doesn't
-matter, and an element beyond the limits of Spark's parser costs only itself.
+into its elements. These are spread over the cluster and parsed one by one, so an element beyond the limits of
+Spark's parser costs only itself. One task cuts up a whole file, which must fit its memory and one Spark value (2 GB).
 """
 
 from array import array
