@@ -22,7 +22,7 @@ from caseload.clustering.geometry import means_by_label
 from caseload.clustering.group_map import map_groups, reduce_groups
 from caseload.clustering.points import Points
 from caseload.clustering.summaries import SEED, STRATUM_SIZE, weighted_sample
-from caseload.llm.components import connected_components
+from caseload.operators.components import connected_components
 from caseload.operators.joins import lookup_join
 from caseload.operators.staging import Staged, checkpoint, stage
 from caseload.session import SLICE_ROWS, run_together, shuffle_partitions, size_limit, task_count
