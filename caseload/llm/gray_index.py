@@ -11,8 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from caseload.llm.components import unite
 from caseload.llm.words import owners, run_bounds
+from caseload.operators.components import unite
 
 _PAIRS_AT_ONCE = 2**16
 

@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 import xxhash
 
-from caseload.llm.components import connected_components
 from caseload.llm.gray_index import GrayForest, gray_rank
 from caseload.llm.simhash import SimHash
 from tests.llm.corpus import documents, odd_rows, prose, runs_of, words_of
@@ -65,14 +64,6 @@ def test_classes_do_not_depend_on_how_the_work_is_cut(spark, simhash):
     assert_rows(found, [(*row, first) for row, first in zip(rows, first_reachable(fingerprints))])
 
 
-def test_components_of_long_paths_over_many_tasks(spark):
-    nodes = random.Random(1).sample(range(-100, 100), 120)
-    paths = [nodes[:100], nodes[100:]]
-    links = [link for path in paths for link in zip(path, path[1:])] + [(500, 500), (nodes[1], nodes[0])]
-    found = connected_components(table(spark, "a bigint, b bigint", *links), links_per_task=10)
-    assert_rows(found.frame, [(node, min(path)) for path in paths for node in path if node != min(path)])
-
-
 def test_classes_and_survivors_of_odd_rows(spark):
     rows = _NEAR_COPIES + odd_rows()
     fingerprints = [fingerprint_of(text) for _, text in rows]
