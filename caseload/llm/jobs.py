@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from caseload.llm.decontamination import Benchmark
 from caseload.llm.katz import KatzModel
+from caseload.llm.line_dedup import LineDedup
 from caseload.llm.mixing import Mixture
 from caseload.llm.personal_data import find_personal_data
 from caseload.llm.personal_kinds import KINDS
@@ -23,6 +24,7 @@ from caseload.sources.tables import read_table
 
 QUALITY_THRESHOLD = 0.3
 NEAR_COPIES = SimHash(shingle_words=4, max_distance=4)
+BOILERPLATE = LineDedup(min_documents=10, keep_first=False)
 
 _SITE_RULES = site_rules(
     (BLOCK, "net", "/"), (ALLOW, "example.net", "/en/"), (BLOCK, "example.com", "/de/"), (ALLOW, "org", "/fr/")
@@ -98,6 +100,12 @@ def repeated_passages_remove(spark: SparkSession, data_dir: str) -> DataFrame:
     return SentenceSpans().deduplicate(_documents(spark, data_dir))
 
 
+def boilerplate_lines_remove(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its lines, how many of them ten or more documents share, and a digest of the others."""
+    cleaned = BOILERPLATE.deduplicate(_documents(spark, data_dir))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def language_model_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The log10 probability of each document under a trigram model of four fifths of them."""
     docs = _documents(spark, data_dir)

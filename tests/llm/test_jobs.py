@@ -9,9 +9,10 @@ import pytest
 import corpus_pipeline
 from caseload.llm import jobs
 from caseload.operators.staging import checkpoint_table
+from caseload.plans.index import sql_for
 from caseload.sources.tables import read_table
 from tests.llm.corpus import documents, odd_rows, prose, words_of
-from tests.support.rows import assert_rows, table
+from tests.support.rows import assert_matches_sql, assert_rows, table
 
 _SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -70,6 +71,12 @@ def test_digests_of_documents_without_findings(spark, samples):
     assert {(sum(row[1:5]) > 0, row.base_sha256 != nothing) for row in spans} == {(True, True), (False, False)}
 
 
+def test_boilerplate_lines_match_their_sql(spark, samples):
+    found = jobs.boilerplate_lines_remove(spark, str(samples / "sf0.1"))
+    assert_matches_sql(found, sql_for(jobs.boilerplate_lines_remove), samples / "sf0.1")
+    assert 0 < found.where("n_dropped > 0").count() < found.count()
+
+
 def test_site_rules_come_before_patterns(spark, samples):
     rows = jobs.url_verdicts(spark, str(samples / "sf0.01")).collect()
     assert {(row.rule, row.verdict) for row in rows if row.pattern} == {(None, "block")}
