@@ -1,12 +1,12 @@
 """From downloaded files to checked documents.
 
-All functions take a table of ``file_id``, ``file_name`` and ``file_content``. One pass checks a file and cuts it
-into its elements. These are spread over the cluster and parsed one by one, so an element beyond the limits of
-Spark's parser costs only itself. One task cuts up a whole file, which must fit its memory and one Spark value (2 GB).
+All functions take a table of ``file_id``, ``file_name`` and ``file_content``, or one of byte ranges. Files are cut
+into pieces between their elements, so many tasks share a large one and only a top-level element has to fit one Spark
+value (2 GB). The elements are parsed one by one, so one beyond the limits of Spark's parser costs only itself.
+A file with a fault in any piece gives no documents at all.
 """
 
-from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from threading import Lock
 from typing import NamedTuple
@@ -14,29 +14,35 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from caseload.documents.json_arrays import element_bounds
+from caseload.documents.json_pieces import cut_into_pieces, read_piece
 from caseload.documents.mappings import Mappings
 from caseload.documents.validation import with_failing_fields
-from caseload.operators.staging import checkpoint, checkpoint_table
+from caseload.operators.joins import lookup_join
+from caseload.operators.staging import Staged, checkpoint, checkpoint_table, stage
 from caseload.session import session_setting
+from caseload.sources.byte_ranges import as_ranges, joined_data
 
 # Stands in the failing fields of an object that is too large or too deep to be held, or has an overlong number.
 BEYOND_LIMITS = "(beyond the parser's limits)"
 
-_UNREADABLE = ("malformed", "not_array")
-_FILE_FACTS = ("file_id", "file_name", "entity", "status", "file_content")
 _PARSER_SETTING = Lock()
 _BATCH_BYTES = 2**23
+_QUARANTINE_PART_BYTES = 2**26
 _VERDICT = pa.struct({"status": pa.string(), "n_documents": pa.int64()})
 _ELEMENT = pa.schema(
     dict(file_id=pa.int64(), entity=pa.string(), status=pa.string(), doc_position=pa.int32(), raw=pa.binary())
 )
+# In alphabetical order, malformed comes before not_array and that before ok.
+_WORST_STATUS = "min(status) AS status"
 
 
 class Audit(NamedTuple):
-    """The verdict on every file, and the unreadable ones among them with their content."""
+    """The verdict on every file, and the unreadable ones among them with their unchanged ``file_content``.
+
+    An unreadable file of over 64 MiB takes several rows, in the order of ``part_no``.
+    """
 
     verdicts: DataFrame
     unreadable_files: DataFrame
@@ -56,29 +62,34 @@ def audit_files(files: DataFrame, entities: Iterable[str]) -> Audit:
     ``ignored``: not a ``.json`` file directly in its folder. ``unmapped``: named after no known entity.
     ``malformed``: not exactly one JSON value. ``not_array``: another value than an array. Else ``ok``.
     """
-    content, is_known = F.col("file_content"), _entity().isin(list(entities))
-    judge = F.arrow_udf(_verdicts, "struct<status: string, n_documents: bigint>")
-    status = F.when(_entity().isNull(), "ignored").when(~is_known, "unmapped").otherwise(F.col("verdict.status"))
-    audited = files.withColumn("verdict", judge(F.when(is_known, content.cast("binary")))).select(
-        "file_id",
-        "file_name",
-        _entity().alias("entity"),
-        status.alias("status"),
-        "verdict.n_documents",
-        F.octet_length(content).cast("bigint").alias("size_bytes"),
-        F.when(status.isin(*_UNREADABLE), content).alias("file_content"),
+    ranges, is_known = as_ranges(files), _is_named_after(entities)
+    verdict = F.arrow_udf(_verdicts, from_arrow_type(_VERDICT))("content", "is_part")
+    pieces = cut_into_pieces(ranges.where(is_known)).withColumn("verdict", verdict)
+    facts = ("file_id", "file_name", "size_bytes")
+    others = ranges.where(~is_known).select(
+        *facts, F.when(_entity().isNull(), "ignored").otherwise("unmapped"), F.lit(None)
+    )
+    audited = stage(
+        pieces.select(*facts, "verdict.*")
+        .union(others)
+        .groupBy("file_id", _entity().alias("entity"), "size_bytes")
+        .agg(F.expr(_WORST_STATUS), F.expr("IF(every(status = 'ok'), sum(n_documents), NULL) AS n_documents"))
+        .select("file_id", "entity", "status", "n_documents", "size_bytes")
     )
-    audited = checkpoint(audited)
-    unreadable = audited.where(F.col("status").isin(*_UNREADABLE)).select(*_FILE_FACTS)
-    return Audit(audited.drop("file_name", "file_content"), unreadable)
+    unreadable = audited.narrowed(lambda df: df.where("status IN ('malformed', 'not_array')")[["file_id", "status"]])
+    return Audit(audited.frame, _with_content(unreadable, ranges))
 
 
 def mapping_rejects(files: DataFrame, mappings: Mappings) -> DataFrame:
     """One row per document and ``field_path`` at which it fails its entity's mapping."""
-    with _last_repeated_member_wins(files):
+
+    def failures(elements: DataFrame) -> DataFrame:
         failure = F.explode_outer("failing_fields").alias("field_path")
-        rejects = _checked(files, mappings).select("file_id", "doc_position", failure, "entity")
-        return checkpoint(rejects.where("field_path IS NOT NULL"))
+        rejects = _checked(elements, mappings).select("file_id", "doc_position", failure, "entity", "status")
+        return rejects.where("field_path IS NOT NULL OR status != 'ok'")
+
+    with _last_repeated_member_wins(files):
+        return of_readable_files(files, mappings, failures)
 
 
 def sort_documents(files: DataFrame, mappings: Mappings) -> SortedDocuments:
@@ -91,17 +102,28 @@ def sort_documents(files: DataFrame, mappings: Mappings) -> SortedDocuments:
     is_sound = F.col("outcome") == "sound"
     one_form = {"document": F.when(is_sound, F.col("document")), "text": F.when(~is_sound, F.col("text"))}
     with _last_repeated_member_wins(files):
-        sorted_out = _checked(files, mappings).withColumn("outcome", outcome)
+        sorted_out = _checked(_elements(files, mappings), mappings).withColumn("outcome", outcome)
         stored = checkpoint_table(sorted_out.withColumns(one_form), "outcome")
+    unreadable = _unreadable(stored.where("outcome = 'unreadable'"))
+    readable = lookup_join(stored, unreadable, ["file_id"], "left_anti")
     origin = ("entity", "doc_id", "file_id", "doc_position")
-    as_file = {"file_name": F.concat("entity", F.lit(".json")), "file_content": F.col("text")}
     return SortedDocuments(
-        stored.where(is_sound).select(*origin, "document"),
-        stored.where("outcome = 'rejected'").selectExpr(*origin, "failing_fields", "text AS document"),
-        stored.where("outcome = 'unreadable'").withColumns(as_file).select(*_FILE_FACTS),
+        readable.where(is_sound).select(*origin, "document"),
+        readable.where("outcome = 'rejected'").selectExpr(*origin, "failing_fields", "text AS document"),
+        _with_content(unreadable, as_ranges(files)),
     )
 
 
+def of_readable_files(files: DataFrame, entities: Iterable[str], derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Store what ``derive`` makes of the entities' elements, and keep what comes from files without a fault.
+
+    An element has ``file_id``, ``entity``, ``doc_position``, its ``text`` and the ``status`` ok. A faulty piece
+    is one row with another status and no text. ``derive`` must hand on those rows, and both ``file_id`` and ``status``.
+    """
+    derived = checkpoint(derive(_elements(files, entities)))
+    return lookup_join(derived, _unreadable(derived.where("status != 'ok'")), ["file_id"], "left_anti").drop("status")
+
+
 @contextmanager
 def _last_repeated_member_wins(files: DataFrame) -> Iterator[None]:
     """An object that repeats a name is well-formed JSON, but Spark refuses it unless told otherwise.
@@ -116,40 +138,47 @@ def _entity() -> Column:
     return F.when(F.col("file_name").rlike(r"\A[^/]*\.json\z"), F.regexp_replace("file_name", r"\.json\z", ""))
 
 
-def _checked(files: DataFrame, mappings: Mappings) -> DataFrame:
-    """One row per element with its ``text``, ``document`` and ``failing_fields``, and one per unreadable file."""
-    mapped = files.where(F.col("file_name").isin([f"{entity}.json" for entity in mappings]))
-    contents = mapped.select("file_id", _entity().alias("entity"), F.col("file_content").cast("binary"))
-    elements = contents.mapInArrow(_elements, from_arrow_schema(_ELEMENT)).repartition("file_id", "doc_position")
-    parsed = elements.selectExpr(
-        "* EXCEPT (raw)", "string(raw) AS text", "try_parse_json(IF(status = 'ok', string(raw), NULL)) AS document"
-    )
+def _is_named_after(entities: Iterable[str]) -> Column:
+    return F.col("file_name").isNotNull() & F.col("file_name").isin([f"{entity}.json" for entity in entities])
+
+
+def _elements(files: DataFrame, entities: Iterable[str]) -> DataFrame:
+    pieces = cut_into_pieces(as_ranges(files.where(_is_named_after(entities))))
+    pieces = pieces.select("file_id", _entity().alias("entity"), "first_position", "content", "is_part")
+    elements = pieces.mapInArrow(_in_batches, from_arrow_schema(_ELEMENT))
+    return elements.selectExpr("* EXCEPT (raw)", "string(raw) AS text")
+
+
+def _checked(elements: DataFrame, mappings: Mappings) -> DataFrame:
+    """Add each element's ``document`` and ``failing_fields``."""
+    parsed = elements.withColumn("document", F.try_parse_json("text"))
     is_outsize = (F.col("status") == "ok") & F.col("document").isNull()
     reason = F.array(F.when(F.col("text").startswith("{"), BEYOND_LIMITS).otherwise("id"))
     failing = F.when(is_outsize, reason).otherwise(F.col("failing_fields"))
     return with_failing_fields(parsed, mappings).withColumn("failing_fields", failing)
 
 
-def _read(content: bytes | None) -> tuple[str, str, array | None]:
-    """A file's status, its text, and the bounds of its elements."""
-    try:
-        text = (content or b"").decode()
-        bounds = element_bounds(text)
-    except ValueError:
-        return "malformed", "", None
-    return "not_array" if bounds is None else "ok", text, bounds
+def _unreadable(faults: DataFrame) -> Staged:
+    return stage(faults.groupBy("file_id").agg(F.expr(_WORST_STATUS)))
+
+
+def _with_content(unreadable: Staged, ranges: DataFrame) -> DataFrame:
+    part_no = F.expr(f"int(offset DIV {_QUARANTINE_PART_BYTES}) + 1 AS part_no")
+    parts = lookup_join(ranges, unreadable, ["file_id"], "inner").groupBy(
+        "file_id", "file_name", _entity().alias("entity"), "status", part_no
+    )
+    return parts.agg(joined_data().cast("string").alias("file_content"))
 
 
-def _verdicts(contents: pa.Array) -> pa.Array:
-    readings = (_read(content.as_py()) for content in contents)
-    verdicts = [(status, None if bounds is None else len(bounds) // 2) for status, _, bounds in readings]
-    return pa.array(verdicts, _VERDICT)
+def _verdicts(contents: pa.Array, are_parts: pa.Array) -> pa.Array:
+    pieces = (read_piece(content.as_py(), is_part.as_py()) for content, is_part in zip(contents, are_parts))
+    return pa.array([(status, len(bounds or ()) // 2) for status, _, bounds in pieces], _VERDICT)
 
 
-def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, n_bytes = [], 0
-    for file in (file for batch in batches for file in zip(*batch.columns)):
-        for row in _parts_of_file(*(value.as_py() for value in file)):
+    for piece in (piece for batch in batches for piece in zip(*batch.columns)):
+        for row in _elements_of_piece(*(value.as_py() for value in piece)):
             rows.append(dict(zip(_ELEMENT.names, row)))
             n_bytes += len(row[-1] or b"") + 100
             if n_bytes >= _BATCH_BYTES:
@@ -158,10 +187,10 @@ def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pylist(rows, _ELEMENT)
 
 
-def _parts_of_file(file_id: int, entity: str, content: bytes | None) -> Iterator[tuple]:
-    status, text, bounds = _read(content)
+def _elements_of_piece(file_id: int, entity: str, first: int, content: bytes, is_part: bool) -> Iterator[tuple]:
+    status, text, bounds = read_piece(content, is_part)
     if bounds is None:
-        yield file_id, entity, status, None, content
+        yield file_id, entity, status, None, None
         return
-    for position, (start, end) in enumerate(zip(bounds[::2], bounds[1::2]), 1):
+    for position, (start, end) in enumerate(zip(bounds[::2], bounds[1::2]), first):
         yield file_id, entity, status, position, text[start:end].encode()

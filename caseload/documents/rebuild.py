@@ -16,7 +16,7 @@ from caseload.functions.text import keyword, keywords, strip
 from caseload.operators.keyed import last_per_key
 from caseload.operators.staging import checkpoint_table
 from caseload.sources.datasets import DatasetStore
-from caseload.sources.landing import read_landing_folders
+from caseload.sources.landing import read_landing_ranges
 
 Labels = Mapping[str, Sequence[str]]
 
@@ -29,8 +29,8 @@ LABELS = {
 
 
 def rebuild_from_folders(store: DatasetStore, mappings: Mappings, *folders: str) -> dict[str, DataFrame]:
-    """``rebuild_entities`` from landing folders that hold one UTF-8 JSON array per ``ENTITY.json``."""
-    return rebuild_entities(read_landing_folders(store.spark, *folders), mappings, store)
+    """``rebuild_entities`` from landing folders that hold one UTF-8 JSON array, of any size, per ``ENTITY.json``."""
+    return rebuild_entities(read_landing_ranges(store.spark, *folders), mappings, store)
 
 
 def rebuild_entities(

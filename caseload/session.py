@@ -11,9 +11,10 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.caseload.broadcastBytes"
 SLICE_ROWS = "spark.caseload.sliceRows"
+RANGE_BYTES = "spark.caseload.rangeBytes"
 RESULTS_DIR = "spark.caseload.resultsDir"
 LOCAL_HOME = "CASELOAD_LOCAL_HOME"
-_LIMITS = {BROADCAST_BYTES: 32 * 2**20, SLICE_ROWS: 20_000}
+_LIMITS = {BROADCAST_BYTES: 32 * 2**20, SLICE_ROWS: 20_000, RANGE_BYTES: 2**19}
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -35,7 +36,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def size_limit(spark: SparkSession, name: str) -> int:
-    """The session's value for ``BROADCAST_BYTES`` or ``SLICE_ROWS``."""
+    """The session's value for ``BROADCAST_BYTES``, ``SLICE_ROWS`` or ``RANGE_BYTES``."""
     return int(spark.conf.get(name, str(_LIMITS[name])))
 
 

@@ -1,31 +1,89 @@
-"""Folders of downloaded files as a table with one row per file."""
+"""Folders of downloaded files as tables: a row per file, or per byte range for files of any size.
 
-from posixpath import basename
-from urllib.parse import unquote
+Files are numbered in the order of their paths, so download folders named by date count oldest first.
+Sub-folders are passed over. Empty files, which Spark's readers skip, are listed with empty content.
+"""
 
+from codecs import BOM_UTF8
+from collections.abc import Iterator, Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload.operators.joins import lookup_join
-from caseload.operators.staging import small_frame
+from caseload.operators.ordered import number_rows
+from caseload.operators.staging import Staged, checkpoint, small_frame, stage
+from caseload.session import RANGE_BYTES, size_limit
 
 # Spark spells one local path both as file:/a and as file:///a.
-_SLASHES_AFTER_SCHEME = "^([a-z0-9]+):/+"
+_SAME_SPELLING = "regexp_replace({}, '^([a-z0-9]+):/+', '$1:/') AS path"
+_PATH = _SAME_SPELLING.format("_metadata.file_path")
 
+# A JSON file may be a single line, but every document in it has a closing brace.
+_RECORD_END = "}"
+_RANGE = pa.schema({"path": pa.string(), "offset": pa.int64(), "data": pa.binary()})
 
-def read_landing_folders(spark: SparkSession, *folders: str) -> DataFrame:
-    """``file_id``, ``file_name`` and ``file_content`` of the files that lie directly in the folders.
 
-    Files are numbered in the order of their paths, so download folders named by date count oldest first.
-    Sub-folders are passed over. Empty files, which Spark's readers skip, are listed with empty content.
-    """
+def read_landing_folders(spark: SparkSession, *folders: str) -> DataFrame:
+    """``file_id``, ``file_name`` and ``file_content`` of files that each fit one value."""
     files = spark.read.format("binaryFile").load(list(folders))
-    paths = [(i, unquote(basename(path)), path) for i, path in enumerate(sorted(files.inputFiles()), 1)]
-    same_spelling = F.regexp_replace("path", _SLASHES_AFTER_SCHEME, "$1:/")
-    listing = small_frame(spark, paths, "file_id bigint, file_name string, path string")
-    listing = listing.withColumn("path", same_spelling)
-    texts = files.select(
-        F.col("_metadata.file_path").alias("path"), F.col("content").cast("string").alias("file_content")
-    ).withColumn("path", same_spelling)
-    empty = listing.join(texts, "path", "left_anti").withColumn("file_content", F.lit(""))
+    listing = _listing(files)
+    texts = files.selectExpr(_PATH, "string(content) AS file_content")
+    empty = listing.frame.where("size_bytes = 0").withColumn("file_content", F.lit(""))
     return lookup_join(texts, listing, ["path"]).unionByName(empty).select("file_id", "file_name", "file_content")
+
+
+def read_landing_ranges(spark: SparkSession, *folders: str) -> DataFrame:
+    """The byte ranges of the ``.json`` files, and an empty range for every other file.
+
+    Spark's text reader splits a large file over many tasks, on any file system. It drops a leading byte order
+    mark and a last separator; the file's size tells which of them to put back.
+    """
+    listing = _listing(spark.read.format("binaryFile").load(list(folders)))
+    records = spark.read.text(list(folders), lineSep=_RECORD_END, pathGlobFilter="*.json")
+    records = records.selectExpr(_PATH, "_metadata.file_block_start AS split", "binary(value) AS record")
+    join = partial(_ranges_of_records, n_bytes=size_limit(spark, RANGE_BYTES))
+    inner = checkpoint(records.mapInArrow(join, "path string, offset bigint, data binary"))
+
+    n_read = inner.groupBy("path").agg(F.sum(F.length("data")).alias("n_read"))
+    dropped = lookup_join(listing.frame, n_read, ["path"]).selectExpr(
+        "*", "IF(endswith(file_name, '.json'), size_bytes - zeroifnull(n_read), 0) AS n_dropped"
+    )
+    mark = dropped.where(f"n_dropped >= {len(BOM_UTF8)}").select("path", F.lit(-1), F.lit(BOM_UTF8))
+    end = dropped.selectExpr("path", "size_bytes", f"binary(repeat('{_RECORD_END}', n_dropped % {len(BOM_UTF8)}))")
+    return lookup_join(inner.union(mark).union(end), listing, ["path"], "inner").drop("path")
+
+
+def _listing(files: DataFrame) -> Staged:
+    """Each ``path`` in the file index of a scan, with ``size_bytes``, ``file_id`` and ``file_name``."""
+    paths = small_frame(files.sparkSession, zip(files.inputFiles()), "path string")
+    sizes = files.selectExpr(_PATH, "length AS size_bytes")
+    sized = lookup_join(paths.selectExpr(_SAME_SPELLING.format("path")), sizes, ["path"]).fillna(0)
+    name = "url_decode(replace(substring_index(path, '/', -1), '+', '%2B')) AS file_name"
+    return stage(number_rows(stage(sized), [], ["path"], "file_id").selectExpr("*", name))
+
+
+def _ranges_of_records(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Join the records of each split again, every one but a file's first with the separator before it."""
+    separator, current, offset = _RECORD_END.encode(), None, 0
+    for batch in batches:
+        for stretch in _stretches(batch, n_bytes):
+            path, start = split = stretch["path"][0].as_py(), stretch["split"][0].as_py()
+            opens_file = split != current and start == 0
+            offset, current = offset if split == current else start, split
+            data = separator.join([*([] if opens_file else [b""]), *stretch["record"].to_pylist()])
+            if data:
+                yield pa.record_batch([[path], [offset], [data]], _RANGE)
+            offset += len(data)
+
+
+def _stretches(batch: pa.RecordBatch, n_bytes: int) -> Sequence[pa.RecordBatch]:
+    """Cut a batch wherever a split ends, and about every ``n_bytes``."""
+    filled = np.cumsum(pc.binary_length(batch["record"]).to_numpy() + 1) // n_bytes
+    labels = [batch["path"].dictionary_encode().indices.to_numpy(), batch["split"].to_numpy(), filled]
+    starts = np.flatnonzero(np.diff(labels, prepend=-1).any(axis=0))
+    return [batch[start:end] for start, end in zip(starts, [*starts[1:], len(batch)])]
