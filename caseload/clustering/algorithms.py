@@ -48,7 +48,7 @@ def _by_centres(fit: Callable[[Points, Sequence[int]], Staged]) -> Algorithm:
     return run
 
 
-def _by_cells(divide: Callable[[Points, Sequence[int]], Points]) -> Algorithm:
+def _by_labels(divide: Callable[[Points, Sequence[int]], Points]) -> Algorithm:
     def run(points: Points, cluster_counts: Sequence[int]) -> Clustering:
         labelled = divide(points, cluster_counts)
         return Clustering(labelled.with_frame(labelled.frame.drop("subcluster_no")))
@@ -66,8 +66,8 @@ ALGORITHMS: dict[str, Algorithm] = {
     "KMeans": _by_centres(KMeans().fit),
     "MiniBatchKMeans": _by_centres(KMeans().fit_mini_batches),
     "MeanShift": _by_modes,
-    "Spectral": _by_cells(spectral),
-    "Ward": _by_cells(ward),
-    "Agglomerative": _by_cells(average_linkage),
-    "Birch": _by_cells(birch),
+    "Spectral": _by_labels(spectral),
+    "Ward": _by_labels(ward),
+    "Agglomerative": _by_labels(average_linkage),
+    "Birch": _by_labels(birch),
 }

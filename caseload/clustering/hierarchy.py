@@ -1,54 +1,40 @@
 """Bottom-up clustering: Ward, average linkage and BIRCH.
 
-Ward and BIRCH don't start from single rows. Spark condenses all points into cells of a stated width, one task
-per group merges the cells' summaries, and a join labels the points. Average linkage merges the points themselves.
+Ward and average linkage merge the points themselves along their neighbour graph, in many tasks. BIRCH first condenses
+them into subclusters, and one task per group merges the means of those.
 """
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseload.clustering.arrays import Arrays
-from caseload.clustering.geometry import NOISE, any_closest, means_by_label, squared_distances
+from caseload.clustering.contraction import CONTRACTION_ORDER, LINK_ENDS, contract
+from caseload.clustering.feature_tree import BRANCHING, subclusters
 from caseload.clustering.merge_tree import MERGE_ORDER, REGION_CLUSTERS, merge_tree, with_pieces
 from caseload.clustering.neighbours import N_NEIGHBOURS
 from caseload.clustering.points import Points
 from caseload.clustering.spatial_search import nearest_targets
-from caseload.clustering.summaries import FINE, SEED, Cells
+from caseload.clustering.summaries import Cells
 from caseload.operators.joins import lookup_join
+from caseload.operators.ordered import Scan, scan_groups
 from caseload.operators.staging import checkpoint, stage
 
 BIRCH_RADIUS = 0.5
-_REGROUPINGS = 4
 
-# From the costs of two clusters to all others, their cost to each other, their weights and all weights,
-# to the costs of their union (Lance and Williams, 1967).
-_Update = Callable[[np.ndarray, np.ndarray, float, float, float, np.ndarray], np.ndarray]
 
+def ward(points: Points, cluster_counts: Sequence[int]) -> Points:
+    """Merge by least rise in summed squared distance, along the links of each place to the 20 nearest others.
 
-def ward(points: Points, cluster_counts: Sequence[int], tolerance: float = FINE) -> Points:
-    """Merge by least rise in summed squared distance, along the links of each cell to its 20 nearest.
-
-    Where cells hold several points, the tree depends on how they were drawn. A few coarser regroupings
-    are then merged as well, and the tree with the most compact cuts is kept.
+    Equal rows start as one cluster. Ties are broken by a hash of the coordinates, so ids have no say in the tree.
     """
-
-    def divide(cells: Arrays, counts: Sequence[int]) -> list[np.ndarray]:
-        places = cells["point"]
-        weights = cells["weight"]
-        random = np.random.default_rng(SEED)
-        groupings = [np.arange(len(cells))]
-        if cells["spread"].max() > NOISE:
-            halves = [random.permutation(places)[::2] for _ in range(_REGROUPINGS)]
-            groupings += [np.unique(any_closest(places, half), return_inverse=True)[1] for half in halves]
-        trees = [_ward_cuts(places, weights, groups, counts) for groups in groupings]
-        return min(trees, key=lambda cuts: math.prod(_scatter(places, weights, labels) for labels in cuts))
-
-    condensed, summary = Cells.within(points, tolerance, store=True)
-    return condensed.clustered(divide, cluster_counts, summary.frame)
+    members = _by_place(points)
+    places = points.with_frame(members.summary().withColumn("point_id", F.col("cell"))).stored()
+    links = checkpoint(_neighbour_links(places.with_frame(places.frame.withColumn("weight", F.lit(1)))))
+    merges = contract(places, _with_bridges(places, links))
+    return _cut(members, places, merges, CONTRACTION_ORDER, cluster_counts)
 
 
 def average_linkage(points: Points, cluster_counts: Sequence[int], region_clusters: int = REGION_CLUSTERS) -> Points:
@@ -57,40 +43,50 @@ def average_linkage(points: Points, cluster_counts: Sequence[int], region_cluste
     At any size the result is that of merging pair by pair, with ties going to the smaller ids. ``region_clusters``
     only says about how many clusters one task takes at a time.
     """
+    members = _by_place(points)
+    places = points.with_frame(members.summary()).stored()
+    merges = merge_tree(places, checkpoint(_neighbour_links(places)), region_clusters)
+    return _cut(members, places, merges, MERGE_ORDER, cluster_counts)
+
+
+def birch(
+    points: Points, cluster_counts: Sequence[int], radius: float = BIRCH_RADIUS, branching: int = BRANCHING
+) -> Points:
+    """Condense the points into subclusters of bounded radius, then merge their means by Ward's criterion."""
+    cells = subclusters(points, radius, branching)
+    return cells.clustered(_free_ward_cuts, cluster_counts, cells.summary())
+
+
+def _by_place(points: Points) -> Cells:
+    """Points that differ only by rounding errors are one place."""
+    place = "xxhash64(transform(point, x -> rint(x / 1e-9) + 0D)) AS cell"
+    return Cells(points.with_frame(points.frame.selectExpr("*", place))).stored()
+
+
+def _cut(members: Cells, places: Points, merges: DataFrame, order: Sequence[str], counts: Sequence[int]) -> Points:
+    """Cut a tree of the places at each count. Only its last few merges come together in a task."""
 
     def divide(cells: Arrays, counts: Sequence[int]) -> list[np.ndarray]:
-        labels = np.tile(np.arange(len(cells)), (len(counts), 1))
-        for cell, kept in enumerate(cells["point_id"].searchsorted(cells["into"])):
+        labels, by_name = np.tile(np.arange(len(cells)), (len(counts), 1)), cells["name"].argsort()
+        kept = by_name[cells["name"].searchsorted(cells["into"], sorter=by_name)]
+        for cell in by_name:
             is_merged = cells["nth_last"][cell] >= np.array(counts)
-            labels[is_merged, cell] = labels[is_merged, kept]
+            labels[is_merged, cell] = labels[is_merged, kept[cell]]
         return list(labels)
 
-    by_cell, by_id = [*points.keys, "cell"], [*points.keys, "point_id"]
-    # Points that differ only by rounding errors are one place.
-    members = checkpoint(points.frame.selectExpr("*", "xxhash64(transform(point, x -> rint(x / 1e-9) + 0D)) AS cell"))
-    places = points.with_frame(Cells(points.with_frame(members)).summary()).stored()
-    merges = merge_tree(places, checkpoint(_neighbour_links(places)), region_clusters)
-
-    nth_last = F.row_number().over(Window.partitionBy(*points.keys).orderBy(*map(F.desc, MERGE_ORDER)))
-    ranked = merges.select(*by_id, "into", nth_last.alias("nth_last"))
-    last = stage(ranked.where(F.col("nth_last") <= max(cluster_counts)))
-    last = last.narrowed(lambda df: df.where(F.col("nth_last") < max(cluster_counts)))
+    keys = places.keys
+    by_cell, by_id = [*keys, "cell"], [*keys, "point_id"]
+    nth_last = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, order)))
+    last = stage(merges.select(*by_id, "into", nth_last.alias("nth_last")).where(F.col("nth_last") <= max(counts)))
+    last = last.narrowed(lambda df: df.where(F.col("nth_last") < max(counts)))
     earlier = lookup_join(merges, last, by_id, "left_anti").withColumnRenamed("into", "other")
-    members = lookup_join(members, with_pieces(places, earlier).select(*by_cell, "piece"), by_cell)
-    finest = Cells(points.with_frame(members.drop("cell").withColumnRenamed("piece", "cell")))
-    summary = lookup_join(finest.summary(), last, by_id).withColumn("into", F.coalesce("into", "point_id"))
-    return finest.clustered(divide, cluster_counts, summary.fillna(0, "nth_last"))
+    pieces = with_pieces(places, earlier).selectExpr(*by_cell, "piece", "point_id AS name")
+    finest = lookup_join(members.members.frame, pieces, by_cell).drop("cell").withColumnRenamed("piece", "cell")
 
-
-def birch(points: Points, cluster_counts: Sequence[int], radius: float = BIRCH_RADIUS) -> Points:
-    """Condense the points into subclusters of bounded radius, then merge their means by Ward's criterion.
-
-    The subclusters are the cells of a grid too fine to hold a wider one. Unlike a tree that is grown row by
-    row, a grid gives the same subclusters in any order of rows and is filled by a plain aggregation.
-    """
-    side = 2.0 ** math.floor(math.log2(2 * radius / math.sqrt(points.n_dims)))
-    cells = Cells(points.with_frame(points.frame.withColumn("cell", F.transform("point", lambda x: F.floor(x / side)))))
-    return cells.clustered(_free_ward_cuts, cluster_counts, cells.summary())
+    last = last.narrowed(lambda df: df.withColumnRenamed("point_id", "name"))
+    summary = lookup_join(Cells(places.with_frame(finest)).summary(name="min(name)"), last, [*keys, "name"])
+    summary = summary.withColumn("into", F.coalesce("into", "name")).fillna(0, "nth_last")
+    return Cells(places.with_frame(finest.drop("name"))).clustered(divide, counts, summary)
 
 
 def _free_ward_cuts(cells: Arrays, counts: Sequence[int]) -> list[np.ndarray]:
@@ -126,76 +122,19 @@ def _neighbour_links(places: Points) -> DataFrame:
     queries = places.with_frame(places.frame.select(*keys, "point_id", "point"))
     targets = places.with_frame(places.frame.select(*keys, "point", copies))
     links = nearest_targets(queries, targets, count).withColumn("other", F.explode("ids")).where("point_id != other")
-    ends = ("least(point_id, other) AS point_id", "greatest(point_id, other) AS other")
-    return links.selectExpr(*keys, *ends).distinct()
-
-
-def _ward_cuts(places: np.ndarray, weights: np.ndarray, groups: np.ndarray, counts: Sequence[int]) -> list[np.ndarray]:
-    """The labels of the places at each count, when merging starts from the given groups of them."""
-    sizes = np.bincount(groups, weights)
-    means = means_by_label(places, weights, groups)
-    squares = squared_distances(means, means)
-    linked = np.zeros(squares.shape, bool)
-    np.put_along_axis(linked, squares.argsort(axis=1)[:, : N_NEIGHBOURS + 1], True, axis=1)
-    costs = squares / np.add.outer(1 / sizes, 1 / sizes)
-    return [labels[groups] for labels in _cuts(costs, sizes, linked, _ward_update, counts)]
-
-
-def _scatter(places: np.ndarray, weights: np.ndarray, labels: np.ndarray) -> float:
-    deviations = places - means_by_label(places, weights, labels)[labels]
-    return np.average((deviations**2).sum(axis=1), weights=weights)
-
-
-def _ward_update(
-    to_a: np.ndarray, to_b: np.ndarray, between: float, a: float, b: float, weights: np.ndarray
-) -> np.ndarray:
-    return ((a + weights) * to_a + (b + weights) * to_b - weights * between) / (a + b + weights)
-
-
-def _pieces(linked: np.ndarray) -> np.ndarray:
-    """A label for each connected piece of a graph."""
-    piece = np.full(len(linked), -1)
-    for start in range(len(linked)):
-        reached = (np.arange(len(linked)) == start) & (piece < 0)
-        while reached.any():
-            piece[reached] = start
-            reached = linked[reached].any(axis=0) & (piece < 0)
-    return piece
-
-
-def _cuts(
-    costs: np.ndarray, weights: np.ndarray, links: np.ndarray, update: _Update, counts: Sequence[int]
-) -> list[np.ndarray]:
-    """Merge the cheapest linked pair again and again, and note the labels when each count is reached.
-
-    Clusters in separate pieces of the graph count as linked, or they could never be joined.
-    """
-    size = len(weights)
-    weights = weights.astype(float)
-    linked = links | links.T
-    piece = _pieces(linked)
-    linked |= piece[:, None] != piece
-    np.fill_diagonal(linked, False)
-
-    partner, price = np.zeros(size, int), np.zeros(size)
-
-    def find_partners(clusters: np.ndarray) -> None:
-        offers = np.where(linked[clusters], costs[clusters], np.inf)
-        partner[clusters], price[clusters] = offers.argmin(axis=1), offers.min(axis=1)
-
-    labels = np.arange(size)
-    cuts = dict.fromkeys(counts, labels)
-    find_partners(labels)
-    for remaining in range(size - 1, min(counts) - 1, -1):
-        a = price.argmin()
-        b = partner[a]
-        costs[a] = costs[:, a] = update(costs[a], costs[b], costs[a, b], weights[a], weights[b], weights)
-        linked[a] = linked[:, a] = linked[a] | linked[b]
-        linked[b] = linked[:, b] = linked[a, a] = False
-        weights[a] += weights[b]
-        # Every new pair includes a, whose partner is sought anew; others need that only if theirs has changed.
-        find_partners(np.union1d(np.flatnonzero(((partner == a) | (partner == b)) & (price < np.inf)), [a, b]))
-        labels = np.where(labels == b, a, labels)
-        if remaining in cuts:
-            cuts[remaining] = labels
-    return [cuts[count] for count in counts]
+    return links.selectExpr(*keys, *LINK_ENDS).distinct()
+
+
+def _with_bridges(places: Points, links: DataFrame) -> DataFrame:
+    """Separate pieces of the graph are linked wherever two of their points follow each other along an axis."""
+    keys = places.keys
+    # Within each piece, just one point is its own root.
+    n_pieces = f"count_if(piece = xxhash64({', '.join(keys)}, point_id))"
+    pieces = stage(with_pieces(places, links).select(*keys, "point_id", "piece", "point"), n_pieces=n_pieces)
+    if pieces.observed["n_pieces"] <= 1:
+        return links
+    values = pieces.frame.select("*", F.posexplode("point").alias("axis", "value")).drop("point")
+    in_order = [F.expr("rint(value / 1e-9)"), "point_id"]
+    steps = scan_groups(values, Scan([*keys, "axis"], in_order, previous={"before": F.struct("point_id", "piece")}))
+    bridges = steps.where("piece != before.piece").withColumn("other", F.col("before.point_id"))
+    return links.unionByName(checkpoint(bridges.selectExpr(*keys, *LINK_ENDS).distinct()))

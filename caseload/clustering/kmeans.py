@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseload.clustering.arrays import Arrays, Result, concatenated, runs_of
+from caseload.clustering.blocks import RandomBlocks
 from caseload.clustering.geometry import NOISE, closest, squared_distance, sums_by_label, vector_aggregate
 from caseload.clustering.group_map import SOURCE_ROW, map_groups, reduce_groups
 from caseload.clustering.points import Points
@@ -62,17 +63,11 @@ class KMeans:
     def fit_mini_batches(self, points: Points, cluster_counts: Sequence[int]) -> Staged:
         """Learn from batches until at rest (Sculley, 2010). A last pass over all points picks the best start.
 
-        Every step draws about ``batch_rows`` rows per group afresh from the whole table. A centre is the mean of
-        all rows that it has been given so far, so its steps shrink.
+        The rows of each group are dealt once into random blocks of at most about ``batch_rows``, and a step reads only
+        the files of its block. A centre is the mean of all rows that it has been given so far, so its steps shrink.
         """
-        strides = points.frame.groupBy(*points.keys).agg(F.ceil(F.sum("weight") / self.batch_rows).alias("stride"))
-        rows = lookup_join(points.frame, strides, points.keys)
-
-        def batch(step: int) -> Points:
-            drawn = F.expr(f"(weight + pmod(xxhash64({self.seed}, {step}, point_id), stride)) DIV stride")
-            return points.with_frame(rows.withColumn("weight", drawn).where("weight > 0"))
-
-        learnt = self._to_rest(batch, self._starts(points, cluster_counts), remember=True)
+        blocks = RandomBlocks.deal(points, self.batch_rows, self.max_iterations, self.seed)
+        learnt = self._to_rest(blocks.batch, self._starts(points, cluster_counts), remember=True)
         return _best_numbered(self._step(points, _moved(learnt, remember=False)), points.keys)
 
     def _starts(self, points: Points, cluster_counts: Sequence[int]) -> DataFrame:

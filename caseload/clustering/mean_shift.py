@@ -1,24 +1,31 @@
 """Mean shift with a flat kernel: clusters are the dense spots, and their number follows from the data.
 
-The long way uphill is walked on each group's cells. Spark passes over all points then finish it exactly.
+A seed starts in every occupied bin of a grid, and walks the long way uphill on a fixed number of cells that summarise
+its group. Passes over all points then finish the climb exactly. Each is a range join: space is cut into tiles as wide
+as the bandwidth, and a position meets only the points of its own tile and those around it.
 """
 
+from functools import partial
 from itertools import count
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from caseload.clustering.arrays import Arrays, Result
 from caseload.clustering.geometry import closest, squared_distance, squared_distances, vector_aggregate
 from caseload.clustering.group_map import map_groups, reduce_groups
 from caseload.clustering.points import Points
-from caseload.clustering.summaries import FINE, Cells
-from caseload.operators.expressions import aggregate
+from caseload.clustering.summaries import STRATUM_SIZE, Cells, cluster_numbers
+from caseload.operators.expressions import aggregate, with_expressions
 from caseload.operators.joins import lookup_join
 from caseload.operators.reshape import union_all
-from caseload.operators.staging import Staged, checkpoint, stage
+from caseload.operators.staging import Staged, stage
+
+N_CELLS = 2 * STRATUM_SIZE
+_BINS_PER_BANDWIDTH = 2
+# A position meets three tiles along each tiled axis, so only the first few axes are tiled.
+_TILED_AXES = 3
 
 # Climbing on cells is only a short cut. It ends after so many steps, and is tried in so many passes.
 _CLIMB_STEPS = 300
@@ -37,38 +44,62 @@ class Modes(NamedTuple):
     labelled: Points
 
 
-def mean_shift(points: Points, quantile: float = 0.5, tolerance: float = FINE) -> Modes:
+def mean_shift(points: Points, quantile: float = 0.5, n_cells: int = N_CELLS) -> Modes:
     """Find each group's modes and give every point the nearest one.
 
-    The bandwidth is the mean distance within which a row finds that ``quantile`` of its group. A group for
-    which this is 0 has no scale to work at and is left out.
+    The bandwidth is the mean distance within which a row finds that ``quantile`` of its group, as ``n_cells``
+    cells that hold all its rows show it. A group for which this is 0 has no scale to work at and is left out.
     """
     keys = points.keys
-    _, cells = Cells.within(points, tolerance)
-    positions = reduce_groups(cells.frame, keys, "point_id", lambda group: _starts(group, quantile), _POSITION)
-    peaks = _shifted_to_rest(points, cells, positions)
+    cells = stage(Cells.around_landmarks(points, n_cells).summary())
+    reaches = map_groups(cells.frame, cells, keys, partial(_reaches, quantile=quantile), "reach double", ["weight"])
+    bandwidths = aggregate(reaches, keys, {"bandwidth": "sum(weight * reach) / sum(weight)"}).where("bandwidth > 0")
+    scaled = points.with_frame(lookup_join(points.frame, bandwidths, keys, "inner"))
+    positions = map_groups(_seeds(scaled), cells, keys, _climbed, _POSITION).distinct()
+    peaks = _shifted_to_rest(scaled, cells, positions)
     modes = stage(reduce_groups(peaks, keys, "support", _separate, f"mode int, {_POSITION}"))
 
     def nearest_mode(rows: Arrays, model: Arrays) -> Result:
         return {"mode": model["mode"][closest(rows["point"], model["centre"])]}
 
-    members = checkpoint(map_groups(points.frame, modes, keys, nearest_mode, "mode int", points.attributes))
-    sizes = members.groupBy(*keys, "mode").agg(F.sum("weight").alias("n_points"), F.min("point_id").alias("first_id"))
-    by_size = Window.partitionBy(*keys).orderBy(F.desc("n_points"), "first_id")
-    numbers = stage(sizes.withColumn("cluster_no", F.row_number().over(by_size)).drop("first_id"))
+    members = map_groups(points.frame, modes, keys, nearest_mode, "mode int", points.attributes)
+    members = points.with_frame(members).stored()
+    numbers = cluster_numbers(members, "mode")
     return Modes(
         lookup_join(modes.frame, numbers, [*keys, "mode"], "inner").drop("mode"),
-        points.with_frame(lookup_join(members, numbers, [*keys, "mode"]).drop("mode", "n_points")),
+        points.with_frame(lookup_join(members.frame, numbers, [*keys, "mode"]).drop("mode", "n_points")),
     )
 
 
-def _bandwidth(cells: Arrays, quantile: float) -> float:
+def _reaches(some: Arrays, cells: Arrays, quantile: float) -> Result:
+    """The distance within which each of some cells finds that share of the rows."""
     weights = cells["weight"]
-    distances = np.sqrt(squared_distances(cells["point"], cells["point"]))
-    order = distances.argsort(axis=1)
+    squares = squared_distances(some["point"], cells["point"])
+    order = squares.argsort(axis=1)
     enough = (weights[order].cumsum(axis=1) >= max(1, int(weights.sum() * quantile))).argmax(axis=1)
-    each = np.arange(len(cells))
-    return np.average(distances[each, order[each, enough]], weights=weights)
+    each = np.arange(len(some))
+    return {"reach": np.sqrt(squares[each, order[each, enough]])}
+
+
+def _seeds(points: Points) -> DataFrame:
+    """The mean of the rows in each occupied bin."""
+    binned = points.frame.selectExpr("*", f"transform(point, x -> floor({_BINS_PER_BANDWIDTH} * x / bandwidth)) AS bin")
+    mean = vector_aggregate("sum(weight * {}) / sum(weight)", "point", points.n_dims)
+    return aggregate(binned, [*points.keys, "bandwidth", "bin"], {"centre": mean})
+
+
+def _tile(vector: str, n_dims: int) -> dict[str, str]:
+    """The SQL for each coordinate of the tile in which a vector lies."""
+    axes = range(min(n_dims, _TILED_AXES))
+    return {f"tile_{axis}": f"zeroifnull(floor(get({vector}, {axis}) / bandwidth))" for axis in axes}
+
+
+def _within_reach(points: Points, positions: DataFrame) -> DataFrame:
+    """The range join: partial sums of the rows within a bandwidth of each position."""
+    for name, own in _tile("centre", points.n_dims).items():
+        positions = positions.selectExpr("*", f"explode(sequence({own} - 1, {own} + 1)) AS {name}")
+    tile = _tile("point", points.n_dims)
+    return map_groups(with_expressions(points.frame, tile), positions, [*points.keys, *tile], _pulls, _PULL)
 
 
 def _climb(positions: np.ndarray, cells: Arrays, bandwidth: float) -> np.ndarray:
@@ -85,11 +116,8 @@ def _climb(positions: np.ndarray, cells: Arrays, bandwidth: float) -> np.ndarray
     return positions[path_of]
 
 
-def _starts(cells: Arrays, quantile: float) -> Result:
-    """The places to which the cells themselves climb."""
-    places, bandwidth = cells["point"], _bandwidth(cells, quantile)
-    positions = np.unique(_climb(places, cells, bandwidth), axis=0) if bandwidth > 0 else places[:0]
-    return {"bandwidth": np.full(len(positions), bandwidth), "centre": positions}
+def _climbed(seeds: Arrays, cells: Arrays) -> Result:
+    return {"bandwidth": seeds["bandwidth"], "centre": _climb(seeds["centre"], cells, seeds["bandwidth"][0])}
 
 
 def _shifted_to_rest(points: Points, cells: Staged, positions: DataFrame) -> DataFrame:
@@ -101,7 +129,7 @@ def _shifted_to_rest(points: Points, cells: Staged, positions: DataFrame) -> Dat
     at_rest = f"sqrt({squared_distance('mean', 'centre')}) < {_AT_REST} * bandwidth AS at_rest"
     finished = []
     for step in count(1):
-        pulls = map_groups(points.frame, positions, points.keys, _pulls, _PULL)
+        pulls = _within_reach(points, positions)
         means = aggregate(pulls.where("support > 0"), [*points.keys, "bandwidth", "centre"], figures)
         shifts = stage(means.selectExpr("*", at_rest), moving="count_if(NOT at_rest)")
         if not shifts.observed["moving"]:
@@ -130,8 +158,7 @@ def _moved_on(moving: Arrays, cells: Arrays) -> Result:
 def _separate(peaks: Arrays) -> Result:
     """Keep the best supported peaks, passing over those within a bandwidth of one that is kept."""
     centres, kept = peaks["centre"], []
-    too_near = squared_distances(centres, centres) <= peaks["bandwidth"][0] ** 2
     for peak in np.lexsort((*centres.T, -peaks["support"])):
-        if not too_near[peak, kept].any():
+        if (squared_distances(centres[[peak]], centres[kept]) > peaks["bandwidth"][0] ** 2).all():
             kept.append(peak)
     return {"mode": np.arange(len(kept)), "bandwidth": peaks["bandwidth"][kept], "centre": centres[kept]}

@@ -1,61 +1,195 @@
-"""Spectral clustering under a Gaussian affinity, approximated on cells (Yan, Huang and Jordan, 2009).
+"""Spectral clustering under a Gaussian affinity, with eigenvectors by Nyström's method (Fowlkes et al., 2004).
 
-The affinities of all pairs of rows are never formed. Spark condenses the points into cells, and the
-eigenvectors are those of the graph in which each cell's rows lie at the cell's mean.
+The affinities of all pairs are never formed. A row's affinities to a fixed number of landmarks give it features whose
+inner products stand for them. One pass over all rows sums the features, which gives every row its degree. A second
+sums two matrices of landmarks by landmarks, from which the eigenvectors of the whole graph follow. A third places
+every row by its own features. Whatever the number of rows, no task holds a larger matrix than these and a bounded
+set of probes call for.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cached_property, partial
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from caseload.clustering.arrays import Arrays
-from caseload.clustering.geometry import closest, squared_distances
+from caseload.clustering.arrays import Arrays, Result
+from caseload.clustering.geometry import squared_distances
+from caseload.clustering.group_map import SOURCE_ROW, map_groups, reduce_groups
 from caseload.clustering.points import Points
 from caseload.clustering.seeding import distinct_starts
-from caseload.clustering.summaries import FINE, SEED, Cells
+from caseload.clustering.summaries import SEED, STRATUM_SIZE, Cells, cluster_numbers
+from caseload.operators.joins import lookup_join
+from caseload.operators.staging import Staged, stage
 
+N_LANDMARKS = 256
 _STARTS = 10
-_LEAST_DEGREE = 1e-30
+_BLOCK_ROWS = 1024
 
+# Landmarks are added until no probe misses more than this much of its affinity to itself.
+_MISSED_AFFINITY = 1e-5
+# A little more affinity between equal places keeps the features of even the closest landmarks independent.
+_NUGGET = 1e-6
+# A row without neighbours has no ties and no degree. This much more degree keeps it from claiming an eigenvector.
+_EXTRA_DEGREE = 0.01
+_LEAST_EIGENVALUE, _LEAST_VOLUME = 1e-13, 1e-30
 
-def spectral(points: Points, cluster_counts: Sequence[int], gamma: float = 1.0, tolerance: float = FINE) -> Points:
+_MODEL = "probes array<array<double>>, weights array<long>, landmarks array<array<double>>, basis array<double>"
+
+
+def spectral(
+    points: Points, cluster_counts: Sequence[int], gamma: float = 1.0, n_landmarks: int = N_LANDMARKS
+) -> Points:
     """Find clusters with a low normalised cut, where rows at distance d have affinity exp(-gamma × d²).
 
-    Divisions are proposed by k-means on the leading eigenvectors and, since far outliers can take those
-    over, also on the coordinates. Each is improved by local moves and the lowest cut wins.
+    Divisions are proposed by k-means on the leading eigenvectors and improved on all of them; the lowest cut wins.
+    Both steps look at probes: drawn points, far ones among them, each with the weight of the rows around it.
+    The points come back once per ``n_clusters``, with ``cluster_no`` from 1 by falling size.
     """
+    points, keys, counts = points.stored(), points.keys, list(cluster_counts)
+    probes = Cells.by_distance(points, STRATUM_SIZE // 2, 2, SEED).summary(place="min_by(point, point_id != cell)")
+    choose = partial(_landmarks, gamma=gamma, at_least=max(counts), at_most=max(n_landmarks, *counts))
+    model = stage(reduce_groups(probes, keys, "point_id", choose, _MODEL))
+    model = _with_sums(points, model, gamma, "affinity_sums", _Graph.affinity_terms)
+    model = _with_sums(points, model, gamma, "gram_sums", _Graph.gram_terms)
+
+    def learn(group: Arrays) -> Result:
+        graph = _Graph(group, gamma)
+        rules = [graph.best_rule(count) for count in counts]
+        owners = np.repeat(counts, [len(rule) for rule in rules])
+        return {"rules": np.vstack(rules)[None], "rule_counts": owners[None]}
+
+    def place(rows: Arrays, group: Arrays) -> Result:
+        scores = _scores(_Graph(group, gamma).positions(rows["point"]), group["rules"][0])
+        labels = [scores[:, group["rule_counts"][0] == count].argmin(axis=1) for count in counts]
+        sources = np.tile(np.arange(len(rows)), len(counts))
+        return {SOURCE_ROW: sources, "n_clusters": np.repeat(counts, len(rows)), "label": np.concatenate(labels)}
+
+    schema, carry = "rules array<array<double>>, rule_counts array<int>", ["landmarks", "basis", "affinity_sums"]
+    rules = reduce_groups(model.frame, keys, keys[0], learn, schema, carry)
+    placed = map_groups(points.frame, rules, keys, place, "n_clusters int, label int", points.attributes, n_landmarks)
+    labelled = points.with_frame(placed, "n_clusters").stored()
+    numbered = lookup_join(labelled.frame, cluster_numbers(labelled, "label"), [*labelled.keys, "label"])
+    return labelled.with_frame(numbered.drop("label", "n_points"))
+
+
+class _Graph:
+    """The affinity graph of a group, as far as the columns of its one model row tell it."""
+
+    def __init__(self, group: Arrays, gamma: float):
+        self._group, self._gamma = group, gamma
+        self._landmarks = group["landmarks"][0]
+        self._basis = group["basis"].reshape(len(self._landmarks), -1)
+
+    def affinity_terms(self, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What these rows add to each landmark's degree."""
+        return weights @ _affinities(points, self._landmarks, self._gamma)
+
+    def gram_terms(self, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What they add to the products of the features over the degree, and over its square, as upper triangles."""
+        features, degrees = self._features(points)
+        grams = [(features.T * (weights / degrees**power)) @ features for power in (1, 2)]
+        return np.concatenate([gram[np.triu_indices_from(gram)] for gram in grams])
+
+    def positions(self, points: np.ndarray) -> np.ndarray:
+        """Features over degree. Each eigenvector of the random walk on the graph is a linear function of these."""
+        features, degrees = self._features(points)
+        return features / degrees[:, None]
+
+    @cached_property
+    def eigenvectors(self) -> np.ndarray:
+        """Those linear functions, by falling eigenvalue: Rayleigh-Ritz on the graph without each row's tie to itself."""
+        gram, self_ties = np.zeros((2, *self._basis.shape))
+        upper = np.triu_indices_from(gram)
+        for matrix, triangle in zip((gram, self_ties), self._group["gram_sums"].reshape(2, -1)):
+            matrix[upper] = matrix.T[upper] = triangle
+        values, axes = np.linalg.eigh(gram)
+        axes /= np.sqrt(np.maximum(values, _LEAST_EIGENVALUE))
+        own, turn = np.linalg.eigh(axes.T @ self_ties @ axes)
+        own = own.clip(0, 1)
+        scale = (1 - own + _EXTRA_DEGREE * own) ** -0.5
+        ties = (turn.T * np.minimum(values, 1)) @ turn - np.diag(own)
+        return axes @ (turn * scale) @ np.linalg.eigh(ties * np.outer(scale, scale))[1][:, ::-1]
+
+    def best_rule(self, count: int) -> np.ndarray:
+        """Per cluster a row of coefficients; a position belongs to the one that gives it the least of the ``_scores``."""
+        (positions, degrees, _), weights = self._probes, self._group["weights"][0].astype(float)
+        leading = self.eigenvectors[:, :count] * np.sqrt(weights @ degrees)
+        starts = distinct_starts(positions @ leading, weights, count, _STARTS, SEED)
+        rules = [self._improved(_nearest_of(centres, leading)) for centres in starts]
+        return min(rules, key=lambda scored: (-len(scored[1]), scored[0]))[1]
+
+    def _features(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The features and degree of each point. Far from all landmarks a row is still tied to itself."""
+        features = _affinities(points, self._landmarks, self._gamma) @ self._basis
+        return features, np.maximum(features @ (self._group["affinity_sums"][0] @ self._basis), 1)
 
-    def divide(cells: Arrays, counts: Sequence[int]) -> list[np.ndarray]:
-        places, weights = cells["point"], cells["weight"].astype(float)
-        affinity = np.exp(-gamma * squared_distances(places, places)) * np.outer(weights, weights) - np.diag(weights)
-        degree = np.maximum(affinity.sum(axis=1), _LEAST_DEGREE)
-        _, vectors = np.linalg.eigh(affinity / np.sqrt(np.outer(degree, degree)))
-        embedding = vectors[:, ::-1] * np.sqrt(degree.sum() / degree)[:, None]
-
-        def best_division(count: int) -> np.ndarray:
-            proposals = [
-                closest(space, centres)
-                for space in (embedding[:, :count], places)
-                for centres in distinct_starts(space, weights, count, _STARTS, SEED)
-            ]
-            improved = [_improved(labels, affinity, degree) for labels in proposals]
-            return min(improved, key=lambda division: (-len(set(division[1])), division[0]))[1]
-
-        return [best_division(count) for count in counts]
-
-    condensed, summary = Cells.within(points, tolerance, store=True)
-    return condensed.clustered(divide, cluster_counts, summary.frame)
-
-
-def _improved(labels: np.ndarray, affinity: np.ndarray, degree: np.ndarray) -> tuple[float, np.ndarray]:
-    """The cut and labels after steps of weighted kernel k-means (Dhillon, Guan and Kulis, 2004)."""
-    clusters, best = np.unique(labels), (np.inf, labels)
-    while (member := (labels[:, None] == clusters).astype(float)).any(axis=0).all():
-        ties, volume = affinity @ member, degree @ member
-        within = (member * ties).sum(axis=0)
-        cut = (1 - within / volume).sum()
-        if cut >= best[0]:
+    @cached_property
+    def _probes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Their positions, their degrees, and the summed affinities between the rows that they stand for."""
+        places, weights = self._group["probes"][0], self._group["weights"][0].astype(float)
+        features, degrees = self._features(places)
+        ties = np.exp(-self._gamma * squared_distances(places, places)) * np.outer(weights, weights) - np.diag(weights)
+        return features / degrees[:, None], degrees, ties
+
+    def _improved(self, rule: np.ndarray) -> tuple[float, np.ndarray]:
+        """The cut and rule after steps of weighted kernel k-means (Dhillon, Guan and Kulis, 2004)."""
+        positions, degrees, ties = self._probes
+        masses, best = degrees * self._group["weights"][0], (np.inf, rule)
+        while (member := np.eye(len(rule))[_scores(positions, rule).argmin(axis=1)]).any(axis=0).all():
+            between = member.T @ ties @ member
+            cut = (1 - between.diagonal() / np.maximum(between.sum(axis=1), _LEAST_VOLUME)).sum()
+            if cut >= best[0]:
+                break
+            best = (cut, rule)
+            centres = (member.T * masses) @ positions / (masses @ member)[:, None]
+            rule = _nearest_of(centres, np.eye(positions.shape[1]))
+        return best
+
+
+def _affinities(points: np.ndarray, others: np.ndarray, gamma: float) -> np.ndarray:
+    squares = squared_distances(points, others)
+    return np.exp(-gamma * squares) + _NUGGET * (squares == 0)
+
+
+def _nearest_of(centres: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """The rule that picks the nearest centre, for centres given on these axes."""
+    return np.column_stack([(centres**2).sum(axis=1), -2 * centres @ axes.T])
+
+
+def _scores(positions: np.ndarray, rule: np.ndarray) -> np.ndarray:
+    return rule[:, 0] + positions @ rule[:, 1:].T
+
+
+def _landmarks(probes: Arrays, gamma: float, at_least: int, at_most: int) -> Result:
+    """Pivoted Cholesky: the next landmark is the probe whose rows the landmarks so far describe worst."""
+    places, weights = probes["place"], probes["weight"]
+    factor, missed, chosen = np.zeros((len(places), at_most)), np.full(len(places), 1 + _NUGGET), []
+    for rank in range(at_most):
+        worth = np.where(missed > (_NUGGET / 2 if rank < at_least else _MISSED_AFFINITY), missed * weights, 0)
+        if not worth.any():
             break
-        best = (cut, labels)
-        labels = clusters[(within / volume**2 - 2 * ties / np.outer(degree, volume)).argmin(axis=1)]
-    return best
+        chosen.append(pivot := worth.argmax())
+        column = _affinities(places, places[[pivot]], gamma)[:, 0] - factor @ factor[pivot]
+        factor[:, rank] = column / np.sqrt(missed[pivot])
+        missed -= factor[:, rank] ** 2
+    basis = np.linalg.inv(factor[chosen, : len(chosen)]).T
+    model = {"probes": places, "weights": weights, "landmarks": places[chosen], "basis": basis.ravel()}
+    return {name: values[None] for name, values in model.items()}
+
+
+def _with_sums(
+    points: Points, model: Staged, gamma: float, name: str, terms: Callable[[_Graph, np.ndarray, np.ndarray], np.ndarray]
+) -> Staged:
+    """One pass: add to each group's model row the sum of ``terms`` over all its points, as an array."""
+
+    def partial_sums(rows: Arrays, group: Arrays) -> Result:
+        graph = _Graph(group, gamma)
+        blocks = (rows.part(start, start + _BLOCK_ROWS) for start in range(0, len(rows), _BLOCK_ROWS))
+        total = sum(terms(graph, block["point"], block["weight"]) for block in blocks)
+        return {"entry": np.arange(len(total)), "value": total}
+
+    parts = map_groups(points.frame, model, points.keys, partial_sums, "entry int, value double", width=1)
+    entries = parts.groupBy(*points.keys, "entry").agg(F.sum("value").alias("value"))
+    in_order = F.sort_array(F.collect_list(F.struct("entry", "value")))["value"]
+    return stage(lookup_join(entries.groupBy(*points.keys).agg(in_order.alias(name)), model, points.keys, "inner"))

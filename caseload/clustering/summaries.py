@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseload.clustering.arrays import Arrays, Result
@@ -177,6 +177,13 @@ class Cells:
         return self.members.with_frame(labelled.drop("cell", "_numbers"), "n_clusters")
 
 
+def cluster_numbers(labelled: Points, label: str) -> Staged:
+    """Per group and ``label`` its ``n_points``, and its ``cluster_no`` from 1 by falling size, ties by least id."""
+    sizes = aggregate(labelled.frame, [*labelled.keys, label], {"n_points": "sum(weight)", "first_id": "min(point_id)"})
+    by_size = Window.partitionBy(*labelled.keys).orderBy(F.desc("n_points"), "first_id")
+    return stage(sizes.withColumn("cluster_no", F.row_number().over(by_size)).drop("first_id"))
+
+
 def _numbers_by_size(labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Number clusters from 1 by falling weight, ties by their first member."""
     _, first_member, cluster = np.unique(labels, return_index=True, return_inverse=True)

@@ -174,7 +174,7 @@ def test_average_linkage_in_regions_does_not_depend_on_ids(spark):
 
 def test_birch_takes_thousands_of_subclusters(spark):
     x = (np.arange(8100) + 10**6 * (np.arange(8100) // 3000) + np.random.default_rng(12).uniform(size=8100))[:, None]
-    result = hierarchy.birch(points_of(spark, x), [3]).frame
+    result = hierarchy.birch(points_of(spark, x + np.arange(8100)[:, None] * 2), [3]).frame
     assert_rows(result.groupBy("cluster_no").agg({"subcluster_no": "max"}), [(1, 3000), (2, 6000), (3, 8100)])
 
 
