@@ -11,7 +11,8 @@ from caseload.documents.validation import COORDINATE_LIMITS, fits_short
 from caseload.functions import sql
 from caseload.functions.dates import parse_short_date
 from caseload.operators.columns import rename_columns
-from caseload.operators.keyed import last_per_key, upsert, upsert_outcomes
+from caseload.operators.joins import lookup_join
+from caseload.operators.keyed import last_per_key, upsert_outcomes
 from caseload.operators.staging import checkpoint_table
 from caseload.session import run_together
 from caseload.sources.datasets import DatasetStore
@@ -81,19 +82,24 @@ def organisation_quarantine(store: DatasetStore) -> KeyedTable:
 def store_download(rows: DataFrame, store: DatasetStore) -> DataFrame:
     """Replace the stored table by a download's last accepted version of each organisation."""
     documents, rejected = check_and_reshape(rows)
-    return _commit(last_per_key(documents, KEY, ARRIVAL_ORDER), rejected, store)
+    organisation_quarantine(store).upsert(rejected)
+    organisation_table(store).reset(documents)
+    return organisation_table(store).read()
 
 
 def merge_download(rows: DataFrame, store: DatasetStore) -> DataFrame:
     """Merge a later download into the stored table; its documents replace stored ones whole, whatever their age.
 
-    Returns the merged table with each document's ``outcome``. Readers see the old table until the new
-    one is complete.
+    Only the download is written, and only the buckets of its ids are asked whether they had them. Returns the merged
+    table with each document's ``outcome``. Readers see the old table until the load is complete, and by then its
+    rejected rows are safe in quarantine.
     """
     documents, rejected = check_and_reshape(rows)
-    stored = organisation_table(store).read()
-    load = checkpoint_table(last_per_key(documents, KEY, ARRIVAL_ORDER))
-    return _commit(upsert(stored, load, KEY), rejected, store).join(upsert_outcomes(stored, load, KEY), KEY)
+    table, load = organisation_table(store), checkpoint_table(last_per_key(documents, KEY, ARRIVAL_ORDER))
+    outcomes = upsert_outcomes(table.lookup(load), load, KEY)
+    organisation_quarantine(store).upsert(rejected)
+    table.overwrite(load)
+    return lookup_join(table.read(), outcomes, KEY).fillna("kept", "outcome")
 
 
 def upsert_arrivals(rows: DataFrame, store: DatasetStore, tag: str | None = None) -> None:
@@ -108,12 +114,6 @@ def upsert_arrivals(rows: DataFrame, store: DatasetStore, tag: str | None = None
     )
 
 
-def _commit(table: DataFrame, rejected: DataFrame, store: DatasetStore) -> DataFrame:
-    """Replace the stored table once the rejected rows are safe in quarantine, so that a stop loses none."""
-    organisation_quarantine(store).upsert(rejected)
-    return store.save(ORGANISATIONS, table)
-
-
 def _with_document_names(data_type: T.DataType) -> T.DataType:
     if isinstance(data_type, T.ArrayType):
         return T.ArrayType(_with_document_names(data_type.elementType))

@@ -8,20 +8,27 @@ they started on. Nothing is ever deleted here:
 ``Dataset.superseded_folders`` tells a retention job what may go. A dataset has one writer at a time.
 """
 
+import json
 import re
 from collections.abc import Callable, Mapping
-from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple, Self
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from caseload.operators.reshape import union_all
 from caseload.session import hadoop_path, new_results_folder, run_together
+from caseload.sources.notes import read_note, replace_note, write_note
+
+VERSION_NO = "_version_no"
 
 _VERSION = re.compile(r"(?P<number>\d{8,})-(?P<kind>full|merged|part)(?:-(?P<tag>\w+))?")
 _POINTER = "_CURRENT"
+_SCHEMA = "_SCHEMA"
 _SHARE_TO_FOLD_IN = 0.25
 
 
@@ -39,10 +46,11 @@ def marked_writer(df: DataFrame) -> DataFrameWriter:
 
 @dataclass(frozen=True)
 class Dataset:
-    """One stored table."""
+    """One stored table, whose versions have a sub-folder per value of ``partition_by`` if that is given."""
 
     spark: SparkSession
     path: str
+    partition_by: str | None = None
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -50,41 +58,43 @@ class Dataset:
 
     def read(self) -> DataFrame:
         """The present content of a Parquet dataset."""
-        return self.spark.read.parquet(*self.current_folders())
+        return self._read(self.current_folders())
 
     def replace(self, df: DataFrame) -> DataFrame:
         """Make ``df`` the whole content, and return it as read from the new files."""
-        folder = self._new_folder("full")
-        marked_writer(df).parquet(folder)
-        return self.spark.read.schema(df.schema).parquet(folder)
+        return self.spark.read.schema(df.schema).parquet(self._write(df, self._new_version("full")))
 
     def publish(self, write: Callable[[str], None]) -> str:
         """Replace the content by the files, of any format, that ``write`` puts into a new folder.
 
         Readers outside this library find that folder's name in the file ``_CURRENT`` beside it.
         """
-        folder = self._new_folder("full")
+        folder = self._new_version("full").path
         write(folder)
-        file_system, pointer = hadoop_path(self.spark, f"{self.path}/{_POINTER}")
-        with closing(file_system.create(pointer)) as file:
-            file.write(folder.rpartition("/")[2].encode())
+        replace_note(self.spark, f"{self.path}/{_POINTER}", folder.rpartition("/")[2])
         return folder
 
-    def append(self, df: DataFrame, tag: str | None = None) -> None:
-        """Add rows. Rows sent again under the same tag, as in a replayed batch, are not added again."""
-        if tag is None or not any(v.tag == tag and self._is_complete(v) for v in self._versions()):
-            marked_writer(df).parquet(self._new_folder("part" if self.exists() else "full", tag))
+    def append(self, df: DataFrame, tag: str | None = None, marks: Mapping[str, Column] | None = None) -> bool:
+        """Add rows. Rows sent again under the same tag, as in a replayed batch, are not added again and give False.
+
+        Rows that become a part get the columns in ``marks``, if there are any, and then also their ``VERSION_NO``.
+        """
+        versions = self._versions()
+        if tag is not None and any(version.tag == tag and self._is_complete(version) for version in versions):
+            return False
+        new = self._new_version("part" if self._current(versions) else "full", tag, versions)
+        self._write(df.withColumns({**marks, VERSION_NO: F.lit(new.number)}) if marks and new.kind == "part" else df, new)
+        return True
 
     def read_full_and_parts(self) -> tuple[DataFrame, DataFrame | None]:
         """The last full version, and the rows appended since if there are any."""
         first, *later = self.current_folders()
-        full = self.spark.read.parquet(first)
-        return full, self.spark.read.schema(full.schema).parquet(*later) if later else None
+        return self._read([first]), self._read(later) if later else None
 
     def compact(self, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Make ``merge(full version, parts)`` the new full version, which takes over the last tag."""
-        if self.part_count():
-            marked_writer(merge(*self.read_full_and_parts())).parquet(self._new_folder("full", self._current()[-1].tag))
+        if len(current := self._current()) > 1:
+            self._write(merge(*self.read_full_and_parts()), self._new_version("full", current[-1].tag))
 
     def tidy(self, merge: Callable[[DataFrame, DataFrame], DataFrame], max_parts: int = 16) -> None:
         """Keep the parts few: fold them in once they have a quarter of the table's size, else merge only them."""
@@ -94,7 +104,7 @@ class Dataset:
         if sum(part_bytes) >= _SHARE_TO_FOLD_IN * full_bytes:
             self.compact(merge)
         else:
-            marked_writer(self.read_full_and_parts()[1]).parquet(self._new_folder("merged"))
+            self._write(self.read_full_and_parts()[1], self._new_version("merged"))
 
     def part_count(self) -> int:
         """The number of folders that are read besides the last full version."""
@@ -112,9 +122,24 @@ class Dataset:
         oldest_in_use = min((version.number for version in self._current()), default=0)
         return [version.path for version in self._versions() if version.number < oldest_in_use]
 
-    def _current(self) -> list[_Version]:
+    def _write(self, df: DataFrame, version: _Version) -> str:
+        """A partitioned table without rows has no files, so its schema is noted beside them."""
+        if self.partition_by is None:
+            marked_writer(df).parquet(version.path)
+        else:
+            write_note(self.spark, f"{version.path}/{_SCHEMA}", df.schema.json())
+            marked_writer(df.hint("rebalance", self.partition_by)).parquet(version.path, "append", self.partition_by)
+        return version.path
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if self.partition_by is None:
+            return self.spark.read.parquet(*folders, recursiveFileLookup=True)
+        schemas = (StructType.fromJson(json.loads(read_note(self.spark, f"{folder}/{_SCHEMA}"))) for folder in folders)
+        return union_all([self.spark.read.schema(schema).parquet(folder) for folder, schema in zip(folders, schemas)])
+
+    def _current(self, versions: list[_Version] | None = None) -> list[_Version]:
         current = []
-        for version in reversed(self._versions()):
+        for version in reversed(versions or self._versions()):
             is_replaced = current and current[0].kind == "merged" and version.kind != "full"
             if not is_replaced and self._is_complete(version):
                 current.insert(0, version)
@@ -122,12 +147,12 @@ class Dataset:
                     break
         return current
 
-    def _new_folder(self, kind: str, tag: str | None = None) -> str:
-        number = max((version.number for version in self._versions()), default=0) + 1
+    def _new_version(self, kind: str, tag: str | None = None, versions: list[_Version] | None = None) -> _Version:
+        number = max((version.number for version in versions or self._versions()), default=0) + 1
         name = f"{number:08d}-{kind}" + (f"-{tag}" if tag else "")
         if not _VERSION.fullmatch(name):
             raise ValueError(f"A tag may hold only letters, digits and underscores: {tag!r}")
-        return f"{self.path}/{name}"
+        return _Version(number, kind, tag, f"{self.path}/{name}")
 
     def _versions(self) -> list[_Version]:
         file_system, folder = hadoop_path(self.spark, self.path)

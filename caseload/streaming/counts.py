@@ -1,7 +1,7 @@
 """A frequency table that is kept current while rows arrive.
 
-Each batch stores its own counts, which the table adds up. There is no watermark and no state to expire,
-so a row counts however late it comes.
+The totals are kept in Spark's state store, and each batch overwrites those that it changed in the stored table. There
+is no watermark and no state expires, so a row counts however late it comes.
 """
 
 from collections.abc import Sequence
@@ -28,7 +28,9 @@ class RunningCounts:
 
     def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
         """Count the arriving rows, going on from where an earlier run stopped."""
-        return start_batches(arrivals, self._add, self.store, self.name, every)
+        ones = arrivals.select(*self.keys, F.lit(1).alias("n_rows"), F.col(self.time).alias(f"last_{self.time}"))
+        totals = self._summed(blank_incomplete_keys(ones, self.keys))
+        return start_batches(totals, self._store, self.store, self.name, every, output_mode="update")
 
     def read(self) -> DataFrame:
         """The counts of all batches so far."""
@@ -38,9 +40,10 @@ class RunningCounts:
     def _table(self) -> KeyedTable:
         return KeyedTable(self.store.dataset(self.name), self.keys, self._summed)
 
-    def _add(self, batch: DataFrame, tag: str) -> None:
-        ones = batch.select(*self.keys, F.lit(1).alias("n_rows"), F.col(self.time).alias(f"last_{self.time}"))
-        self._table.upsert(blank_incomplete_keys(ones, self.keys), tag)
+    def _store(self, changed: DataFrame, tag: str) -> None:
+        """A replayed batch is not stored again, but it must still run, for the state to take it in."""
+        if not self._table.overwrite(changed, tag):
+            changed.write.format("noop").mode("append").save()
 
     def _summed(self, counts: DataFrame) -> DataFrame:
         last = f"last_{self.time}"

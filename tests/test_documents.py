@@ -149,15 +149,19 @@ def test_merging_a_download_twice_changes_no_document(spark, odd_tables, version
 
 
 def test_a_merge_that_stops_half_way_leaves_the_old_table(versions, store, monkeypatch):
-    def write_some_and_stop(dataset, table):
+    append = Dataset.append
+
+    def write_some_and_stop(dataset, table, *more):
+        if dataset.path != organisation_table(store).dataset.path:
+            return append(dataset, table, *more)
         table.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
-            f"{dataset.path}/00000002-full"
+            f"{dataset.path}/00000002-part"
         )
         raise RuntimeError("power cut")
 
     before = store_download(versions.where("doc_seq % 3 = 0"), store).select("org_id", "doc_seq").collect()
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
-        patch.setattr(Dataset, "replace", write_some_and_stop)
+        patch.setattr(Dataset, "append", write_some_and_stop)
         merge_download(versions.where("doc_seq % 3 > 0"), store)
     assert_rows(organisation_table(store).read().select("org_id", "doc_seq"), before)
     merged = merge_download(versions.where("doc_seq % 3 > 0"), store)
