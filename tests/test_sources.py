@@ -136,6 +136,28 @@ def test_a_statement_is_read_in_parallel_without_losing_rows(spark, database_url
     assert "made-up" not in repr(statement)
 
 
+@pytest.fixture(scope="module")
+def skewed_table(spark, database_url):
+    """A third of the rows have the same keys, a fifth none, and the others crowd at the low end."""
+    rows = spark.range(3000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 10 > 2 THEN id * id * id END AS n")
+    text = "concat_ws('', get(array('a', 'B', 'é', chr(39), 'b'), int(n % 5)), n) AS code"
+    rows = rows.selectExpr("*", text, "date_add(DATE'2019-01-01', int(cbrt(n))) AS day")
+    rows.coalesce(1).write.option("createTableColumnTypes", "code VARCHAR(20)").jdbc(database_url, "APP.skewed")
+    return """SELECT "id", "n", NULLIF("code", '') AS "code", "day" FROM APP.skewed"""
+
+
+@pytest.mark.parametrize("key", ['"n"', '"code"', '"day"'])
+def test_a_skewed_key_of_any_type_is_read_in_balanced_parts(spark, database_url, skewed_table, key):
+    rows = Statement(skewed_table, database_url, split_column=key, connections=10, tie_column='"id"').read(spark)
+    parts = rows.select("id", F.spark_partition_id().alias("part")).toPandas()
+    assert sorted(parts.id) == list(range(3000))
+    assert parts.part.value_counts().max() <= 2 * 300 and rows.rdd.getNumPartitions() <= 15
+
+
+def test_a_statement_without_rows_needs_no_cuts(spark, database_url, skewed_table):
+    assert Statement(f"{skewed_table} WHERE 1 = 0", database_url, split_column='"code"').read(spark).count() == 0
+
+
 def test_syncing_from_a_statement_twice_changes_nothing(spark, database_url, store):
     for _ in range(2):
         people = actor_table_sync(spark, "", store.root, Statement("SELECT * FROM APP.people", database_url))
