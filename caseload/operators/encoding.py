@@ -17,12 +17,13 @@ from caseload.operators.reshape import MAX_GENERATED_COLUMNS, stack
 from caseload.operators.staging import Staged, collect_at_most, stage
 
 _MISSING = "nan"
+_PREFIX = "DUM"
 
 
 def one_hot(
     df: DataFrame,
     columns: Sequence[str],
-    prefix: str = "DUM",
+    prefix: str = _PREFIX,
     with_null: bool = False,
     max_columns: int = MAX_GENERATED_COLUMNS,
 ) -> DataFrame:
@@ -34,7 +35,7 @@ def one_hot(
     """
     numbers = [name for name in columns if name in number_columns(df)]
     texts = [name for name in columns if name not in numbers]
-    indicator = sanitize(F.concat_ws("_", F.lit(prefix), "column_name", "col_value"))
+    indicator = indicator_name(F.col("column_name"), F.col("col_value"), prefix)
     spellings = stage(_spellings(df, texts, with_null).withColumn("indicator", indicator))
 
     tests = defaultdict(list)
@@ -51,6 +52,11 @@ def one_hot(
     return keep_columns(with_expressions(rows, added), [*df.columns, *added])
 
 
+def indicator_name(column: Column, value: Column, prefix: str = _PREFIX) -> Column:
+    """The name of the indicator for a value of the named column."""
+    return sanitize(F.concat_ws("_", F.lit(prefix), column, value))
+
+
 def active_flags(columns: Sequence[str]) -> Column:
     """The sparse form of a row of flags: the names of those that are neither 0 nor null, in column order."""
     return F.expr(sql.names_where({name: f"{sql.quoted(name)} <> 0" for name in columns}))

@@ -9,6 +9,7 @@ from caseload.functions.numbers import quotient_half_up
 from caseload.functions.text import sanitize
 from caseload.operators.cleaning import format_as_percent, header_translations, sanitize_names, translate_headers
 from caseload.operators.columns import find_columns
+from caseload.operators.flows import flows, moves
 from caseload.operators.frequency import group_sizes, most_frequent
 from caseload.operators.joins import lookup_join
 from caseload.operators.keyed import first_per_each_key
@@ -137,6 +138,13 @@ def patient_treatment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def patient_care_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the moves between regions and programme types of patients who change centre, and the days in between."""
+    traits = {"region": "cat_reg", "type": "cat_type_of_program"}
+    moved = moves(read_table(spark, data_dir, "treatments"), "patient_id", "center_id", *VISIT_ORDER, traits)
+    return flows(moved).withColumnRenamed("n_subjects", "n_patients")
+
+
 def patients_year_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each year which patients came, stayed or left since the year before."""
     return period_overlap(read_table(spark, data_dir, "treatments"), "patient_id", "yr_treatment")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from caseload.functions.dates import age_in_years, parse_iso_date
 from caseload.functions.numbers import finite, round_to_multiple
 from caseload.operators.binning import Bins, add_bins
-from caseload.operators.columns import columns_by_prefixes, other_columns
+from caseload.operators.columns import columns_by_prefixes, find_columns, other_columns
 from caseload.operators.encoding import active_flags, label_encode, one_hot
+from caseload.operators.factors import rank_factors, without_outcome
 from caseload.operators.features import add_logarithms, add_powers, merge_flags, merge_inverse_pair
 from caseload.operators.model_input import FeatureSlots, model_input
 from caseload.operators.profile import completeness
@@ -122,6 +123,24 @@ def registry_new_rows_encode(spark: SparkSession, data_dir: str, out_dir: str |
     return encoded.withColumn("n_slots", F.lit(slots.names.n_rows).cast("bigint"))
 
 
+def registry_outcome_factors(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, outcome: str = "bin_prod_heroin"
+) -> DataFrame:
+    """Rank all answers, flags and their pairwise combinations by how strongly they go with a 0/1 outcome.
+
+    Saves the ranking as ``outcome_factors``, and the reports ``missing_values`` and ``removed_outcomes``.
+    """
+    treatments = read_table(spark, data_dir, "treatments")
+    flags = [name for name in find_columns(treatments, prefix="bin_") if name != outcome]
+    answers = find_columns(treatments, prefix="cat_")
+    tables = {
+        "outcome_factors": rank_factors(spread(treatments, "treatment_id"), outcome, flags, answers),
+        "missing_values": completeness(treatments),
+        "removed_outcomes": without_outcome(treatments, outcome).report(),
+    }
+    return DatasetStore.at(spark, out_dir).save_all(tables)["outcome_factors"]
+
+
 def _model_numbers() -> dict[str, Column]:
     measures = {name: finite(F.col(name)) for name in ("num_age", "ord_education", "ord_freq_use")}
     age_group = {"ord_age_group": AGE_GROUPS.ordinal(measures["num_age"])}
