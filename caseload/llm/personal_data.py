@@ -1,8 +1,8 @@
 """Finding personal data by weak supervision (Dawid and Skene, 1979; Ratner et al., 2016).
 
 Loose patterns propose candidate spans, and regex, gazetteer and context labelers vote on each. Expectation-
-maximisation estimates from their agreement how reliable each labeler is. The resulting probabilities train a
-logistic classifier that also sees the kind and shape of a span, and that classifier decides.
+maximisation estimates, for each kind of span, how each labeler votes on personal data and how on anything else. The
+resulting probabilities train a logistic classifier that also sees a span's kind and shape, and that classifier decides.
 
 Texts and spans are handled by Spark SQL expressions alone, within their row. Both models are fitted on the
 corpus-wide counts of each combination of votes and shape, a table whose size doesn't depend on the corpus.
@@ -22,7 +22,7 @@ from caseload.operators.staging import checkpoint_table
 _CONTEXT_CHARS = 40
 _SUM_BLOCK = 256
 # A labeler starts out as if it had been right in 17 of 20 votes, which also decides which class is "personal".
-_PRIOR_RIGHT, _PRIOR_VOTES = 17, 20
+_PRIOR_RIGHT, _PRIOR_WRONG, _PRIOR_ABSTAINED = 17, 3, 20
 _RIDGE = 1.0
 _TOLERANCE = 1e-7
 
@@ -32,13 +32,58 @@ _SHAPE = ("length(found) < 8", "length(found) > 24", "found RLIKE '[ -]'", "foun
 _FEATURES = f"concat(span.votes, span.shape, transform(sequence(0, {len(KINDS) - 1}), kind -> int(kind = span.kind)))"
 
 
+@dataclass(frozen=True)
+class LabelModel:
+    """Expected numbers of votes, by class (other, personal), labeler and vote (against, none, for)."""
+
+    tallies: np.ndarray
+
+    @property
+    def rates(self) -> np.ndarray:
+        """The chance of each vote within each class."""
+        return self._with_prior / self._with_prior.sum(axis=2, keepdims=True)
+
+    @property
+    def sensitivity(self) -> np.ndarray:
+        """How often each labeler votes for personal data."""
+        return self.rates[1, :, 2]
+
+    @property
+    def specificity(self) -> np.ndarray:
+        """How often it doesn't vote for anything else."""
+        return 1 - self.rates[0, :, 2]
+
+    @property
+    def accuracy(self) -> np.ndarray:
+        """How often it is right when it votes."""
+        votes = self._with_prior[:, :, ::2]
+        return (votes[0, :, 0] + votes[1, :, 1]) / votes.sum(axis=(0, 2))
+
+    def probabilities(self, votes: np.ndarray) -> np.ndarray:
+        """For rows of votes, the chance of being personal."""
+        other, personal = self._with_prior[:, 0].sum(axis=1)
+        evidence = np.log(self.rates[1] / self.rates[0])[np.arange(votes.shape[1]), votes.astype(int) + 1]
+        return _sigmoid(np.log(personal / other) + evidence.sum(axis=1))
+
+    @property
+    def _with_prior(self) -> np.ndarray:
+        on_personal = np.array([[_PRIOR_WRONG, _PRIOR_ABSTAINED, _PRIOR_RIGHT]])
+        return self.tallies + [on_personal[:, ::-1], on_personal]
+
+
 @dataclass(frozen=True)
 class SpanModel:
-    """How often each labeler's votes are right, and the weights of the classifier's features."""
+    """How the ``labelers`` vote on each kind of span, and the weights of the classifier's features."""
 
-    reliabilities: dict[str, float]
+    labelers: dict[str, LabelModel]
     weights: tuple[float, ...]
 
+    @property
+    def reliabilities(self) -> dict[str, float]:
+        """How often each labeler's votes are right, over all kinds."""
+        pooled = LabelModel(sum(model.tallies for model in self.labelers.values()))
+        return dict(zip(LABELERS, pooled.accuracy.tolist()))
+
     @classmethod
     def fit(cls, candidates: DataFrame) -> Self:
         """Learn from all rows of ``propose_spans``. Without candidates, every vote counts the same."""
@@ -48,10 +93,19 @@ class SpanModel:
         features = np.array([row[0] for row in patterns], float).reshape(-1, n_features)
         certain, counts = np.array([row[1] for row in patterns], bool), np.array([row[2] for row in patterns], float)
 
-        reliabilities, personal = estimate_reliabilities(features[:, : len(LABELERS)], counts, certain)
-        by_votes_alone = np.pad(_logit(reliabilities), (0, n_features - len(LABELERS)))
-        weights = _logistic_weights(features[~certain], personal[~certain], counts[~certain], by_votes_alone)
-        return cls(dict(zip(LABELERS, reliabilities.tolist())), tuple(weights.tolist()))
+        votes, kinds = features[:, : len(LABELERS)], features[:, -len(KINDS) :].T > 0
+        vote_of = dict(zip(LABELERS, votes.T))
+        # A failed checksum or range settles a candidate as surely as a passed one, unless its context speaks for it.
+        known = certain.astype(int) - ((vote_of["regex_validity"] < 0) & (vote_of["context_cue"] == 0))
+        labelers, personal = {}, np.zeros(len(counts))
+        for kind, own in zip(KINDS, kinds):
+            labelers[kind.name], personal[own] = estimate_reliabilities(votes[own], counts[own], known[own])
+
+        # However common its kind is, a candidate needs at least one vote for it.
+        personal *= (votes > 0).any(axis=1)
+        equal_votes = np.log(_PRIOR_RIGHT / _PRIOR_WRONG) * (np.arange(n_features) < len(LABELERS))
+        weights = _logistic_weights(features[~certain], personal[~certain], counts[~certain], equal_votes)
+        return cls(labelers, tuple(weights.tolist()))
 
     def decide(self, candidates: DataFrame, threshold: float = 0.65) -> DataFrame:
         """``doc_id`` and ``spans``: the certain candidates, and those whose probability reaches ``threshold``.
@@ -83,7 +137,7 @@ def find_personal_data(docs: DataFrame) -> Findings:
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, a ``probability``, and is
     ``certain`` if it is a valid email address, IP address, card number or international phone number. Null
-    and empty texts have no spans. Repeated rows are counted and answered again.
+    and empty texts have no spans. Repeated rows are counted and answered again. A text may have any length.
     """
     candidates = checkpoint_table(propose_spans(docs))
     model = SpanModel.fit(candidates)
@@ -102,20 +156,17 @@ def propose_spans(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("doc_id", f"concat({', '.join(groups)}) AS candidates")
 
 
-def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, certain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Expectation-maximisation on counted rows of votes: each labeler's accuracy, and each row's probability.
+def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, known: np.ndarray) -> tuple[LabelModel, np.ndarray]:
+    """Expectation-maximisation on counted rows of votes: the model of the labelers, and each row's probability.
 
-    Rows that are ``certain`` are known to be personal. Any other needs two votes to say something about them.
+    ``known`` is 1 for a row that is known to be personal, -1 for one known not to be, and else 0.
     """
-    weights = counts * (certain | (np.count_nonzero(votes, axis=1) > 1))
-    accuracy, change = np.full(votes.shape[1], _PRIOR_RIGHT / _PRIOR_VOTES), 1.0
+    cast, model, before = votes[:, :, None] == [-1, 0, 1], LabelModel(np.zeros((2, votes.shape[1], 3))), np.inf
     while True:
-        personal = np.where(certain, 1.0, _sigmoid(votes @ _logit(accuracy)))
-        if change < _TOLERANCE:
-            return accuracy, personal
-        right = (weights * personal) @ (votes > 0) + (weights * (1 - personal)) @ (votes < 0)
-        better = np.maximum((right + _PRIOR_RIGHT) / (weights @ np.abs(votes) + _PRIOR_VOTES), 0.5)
-        accuracy, change = better, np.abs(better - accuracy).max()
+        personal = np.where(known != 0, known > 0, model.probabilities(votes))
+        if np.all(np.abs(personal - before) < _TOLERANCE):
+            return model, personal
+        model, before = LabelModel(np.tensordot(counts * [1 - personal, personal], cast, 1)), personal
 
 
 def _logistic_weights(features: np.ndarray, targets: np.ndarray, counts: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -142,10 +193,6 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
-def _logit(probabilities: np.ndarray) -> np.ndarray:
-    return np.log(probabilities / (1 - probabilities))
-
-
 def _candidates(number: int, kind: Kind) -> str:
     """Splitting by the same pattern gives the gaps between the matches: their context and, by length, their place."""
     pattern = sql.text(kind.pattern)
