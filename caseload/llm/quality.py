@@ -1,6 +1,6 @@
 """A quality classifier on averaged subword embeddings (Joulin et al., 2017; Bojanowski et al., 2017).
 
-A text is the mean of learned vectors for its hashed words, pairs of neighbouring words, character n-grams
+A text is the mean of learned vectors for its hashed words, ordered pairs of neighbouring words, character n-grams
 and its end. A softmax layer turns that mean into a probability. Case and punctuation are kept, since they
 are what junk looks like. Only the text goes into a score.
 """
@@ -15,9 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload.llm.tasks import id_and_text, text_function
-from caseload.llm.words import SPACE, Words, mix, offsets_of, owners, pieces
+from caseload.llm.words import SPACE, Words, mix, offsets_of, owners, pieces, stretches
 from caseload.operators.staging import checkpoint, small_frame
 
+# The buckets of a text's end, and of every pair in which a word repeats its neighbour.
+_END, _DOUBLED_WORD = 0, 1
 _CHARACTER_GRAMS = range(3, 6)
 _CHARACTER_FACTOR = np.uint32(0x9E3779B1)
 
@@ -74,7 +76,11 @@ class QualityClassifier:
         return model
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and ``score``, the probability of label 1, for every row. An empty text has only its end."""
+        """``doc_id`` and ``score``, the probability of label 1, for every row.
+
+        A null or empty text has only its end. A very long one is worked through in stretches, with the same result.
+        Equal texts score alike, so repeated rows do.
+        """
         return id_and_text(docs).select("doc_id", self.probability(docs.sparkSession, "text").alias("score"))
 
     def keep(self, docs: DataFrame, threshold: float) -> DataFrame:
@@ -138,15 +144,23 @@ def _examples(sample: pa.Table, bucket_bits: int) -> Iterator[_Example]:
 
 def _features(texts: pa.Array, bucket_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each family of features, the text (in rising order) and the bucket of every occurrence."""
-    words = Words.of(texts, lower=False).single_spaced()
-    hashes, text_of_word = words.hashes(), owners(words.offsets)
-    paired = text_of_word[1:] == text_of_word[:-1]
-    yield np.arange(len(texts)), np.zeros(len(texts), np.int64)
-    yield text_of_word, (hashes >> 64 - bucket_bits).view(np.int64)
-    # With exclusive or, every word that repeats its neighbour gives the same feature.
-    yield text_of_word[1:][paired], (mix(hashes[1:] ^ hashes[:-1])[paired] >> 64 - bucket_bits).view(np.int64)
-
-    # The spaces around a word mark its boundaries, so an n-gram may have one only at either end.
+    yield np.arange(len(texts)), np.full(len(texts), _END)
+    text_of_chain, chain = np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    for text_of_part, parts in stretches(texts):
+        words = Words.of(parts, lower=False).single_spaced()
+        hashes, text_of_word = words.hashes(), text_of_part[owners(words.offsets)]
+        yield text_of_word, (hashes >> 64 - bucket_bits).view(np.int64)
+
+        # The last word of one stretch pairs with the first of the next.
+        text_of_chain, chain = np.append(text_of_chain[-1:], text_of_word), np.append(chain[-1:], hashes)
+        paired = text_of_chain[1:] == text_of_chain[:-1]
+        pairs = (mix(mix(chain[:-1]) + chain[1:]) >> 64 - bucket_bits).view(np.int64)
+        yield text_of_chain[1:][paired], np.where(chain[1:] == chain[:-1], _DOUBLED_WORD, pairs)[paired]
+        yield from _character_grams(words, text_of_word, bucket_bits)
+
+
+def _character_grams(words: Words, text_of_word: np.ndarray, bucket_bits: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The spaces around a word mark its boundaries, so an n-gram may have one only at either end."""
     characters = np.frombuffer(words.data.tobytes().decode(errors="replace").encode("utf-32-le"), "<u4")
     is_letter = characters != SPACE
     text_of_character = np.repeat(text_of_word, np.diff(np.flatnonzero(~is_letter)))

@@ -1,5 +1,6 @@
 """Splitting a batch of texts into words and hashing them, without a Python object per word."""
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple, Self
@@ -97,6 +98,15 @@ def pieces(texts: pa.Array, n_bytes: int = PIECE_BYTES) -> Iterator[slice]:
     return map(slice, bounds[:-1], bounds[1:])
 
 
+def stretches(texts: pa.Array, n_bytes: int = PIECE_BYTES) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """Like ``pieces``, but a long text is cut too, at white space. Gives the parts and the text that each is from."""
+    part = re.compile(rb".{1,%d}\S*" % n_bytes, re.DOTALL)
+    of_texts = [part.findall(text or b"") for text in texts.cast(pa.large_binary()).to_pylist()]
+    text_of = np.repeat(np.arange(len(texts)), list(map(len, of_texts)))
+    parts = pa.array([part for of_text in of_texts for part in of_text], pa.large_binary())
+    return ((text_of[piece], parts[piece]) for piece in pieces(parts, n_bytes))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one, with the constants of SplitMix64."""
     mixed = values + np.uint64(0x9E3779B97F4A7C15)

@@ -1,9 +1,14 @@
-"""The classifier on held-out rows and on odd ones."""
+"""The classifier on held-out rows and on odd ones, and against a version that takes one feature at a time."""
+
+from functools import cache, reduce
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from caseload.llm.quality import QualityClassifier, Training
+from caseload.llm.words import PIECE_BYTES, Words, mix
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support.rows import table
 
@@ -52,3 +57,50 @@ def test_empty_tables(spark, labels, classifier):
     untrained = QualityClassifier.fit(documents(spark, []), labels)
     assert {row.score for row in untrained.score(documents(spark, _ROWS[:3])).collect()} == {0.5}
     assert classifier.score(documents(spark, [])).collect() == []
+
+
+@cache
+def word_hash(word):
+    return Words.of(pa.array([word]), lower=False).hashes()
+
+
+@cache
+def gram_buckets(word, bits):
+    padded = f" {word.decode()} "
+    grams = [padded[at : at + size] for size in (3, 4, 5) for at in range(len(padded) - size + 1)]
+    return [reduce(lambda h, sign: (h ^ ord(sign)) * 0x9E3779B1 % 2**32, gram, 0) >> 32 - bits for gram in grams]
+
+
+def buckets_of(text, bits=Training.bucket_bits):
+    words = (text or "").encode().split()
+    pairs = [1 if a == b else int(mix(mix(word_hash(a)) + word_hash(b))[0]) >> 64 - bits for a, b in pairwise(words)]
+    grams = [bucket for word in words for bucket in gram_buckets(word, bits)]
+    return [0, *(int(word_hash(word)[0]) >> 64 - bits for word in words), *pairs, *grams]
+
+
+def probabilities(embeddings, output, buckets):
+    logits = embeddings[buckets].astype(float).mean(axis=0) @ output
+    odds = np.exp(logits - logits.max())
+    return odds / odds.sum()
+
+
+def test_scores_are_the_softmax_of_the_mean_vector_even_across_stretches(spark, classifier):
+    spaced_out = ("twice " + " " * PIECE_BYTES) * 2 + " " * 2 * PIECE_BYTES + "!! and | on"
+    texts = [text for _, text in [*_ROWS[:12], *odd_rows()]] + ["a b", "b a", spaced_out, prose(5, 40_000)]
+    scores = [row.score for row in classifier.score(documents(spark, list(enumerate(texts)))).collect()]
+    expected = [probabilities(classifier.embeddings, classifier.output, buckets_of(text))[1] for text in texts]
+    assert scores == pytest.approx(expected, rel=1e-4) and sorted(buckets_of("a b")) != sorted(buckets_of("b a"))
+
+
+def test_training_takes_gradient_steps_on_the_cross_entropy(spark):
+    text, training = "so so it goes, so it goes", Training(epochs=3, embedding_rate=20.0)
+    fitted = QualityClassifier.fit(documents(spark, [(1, text)]), table(spark, _LABELS, (1, 1, None)), training)
+    buckets, embeddings = buckets_of(text), np.zeros(fitted.embeddings.shape)
+    output = np.random.default_rng(training.seed).normal(0, training.dimensions**-0.5, (training.dimensions, 2))
+    for left in (1, 2 / 3, 1 / 3):
+        hidden, error = embeddings[buckets].mean(axis=0), probabilities(embeddings, output, buckets) - [0, 1]
+        for bucket in buckets:
+            embeddings[bucket] -= left * training.embedding_rate / len(buckets) * output @ error
+        output -= left * training.output_rate / (1 + hidden @ hidden) * np.outer(hidden, error)
+    np.testing.assert_allclose(fitted.embeddings, embeddings, atol=1e-5)
+    np.testing.assert_allclose(fitted.output, output, atol=1e-5)
