@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseload.functions.basics import named
+from caseload.llm.canonical_urls import canonical
 from caseload.llm.tasks import PerWorker, text_function
 from caseload.llm.words import offsets_of
 
@@ -27,6 +28,7 @@ _BYTES = np.arange(256)
 _NOT_SLASH = _BYTES != ord("/")
 _CONTINUATION = _BYTES & 0xC0 == 0x80
 _STATE_WORDS = 2**16
+_LONG_URL = 1024
 
 
 @dataclass(frozen=True)
@@ -34,12 +36,13 @@ class Rule:
     """A verdict for the URLs whose host and path, written together, match one of the globs as a whole.
 
     ``*`` stands for any characters but a slash, ``**`` for any at all, and ``?`` for one that is no slash.
-    A backslash makes the next character an ordinary one.
+    A backslash makes the next character an ordinary one. Globs see a URL in ``canonical`` form, unless ``as_written``.
     """
 
     name: str
     verdict: str
     globs: tuple[str, ...]
+    as_written: bool = False
 
 
 def glob_rule(verdict: str, glob: str) -> Rule:
@@ -47,12 +50,12 @@ def glob_rule(verdict: str, glob: str) -> Rule:
     return Rule(glob, verdict, (glob,))
 
 
-def site_rules(*sites: tuple[str, str, str]) -> list[Rule]:
+def site_rules(*sites: tuple[str, str, str], as_written: bool = True) -> list[Rule]:
     """Rules for ``(verdict, host, start of the path)`` that include subdomains, with the longest first."""
     rules = []
     for verdict, host, path in sites:
         literal = re.sub(r"[*?\\]", r"\\\g<0>", host + path) + "**"
-        rules.append(Rule(host + path, verdict, (literal, "*." + literal)))
+        rules.append(Rule(host + path, verdict, (literal, "*." + literal), as_written))
     return sorted(rules, key=lambda rule: -len(rule.name))
 
 
@@ -61,8 +64,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = ALLOW, id
 
     The host follows the first ``://`` and has A-Z lower-cased; the path ends before ``?`` or ``#``. Both are
     empty for a null URL and one without ``://``. Where no rule fits, ``rule`` is null and ``default`` holds.
+    Rows are independent, so repeated rows get equal verdicts. A URL of any length is read to its end.
     """
-    globs = [(glob, rule.name, rule.verdict) for rule in rules for glob in rule.globs]
+    globs = [(glob, rule.as_written, rule.name, rule.verdict) for rule in rules for glob in rule.globs]
     judge = PerWorker(pages.sparkSession, (globs, default), lambda source: _Judge(*source))
     decide = text_function(lambda urls: judge.get().decide(urls), "struct<rule: string, verdict: string>")
     host, path = (F.coalesce(F.regexp_extract("url", _HOST_AND_PATH, group), F.lit("")) for group in (1, 2))
@@ -79,7 +83,7 @@ class WildcardAutomaton:
         states = [list(_states(glob)) for glob in globs]
         bounds = offsets_of([len(own) for own in states])
         n_words = bounds[-1] // 64 + 1
-        self._enter, self._stay = np.zeros((2, 256, n_words), np.uint64)
+        self._enter, self._stay = self._masks = np.zeros((2, 256, n_words), "<u8")
         for bit, (entered_by, kept_by) in enumerate(state for own in states for state in own):
             self._enter[entered_by, bit // 64] |= np.uint64(1 << bit % 64)
             self._stay[kept_by, bit // 64] |= np.uint64(1 << bit % 64)
@@ -92,7 +96,10 @@ class WildcardAutomaton:
         data, starts = np.frombuffer(b"".join(texts), np.uint8), offsets_of(lengths)
         found, longest_first = np.empty(len(texts), np.int64), np.argsort(-lengths)
         block_rows = max(1, _STATE_WORDS // len(self._initial))
-        for at in range(0, len(texts), block_rows):
+        n_long = np.count_nonzero(lengths > _LONG_URL)
+        for text in longest_first[:n_long]:
+            found[[text]] = self._first_accepted(self._run_alone(texts[text]) & self._final)
+        for at in range(n_long, len(texts), block_rows):
             block = longest_first[at : at + block_rows]
             found[block] = self._first_accepted(self._run(data, starts[block], lengths[block]) & self._final)
         return found
@@ -106,6 +113,14 @@ class WildcardAutomaton:
             active[:] = shifted & self._enter[byte] | active & self._stay[byte]
         return states
 
+    def _run_alone(self, text: bytes) -> np.ndarray:
+        """The same steps on Python's long integers, which for one text are far cheaper than arrays."""
+        enter, stay = ({byte: int.from_bytes(masks[byte], "little") for byte in set(text)} for masks in self._masks)
+        state = int.from_bytes(self._initial, "little")
+        for byte in text:
+            state = state << 1 & enter[byte] | state & stay[byte]
+        return np.frombuffer(state.to_bytes(self._initial.nbytes, "little"), "<u8")[None]
+
     def _first_accepted(self, accepted: np.ndarray) -> np.ndarray:
         word = (accepted != 0).argmax(axis=1)
         bits = accepted[np.arange(len(accepted)), word]
@@ -114,13 +129,21 @@ class WildcardAutomaton:
 
 
 class _Judge:
-    def __init__(self, globs: Sequence[tuple[str, str, str]], default: str):
-        self._automaton = WildcardAutomaton([glob for glob, _, _ in globs])
-        decisions = [(name, verdict) for _, name, verdict in globs] + [(None, default)]
+    """An automaton for each form in which rules see a URL. The first glob that matches in either decides."""
+
+    def __init__(self, globs: Sequence[tuple[str, bool, str, str]], default: str):
+        self._forms = []
+        for as_written in (True, False):
+            numbers = [number for number, glob in enumerate(globs) if glob[1] == as_written]
+            automaton = WildcardAutomaton([globs[number][0] for number in numbers])
+            self._forms.append((bytes if as_written else canonical, automaton, np.array([*numbers, len(globs)])))
+        decisions = [(name, verdict) for *_, name, verdict in globs] + [(None, default)]
         self._decisions = pa.array(decisions, pa.struct({"rule": pa.string(), "verdict": pa.string()}))
 
     def decide(self, urls: pa.Array) -> pa.Array:
-        return self._decisions.take(self._automaton.first_match(urls.cast(pa.large_binary()).to_pylist()))
+        given = urls.cast(pa.large_binary()).to_pylist()
+        firsts = [numbers[automaton.first_match(list(map(form, given)))] for form, automaton, numbers in self._forms]
+        return self._decisions.take(np.minimum(*firsts))
 
 
 def _states(glob: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -5,6 +5,7 @@ import re
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from caseload.llm.canonical_urls import canonical
 from caseload.llm.url_filter import ALLOW, BLOCK, WildcardAutomaton, glob_rule, judge_urls, site_rules
 from tests.support.rows import assert_rows, table
 
@@ -48,3 +49,31 @@ def test_the_longest_site_rule_wins(spark):
     assert_rows(judge_urls(pages, rules), [(None, *rest) for _, *rest in cases])
     assert {row.verdict for row in judge_urls(pages, [], default=BLOCK).collect()} == {BLOCK}
     assert judge_urls(table(spark, _PAGES), rules).collect() == []
+
+
+def test_canonical_forms():
+    # The login is made up for the test.
+    cases = {
+        "me:pw@Shop.Example.ORG.:8080": "shop.example.org/",
+        "%43asino.example/%77p%2dlogin.php": "casino.example/wp-login.php",
+        "[::1]:80/a%2fb/%c3%a9/%zz/%25%34%31": "[::1]/a%2Fb/é/%zz/%2541",
+        "a/b/./c/../../../%2E%2E/d//e/..": "a/d/",
+        "a/.../..b/.": "a/.../..b/",
+        "": "/",
+    }
+    assert {given: canonical(given.encode()).decode() for given in cases} == cases
+
+
+def test_globs_see_through_disguises_in_urls_of_any_length(spark):
+    rules = [glob_rule(BLOCK, glob) for glob in ("**/wp-login.php", "**/cgi-bin/**", "ads.*/**")]
+    cases = {
+        "http://a.org/wp-login.php": BLOCK,
+        "http://a.org/%77p-login.php": BLOCK,
+        "http://a.org/cgi-bin/../en/story": ALLOW,
+        "http://news.org@ads.example.:81": BLOCK,
+        "http://ads.example@news.org/": ALLOW,
+        f"http://a.org/{'x/' * 100_000}wp-login.php": BLOCK,
+        f"http://a.org/{'x/' * 100_000}wp-login.php5": ALLOW,
+    }
+    judged = judge_urls(table(spark, "page_id bigint, url string", *enumerate(cases)), rules)
+    assert_rows(judged.select("page_id", "verdict"), enumerate(cases.values()))
