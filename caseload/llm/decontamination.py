@@ -166,7 +166,3 @@ def _spans(words: Words, first_word: np.ndarray, end_word: np.ndarray, text: np.
     in_original = [words.code_points(text, words.starts[first]), words.code_points(text, words.ends[end - 1])]
     offsets = np.searchsorted(text, np.arange(len(words.offsets))).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(in_words + in_original, type=_SPAN))
-
-
-def _one_character_per_byte(words: Words) -> str:
-    return words.data.tobytes().decode("latin-1")

@@ -1,6 +1,7 @@
 """Ready-made jobs on the tables ``documents``, ``labels``, ``benchmark`` and ``pages`` of a data folder."""
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,23 +17,23 @@ from caseload.llm.sentence_spans import SentenceSpans
 from caseload.llm.simhash import SimHash
 from caseload.llm.token_shards import TokenShards
 from caseload.llm.tokenizing import Encoding
-from caseload.llm.url_filter import ALLOW, BLOCK, glob_rule, judge_urls, site_rules
+from caseload.llm.url_filter import ALLOW, BLOCK, Rule, glob_rule, judge_urls, site_rules
 from caseload.operators.ordered import nulls_last, number_rows
 from caseload.operators.staging import spread, stage
-from caseload.session import new_run_folder
+from caseload.session import new_results_folder
 from caseload.sources.tables import read_table
 
 QUALITY_THRESHOLD = 0.3
 NEAR_COPIES = SimHash(shingle_words=4, max_distance=4)
 BOILERPLATE = LineDedup(min_documents=10, keep_first=False)
 
-_SITE_RULES = site_rules(
+SITE_RULES = site_rules(
     (BLOCK, "net", "/"), (ALLOW, "example.net", "/en/"), (BLOCK, "example.com", "/de/"), (ALLOW, "org", "/fr/")
 )
 # Hosts of adult, gambling, pill, spam and advertising sites, and paths that lead to no prose.
 _UNWANTED_HOSTS = ("*porn*", "*adult-*", "*casino*", "*-bets.*", "*-pills.*", "*spam-*", "ads-*", "*.ads-*", "ads.*")
 _UNWANTED_PATHS = ("**/wp-login.php", "**/cgi-bin/**", "*/**.exe")
-_UNWANTED = [*_UNWANTED_HOSTS, *(f"{host}/**" for host in _UNWANTED_HOSTS), *_UNWANTED_PATHS]
+UNWANTED_URLS = (*(f"{host}/**" for host in _UNWANTED_HOSTS), *_UNWANTED_PATHS)
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,10 +82,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixture_for(docs).report(spread(docs))
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page: by the longest site ``rule``, or else by a ``pattern`` of unwanted addresses."""
-    rules = [*_SITE_RULES, *(glob_rule(BLOCK, glob) for glob in _UNWANTED)]
-    by_site = F.col("rule").isin([rule.name for rule in _SITE_RULES])
+def url_verdicts(
+    spark: SparkSession, data_dir: str, sites: Sequence[Rule] = SITE_RULES, unwanted: Sequence[str] = UNWANTED_URLS
+) -> DataFrame:
+    """Allow or block each page: by the longest site ``rule``, or else by a ``pattern`` of unwanted canonical URLs."""
+    rules = [*sites, *(glob_rule(BLOCK, glob) for glob in unwanted)]
+    by_site = F.col("rule").isin([rule.name for rule in sites])
     judged = judge_urls(read_table(spark, data_dir, "pages"), rules)
     return judged.withColumns({"rule": F.when(by_site, F.col("rule")), "pattern": F.when(~by_site, F.col("rule"))})
 
@@ -109,7 +112,7 @@ def boilerplate_lines_remove(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The log10 probability of each document under a trigram model of four fifths of them."""
     docs = _documents(spark, data_dir)
-    scores = KatzModel.fit(docs.where(~_in_fold(1)), out_dir or new_run_folder(spark)).score(docs)
+    scores = KatzModel.fit(docs.where(~_in_fold(1)), out_dir or new_results_folder(spark)).score(docs)
     return scores.select("doc_id", _in_fold(1).alias("held_out"), *scores.columns[1:])
 
 
@@ -126,11 +129,15 @@ def mixture_for(docs: DataFrame) -> Mixture:
     return Mixture(weights, total_share=1.5, max_epochs=2)
 
 
-def write_tokens(docs: DataFrame, out_dir: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
-    """Store token shards, by default below the shared folder, and read their documents' checksums back."""
+def write_tokens(
+    docs: DataFrame, out_dir: str | None = None, tokenizer_dir: str | None = None, as_mixed: bool = False
+) -> DataFrame:
+    """Store token shards, by default among the session's results, and read their documents' checksums back."""
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    shards = TokenShards.write(docs, out_dir or new_run_folder(docs.sparkSession), Encoding(file, 2, by_word=True))
-    return shards.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    folder = out_dir or new_results_folder(docs.sparkSession)
+    listed = TokenShards.write(docs, folder, Encoding(file, 2, by_word=True), as_mixed=as_mixed).documents()
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return listed.select("doc_id", "start", "n_tokens", checksum, *(["mix_shard"] if as_mixed else []))
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,42 +1,56 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment.
 
-The documents of a source are laid end to end in a seeded order and cut into blocks of equal size. The places
-in the mix go to the sources with the highest quotients, target / (2 * places so far + 1). Taken in that order
-they fill one shard after another, so every shard has whole-number quotas close to the weights. A source meets
-its quotas with consecutive blocks from a seeded start: nothing is repeated before everything was taken once,
-and only the two documents at the ends of that stretch are taken in part.
+The places in the mix are blocks of equal size. They go to the sources with the highest quotients and fill one shard
+after another, so every shard has whole-number quotas close to the weights. A source's documents then form a ring in a
+seeded order, from which it draws block after block to meet its quotas: nothing is repeated before everything was
+taken once, and only the last document drawn is taken in part. A document goes to the shard of its first block.
 
-Sources, places and blocks are all tables. Only sizes are shuffled, and a large source is worked on in slices.
+Only ids and sizes are stored and shuffled for that. No row is made for a block, so small blocks cost nothing.
 """
 
-import math
 from dataclasses import dataclass
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseload.functions import sql
-from caseload.llm.tasks import whole_row, with_row_ids
+from caseload.llm.apportionment import apportion, with_shards
+from caseload.llm.tasks import whole_row
 from caseload.llm.words import WORD
 from caseload.operators.joins import lookup_join
-from caseload.operators.ordered import Scan, number_rows, scan_groups
-from caseload.operators.staging import Staged, stage
-
-_PLACES_PER_ROW = 2**14
-_LEAST_BLOCKS = 15_000
+from caseload.operators.ordered import Scan, scan_groups
+from caseload.operators.staging import checkpoint_table, stage
+from caseload.session import shuffle_partitions
 
 _SPACED_WORD = sql.text(WORD + r"[\x20\x09-\x0D]*")
-_STRETCHES_OF_TEXT = f"""transform(array(regexp_extract_all(doc.text, {_SPACED_WORD}, 0)), words ->
-    array_join(flatten(transform(stretches, s -> slice(words, int(s.first_word) + 1, int(s.n_words)))), ''))[0]"""
+_FIRST_WORDS = f"array_join(slice(regexp_extract_all(doc.text, {_SPACED_WORD}, 0), 1, int(n_words)), '')"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """Shards of ``shard_blocks`` blocks of ``block_words`` words. The same seed gives the same draws."""
+
+    block_words: int = 16
+    shard_blocks: int = 2**16
+    seed: int = 1
 
+    def deal(self, docs: DataFrame) -> DataFrame:
+        """For every row of a finished mix ``doc_id``, ``source``, ``text``, its ``shard`` and a seeded ``lot`` there.
 
-class _Selection(NamedTuple):
-    """``taken`` has a row for each use of a stretch of a document."""
+        The sources share each shard as they share the whole. Repeats of a row come a lap of their source's ring
+        apart. Null and empty texts take no room, and a very long text goes whole into one shard.
+        """
+        measured = _measured(docs, self.seed)
+        votes = measured.groupBy("key").agg(F.expr(f"sum(n_copies * size) DIV {self.block_words} + 1 AS votes"))
+        copies = measured.selectExpr("*", "explode(sequence(0, n_copies - 1)) AS lap")
+        uses = self.placed(_on_ring(copies, F.col("size")), votes).select("name", "shard", "lot")
+        texts = docs.select(_name(), "doc_id", "source", "text").dropDuplicates(["name"])
+        return lookup_join(texts, uses, ["name"], "inner").drop("name")
 
-    sources: Staged
-    quotas: DataFrame
-    taken: DataFrame
+    def placed(self, uses: DataFrame, votes: DataFrame) -> DataFrame:
+        """The uses that ``start`` in a block which the votes win, with their ``shard`` and ``lot``."""
+        added = {"place": F.expr(f"start DIV {self.block_words}"), "lot": F.xxhash64("draw", "lap")}
+        return with_shards(uses.withColumns(added), apportion(votes, self.shard_blocks))
 
 
 @dataclass(frozen=True)
@@ -45,70 +59,58 @@ class Mixture:
 
     Sizes are numbers of words between ASCII white space, 0 for a null text. The sources share ``total_share``
     times all sizes by weight. None gets more than ``max_epochs`` times its own size; the excess goes to the
-    others. Null is a source like any other, one without a positive weight gets nothing, and weights of the
-    same source add up. Every row is a document, repeated or not. The same seed gives the same mix.
+    others. Each comes within half a block of its target. Null is a source like any other, one without a positive
+    weight gets nothing, and weights of the same source add up. Of sources with equal quotients, the first in
+    code-point order gets the place, null before all others.
 
-    Blocks have ``block_words`` words, or so few that there are 15,000 blocks, which keeps rounding errors small.
+    Rows equal in id, source and text all count and are taken alike. A text may have any length. No rows give no rows.
     """
 
     weights: DataFrame
     total_share: float = 1.0
     max_epochs: int = 1
-    block_words: int = 1024
-    shard_blocks: int = 4096
-    seed: int = 1
+    layout: Layout = Layout()
 
     def report(self, docs: DataFrame) -> DataFrame:
-        """For every row ``doc_id``, ``size``, its source's ``source_size`` and ``target``, and the words ``taken``."""
-        rows = self._measured(docs)
-        sources, _, taken = self._select(rows)
-        per_row = taken.groupBy("row_id").agg(F.sum("n_words").alias("taken"))
-        joined = lookup_join(lookup_join(rows, per_row, ["row_id"]), sources, ["key"])
-        return joined.selectExpr("doc_id", "size", "source_size", "target", "zeroifnull(taken) AS taken")
+        """For every row ``doc_id``, ``size``, ``source_size``, ``target``, the words ``taken`` and their ``shards``."""
+        rows = _measured(docs, self.layout.seed)
+        sources = stage(self._targets(rows))
+        figures = (F.sum("n_words").alias("taken"), F.sort_array(F.collect_list("shard")).alias("shards"))
+        taken = self._uses(rows, sources.frame).groupBy("name").agg(*figures)
+        joined = lookup_join(lookup_join(rows, taken, ["name"]), sources, ["key"])
+        return joined.selectExpr("*", "explode(sequence(1, n_copies))").selectExpr(
+            *("name.doc_id", "size", "source_size", "target"),
+            *("zeroifnull(taken) AS taken", "coalesce(shards, array()) AS shards"),
+        )
 
     def quotas(self, docs: DataFrame) -> DataFrame:
         """Per ``shard`` and ``source`` that has a place in it, the ``quota`` of blocks."""
-        return self._select(self._measured(docs)).quotas.select("shard", "key.source", "quota")
-
-    def documents(self, docs: DataFrame) -> DataFrame:
-        """The mix, with the columns of ``docs``: a row each time a document is taken, cut to the words taken."""
-        rows = self._measured(docs, whole_row(docs))
-        stretches = F.sort_array(F.collect_list(F.struct("first_word", "n_words")))
-        uses = self._select(rows.drop("doc")).taken.groupBy("row_id", "size", "epoch")
-        uses = uses.agg(F.when(F.sum("n_words") < F.col("size"), stretches).alias("stretches"))
-        per_row = uses.groupBy("row_id").agg(F.collect_list(F.struct("stretches")).alias("uses"))
-        text = F.expr(f"IF(stretches IS NULL, doc.text, {_STRETCHES_OF_TEXT})")
-        repeated = lookup_join(rows, per_row, ["row_id"], "inner").select("doc", F.inline("uses"))
-        return repeated.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
-
-    def _measured(self, docs: DataFrame, *more: Column) -> DataFrame:
-        """As a struct, ``key``, a null source joins like any other."""
-        size = F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("long").alias("size")
-        draw = F.xxhash64(F.lit(self.seed), "doc_id", "text").alias("draw")
-        return with_row_ids(docs.select("doc_id", F.struct("source").alias("key"), size, draw, *more))
-
-    def _select(self, rows: DataFrame) -> _Selection:
-        sources = stage(self._targets(rows), total="sum(target)")
-        block_words = max(1, min(self.block_words, round(sources.observed["total"] or 0) // _LEAST_BLOCKS))
-        quotas = self._apportion(sources.frame, block_words)
-        drawn = quotas.selectExpr("*", "explode(sequence(first_place, first_place + quota - 1)) AS place").selectExpr(
-            "key",
-            f"(pmod(xxhash64({self.seed}, key), n_blocks) + place) % n_blocks AS block",
-            "place DIV n_blocks AS epoch",
-        )
-        end_to_end = Scan(["key"], ["draw", "row_id"], running={"end": F.col("size")})
-        laid_out = scan_groups(rows.where("size > 0"), end_to_end)
-        overlaps = laid_out.withColumn("start", F.expr("end - size")).selectExpr(
-            "*", f"explode(sequence(start DIV {block_words}, (end - 1) DIV {block_words})) AS block"
-        )
-        taken = overlaps.join(drawn.hint("merge"), ["key", "block"]).selectExpr(
-            "row_id",
-            "size",
-            "epoch",
-            f"greatest(block * {block_words} - start, 0) AS first_word",
-            f"least((block + 1) * {block_words}, end) - greatest(block * {block_words}, start) AS n_words",
-        )
-        return _Selection(sources, quotas, taken)
+        votes = self._votes(self._targets(_measured(docs, self.layout.seed)))
+        return apportion(votes, self.layout.shard_blocks).select("shard", "key.source", "quota")
+
+    def documents(self, docs: DataFrame, with_places: bool = False) -> DataFrame:
+        """The mix, with the columns of ``docs``: a row each time a document is taken, cut to the words taken.
+
+        ``with_places`` sets the columns ``shard`` and ``lot``, by which the rows are put in training order.
+        """
+        rows = _measured(docs, self.layout.seed)
+        uses = self._uses(rows, self._targets(rows))
+        uses = uses.selectExpr("name", "nullif(n_words, size) AS n_words", "shard", "lot")
+        doc = F.col("doc").withField("text", F.expr(f"IF(n_words IS NULL, doc.text, {_FIRST_WORDS})"))
+        doc = doc.withField("shard", F.col("shard")).withField("lot", F.col("lot")) if with_places else doc
+        repeated = lookup_join(docs.select(_name(), whole_row(docs)), uses, ["name"], "inner")
+        return repeated.select(doc.alias("doc")).select("doc.*")
+
+    def _votes(self, sources: DataFrame) -> DataFrame:
+        return sources.selectExpr("key", f"target / {self.layout.block_words} AS votes")
+
+    def _uses(self, rows: DataFrame, sources: DataFrame) -> DataFrame:
+        """A row for each lap of the ring in which a document is drawn, with the ``n_words`` of each of its copies."""
+        ring = _on_ring(rows.withColumn("lap", F.lit(0)), F.expr("n_copies * size")).where("size > 0").drop("lap")
+        laps = ring.selectExpr("*", f"explode(sequence(0L, {self.max_epochs - 1})) AS lap")
+        placed = self.layout.placed(laps.withColumn("start", F.expr("lap * ring_size + start")), self._votes(sources))
+        n_words = f"least(size, (n_places * {self.layout.block_words} - start) DIV n_copies) AS n_words"
+        return placed.selectExpr("*", n_words).where("n_words > 0")
 
     def _targets(self, rows: DataFrame) -> DataFrame:
         """Sources fill up in the order of room per weight.
@@ -117,7 +119,7 @@ class Mixture:
         level is above the true one, and one of them equals it.
         """
         weights = self.weights.where("weight > 0").groupBy(F.struct("source").alias("key"))
-        sizes = rows.groupBy("key").agg(F.sum("size").alias("source_size"))
+        sizes = rows.groupBy("key").agg(F.expr("sum(n_copies * size) AS source_size"))
         sources = lookup_join(sizes, weights.agg(F.sum("weight").cast("double").alias("weight")), ["key"])
         sources = stage(sources.withColumn("room", F.col("source_size") * self.max_epochs), size="sum(source_size)")
         wanted = self.total_share * (sources.observed["size"] or 0)
@@ -129,19 +131,29 @@ class Mixture:
         level = levels.agg(F.max(guess)).first()[0] or 0.0
         return sources.frame.select("key", "source_size", F.least(level * F.zeroifnull(weight), room).alias("target"))
 
-    def _apportion(self, sources: DataFrame, block_words: int) -> DataFrame:
-        """A source's votes are its target in blocks, of which the last may be short."""
-        parties = sources.where("target > 0").selectExpr(
-            "key", f"(source_size - 1) DIV {block_words} + 1 AS n_blocks", "target / source_size * n_blocks AS votes"
-        )
-        parties = stage(parties, votes="sum(CAST(votes AS decimal(28, 6)))")
-        n_places, last = math.floor(2 * (parties.observed["votes"] or 0) + 1) // 2, f"{self.max_epochs} * n_blocks - 1"
-        claims = (
-            parties.frame.selectExpr("*", f"explode(sequence(0L, {last}, {_PLACES_PER_ROW})) AS first")
-            .repartition("key", "first")
-            .selectExpr("*", f"explode(sequence(first, least(first + {_PLACES_PER_ROW - 1}, {last}))) AS place")
-            .selectExpr("key", "n_blocks", "place", "votes / (2 * place + 1) AS quotient")
-        )
-        granted = number_rows(stage(claims), [], [-F.col("quotient"), "key"], "turn").where(f"turn <= {n_places}")
-        per_shard = granted.groupBy(F.expr(f"(turn - 1) DIV {self.shard_blocks} AS shard"), "key", "n_blocks")
-        return per_shard.agg(F.count("*").alias("quota"), F.min("place").alias("first_place"))
+
+def _name() -> Column:
+    """What tells documents apart. In a struct, a null joins like any other value."""
+    return F.struct("doc_id", F.xxhash64(F.isnull("source"), "source", "text").alias("content")).alias("name")
+
+
+def _measured(docs: DataFrame, seed: int) -> DataFrame:
+    """Per document its ``name``, its source as ``key``, its ``size``, its ``n_copies`` and a seeded ``draw``."""
+    size = F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("long").alias("size")
+    counted = docs.groupBy(_name(), F.struct("source").alias("key"), size).agg(F.count("*").alias("n_copies"))
+    return checkpoint_table(counted.withColumn("draw", F.xxhash64(F.lit(seed), "name")))
+
+
+def _on_ring(rows: DataFrame, n_words: Column) -> DataFrame:
+    """Add the word at which each row will ``start`` in the order of ``lap`` and ``draw``, and its ``ring_size``.
+
+    Draws are uniform, so cutting their range into arcs spreads even the largest source over all tasks.
+    """
+    arc = ["key", "lap", "arc"]
+    rows = rows.withColumn("arc", F.floor(F.col("draw") / 2.0**64 * shuffle_partitions(rows.sparkSession)))
+    ring, length = Window.partitionBy("key"), F.col("length")
+    arcs = rows.groupBy(*arc).agg(F.sum(n_words).alias("length"))
+    arc_start = (F.sum(length).over(ring.orderBy("lap", "arc")) - length).alias("arc_start")
+    arcs = arcs.select(*arc, arc_start, F.sum(length).over(ring).alias("ring_size"))
+    in_arc = F.sum(n_words).over(Window.partitionBy(*arc).orderBy("draw", "name")) - n_words
+    return lookup_join(rows, arcs, arc).withColumn("start", F.col("arc_start") + in_arc).drop("arc", "arc_start")

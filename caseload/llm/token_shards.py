@@ -9,6 +9,7 @@ the tokens. ``parts/`` tells where the shards of each writing task start in the
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from typing import Any, NamedTuple, Self
 
 import numpy as np
@@ -18,15 +19,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseload.llm.tasks import PerWorker, id_and_text, records, small_batches
+from caseload.llm.tasks import PerWorker, records, small_batches
 from caseload.llm.tokenizing import Encoding
 from caseload.llm.wavelet import BitPlane, WaveletMatrix
-from caseload.llm.words import offsets_of
+from caseload.llm.words import offsets_of, run_bounds
 from caseload.operators.joins import lookup_join
 from caseload.operators.ordered import Scan, scan_groups
 from caseload.operators.staging import stage
 
-_SHARD = """part int, start_in_part bigint, n_tokens bigint,
+_SHARD = """part int, start_in_part bigint, mix_shard bigint, n_tokens bigint,
     doc_ids array<bigint>, doc_tokens array<bigint>, planes array<binary>"""
 
 
@@ -57,14 +58,23 @@ class TokenShards:
     folder: str
 
     @classmethod
-    def write(cls, docs: DataFrame, folder: str, encoding: Encoding, shard_bytes: int = 2**23) -> Self:
+    def write(
+        cls, docs: DataFrame, folder: str, encoding: Encoding, shard_bytes: int = 2**23, as_mixed: bool = False
+    ) -> Self:
         """Encode every row into a new folder, by ascending id, with up to about ``shard_bytes`` of text per shard.
 
-        A null or empty text gives only the end id. Null ids come first. Rows with the same id are all
-        written, in the order of a hash of their text. An empty table gives a folder without shards.
+        A null or empty text gives only the end id, and a longer text than that is kept whole. Null ids come first. Rows
+        with the same id are all written, in the order of a hash of their text. An empty table gives no shards.
+
+        ``as_mixed`` keeps the order of a mix instead, by its columns ``shard`` and ``lot``. Each file then belongs to
+        one ``mix_shard``, which is otherwise 0.
         """
-        order = [F.col("doc_id"), F.xxhash64("text")]
-        in_order = id_and_text(docs).repartitionByRange(*order).sortWithinPartitions(*order)
+        rows = docs.selectExpr(
+            *("bigint(doc_id) AS doc_id", "string(text) AS text"),
+            *(("bigint(shard) AS mix_shard", "lot") if as_mixed else ("0L AS mix_shard", "xxhash64(text) AS lot")),
+        )
+        order = ("mix_shard" if as_mixed else "doc_id", "lot")
+        in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order).drop("lot")
         shards = in_order.mapInArrow(partial(_encode, encoding.on_workers(docs.sparkSession), shard_bytes), _SHARD)
         shards.write.option("maxRecordsPerFile", 1).parquet(f"{folder}/shards", compression="zstd")
 
@@ -75,13 +85,14 @@ class TokenShards:
         return written
 
     def documents(self) -> DataFrame:
-        """Per document ``doc_id``, ``start``, ``n_tokens`` and its ``ids``, as little-endian 32-bit integers."""
+        """Per document ``doc_id``, ``start``, ``n_tokens``, ``ids`` as little-endian 32-bit integers, ``mix_shard``."""
         found = self._search(_documents, "doc_id bigint, position bigint, n_tokens bigint, ids binary")
         return found.withColumnRenamed("position", "start")
 
     def occurrences(self, token: int) -> DataFrame:
         """Each place of a token: ``doc_id``, ``offset`` in that document, and ``position``."""
-        return self._search(partial(_occurrences, token), "doc_id bigint, offset bigint, position bigint")
+        found = self._search(partial(_occurrences, token), "doc_id bigint, offset bigint, position bigint")
+        return found.drop("mix_shard")
 
     def counts(self, tokens: Sequence[int]) -> DataFrame:
         """Each ``token`` with its ``count``, from rank operations alone. Without shards there are no rows."""
@@ -98,15 +109,15 @@ class TokenShards:
         return self.spark.read.schema(_SHARD).parquet(f"{self.folder}/shards")
 
     def _search(self, look: Callable[[Shard], dict], schema: str) -> DataFrame:
-        """The columns that ``look`` finds in each shard, with ``position`` moved into the whole sequence."""
+        """The columns that ``look`` finds in each shard, with ``position`` in the whole sequence, and ``mix_shard``."""
 
         def in_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for record in records(batches):
                 found = look(Shard.from_record(record))
-                part = np.full(len(found["position"]), record["part"], np.int32)
-                yield pa.record_batch(found | {"position": found["position"] + record["start_in_part"], "part": part})
+                found |= {name: np.full(len(found["position"]), record[name]) for name in ("part", "mix_shard")}
+                yield pa.record_batch(found | {"position": found["position"] + record["start_in_part"]})
 
-        rows = self._shards().mapInArrow(in_each, f"{schema}, part int")
+        rows = self._shards().mapInArrow(in_each, f"{schema}, part bigint, mix_shard bigint")
         placed = lookup_join(rows, self.spark.read.parquet(f"{self.folder}/parts"), ["part"])
         return placed.withColumn("position", F.expr("part_start + position")).drop("part", "part_start")
 
@@ -118,6 +129,7 @@ def _encode(encoder: PerWorker, shard_bytes: int, batches: Iterator[pa.RecordBat
         record = {
             "part": pa.array([TaskContext.get().partitionId()], pa.int32()),
             "start_in_part": [start],
+            "mix_shard": docs["mix_shard"][:1],
             "n_tokens": [len(ids)],
             "doc_ids": pa.ListArray.from_arrays([0, docs.num_rows], docs["doc_id"]),
             "doc_tokens": [lengths.astype(np.int64)],
@@ -128,13 +140,15 @@ def _encode(encoder: PerWorker, shard_bytes: int, batches: Iterator[pa.RecordBat
 
 
 def _filled(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``n_bytes``, however they arrived."""
+    """The same rows in batches of one ``mix_shard`` and about ``n_bytes``, however they arrived."""
     held = []
     for batch in small_batches(batches, n_bytes // 8 + 1):
-        held.append(batch)
-        if sum(part.nbytes for part in held) >= n_bytes:
-            yield pa.concat_batches(held)
-            held = []
+        for start, end in pairwise(run_bounds(batch["mix_shard"].to_numpy())):
+            is_full = sum(part.nbytes for part in held) >= n_bytes
+            if held and (is_full or held[0]["mix_shard"][0] != batch["mix_shard"][start]):
+                yield pa.concat_batches(held)
+                held = []
+            held.append(batch[start:end])
     if held:
         yield pa.concat_batches(held)
 

@@ -8,6 +8,8 @@ import pytest
 
 import corpus_pipeline
 from caseload.llm import jobs
+from caseload.llm.mixing import Layout
+from caseload.llm.token_shards import TokenShards
 from caseload.operators.staging import checkpoint_table
 from caseload.plans.index import sql_for
 from caseload.sources.tables import read_table
@@ -45,8 +47,21 @@ def test_each_stage_takes_effect(spark, data_dir):
     assert Counter(row.doc_id for row in results[4]) == Counter(row.doc_id for row in results[3])
 
 
-def test_pipeline_on_an_empty_table(spark, data_dir):
-    assert corpus_pipeline.run(spark, data_dir).collect() == []
+def test_the_written_shards_follow_the_quotas_and_keep_repeats_apart(spark, data_dir, tmp_path):
+    once = [(n, prose(n, 16), None, "a", None) for n in range(200)]
+    twice = [(n, prose(n, 16), None, "b", None) for n in range(200, 500)]
+    mix = documents(spark, once + twice + twice, _SCHEMA)
+    corpus_pipeline.write_token_shards(spark, mix, data_dir, str(tmp_path), Layout(shard_blocks=100))
+    written = TokenShards(spark, str(tmp_path)).documents().orderBy("start").collect()
+    assert [row.mix_shard for row in written] == [place // 100 for place in range(800)]
+    assert Counter(row.mix_shard for row in written if row.doc_id < 200) == dict.fromkeys(range(8), 25)
+    assert len({(row.mix_shard, row.doc_id) for row in written}) == 800
+    assert 0 < sum(row.doc_id < 200 for row in written[:25]) < 25
+
+
+def test_pipeline_on_an_empty_table(spark, data_dir, tmp_path):
+    assert corpus_pipeline.run(spark, data_dir, str(tmp_path)).collect() == []
+    assert TokenShards(spark, str(tmp_path)).documents().collect() == []
 
 
 def test_quality_on_held_out_labels(spark, samples):

@@ -1,10 +1,12 @@
 """Targets against repeated resharing, and quotas against handing out one place at a time."""
 
+import random
 from collections import Counter
 
 import pytest
 
-from caseload.llm.mixing import Mixture
+from caseload.llm.apportionment import apportion
+from caseload.llm.mixing import Layout, Mixture
 from tests.llm.corpus import documents, odd_rows, prose, words_of
 from tests.support.rows import assert_rows, table
 
@@ -54,18 +56,42 @@ def test_sources_meet_their_targets_and_the_mix_follows_the_report(spark, either
     assert mixed.columns == docs.columns and in_mix == +taken
 
 
+def by_highest_quotients(votes, shard_places):
+    places, quotas = Counter(), Counter()
+    for turn in range(sum(int(own + 0.5) for own in votes.values())):
+        winner = max(sorted(votes), key=lambda source: votes[source] / (2 * places[source] + 1))
+        places[winner] += 1
+        quotas[turn // shard_places, winner] += 1
+    return quotas
+
+
 def test_quotas_per_shard_are_those_of_the_highest_quotients(spark):
     votes = {"a": 53.0, "b": 24.0, "c": 23.0}
-    places, expected = Counter(), Counter()
-    for turn in range(100):
-        winner = max(votes, key=lambda source: votes[source] / (2 * places[source] + 1))
-        places[winner] += 1
-        expected[turn // 7, winner] += 1
+    expected = by_highest_quotients(votes, 7)
     docs = documents(spark, [(1, "word " * 200, source) for source in votes], _SCHEMA)
-    quotas = mixture(spark, votes, total_share=1 / 6, shard_blocks=7).quotas(docs)
+    quotas = mixture(spark, votes, total_share=1 / 6, layout=Layout(block_words=1, shard_blocks=7)).quotas(docs)
     assert [expected[0, source] for source in votes] == [3, 2, 2]
     assert_rows(quotas, [(*key, quota) for key, quota in expected.items()])
 
 
+def test_many_parties_with_tied_quotients_get_their_places_in_order_of_key(spark):
+    draw = random.Random(4)
+    votes = dict(enumerate([3000.0, *draw.choices([0.2, 0.5, 1.0, 3.0, 9.0, 15.0, 41.7], k=150)]))
+    quotas = apportion(table(spark, "key int, votes double", *votes.items()), 37).select("shard", "key", "quota")
+    assert_rows(quotas, [(*key, quota) for key, quota in by_highest_quotients(votes, 37).items()])
+
+
+def test_every_shard_of_the_mix_meets_its_quotas_to_within_a_document(spark):
+    docs = documents(spark, [(n, prose(n, 10 + n % 20), "abc"[n % 7 % 3]) for n in range(900)], _SCHEMA)
+    mix = mixture(spark, {"a": 1.0, "b": 4.0, "c": 2.0}, total_share=1.3, max_epochs=2, layout=Layout(8, 300))
+    n_words, shards_of = Counter(), {n: [] for n in range(900)}
+    for row in mix.documents(docs, with_places=True).orderBy("shard").collect():
+        n_words[row.shard, row.source] += len(words_of(row.text))
+        shards_of[row.doc_id].append(row.shard)
+    assert n_words == pytest.approx({(shard, source): 8 * n for shard, source, n in mix.quotas(docs).collect()}, abs=29)
+    assert dict(mix.report(docs).select("doc_id", "shards").collect()) == shards_of
+    assert {len(shards) - len(set(shards)) for shards in shards_of.values() if len(shards) > 1} == {0}
+
+
 def test_empty_table(spark):
     assert mixture(spark).report(documents(spark, [], _SCHEMA)).collect() == []
