@@ -2,7 +2,8 @@
 
 A stage takes the session, the documents that the stage before it kept, and the folder with the tables
 ``labels`` and ``benchmark``. All but the last return the columns that they were given, whatever those are
-called. A null text counts as empty, a null source is a source of its own, and no rows give no rows.
+called. A null text counts as empty, a very long one is read to its end, a null source is a source of its own,
+and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,13 @@ from pyspark.sql import functions as F
 
 from caseload.llm import jobs
 from caseload.llm.decontamination import Benchmark
+from caseload.llm.mixing import Layout
 from caseload.operators.staging import checkpoint_table, spread
 from caseload.sources.tables import read_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that the quality classifier rejects. If no row has a label, all stay."""
+    """Drop the rows that the quality classifier rejects; repeated rows go or stay together. Without labels all stay."""
     return jobs.quality_classifier(docs, sf_dir).keep(spread(docs), jobs.QUALITY_THRESHOLD)
 
 
@@ -25,7 +27,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that hold a window of the benchmark."""
+    """Drop the rows that hold a window of the benchmark; repeated rows go or stay together."""
     return Benchmark(read_table(spark, sf_dir, "benchmark")).clean_documents(spread(docs))
 
 
@@ -34,9 +36,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return jobs.mixture_for(docs).documents(spread(docs)).withColumn("n_chars", F.length("text").cast("long"))
 
 
-def write_token_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row, repeats included, to token shards, and list each one's place, length and checksum."""
-    return jobs.write_tokens(docs)
+def write_token_shards(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, out_dir: str | None = None, layout: Layout = Layout()
+) -> DataFrame:
+    """Write every row to token shards, and list each one's place, length, checksum and ``mix_shard``.
+
+    The rows are written in training order: each shard of the mix has its quota of every source, and repeats lie apart.
+    """
+    return jobs.write_tokens(layout.deal(docs), out_dir, as_mixed=True)
 
 
 STAGES = [
@@ -48,9 +55,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read from there."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, apply_stage in STAGES:
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written to the shared folder and read from there.
+
+    The token shards go to ``out_dir``, or else to a new folder among the session's results.
+    """
+    docs, (*selecting, (_, writing)) = read_table(spark, sf_dir, "documents"), STAGES
+    for _, apply_stage in selecting:
         docs = checkpoint_table(apply_stage(spark, docs, sf_dir))
-    return docs
+    return checkpoint_table(writing(spark, docs, sf_dir, out_dir))
