@@ -111,7 +111,7 @@ def _pieces(words: DataFrame) -> DataFrame:
 
 
 def _crowded(pieces: DataFrame, bucket_words: int) -> DataFrame:
-    """A rest of one code point can't be divided, and needn't be: the alphabet bounds how many words share the others."""
+    """A rest of one code point can't be divided, and needn't be: the alphabet bounds how many words differ in it."""
     divisible = pieces.where("length(rest) - slack > 1").groupBy("bucket")
     sizes = divisible.agg(F.count("*").alias("size"), F.count_if("gives_chunks").alias("n_chunks"))
     has_both_sides = F.col("n_chunks").between(1, F.col("size") - 1)
