@@ -24,6 +24,7 @@ from caseload.operators.staging import stage
 
 BRANCHING = 500
 _DRAWS = 2
+_ENTRY = "entry long, wide boolean"
 
 
 def subclusters(points: Points, radius: float, branching: int = BRANCHING) -> Cells:
@@ -32,7 +33,7 @@ def subclusters(points: Points, radius: float, branching: int = BRANCHING) -> Ce
     absorb = partial(_absorbed, most_spread=radius**2 - NOISE)
     while True:
         children = Cells.by_distance(nodes, branching // _DRAWS, _DRAWS, SEED + _DRAWS * len(leaves)).stored()
-        entries = reduce_groups(children.summary(), nodes.keys, "point_id", absorb, "entry long, wide boolean", ["cell"])
+        entries = reduce_groups(children.summary(), nodes.keys, "point_id", absorb, _ENTRY, ["cell"])
         entries = stage(entries, n_wide="count_if(wide)")
         members = lookup_join(children.members.frame, entries, [*nodes.keys, "cell"]).drop("node", "cell")
         leaves.append(members.where("NOT wide").withColumnRenamed("entry", "cell").drop("wide"))

@@ -20,7 +20,6 @@ from caseload.clustering.points import Points
 from caseload.clustering.seeding import distinct_starts
 from caseload.clustering.summaries import SEED, Cells
 from caseload.operators.expressions import aggregate, with_expressions
-from caseload.operators.joins import lookup_join
 from caseload.operators.reshape import union_all
 from caseload.operators.staging import Staged, stage
 

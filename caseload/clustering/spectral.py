@@ -98,7 +98,7 @@ class _Graph:
 
     @cached_property
     def eigenvectors(self) -> np.ndarray:
-        """Those linear functions, by falling eigenvalue: Rayleigh-Ritz on the graph without each row's tie to itself."""
+        """Those functions, by falling eigenvalue: Rayleigh-Ritz on the graph without rows' ties to themselves."""
         gram, self_ties = np.zeros((2, *self._basis.shape))
         upper = np.triu_indices_from(gram)
         for matrix, triangle in zip((gram, self_ties), self._group["gram_sums"].reshape(2, -1)):
@@ -112,7 +112,7 @@ class _Graph:
         return axes @ (turn * scale) @ np.linalg.eigh(ties * np.outer(scale, scale))[1][:, ::-1]
 
     def best_rule(self, count: int) -> np.ndarray:
-        """Per cluster a row of coefficients; a position belongs to the one that gives it the least of the ``_scores``."""
+        """Per cluster a row of coefficients; a position belongs to the one with the least of its ``_scores``."""
         (positions, degrees, _), weights = self._probes, self._group["weights"][0].astype(float)
         leading = self.eigenvectors[:, :count] * np.sqrt(weights @ degrees)
         starts = distinct_starts(positions @ leading, weights, count, _STARTS, SEED)
@@ -178,9 +178,7 @@ def _landmarks(probes: Arrays, gamma: float, at_least: int, at_most: int) -> Res
     return {name: values[None] for name, values in model.items()}
 
 
-def _with_sums(
-    points: Points, model: Staged, gamma: float, name: str, terms: Callable[[_Graph, np.ndarray, np.ndarray], np.ndarray]
-) -> Staged:
+def _with_sums(points: Points, model: Staged, gamma: float, name: str, terms: Callable[..., np.ndarray]) -> Staged:
     """One pass: add to each group's model row the sum of ``terms`` over all its points, as an array."""
 
     def partial_sums(rows: Arrays, group: Arrays) -> Result:

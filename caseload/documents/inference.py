@@ -17,7 +17,7 @@ from caseload.documents.downloads import of_readable_files
 from caseload.functions import sql
 from caseload.operators.expressions import aggregate
 
-# What a path holds in one document is a set of bits: one for each kind of value, in alphabetical order, and one for lists.
+# What a path holds in one document is a set of bits: one per kind of value, in alphabetical order, and one for lists.
 _KINDS = {bool: "boolean", float: "decimal", int: "integer", dict: "object", str: "text"}
 _BITS = {held: 1 << place for place, held in enumerate([*_KINDS, list])}
 _TALLY = pa.schema(
@@ -35,7 +35,7 @@ def infer_schemas(files: DataFrame, entities: Iterable[str]) -> DataFrame:
     A path joins names with dots and passes through lists. Of repeated names in an object the last counts.
     ``n_documents`` have the path, from ``first_file_id`` on, and ``n_filled`` a value other than null there or in its
     lists. ``is_list`` tells if it ever holds a list. ``value_kinds`` go by how values are written, so ``1.0`` is a
-    decimal. ``inferred_type`` is the only kind, decimal for a mix of numbers, else ``conflict``, and null without values.
+    decimal. ``inferred_type`` is the only kind, decimal for a mix of numbers, else ``conflict``; null if there is none.
     """
     tallies = of_readable_files(files, entities, lambda rows: rows.mapInArrow(_tallies, from_arrow_schema(_TALLY)))
     figures = {

@@ -32,8 +32,8 @@ def rank_factors(df: DataFrame, outcome: str, flags: Sequence[str], answers: Seq
 
     A flag is a base factor under its upper-cased name, and is 1 only where it equals 1. An answer gives the indicators
     of ``one_hot``. ``factor_a`` and ``factor_b`` name a product's parts in code-point order, or twice a base factor.
-    It is 1 in ``n_rows``, of which ``n_outcome`` have the outcome. ``r`` is Pearson's correlation with the outcome, 0 if
-    undefined or negligible, and ``strength_rank`` counts the factors with a stronger one, to nine decimals.
+    It is 1 in ``n_rows``, of which ``n_outcome`` have the outcome. ``r`` is Pearson's correlation with the outcome,
+    0 if undefined or negligible, and ``strength_rank`` counts the factors with a stronger one, to nine decimals.
     """
     rows = without_outcome(df, outcome).kept.selectExpr(
         f"int({sql.quoted(outcome)}) AS outcome",

@@ -12,7 +12,9 @@ from caseload.operators.quantiles import quantiles
 from caseload.operators.staging import checkpoint
 
 
-def moves(visits: DataFrame, subject: str, place: str, day: str, tie_break: str, traits: Mapping[str, str]) -> DataFrame:
+def moves(
+    visits: DataFrame, subject: str, place: str, day: str, tie_break: str, traits: Mapping[str, str]
+) -> DataFrame:
     """One row per two consecutive visits of a ``subject`` at different places, with the ``gap_days`` between them.
 
     ``traits`` maps names to columns. The structs ``origin`` and ``destination`` hold them as ``from_NAME`` and
@@ -27,17 +29,17 @@ def moves(visits: DataFrame, subject: str, place: str, day: str, tie_break: str,
             F.struct(*[named(column).alias(name) for name, column in traits.items()]).alias("traits"),
         ).alias("visit"),
     )
-    steps = scan_groups(known, Scan(["subject"], [F.col("visit.day"), "tie_break"], previous={"before": F.col("visit")}))
+    history = Scan(["subject"], [F.col("visit.day"), "tie_break"], previous={"before": F.col("visit")})
     ends = [
         F.struct(*[F.col(f"{visit}.traits")[name].alias(f"{prefix}_{name}") for name in traits]).alias(end)
         for end, visit, prefix in (("origin", "before", "from"), ("destination", "visit", "to"))
     ]
     gap = F.datediff("visit.day", "before.day").alias("gap_days")
-    return steps.where("visit.place != before.place").select("subject", *ends, gap)
+    return scan_groups(known, history).where("visit.place != before.place").select("subject", *ends, gap)
 
 
 def flows(moved: DataFrame) -> DataFrame:
-    """Per origin and destination of some ``moves``: ``n_moves``, ``n_subjects``, ``median_gap_days``, ``share_of_origin``.
+    """Per origin and destination: ``n_moves``, ``n_subjects``, ``median_gap_days``, ``share_of_origin``.
 
     The median is exact. Null is a trait like any other.
     """

@@ -83,7 +83,8 @@ class Dataset:
         if tag is not None and any(version.tag == tag and self._is_complete(version) for version in versions):
             return False
         new = self._new_version("part" if self._current(versions) else "full", tag, versions)
-        self._write(df.withColumns({**marks, VERSION_NO: F.lit(new.number)}) if marks and new.kind == "part" else df, new)
+        is_marked = marks and new.kind == "part"
+        self._write(df.withColumns({**marks, VERSION_NO: F.lit(new.number)}) if is_marked else df, new)
         return True
 
     def read_full_and_parts(self) -> tuple[DataFrame, DataFrame | None]:

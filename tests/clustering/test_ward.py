@@ -29,7 +29,8 @@ def pair_by_pair(x, counts):
     rises, moved = np.zeros(len(one)), np.arange(len(one))
     for remaining in range(len(x) - 1, min(counts) - 1, -1):
         a, b = one[moved], other[moved]
-        rises[moved] = np.where(a == b, np.inf, ((means[a] - means[b]) ** 2).sum(axis=1) / (1 / sizes[a] + 1 / sizes[b]))
+        squares = ((means[a] - means[b]) ** 2).sum(axis=1)
+        rises[moved] = np.where(a == b, np.inf, squares / (1 / sizes[a] + 1 / sizes[b]))
         kept, gone = one[rises.argmin()], other[rises.argmin()]
         means[kept] = np.average(means[[kept, gone]], axis=0, weights=sizes[[kept, gone]])
         sizes[kept] += sizes[gone]

@@ -16,11 +16,12 @@ _KINDS = {bool: "boolean", float: "decimal", int: "integer", dict: "object", str
 
 def test_paths_kinds_and_conflicts(spark):
     deep = "[" * 30_000 + '{"x": "]", "x": [true]}' + "]" * 30_000
+    nested = '{"b": [[], [{"c": null}]]}'
     files = [
-        (3, "zones.json", f'[{{"id": 1, "size": {"9" * 5000}, "a": {{"b": [[], [{{"c": null}}]]}}, "a.b": 7}}, 5, [{{}}]]'),
-        (2, "zones.json", '[{"id": "x", "id": 2, "size": 1e2, "tags": [], "": {"": 1.0}}, {"id": null, "tags": [null]}]'),
+        (3, "zones.json", f'[{{"id": 1, "size": {"9" * 5000}, "a": {nested}, "a.b": 7}}, 5, [{{}}]]'),
+        (2, "zones.json", '[{"id":"x", "id":2, "size":1e2, "tags":[], "":{"":1.0}}, {"id":null, "tags":[null]}]'),
         (4, "zones.json", f'[{{"deep": {deep}}}]'),
-        (1, "zones.json", '[{"id": true, "only": "in a file that is cut off"}, {"id": 1}, {"id": 2}, {"id": 3}, {"id":'),
+        (1, "zones.json", '[{"id": true, "only": "in a cut-off file"}, {"id": 1}, {"id": 2}, {"id": 3}, {"id":'),
         (0, "old/zones.json", '[{"id": true}]'),
     ]
     with session_setting(spark, RANGE_BYTES, "40"):

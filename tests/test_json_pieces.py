@@ -17,7 +17,8 @@ from tests.support.rows import assert_rows, table
 
 _ZONES = {"zones": [Field("labelFr", "text")]}
 _TEXTS = ["", "\\", "\\" * 9, '"', '\\",', "],[", "},{", "é€😀", "\n", ",", '"' * 5]
-_EDGES = [b"", b" ", b"[]", b" [ ] ", b"[1,]", b"[,1]", b"[1,,2]", b"[1,2],3", b"[1,2][3,4]", b"1,2", b'"a,b"', b"[1,2}"]
+_EDGES = [b"", b" ", b"[]", b" [ ] ", b"[1,]", b"[,1]", b"[1,,2]", b"[1,2],3", b"[1,2][3,4]"]
+_EDGES += [b"1,2", b'"a,b"', b"[1,2}"]
 _EDGES += [b'{"a":1,"b":[2,3]}', b'{"a":1,}', b'{"a":1,2}', b'[1,"a":2]', b'[1,"\xe9",3]', b"\xef\xbb\xbf[1,2]", b"}"]
 
 

@@ -53,7 +53,8 @@ def test_an_overwritten_row_is_gone_for_later_versions_too(spark, people):
     assert people.read().columns == ["id", "seq", "name"]
     people.upsert(table(spark, _SCHEMA, *[(key, 10, "first") for key in (1, 2, 3)]))
     people.overwrite(table(spark, _SCHEMA, (1, 5, "forced"), (2, 5, "forced")))
-    people.upsert(table(spark, f"{_SCHEMA}, town string", (1, 3, "stale", "a"), (2, 7, "newer", "b"), (3, 7, "stale", "c")))
+    late = [(1, 3, "stale", "a"), (2, 7, "newer", "b"), (3, 7, "stale", "c")]
+    people.upsert(table(spark, f"{_SCHEMA}, town string", *late))
     expected = [(1, 5, "forced", None), (2, 7, "newer", "b"), (3, 10, "first", None)]
     assert_rows(people.read(), expected)
     people.compact()
