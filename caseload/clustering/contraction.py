@@ -1,8 +1,9 @@
-"""Ward's tree along a graph, by contracting that graph in rounds (after Sumengen et al., 2021).
+"""Ward's tree, by contracting a graph in rounds (after Sumengen et al., 2021).
 
 A cluster is a count and a mean. In each round every cluster chooses the linked one with which it would add least to
 the summed squared distances, and all pairs that chose each other merge and pool their links. That is the tree of
-merging the cheapest pair again and again, except where a merge makes a link cheaper than those it replaces.
+merging the cheapest pair again and again, except where a merge makes a link cheaper than those it replaces. Where all
+clusters count as linked, that can't happen.
 
 A round is a few joins and aggregations, and usually removes a fifth to a third of the clusters. Once no group has more
 clusters than a slice has rows, a task per group plays the remaining rounds with the same arithmetic. So the tree
@@ -16,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseload.clustering.arrays import as_arrays
-from caseload.clustering.geometry import squared_distance
+from caseload.clustering.arrays import Arrays, Result, as_arrays
+from caseload.clustering.group_map import reduce_groups
 from caseload.clustering.points import Points
+from caseload.clustering.spatial_search import nearest_targets
 from caseload.operators.joins import lookup_join
 from caseload.operators.reshape import union_all
 from caseload.operators.staging import Staged, checkpoint, stage
@@ -28,8 +30,11 @@ from caseload.session import SLICE_ROWS, run_together, size_limit, task_count
 CONTRACTION_ORDER = ("peak", "n_points", "point_id")
 LINK_ENDS = ("least(point_id, other) AS point_id", "greatest(point_id, other) AS other")
 
-# Rises are compared in single precision, so that ids and not rounding errors decide between equal ones.
-_RISE = f"float({squared_distance('a.point', 'b.point')} * (a.weight * b.weight / (a.weight + b.weight))) AS rise"
+# Without a graph, partners are sought among so many nearest clusters of about equal weight.
+_CANDIDATES = 8
+_BANDS_PER_DOUBLING = 4
+
+_MERGE = ("other AS point_id", "point_id AS `into`", "n_points", "peak")
 _UNION = (
     "zip_with(a.point, b.point, (x, y) -> (a.weight * x + b.weight * y) / (a.weight + b.weight)) AS point",
     "a.weight + b.weight AS weight",
@@ -44,19 +49,38 @@ def contract(points: Points, links: DataFrame) -> DataFrame:
     A cluster is named by its least id. Each row says that the cluster ``point_id`` went ``into`` another, and
     ``CONTRACTION_ORDER`` sorts them from the leaves to the root.
     """
-    keys, spark, merges = list(points.keys), links.sparkSession, []
-    single = ("point", "double(weight) AS weight", "1L AS n_points", "float(0) AS peak")
-    clusters = stage(points.frame.selectExpr(*keys, "point_id", *single))
+    keys, spark, clusters, merges = list(points.keys), links.sparkSession, _singletons(points), []
+    both_ways = "inline(array((point_id, other), (other AS point_id, point_id AS other)))"
     while _has_large_group(clusters, keys):
-        unions = stage(_unions(clusters, links, keys))
+        offers = _priced(links, clusters, points).selectExpr(*keys, "rise", both_ways)
+        unions = stage(_unions(_cheapest(offers, keys), clusters, keys))
         if not unions.n_rows:
             break
-        merges.append(unions.frame.selectExpr(*keys, "other AS point_id", "point_id AS `into`", "n_points", "peak"))
+        merges.append(unions.frame.selectExpr(*keys, *_MERGE))
         storing = [partial(stage, _after(clusters, unions, keys)), partial(checkpoint, _pooled(links, unions, keys))]
         clusters, links = run_together(spark, storing)
     return checkpoint(union_all([*merges, _last_rounds(clusters.frame, links, keys)]))
 
 
+def contract_freely(points: Points) -> DataFrame:
+    """Like ``contract`` where any two clusters may merge, which gives Ward's exact tree."""
+    keys, clusters, merges, n_candidates = list(points.keys), _singletons(points), [], _CANDIDATES
+    while _has_large_group(clusters, keys):
+        choices = stage(_free_choices(clusters, points, n_candidates), n_certain="count_if(is_certain)")
+        unions = stage(_unions(choices.frame.where("is_certain"), clusters, keys))
+        if not unions.n_rows or 2 * choices.observed["n_certain"] < choices.n_rows:
+            n_candidates *= 2
+        merges.append(unions.frame.selectExpr(*keys, *_MERGE))
+        clusters = stage(_after(clusters, unions, keys))
+    schema = "point_id long, `into` long, n_points long, peak float"
+    return checkpoint(union_all([*merges, reduce_groups(clusters.frame, keys, "point_id", _follow_chains, schema)]))
+
+
+def _singletons(points: Points) -> Staged:
+    single = ("point", "double(weight) AS weight", "1L AS n_points", "float(0) AS peak")
+    return stage(points.frame.selectExpr(*points.keys, "point_id", *single))
+
+
 def _has_large_group(clusters: Staged, keys: list[str]) -> bool:
     limit = size_limit(clusters.frame.sparkSession, SLICE_ROWS)
     return clusters.n_rows > limit and not clusters.frame.groupBy(*keys).count().where(f"count > {limit}").isEmpty()
@@ -74,13 +98,42 @@ def _with_ends(links: DataFrame, clusters: Staged, keys: list[str]) -> DataFrame
     return lookup_join(with_first, at("other", "b"), [*keys, "other"], "inner")
 
 
-def _unions(clusters: Staged, links: DataFrame, keys: list[str]) -> DataFrame:
-    """The cluster that each ``point_id`` and ``other`` form if they choose each other."""
-    both_ways = "inline(array((point_id, other), (other AS point_id, point_id AS other)))"
-    priced = _with_ends(links, clusters, keys).selectExpr(*keys, "point_id", "other", _RISE)
-    offers = priced.selectExpr(*keys, "rise", both_ways)
+def _priced(links: DataFrame, clusters: Staged, space: Points) -> DataFrame:
+    """Add each link's ``rise``: in single precision, so that ids and not rounding errors decide between equal ones."""
+    gaps = (f"zeroifnull(get(a.point, {axis}) - get(b.point, {axis}))" for axis in range(space.n_dims))
+    rise = f"({' + '.join(f'{gap} * {gap}' for gap in gaps)}) * (a.weight * b.weight / (a.weight + b.weight))"
+    keys = list(space.keys)
+    return _with_ends(links, clusters, keys).selectExpr(*keys, "point_id", "other", f"float({rise}) AS rise")
+
+
+def _cheapest(offers: DataFrame, keys: list[str]) -> DataFrame:
     choices = offers.groupBy(*keys, "point_id").agg(F.expr("min(struct(rise, other)) AS best"))
-    chosen = choices.select(*keys, "point_id", "best.*").selectExpr(*keys, *LINK_ENDS, "rise")
+    return choices.select(*keys, "point_id", "best.*")
+
+
+def _free_choices(clusters: Staged, space: Points, n_candidates: int) -> DataFrame:
+    """Each cluster's cheapest partner among its nearest in every band of weights.
+
+    The choice ``is_certain`` if in no band even the lightest cluster could be as cheap from beyond the candidates.
+    """
+    keys = list(space.keys)
+    targets = clusters.frame.selectExpr("*", f"floor({_BANDS_PER_DOUBLING} * log2(weight)) AS band")
+    bands = targets.groupBy(*keys, "band").agg(F.min("weight").alias("lightest"))
+    bands = bands.groupBy(*keys).agg(F.collect_list(F.struct("band", "lightest")).alias("bands"))
+    queries = lookup_join(clusters.frame, bands, keys).select(*keys, "point_id", "point", "weight", F.inline("bands"))
+    found = checkpoint(nearest_targets(*(space.with_frame(df, "band") for df in (queries, targets)), n_candidates))
+
+    beyond = "float(pow(array_max(distances), 2) * weight * lightest / (weight + lightest))"
+    cut_short = found.where(F.size("ids") == n_candidates)
+    bounds = cut_short.groupBy(*keys, "point_id").agg(F.expr(f"min({beyond}) AS bound"))
+    links = found.select(*keys, "point_id", F.explode("ids").alias("other")).where("point_id != other")
+    choices = lookup_join(_cheapest(_priced(links, clusters, space), keys), bounds, [*keys, "point_id"])
+    return choices.selectExpr("*", "bound IS NULL OR rise < bound AS is_certain")
+
+
+def _unions(choices: DataFrame, clusters: Staged, keys: list[str]) -> DataFrame:
+    """The cluster that each ``point_id`` and ``other`` form if they chose each other."""
+    chosen = choices.selectExpr(*keys, *LINK_ENDS, "rise")
     mutual = chosen.groupBy(*chosen.columns).count().where("count = 2")
     return _with_ends(mutual, clusters, keys).selectExpr(*keys, "point_id", "other", *_UNION)
 
@@ -111,29 +164,62 @@ def _last_rounds(clusters: DataFrame, links: DataFrame, keys: list[str]) -> Data
     return one.cogroup(other).applyInArrow(on_group, schema)
 
 
-def _play_rounds(clusters: pa.Table, links: pa.Table) -> dict[str, np.ndarray]:
-    """Each cluster that goes into another keeps the figures of that merge, which is its last."""
-    given = as_arrays(clusters.sort_by("point_id"))
-    ids, size = given["point_id"], len(given)
-    axes, weights, n_points, peaks = (given[name].T.copy() for name in ("point", "weight", "n_points", "peak"))
-    a, b = (ids.searchsorted(links[end].to_numpy()) for end in ("point_id", "other"))
-    into = np.arange(size)
+class _Forest:
+    """The clusters of one task. One that goes into another keeps the figures of that merge, which is its last."""
+
+    def __init__(self, clusters: Arrays):
+        self.ids, self.into = clusters["point_id"], np.arange(len(clusters))
+        self._axes, self._weights = clusters["point"].T.copy(), clusters["weight"].copy()
+        self._n_points, self._peaks = clusters["n_points"].copy(), clusters["peak"].copy()
+
+    def rises(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """What it would cost to merge each pair."""
+        squares, one, other = sum((axis[a] - axis[b]) ** 2 for axis in self._axes), self._weights[a], self._weights[b]
+        return (squares * (one * other / (one + other))).astype(np.float32)
+
+    def merge(self, kept: np.ndarray, gone: np.ndarray) -> None:
+        """Merge pairs that have no cluster in common."""
+        peaks, weights = self._peaks, self._weights
+        peaks[kept] = peaks[gone] = np.maximum.reduce([self.rises(kept, gone), peaks[kept], peaks[gone]])
+        total = weights[kept] + weights[gone]
+        self._axes[:, kept] = (weights[kept] * self._axes[:, kept] + weights[gone] * self._axes[:, gone]) / total
+        weights[kept], self.into[gone] = total, kept
+        self._n_points[kept] = self._n_points[gone] = self._n_points[kept] + self._n_points[gone]
+
+    def merges(self) -> Result:
+        """All merges so far."""
+        gone = np.flatnonzero(self.into != np.arange(len(self.into)))
+        names = {"point_id": self.ids[gone], "into": self.ids[self.into[gone]]}
+        return names | {"n_points": self._n_points[gone], "peak": self._peaks[gone]}
+
+
+def _play_rounds(clusters: pa.Table, links: pa.Table) -> Result:
+    forest, size = _Forest(as_arrays(clusters.sort_by("point_id"))), clusters.num_rows
+    a, b = (forest.ids.searchsorted(links[end].to_numpy()) for end in ("point_id", "other"))
     while len(a):
-        squares = sum((axis[a] - axis[b]) ** 2 for axis in axes)
-        rises = (squares * (weights[a] * weights[b] / (weights[a] + weights[b]))).astype(np.float32)
         # The bits of a rise sort as it does, so one integer holds an offer and its tie-break.
-        offers, best = rises.view(np.int32).astype(np.int64) << 32, np.full(size, np.iinfo(np.int64).max)
+        offers, best = forest.rises(a, b).view(np.int32).astype(np.int64) << 32, np.full(size, np.iinfo(np.int64).max)
         np.minimum.at(best, a, offers | b)
         np.minimum.at(best, b, offers | a)
         is_mutual = (best[a] == offers | b) & (best[b] == offers | a)
-        kept, gone = a[is_mutual], b[is_mutual]
-
-        total = weights[kept] + weights[gone]
-        axes[:, kept] = (weights[kept] * axes[:, kept] + weights[gone] * axes[:, gone]) / total
-        weights[kept], into[gone] = total, kept
-        n_points[kept] = n_points[gone] = n_points[kept] + n_points[gone]
-        peaks[kept] = peaks[gone] = np.maximum.reduce([rises[is_mutual], peaks[kept], peaks[gone]])
-        a, b = np.minimum(into[a], into[b]), np.maximum(into[a], into[b])
-        a, b = np.divmod(np.unique((a * size + b)[a != b], return_counts=True)[0], size)
-    gone = np.flatnonzero(into != np.arange(size))
-    return {"point_id": ids[gone], "into": ids[into[gone]], "n_points": n_points[gone], "peak": peaks[gone]}
+        forest.merge(a[is_mutual], b[is_mutual])
+        a, b = forest.into[a], forest.into[b]
+        pooled = np.sort((np.minimum(a, b) * size + np.maximum(a, b))[a != b])
+        a, b = np.divmod(pooled[np.diff(pooled, prepend=-1) > 0], size)
+    return forest.merges()
+
+
+def _follow_chains(clusters: Arrays) -> Result:
+    """Go from choice to choice until two clusters choose each other (Murtagh, 1983), which needs no matrix."""
+    forest, left, chain = _Forest(clusters), np.arange(len(clusters)), []
+    while len(left) > 1:
+        chain = chain or [left[0]]
+        others = left[left != chain[-1]]
+        choice = others[forest.rises(chain[-1], others).argmin()]
+        if chain[-2:-1] != [choice]:
+            chain.append(choice)
+            continue
+        kept, gone = sorted(chain[-2:])
+        forest.merge(kept, gone)
+        left, chain = left[left != gone], chain[:-2]
+    return forest.merges()

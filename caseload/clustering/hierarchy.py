@@ -1,7 +1,7 @@
 """Bottom-up clustering: Ward, average linkage and BIRCH.
 
-Ward and average linkage merge the points themselves along their neighbour graph, in many tasks. BIRCH first condenses
-them into subclusters, and one task per group merges the means of those.
+Ward and average linkage merge the points themselves along their neighbour graph. BIRCH first condenses them into
+subclusters, and merges the means of those. All three build their trees in many tasks.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseload.clustering.arrays import Arrays
-from caseload.clustering.contraction import CONTRACTION_ORDER, LINK_ENDS, contract
+from caseload.clustering.contraction import CONTRACTION_ORDER, LINK_ENDS, contract, contract_freely
 from caseload.clustering.feature_tree import BRANCHING, subclusters
 from caseload.clustering.merge_tree import MERGE_ORDER, REGION_CLUSTERS, merge_tree, with_pieces
 from caseload.clustering.neighbours import N_NEIGHBOURS
@@ -19,7 +19,7 @@ from caseload.clustering.points import Points
 from caseload.clustering.spatial_search import nearest_targets
 from caseload.clustering.summaries import Cells
 from caseload.operators.joins import lookup_join
-from caseload.operators.ordered import Scan, scan_groups
+from caseload.operators.ordered import Scan, number_rows, scan_groups
 from caseload.operators.staging import checkpoint, stage
 
 BIRCH_RADIUS = 0.5
@@ -52,9 +52,15 @@ def average_linkage(points: Points, cluster_counts: Sequence[int], region_cluste
 def birch(
     points: Points, cluster_counts: Sequence[int], radius: float = BIRCH_RADIUS, branching: int = BRANCHING
 ) -> Points:
-    """Condense the points into subclusters of bounded radius, then merge their means by Ward's criterion."""
-    cells = subclusters(points, radius, branching)
-    return cells.clustered(_free_ward_cuts, cluster_counts, cells.summary())
+    """Condense the points into subclusters of bounded radius, then merge their means by Ward's criterion.
+
+    Each mean counts as one point. The points also get their ``subcluster_no``, from 1 by least id.
+    """
+    leaves, by_cell = subclusters(points, radius, branching), [*points.keys, "cell"]
+    means = stage(leaves.summary().withColumn("weight", F.lit(1)))
+    numbers = number_rows(means, points.keys, ["point_id"], "nth").selectExpr(*by_cell, "int(nth) AS subcluster_no")
+    members, places = map(points.with_frame, (lookup_join(leaves.members.frame, numbers, by_cell), means.frame))
+    return _cut(Cells(members), places, contract_freely(places), CONTRACTION_ORDER, cluster_counts)
 
 
 def _by_place(points: Points) -> Cells:
@@ -89,32 +95,6 @@ def _cut(members: Cells, places: Points, merges: DataFrame, order: Sequence[str]
     return Cells(places.with_frame(finest.drop("name"))).clustered(divide, counts, summary)
 
 
-def _free_ward_cuts(cells: Arrays, counts: Sequence[int]) -> list[np.ndarray]:
-    """Ward's merges where any pair may merge, by chains of nearest neighbours (Murtagh, 1983), without a matrix."""
-    places = cells["point"]
-    means, weights, merges, chain = places.copy(), np.ones(len(places)), [], []
-    while len(merges) < len(places) - 1:
-        chain = chain or [weights.argmax()]
-        top = chain[-1]
-        costs = ((means - means[top]) ** 2).sum(axis=1) * (weights * weights[top] / (weights + weights[top]))
-        costs[weights == 0] = costs[top] = np.inf
-        if len(chain) == 1 or costs.min() < costs[chain[-2]]:
-            chain.append(costs.argmin())
-            continue
-        *chain, kept, gone = chain
-        merges.append((costs[kept], kept, gone))
-        means[kept] = np.average(means[[kept, gone]], axis=0, weights=weights[[kept, gone]])
-        weights[kept], weights[gone] = weights[kept] + weights[gone], 0
-
-    labels = np.arange(len(places))
-    cuts = dict.fromkeys(counts, labels)
-    for remaining, (_, kept, gone) in zip(range(len(places) - 1, min(counts) - 1, -1), sorted(merges)):
-        labels = np.where(labels == labels[gone], labels[kept], labels)
-        if remaining in cuts:
-            cuts[remaining] = labels
-    return [cuts[count] for count in counts]
-
-
 def _neighbour_links(places: Points) -> DataFrame:
     """Each ``point_id`` and ``other`` whose rows are neighbours. A point stands for as many rows as can matter."""
     keys, count = places.keys, N_NEIGHBOURS + 1

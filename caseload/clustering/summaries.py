@@ -161,16 +161,15 @@ class Cells:
         """Cluster each group's cells and hand the result down to their points.
 
         ``divide(cells, cluster_counts)`` returns the cells' labels for each count. The points come back once
-        per ``n_clusters``, with ``cluster_no`` from 1 by falling size and their cell's ``subcluster_no``.
+        per ``n_clusters``, with ``cluster_no`` from 1 by falling size.
         """
         keys, counts = self.members.keys, list(cluster_counts)
 
         def numbered(cells: Arrays) -> Result:
             numbers = [_numbers_by_size(labels, cells["weight"]) for labels in divide(cells, counts)]
-            return {"subcluster_no": np.arange(len(cells)) + 1, "_numbers": np.column_stack(numbers)}
+            return {"_numbers": np.column_stack(numbers)}
 
-        schema = "subcluster_no int, _numbers array<int>"
-        per_cell = reduce_groups(summary, keys, "point_id", numbered, schema, ["cell"])
+        per_cell = reduce_groups(summary, keys, "point_id", numbered, "_numbers array<int>", ["cell"])
         labelled = lookup_join(self.members.frame, per_cell, [*keys, "cell"], "inner").select(
             "*", F.explode(F.map_from_arrays(F.lit(counts), "_numbers")).alias("n_clusters", "cluster_no")
         )

@@ -78,3 +78,25 @@ def test_ids_have_no_say_and_separate_lines_are_cut_across(spark):
         assert exact.partition_of(found[count]) == exact.partition_of(mirrored[count][::-1])
         assert exact.cost(x, found[count]) <= 1.5 * exact.cost(x, exact.kmeans(x, count, starts=3))
     assert [len(set(zip(found[count], found[count + 1]))) for count in _COUNTS[:-1]] == _COUNTS[1:]
+
+
+def test_without_a_graph_rounds_in_spark_give_the_exact_tree_in_nine_dimensions(spark, monkeypatch):
+    x, follow_chains = np.random.default_rng(23).standard_t(4, (400, 9)), contraction._follow_chains
+
+    def bounded(clusters):
+        assert len(clusters) <= 280
+        return follow_chains(clusters)
+
+    monkeypatch.setattr(contraction, "_follow_chains", bounded)
+    with session_setting(spark, SLICE_ROWS, "280"):
+        found = contraction.contract_freely(points_of(spark, x)).orderBy(*contraction.CONTRACTION_ORDER)
+    means, sizes, left, expected = x.copy(), np.ones(len(x)), list(range(len(x))), []
+    while len(left) > 1:
+        rises = exact.distances(means[left], means[left]) ** 2 / np.add.outer(1 / sizes[left], 1 / sizes[left])
+        np.fill_diagonal(rises, np.inf)
+        kept, gone = (left[at] for at in divmod(rises.argmin(), len(left)))
+        means[kept] = np.average(means[[kept, gone]], axis=0, weights=sizes[[kept, gone]])
+        sizes[kept] += sizes[gone]
+        left.remove(gone)
+        expected.append((gone, kept))
+    assert found.select("point_id", "into").collect() == expected
