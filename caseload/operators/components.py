@@ -19,12 +19,14 @@ def connected_components(links: DataFrame, links_per_task: int = _LINKS_PER_TASK
 
     Two steps alternate. Each task turns the links that it holds into stars. Then every node takes its least
     neighbour as its parent and all links move up to the parents (Liu and Tarjan, 2019), which halves long
-    paths. Both keep the components and never add links. The rounds end when no link moves.
+    paths. Both keep the components and never add links. The rounds end when no link moves, or one task had all.
     """
     links = stage(_oriented(links.toDF("one", "other")))
     while True:
         gathered = links.frame.coalesce(max(1, math.ceil(links.n_rows / links_per_task)))
         stars = stage(gathered.mapInArrow(lambda batches: _as_stars(batches, links_per_task), links.frame.schema))
+        if links.n_rows <= links_per_task:
+            return stars
         links = stage(_moved_to_parents(stars), n_moved="count_if(moved)").narrowed(lambda frame: frame.drop("moved"))
         if not links.observed["n_moved"]:
             return links

@@ -77,10 +77,11 @@ def _indicators(rows: DataFrame, answers: Sequence[str]) -> Staged:
 
 def _pair_counts(rows: DataFrame, indicators: Staged, n_flags: int, n_answers: int) -> DataFrame:
     """``n_rows`` and ``n_outcome`` for each two factor numbers ``a <= b`` that meet in a row."""
+    # Every answer is looked up in the same table, so that one broadcast serves them all.
     for place in range(n_answers):
-        entry = (f"spelling AS answer_{place}", f"factor AS factor_{n_flags + 1 + place}")
-        of_answer = indicators.narrowed(lambda table: table.where(F.col("place") == place).selectExpr(*entry))
-        rows = lookup_join(rows, of_answer, [f"answer_{place}"])
+        entry = ("concat(place, ':', spelling) AS given", f"factor AS factor_{n_flags + 1 + place}")
+        rows = rows.withColumn("given", F.concat(F.lit(f"{place}:"), f"answer_{place}"))
+        rows = lookup_join(rows, indicators.narrowed(lambda table: table.selectExpr(*entry)), ["given"])
     factors = sql.array((f"factor_{number}" for number in range(1, n_flags + n_answers + 1)), "bigint")
     return (
         rows.selectExpr("outcome", f"sort_array(array_distinct(array_compact({factors}))) AS active")
