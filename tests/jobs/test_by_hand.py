@@ -11,7 +11,7 @@ from caseload.plans.directory import loading, publishing
 from caseload.plans.profiles import features as profile_features
 from caseload.plans.profiles import studies
 from caseload.plans.profiles.definitions import SOCIAL_FLAGS
-from caseload.plans.registry import activity, charts, cleaning, features, layout, typology
+from caseload.plans.registry import activity, charts, cleaning, features, layout, profiling, typology
 from tests.support.rows import assert_rows
 
 RED, BLACK = "color: red", "color: black"
@@ -228,3 +228,98 @@ def test_lookup_quarantine(spark, given, store):
     quarantine = store.section("lookup_quarantine")
     assert_rows(quarantine.load("files"), [(2, "sectors.json", "sectors", "malformed", "[{")])
     assert_rows(quarantine.load("documents"), [("sectors", 2, 1, 2, ["order"], '{"id": 2, "order": "x"}')])
+
+
+def test_running_counts(spark, visits):
+    expected = [(1, 2, 2, 2), (2, 1, 1, 1), (3, 3, 1, None), (4, 4, 1, 1), (5, None, None, None)]
+    assert_rows(activity.treatment_running_counts(spark, visits), expected)
+
+
+def test_lookups_are_resolved_for_the_last_version(spark, given):
+    given("legal_statuses", "legal_status_id label_fr label_nl", (1, " asbl ", None))
+    given("categories", "category_id title_fr", (5, "Logement"), (6, None))
+    listed = [{"id": category} for category in (5, 9, None, 6, 5)]
+    versions = [(1, 10, 2, []), (4, 10, 1, listed), (2, 11, 2, None), (3, 12, None, []), (5, None, 1, listed)]
+    data_dir = given("organisations", "doc_seq org_id legal_status_id categories_object", *versions)
+    assert_rows(
+        publishing.organisation_lookup_resolve(spark, data_dir),
+        [
+            (10, 4, " asbl ", None, ["Logement", None, None, None, "Logement"], 2),
+            (11, 2, None, None, None, 0),
+            (12, 3, None, None, [], 0),
+        ],
+    )
+
+
+def test_frequency_tables(spark, given):
+    forms = [("F", 2015), *[("M", 2015)] * 4, *[("M", 2016)] * 2, ("M", None), (None, 2016), (None, None)]
+    data_dir = given("treatments", "treatment_id cat_sex yr_treatment", *[(n, *form) for n, form in enumerate(forms)])
+    shown = "column_name IN ('cat_sex', 'cat_reg')"
+    overall = [("cat_sex", "F", 1, 8, 0.12), ("cat_sex", "M", 7, 8, 0.88), ("cat_sex", None, 2, 8, 0.25)]
+    by_year = [("cat_sex", "F", 2015, 1), ("cat_sex", "M", 2015, 4), ("cat_sex", "M", 2016, 2)]
+    overall.append(("cat_reg", None, 10, 0, None))
+    by_year += [("cat_sex", None, None, 3), ("cat_reg", None, None, 10)]
+    assert_rows(profiling.frequency_tables_all_columns(spark, data_dir).where(shown), overall)
+    assert_rows(profiling.frequency_tables_by_year(spark, data_dir).where(shown), by_year)
+
+
+def test_outliers_within_their_centre(spark, given):
+    ages = [*[(1, age) for age in (-1, 10, 16, 17, 18, 19, 20, 26, 99, math.nan)], (2, 99), (None, 500)]
+    data_dir = given("treatments", "treatment_id center_id num_age_first_use", *[(n, *x) for n, x in enumerate(ages)])
+    outliers = [(0, 1, -1.0, 10.0, 26.0), (8, 1, 99.0, 10.0, 26.0)]
+    assert_rows(cleaning.tukey_outliers_by_center(spark, data_dir), outliers)
+
+
+def test_columns_are_rearranged(spark, given):
+    columns = """treatment_id num_age num_age_first_use cat_income_stat cat_labour_stat ord_education ord_freq_use
+        cat_lvn_stat_where cat_lvn_stat_with_whom cat_sex num_children cat_lvn_children"""
+    values = (1, 30.0, 15.0, "wage", "employed", 2, 3, "home", "alone", "F")
+    arranged = layout.registry_columns_rearrange(spark, given("treatments", columns, (*values, "2", "Oui")))
+    names = """treatment_id age_num age_first_use_num cat_income_fr cat_labour_fr education_ord freq_use_ord
+        socio_cat_lvn_where_fr socio_cat_lvn_with_whom_fr sex"""
+    assert arranged.columns == names.split() and arranged.collect() == [values]
+
+
+def test_last_treatment_beside_the_profile(spark, given):
+    given("treatments", "treatment_id patient_id center_id", (1, 7, 1), (2, 7, None), (3, 8, 5), (4, None, 5))
+    data_dir = given("patient_profiles", "patient_id main_prod age_num", (7, None, None), (9, "b", 40))
+    assert_rows(
+        layout.profiles_side_by_side_join(spark, data_dir),
+        [
+            (7, "both", 2, None, None, None, None, None),
+            (8, "left", 3, 5, None, None, None, None),
+            (9, "right", None, None, None, "b", 40, None),
+        ],
+    )
+
+
+def test_care_flows(spark, given):
+    # Patient, day of January, centre and region. The form without a centre interrupts no move.
+    forms = [(7, 1, 1, "N"), (7, 3, 1, "N"), (7, 4, None, "X"), (7, 8, 2, None), (7, 8, 1, "N"), (7, 10, 2, None)]
+    forms += [(8, 1, 1, "N"), (8, 2, 3, "N"), (None, 1, 1, "N"), (None, 2, 2, "S")]
+    rows = [(n, patient, date(2015, 1, day), *place) for n, (patient, day, *place) in enumerate(forms)]
+    data_dir = given("treatments", "treatment_id patient_id dt_start_treat center_id cat_reg", *rows)
+    assert_rows(
+        activity.patient_care_flows(spark, data_dir).drop("from_type", "to_type"),
+        [("N", None, 2, 1, 3.5, 2 / 3), ("N", "N", 1, 1, 1.0, 1 / 3), (None, "N", 1, 1, 0.0, 1.0)],
+    )
+
+
+def test_outcome_factors(spark, given, store):
+    forms = [(1, "Féminin", 1, 1), (1, " feminin", 0, 1), (0, "M", 1, 1), (0, None, 2, 1)]
+    forms += [(None, "X", 1, 0), (2, "M", 1, 0)]
+    columns = "treatment_id bin_prod_crack cat_sex bin_prod_hash bin_is_registered"
+    data_dir = given("treatments", columns, *[(n, *form) for n, form in enumerate(forms)])
+    ranking = features.registry_outcome_factors(spark, data_dir, store.root, outcome="bin_prod_crack")
+    always, hashish, woman, man = "BIN_IS_REGISTERED", "BIN_PROD_HASH", "DUM_CAT_SEX_FEMININ", "DUM_CAT_SEX_M"
+    alone = {woman: (2, 2, 1.0, 0), man: (1, 0, -(3**-0.5), 2), hashish: (2, 1, 0.0, 6)}
+    products = [(hashish, woman, 1, 1, 3**-0.5, 2), (hashish, man, 1, 0, -(3**-0.5), 2)]
+    assert_rows(ranking, products + [(a, b, *figures) for b, figures in alone.items() for a in (b, always)])
+    assert store.load("removed_outcomes").where("row_kind = 'removed'").first().n_rows == 2
+    assert store.load("missing_values").count() == 43
+
+
+def test_flows_and_factors_of_no_forms(spark, given):
+    data_dir = given("treatments", "treatment_id")
+    assert activity.patient_care_flows(spark, data_dir).collect() == []
+    assert features.registry_outcome_factors(spark, data_dir).collect() == []
