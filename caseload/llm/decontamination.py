@@ -64,7 +64,8 @@ class Benchmark:
         """For every row: ``doc_id``, ``n_words``, ``n_hit`` (words inside a window), ``item_ids`` and ``spans``.
 
         The ids are sorted as strings. A span is a longest run of hit words, with its place in words and in
-        code points of the original text, ends exclusive. A null text has no words.
+        code points of the original text, ends exclusive. A null text has no words, a very long one is scanned to its
+        end, and repeated rows get equal results.
         """
         return self._with_hits(id_and_text(docs)).selectExpr(
             "doc.doc_id",

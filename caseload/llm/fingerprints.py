@@ -25,6 +25,7 @@ class OnePermutationMinHash:
 
     Words are separated by ASCII white space, with A-Z lower-cased. A text of fewer words than a shingle is
     one shingle. Null and wordless texts share one fingerprint, so their likeness to each other is 1.
+    Equal texts have equal fingerprints. A very long text is held whole, in about 15 times its size.
     """
 
     shingle_words: int = 5

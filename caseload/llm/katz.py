@@ -94,6 +94,7 @@ class KatzModel:
 
         ``score`` is the log10 probability of the words and the end; a null or empty text has only the end.
         ``base_score`` is the same under unigram counts with a half added to each, as a yardstick.
+        Repeated rows get equal scores. A very long text is scored to its end, within one chunk.
         """
         lexicon = self.vocabulary.lexicon
         # Sorted rows fall into the same chunks when a lost task is run again.

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseload.llm.gray_index import GrayForest
-from caseload.llm.tasks import id_and_text, text_function, whole_row, with_row_ids
+from caseload.llm.tasks import id_and_text, text_function, whole_row
 from caseload.llm.words import Words, run_bounds
 from caseload.llm.xxh64 import xxh64
 from caseload.operators.components import connected_components
@@ -31,7 +31,8 @@ class SimHash:
     """Texts link if their fingerprints differ in at most ``max_distance`` bits.
 
     Words are separated by ASCII white space, with A-Z lower-cased. A text of fewer words than a shingle is
-    one shingle. Null and wordless texts have fingerprint zero, which links like any other.
+    one shingle. Null and wordless texts have fingerprint zero, which links like any other. A very long text is held
+    whole, in about 25 times its size.
 
     The other two settings shape the work, never the result: an ordinary bucket should hold about
     ``bucket_rows`` fingerprints at most, and one with more than ``cell_rows`` is spread over several tasks.
@@ -56,11 +57,16 @@ class SimHash:
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Exactly one row of each class, unchanged: that with the least id, even if rows or ids repeat."""
-        rank = F.expr("struct(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS content) AS rank")
-        stored = with_row_ids(docs.select(whole_row(docs), rank, self.fingerprint("text").alias("fingerprint")))
-        ranked = self.with_class_minimum(stored.selectExpr("struct(rank, row_id) AS place", "fingerprint"), "place")
-        copies = ranked.where("place != class_minimum").select("place.row_id")
-        return lookup_join(stored, copies, ["row_id"], "left_anti").select("doc.*")
+        name = F.expr("struct(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS content) AS name")
+        rows = checkpoint(docs.select(name, self.fingerprint("text").alias("fingerprint")))
+        names = self.with_class_minimum(rows, "name").groupBy("name", F.expr("name = class_minimum AS leads")).count()
+        shared = stage(names.where("count > 1 OR NOT leads"), n_repeated="count_if(leads)")
+        named = docs.select(name, whole_row(docs))
+        kept = lookup_join(named, shared, ["name"], "left_anti")
+        if shared.observed["n_repeated"]:
+            repeated = lookup_join(named, shared.narrowed(lambda frame: frame.where("leads")), ["name"], "left_semi")
+            kept = kept.unionByName(repeated.dropDuplicates(["name"]))
+        return kept.select("doc.*")
 
     def with_class_minimum(self, rows: DataFrame, value: str) -> DataFrame:
         """Add ``class_minimum``, the least ``value`` in a row's class, to a stored table with a ``fingerprint``."""

@@ -1,4 +1,4 @@
-"""Running numpy code over the batches of a task with bounded memory, and telling equal rows apart."""
+"""Running numpy code over the batches of a task with bounded memory."""
 
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload.llm.words import PIECE_BYTES, pieces
-from caseload.operators.staging import checkpoint_table
 
 
 class PerWorker:
@@ -36,11 +35,6 @@ def whole_row(docs: DataFrame) -> Column:
     return F.struct(docs["*"]).alias("doc")
 
 
-def with_row_ids(rows: DataFrame) -> DataFrame:
-    """Add a unique ``row_id``. The table is stored, so that the ids stay the same if an executor is lost."""
-    return checkpoint_table(rows.withColumn("row_id", F.monotonically_increasing_id()))
-
-
 def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
     """A column function that hands its texts to ``compute`` in small pieces."""
 
