@@ -101,21 +101,21 @@ class SpanModel:
         for kind, own in zip(KINDS, kinds):
             labelers[kind.name], personal[own] = estimate_reliabilities(votes[own], counts[own], known[own])
 
-        # However common its kind is, a candidate needs at least one vote for it.
-        personal *= (votes > 0).any(axis=1)
+        is_open = ~certain & (votes > 0).any(axis=1)
         equal_votes = np.log(_PRIOR_RIGHT / _PRIOR_WRONG) * (np.arange(n_features) < len(LABELERS))
-        weights = _logistic_weights(features[~certain], personal[~certain], counts[~certain], equal_votes)
+        weights = _logistic_weights(features[is_open], personal[is_open], counts[is_open], equal_votes)
         return cls(labelers, tuple(weights.tolist()))
 
     def decide(self, candidates: DataFrame, threshold: float = 0.65) -> DataFrame:
         """``doc_id`` and ``spans``: the certain candidates, and those whose probability reaches ``threshold``.
 
-        Spans are ordered by start and kind. One that is not certain gives way to an overlapping span before
-        it, and to a certain one after it.
+        A candidate needs at least one vote for it, however common its kind is. Spans are ordered by start and kind.
+        One that is not certain gives way to an overlapping span before it, and to a certain one after it.
         """
         weights = sql.array(map(sql.number, self.weights), "double")
         margin = f"aggregate(zip_with({_FEATURES}, {weights}, (x, w) -> x * w), 0D, (total, term) -> total + term)"
-        scored = f"""transform(sort_array(candidates), span -> named_struct(
+        backed = "sort_array(filter(candidates, span -> array_contains(span.votes, 1)))"
+        scored = f"""transform({backed}, span -> named_struct(
             'kind', {sql.texts(kind.name for kind in KINDS)}[span.kind], 'start', span.start, 'end', span.end,
             'certain', span.certain, 'probability', IF(span.certain, 1, 1 / (1 + exp(-{margin})))))"""
         accepted = f"filter({scored}, span -> span.probability >= {sql.number(threshold)})"
