@@ -93,11 +93,7 @@ class Cells:
 
     @classmethod
     def within(
-        cls,
-        points: Points,
-        tolerance: float = FINE,
-        store: bool = False,
-        accept: Callable[[Staged], bool] = lambda summary: True,
+        cls, points: Points, tolerance: float = FINE, accept: Callable[[Staged], bool] = lambda summary: True
     ) -> tuple[Self, Staged]:
         """Cells that are narrow enough, with their ``summary``. Their number is doubled until they are.
 
@@ -114,7 +110,6 @@ class Cells:
         n_cells = min(STRATUM_SIZE, math.ceil(STRATUM_SIZE * (FINE / tolerance) ** 3))
         while True:
             cells = cls.around_landmarks(points, n_cells)
-            cells = cells.stored() if store else cells
             sized = cells.summary().selectExpr("*", width, f"count(1) {group} AS n_cells")
             # A group that left many cells unused has no more distinct places to give them to.
             summary = stage(sized, widest=f"max(IF(n_cells > {n_cells // 2}, width, 0))", most_cells="max(n_cells)")
