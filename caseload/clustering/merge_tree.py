@@ -3,8 +3,13 @@
 Each pass cuts the space into regions, at other places than the pass before, and one task merges the clusters of a
 region. It merges a linked pair only if the two are nearer to each other than to any other cluster, linked or not,
 and than to the region's border. A union is never nearer than its nearest part, so no merge elsewhere can come between
-them. Being each other's nearest linked cluster would not do, since merges elsewhere bring new links. All other pairs
-wait for a later pass, at the latest for that in which their group has so few clusters that it needs no border.
+them. Being each other's nearest linked cluster would not do, since merges elsewhere bring new links. But nearer
+clusters that are not linked do no harm if they can't merge earlier themselves. All other pairs wait for a later pass,
+at the latest for that in which their group has so few clusters that it needs no border.
+
+Once borders hold up nearly every pair, as in many dimensions, the distance to the border gives way to the measured
+distance to the clusters beyond it. If that too frees only a few, the clusters that are due to merge first are brought
+together from all over the space. Either way regions keep their size.
 """
 
 import math
@@ -20,6 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from caseload.clustering.arrays import Arrays, Result, as_arrays, runs_of, to_arrow
 from caseload.clustering.geometry import means_by_label
 from caseload.clustering.group_map import map_groups, reduce_groups
+from caseload.clustering.margins import earliest_together, with_true_margins
 from caseload.clustering.points import Points
 from caseload.clustering.summaries import SEED, STRATUM_SIZE, weighted_sample
 from caseload.operators.components import connected_components
@@ -31,6 +37,10 @@ REGION_CLUSTERS = 2048
 _MAX_CHILDREN = 256
 _CUTTING_SAMPLE = 8 * STRATUM_SIZE
 _RUN = 128
+# Margins are measured from the first pass on that leaves this share of the clusters.
+_HELD_UP = 0.95
+# The earliest clusters are brought together after a pass with fewer merges than this share of one region.
+_FEW_MERGES = 0.25
 
 # Distances are compared in nine decimals, so that ids and not rounding errors decide between equal ones.
 _DECIMALS = 9
@@ -47,19 +57,28 @@ def merge_tree(points: Points, links: DataFrame, region_clusters: int = REGION_C
     sorting by ``MERGE_ORDER`` gives the order of merging pair by pair. Separate pieces of the graph count as linked.
     """
     keys, spark, merges = list(points.keys), links.sparkSession, []
+    is_held_up = takes_earliest = was_idle = False
     single = ("1L AS n_points", "false AS mixed", "-1D AS peak", "0L AS peak_kept", "0L AS peak_gone")
     clusters = stage(with_pieces(points, links).selectExpr(*keys, "point_id", "point", "weight", "piece", *single))
     members = points.frame.select(*keys, "point_id", "point", "weight")
     while True:
         placed = _in_regions(points.with_frame(clusters.frame), clusters.n_rows, region_clusters, SEED + len(merges))
+        if is_held_up:
+            measured = with_true_margins(placed.frame.drop("region_size", "region_points"), points.with_frame(members))
+            measured = earliest_together(measured, keys, region_clusters) if takes_earliest else measured
+            placed = _with_sizes(measured.drop("nearest"), [*keys, "region"])
         merged = stage(_merged(placed, members, links, keys, region_clusters), left="count_if(`into` = point_id)")
         gone = merged.narrowed(lambda df: df.where("`into` != point_id"))
         merges.append(gone.frame.select(*keys, "point_id", "into", *MERGE_ORDER))
         if not merged.observed["left"]:
             return reduce(DataFrame.unionByName, merges)
-        # Where nearly every cluster lies at a border, as in many dimensions, only wider regions lead on.
-        if merged.observed["left"] > 0.95 * clusters.n_rows:
+        n_merged = clusters.n_rows - merged.observed["left"]
+        # Both kinds of pass fail only if a whole region of clusters has a neighbour as near as the cheapest link.
+        if takes_earliest and was_idle and not n_merged:
             region_clusters *= 2
+        if is_held_up and n_merged < _FEW_MERGES * region_clusters:
+            takes_earliest = not takes_earliest
+        is_held_up, was_idle = is_held_up or merged.observed["left"] > _HELD_UP * clusters.n_rows, not n_merged
         left = merged.frame.where("`into` = point_id").drop("into", "root")
         members = _renamed(members, gone, keys, "point_id")
         links = _renamed(_renamed(links, gone, keys, "point_id"), gone, keys, "other").where("point_id != other")
@@ -83,7 +102,6 @@ def _renamed(df: DataFrame, gone: Staged, keys: list[str], column: str) -> DataF
 def _in_regions(clusters: Points, n_clusters: int, region_clusters: int, seed: int) -> Staged:
     """Add each cluster's ``region``, the ``margin`` from its mean to the border, and the ``region_points``."""
     keys, largest = [*clusters.keys, "region"], n_clusters
-    region = f"OVER (PARTITION BY {', '.join(keys)})"
     choose = partial(_choose_cuts, region_clusters=region_clusters, seed=seed)
     frame = clusters.frame.selectExpr("*", "0L AS region", "double('inf') AS margin")
     while True:
@@ -93,13 +111,18 @@ def _in_regions(clusters: Points, n_clusters: int, region_clusters: int, seed: i
             cuts = reduce_groups(sample, keys, "point_id", choose, "new int, old int, axis int, beyond double")
             frame = map_groups(frame, cuts, keys, _apply_cuts, "child long, margin double", clusters.attributes)
             frame = frame.drop("region").withColumnRenamed("child", "region")
-        sized = frame.selectExpr("*", f"count(1) {region} AS region_size", f"sum(n_points) {region} AS region_points")
-        placed = stage(sized, largest="coalesce(max(region_size), 0)", most_points="coalesce(max(region_points), 0)")
+        placed = _with_sizes(frame, keys)
         frame, before, largest = placed.frame, largest, placed.observed["largest"]
         if largest <= 1.5 * region_clusters or largest == before:
             return placed
 
 
+def _with_sizes(placed: DataFrame, by_region: list[str]) -> Staged:
+    region = f"OVER (PARTITION BY {', '.join(by_region)})"
+    sized = placed.selectExpr("*", f"count(1) {region} AS region_size", f"sum(n_points) {region} AS region_points")
+    return stage(sized, largest="coalesce(max(region_size), 0)", most_points="coalesce(max(region_points), 0)")
+
+
 def _choose_cuts(sample: Arrays, region_clusters: int, seed: int) -> Result:
     """Cut the heaviest child somewhere near the middle of its widest axis, until all are light or there are enough."""
     points, weights, random = sample["point"], sample["weight"], np.random.default_rng(seed)
@@ -255,7 +278,7 @@ def _certain_merges(
     """Take the cheapest linked pair again and again, and merge it or leave both for later. Uses up the arguments."""
     is_whole_group = np.isinf(margins).all()
     np.fill_diagonal(costs, np.inf)
-    partner, price = np.zeros(len(weights), int), np.zeros(len(weights))
+    partner, price, is_waiting = (np.zeros(len(weights), kind) for kind in (int, float, bool))
 
     def offers_to(cluster: int) -> np.ndarray:
         offers = np.where(linked[cluster], costs[cluster].round(_DECIMALS), np.inf)
@@ -268,11 +291,21 @@ def _certain_merges(
         distances = costs[cluster].round(_DECIMALS)
         return distances.argmin() == other and distances[other] < margins[cluster].round(_DECIMALS)
 
+    def is_undisturbed(pair: list[int], cost: float) -> bool:
+        # If nothing within steps of this cost has a cheaper link or a border, none of it changes before the pair does.
+        seen, reached = np.zeros(len(weights), bool), pair
+        while len(reached):
+            if is_waiting[reached].any() or margins[reached].round(_DECIMALS).min() <= cost:
+                return False
+            seen[reached] = True
+            reached = np.flatnonzero((costs[reached].round(_DECIMALS) <= cost).any(axis=0) & ~seen)
+        return True
+
     for cluster in range(len(weights)):
         offers_to(cluster)
     while price[a := price.argmin()] < np.inf:
         a, b, cost = min(a, partner[a]), max(a, partner[a]), price[a]
-        if is_whole_group or (is_nearest(a, b) and is_nearest(b, a)):
+        if is_whole_group or (is_nearest(a, b) and is_nearest(b, a)) or is_undisturbed([a, b], cost):
             yield a, b, cost
             total = weights[a] + weights[b]
             costs[a] = costs[:, a] = (weights[a] * costs[a] + weights[b] * costs[b]) / total
@@ -281,6 +314,7 @@ def _certain_merges(
             weights[a], costs[:, b] = total, np.inf
         else:
             linked[a] = linked[:, a] = linked[:, b] = False
+            is_waiting[[a, b]] = True
         price[[a, b]] = np.inf
         for cluster in np.flatnonzero(((partner == a) | (partner == b)) & (price < np.inf)):
             offers_to(cluster)

@@ -165,6 +165,31 @@ def test_average_linkage_is_exact_with_ties_and_pieces_though_no_task_holds_all_
         assert_exact_average_linkage(spark, x, weights, [2, 4, 40], region_clusters=250)
 
 
+def test_average_linkage_is_exact_in_nine_dimensions_without_wider_regions(spark, monkeypatch):
+    x, merge_region = np.random.default_rng(17).normal(size=(400, 9)), merge_tree._merge_region
+
+    def bounded(region, schema):
+        assert len(region["margin"].drop_null()) <= 1.5 * 220
+        return merge_region(region, schema)
+
+    monkeypatch.setattr(merge_tree, "_merge_region", bounded)
+    assert_exact_average_linkage(spark, x, np.ones(len(x), int), [5, 60, 250], region_clusters=220)
+
+
+def test_a_region_makes_only_merges_that_the_whole_group_would_make():
+    random, n_merges = np.random.default_rng(18), 0
+    for _ in range(300):
+        x = random.permutation(np.unique(random.normal(size=(40, 2)).round(random.integers(3)), axis=0))
+        costs, linked, inside = exact.distances(x, x, "manhattan"), random.random((len(x),) * 2) < 0.4, x[:, 0] < 0.6
+        linked, own, margins = linked | linked.T, np.flatnonzero(inside), costs[inside][:, ~inside].min(axis=1)
+        whole = merge_tree._certain_merges(costs.copy(), linked.copy(), np.ones(len(x)), np.full(len(x), np.inf))
+        part = merge_tree._certain_merges(costs[np.ix_(own, own)], linked[np.ix_(own, own)], np.ones(len(own)), margins)
+        made = {(own[a], own[b], round(cost, 6)) for a, b, cost in part}
+        assert made <= {(a, b, round(cost, 6)) for a, b, cost in whole}
+        n_merges += len(made)
+    assert n_merges > 1500
+
+
 def test_average_linkage_in_regions_does_not_depend_on_ids(spark):
     points = points_of(spark, np.random.default_rng(11).normal(size=(1500, 2)))
     shifted = points.with_frame(points.frame.withColumn("point_id", points.frame.point_id + 1))
