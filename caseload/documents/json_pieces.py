@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from caseload.documents.json_arrays import element_bounds
 from caseload.operators.joins import lookup_join
+from caseload.session import shuffle_partitions, task_count
 from caseload.sources.byte_ranges import joined_data
 
 _BLANKS = b" \t\n\r"
@@ -60,10 +61,12 @@ def cut_into_pieces(ranges: DataFrame) -> DataFrame:
     sides = f"""inline(array_compact(array(
         struct(coalesce(earlier_position, 1) AS first_position, {before_cut} AS data, cut IS NOT NULL AS goes_on),
         IF(cut IS NULL, NULL, struct(position AS first_position, substr(data, cut + 2) AS data, false AS goes_on)))))"""
+    # A fixed count, since adaptive execution goes by compressed sizes, which say little about the work of parsing.
+    n_partitions = max(task_count(ranges.sparkSession), shuffle_partitions(ranges.sparkSession))
     pieces = (
         lookup_join(ranges, _cuts(ranges), ["file_id", "offset"])
         .selectExpr(*file, "offset", "is_object", sides)
-        .repartition("file_id", "first_position")
+        .repartition(n_partitions, "file_id", "first_position")
         .groupBy(*file, "first_position")
         .agg(joined_data().alias("data"), *(F.bool_or(name).alias(name) for name in ("goes_on", "is_object")))
     )
@@ -119,17 +122,17 @@ def _cuts(ranges: DataFrame) -> DataFrame:
 
 def _notes(ranges: pa.Array) -> pa.Array:
     def of_range(data: bytes) -> tuple:
-        first_sign = data.lstrip(_BLANKS)[:1]
-        readings = [*_readings(data, escaped=False), *_readings(data, escaped=True)]
+        first_sign, readings = data.lstrip(_BLANKS)[:1], _readings(data)
+        # A backslash just before the range matters only to a quote or another backslash.
+        readings += _readings(b"_" + data[1:]) if data[:1] in (b'"', b"\\") else readings
         return len(data), len(data.rstrip(b"\\")), first_sign == b"{" if first_sign else None, readings
 
     return pa.array([of_range(data.as_py()) for data in ranges], _NOTES)
 
 
-def _readings(data: bytes, escaped: bool) -> list[tuple]:
+def _readings(data: bytes) -> list[tuple]:
     """What a range holds if it begins outside a string, and if it begins inside one."""
     # Escaped backslashes and quotes give way to as many bytes that are only allowed in strings.
-    data = b"_" + data[1:] if escaped and data else data
     signs = np.frombuffer(data.replace(b"\\\\", b"__").replace(b'\\"', b"__"), np.uint8)
     is_quote = signs == ord('"')
     has_changed_side = np.logical_xor.accumulate(is_quote)

@@ -15,16 +15,10 @@ def as_ranges(files: DataFrame) -> DataFrame:
     if "file_content" not in files.columns:
         return files
     step, name = size_limit(files.sparkSession, RANGE_BYTES), ("file_id", "file_name")
-    return (
-        files.selectExpr(*name, "binary(coalesce(file_content, '')) AS content")
-        .selectExpr("*", f"explode(sequence(0, greatest(length(content) - 1, 0), {step})) AS start")
-        .selectExpr(
-            *name,
-            "bigint(length(content)) AS size_bytes",
-            "bigint(start) AS offset",
-            f"substr(content, start + 1, {step}) AS data",
-        )
-    )
+    # Spark copies a column's value each time it is used or handed on in a row, but not that of a lambda's variable.
+    one = f"struct(bigint(length(whole)) AS size_bytes, bigint(at) AS offset, substr(whole, at + 1, {step}) AS data)"
+    cut = f"whole -> transform(sequence(0, greatest(length(whole) - 1, 0), {step}), at -> {one})"
+    return files.selectExpr(*name, f"inline(transform(array(binary(coalesce(file_content, ''))), {cut})[0])")
 
 
 def joined_data() -> Column:

@@ -226,7 +226,7 @@ def test_lookup_quarantine(spark, given, store):
     files = [(1, "sectors.json", '[{"id": 1}, {"id": 2, "order": "x"}]'), (2, "sectors.json", "[{")]
     loading.lookup_tables_load(spark, given("source_files", "file_id file_name file_content", *files), store.root)
     quarantine = store.section("lookup_quarantine")
-    assert_rows(quarantine.load("files"), [(2, "sectors.json", "sectors", "malformed", "[{")])
+    assert_rows(quarantine.load("files"), [(2, "sectors.json", "sectors", "malformed", 1, "[{")])
     assert_rows(quarantine.load("documents"), [("sectors", 2, 1, 2, ["order"], '{"id": 2, "order": "x"}')])
 
 
