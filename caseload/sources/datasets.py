@@ -11,7 +11,7 @@ they started on. Nothing is ever deleted here:
 import json
 import re
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import NamedTuple, Self
 from urllib.parse import quote
@@ -51,6 +51,7 @@ class Dataset:
     spark: SparkSession
     path: str
     partition_by: str | None = None
+    listings: dict[str, list[_Version]] | None = field(default=None, compare=False)
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -125,6 +126,8 @@ class Dataset:
 
     def _write(self, df: DataFrame, version: _Version) -> str:
         """A partitioned table without rows has no files, so its schema is noted beside them."""
+        if self.listings is not None:
+            self.listings[self.path].append(version)
         if self.partition_by is None:
             marked_writer(df).parquet(version.path)
         else:
@@ -149,13 +152,27 @@ class Dataset:
         return current
 
     def _new_version(self, kind: str, tag: str | None = None, versions: list[_Version] | None = None) -> _Version:
-        number = max((version.number for version in versions or self._versions()), default=0) + 1
+        versions = versions or self._versions()
+        number = versions[-1].number + 1 if versions else 1
         name = f"{number:08d}-{kind}" + (f"-{tag}" if tag else "")
         if not _VERSION.fullmatch(name):
             raise ValueError(f"A tag may hold only letters, digits and underscores: {tag!r}")
         return _Version(number, kind, tag, f"{self.path}/{name}")
 
     def _versions(self) -> list[_Version]:
+        if self.listings is None:
+            return self._listed()
+        if not self.listings.get(self.path) or self._has_successor(self.listings[self.path]):
+            self.listings[self.path] = self._listed()
+        return self.listings[self.path]
+
+    def _has_successor(self, known: list[_Version]) -> bool:
+        """Whether a load or a compaction has come in between, whose folder can have only one of a few names."""
+        inherited = [f"full-{version.tag}" for version in self._current(known)[-1:] if version.tag]
+        stem = f"{self.path}/{known[-1].number + 1:08d}"
+        return any(self._has(f"{stem}-{ending}") for ending in ("full", "merged", "part", *inherited))
+
+    def _listed(self) -> list[_Version]:
         file_system, folder = hadoop_path(self.spark, self.path)
         if not file_system.exists(folder):
             return []
@@ -171,8 +188,11 @@ class Dataset:
         return file_system.getContentSummary(path).getLength()
 
     def _is_complete(self, version: _Version) -> bool:
-        file_system, marker = hadoop_path(self.spark, f"{version.path}/_SUCCESS")
-        return file_system.exists(marker)
+        return self._has(f"{version.path}/_SUCCESS")
+
+    def _has(self, path: str) -> bool:
+        file_system, location = hadoop_path(self.spark, path)
+        return file_system.exists(location)
 
 
 @dataclass(frozen=True)
@@ -181,19 +201,24 @@ class DatasetStore:
 
     spark: SparkSession
     root: str
+    listings: dict[str, list[_Version]] | None = field(default=None, compare=False)
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None = None) -> Self:
         """The store in ``root``, or an empty one below the session's folder for results."""
         return cls(spark, str(root).rstrip("/") if root else new_results_folder(spark))
 
+    def for_stream(self) -> Self:
+        """The same store for the only writer of tagged loads, which lists versions once instead of per load."""
+        return replace(self, listings={})
+
     def dataset(self, name: str) -> Dataset:
         """The dataset of that name, which need not exist yet."""
-        return Dataset(self.spark, self.folder(name))
+        return Dataset(self.spark, self.folder(name), listings=self.listings)
 
     def section(self, name: str) -> Self:
         """A store within this one, such as ``quarantine``."""
-        return type(self)(self.spark, self.folder(name))
+        return replace(self, root=self.folder(name))
 
     def save(self, name: str, df: DataFrame) -> DataFrame:
         """Store a table under a name, replacing an earlier one, and return it as stored."""

@@ -34,15 +34,14 @@ class RunningCounts:
 
     def read(self) -> DataFrame:
         """The counts of all batches so far."""
-        return self._table.read()
+        return self._table(self.store).read()
 
-    @property
-    def _table(self) -> KeyedTable:
-        return KeyedTable(self.store.dataset(self.name), self.keys, self._summed)
+    def _table(self, store: DatasetStore) -> KeyedTable:
+        return KeyedTable(store.dataset(self.name), self.keys, self._summed)
 
-    def _store(self, changed: DataFrame, tag: str) -> None:
+    def _store(self, changed: DataFrame, store: DatasetStore, tag: str) -> None:
         """A replayed batch is not stored again, but it must still run, for the state to take it in."""
-        if not self._table.overwrite(changed, tag):
+        if not self._table(store).overwrite(changed, tag):
             changed.write.format("noop").mode("append").save()
 
     def _summed(self, counts: DataFrame) -> DataFrame:

@@ -29,9 +29,9 @@ class GroupPlacement:
     def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
         """Append each arriving complete row, once, with its ``nearest_group`` and ``distance``."""
         model = GroupCentres.load(self.store.section(_MODEL), self.features)
-        placements = self.store.dataset(_PLACEMENTS)
 
-        def place(batch: DataFrame, tag: str) -> None:
+        def place(batch: DataFrame, store: DatasetStore, tag: str) -> None:
+            placements = store.dataset(_PLACEMENTS)
             placements.append(model.place(batch), tag)
             placements.tidy(lambda full, parts: full.unionByName(parts))
 
