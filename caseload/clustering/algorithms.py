@@ -3,7 +3,6 @@
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseload.clustering.hierarchy import average_linkage, birch, ward
@@ -19,12 +18,12 @@ class Clustering(NamedTuple):
     """The points once per ``n_clusters`` with their ``cluster_no``, and the centres where those define it."""
 
     labelled: Points
-    centres: DataFrame | None = None
+    centres: Staged | None = None
 
     def markers(self) -> Staged:
         """Per cluster its ``n_points`` and its ``centre``, which is the mean if the algorithm has no centres."""
         if self.centres is not None:
-            return stage(self.centres)
+            return self.centres
         means = Cells(self.labelled.with_frame(self.labelled.frame.withColumnRenamed("cluster_no", "cell"))).summary()
         figures = ("cell AS cluster_no", "point AS centre", "weight AS n_points")
         return stage(means.selectExpr(*self.labelled.keys, *figures))
@@ -43,7 +42,7 @@ def algorithm_named(name: str) -> Algorithm:
 def _by_centres(fit: Callable[[Points, Sequence[int]], Staged]) -> Algorithm:
     def run(points: Points, cluster_counts: Sequence[int]) -> Clustering:
         centres = fit(points, cluster_counts)
-        return Clustering(labelled_points(points, centres), centres.frame)
+        return Clustering(labelled_points(points, centres), centres)
 
     return run
 

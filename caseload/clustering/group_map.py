@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from caseload.clustering.arrays import Arrays, Result, as_arrays, gathered, split_by, to_arrow
 from caseload.operators.joins import lookup_join
-from caseload.operators.staging import Staged, stage
+from caseload.operators.staging import Staged, hold, stage
 from caseload.session import SLICE_ROWS, shuffle_partitions, size_limit, task_count
 
 # In a function's result: for each output row, the input row whose carried columns it gets.
@@ -32,13 +32,15 @@ def map_groups(
     schema: str,
     carry: Sequence[str] = (),
     width: int | None = None,
+    per_task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter,
 ) -> DataFrame:
     """Call ``function(some rows of a group, all model rows of that group)`` until all rows are done.
 
     The output has the keys, the ``carry`` columns of the rows, and the function's columns as in ``schema``.
     Groups without model rows give nothing. The model is measured: a small one is broadcast and the rows
     stay where they are, a large one goes through ``cogroup_in_slices``. ``width`` is the number of values
-    per row that the function holds at a time, by default one per model row.
+    per row that the function holds at a time, by default one per model row. Where the rows stay in place,
+    ``per_task`` may condense all output of a task before it leaves.
     """
     model = stage(model)
     if not model.is_small:
@@ -55,7 +57,7 @@ def map_groups(
             if results:
                 yield output.of(ordered, results)
 
-    return rows.mapInArrow(on_partition, output.spark_schema)
+    return rows.mapInArrow(lambda batches: per_task(on_partition(batches)), output.spark_schema)
 
 
 def cogroup_in_slices(
@@ -117,6 +119,16 @@ def reduce_groups(
     return groups.applyInArrow(on_group, output.spark_schema)
 
 
+def reduce_held_groups(
+    table: pa.Table, typed_like: DataFrame, keys: Sequence[str], function: Callable[[Arrays], Result], schema: str
+) -> Staged:
+    """``reduce_groups`` without a Spark job, for a table that was measured small and fetched."""
+    output, (ordered, groups) = _Output(typed_like, keys, (), schema), split_by(table, keys)
+    results = [(group, function(group)) for group in groups.values()]
+    made = pa.table(output.of(ordered, results)) if results else output.arrow_schema.empty_table()
+    return hold(typed_like.sparkSession, made, output.spark_schema)
+
+
 class _Output:
     """Turns a function's arrays into a record batch, together with the keys and the carried columns."""
 

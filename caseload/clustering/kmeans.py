@@ -5,28 +5,34 @@ the data thousands of times. Here the starts are seeded from all points by k-mea
 take Lloyd's steps on all points, one shared pass per step, and only when they are at rest is the best chosen.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseload.clustering.arrays import Arrays, Result, concatenated, runs_of
+from caseload.clustering.arrays import Arrays, Result, runs_of
 from caseload.clustering.blocks import RandomBlocks
-from caseload.clustering.geometry import NOISE, closest, squared_distance, sums_by_label, vector_aggregate
+from caseload.clustering.folds import NO_ID, Fold, least_by_label, revise, with_slots
+from caseload.clustering.geometry import NOISE, closest, sums_by_label
 from caseload.clustering.group_map import SOURCE_ROW, map_groups, reduce_groups
 from caseload.clustering.points import Points
 from caseload.clustering.seeding import distinct_starts
 from caseload.clustering.summaries import SEED, Cells
-from caseload.operators.expressions import aggregate, with_expressions
-from caseload.operators.reshape import union_all
 from caseload.operators.staging import Staged, stage
 
 _SEEDING_ROUNDS = 2
 _CANDIDATES_PER_CENTRE = 5
 _SWITCHED_SHARE_AT_REST = 0.01
-_START = "n_clusters int, start int, variance double, seen double, centre array<double>"
+# A cluster's sums are its rows, their cost and those that switched to it, and then the coordinates.
+_N_FIGURES = 3
+# A cluster of a start after a step: the ``centre`` that drew its rows, and the ``mean`` that it moves to.
+_STATE = """slot long, n_clusters int, start int, variance double, seen double, centre array<double>,
+    mean array<double>, n_points long, first_id long, cost float, at_rest boolean"""
+_CENTRES = "cluster_no int, centre array<double>, n_points long"
 _LABELS = "n_clusters int, cluster_no int"
 
 
@@ -50,14 +56,14 @@ class KMeans:
 
     def fit(self, points: Points, cluster_counts: Sequence[int]) -> Staged:
         """The centres of every group for each of the cluster counts."""
-        return self.fit_from(points, self._starts(points, cluster_counts))
+        return self._best_at_rest(points, self._starts(points, cluster_counts))
 
     def fit_from(self, points: Points, starts: DataFrame) -> Staged:
         """Bring given starts to rest, and keep the best of each fit.
 
         ``starts`` has the keys, ``n_clusters``, ``start``, ``centre`` and the mean ``variance`` of the coordinates.
         """
-        return _best_numbered(self._to_rest(lambda _: points, starts, remember=False), points.keys)
+        return self._best_at_rest(points, stage(_before_first_step(starts)))
 
     def fit_mini_batches(self, points: Points, cluster_counts: Sequence[int]) -> Staged:
         """Learn from batches until at rest (Sculley, 2010). A last pass over all points picks the best start.
@@ -67,9 +73,10 @@ class KMeans:
         """
         blocks = RandomBlocks.deal(points, self.batch_rows, self.max_iterations, self.seed)
         learnt = self._to_rest(blocks.batch, self._starts(points, cluster_counts), remember=True)
-        return _best_numbered(self._step(points, _moved(learnt, remember=False)), points.keys)
+        afresh = learnt.narrowed(lambda frame: frame.withColumns({"seen": F.lit(0.0), "at_rest": F.lit(False)}))
+        return _best_numbered(self._step(points, afresh, remember=False), points.keys)
 
-    def _starts(self, points: Points, cluster_counts: Sequence[int]) -> DataFrame:
+    def _starts(self, points: Points, cluster_counts: Sequence[int]) -> Staged:
         def starts_of(cells: Arrays) -> Result:
             means, weights = cells["point"], cells["weight"]
             starts = distinct_starts(means, weights, cells["n_clusters"][0], self.n_starts, self.seed)
@@ -85,48 +92,49 @@ class KMeans:
         candidates = Cells.by_distance(points, per_round, _SEEDING_ROUNDS, self.seed).summary()
         fits = candidates.withColumn("n_clusters", F.explode(F.lit(list(cluster_counts))))
         schema = "start int, variance double, centre array<double>"
-        return reduce_groups(fits, [*points.keys, "n_clusters"], "point_id", starts_of, schema)
+        starts = reduce_groups(fits, [*points.keys, "n_clusters"], "point_id", starts_of, schema)
+        return points.model(_before_first_step(starts), self.n_starts * sum(cluster_counts))
 
-    def _to_rest(self, points_of_step: Callable[[int], Points], starts: DataFrame, remember: bool) -> DataFrame:
+    def _best_at_rest(self, points: Points, clusters: Staged) -> Staged:
+        return _best_numbered(self._to_rest(lambda _: points, clusters, remember=False), points.keys)
+
+    def _to_rest(self, points_of_step: Callable[[int], Points], clusters: Staged, remember: bool) -> Staged:
         """The last step of every start. One that is at rest drops out of the passes."""
-        centres = stage(starts.selectExpr("*", "0D AS seen", "array_repeat(0D, size(centre)) AS previous"))
-        finished = []
         for step in range(1, self.max_iterations + 1):
-            clusters = stage(self._step(points_of_step(step), centres), moving="count_if(NOT at_rest)")
-            if not clusters.observed["moving"] or step == self.max_iterations:
+            clusters = self._step(points_of_step(step), clusters, remember)
+            if clusters.frame.where("NOT at_rest").isEmpty():
                 break
-            if clusters.observed["moving"] < clusters.n_rows:
-                finished.append(clusters.frame.where("at_rest"))
-            centres = clusters.narrowed(lambda frame: _moved(frame.where("NOT at_rest"), remember))
-        return union_all([*finished, clusters.frame])
-
-    def _step(self, points: Points, centres: DataFrame | Staged) -> DataFrame:
-        """One pass over the points: the clusters of every start, with the ``mean`` that each centre moves to."""
-        sums = "n_points long, total array<double>, cost double, switched double, first_id long"
-        fit = [*points.keys, "n_clusters"]
-        clusters = aggregate(
-            map_groups(points.frame, centres, points.keys, _cluster_sums, f"{_START}, {sums}"),
-            [*fit, "start", "variance", "seen", "centre"],
-            {
-                **{name: f"sum({name})" for name in ("n_points", "cost", "switched")},
-                "mean": vector_aggregate("try_divide(sum({}), sum(n_points))", "total", points.n_dims),
-                "first_id": "min(first_id)",
-            },
-        )
-        # A cluster without points keeps its centre.
-        with_seen = "zip_with(mean, centre, (new, old) -> new + (old - new) * seen / (seen + n_points))"
-        clusters = with_expressions(clusters, {"mean": f"IF(n_points > 0, {with_seen}, centre)"})
-        moves = clusters.selectExpr("*", f"{squared_distance('mean', 'centre')} AS move").repartition(*fit)
-
-        def total(value: str) -> str:
-            return f"sum({value}) OVER (PARTITION BY {', '.join(fit)}, start)"
-
-        steady = f"{total('switched')} <= {_SWITCHED_SHARE_AT_REST} * {total('n_points')}"
-        return moves.selectExpr(
-            "*",
-            f"{total('move')} < {NOISE} OR ({steady} AND {total('move')} <= {self.tolerance} * variance) AS at_rest",
-            f"float({total('cost - n_points * move')}) AS cost_after_move",
-        )
+        return clusters
+
+    def _step(self, points: Points, clusters: Staged, remember: bool) -> Staged:
+        """One pass over the points for all starts that still move."""
+        step = Fold(_cluster_sums, _N_FIGURES + points.n_dims, partial(self._moved, remember), _STATE)
+        return step.over(points.frame, clusters, points.keys)
+
+    def _moved(self, remember: bool, clusters: Arrays) -> Result:
+        """A cluster without points keeps its centre, and a start that was at rest all its figures."""
+        centres, seen, sums = clusters["mean"], clusters["seen"], clusters["sums"]
+        (sizes, costs, switched), totals = sums[:, :_N_FIGURES].T, sums[:, _N_FIGURES:][:, : centres.shape[1]]
+        with_seen = totals + centres * seen[:, None]
+        means = np.divide(with_seen, (seen + sizes)[:, None], out=centres.copy(), where=sizes[:, None] > 0)
+        moves = ((means - centres) ** 2).sum(axis=1)
+        _, start = np.unique(clusters["n_clusters"].astype(np.int64) << 32 | clusters["start"], return_inverse=True)
+
+        def total(values: np.ndarray) -> np.ndarray:
+            return np.bincount(start, values)[start]
+
+        is_steady = total(switched) <= _SWITCHED_SHARE_AT_REST * total(sizes)
+        after = {
+            "seen": seen + remember * sizes,
+            "centre": centres,
+            "mean": means,
+            "n_points": sizes,
+            "first_id": clusters["least"],
+            "cost": total(costs - sizes * moves).astype(np.float32),
+            "at_rest": (total(moves) < NOISE) | is_steady & (total(moves) <= self.tolerance * clusters["variance"]),
+        }
+        fixed = {name: clusters[name] for name in ("slot", "n_clusters", "start", "variance")}
+        return fixed | {name: np.where(clusters["at_rest"], clusters[name].T, new.T).T for name, new in after.items()}
 
 
 def labelled_points(points: Points, centres: DataFrame | Staged) -> Points:
@@ -138,8 +146,10 @@ def labelled_points(points: Points, centres: DataFrame | Staged) -> Points:
         labels = {name: model[name][chosen] for name in ("n_clusters", "cluster_no")}
         return {SOURCE_ROW: np.tile(np.arange(len(rows)), len(fits)), **labels}
 
+    centres = stage(centres)
     labelled = map_groups(points.frame, centres, points.keys, nearest, _LABELS, points.attributes)
-    return points.with_frame(labelled, "n_clusters")
+    n_counts = len(centres.local_copy["n_clusters"].unique()) if centres.is_small else math.inf
+    return points.with_frame(labelled, "n_clusters", n_parts=n_counts)
 
 
 def with_all_clusters(centres: Staged, keys: Sequence[str]) -> Staged:
@@ -148,35 +158,34 @@ def with_all_clusters(centres: Staged, keys: Sequence[str]) -> Staged:
     return centres.narrowed(lambda df: df.withColumn("complete", complete).where("complete").drop("complete"))
 
 
-def _cluster_sums(rows: Arrays, model: Arrays) -> Result:
-    """What these rows add to each cluster of each start."""
-    points, weights, parts = rows["point"], rows["weight"], []
-    for start in runs_of(model["n_clusters"], model["start"]):
-        centres, count = model["centre"][start], len(start)
-        labels = closest(points, centres)
-        first_ids = np.full(count, np.iinfo(np.int64).max)
-        np.minimum.at(first_ids, labels, rows["point_id"])
-        parts.append(
-            {
-                **{name: model[name][start] for name in ("n_clusters", "start", "variance", "seen", "centre")},
-                "n_points": np.bincount(labels, weights, count),
-                "total": sums_by_label(points, weights, labels, count),
-                "cost": np.bincount(labels, weights * ((points - centres[labels]) ** 2).sum(axis=1), count),
-                "switched": np.bincount(labels, weights * (labels != closest(points, model["previous"][start])), count),
-                "first_id": first_ids,
-            }
-        )
-    return concatenated(parts)
-
-
-def _moved(clusters: DataFrame, remember: bool) -> DataFrame:
-    seen = "seen + n_points" if remember else "0D"
-    return with_expressions(clusters, {"previous": "centre", "centre": "mean", "seen": seen})
+def _before_first_step(starts: DataFrame) -> DataFrame:
+    unmoved = ("array_repeat(0D, size(mean)) AS centre", "0D AS seen", "false AS at_rest")
+    unmet = ("0L AS n_points", "0L AS first_id", "float(0) AS cost")
+    return with_slots(starts.withColumnRenamed("centre", "mean").selectExpr("*", *unmoved, *unmet))
 
 
-def _best_numbered(clusters: DataFrame, keys: Sequence[str]) -> Staged:
-    fit = Window.partitionBy(*keys, "n_clusters")
-    ranked = clusters.withColumn("place", F.rank().over(fit.orderBy("cost_after_move", "start")))
-    cluster_no = F.row_number().over(fit.orderBy(F.desc("n_points"), "first_id")).alias("cluster_no")
-    best = ranked.where("place = 1 AND n_points > 0")
-    return stage(best.select(*keys, "n_clusters", cluster_no, "centre", "n_points"))
+def _cluster_sums(rows: Arrays, clusters: Arrays) -> tuple[np.ndarray, np.ndarray]:
+    """What these rows add to each cluster of each start that still moves."""
+    points = rows["point"]
+    sums, first_ids = np.zeros((len(clusters), _N_FIGURES + points.shape[1])), np.full(len(clusters), NO_ID)
+    for start in runs_of(clusters["n_clusters"], clusters["start"]):
+        if clusters["at_rest"][start[0]]:
+            continue
+        centres = clusters["mean"][start]
+        labels = closest(points, centres)
+        costs = ((points - centres[labels]) ** 2).sum(axis=1)
+        switched = labels != closest(points, clusters["centre"][start])
+        figures = np.column_stack([np.ones(len(rows)), costs, switched, points])
+        sums[start] = sums_by_label(figures, rows["weight"], labels, len(start))
+        first_ids[start] = least_by_label(rows["point_id"], labels, len(start))
+    return sums, first_ids
+
+
+def _best_numbered(clusters: Staged, keys: Sequence[str]) -> Staged:
+    def best_start(fit: Arrays) -> Result:
+        cheapest = fit["start"][np.lexsort((fit["start"], fit["cost"]))[0]]
+        by_size = np.lexsort((fit["first_id"], -fit["n_points"]))
+        best = by_size[((fit["start"] == cheapest) & (fit["n_points"] > 0))[by_size]]
+        return {"cluster_no": 1 + np.arange(len(best)), **{name: fit[name][best] for name in ("centre", "n_points")}}
+
+    return revise(clusters, [*keys, "n_clusters"], best_start, _CENTRES)

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
@@ -34,7 +34,7 @@ class Projection:
     @classmethod
     def of(cls, table: Staged) -> Self:
         """The projection that a table of components with ``n_comps`` and ``whiten`` describes."""
-        return cls(table, table.frame.agg(F.max("n_comps")).first()[0] or 1)
+        return cls(table, table.unsplit.frame.agg(F.max("n_comps")).first()[0] or 1)
 
     @classmethod
     def load(cls, store: DatasetStore) -> Self:
@@ -56,7 +56,11 @@ class Projection:
     def points(self, feature_points: Points) -> Points:
         """The same weighted points in the space of the scores, stored for the passes to come."""
         scored = self.scores(spread(feature_points.frame, "point_id"), "point")
-        return Points(scored, feature_points.keys, self.n_dims).stored()
+        points = Points(scored, feature_points.keys, self.n_dims).stored()
+        if points.keys != (CATEGORY,) or not self.table.is_small:
+            return points
+        names = self.table.local_copy[CATEGORY].cast("binary").to_pylist()
+        return replace(points, n_groups=len(names), name_bytes=max(map(len, names), default=0))
 
     def _mapped(self, df: DataFrame, vector: str, way: Callable, result: str) -> DataFrame:
         carry = [name for name in df.columns if name not in (CATEGORY, vector)]

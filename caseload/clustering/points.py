@@ -1,5 +1,6 @@
 """The rows that are analysed, and the weighted points that stand for them."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -12,10 +13,13 @@ from caseload.clustering.geometry import vector_of
 from caseload.functions import sql
 from caseload.functions.basics import named
 from caseload.operators.joins import lookup_join
-from caseload.operators.staging import checkpoint
+from caseload.operators.staging import Staged, checkpoint, hold, stage
+from caseload.session import BROADCAST_BYTES, size_limit
 
 CATEGORY = "category"
 _WHOLE_TABLE = "all"
+# The numbers that a model row may have besides its category and two vectors.
+_MODEL_NUMBERS = 12
 
 
 @dataclass(frozen=True)
@@ -24,16 +28,26 @@ class Points:
 
     ``frame`` has the ``keys``, the coordinates ``point``, the ``weight`` (number of rows at the point) and
     ``point_id`` (least id among those rows). Within a group all points have the same length, at most
-    ``n_dims``.
+    ``n_dims``. Where the groups have been measured, there are at most ``n_groups``, with names of ``name_bytes``.
     """
 
     frame: DataFrame
     keys: tuple[str, ...]
     n_dims: int
-
-    def with_frame(self, frame: DataFrame, *more_keys: str) -> Self:
-        """Other points of the same space, optionally in finer groups."""
-        return replace(self, frame=frame, keys=(*self.keys, *more_keys))
+    n_groups: float = math.inf
+    name_bytes: int = 0
+
+    def with_frame(self, frame: DataFrame, *more_keys: str, n_parts: float = math.inf) -> Self:
+        """Other points of the same space, optionally with each group cut into at most ``n_parts`` finer ones."""
+        n_groups = max(self.n_groups, 1) * n_parts if more_keys else self.n_groups
+        return replace(self, frame=frame, keys=(*self.keys, *more_keys), n_groups=n_groups)
+
+    def model(self, table: DataFrame, rows_per_group: float) -> Staged:
+        """Compute a table with a bounded number of rows per group. If that proves it small, it needs no checkpoint."""
+        spark, row_bytes = table.sparkSession, self.name_bytes + 8 * (2 * self.n_dims + _MODEL_NUMBERS)
+        if self.n_groups * rows_per_group * row_bytes < size_limit(spark, BROADCAST_BYTES):
+            return hold(spark, table.toArrow(), table.schema)
+        return stage(table)
 
     def stored(self) -> Self:
         """The same points, checkpointed for several passes."""

@@ -50,16 +50,20 @@ class GridSearch:
         components = fit_components(population.points, min_rows=self.cluster_counts.stop + 1)
         points = components.projection(max(self.component_counts), self.whiten).points(population.points)
         shortened = points.frame.withColumn("n_comps", F.explode(F.lit(list(self.component_counts))))
-        series = points.with_frame(shortened.withColumn("point", F.slice("point", 1, F.col("n_comps"))), "n_comps")
+        shortened = shortened.withColumn("point", F.slice("point", 1, F.col("n_comps")))
+        series = points.with_frame(shortened, "n_comps", n_parts=len(self.component_counts))
 
         running, tried = series, []
         for counts in _waves(self.cluster_counts):
-            tried.append(checkpoint(self._try(running, counts)))
-            n_kept = tried[-1].groupBy(*series.keys).agg(F.count_if("kept").alias("n_kept"))
+            wave = stage(self._try(running, counts), n_open=f"count_if(kept AND n_clusters = {counts[-1]})")
+            tried.append(wave.frame)
+            if not wave.observed["n_open"]:
+                break
+            n_kept = wave.unsplit.frame.groupBy(*series.keys).agg(F.count_if("kept").alias("n_kept"))
             going_on = stage(n_kept.where(F.col("n_kept") == len(counts)))
             if going_on.n_rows == 0:
                 break
-            running = series.with_frame(lookup_join(series.frame, going_on, series.keys, "left_semi"))
+            running = series.with_frame(lookup_join(running.frame, going_on, series.keys, "left_semi")).stored()
 
         earlier = Window.partitionBy(*series.keys).orderBy("n_clusters").rowsBetween(Window.unboundedPreceding, -1)
         after_the_end = F.count_if(~F.col("kept")).over(earlier) > 0
@@ -70,7 +74,8 @@ class GridSearch:
         scores = clustering_scores(labelled, self.metric).where(F.size("cluster_sizes") >= F.col("n_clusters"))
         if centres is not None:
             in_order = F.sort_array(F.collect_list(F.struct("cluster_no", "centre")))["centre"]
-            scores = scores.join(centres.groupBy(*labelled.keys).agg(in_order.alias("centres")), list(labelled.keys))
+            listed = centres.unsplit.narrowed(lambda df: df.groupBy(*labelled.keys).agg(in_order.alias("centres")))
+            scores = lookup_join(scores, listed, labelled.keys, "inner")
         return scores.withColumn("kept", F.col("miss_classified_share") <= self.max_misplaced)
 
 
@@ -92,14 +97,14 @@ def study(population: Population, cluster_counts: Sequence[int] = range(3, 10))
     projection = components.projection(F.coalesce(fewest_components(), F.lit(_FALLBACK_COMPONENTS)), whiten=True)
     points = projection.points(population.points)
     centres = KMeans().fit(points, cluster_counts)
-    scores = checkpoint(clustering_scores(labelled_points(points, centres)))
-
-    merit = F.struct("silhouette_avg", -F.col("n_clusters"))
-    best = scores.groupBy(CATEGORY).agg(F.max_by("n_clusters", merit).alias("n_clusters"))
-    chosen = stage(centres.frame.join(best, [CATEGORY, "n_clusters"], "left_semi"))
-    found = chosen.frame.groupBy(CATEGORY).agg(F.max("cluster_no").alias("n_clusters"))
-    choices = projection.table.frame.select(CATEGORY, "n_comps").join(found, CATEGORY)
-    return Study(ClusterModel(projection, chosen), choices, components.scree(), scores)
+    scores = stage(clustering_scores(labelled_points(points, centres)))
+
+    best_count = F.max_by("n_clusters", F.struct("silhouette_avg", -F.col("n_clusters"))).alias("n_clusters")
+    best = scores.unsplit.narrowed(lambda df: df.groupBy(CATEGORY).agg(best_count))
+    chosen = stage(lookup_join(centres.unsplit.frame, best, [CATEGORY, "n_clusters"], "left_semi"))
+    found = chosen.unsplit.frame.groupBy(CATEGORY).agg(F.max("cluster_no").alias("n_clusters"))
+    choices = projection.table.unsplit.frame.select(CATEGORY, "n_comps").join(found.hint("merge"), CATEGORY)
+    return Study(ClusterModel(projection, chosen), choices, components.scree(), scores.frame)
 
 
 def compare_algorithms(points: Points, n_clusters: int, names: Sequence[str] = tuple(ALGORITHMS)) -> DataFrame:

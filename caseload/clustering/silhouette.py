@@ -12,7 +12,6 @@ cluster from which that sum follows:
 
 import math
 from collections.abc import Callable
-from functools import cache
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -22,7 +21,7 @@ from caseload.clustering.arrays import Arrays, Result, runs_of
 from caseload.clustering.geometry import NOISE, squared_distances, squared_length, vector_aggregate
 from caseload.clustering.group_map import SOURCE_ROW, map_groups
 from caseload.clustering.points import Points
-from caseload.clustering.summaries import FINE, SEED, Cells, weighted_sample
+from caseload.clustering.summaries import FINE, SEED, narrow_cells, weighted_sample
 from caseload.operators.expressions import aggregate
 from caseload.operators.joins import lookup_join
 from caseload.operators.ordered import Scan, scan_groups
@@ -82,16 +81,13 @@ def _euclidean_means(labelled: Points, tolerance: float) -> DataFrame:
     def estimated(points: Points, summary: Staged) -> DataFrame:
         return _mean_distances(points, summary, distance_sum, summary.observed["most_cells"])
 
-    probes = cache(lambda: _probes(labelled))
-
-    def is_accurate(summary: Staged) -> bool:
-        errors = _scored(estimated(probes(), summary)).selectExpr("*", "silhouette - exact AS error")
+    def inaccurate(points: Points, summary: Staged) -> DataFrame:
+        errors = _scored(estimated(_probes(points), summary)).selectExpr("*", "silhouette - exact AS error")
         figures = {"worst": "max(abs(error))", "of_mean": "abs(sum(weight * error) / sum(weight))"}
         too_large = f"worst > {_WORST_ERROR} OR of_mean > {_ERROR_OF_MEAN}"
-        return not aggregate(errors, labelled.keys, figures).where(too_large).count()
+        return aggregate(errors, labelled.keys, figures).where(too_large).select(*labelled.keys)
 
-    _, summary = Cells.within(labelled.with_frame(labelled.frame, "cluster_no"), tolerance, accept=is_accurate)
-    return estimated(labelled, summary)
+    return estimated(labelled, narrow_cells(labelled, tolerance, ["cluster_no"], inaccurate))
 
 
 def _probes(labelled: Points) -> Points:
@@ -111,8 +107,7 @@ def _probes(labelled: Points) -> Points:
 
     by_id = [*labelled.keys, "point_id"]
     # With the seed of the cells, the probes would be their landmarks.
-    sample = weighted_sample(labelled, _PROBES, SEED + 1)
-    drawn = stage(lookup_join(labelled.frame.select(*by_id, "cluster_no"), sample, by_id, "inner"))
+    drawn = labelled.model(weighted_sample(labelled, _PROBES, SEED + 1, ["cluster_no"]), _PROBES)
     schema = "point_id long, is_own boolean, size long, distance double"
     parts = map_groups(labelled.frame, drawn, labelled.keys, sums, schema, ["cluster_no"], width=_PROBES // 8)
     totals = aggregate(parts, [*by_id, "cluster_no", "is_own"], {"size": "sum(size)", "distance": "sum(distance)"})
@@ -121,8 +116,10 @@ def _probes(labelled: Points) -> Points:
         "other": "min(IF(is_own, double('inf'), distance / size))",
         "own_size": "max(IF(is_own, size, 0))",
     }
-    exact = _scored(aggregate(totals, by_id, means)).withColumnRenamed("silhouette", "exact")
-    return labelled.with_frame(drawn.frame.join(exact, by_id)).stored()
+    as_drawn = {name: f"any_value({name}, true)" for name in ("point", "weight", "cluster_no")}
+    with_probes = totals.drop("cluster_no").unionByName(drawn.frame, allowMissingColumns=True)
+    exact = _scored(aggregate(with_probes, by_id, means | as_drawn))
+    return labelled.with_frame(exact.withColumnRenamed("silhouette", "exact"))
 
 
 def _cosine_means(labelled: Points) -> DataFrame:

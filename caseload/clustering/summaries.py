@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
@@ -10,11 +10,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseload.clustering.arrays import Arrays, Result
-from caseload.clustering.geometry import NOISE, any_closest, squared_distances, squared_length, vector_aggregate
+from caseload.clustering.folds import Fold, least_by_label, with_slots
+from caseload.clustering.geometry import (
+    NOISE,
+    any_closest,
+    squared_distances,
+    squared_length,
+    sums_by_label,
+    vector_aggregate,
+)
 from caseload.clustering.group_map import map_groups, reduce_groups
 from caseload.clustering.points import Points
 from caseload.operators.expressions import aggregate, with_expressions
 from caseload.operators.joins import lookup_join
+from caseload.operators.reshape import union_all
 from caseload.operators.staging import Staged, stage
 from caseload.session import shuffle_partitions, task_count
 
@@ -24,11 +33,12 @@ SEED = 42
 # From so many partitions one task takes the leading rows directly.
 _DIRECT_PARTITIONS = 256
 
-# How wide cells may be, relative to their group and per dimension; see ``Cells.within``.
+# How wide cells may be, relative to their group and per dimension; see ``narrow_cells``.
 FINE, COARSE = 0.07, 0.14
+_CELL = "weight long, point_id long, point array<double>, spread double, width double, cell_no int"
 
 
-def weighted_sample(points: Points, size: int, seed: int = SEED) -> DataFrame:
+def weighted_sample(points: Points, size: int, seed: int = SEED, carry: Sequence[str] = ()) -> DataFrame:
     """At most ``size`` points per group, with weights that stand for the rest.
 
     This is priority sampling (Duffield, Lund and Thorup, 2007). Heavy points are always drawn, a small
@@ -42,7 +52,7 @@ def weighted_sample(points: Points, size: int, seed: int = SEED) -> DataFrame:
     stratum = f"PARTITION BY {', '.join(points.keys)}, stratum"
     uniform = f"((shiftrightunsigned({draw}, 11) + 1) / pow(2, 53))"
     first_left_out = f"max(IF(place > {per_stratum}, priority, NULL)) OVER ({stratum})"
-    identity = [*points.keys, "point_id", "point"]
+    identity = [*points.keys, "point_id", "point", *carry]
 
     def leading(rows: DataFrame, window: str) -> DataFrame:
         place = F.expr(f"row_number() OVER ({window} ORDER BY priority DESC)")
@@ -70,7 +80,7 @@ class Cells:
     @classmethod
     def around_landmarks(cls, points: Points, n_cells: int = STRATUM_SIZE) -> Self:
         """Let every point join the nearest of ``n_cells`` drawn points. In a small group each is its own cell."""
-        return cls._around(points, weighted_sample(points, n_cells))
+        return cls._around(points, points.model(weighted_sample(points, n_cells), n_cells))
 
     @classmethod
     def by_distance(cls, points: Points, per_round: int, n_rounds: int, seed: int) -> Self:
@@ -85,41 +95,14 @@ class Cells:
 
         landmarks = weighted_sample(points, per_round, seed)
         for later in range(1, n_rounds):
-            drawn = stage(landmarks)
+            drawn = points.model(landmarks, later * per_round)
             far = map_groups(points.frame, drawn, points.keys, gaps, "weight double", ["point_id", "point"])
             more = weighted_sample(points.with_frame(far.where("weight > 0")), per_round, seed + later)
             landmarks = drawn.frame.unionByName(more)
-        return cls._around(points, landmarks)
+        return cls._around(points, points.model(landmarks, n_rounds * per_round))
 
     @classmethod
-    def within(
-        cls, points: Points, tolerance: float = FINE, accept: Callable[[Staged], bool] = lambda summary: True
-    ) -> tuple[Self, Staged]:
-        """Cells that are narrow enough, with their ``summary``. Their number is doubled until they are.
-
-        In every group, the root mean square distance of the rows from their cell's mean is at most ``tolerance``
-        times the number of dimensions times their root mean square distance from the group's mean. From
-        ``1 / tolerance`` dimensions on any cells meet that, so a caller that needs a certain accuracy has to test
-        the summary for it in ``accept``.
-        """
-        group = f"OVER (PARTITION BY {', '.join(points.keys)})"
-        mean = f"(sum(weight * {{}}) {group} / sum(weight) {group})".format
-        of_mean = " + ".join(f"pow({mean(f'zeroifnull(get(point, {axis}))')}, 2)" for axis in range(points.n_dims))
-        variance = f"{mean(f'(spread + {squared_length("point", points.n_dims)})')} - ({of_mean})"
-        width = f"IF({variance} > {NOISE}, sqrt({mean('spread')} / ({variance})) / size(point), 0) AS width"
-        n_cells = min(STRATUM_SIZE, math.ceil(STRATUM_SIZE * (FINE / tolerance) ** 3))
-        while True:
-            cells = cls.around_landmarks(points, n_cells)
-            sized = cells.summary().selectExpr("*", width, f"count(1) {group} AS n_cells")
-            # A group that left many cells unused has no more distinct places to give them to.
-            summary = stage(sized, widest=f"max(IF(n_cells > {n_cells // 2}, width, 0))", most_cells="max(n_cells)")
-            is_finest = (summary.observed["most_cells"] or 0) <= n_cells // 2
-            if is_finest or (summary.observed["widest"] <= tolerance and accept(summary)):
-                return cells, summary
-            n_cells *= 2
-
-    @classmethod
-    def _around(cls, points: Points, landmarks: DataFrame) -> Self:
+    def _around(cls, points: Points, landmarks: Staged) -> Self:
         def join_landmark(rows: Arrays, drawn: Arrays) -> Result:
             return {"cell": drawn["point_id"][any_closest(rows["point"], drawn["point"])]}
 
@@ -171,6 +154,40 @@ class Cells:
         return self.members.with_frame(labelled.drop("cell", "_numbers"), "n_clusters")
 
 
+def narrow_cells(
+    points: Points,
+    tolerance: float = FINE,
+    apart: Sequence[str] = (),
+    inaccurate: Callable[[Points, Staged], DataFrame] | None = None,
+) -> Staged:
+    """The summary of cells that hold all points and never span two values of the columns ``apart``.
+
+    In every such part of a group, the root mean square distance of the rows from their cell's mean is at most
+    ``tolerance`` times the number of dimensions times that from the part's mean. From ``1 / tolerance`` dimensions on
+    any cells meet that, so a caller can also return the keys of the groups whose summary it finds ``inaccurate``.
+    Only the groups that fail are divided again, into twice as many cells. No part has more than ``most_cells``.
+    """
+    keys, settled = list(points.keys), []
+    n_cells = min(STRATUM_SIZE, math.ceil(STRATUM_SIZE * (FINE / tolerance) ** 3))
+    parts, summarise = points.with_frame(points.frame, *apart), Fold(_cell_sums, 2 + points.n_dims, _cell_means, _CELL)
+    while True:
+        summary = summarise.over(parts.frame, stage(with_slots(weighted_sample(parts, n_cells))), parts.keys)
+        summary = replace(summary, observed={"most_cells": n_cells})
+        # A part that left half of its cells unused has no more distinct places to give them to.
+        divisible = summary.frame.where(f"cell_no = {n_cells // 2}")
+        if divisible.isEmpty():
+            break
+        faulty = divisible.where(f"width > {tolerance}").select(*keys)
+        failing = stage(faulty.union(inaccurate(points.with_frame(parts.frame), summary)) if inaccurate else faulty)
+        if failing.n_rows:
+            failing = stage(lookup_join(divisible.select(*keys), failing, keys, "left_semi").distinct())
+        if not failing.n_rows:
+            break
+        settled.append(lookup_join(summary.frame, failing, keys, "left_anti"))
+        parts, n_cells = parts.with_frame(lookup_join(parts.frame, failing, keys, "left_semi")).stored(), 2 * n_cells
+    return stage(union_all([*settled, summary.frame]), most_cells="max(cell_no) + 1") if settled else summary
+
+
 def cluster_numbers(labelled: Points, label: str) -> Staged:
     """Per group and ``label`` its ``n_points``, and its ``cluster_no`` from 1 by falling size, ties by least id."""
     sizes = aggregate(labelled.frame, [*labelled.keys, label], {"n_points": "sum(weight)", "first_id": "min(point_id)"})
@@ -178,6 +195,31 @@ def cluster_numbers(labelled: Points, label: str) -> Staged:
     return stage(sizes.withColumn("cluster_no", F.row_number().over(by_size)).drop("first_id"))
 
 
+def _cell_sums(rows: Arrays, landmarks: Arrays) -> tuple[np.ndarray, np.ndarray]:
+    points, count = rows["point"], len(landmarks)
+    cell = any_closest(points, landmarks["point"])
+    figures = np.column_stack([np.ones(len(rows)), (points**2).sum(axis=1), points])
+    return sums_by_label(figures, rows["weight"], cell, count), least_by_label(rows["point_id"], cell, count)
+
+
+def _cell_means(landmarks: Arrays) -> Result:
+    """The cells that have members, numbered from 0, with the ``width`` of all of them together."""
+    used, n_dims = landmarks["sums"][:, 0] > 0, landmarks["point"].shape[1]
+    sums = landmarks["sums"][used, : 2 + n_dims]
+    means, overall = sums / sums[:, :1], sums.sum(axis=0) / sums[:, 0].sum()
+    spread = np.maximum(means[:, 1] - (means[:, 2:] ** 2).sum(axis=1), 0)
+    variance = overall[1] - overall[2:] @ overall[2:]
+    width = math.sqrt(np.average(spread, weights=sums[:, 0]) / variance) / n_dims if variance > NOISE else 0.0
+    return {
+        "weight": sums[:, 0],
+        "point_id": landmarks["least"][used],
+        "point": means[:, 2:],
+        "spread": spread,
+        "width": np.full(len(sums), width),
+        "cell_no": np.arange(len(sums)),
+    }
+
+
 def _numbers_by_size(labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Number clusters from 1 by falling weight, ties by their first member."""
     _, first_member, cluster = np.unique(labels, return_index=True, return_inverse=True)

@@ -20,28 +20,37 @@ _SLOT_BYTES = 8
 
 @dataclass(frozen=True)
 class Staged:
-    """A table stored in the shared folder, with its measured size and any further ``observed`` figures."""
+    """A table that no lost executor can take away, with its measured size and any further ``observed`` figures.
+
+    It is stored in the shared folder, or ``held`` by Spark's driver.
+    """
 
     frame: DataFrame
     n_rows: int
     n_bytes: int
     observed: Mapping[str, Any]
+    held: pa.Table | None = None
 
     @property
     def is_small(self) -> bool:
         """Whether the table may be copied to every executor."""
         return self.n_bytes <= size_limit(self.frame.sparkSession, BROADCAST_BYTES)
 
+    @property
+    def unsplit(self) -> Self:
+        """The table, in one partition if it is small, where grouping and sorting it need no shuffle."""
+        return replace(self, frame=self.frame.coalesce(1)) if self.is_small else self
+
     @cached_property
     def local_copy(self) -> pa.Table:
         """The rows of a small table, fetched once."""
         if not self.is_small:
             raise ValueError(f"A table of {self.n_bytes} bytes is too large to fetch.")
-        return self.frame.toArrow()
+        return self.frame.toArrow() if self.held is None else self.held
 
     def narrowed(self, change: Callable[[DataFrame], DataFrame]) -> Self:
         """The table after a change that doesn't make it larger; the measured size stays as an upper bound."""
-        return replace(self, frame=change(self.frame))
+        return replace(self, frame=change(self.frame), held=None)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -78,6 +87,11 @@ def stage(table: DataFrame | Staged, **aggregates: str) -> Staged:
     return Staged(frame, observed["n_rows"], observed["n_bytes"], observed)
 
 
+def hold(spark: SparkSession, table: pa.Table, schema: T.StructType) -> Staged:
+    """Keep a small table in Spark's driver, which spares its checkpoint and any later fetch."""
+    return Staged(spark.createDataFrame(table, schema), table.num_rows, table.nbytes, {}, table)
+
+
 def spread(stored: DataFrame, *id_columns: str) -> DataFrame:
     """Give every core a share of a file scan or checkpoint before heavy work. Large inputs pass unshuffled.
 

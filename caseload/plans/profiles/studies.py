@@ -54,7 +54,7 @@ def cluster_study(spark: SparkSession, data_dir: str, out_dir: str | None = None
     saved = store.save_all({"scree": found.scree, "silhouettes": found.scores, "labelled_patients": labelled})
 
     report = cluster_report(saved["labelled_patients"], "cluster_no", REPORT_LINES, by=["program_type"])
-    store.save("report", clusters_as_columns(report, by=["program_type"]))
+    store.save("report", clusters_as_columns(stage(report).unsplit.frame, by=["program_type"]))
     return saved["labelled_patients"].select("patient_id", "program_type", *outcome)
 
 

@@ -8,7 +8,7 @@ from caseload.clustering import mean_shift as shifting
 from caseload.clustering.algorithms import ALGORITHMS, algorithm_named
 from caseload.clustering.kmeans import KMeans
 from caseload.clustering.mean_shift import mean_shift
-from caseload.clustering.summaries import Cells, weighted_sample
+from caseload.clustering.summaries import Cells, narrow_cells, weighted_sample
 from caseload.session import SLICE_ROWS, session_setting
 from tests.support import brute_force as exact
 from tests.support.points import blobs, column_by_id, points_of, population_of
@@ -102,7 +102,7 @@ def test_a_sample_is_the_same_through_relay_tasks(spark):
 
 def test_cells_are_refined_until_they_are_narrow_enough(spark):
     x = np.random.default_rng(9).normal(size=(8000, 2))
-    cells = Cells.within(points_of(spark, x), tolerance=0.025)[1].frame.toPandas()
+    cells = narrow_cells(points_of(spark, x), tolerance=0.025).frame.toPandas()
     assert len(cells) > 1000 and np.sqrt(np.average(cells.spread, weights=cells.weight) / x.var(axis=0).sum()) <= 0.05
 
 
