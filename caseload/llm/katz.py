@@ -4,8 +4,8 @@ No n-gram is pruned. Shards go by the last word of the context, so all orders th
 through lie together. Words are laid on a line by id, each as long as its count, and the line is cut into
 shards of equal length. A word that covers several shards spreads its trigrams over them by the word before.
 
-Counts and questions travel as one packed block per chunk of text and shard instead of a row per token. A
-task holds one shard and answers one block at a time.
+Counts and questions travel as one parcel per chunk of text and shard instead of a row per token. A
+task holds one shard and answers a bounded number of tokens at a time.
 """
 
 import math
@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload.llm import ngrams
-from caseload.llm.ngrams import Backoff, Grams, Unigrams, good_turing_discounts, pack_arrays, unpack_arrays
+from caseload.llm.ngrams import Backoff, Grams, Unigrams, good_turing_discounts
+from caseload.llm.parcels import PARCEL, Parcels, decode, deliveries, encode, from_steps, to_steps
 from caseload.llm.tasks import records, small_batches
 from caseload.llm.vocabulary import CHUNK_BYTES, Lexicon, Spectrum, Tokens, Vocabulary
 from caseload.llm.words import mix, owners, run_bounds
@@ -37,6 +38,8 @@ _PACKED_FILES = {"compression": "none", "maxRecordsPerFile": 16}
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Log probabilities are added as whole numbers of this unit, so that sums don't depend on their order.
 _COST_UNIT = -(2.0**-32)
+# The kinds of rows that meet at a shard, in the order in which it takes them.
+_MODEL, _QUESTIONS, _FIGURES = range(3)
 
 _TEXT_FIGURES = pa.schema(
     dict.fromkeys(("doc_id", "n_tokens", "n_known"), pa.int64()) | {"base_score": pa.float64(), "cost": pa.int64()}
@@ -100,19 +103,20 @@ class KatzModel:
         # Sorted rows fall into the same chunks when a lost task is run again.
         prepared = self.vocabulary.prepare(docs).sortWithinPartitions("doc_id", F.xxhash64("text"))
         ask = partial(_ask, lexicon, self.settings.shard_tokens)
-        questions = prepared.mapInArrow(ask, "shard bigint, chunk bigint, block binary")
+        questions = prepared.mapInArrow(ask, f"kind bigint, shard bigint, chunk bigint, {PARCEL}")
 
         # A shard that expects more than its share of questions, as for one very common pair of words, is copied.
         growth = docs.count() / max(self.settings.n_documents, 1)
         n_copies = F.greatest(F.ceil(F.col("n_tokens") * growth / (4 * self.settings.shard_tokens)), F.lit(1))
-        shards = self.shards.withColumn("n_copies", n_copies)
+        shards = self.shards.withColumns({"n_copies": n_copies, "kind": F.lit(_MODEL)})
         questions = lookup_join(questions, shards.where("n_copies > 1").select("shard", "n_copies"), ["shard"])
         questions = questions.withColumn("copy", F.expr("zeroifnull(pmod(xxhash64(chunk), n_copies))"))
         shards = shards.withColumn("copy", F.expr("explode(sequence(0, n_copies - 1))"))
 
         meeting = questions.unionByName(shards, allowMissingColumns=True).repartition("shard", "copy")
         answer = partial(_answer, lexicon.spectrum, self.settings)
-        answers = meeting.sortWithinPartitions("shard", "copy", "chunk").mapInArrow(answer, questions.schema[:3])
+        in_order = meeting.sortWithinPartitions("shard", "copy", "kind")
+        answers = in_order.mapInArrow(answer, "kind bigint, chunk bigint, texts binary, numbers binary")
         figures = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, cost bigint"
         return answers.groupBy("chunk").applyInArrow(_add_up, figures).select(
             *("doc_id", "n_tokens", "n_known"),
@@ -141,12 +145,17 @@ def _place(tokens: Tokens, spectrum: Spectrum, shard_tokens: int) -> _Placed:
     return _Placed(tokens.ids[tokens.codes], contexts, home, home + part)
 
 
-def _by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard with the numbers of its tokens."""
-    order = np.argsort((shards + 1).astype(np.min_scalar_type(shards.max() + 1)), kind="stable")
-    for members in np.split(order, run_bounds(shards[order])[1:-1]):
-        if shards[members[0]] >= 0:
-            yield int(shards[members[0]]), members
+def _by_shard(shards: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """The numbers of the tokens that have a shard, by shard and context."""
+    order = np.argsort(contexts)
+    order = order[shards[order] >= 0]
+    return order[np.argsort(shards[order].astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")]
+
+
+def _addressed(shards: np.ndarray, contexts: np.ndarray, words: np.ndarray, numbers: np.ndarray) -> tuple:
+    """For entries in order of shard and context, the first entry of each parcel and the packed parcels."""
+    bounds = run_bounds(shards)
+    return bounds[:-1], Parcels(bounds, contexts, words, numbers).pack()
 
 
 def _batch(rows: list[dict]) -> pa.RecordBatch:
@@ -157,26 +166,34 @@ def _counts(vocabulary: Vocabulary, docs: DataFrame, shard_tokens: int) -> DataF
     """A row per order and shard, with its packed counts and how many of them are 1, 2 and so on."""
     keys = "gram_size bigint, shard bigint, home bigint"
     count = partial(_count_chunks, vocabulary.lexicon, shard_tokens)
-    blocks = vocabulary.prepare(docs).mapInArrow(count, f"{keys}, grams binary")
+    blocks = vocabulary.prepare(docs).mapInArrow(count, f"{keys}, {PARCEL}")
     in_order = blocks.repartition("gram_size", "shard").sortWithinPartitions("gram_size", "shard")
     return in_order.mapInArrow(_merge_counts, f"{keys}, grams binary, n_tokens bigint, n_with_count array<bigint>")
 
 
 def _count_chunks(lexicon: Lexicon, shard_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in small_batches(batches, CHUNK_BYTES):
-        words, contexts, home, shards = _place(lexicon.tokens(chunk), lexicon.spectrum, shard_tokens)
-        rows = []
-        for shard, members in _by_shard(shards):
-            trigrams = Grams.of(contexts[members], words[members], np.ones(len(members), np.int64)).summed()
-            at = {"home": int(home[members[0]])}
-            rows.append({"gram_size": 3, "shard": shard, **at, "grams": trigrams.pack()})
-            rows.append({"gram_size": 2, "shard": at["home"], **at, "grams": trigrams.shortened().pack()})
-        yield _batch(rows)
+        placed = _place(lexicon.tokens(chunk), lexicon.spectrum, shard_tokens)
+        yield _counted(3, placed)
+        yield _counted(2, placed._replace(contexts=placed.contexts & ~ngrams.WORD_MASK, shard=placed.home))
+
+
+def _counted(gram_size: int, placed: _Placed) -> pa.RecordBatch:
+    """A parcel per shard, with each of its n-grams once."""
+    order = _by_shard(placed.shard, placed.contexts)
+    opens = (np.diff(placed.shard[order], prepend=-1) > 0) | (np.diff(placed.contexts[order], prepend=-1) > 0)
+    keys = np.cumsum(opens) << int(placed.words.max()).bit_length() | placed.words[order]
+    by_word = np.argsort(keys)
+    runs = run_bounds(keys[by_word])
+    words, contexts, home, shards = (values[order[by_word[runs[:-1]]]] for values in placed)
+    firsts, parcels = _addressed(shards, contexts, words, np.diff(runs))
+    address = {"gram_size": np.full(len(firsts), gram_size), "shard": shards[firsts], "home": home[firsts]}
+    return pa.record_batch(address | parcels)
 
 
 def _merge_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for (gram_size, shard, home), rows in groupby(records(batches), itemgetter("gram_size", "shard", "home")):
-        grams = Grams.total(Grams.unpack(row["grams"]) for row in rows)
+    for (gram_size, shard, home), parts in groupby(deliveries(batches, "gram_size", "shard", "home"), itemgetter(0)):
+        grams = Grams.total(Parcels.unpack(rows)[1:] for _, rows in parts)
         figures = {
             "n_tokens": int(grams.values.sum()),
             "n_with_count": [np.count_nonzero(grams.values == place + 1) for place in _COUNTS_NEEDED],
@@ -212,17 +229,19 @@ def _orders(shard: dict, spectrum: Spectrum, settings: _Settings) -> tuple[Backo
 
 
 def _ask(lexicon: Lexicon, shard_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per chunk a block for each shard, and one with the figures that need no shard, under a negative number."""
+    """Per chunk a parcel for each shard. The figures that need no shard pass through any one of them."""
+    n_shards = lexicon.spectrum.n_tokens // shard_tokens + 1
     for number, batch in enumerate(small_batches(batches, CHUNK_BYTES)):
-        chunk, tokens = TaskContext.get().partitionId() << 32 | number, lexicon.tokens(batch)
+        partition, tokens = TaskContext.get().partitionId(), lexicon.tokens(batch)
         words, contexts, _, shards = _place(tokens, lexicon.spectrum, shard_tokens)
-        figures = _text_figures(batch["doc_id"], tokens, lexicon.spectrum, shards < 0)
-        rows = [{"shard": ~chunk, "chunk": chunk, "block": figures.serialize().to_pybytes()}]
-        text = owners(tokens.offsets)
-        for shard, members in _by_shard(shards):
-            asked = Grams.of(contexts[members], words[members], text[members])
-            rows.append({"shard": shard, "chunk": chunk, "block": asked.pack()})
-        yield _batch(rows)
+        chunk, order = partition << 32 | number, _by_shard(shards, contexts)
+        firsts, parcels = _addressed(shards[order], contexts[order], words[order], owners(tokens.offsets)[order])
+        kinds, chunks = np.full(len(firsts), _QUESTIONS), np.full(len(firsts), chunk)
+        questions = pa.record_batch({"kind": kinds, "shard": shards[order[firsts]], "chunk": chunks, **parcels})
+        yield questions
+        figures = _text_figures(batch["doc_id"], tokens, lexicon.spectrum, shards < 0).serialize().to_pybytes()
+        row = {"kind": _FIGURES, "shard": (partition + number) % n_shards, "chunk": chunk, "numbers": figures}
+        yield pa.RecordBatch.from_pylist([row], questions.schema)
 
 
 def _text_figures(doc_ids: pa.Array, tokens: Tokens, spectrum: Spectrum, after_unknown: np.ndarray) -> pa.RecordBatch:
@@ -237,25 +256,31 @@ def _text_figures(doc_ids: pa.Array, tokens: Tokens, spectrum: Spectrum, after_u
 def _answer(spectrum: Spectrum, settings: _Settings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A shard's own row comes before its questions. An answer holds the cost of its tokens for each text."""
     model = None
-    for row in records(batches):
-        if row["chunk"] is None:
-            _, model = _orders(row, spectrum, settings)
+    for (_, _, kind), rows in deliveries(batches, "shard", "copy", "kind"):
+        if kind == _MODEL:
+            _, model = _orders(rows.to_pylist()[0], spectrum, settings)
             continue
-        block = row["block"]
-        if row["shard"] >= 0:
-            contexts, words, texts = Grams.unpack(block).columns()
-            costs = np.zeros(texts.max() + 1, np.int64)
-            np.add.at(costs, texts, _costs(model.probability(contexts, words)))
-            block = pack_arrays(np.diff(np.flatnonzero(costs), prepend=0), costs[costs > 0])
-        yield _batch([{"shard": row["shard"], "chunk": row["chunk"], "block": block}])
+        texts, numbers = _text_costs(model, rows) if kind == _QUESTIONS else (rows["words"], rows["numbers"])
+        yield pa.record_batch({"kind": rows["kind"], "chunk": rows["chunk"], "texts": texts, "numbers": numbers})
+
+
+def _text_costs(model: Backoff, questions: pa.RecordBatch) -> tuple[pa.Array, pa.Array]:
+    bounds, contexts, words, texts = Parcels.unpack(questions)
+    keys = owners(bounds) << 32 | texts
+    order = np.argsort(keys)
+    firsts = run_bounds(keys[order])[:-1]
+    costs = np.add.reduceat(_costs(model.probability(contexts, words))[order], firsts)
+    bounds = firsts.searchsorted(bounds)
+    return encode(to_steps(texts[order[firsts]], bounds), bounds), encode(costs, bounds)
 
 
-def _add_up(answers: pa.Table) -> pa.Table:
-    own, *blocks = answers.sort_by("shard")["block"].to_pylist()
+def _add_up(rows: pa.Table) -> pa.Table:
+    is_answer = rows["kind"].to_numpy() == _QUESTIONS
+    own, answers = rows["numbers"].filter(~is_answer)[0].as_py(), rows.filter(is_answer)
     figures = pa.table(pa.ipc.read_record_batch(pa.py_buffer(own), _TEXT_FIGURES))
+    texts, (costs, _) = (decode(answers[name].combine_chunks()) for name in ("texts", "numbers"))
     total = figures["cost"].to_numpy().copy()
-    for steps, costs in map(unpack_arrays, blocks):
-        total[np.cumsum(steps)] += costs
+    np.add.at(total, from_steps(*texts), costs)
     return figures.drop_columns("cost").append_column("cost", pa.array(total))
 
 

@@ -12,10 +12,10 @@ from caseload.llm.words import owners, run_bounds
 
 # A key holds a word in its low bits and a number that is unique within a shard above them.
 WORD_BITS = 38
+WORD_MASK = 2**WORD_BITS - 1
 SHARD_BITS = 63 - WORD_BITS
 MAX_DISCOUNTED = 5
 
-_WORD_MASK = 2**WORD_BITS - 1
 _MERGED_AT_ONCE = 2**20
 
 
@@ -39,13 +39,14 @@ class Grams(NamedTuple):
         return cls(distinct, keys[order], values[order])
 
     @classmethod
-    def total(cls, parts: Iterable[Self]) -> Self:
-        """Add up at least one table, holding little more than the result."""
-        held = []
+    def total(cls, parts: Iterable[Sequence[np.ndarray]]) -> Self:
+        """Add up at least one part of contexts, words and counts, holding little more than the result."""
+        held, n_waiting = [], 0
         for part in parts:
+            if n_waiting > _MERGED_AT_ONCE:
+                held, n_waiting = [cls._merged(held).columns()], 0
             held.append(part)
-            if sum(len(grams.keys) for grams in held[1:]) > _MERGED_AT_ONCE or len(held) > 1000:
-                held = [cls._merged(held)]
+            n_waiting += len(part[0])
         return cls._merged(held)
 
     @classmethod
@@ -60,21 +61,16 @@ class Grams(NamedTuple):
 
     def columns(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The context, word and value of each entry."""
-        return self.contexts[self.keys >> WORD_BITS], self.keys & _WORD_MASK, self.values
+        return self.contexts[self.keys >> WORD_BITS], self.keys & WORD_MASK, self.values
 
     def summed(self) -> Self:
         """One entry per n-gram."""
         firsts = run_bounds(self.keys)[:-1]
         return self._replace(keys=self.keys[firsts], values=np.add.reduceat(self.values, firsts))
 
-    def shortened(self) -> Self:
-        """The counts of the bigrams in which these trigrams end."""
-        contexts, words, counts = self.columns()
-        return self.of(contexts & ~_WORD_MASK, words, counts).summed()
-
     @classmethod
-    def _merged(cls, parts: Sequence[Self]) -> Self:
-        return cls.of(*map(np.concatenate, zip(*(part.columns() for part in parts)))).summed()
+    def _merged(cls, parts: Sequence[Sequence[np.ndarray]]) -> Self:
+        return cls.of(*map(np.concatenate, zip(*parts))).summed()
 
 
 def good_turing_discounts(n_with_count: Sequence[int]) -> np.ndarray:
@@ -143,7 +139,7 @@ class Backoff:
         return result
 
     def _below(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        return self._lower.probability(contexts & ~_WORD_MASK, words)
+        return self._lower.probability(contexts & ~WORD_MASK, words)
 
 
 def pack_arrays(*arrays: np.ndarray) -> bytes:
@@ -176,7 +172,7 @@ def _discounted(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
 
 def _steps(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The steps of the upper parts of sorted keys, and of the words, which start anew with each upper part."""
-    upper, words = np.diff(keys >> WORD_BITS, prepend=0), keys & _WORD_MASK
+    upper, words = np.diff(keys >> WORD_BITS, prepend=0), keys & WORD_MASK
     return upper, np.where(upper > 0, words, np.diff(words, prepend=0))
 
 

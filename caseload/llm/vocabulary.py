@@ -22,7 +22,7 @@ from caseload.operators.joins import lookup_join
 from caseload.operators.ordered import number_rows
 from caseload.operators.staging import scratch_table
 
-CHUNK_BYTES = 2**23
+CHUNK_BYTES = 2**22
 _END = 0
 
 

@@ -6,10 +6,12 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from caseload.llm.katz import KatzModel
 from caseload.llm.ngrams import Grams, good_turing_discounts
+from caseload.llm.parcels import Parcels, decode, encode
 from tests.llm.corpus import documents, odd_rows, prose, words_of
 from tests.support.rows import assert_rows
 
@@ -79,7 +81,21 @@ def test_packed_tables_come_back():
     assert all(map(np.array_equal, Grams.unpack(grams.pack()), grams))
 
 
-@pytest.mark.parametrize("sizes", [{}, {"shard_tokens": 150, "broadcast_words": 40}])
+def test_numbers_of_every_length_come_back():
+    values, bounds = np.array([2**bits - less for bits in range(63) for less in (0, 1)]), np.array([0, 5, 5, 126])
+    assert all(map(np.array_equal, decode(encode(values, bounds)), (values, bounds)))
+
+
+def test_any_stretch_of_parcels_can_be_opened():
+    draw, bounds = np.random.default_rng(2), np.array([0, 1, 300, 301, 999])
+    pool = draw.integers(5, size=40) << 38 | draw.integers(2**38, size=40)
+    contexts = np.concatenate([np.sort(draw.choice(pool, size)) for size in np.diff(bounds)])
+    parcels = Parcels(bounds, contexts, draw.integers(2**38, size=999), np.arange(999))
+    opened = Parcels.unpack(pa.record_batch(parcels.pack())[1:3])
+    assert all(map(np.array_equal, opened, ([0, 299, 300], *(values[1:301] for values in parcels[1:]))))
+
+
+@pytest.mark.parametrize("sizes", [{}, {"shard_tokens": 150, "broadcast_words": 40}, {"shard_tokens": 15}])
 def test_scores_of_a_stored_model(spark, tmp_path, plain, sizes):
     KatzModel.fit(documents(spark, _TRAINING), str(tmp_path), **sizes)
     model = KatzModel.load(spark, str(tmp_path), sizes.get("broadcast_words", 10**6))
