@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from caseload.llm.tasks import text_function
-from caseload.llm.words import Runs, Words, mix, owners
+from caseload.llm.words import Runs, Words, mix, overlapping_stretches, owners
 
 _EMPTY = np.iinfo(np.uint64).max
 
@@ -25,7 +25,7 @@ class OnePermutationMinHash:
 
     Words are separated by ASCII white space, with A-Z lower-cased. A text of fewer words than a shingle is
     one shingle. Null and wordless texts share one fingerprint, so their likeness to each other is 1.
-    Equal texts have equal fingerprints. A very long text is held whole, in about 15 times its size.
+    Equal texts have equal fingerprints. A very long text is hashed a stretch at a time, with the same result.
     """
 
     shingle_words: int = 5
@@ -47,13 +47,15 @@ class OnePermutationMinHash:
 
     def signatures(self, texts: pa.Array) -> np.ndarray:
         """Per text and bin, the least shingle hash that falls into it, or else that of another bin."""
-        words = Words.of(texts)
-        shingles = words.shingles(self.shingle_words)
-        hashes = _shingle_hashes(words.hashes(), shingles, self.shingle_words)
-        bins = ((hashes >> 32) * self.n_bins >> 32).view(np.int64)
-        minima = np.full((len(texts), self.n_bins), _EMPTY)
-        np.minimum.at(minima.ravel(), owners(shingles.offsets) * self.n_bins + bins, hashes)
-        minima[words.counts == 0] = 0
+        minima, has_words = np.full((len(texts), self.n_bins), _EMPTY), np.zeros(len(texts), bool)
+        for text_of, parts in overlapping_stretches(texts, self.shingle_words):
+            words = Words.of(parts)
+            shingles = words.shingles(self.shingle_words)
+            hashes = _shingle_hashes(words.hashes(), shingles, self.shingle_words)
+            bins = ((hashes >> 32) * self.n_bins >> 32).view(np.int64)
+            np.minimum.at(minima.ravel(), text_of[owners(shingles.offsets)] * self.n_bins + bins, hashes)
+            has_words[text_of[words.counts > 0]] = True
+        minima[~has_words] = 0
         return self._densified(minima.ravel()).reshape(minima.shape)
 
     @cached_property

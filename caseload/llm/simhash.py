@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from caseload.llm.gray_index import GrayForest
 from caseload.llm.tasks import id_and_text, text_function, whole_row
-from caseload.llm.words import Words, run_bounds
+from caseload.llm.words import Words, overlapping_stretches, run_bounds
 from caseload.llm.xxh64 import xxh64
 from caseload.operators.components import connected_components
 from caseload.operators.joins import lookup_join
@@ -31,8 +31,8 @@ class SimHash:
     """Texts link if their fingerprints differ in at most ``max_distance`` bits.
 
     Words are separated by ASCII white space, with A-Z lower-cased. A text of fewer words than a shingle is
-    one shingle. Null and wordless texts have fingerprint zero, which links like any other. A very long text is held
-    whole, in about 25 times its size.
+    one shingle. Null and wordless texts have fingerprint zero, which links like any other. A very long text is hashed
+    a stretch at a time, with the same result.
 
     The other two settings shape the work, never the result: an ordinary bucket should hold about
     ``bucket_rows`` fingerprints at most, and one with more than ``cell_rows`` is spread over several tasks.
@@ -103,17 +103,24 @@ class SimHash:
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
+    leads = np.zeros((len(texts), 64), np.int64)
+    for text_of, parts in overlapping_stretches(texts, shingle_words):
+        firsts = run_bounds(text_of)[:-1]
+        leads[text_of[firsts]] += np.add.reduceat(_leads(shingle_words, parts), firsts)
+    return pa.array(np.packbits(leads > 0, bitorder="little").view("<i8"))
+
+
+def _leads(shingle_words: int, texts: pa.Array) -> np.ndarray:
+    """Per text and bit, the shingles in whose hash it is set less those in whose it is not."""
     words = Words.of(texts).single_spaced()
     first, length, offsets = words.shingles(shingle_words)
     hashes = xxh64(words.data, words.starts[first], words.ends[first + length - 1])
-    has_words = words.counts > 0
-    starts, half = offsets[:-1][has_words], np.diff(offsets)[has_words, None] // 2
-    halves = np.zeros((len(texts), 2), "<u4")
+    has_words, votes = words.counts > 0, np.zeros((len(texts), 64), np.int64)
+    starts = offsets[:-1][has_words]
     # One sum counts a bit of the lower and of the upper half side by side.
     for bit in range(32):
-        votes = np.add.reduceat(hashes >> bit & _BOTH_HALVES, starts).view("<u4").reshape(-1, 2)
-        halves[has_words] |= (votes > half).astype("<u4") << bit
-    return pa.array(halves.view("<i8").ravel())
+        votes[has_words, bit::32] = np.add.reduceat(hashes >> bit & _BOTH_HALVES, starts).view("<u4").reshape(-1, 2)
+    return 2 * votes - np.diff(offsets)[:, None]
 
 
 def _search(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

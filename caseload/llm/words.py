@@ -1,7 +1,7 @@
 """Splitting a batch of texts into words and hashing them, without a Python object per word."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
@@ -101,10 +101,23 @@ def pieces(texts: pa.Array, n_bytes: int = PIECE_BYTES) -> Iterator[slice]:
 def stretches(texts: pa.Array, n_bytes: int = PIECE_BYTES) -> Iterator[tuple[np.ndarray, pa.Array]]:
     """Like ``pieces``, but a long text is cut too, at white space. Gives the parts and the text that each is from."""
     part = re.compile(rb".{1,%d}\S*" % n_bytes, re.DOTALL)
-    of_texts = [part.findall(text or b"") for text in texts.cast(pa.large_binary()).to_pylist()]
-    text_of = np.repeat(np.arange(len(texts)), list(map(len, of_texts)))
-    parts = pa.array([part for of_text in of_texts for part in of_text], pa.large_binary())
-    return ((text_of[piece], parts[piece]) for piece in pieces(parts, n_bytes))
+    return _in_parts(texts, part.findall, n_bytes)
+
+
+def overlapping_stretches(
+    texts: pa.Array, shingle_words: int, n_bytes: int = PIECE_BYTES
+) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """Like ``stretches``, with parts that share so many words that together they have just their text's shingles."""
+    part = re.compile(rb"\s*+.{%d}\S*+((?:\s++\S++){%d})(?=\s++\S)" % (n_bytes, shingle_words - 1), re.DOTALL)
+
+    def cut(text: bytes) -> list[bytes]:
+        parts, start = [], 0
+        while found := part.match(text, start):
+            parts.append(found[0])
+            start = found.start(1)
+        return [*parts, text[start:]]
+
+    return _in_parts(texts, cut, n_bytes)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -137,3 +150,12 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     opens = np.ones(len(values) + 1, bool)
     opens[1:-1] = values[1:] != values[:-1]
     return np.flatnonzero(opens)
+
+
+def _in_parts(
+    texts: pa.Array, cut: Callable[[bytes], list[bytes]], n_bytes: int
+) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    of_texts = [cut(text or b"") for text in texts.cast(pa.large_binary()).to_pylist()]
+    text_of = np.repeat(np.arange(len(texts)), list(map(len, of_texts)))
+    parts = pa.array([part for of_text in of_texts for part in of_text], pa.large_binary())
+    return ((text_of[piece], parts[piece]) for piece in pieces(parts, n_bytes))
