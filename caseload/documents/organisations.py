@@ -41,8 +41,8 @@ class CheckedRows(NamedTuple):
     rejected: DataFrame
 
 
-def check_and_reshape(rows: DataFrame) -> CheckedRows:
-    """Reject rows without id or real update date, with an id beyond 16 bits, or with impossible coordinates."""
+def with_failing_fields(rows: DataFrame) -> DataFrame:
+    """Add the ``failing_fields``: a missing id, no real update date, an id beyond 16 bits, impossible coordinates."""
     failures = {
         "id": "org_id IS NULL",
         "address.location": " OR ".join(f"abs({path}) > {limit}" for path, limit in COORDINATE_LIMITS.items()),
@@ -52,7 +52,12 @@ def check_and_reshape(rows: DataFrame) -> CheckedRows:
         "legalStatusId": f"NOT {fits_short('legal_status_id')}",
     }
     dated = rows.withColumn("_updated", parse_short_date(F.col("last_update")))
-    checked = dated.withColumn("failing_fields", F.expr(sql.names_where(failures))).drop("_updated")
+    return dated.withColumn("failing_fields", F.expr(sql.names_where(failures))).drop("_updated")
+
+
+def check_and_reshape(rows: DataFrame) -> CheckedRows:
+    """Reject the rows that have failing fields, and reshape the others."""
+    checked = with_failing_fields(rows)
     documents = reshape(checked.where("size(failing_fields) = 0").drop("failing_fields")).withColumns(
         {
             "legalStatusId": F.expr("smallint(legalStatusId)"),
