@@ -11,12 +11,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from caseload.clustering.arrays import Arrays, Result, as_arrays, to_arrow
 from caseload.clustering.geometry import vector_aggregate
 from caseload.clustering.group_map import map_groups, reduce_groups, reduce_held_groups
 from caseload.operators.expressions import aggregate
-from caseload.operators.staging import Staged, stage
+from caseload.operators.joins import lookup_join
+from caseload.operators.staging import Staged, beside, hold, stage
 from caseload.session import BROADCAST_BYTES, size_limit
 
 NO_ID = np.iinfo(np.int64).max
@@ -28,11 +30,30 @@ def with_slots(model: DataFrame) -> DataFrame:
     return model.selectExpr("*", "monotonically_increasing_id() AS slot")
 
 
-def revise(model: Staged, keys: Sequence[str], function: Callable[[Arrays], Result], schema: str) -> Staged:
+def revise(
+    model: Staged, keys: Sequence[str], function: Callable[[Arrays], Result], schema: str, order_by: str = "slot"
+) -> Staged:
     """Replace each group's model rows by ``function`` of them, which may not be much larger."""
     if model.is_small:
-        return reduce_held_groups(model.local_copy.sort_by("slot"), model.frame, keys, function, schema)
-    return stage(reduce_groups(model.frame, keys, "slot", function, schema))
+        return reduce_held_groups(model.local_copy.sort_by(order_by), model.frame, keys, function, schema)
+    return stage(reduce_groups(model.frame, keys, order_by, function, schema))
+
+
+def with_group_rows(model: Staged, per_group: Staged, keys: Sequence[str]) -> Staged:
+    """The inner join to a table with one row per key. If the result is provably small, it needs no Spark job."""
+    spark, keys = model.frame.sparkSession, list(keys)
+
+    def numbered(table: Staged, name: str) -> pa.Table:
+        return table.local_copy.select(keys).append_column(name, pa.array(np.arange(len(table.local_copy))))
+
+    if model.is_small and per_group.is_small:
+        pairs = numbered(model, "_row").join(numbered(per_group, "_match"), keys, join_type="inner").sort_by("_row")
+        most_copies = np.bincount(pairs["_match"].to_numpy()).max(initial=0)
+        if model.n_bytes + most_copies * per_group.n_bytes <= size_limit(spark, BROADCAST_BYTES):
+            added = per_group.local_copy.drop_columns(keys).take(pairs["_match"])
+            schema = StructType([*model.frame.schema, *per_group.frame.drop(*keys).schema])
+            return hold(spark, beside(model.local_copy.take(pairs["_row"]), added), schema)
+    return stage(lookup_join(model.frame, per_group, keys, "inner"))
 
 
 def least_by_label(ids: np.ndarray, labels: np.ndarray, n_labels: int) -> np.ndarray:

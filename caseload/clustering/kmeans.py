@@ -5,9 +5,8 @@ the data thousands of times. Here the starts are seeded from all points by k-mea
 take Lloyd's steps on all points, one shared pass per step, and only when they are at rest is the best chosen.
 """
 
-import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -24,6 +23,8 @@ from caseload.clustering.seeding import distinct_starts
 from caseload.clustering.summaries import SEED, Cells
 from caseload.operators.staging import Staged, stage
 
+CENTRES = "cluster_no int, centre array<double>, n_points long"
+
 _SEEDING_ROUNDS = 2
 _CANDIDATES_PER_CENTRE = 5
 _SWITCHED_SHARE_AT_REST = 0.01
@@ -32,7 +33,6 @@ _N_FIGURES = 3
 # A cluster of a start after a step: the ``centre`` that drew its rows, and the ``mean`` that it moves to.
 _STATE = """slot long, n_clusters int, start int, variance double, seen double, centre array<double>,
     mean array<double>, n_points long, first_id long, cost float, at_rest boolean"""
-_CENTRES = "cluster_no int, centre array<double>, n_points long"
 _LABELS = "n_clusters int, cluster_no int"
 
 
@@ -148,8 +148,10 @@ def labelled_points(points: Points, centres: DataFrame | Staged) -> Points:
 
     centres = stage(centres)
     labelled = map_groups(points.frame, centres, points.keys, nearest, _LABELS, points.attributes)
-    n_counts = len(centres.local_copy["n_clusters"].unique()) if centres.is_small else math.inf
-    return points.with_frame(labelled, "n_clusters", n_parts=n_counts)
+    if not centres.is_small:
+        return points.with_frame(labelled, "n_clusters")
+    counts = centres.local_copy["n_clusters"].unique().to_pylist()
+    return replace(points.with_frame(labelled, "n_clusters", n_parts=len(counts)), most_clusters=max(counts, default=0))
 
 
 def with_all_clusters(centres: Staged, keys: Sequence[str]) -> Staged:
@@ -188,4 +190,4 @@ def _best_numbered(clusters: Staged, keys: Sequence[str]) -> Staged:
         best = by_size[((fit["start"] == cheapest) & (fit["n_points"] > 0))[by_size]]
         return {"cluster_no": 1 + np.arange(len(best)), **{name: fit[name][best] for name in ("centre", "n_points")}}
 
-    return revise(clusters, [*keys, "n_clusters"], best_start, _CENTRES)
+    return revise(clusters, [*keys, "n_clusters"], best_start, CENTRES)

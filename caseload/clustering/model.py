@@ -2,19 +2,20 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseload.clustering.arrays import Arrays, Result
+from caseload.clustering.folds import with_group_rows
 from caseload.clustering.geometry import closest
 from caseload.clustering.group_map import map_groups
 from caseload.clustering.kmeans import KMeans
 from caseload.clustering.pca import Projection, fit_components, project
 from caseload.clustering.points import CATEGORY, Population
 from caseload.operators.columns import other_columns
-from caseload.operators.joins import lookup_join
 from caseload.operators.scaling import min_max_scale
 from caseload.operators.staging import Staged, checkpoint, stage
 from caseload.sources.datasets import DatasetStore
@@ -43,17 +44,23 @@ class ClusterModel:
         self.projection.save(store)
         store.save("centres", self.centres.frame)
 
-    def predict(self, population: Population) -> DataFrame:
-        """Each row's scores as ``point``, and its ``cluster_no``."""
+    @cached_property
+    def steps(self) -> Staged:
+        """Each centre with its category's projection. With both in one table, rows cross into Python once."""
+        return with_group_rows(self.centres, self.projection.table, [CATEGORY])
+
+    def predict(self, population: Population, *details: str) -> DataFrame:
+        """Each row's scores as ``point``, its ``cluster_no``, and the ``details`` of that cluster from ``steps``."""
+        copied = ["cluster_no", *details]
 
         def place(rows: Arrays, model: Arrays) -> Result:
             points = project(rows["features"], model)
-            return {"point": points, "cluster_no": model["cluster_no"][closest(points, model["centre"])]}
+            nearest = closest(points, model["centre"])
+            return {"point": points, **{name: model[name][nearest] for name in copied}}
 
-        # With both steps in one table, the rows cross into Python once.
-        steps = lookup_join(self.centres.frame, self.projection.table, [CATEGORY])
+        schema = f"point array<double>, {self.steps.frame.select(copied).schema.toDDL()}"
         carry = other_columns(population.rows, [CATEGORY, "features"])
-        return map_groups(population.rows, steps, [CATEGORY], place, "point array<double>, cluster_no int", carry)
+        return map_groups(population.rows, self.steps, [CATEGORY], place, schema, carry)
 
     def centres_in_original_units(self, features: Sequence[str]) -> DataFrame:
         """Per cluster and ``feature``: ``centre_value``, and ``centre_scaled`` from 0 to 1 across the centres."""

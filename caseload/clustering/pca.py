@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseload.clustering.arrays import Arrays, Result, concatenated, gathered, split_by, to_arrow
+from caseload.clustering.folds import revise
 from caseload.clustering.group_map import map_groups, reduce_groups
 from caseload.clustering.points import CATEGORY, Points
 from caseload.operators.staging import Staged, spread, stage
@@ -34,7 +36,9 @@ class Projection:
     @classmethod
     def of(cls, table: Staged) -> Self:
         """The projection that a table of components with ``n_comps`` and ``whiten`` describes."""
-        return cls(table, table.unsplit.frame.agg(F.max("n_comps")).first()[0] or 1)
+        if table.is_small:
+            return cls(table, max(table.local_copy["n_comps"].to_pylist(), default=1))
+        return cls(table, table.frame.agg(F.max("n_comps")).first()[0] or 1)
 
     @classmethod
     def load(cls, store: DatasetStore) -> Self:
@@ -86,7 +90,7 @@ class Components:
 
         Whitened scores have sample variance 1. A component without variance always scores 0.
         """
-        chosen = self.table.narrowed(lambda df: df.withColumns({"n_comps": F.lit(n_comps), "whiten": F.lit(whiten)}))
+        chosen = self.table.with_numbers(n_comps=F.lit(n_comps), whiten=F.lit(whiten))
         return Projection(chosen, n_comps) if isinstance(n_comps, int) else Projection.of(chosen)
 
     def scree(self) -> DataFrame:
@@ -109,15 +113,15 @@ def fit_components(points: Points, min_rows: int = 1) -> Components:
     linear, so it is applied to the merged covariance matrix and needs no pass of its own.
     """
     weighted = points.frame.select(CATEGORY, "point", "weight")
-    staged = stage(weighted.mapInArrow(_moments_per_partition, f"{CATEGORY} string, {_SUMS}"))
-    partials = staged.frame
-    if not staged.is_small:
+    partials = stage(weighted.mapInArrow(_moments_per_partition, f"{CATEGORY} string, {_SUMS}"))
+    if not partials.is_small:
         # So many partitions that one task per category would be a bottleneck: merge in two steps.
-        salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(math.isqrt(staged.n_rows)))
-        partials = reduce_groups(partials.withColumn("salt", salt), [CATEGORY, "salt"], "n_rows", _merged, _SUMS)
+        salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(math.isqrt(partials.n_rows)))
+        partials = partials.narrowed(
+            lambda df: reduce_groups(df.withColumn("salt", salt), [CATEGORY, "salt"], "n_rows", _merged, _SUMS)
+        )
     schema = f"{_MOMENTS}, eigenvalues array<double>, axes array<array<double>>"
-    fitted = reduce_groups(partials, [CATEGORY], "n_rows", _decomposed, schema)
-    return Components(stage(fitted.where(F.col("n_rows") >= min_rows)), points.n_dims)
+    return Components(revise(partials, [CATEGORY], partial(_decomposed, min_rows), schema, "n_rows"), points.n_dims)
 
 
 def fewest_components() -> Column:
@@ -180,7 +184,8 @@ def _moments_per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     yield from flush()
 
 
-def _decomposed(partials: Arrays) -> Result:
+def _decomposed(min_rows: int, partials: Arrays) -> Result:
+    """A category's row of components, or none if it has too few rows."""
     moments = _merged(partials)
     scale = _reciprocal(moments["greatest"][0] - moments["least"][0])
     covariance = moments["scatter"][0] * np.outer(scale, scale) / max(moments["n_rows"][0] - 1, 1)
@@ -192,7 +197,8 @@ def _decomposed(partials: Arrays) -> Result:
     sizes = np.abs(axes)
     leading = (sizes >= sizes.max(axis=1, keepdims=True) - _LOADING_TIE).argmax(axis=1)
     signs = np.sign(np.take_along_axis(axes, leading[:, None], axis=1))
-    return {**moments, "eigenvalues": eigenvalues[None], "axes": (axes * signs)[None]}
+    row = {**moments, "eigenvalues": eigenvalues[None], "axes": (axes * signs)[None]}
+    return {name: values[moments["n_rows"] >= min_rows] for name, values in row.items()}
 
 
 def _reciprocal(values: np.ndarray) -> np.ndarray:

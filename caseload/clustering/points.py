@@ -28,7 +28,8 @@ class Points:
 
     ``frame`` has the ``keys``, the coordinates ``point``, the ``weight`` (number of rows at the point) and
     ``point_id`` (least id among those rows). Within a group all points have the same length, at most
-    ``n_dims``. Where the groups have been measured, there are at most ``n_groups``, with names of ``name_bytes``.
+    ``n_dims``. Where the groups have been measured, there are at most ``n_groups``, with names of ``name_bytes``
+    and, if the points are labelled, ``most_clusters`` in each.
     """
 
     frame: DataFrame
@@ -36,6 +37,7 @@ class Points:
     n_dims: int
     n_groups: float = math.inf
     name_bytes: int = 0
+    most_clusters: float = math.inf
 
     def with_frame(self, frame: DataFrame, *more_keys: str, n_parts: float = math.inf) -> Self:
         """Other points of the same space, optionally with each group cut into at most ``n_parts`` finer ones."""

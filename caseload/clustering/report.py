@@ -50,11 +50,12 @@ def cluster_report(rows: DataFrame, cluster: str, lines: Sequence[Line], by: Seq
     clusters = aggregate(clustered, keys, {"size": "count(1)", **aggregates})
     for column in dict.fromkeys(line.column for line in lines if line.statistic in QUARTILES):
         shares = {f"{name}_{column}": share for name, share in QUARTILES.items()}
-        clusters = clusters.join(quantiles(clustered, column, shares, keys).select(*keys, *shares), keys, "left")
+        quartiles = quantiles(clustered, column, shares, keys).select(*keys, *shares)
+        clusters = clusters.join(quartiles.hint("merge"), keys, "left")
 
     size = F.col("size")
     by_size = Scan(by, [-size, cluster], running={"_no": F.lit(1)}, totals={"_all": size})
-    numbered = scan_groups(stage(clusters), by_size)
+    numbered = scan_groups(stage(clusters).unsplit, by_size)
     numbered = numbered.withColumns({"cluster_no": F.col("_no").cast("int"), "share": size / F.col("_all")})
     entries = [
         f"struct({line_no}, {sql.text(line.section)}, {sql.text(line.label)}, double({sql.quoted(line.figure)}))"

@@ -5,11 +5,14 @@ from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseload.clustering.algorithms import ALGORITHMS, algorithm_named
-from caseload.clustering.kmeans import KMeans, labelled_points
+from caseload.clustering.arrays import Arrays, Result
+from caseload.clustering.folds import revise, with_group_rows
+from caseload.clustering.kmeans import CENTRES, KMeans, labelled_points
 from caseload.clustering.model import ClusterModel
 from caseload.clustering.pca import fewest_components, fit_components
 from caseload.clustering.points import CATEGORY, Points, Population
@@ -97,14 +100,13 @@ def study(population: Population, cluster_counts: Sequence[int] = range(3, 10))
     projection = components.projection(F.coalesce(fewest_components(), F.lit(_FALLBACK_COMPONENTS)), whiten=True)
     points = projection.points(population.points)
     centres = KMeans().fit(points, cluster_counts)
-    scores = stage(clustering_scores(labelled_points(points, centres)))
+    labelled = labelled_points(points, centres)
+    scores = labelled.model(clustering_scores(labelled), max(cluster_counts))
 
-    best_count = F.max_by("n_clusters", F.struct("silhouette_avg", -F.col("n_clusters"))).alias("n_clusters")
-    best = scores.unsplit.narrowed(lambda df: df.groupBy(CATEGORY).agg(best_count))
-    chosen = stage(lookup_join(centres.unsplit.frame, best, [CATEGORY, "n_clusters"], "left_semi"))
-    found = chosen.unsplit.frame.groupBy(CATEGORY).agg(F.max("cluster_no").alias("n_clusters"))
-    choices = projection.table.unsplit.frame.select(CATEGORY, "n_comps").join(found.hint("merge"), CATEGORY)
-    return Study(ClusterModel(projection, chosen), choices, components.scree(), scores.frame)
+    rated = with_group_rows(centres, scores, labelled.keys)
+    model = ClusterModel(projection, revise(rated, [CATEGORY], _best_fit, f"n_clusters int, {CENTRES}", "cluster_no"))
+    choices = model.steps.frame.where("cluster_no = 1").select(CATEGORY, "n_comps", "n_clusters")
+    return Study(model, choices, components.scree(), scores.frame)
 
 
 def compare_algorithms(points: Points, n_clusters: int, names: Sequence[str] = tuple(ALGORITHMS)) -> DataFrame:
@@ -146,6 +148,14 @@ def select_clustering(points: Points, names: Sequence[str], cluster_counts: Sequ
     return Selection(scored, checkpoint(scores.withColumn("is_best", is_best)))
 
 
+def _best_fit(centres: Arrays) -> Result:
+    """The centres with the best mean silhouette, of the lowest count if several tie, and how many they are."""
+    counts = centres["n_clusters"]
+    best = np.flatnonzero(counts == counts[np.lexsort((counts, -centres["silhouette_avg"]))[0]])
+    kept = {name: centres[name][best] for name in ("cluster_no", "centre", "n_points")}
+    return {"n_clusters": np.full(len(best), len(best)), **kept}
+
+
 def _waves(counts: range) -> Iterator[range]:
     """Ever longer stretches of the counts: most series end early, and the few that go on are cheap."""
     length = 1

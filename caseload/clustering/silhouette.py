@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseload.clustering.arrays import Arrays, Result, runs_of
+from caseload.clustering.folds import revise
 from caseload.clustering.geometry import NOISE, squared_distances, squared_length, vector_aggregate
 from caseload.clustering.group_map import SOURCE_ROW, map_groups
 from caseload.clustering.points import Points
@@ -82,12 +83,17 @@ def _euclidean_means(labelled: Points, tolerance: float) -> DataFrame:
         return _mean_distances(points, summary, distance_sum, summary.observed["most_cells"])
 
     def inaccurate(points: Points, summary: Staged) -> DataFrame:
-        errors = _scored(estimated(_probes(points), summary)).selectExpr("*", "silhouette - exact AS error")
-        figures = {"worst": "max(abs(error))", "of_mean": "abs(sum(weight * error) / sum(weight))"}
-        too_large = f"worst > {_WORST_ERROR} OR of_mean > {_ERROR_OF_MEAN}"
-        return aggregate(errors, labelled.keys, figures).where(too_large).select(*labelled.keys)
+        figures = ("point_id", "weight", "zeroifnull(silhouette - exact) AS error")
+        errors = points.model(_scored(estimated(_probes(points), summary)).selectExpr(*points.keys, *figures), _PROBES)
+        return revise(errors, points.keys, _if_too_large, "worst double", "point_id").frame.select(*points.keys)
 
-    return estimated(labelled, narrow_cells(labelled, tolerance, ["cluster_no"], inaccurate))
+    return estimated(labelled, narrow_cells(labelled, tolerance, ["cluster_no"], inaccurate, labelled.most_clusters))
+
+
+def _if_too_large(probes: Arrays) -> Result:
+    """One row for a group whose probes are estimated too badly, and none for any other."""
+    worst, of_mean = np.abs(probes["error"]).max(), abs(np.average(probes["error"], weights=probes["weight"]))
+    return {"worst": np.array([worst] if worst > _WORST_ERROR or of_mean > _ERROR_OF_MEAN else [])}
 
 
 def _probes(labelled: Points) -> Points:

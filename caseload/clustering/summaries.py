@@ -159,6 +159,7 @@ def narrow_cells(
     tolerance: float = FINE,
     apart: Sequence[str] = (),
     inaccurate: Callable[[Points, Staged], DataFrame] | None = None,
+    n_parts: float = math.inf,
 ) -> Staged:
     """The summary of cells that hold all points and never span two values of the columns ``apart``.
 
@@ -166,21 +167,24 @@ def narrow_cells(
     ``tolerance`` times the number of dimensions times that from the part's mean. From ``1 / tolerance`` dimensions on
     any cells meet that, so a caller can also return the keys of the groups whose summary it finds ``inaccurate``.
     Only the groups that fail are divided again, into twice as many cells. No part has more than ``most_cells``.
+    A bound ``n_parts`` on the parts of a group can prove the summary small beforehand, which spares a checkpoint.
     """
     keys, settled = list(points.keys), []
     n_cells = min(STRATUM_SIZE, math.ceil(STRATUM_SIZE * (FINE / tolerance) ** 3))
-    parts, summarise = points.with_frame(points.frame, *apart), Fold(_cell_sums, 2 + points.n_dims, _cell_means, _CELL)
+    parts = points.with_frame(points.frame, *apart, n_parts=n_parts)
+    summarise = Fold(_cell_sums, 2 + points.n_dims, _cell_means, _CELL)
     while True:
-        summary = summarise.over(parts.frame, stage(with_slots(weighted_sample(parts, n_cells))), parts.keys)
-        summary = replace(summary, observed={"most_cells": n_cells})
+        landmarks = parts.model(with_slots(weighted_sample(parts, n_cells)), n_cells)
+        summary = replace(summarise.over(parts.frame, landmarks, parts.keys), observed={"most_cells": n_cells})
         # A part that left half of its cells unused has no more distinct places to give them to.
         divisible = summary.frame.where(f"cell_no = {n_cells // 2}")
         if divisible.isEmpty():
             break
-        faulty = divisible.where(f"width > {tolerance}").select(*keys)
-        failing = stage(faulty.union(inaccurate(points.with_frame(parts.frame), summary)) if inaccurate else faulty)
-        if failing.n_rows:
-            failing = stage(lookup_join(divisible.select(*keys), failing, keys, "left_semi").distinct())
+        faulty = [divisible.where(f"width > {tolerance}").select(*keys)]
+        faulty += [inaccurate(points.with_frame(parts.frame), summary)] if inaccurate else []
+        if all(groups.isEmpty() for groups in faulty):
+            break
+        failing = stage(lookup_join(divisible.select(*keys), union_all(faulty), keys, "left_semi").distinct())
         if not failing.n_rows:
             break
         settled.append(lookup_join(summary.frame, failing, keys, "left_anti"))

@@ -7,7 +7,7 @@ from functools import cached_property
 from typing import Any, Self
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -52,6 +52,14 @@ class Staged:
         """The table after a change that doesn't make it larger; the measured size stays as an upper bound."""
         return replace(self, frame=change(self.frame), held=None)
 
+    def with_numbers(self, **numbers: Column) -> Self:
+        """The table with new columns of numbers or flags. One that is held stays so, and costs no Spark job."""
+        frame = self.frame.withColumns(numbers)
+        if self.held is None:
+            return replace(self, frame=frame, n_bytes=self.n_bytes + self.n_rows * len(numbers) * _SLOT_BYTES)
+        added = frame.select(*numbers)
+        return hold(frame.sparkSession, beside(self.held, _as_arrow(added.collect(), added.schema)), frame.schema)
+
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute a table once and keep it in the shared folder, where it outlives any executor."""
@@ -92,6 +100,11 @@ def hold(spark: SparkSession, table: pa.Table, schema: T.StructType) -> Staged:
     return Staged(spark.createDataFrame(table, schema), table.num_rows, table.nbytes, {}, table)
 
 
+def beside(left: pa.Table, right: pa.Table) -> pa.Table:
+    """The columns of two held tables of equal length."""
+    return pa.table([*left.columns, *right.columns], [*left.column_names, *right.column_names])
+
+
 def spread(stored: DataFrame, *id_columns: str) -> DataFrame:
     """Give every core a share of a file scan or checkpoint before heavy work. Large inputs pass unshuffled.
 
@@ -104,8 +117,7 @@ def spread(stored: DataFrame, *id_columns: str) -> DataFrame:
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | T.StructType) -> DataFrame:
     """Parameters or schema facts as a table that the optimiser knows to be small."""
     struct = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(_as_arrow(rows, struct), struct)
 
 
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
@@ -116,6 +128,11 @@ def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def _as_arrow(rows: Iterable[Sequence], schema: T.StructType) -> pa.Table:
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
 def _written(df: DataFrame, folder: str, by: Sequence[str], **write_options: int | str) -> DataFrame:
     df.write.options(**write_options).partitionBy(*by).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -48,13 +48,13 @@ def cluster_study(spark: SparkSession, data_dir: str, out_dir: str | None = None
     found = study(patients(profiles, "program_type"))
     found.model.save(store.section("model"))
 
-    placed = found.model.predict(patients(profiles, "program_type", keep=profiles.columns))
+    placed = found.model.predict(patients(profiles, "program_type", keep=profiles.columns), "n_comps", "n_clusters")
     outcome = ("n_comps", "n_clusters", "cluster_no")
-    labelled = lookup_join(placed, found.choices, [CATEGORY]).select(*profiles.columns, *outcome)
+    labelled = placed.select(*profiles.columns, *outcome)
     saved = store.save_all({"scree": found.scree, "silhouettes": found.scores, "labelled_patients": labelled})
 
     report = cluster_report(saved["labelled_patients"], "cluster_no", REPORT_LINES, by=["program_type"])
-    store.save("report", clusters_as_columns(stage(report).unsplit.frame, by=["program_type"]))
+    store.save("report", clusters_as_columns(report, by=["program_type"]))
     return saved["labelled_patients"].select("patient_id", "program_type", *outcome)
 
 

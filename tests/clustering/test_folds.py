@@ -6,11 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from caseload.clustering.folds import with_group_rows
 from caseload.clustering.kmeans import KMeans
 from caseload.clustering.summaries import COARSE, narrow_cells, weighted_sample
+from caseload.operators.staging import hold, stage
 from caseload.session import BROADCAST_BYTES, session_setting
 from tests.support.points import column_by_id, points_of
-from tests.support.rows import table
+from tests.support.rows import assert_rows, table
 
 _X = np.random.default_rng(3).uniform(size=(600, 2))
 
@@ -67,3 +69,22 @@ def test_a_model_is_fetched_at_once_only_if_its_bound_is_small(spark):
     measured, sample = replace(unmeasured, n_groups=1), weighted_sample(unmeasured, 10)
     assert measured.model(sample, 10).held.num_rows == 10
     assert unmeasured.model(sample, 10).held is None and measured.model(sample, 10**9).held is None
+
+
+@pytest.mark.parametrize(("limit", "is_held"), [(2**25, True), (2000, False), (0, False)])
+def test_models_are_joined_without_spark_only_if_all_copies_fit(spark, limit, is_held):
+    centres = stage(table(spark, "category string, n int", ("a", 1), ("a", 2), ("a", 3), ("b", 4), (None, 5)))
+    per_group = stage(table(spark, "category string, note string", ("a", "x" * 1000), ("c", ""), (None, "")))
+    with session_setting(spark, BROADCAST_BYTES, str(limit)):
+        joined = with_group_rows(centres, per_group, ["category"])
+        nothing = with_group_rows(stage(centres.frame.where("n > 5")), per_group, ["category"])
+    assert_rows(joined.frame, [("a", n, "x" * 1000) for n in (1, 2, 3)])
+    assert (joined.held is not None) == is_held and nothing.frame.isEmpty()
+
+
+def test_added_numbers_count_towards_the_size_of_a_model(spark):
+    rows = table(spark, "n long", (1,), (2,))
+    for model in (stage(rows), hold(spark, rows.toArrow(), rows.schema)):
+        wider = model.with_numbers(twice=2 * F.col("n"))
+        assert_rows(wider.frame, [(1, 2), (2, 4)])
+        assert sorted(wider.local_copy["twice"].to_pylist()) == [2, 4] and wider.n_bytes > model.n_bytes
