@@ -2,15 +2,17 @@
 
 import random
 import tracemalloc
+from functools import partial
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from caseload.llm import fingerprints, simhash
-from caseload.llm.words import overlapping_stretches
+from caseload.llm import fingerprints, sentence_spans, simhash
+from caseload.llm.words import overlapping_stretches, stretches
 
 _WAYS = {
     "minhash": (fingerprints, fingerprints.OnePermutationMinHash().signatures),
@@ -43,3 +45,31 @@ def test_a_long_text_needs_little_more_memory_than_its_size(way, monkeypatch):
     tracemalloc.stop()
     monkeypatch.setattr(module, "overlapping_stretches", lambda texts, _: [(np.arange(len(texts)), texts)])
     assert np.array_equal(in_parts, compute(texts)) and peak < 3 * len(long)
+
+
+def _spans(texts, cut, spans=sentence_spans.SentenceSpans()):
+    with patch.object(sentence_spans, "stretches", cut):
+        return spans._spans_of(texts, 0)
+
+
+def _uncut(texts):
+    return [(np.arange(len(texts)), texts)]
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.none() | st.text("aé  .\n", max_size=60), min_size=1), st.integers(1, 9), st.integers(1, 2))
+def test_sentence_spans_are_the_same_wherever_a_text_is_cut(texts, n_bytes, span_sentences):
+    texts, spans = pa.array(texts, pa.string()), sentence_spans.SentenceSpans(span_sentences, span_words=2)
+    assert np.array_equal(_spans(texts, partial(stretches, n_bytes=n_bytes), spans), _spans(texts, _uncut, spans))
+
+
+@pytest.mark.parametrize("n_closing", [0, 70], ids=["one endless sentence", "prose"])
+def test_the_sentence_spans_of_a_long_text_need_little_more_memory_than_its_size(n_closing):
+    vocabulary = [f"Wörd{number}" + "." * (number < n_closing) for number in range(999)]
+    long = "One. Two. " + " ".join(random.Random(5).choices(vocabulary, k=800_000))
+    texts = pa.array(["two words", long, None, " " * 600_000 + "far apart" + " " * 600_000])
+    tracemalloc.start()
+    in_parts = _spans(texts, stretches)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(in_parts[0]) and np.array_equal(in_parts, _spans(texts, _uncut)) and peak < 3 * len(long)
