@@ -9,7 +9,7 @@ from caseload.clustering.hierarchy import ward
 from caseload.session import SLICE_ROWS, session_setting
 from tests.support import brute_force as exact
 from tests.support.points import column_by_id, points_of
-from tests.support.rows import table
+from tests.support.rows import estimate_digits, table
 
 _COUNTS = [3, 4, 5, 6]
 
@@ -68,6 +68,23 @@ def test_rounds_in_spark_and_in_a_task_make_the_same_merges_despite_ties(spark,
     assert len(in_one_task) == len(x) - 1
 
 
+def test_size_estimates_stay_short_however_many_rounds_spark_plays(spark, monkeypatch):
+    x, has_large_group, sizes = np.random.default_rng(24).normal(size=(300, 2)), contraction._has_large_group, []
+    points = points_of(spark, x).stored()
+    links = table(spark, "category string, point_id long, other long", *[("all", *ends) for ends in links_of(x)])
+    in_one_task = sorted(contraction.contract(points, links).collect())
+
+    def watched(clusters, keys):
+        assert estimate_digits(clusters.frame) < 100
+        sizes.append(clusters.n_rows)
+        return has_large_group(clusters, keys)
+
+    monkeypatch.setattr(contraction, "_has_large_group", watched)
+    with session_setting(spark, SLICE_ROWS, "30"):
+        assert sorted(contraction.contract(points, links).collect()) == in_one_task
+    assert len(sizes) > 7
+
+
 def test_ids_have_no_say_and_separate_lines_are_cut_across(spark):
     # Each line is a piece of the graph by itself, and every distance on it ties.
     x = np.array([[along / 100, 0.4 * line] for line in range(4) for along in range(800)])

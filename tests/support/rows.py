@@ -55,3 +55,8 @@ def _equal(got, wanted) -> bool:
     if isinstance(got, float) and wanted is not None:
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(got) and math.isnan(wanted))
     return got == wanted
+
+
+def estimate_digits(df) -> int:
+    """The number of digits of the size in bytes that Spark expects."""
+    return len(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
