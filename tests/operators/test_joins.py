@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from caseload.operators import joins, keyed, sets
 from caseload.operators.staging import collect_at_most, stage
 from caseload.session import session_setting
-from tests.support.rows import assert_rows, plan_of, table
+from tests.support.rows import assert_rows, estimate_digits, plan_of, table
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -65,6 +65,16 @@ def test_versions_are_thinned_out_before_the_shuffle(spark):
     assert_rows(last, [(0, 98), (1, 99)])
 
 
+def test_a_row_that_is_first_of_several_keys_is_stored_once(spark):
+    rows = [(1, 7, "a", 2), (2, 7, "a", 1), (3, 7, "b", 1), (4, 8, None, 5), (5, None, "c", 0), (6, None, None, 0)]
+    visits = table(spark, "id long, who int, place string, day int", *rows)
+    keys = {"overall": ["who"], "there": ["who", "place"], "of_place": ["place"]}
+    firsts = keyed.first_per_each_key(visits, "id", keys, ["day", "id"])
+    for name, ids in {"overall": [2, 4], "there": [2, 3], "of_place": [2, 3, 5]}.items():
+        assert_rows(firsts[name], [row for row in rows if row[0] in ids])
+    assert spark.read.parquet(*{path for df in firsts.values() for path in df.inputFiles()}).count() == 4
+
+
 def test_upsert_replaces_whole_rows(spark):
     stored, load = table(spark, "k int, v int", (1, 1), (2, 2)), table(spark, "k int, v int", (2, None), (3, 3))
     assert_rows(keyed.upsert(stored, load, ["k"]), [(1, 1), (2, None), (3, 3)])
