@@ -28,15 +28,23 @@ _TIME_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+CSV_FILE_ROWS = 100_000
 
-def write_csv(df: DataFrame, folder: str, separator: str = ",", decimal: str = ",") -> None:
-    """Write CSV files with a header into a new folder. Null, NaN and empty text become empty fields."""
+
+def write_csv(
+    df: DataFrame, folder: str, separator: str = ",", decimal: str = ",", file_rows: int = CSV_FILE_ROWS
+) -> None:
+    """Write CSV files with a header into a new folder. Null, NaN and empty text become empty fields.
+
+    Fields may hold line breaks, so a reader can't split a file. A new one therefore begins after ``file_rows`` rows.
+    """
     fractions = {
         field.name: replace(nan_to_null(named(field.name)).cast("string"), ".", decimal)
         for field in df.schema
         if isinstance(field.dataType, T.FractionalType)
     }
-    marked_writer(df.withColumns(fractions)).options(sep=separator, **_CSV_OPTIONS, **_TIME_OPTIONS).csv(folder)
+    writer = marked_writer(df.withColumns(fractions))
+    writer.options(sep=separator, maxRecordsPerFile=file_rows, **_CSV_OPTIONS, **_TIME_OPTIONS).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, columns: Sequence[str], separator: str = ",") -> DataFrame:

@@ -92,6 +92,14 @@ def test_csv_has_decimal_commas_and_empty_fields(spark, tmp_path):
     assert next((tmp_path / "csv").glob("*.csv")).read_text() == 'id,x,t\n1,"36,0",a.b\n2,,\n3,,\n'
 
 
+def test_a_large_partition_becomes_several_csv_files_that_each_have_the_header(spark, tmp_path):
+    df, folder = spark.range(250_000, numPartitions=1).withColumn("text", F.lit("two\nlines")), str(tmp_path / "csv")
+    exports.write_csv(df, folder)
+    found = exports.read_csv(spark, folder, df.columns)
+    assert_rows(found.groupBy(F.input_file_name()).count().select("count"), [(100_000,), (100_000,), (50_000,)])
+    assert df.exceptAll(found.withColumn("id", F.col("id").cast("long"))).isEmpty()
+
+
 def test_json_lines_keep_null_and_empty_apart(spark, tmp_path):
     rows = [
         (datetime(2019, 1, 2, 3, 4, 5, 678901), ' "\r\n\u2028😀\0', ["", None], {"x": math.inf}),
