@@ -8,7 +8,7 @@ from caseload.clustering import contraction
 from caseload.clustering.hierarchy import ward
 from caseload.session import SLICE_ROWS, session_setting
 from tests.support import brute_force as exact
-from tests.support.points import column_by_id, points_of
+from tests.support.points import column_by_id, points_of, population_of
 from tests.support.rows import estimate_digits, table
 
 _COUNTS = [3, 4, 5, 6]
@@ -85,6 +85,24 @@ def test_size_estimates_stay_short_however_many_rounds_spark_plays(spark, monkey
     assert len(sizes) > 7
 
 
+def test_a_small_group_keeps_its_tree_through_the_rounds_of_a_large_one(spark, monkeypatch):
+    random, last_rounds = np.random.default_rng(25), contraction._last_rounds
+    groups = {"large": random.normal(size=(200, 2)), "small": random.normal(size=(25, 2))}
+    points = population_of(spark, groups).points
+    ends = [(name, *pair) for name, shift in zip(groups, (0, 200)) for pair in links_of(groups[name]) + shift]
+    links = table(spark, "category string, point_id long, other long", *ends)
+    in_tasks = sorted(contraction.contract(points, links).collect())
+
+    def watched(clusters, left_links, keys):
+        assert max(estimate_digits(clusters), estimate_digits(left_links)) < 100
+        return last_rounds(clusters, left_links, keys)
+
+    monkeypatch.setattr(contraction, "_last_rounds", watched)
+    with session_setting(spark, SLICE_ROWS, "90"):
+        assert sorted(contraction.contract(points, links).collect()) == in_tasks
+    assert len(in_tasks) == 199 + 24
+
+
 def test_ids_have_no_say_and_separate_lines_are_cut_across(spark):
     # Each line is a piece of the graph by itself, and every distance on it ties.
     x = np.array([[along / 100, 0.4 * line] for line in range(4) for along in range(800)])
