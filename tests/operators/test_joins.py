@@ -33,6 +33,15 @@ def test_size_is_measured_in_bytes_not_rows(spark):
     assert not stage(long_texts).is_small and stage(spark.range(40_000)).is_small
 
 
+def test_a_loop_of_lookups_keeps_its_rows_its_measures_and_a_short_size_estimate(spark, either_size):
+    steps = stage(spark.range(100).selectExpr("id", "(id + 1) % 100 AS next"))
+    for _ in range(9):
+        onward = steps.narrowed(lambda df: df.toDF("next", "after"))
+        steps = stage(joins.lookup_join(steps.frame, onward, ["next"]).selectExpr("id", "after AS next"))
+        assert estimate_digits(steps.frame) < 100 and (steps.n_rows, steps.n_bytes) == (100, 1600)
+    assert_rows(steps.frame, [(start, (start + 2**9) % 100) for start in range(100)])
+
+
 def test_fetching_too_many_rows_fails_rather_than_cutting(spark):
     with pytest.raises(ValueError, match="More than 2 ids"):
         collect_at_most(spark.range(3), 2, "ids")
