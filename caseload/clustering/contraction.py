@@ -21,7 +21,7 @@ from caseload.clustering.arrays import Arrays, Result, as_arrays
 from caseload.clustering.group_map import reduce_groups
 from caseload.clustering.points import Points
 from caseload.clustering.spatial_search import nearest_targets
-from caseload.operators.joins import lookup_join
+from caseload.operators.joins import lookup_join, node_join
 from caseload.operators.reshape import union_all
 from caseload.operators.staging import Staged, checkpoint, stage
 from caseload.session import SLICE_ROWS, run_together, size_limit, task_count
@@ -94,8 +94,8 @@ def _with_ends(links: DataFrame, clusters: Staged, keys: list[str]) -> DataFrame
             lambda df: df.selectExpr(*keys, f"point_id AS {end}", f"struct(point, weight, n_points, peak) AS {name}")
         )
 
-    with_first = lookup_join(links, at("point_id", "a"), [*keys, "point_id"], "inner")
-    return lookup_join(with_first, at("other", "b"), [*keys, "other"], "inner")
+    with_first = node_join(links, at("point_id", "a"), [*keys, "point_id"], "inner")
+    return node_join(with_first, at("other", "b"), [*keys, "other"], "inner")
 
 
 def _priced(links: DataFrame, clusters: Staged, space: Points) -> DataFrame:
@@ -127,7 +127,7 @@ def _free_choices(clusters: Staged, space: Points, n_candidates: int) -> DataFra
     cut_short = found.where(F.size("ids") == n_candidates)
     bounds = cut_short.groupBy(*keys, "point_id").agg(F.expr(f"min({beyond}) AS bound"))
     links = found.select(*keys, "point_id", F.explode("ids").alias("other")).where("point_id != other")
-    choices = lookup_join(_cheapest(_priced(links, clusters, space), keys), bounds, [*keys, "point_id"])
+    choices = node_join(_cheapest(_priced(links, clusters, space), keys), bounds, [*keys, "point_id"])
     return choices.selectExpr("*", "bound IS NULL OR rise < bound AS is_certain")
 
 
@@ -140,13 +140,13 @@ def _unions(choices: DataFrame, clusters: Staged, keys: list[str]) -> DataFrame:
 
 def _after(clusters: Staged, unions: Staged, keys: list[str]) -> DataFrame:
     merged = unions.narrowed(lambda df: df.selectExpr(*keys, "explode(array(point_id, other)) AS point_id"))
-    return lookup_join(clusters.frame, merged, [*keys, "point_id"], "left_anti").unionByName(unions.frame.drop("other"))
+    return node_join(clusters.frame, merged, [*keys, "point_id"], "left_anti").unionByName(unions.frame.drop("other"))
 
 
 def _pooled(links: DataFrame, unions: Staged, keys: list[str]) -> DataFrame:
     def renamed(links: DataFrame, end: str) -> DataFrame:
         names = unions.narrowed(lambda df: df.selectExpr(*keys, f"other AS {end}", "point_id AS kept"))
-        return lookup_join(links, names, [*keys, end]).withColumn(end, F.coalesce("kept", end)).drop("kept")
+        return node_join(links, names, [*keys, end]).withColumn(end, F.coalesce("kept", end)).drop("kept")
 
     moved = renamed(renamed(links, "point_id"), "other")
     return moved.where("point_id != other").selectExpr(*keys, *LINK_ENDS).distinct()

@@ -18,7 +18,7 @@ from caseload.clustering.neighbours import N_NEIGHBOURS
 from caseload.clustering.points import Points
 from caseload.clustering.spatial_search import nearest_targets
 from caseload.clustering.summaries import Cells
-from caseload.operators.joins import lookup_join
+from caseload.operators.joins import lookup_join, node_join
 from caseload.operators.ordered import Scan, number_rows, scan_groups
 from caseload.operators.staging import checkpoint, stage
 
@@ -87,7 +87,7 @@ def _cut(members: Cells, places: Points, merges: DataFrame, order: Sequence[str]
     last = last.narrowed(lambda df: df.where(F.col("nth_last") < max(counts)))
     earlier = lookup_join(merges, last, by_id, "left_anti").withColumnRenamed("into", "other")
     pieces = with_pieces(places, earlier).selectExpr(*by_cell, "piece", "point_id AS name")
-    finest = lookup_join(members.members.frame, pieces, by_cell).drop("cell").withColumnRenamed("piece", "cell")
+    finest = node_join(members.members.frame, pieces, by_cell).drop("cell").withColumnRenamed("piece", "cell")
 
     last = last.narrowed(lambda df: df.withColumnRenamed("point_id", "name"))
     summary = lookup_join(Cells(places.with_frame(finest)).summary(name="min(name)"), last, [*keys, "name"])

@@ -29,7 +29,7 @@ from caseload.clustering.margins import earliest_together, with_true_margins
 from caseload.clustering.points import Points
 from caseload.clustering.summaries import SEED, STRATUM_SIZE, weighted_sample
 from caseload.operators.components import connected_components
-from caseload.operators.joins import lookup_join
+from caseload.operators.joins import lookup_join, node_join
 from caseload.operators.staging import Staged, checkpoint, stage
 from caseload.session import SLICE_ROWS, run_together, shuffle_partitions, size_limit, task_count
 
@@ -90,7 +90,7 @@ def with_pieces(points: Points, links: DataFrame) -> DataFrame:
     """Add a ``piece`` that is equal for the points which links from ``point_id`` to ``other`` connect."""
     one, other = (F.xxhash64(*points.keys, end) for end in ("point_id", "other"))
     roots = connected_components(links.select(one, other))
-    rooted = lookup_join(points.frame.withColumn("node", one), roots, ["node"])
+    rooted = node_join(points.frame.withColumn("node", one), roots, ["node"])
     return rooted.withColumn("piece", F.coalesce("root", "node")).drop("root", "node")
 
 

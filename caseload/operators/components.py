@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseload.operators.joins import lookup_join
+from caseload.operators.joins import node_join
 from caseload.operators.staging import Staged, stage
 
 _LINKS_PER_TASK = 2**19
@@ -69,8 +69,8 @@ def _moved_to_parents(links: Staged) -> DataFrame:
     def parents(*names: str) -> Staged:
         return links.narrowed(lambda frame: frame.groupBy("node").agg(F.min("root")).toDF(*names))
 
-    both = lookup_join(links.frame, parents("node", "node_parent"), ["node"])
-    both = lookup_join(both, parents("root", "root_parent"), ["root"])
+    both = node_join(links.frame, parents("node", "node_parent"), ["node"])
+    both = node_join(both, parents("root", "root_parent"), ["root"])
     moved = both.selectExpr(
         "IF(root = node_parent, node, node_parent) AS one",
         "coalesce(root_parent, root) AS other",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from caseload.clustering import contraction
 from caseload.clustering.hierarchy import ward
-from caseload.session import SLICE_ROWS, session_setting
+from caseload.session import BROADCAST_BYTES, SLICE_ROWS, session_setting
 from tests.support import brute_force as exact
 from tests.support.points import column_by_id, points_of, population_of
 from tests.support.rows import estimate_digits, table
@@ -103,6 +103,19 @@ def test_a_small_group_keeps_its_tree_through_the_rounds_of_a_large_one(spark, m
     assert len(in_tasks) == 199 + 24
 
 
+def test_many_clusters_are_shuffled_instead_of_broadcast_and_give_the_same_cuts(spark, broadcast_rows):
+    random = np.random.default_rng(26)
+    points = population_of(spark, {name: random.normal(size=(150, 2)) for name in ("one", "other")}).points
+    with_broadcasts = sorted(ward(points, _COUNTS).frame.collect())
+    assert max(broadcast_rows) == 300
+
+    broadcast_rows.clear()
+    # The bare values of all 300 clusters fit this limit, but their hash tables don't.
+    with session_setting(spark, BROADCAST_BYTES, "40000"), session_setting(spark, SLICE_ROWS, "100"):
+        assert sorted(ward(points, _COUNTS).frame.collect()) == with_broadcasts
+    assert max(broadcast_rows) < 40
+
+
 def test_ids_have_no_say_and_separate_lines_are_cut_across(spark):
     # Each line is a piece of the graph by itself, and every distance on it ties.
     x = np.array([[along / 100, 0.4 * line] for line in range(4) for along in range(800)])

@@ -59,3 +59,18 @@ def either_size(request):
     """Run a test once on each route."""
     if request.param == "large":
         request.getfixturevalue("as_if_large")
+
+
+@pytest.fixture
+def broadcast_rows(spark, monkeypatch) -> list[int]:
+    """The number of rows of each table that is marked for a broadcast join during the test."""
+    frame_type, counts = type(spark.range(0)), []
+    hint = frame_type.hint
+
+    def counted(df, name, *parameters):
+        if name == "broadcast":
+            counts.append(df.count())
+        return hint(df, name, *parameters)
+
+    monkeypatch.setattr(frame_type, "hint", counted)
+    return counts

@@ -3,6 +3,7 @@
 import random
 
 from caseload.operators.components import connected_components
+from caseload.session import BROADCAST_BYTES, session_setting
 from tests.support.rows import assert_rows, table
 
 
@@ -12,3 +13,11 @@ def test_components_of_long_paths_over_many_tasks(spark):
     links = [link for path in paths for link in zip(path, path[1:])] + [(500, 500), (nodes[1], nodes[0])]
     found = connected_components(table(spark, "a bigint, b bigint", *links), links_per_task=10)
     assert_rows(found.frame, [(node, min(path)) for path in paths for node in path if node != min(path)])
+
+
+def test_parents_whose_bare_values_fit_the_limit_are_not_broadcast(spark, broadcast_rows):
+    pairs = spark.range(0, 4000, 2).selectExpr("id", "id + 1 AS next")
+    with session_setting(spark, BROADCAST_BYTES, "50000"):
+        found = connected_components(pairs, links_per_task=500)
+        assert found.is_small and not broadcast_rows
+    assert_rows(found.frame, [(root + 1, root) for root in range(0, 4000, 2)])
