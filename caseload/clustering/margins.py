@@ -18,7 +18,7 @@ from caseload.clustering.geometry import vector_aggregate
 from caseload.clustering.group_map import SOURCE_ROW, cogroup_in_slices, map_groups
 from caseload.clustering.points import Points
 from caseload.operators.expressions import aggregate, with_expressions
-from caseload.operators.joins import lookup_join
+from caseload.operators.joins import lookup_join, node_join
 from caseload.operators.ordered import number_rows
 from caseload.operators.staging import checkpoint
 
@@ -49,7 +49,7 @@ def with_true_margins(placed: DataFrame, members: Points) -> DataFrame:
     abroad = nearest(visits, "point_id").selectExpr(*by_id, "bound", "bound AS nearest")
     found = abroad.union(at_home.selectExpr(*by_id, "bound", f"bound / {_REACH}"))
     least = aggregate(found, by_id, {name: f"min({name}) - {_ROUNDING}" for name in ("bound", "nearest")})
-    bounded = lookup_join(placed, least, by_id)
+    bounded = node_join(placed, least, by_id)
     return checkpoint(bounded.withColumn("margin", F.greatest("margin", "bound")).drop("bound"))
 
 

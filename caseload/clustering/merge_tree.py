@@ -96,7 +96,7 @@ def with_pieces(points: Points, links: DataFrame) -> DataFrame:
 
 def _renamed(df: DataFrame, gone: Staged, keys: list[str], column: str) -> DataFrame:
     names = gone.narrowed(lambda merges: merges.select(*keys, F.col("point_id").alias(column), "root"))
-    return lookup_join(df, names, [*keys, column]).withColumn(column, F.coalesce("root", column)).drop("root")
+    return node_join(df, names, [*keys, column]).withColumn(column, F.coalesce("root", column)).drop("root")
 
 
 def _in_regions(clusters: Points, n_clusters: int, region_clusters: int, seed: int) -> Staged:
@@ -163,9 +163,9 @@ def _merged(placed: Staged, members: DataFrame, links: DataFrame, keys: list[str
         return placed.narrowed(lambda df: df.select(*keys, F.col("point_id").alias(column), "region", "region_points"))
 
     spark, by = links.sparkSession, [*keys, "region"]
-    links = lookup_join(links, regions("point_id"), [*keys, "point_id"], "inner")
-    links = lookup_join(links, regions("other"), [*by, "other"], "left_semi")
-    values = lookup_join(members, regions("point_id"), [*keys, "point_id"], "inner")
+    links = node_join(links, regions("point_id"), [*keys, "point_id"], "inner")
+    links = node_join(links, regions("other"), [*by, "other"], "left_semi")
+    values = node_join(members, regions("point_id"), [*keys, "point_id"], "inner")
     values = values.select(*by, "region_points", "point_id", "weight", F.posexplode("point").alias("axis", "value"))
     parts = [placed.frame, links.selectExpr(*by, "point_id", "other", "true AS link", "double(NULL) AS overlap")]
 

@@ -9,7 +9,7 @@ from caseload.clustering.algorithms import ALGORITHMS, algorithm_named
 from caseload.clustering.kmeans import KMeans
 from caseload.clustering.mean_shift import mean_shift
 from caseload.clustering.summaries import Cells, narrow_cells, weighted_sample
-from caseload.session import SLICE_ROWS, session_setting
+from caseload.session import BROADCAST_BYTES, SLICE_ROWS, session_setting
 from tests.support import brute_force as exact
 from tests.support.points import blobs, column_by_id, points_of, population_of
 from tests.support.rows import assert_rows, table
@@ -176,6 +176,16 @@ def test_average_linkage_is_exact_in_nine_dimensions_without_wider_regions(spark
     assert_exact_average_linkage(spark, x, np.ones(len(x), int), [5, 60, 250], region_clusters=220)
 
 
+def test_average_linkage_is_exact_without_broadcasting_many_clusters(spark, broadcast_rows, monkeypatch):
+    x = np.random.default_rng(19).normal(size=(300, 2))
+    # True margins are measured from the second pass on.
+    monkeypatch.setattr(merge_tree, "_HELD_UP", 0)
+    # The bare values of all 300 clusters fit this limit, but their hash tables don't.
+    with session_setting(spark, BROADCAST_BYTES, "50000"):
+        assert_exact_average_linkage(spark, x, np.ones(len(x), int), [5], region_clusters=150)
+    assert max(broadcast_rows) < 80
+
+
 def test_a_region_makes_only_merges_that_the_whole_group_would_make():
     random, n_merges = np.random.default_rng(18), 0
     for _ in range(300):
