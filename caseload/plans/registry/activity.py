@@ -154,9 +154,12 @@ def registry_cohort_datasets(spark: SparkSession, data_dir: str, out_dir: str |
     """Save the anonymous forms and the first visits overall, per year, centre and service; list their rows."""
     treatments = read_table(spark, data_dir, "treatments")
     store = DatasetStore.at(spark, out_dir)
-    first_visits = first_per_each_key(_dated_visits(treatments), "treatment_id", FIRST_VISIT_DATASETS, VISIT_ORDER)
-    cohorts = {"no_id": treatments.where(F.col("patient_id").isNull()), **first_visits}
-    members = append_tables(store.save_all(cohorts), "dataset_name")
+    first_visits = first_per_each_key(
+        _dated_visits(treatments), "treatment_id", FIRST_VISIT_DATASETS, VISIT_ORDER, few_valued=["yr_treatment"]
+    )
+    saved = store.save_all({"no_id": treatments.where(F.col("patient_id").isNull()), **first_visits})
+    others = {name: cohort for name, cohort in saved.items() if name not in first_visits}
+    members = append_tables(others, "dataset_name").unionByName(first_visits.appended("dataset_name"))
     return members.select("dataset_name", "treatment_id", "patient_id", "dt_start_treat")
 
 

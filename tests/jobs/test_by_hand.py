@@ -7,12 +7,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from caseload.operators import keyed
 from caseload.plans.directory import loading, publishing
 from caseload.plans.profiles import features as profile_features
 from caseload.plans.profiles import studies
 from caseload.plans.profiles.definitions import SOCIAL_FLAGS
 from caseload.plans.registry import activity, charts, cleaning, features, layout, profiling, typology
-from tests.support.rows import assert_rows
+from tests.support.rows import assert_rows, plan_of
 
 RED, BLACK = "color: red", "color: black"
 
@@ -62,6 +63,46 @@ def test_cohorts(spark, visits):
     assert_rows(result, [(name, member) for name, ids in members.items() for member in ids])
 
 
+def test_cohorts_of_forms_with_gaps_and_repeated_ids(spark, given, store):
+    early, late = date(2015, 1, 1), date(2016, 1, 1)
+    forms = given(
+        "treatments",
+        "treatment_id patient_id dt_start_treat yr_treatment center_id program_code",
+        (1, 7, early, None, None, None),
+        (2, 7, late, 2016, 1, ""),
+        (3, 8, early, 2017, 1, None),
+        (3, 8, early, 2017, 1, None),
+        (4, 8, late, 2011, 1, None),
+        (5, 8, late, None, 1, None),
+        (None, 9, early, 2015, 2, "a"),
+        (6, 9, early, 2016, 3, "a"),
+    )
+    members = {
+        "no_id": [],
+        "first_visit": [1, 3, 3, 6],
+        "year_first_visit": [2, 3, 3, 4, 6],
+        "center_new": [2, 3, 3, 6],
+        "program_new": [2, 6],
+    }
+    result = activity.registry_cohort_datasets(spark, forms, store.root).select("dataset_name", "treatment_id")
+    assert_rows(result, [(name, member) for name, ids in members.items() for member in ids])
+    for name, ids in members.items():
+        assert_rows(store.load(name).select("treatment_id"), [(member,) for member in ids])
+
+
+def test_cohorts_of_an_empty_registry(spark, given, store):
+    assert_rows(activity.registry_cohort_datasets(spark, given("treatments", "treatment_id"), store.root), [])
+    assert all(store.load(name).isEmpty() for name in ["no_id", *activity.FIRST_VISIT_DATASETS])
+
+
+def test_cohorts_share_their_scans(spark, visits, monkeypatch):
+    plans, checkpoint_table = [], keyed.checkpoint_table
+    monkeypatch.setattr(keyed, "checkpoint_table", lambda df: plans.append(plan_of(df)) or checkpoint_table(df))
+    plans.append(plan_of(activity.registry_cohort_datasets(spark, visits)))
+    choosing, listing = plans
+    assert choosing.count("FileScan") == 4 and choosing.count("1, Partial") == 3 and listing.count("FileScan") == 2
+
+
 def test_treatment_history(spark, visits):
     expected = [
         (2, 7, 3, 1, 0, None, None, None, None),
