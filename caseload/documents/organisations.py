@@ -20,6 +20,7 @@ from caseload.sources.keyed_table import KeyedTable
 
 KEY = ["org_id"]
 ARRIVAL_ORDER = ["doc_seq"]
+IS_REJECTED = "_is_rejected"
 
 # Columns whose name in a document isn't simply their own in camel case. The first three describe the download.
 _DOCUMENT_NAMES = {
@@ -55,16 +56,21 @@ def with_failing_fields(rows: DataFrame) -> DataFrame:
     return dated.withColumn("failing_fields", F.expr(sql.names_where(failures))).drop("_updated")
 
 
+def with_verdict(rows: DataFrame) -> DataFrame:
+    """Add ``IS_REJECTED`` to rows that have their ``failing_fields``. No dataset keeps this column."""
+    return rows.withColumn(IS_REJECTED, F.size("failing_fields") > 0)
+
+
 def check_and_reshape(rows: DataFrame) -> CheckedRows:
-    """Reject the rows that have failing fields, and reshape the others."""
-    checked = with_failing_fields(rows)
-    documents = reshape(checked.where("size(failing_fields) = 0").drop("failing_fields")).withColumns(
+    """Reject the rows that have failing fields, and reshape the others. Rows ``with_verdict`` aren't checked again."""
+    checked = rows if IS_REJECTED in rows.columns else with_verdict(with_failing_fields(rows))
+    documents = reshape(checked.where(~F.col(IS_REJECTED)).drop("failing_fields", IS_REJECTED)).withColumns(
         {
             "legalStatusId": F.expr("smallint(legalStatusId)"),
             "address": F.col("address").withField("zipCode", F.expr("smallint(address.zipCode)")),
         }
     )
-    return CheckedRows(documents, checked.where("size(failing_fields) > 0"))
+    return CheckedRows(documents, checked.where(IS_REJECTED).drop(IS_REJECTED))
 
 
 def reshape(rows: DataFrame) -> DataFrame:
@@ -107,14 +113,17 @@ def merge_download(rows: DataFrame, store: DatasetStore) -> DataFrame:
     return lookup_join(table.read(), outcomes, KEY).fillna("kept", "outcome")
 
 
-def upsert_arrivals(rows: DataFrame, store: DatasetStore, tag: str | None = None) -> None:
-    """Apply rows that may come in any order: a document gives way only to one with a greater ``doc_seq``."""
+def upsert_arrivals(rows: DataFrame, store: DatasetStore, tag: str | None = None, one_per_key: bool = False) -> None:
+    """Apply rows that may come in any order: a document gives way only to one with a greater ``doc_seq``.
+
+    ``one_per_key`` promises that no ``org_id`` repeats among the accepted rows, and no ``doc_seq`` among the others.
+    """
     documents, rejected = check_and_reshape(rows)
     run_together(
         store.spark,
         [
-            lambda: organisation_table(store).upsert(documents, tag),
-            lambda: organisation_quarantine(store).upsert(rejected, tag),
+            lambda: organisation_table(store).upsert(documents, tag, one_per_key),
+            lambda: organisation_quarantine(store).upsert(rejected, tag, one_per_key),
         ],
     )
 

@@ -80,11 +80,11 @@ def checkpoint_table(df: DataFrame, *by: str) -> DataFrame:
 
 
 @contextmanager
-def scratch_table(df: DataFrame, **write_options: int | str) -> Iterator[DataFrame]:
-    """Keep a table in a new folder below the shared one, and free that space after the block."""
+def scratch_table(df: DataFrame, *by: str, **write_options: int | str) -> Iterator[DataFrame]:
+    """Keep a table as ``checkpoint_table`` does, and free its new folder after the block."""
     folder = new_run_folder(df.sparkSession)
     try:
-        yield _written(df, folder, (), **write_options)
+        yield _written(df, folder, by, **write_options)
     finally:
         file_system, path = hadoop_path(df.sparkSession, folder)
         file_system.delete(path, True)
