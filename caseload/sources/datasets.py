organisation_stream_load: read a table with large loads in one scan

Symptom: Reading the keyed table scanned its loads twice and its stored rows twice, to spare stored rows a shuffle even where the loads were the larger part.
Evidence: On 80,000 versions the final read took 99,336 rows from 49,668 stored ones, in nine stages with three broadcasts of the loaded keys.
Fix: Once upserts outweigh the stored rows, both are combined from a single scan. Small loads and overwriting loads keep the route that leaves stored rows in place.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1595 -> 944 s, shuffle 1.75 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 1.88 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2794 -> 2105 s, shuffle 10.48 -> 6.64 GB, spill 0.00 -> 0.00 GB, read 14.52 -> 10.24 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 373 -> 373 MB; with hot keys, at 1 GB of input CPU 1426 -> 880 s, shuffle 1.73 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 1.84 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -78,13 +78,13 @@ class Dataset:
     def append(self, df: DataFrame, tag: str | None = None, marks: Mapping[str, Column] | None = None) -> bool:
         """Add rows. Rows sent again under the same tag, as in a replayed batch, are not added again and give False.
 
-        Rows that become a part get the columns in ``marks``, if there are any, and then also their ``VERSION_NO``.
+        Rows that become a part get the columns in ``marks``, if that is given, and then also their ``VERSION_NO``.
         """
         versions = self._versions()
         if tag is not None and any(version.tag == tag and self._is_complete(version) for version in versions):
             return False
         new = self._new_version("part" if self._current(versions) else "full", tag, versions)
-        is_marked = marks and new.kind == "part"
+        is_marked = marks is not None and new.kind == "part"
         self._write(df.withColumns({**marks, VERSION_NO: F.lit(new.number)}) if is_marked else df, new)
         return True
 
@@ -102,8 +102,7 @@ class Dataset:
         """Keep the parts few: fold them in once they have a quarter of the table's size, else merge only them."""
         if self.part_count() < max_parts:
             return
-        full_bytes, *part_bytes = map(self._n_bytes, self.current_folders())
-        if sum(part_bytes) >= _SHARE_TO_FOLD_IN * full_bytes:
+        if self.parts_reach(_SHARE_TO_FOLD_IN):
             self.compact(merge)
         else:
             self._write(self.read_full_and_parts()[1], self._new_version("merged"))
@@ -112,6 +111,11 @@ class Dataset:
         """The number of folders that are read besides the last full version."""
         return sum(version.kind != "full" for version in self._current())
 
+    def parts_reach(self, share: float) -> bool:
+        """Whether the parts together have at least this share of the last full version's size."""
+        full_bytes, *part_bytes = map(self._n_bytes, self.current_folders())
+        return sum(part_bytes) >= share * full_bytes
+
     def current_folders(self) -> list[str]:
         """The folders that make up the present content, oldest first."""
         folders = [version.path for version in self._current()]

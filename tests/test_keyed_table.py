@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from caseload.sources import datasets, keyed_table, notes
 from caseload.sources.keyed_table import KeyedTable
-from tests.support.rows import assert_rows, table
+from tests.support.rows import assert_rows, plan_of, table
 
 _SCHEMA = "id long, seq long, name string"
 
@@ -61,6 +61,34 @@ def test_an_overwritten_row_is_gone_for_later_versions_too(spark, people):
     assert_rows(people.dataset.read(), expected)
 
 
+@pytest.mark.parametrize("n_stored", [3, 50_000])
+def test_upserts_with_null_repeated_and_no_keys_beside_a_table_of_any_size(spark, people, n_stored):
+    people.reset(spark.range(n_stored).selectExpr("nullif(id, 0) AS id", "5L AS seq", "'old' AS name"))
+    people.upsert(table(spark, _SCHEMA, (None, 6, "keyless"), (1, 4, "stale"), (-1, None, None), (-1, None, None)))
+    people.upsert(table(spark, _SCHEMA))
+    people.upsert(table(spark, f"{_SCHEMA}, town string", (2, 7, "newer", "a"), (2, 8, "newest", "b")))
+    rows = people.read()
+    expected = [(None, 6, "keyless", None), (-1, None, None, None), (1, 5, "old", None), (2, 8, "newest", "b")]
+    assert_rows(rows.where("id IS NULL OR id < 3"), expected)
+    assert rows.columns == ["id", "seq", "name", "town"] and rows.count() == n_stored + 1
+
+
+@pytest.mark.parametrize(("n_loaded", "n_scans", "is_joined"), [(5, 3, True), (20_000, 2, False)])
+def test_upserts_that_outweigh_the_table_are_merged_in_one_scan(spark, people, n_loaded, n_scans, is_joined):
+    people.reset(spark.range(10_000).selectExpr("id", "1L AS seq"))
+    people.upsert(spark.range(n_loaded).selectExpr("id", "2L AS seq"))
+    plan = plan_of(people.read())
+    assert (plan.count("FileScan"), "Join" in plan) == (n_scans, is_joined)
+
+
+def test_loads_that_say_they_do_not_overwrite_are_combined(spark, people):
+    people.reset(table(spark, _SCHEMA, (1, 5, "old")))
+    load = people._bucketed(table(spark, _SCHEMA, (1, 4, "stale"), (2, 1, "added")))
+    people._buckets.append(load, marks={"_overwrites": F.lit(False)})
+    people.upsert(table(spark, _SCHEMA, (2, 2, "newer")))
+    assert_rows(people.read(), [(1, 5, "old"), (2, 2, "newer")])
+
+
 def test_a_load_that_stops_half_way_changes_no_bucket(spark, people):
     people.reset(spark.range(100).selectExpr("id", "1L AS seq"))
     people.overwrite(spark.range(50).selectExpr("id", "2L AS seq"))
