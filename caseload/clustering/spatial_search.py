neighbour_graph: shuffle candidate lists without their sort keys

Symptom: Each candidate that a region found was shuffled as a record with its id, its distance and a rounded copy of that distance.
Evidence: On 400,000 profiles the merge of the regions' lists took 44 of the 192 MB shuffled.
Fix: Regions send plain lists of ids and distances, and the rounding that settles ties is applied after the shuffle.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 674 -> 554 s, shuffle 1.58 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 748 -> 84 MB; at 6 GB of input CPU 2354 -> 1366 s, shuffle 7.17 -> 2.26 GB, spill 3.95 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 92 -> 22 s, peak JVM execution memory of a task 1545 -> 269 MB; with hot keys, at 1 GB of input CPU 652 -> 670 s, shuffle 1.58 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 748 -> 84 MB.

@@ -18,6 +18,7 @@ from caseload.clustering.geometry import squared_distances, vector_aggregate
 from caseload.clustering.group_map import SOURCE_ROW, cogroup_in_slices, map_groups, reduce_groups
 from caseload.clustering.points import Points
 from caseload.clustering.summaries import STRATUM_SIZE, weighted_sample
+from caseload.functions import sql
 from caseload.operators.expressions import aggregate, with_expressions
 from caseload.operators.staging import Staged, checkpoint, stage
 
@@ -65,11 +66,20 @@ def nearest_targets(
         visitors = _descend(visitors)
 
     nearest = partial(_nearest_in_region, count=count, exact=not leeway)
-    lists = "rounded array<double>, id array<long>, distance array<double>, size int"
+    lists = "ids array<long>, distances array<double>, size int"
     found = cogroup_in_slices(visitors, placed, keys, nearest, lists, queries.attributes)
-    merged = f"slice(sort_array(flatten(collect_list(slice(arrays_zip(rounded, id, distance), 1, size)))), 1, {count})"
-    best = aggregate(found, queries.frame.columns, {"best": merged})
-    return best.selectExpr(*queries.frame.columns, "best.id AS ids", "best.distance AS distances")
+    return _nearest_of_all(found, queries.frame.columns, count, exact=not leeway)
+
+
+def _nearest_of_all(found: DataFrame, query: list[str], count: int, exact: bool) -> DataFrame:
+    """Merge each query's lists from all regions. The shuffle carries only ids and distances, not their sort keys."""
+    lists = {name: f"slice({name}, 1, size)" for name in ("ids", "distances")}
+    gathered = aggregate(found, query, {"lists": f"collect_list({sql.record(lists)})"})
+    joined = gathered.select(*query, *[F.flatten(f"lists.{name}").alias(name) for name in lists])
+    rounded = f"transform(distances, d -> rint(d * 1e{_DECIMALS}) / 1e{_DECIMALS})" if exact else "distances"
+    nearest = F.slice(F.sort_array(F.arrays_zip("rounded", *lists)), 1, count)
+    best = joined.withColumn("rounded", F.expr(rounded)).withColumn("best", nearest)
+    return best.select(*query, *[f"best.{name}" for name in lists])
 
 
 def _divide(targets: Points, region_size: int) -> tuple[DataFrame, list[_Level]]:
@@ -169,4 +179,4 @@ def _nearest_in_region(queries: Arrays, targets: Arrays, count: int, exact: bool
     # One row per query, whose lists are padded with the last entry beyond ``size``.
     answered, first, size = np.unique(query, return_index=True, return_counts=True)
     best = ranked[first[:, None] + np.minimum(np.arange(count), size[:, None] - 1)]
-    return {SOURCE_ROW: answered, "rounded": rounded[best], "id": ids[best], "distance": distance[best], "size": size}
+    return {SOURCE_ROW: answered, "ids": ids[best], "distances": distance[best], "size": size}

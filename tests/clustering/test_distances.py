@@ -11,7 +11,7 @@ from caseload.clustering.spatial_search import nearest_targets
 from caseload.clustering.summaries import COARSE, FINE
 from tests.support import brute_force as exact
 from tests.support.points import column_by_id, points_of
-from tests.support.rows import assert_rows, table
+from tests.support.rows import assert_rows, plan_of, table
 
 METRICS = ["euclidean", "manhattan", "cosine"]
 
@@ -26,6 +26,19 @@ def test_search_is_exact_over_tiny_regions_and_several_levels(spark, region_size
     assert column_by_id(found, "ids").tolist() == expected.tolist()
 
 
+@pytest.mark.parametrize(("leeway", "expected"), [(0.0, [1, 2, 0]), (1e-12, [2, 1, 0])])
+def test_near_ties_between_regions_go_to_the_smaller_id_only_in_the_exact_search(spark, leeway, expected):
+    targets = points_of(spark, np.array([[0, 1 + 2e-9], [1 + 3e-10, 0], [-1, 0], [0, -5]]))
+    found = nearest_targets(points_of(spark, np.zeros((1, 2))), targets, 3, leeway, region_size=1)
+    assert found.first().ids == expected
+
+
+def test_the_lists_of_the_regions_are_shuffled_without_their_sort_keys(spark):
+    points = points_of(spark, np.eye(3))
+    before_the_shuffle = plan_of(nearest_targets(points, points, 2)).partition("Exchange")[2]
+    assert "partial_collect_list" in before_the_shuffle and "rounded" not in before_the_shuffle
+
+
 @pytest.mark.parametrize("size", [1, 4, 150])
 def test_rows_at_one_place_are_each_others_neighbours_by_id(spark, size):
     x = np.random.default_rng(2).integers(0, 5, (size, 2)).astype(float)
