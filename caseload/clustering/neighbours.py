neighbour_graph: pair mutual neighbours without shuffling each edge

Symptom: Every patient's 20 choices were shuffled one by one, only to learn which of them are mutual.
Evidence: On 400,000 profiles that shuffle moved 6,537,592 rows, 83 of 177 MB, and joining the lists to the patients moved another 34 MB.
Fix: A point's list goes to the region where both directions of its pairs meet, and is unfolded there, in as many partitions as the data needs. Rows that nobody can choose skip the pairing. Repeated ids still go through the grouping by ids.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 674 -> 554 s, shuffle 1.58 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 748 -> 84 MB; at 6 GB of input CPU 2354 -> 1366 s, shuffle 7.17 -> 2.26 GB, spill 3.95 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 92 -> 22 s, peak JVM execution memory of a task 1545 -> 269 MB; with hot keys, at 1 GB of input CPU 652 -> 670 s, shuffle 1.58 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 748 -> 84 MB.

@@ -1,45 +1,98 @@
 """Each row's nearest other rows, and the graph that they form."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseload.clustering.points import CATEGORY, Points
 from caseload.clustering.spatial_search import nearest_targets
 from caseload.operators.joins import lookup_join
-from caseload.operators.staging import checkpoint, spread
+from caseload.operators.staging import checkpoint, spread, stage
+from caseload.session import SLICE_ROWS, size_limit, task_count
 
 N_NEIGHBOURS = 20
 
+_PLACE = [CATEGORY, "point"]
 
-def nearest_neighbours(rows: DataFrame, n_dims: int, count: int = N_NEIGHBOURS, leeway: float = 0.0) -> DataFrame:
+
+def nearest_neighbours(
+    rows: DataFrame, n_dims: int, count: int = N_NEIGHBOURS, leeway: float = 0.0, mark_mutual: bool = False
+) -> DataFrame:
     """For rows of ``category``, ``row_id`` and ``point``: ``neighbour_no``, ``neighbour_id`` and ``distance``.
 
     Ties go to the smaller id. So of the rows at one place only the first ``count + 1`` can be anyone's
     neighbour, and they all share one list of candidates: the search runs once per place, however crowded.
+
+    ``mark_mutual`` adds ``is_mutual``, whether the neighbour chose the row too, provided that each row has an id
+    of its own. Otherwise two ids don't name one pair of rows, and the column is left out.
     """
-    place = [CATEGORY, "point"]
     rows = spread(checkpoint(rows), "row_id")
     # The hash adds nothing to the key, but sorting by a number first is much faster than by an array.
-    nth = F.row_number().over(Window.partitionBy(F.xxhash64("point"), *place).orderBy("row_id"))
-    eligible = checkpoint(rows.withColumn("nth", nth).where(F.col("nth") <= count + 1))
+    hashed = rows.withColumn("hash", F.xxhash64("point"))
+    at_place = Window.partitionBy("hash", *_PLACE).orderBy("row_id")
+    eligible = hashed.withColumn("nth", F.row_number().over(at_place)).where(F.col("nth") <= count + 1)
+    if mark_mutual and rows.selectExpr("count(DISTINCT row_id) = count(*)").first()[0]:
+        whole_place = at_place.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        listed = eligible.withColumn("members", F.collect_list("row_id").over(whole_place))
+        places = listed.where(f"nth = 1 AND {CATEGORY} IS NOT NULL").select(*_PLACE, "members")
+        return _marked_choices(rows, Points(places, (CATEGORY,), n_dims).stored(), count, leeway)
+
+    eligible = checkpoint(eligible.drop("hash"))
     targets = Points(eligible.withColumnRenamed("row_id", "point_id"), (CATEGORY,), n_dims)
-    places = targets.with_frame(eligible.where(F.col("nth") == 1).select(*place))
-    candidates = lookup_join(rows, nearest_targets(places, targets, count + 1, leeway), place, "inner")
+    places = targets.with_frame(eligible.where(F.col("nth") == 1).select(*_PLACE))
+    return _choices(lookup_join(rows, nearest_targets(places, targets, count + 1, leeway), _PLACE, "inner"), count)
+
+
+def symmetric_graph(neighbours: DataFrame) -> DataFrame:
+    """One edge ``id_a < id_b`` per pair of neighbours: ``weight`` is 1 if each chose the other, else 0.5.
+
+    Neighbours that come with ``is_mutual`` need no shuffle.
+    """
+    ends = ("row_id", "neighbour_id")
+    pair = F.least(*ends).alias("id_a"), F.greatest(*ends).alias("id_b")
+    if "is_mutual" in neighbours.columns:
+        once = neighbours.where("NOT is_mutual OR row_id < neighbour_id")
+        return once.select(*pair, F.when(F.col("is_mutual"), 1.0).otherwise(0.5).alias("weight"), "distance")
+    return neighbours.groupBy(*pair).agg((F.count("*") / 2).alias("weight"), F.min("distance").alias("distance"))
 
+
+def _choices(candidates: DataFrame, count: int, *carry: str, among: Column | None = None) -> DataFrame:
+    """From rows with their place's ``ids`` and ``distances``, a row for each of the first ``count`` others."""
     own_place = F.nullifzero(F.array_position("ids", F.col("row_id"))) - 1
-    pairs = candidates.select("row_id", own_place.alias("own"), F.posexplode(F.arrays_zip("ids", "distances")))
+    pairs = candidates.withColumn("own", own_place).select("*", F.posexplode("ids").alias("pos", "neighbour_id"))
     neighbour_no = F.when(F.col("pos") > F.col("own"), F.col("pos")).otherwise(F.col("pos") + 1)
-    return pairs.select(
-        "row_id",
-        neighbour_no.alias("neighbour_no"),
-        F.col("col.ids").alias("neighbour_id"),
-        F.col("col.distances").alias("distance"),
-    ).where((F.col("neighbour_id") != F.col("row_id")) & (F.col("neighbour_no") <= count))
+    return (
+        (pairs if among is None else pairs.where(among))
+        .withColumns({"neighbour_no": neighbour_no, "distance": F.expr("distances[pos]")})
+        .where((F.col("neighbour_id") != F.col("row_id")) & (F.col("neighbour_no") <= count))
+        .select("row_id", "neighbour_no", "neighbour_id", "distance", *carry)
+    )
 
 
-def symmetric_graph(neighbours: DataFrame) -> DataFrame:
-    """One edge ``id_a < id_b`` per pair of neighbours: ``weight`` is 1 if each chose the other, else 0.5."""
-    ends = ("row_id", "neighbour_id")
-    return neighbours.groupBy(F.least(*ends).alias("id_a"), F.greatest(*ends).alias("id_b")).agg(
-        (F.count("*") / 2).alias("weight"), F.min("distance").alias("distance")
+def _marked_choices(rows: DataFrame, places: Points, count: int, leeway: float) -> DataFrame:
+    """All choices with ``is_mutual``, for places whose ``members`` are the rows that can be chosen.
+
+    Both directions of a pair meet at their venue. Most of a place's neighbours have the same one, so its list is
+    shuffled about once, and only then unfolded into a row per member and neighbour.
+    """
+    targets = places.with_frame(places.frame.select(*_PLACE, F.explode("members").alias("point_id")))
+    lists = nearest_targets(places, targets, count + 1, leeway, with_venues=True)
+    lists = stage(lists, n_members="coalesce(sum(size(members)), 0)")
+
+    # A fixed count, since adaptive execution would size the partitions by the lists and not by what they unfold to.
+    spark = rows.sparkSession
+    n_partitions = max(task_count(spark), lists.observed["n_members"] // size_limit(spark, SLICE_ROWS))
+    visits = (
+        lists.frame.select(CATEGORY, "members", "ids", "distances", "venues")
+        .withColumn("venue", F.explode(F.array_distinct("venues")))
+        .repartition(n_partitions, CATEGORY, "venue")
+        .withColumn("row_id", F.explode("members"))
     )
+    met = _choices(visits, count, CATEGORY, "venue", among=F.expr("venues[pos] = venue"))
+    ends = ("row_id", "neighbour_id")
+    same_pair = Window.partitionBy(F.greatest(*ends), F.least(*ends), "venue", CATEGORY)
+    of_members = met.withColumn("is_mutual", F.count("*").over(same_pair) > 1).drop(CATEGORY, "venue")
+
+    # The further rows of a crowded place are chosen by nobody.
+    crowded = lists.narrowed(lambda df: df.where(F.size("members") > count))
+    further = lookup_join(rows, crowded, _PLACE, "inner").where("NOT array_contains(members, row_id)")
+    return of_members.unionByName(_choices(further, count).withColumn("is_mutual", F.lit(False)))

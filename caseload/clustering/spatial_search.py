@@ -41,13 +41,21 @@ class _Level:
 
 
 def nearest_targets(
-    queries: Points, targets: Points, count: int, leeway: float = 0.0, region_size: int = REGION_SIZE
+    queries: Points,
+    targets: Points,
+    count: int,
+    leeway: float = 0.0,
+    region_size: int = REGION_SIZE,
+    with_venues: bool = False,
 ) -> DataFrame:
     """Add to each query the ``ids`` and ``distances`` of the ``count`` nearest targets of its group.
 
     Query rows must be distinct. Targets are named by ``point_id``, which also breaks ties. The search is
     exact unless ``leeway`` lets it pass over regions that could improve a distance by less than that
     fraction; no distance then exceeds the true one of its rank by more.
+
+    ``with_venues`` adds ``venues``: for each target the lower of its region and the query's, which is the same number
+    whichever of two points is the query.
     """
     keys = [*targets.keys, "region"]
     placed, levels = _divide(targets, region_size)
@@ -67,13 +75,15 @@ def nearest_targets(
 
     nearest = partial(_nearest_in_region, count=count, exact=not leeway)
     lists = "ids array<long>, distances array<double>, size int"
-    found = cogroup_in_slices(visitors, placed, keys, nearest, lists, queries.attributes)
-    return _nearest_of_all(found, queries.frame.columns, count, exact=not leeway)
+    found = cogroup_in_slices(visitors, placed, keys, nearest, lists, [*queries.attributes, "home"])
+    return _nearest_of_all(found, queries.frame.columns, count, not leeway, with_venues)
 
 
-def _nearest_of_all(found: DataFrame, query: list[str], count: int, exact: bool) -> DataFrame:
-    """Merge each query's lists from all regions. The shuffle carries only ids and distances, not their sort keys."""
+def _nearest_of_all(found: DataFrame, query: list[str], count: int, exact: bool, with_venues: bool) -> DataFrame:
+    """Merge each query's lists from all regions. Their sort keys are made after the shuffle, which keeps it small."""
     lists = {name: f"slice({name}, 1, size)" for name in ("ids", "distances")}
+    if with_venues:
+        lists["venues"] = f"array_repeat(least(region, home), least(size, {count}))"
     gathered = aggregate(found, query, {"lists": f"collect_list({sql.record(lists)})"})
     joined = gathered.select(*query, *[F.flatten(f"lists.{name}").alias(name) for name in lists])
     rounded = f"transform(distances, d -> rint(d * 1e{_DECIMALS}) / 1e{_DECIMALS})" if exact else "distances"

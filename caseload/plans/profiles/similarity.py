@@ -25,7 +25,7 @@ def neighbour_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link every patient to their exact 20 nearest in three whitened components, as an undirected graph."""
     everyone = patients(read_profiles(spark, data_dir))
     projection = fit_components(everyone.rows_as_points()).projection(3, whiten=True)
-    neighbours = nearest_neighbours(projection.scores(everyone.rows, "features"), projection.n_dims)
+    neighbours = nearest_neighbours(projection.scores(everyone.rows, "features"), projection.n_dims, mark_mutual=True)
     return symmetric_graph(neighbours).withColumnsRenamed({"id_a": "patient_a", "id_b": "patient_b"})
 
 

@@ -1,12 +1,14 @@
 """Neighbours, nearest groups and silhouettes against all pairs."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
 from caseload.clustering import silhouette
 from caseload.clustering.group_centres import GroupCentres
-from caseload.clustering.neighbours import nearest_neighbours
+from caseload.clustering.neighbours import nearest_neighbours, symmetric_graph
 from caseload.clustering.spatial_search import nearest_targets
 from caseload.clustering.summaries import COARSE, FINE
 from tests.support import brute_force as exact
@@ -14,6 +16,7 @@ from tests.support.points import column_by_id, points_of
 from tests.support.rows import assert_rows, plan_of, table
 
 METRICS = ["euclidean", "manhattan", "cosine"]
+ROWS = "category string, row_id long, point array<double>"
 
 
 @pytest.mark.parametrize("region_size", [1, 40])
@@ -52,6 +55,37 @@ def test_rows_at_one_place_are_each_others_neighbours_by_id(spark, size):
     assert_rows(nearest_neighbours(rows, 2, count=5), expected)
 
 
+def test_mutual_choices_across_regions_crowded_places_and_categories(spark, either_size):
+    x = np.random.default_rng(3).standard_t(3, (1400, 2)).round(1)
+    x[::5] = 0.5
+    chosen = Counter((min(i, j), max(i, j)) for i, row in enumerate(exact.nearest_others(x, 5).tolist()) for j in row)
+    rows, edges = [], []
+    for name, first in (("a", 0), ("b", len(x))):
+        rows += [(name, first + i, point) for i, point in enumerate(x.tolist())]
+        edges += [(first + i, first + j, n / 2, np.linalg.norm(x[i] - x[j])) for (i, j), n in chosen.items()]
+    neighbours = nearest_neighbours(table(spark, ROWS, *rows), 2, count=5, mark_mutual=True)
+    assert "is_mutual" in neighbours.columns
+    assert_rows(symmetric_graph(neighbours), edges)
+
+
+@pytest.mark.parametrize(
+    ("rows", "edges"),
+    [
+        ([], []),
+        ([("a", 1, 0.0)], []),
+        ([("a", 1, 0.0), ("a", 2, -0.0), ("a", 3, 0.0)], [(1, 2, 1.0, 0.0), (1, 3, 0.5, 0.0)]),
+        ([("a", 1, 0.0), ("a", 2, 1e-12), ("a", 3, 2e-12)], [(1, 2, 1.0, 0.0), (1, 3, 0.5, 0.0)]),
+        ([("a", 1, 0.0), ("a", 2, 1.0), ("a", 1, 10.0), ("a", 2, 12.0)], [(1, 2, 2.0, 1.0)]),
+        ([("a", 1, 0.0), ("a", 2, 1.0), (None, 3, 0.0), (None, 4, 2.0)], [(1, 2, 1.0, 1.0)]),
+    ],
+    ids=["empty", "alone", "signed zeros", "near ties", "repeated ids", "null category"],
+)
+def test_marking_mutual_choices_keeps_the_graph_of_odd_rows(spark, rows, edges):
+    points = table(spark, ROWS, *[(category, row_id, [x]) for category, row_id, x in rows])
+    for mark_mutual in (False, True):
+        assert_rows(symmetric_graph(nearest_neighbours(points, 1, count=1, mark_mutual=mark_mutual)), edges)
+
+
 @pytest.mark.parametrize("n_groups", [3, 2500])
 def test_nearest_group_ties_go_to_the_first_name(spark, n_groups):
     known = spark.range(n_groups).selectExpr("format_string('%04d', 9999 - id) AS kind", "2 * id AS x")

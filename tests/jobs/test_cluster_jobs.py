@@ -12,7 +12,7 @@ from caseload.clustering.pca import Projection
 from caseload.plans.profiles import clusters, components, features, similarity, studies
 from caseload.plans.profiles.definitions import FEATURES, REPORT_LINES
 from tests.support import brute_force as exact
-from tests.support.rows import assert_rows
+from tests.support.rows import assert_rows, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -103,6 +103,11 @@ def test_neighbour_graph_is_exact(spark, data_dir, profiles, points):
     assert_rows(similarity.neighbour_graph(spark, data_dir), edges)
 
 
+def test_neighbour_graph_shuffles_no_single_edges(spark, data_dir):
+    plan = plan_of(similarity.neighbour_graph(spark, data_dir))
+    assert "Aggregate" not in plan and "Exchange" not in plan.partition("Generate posexplode")[0]
+
+
 def test_approximate_neighbours_are_nearly_all_true_ones(spark, data_dir, profiles):
     x, ids = exact.scaled(exact.features_of(profiles)), profiles.patient_id.to_numpy()
     found = similarity.neighbour_search_approx(spark, data_dir).toPandas().sort_values(["patient_id", "neighbour_no"])
